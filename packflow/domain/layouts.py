@@ -132,23 +132,19 @@ CSV_RESULT_PURGE = "SFD003,3,01,,{product_code},,,,,"
 
 TRAY_TEXT_LENGTH = 10
 
-# The file that carries each kind of label text.
-TXT_LABEL_FILES = {
-    "origin": "HST0029.TXT",
-    "additive": "HST0029.TXT",
-    "storage": "HST0031.TXT",
-    "shift": "HST0033.TXT",
-    "tray": "HST0032.TXT",
-    "advert": "HST0030.TXT",
-    "message": "HST0027.TXT",
-}
-CSV_LABEL_FILES = {
-    "origin": "SFM005.csv",
-    "additive": "SFM005.csv",
-    "storage": "SFM006.csv",
-    "shift": "SFM007.csv",
-    "tray": "SFM008.csv",
-    "advert": "SFM009.csv",
+# The kinds of label text that each file carries.
+LABEL_KINDS = {
+    "HST0027.TXT": ("message",),
+    "HST0029.TXT": ("origin", "additive"),
+    "HST0030.TXT": ("advert",),
+    "HST0031.TXT": ("storage",),
+    "HST0032.TXT": ("tray",),
+    "HST0033.TXT": ("shift",),
+    "SFM005.csv": ("origin", "additive"),
+    "SFM006.csv": ("storage",),
+    "SFM007.csv": ("shift",),
+    "SFM008.csv": ("tray",),
+    "SFM009.csv": ("advert",),
 }
 
 # Error codes in an acknowledgement that do not fail the file.

@@ -12,7 +12,7 @@ _EMPTY = "@"
 
 # area/device/folder/yyyyMMddHHmmss[.ffffff][~file_id~order_id~order_no~]name
 _LANDED = (
-    rf"([^/]+)/([^/]+)/({SENT_FOLDER}|{RECEIVED_FOLDER})/([0-9]{{14}}(?:\.[0-9]{{1,6}})?)"
+    rf"\A([^/]+)/([^/]+)/({SENT_FOLDER}|{RECEIVED_FOLDER})/([0-9]{{14}}(?:\.[0-9]{{1,6}})?)"
     r"(?:~(-?[0-9]+)~(-?[0-9]*)~([^~/]*)~)?([^/]+)\z"
 )
 
@@ -30,13 +30,9 @@ def escape(value: Column | str) -> Column:
 
 
 def unescape(segment: Column) -> Column:
-    """The inverse of :func:`escape`."""
-    return F.when(segment == _EMPTY, "").otherwise(percent_decode(segment))
-
-
-def percent_decode(text: Column) -> Column:
-    """Undo percent-encoding, leaving text alone that is not validly encoded."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    """The inverse of :func:`escape`. A segment that is not validly encoded is taken as it is."""
+    decoded = F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+    return F.when(segment == _EMPTY, "").otherwise(F.coalesce(decoded, segment))
 
 
 def is_temporary(file_name: str = "file_name") -> Column:
@@ -74,8 +70,8 @@ def landing_path() -> Column:
     return F.concat_ws("/", *folder, F.array_join(name, "~", ""))
 
 
-def landed_file(path: Column) -> dict[str, Column]:
-    """What a landed file's path says about it; ``saved_at`` is null if the path does not fit.
+def landed_file(path: str = "path") -> dict[str, Column]:
+    """What a path in the landing folder says of its file; ``saved_at`` is null if it is no fit.
 
     A plain backup name is accepted too. Such a file has no order, and its id is a hash of the path.
     """
@@ -85,7 +81,7 @@ def landed_file(path: Column) -> dict[str, Column]:
 
     stamp = F.regexp_replace(piece(4), r"\A(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
     return {
-        "file_id": F.coalesce(piece(5).try_cast("bigint"), F.xxhash64(piece(0))),
+        "file_id": F.coalesce(piece(5).try_cast("bigint"), F.xxhash64(path)),
         "area": unescape(piece(1)),
         "device_id": unescape(piece(2)),
         "order_id": piece(6).try_cast("bigint"),

@@ -7,58 +7,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain.layouts import BY_WEIGHT, PER_PACK
-from packflow.functions.text import field_at, number, trim_white_space
+from packflow.functions.text import field_at, number
+
+# Unlike trim, this covers tabs and full-width spaces.
+_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def render(rows: DataFrame, layout: str, trim: bool = False) -> Column:
     """The layout filled from ``rows``. Null is an empty field and a date is ``yyyyMMdd``."""
-    cells = _cells(rows, layout, trim)
-    pieces = []
+    types, pieces = dict(rows.dtypes), []
     for constant, name, _, _ in Formatter().parse(layout):
-        pieces += [F.lit(constant), cells[name]] if name else [F.lit(constant)]
-    return F.concat_ws("", *pieces)
+        pieces.append(_quoted(constant))
+        if name is None:
+            continue
+        if name not in types:
+            raise ValueError(f"the layout names the unknown column {name!r}")
+        pieces.append(_cell(name, types[name], trim))
+    return F.expr(f"concat_ws('', {', '.join(pieces)})")
 
 
-def is_well_formed(line: Column | str, layout: str) -> Column:
+def is_well_formed(line: str, layout: str) -> Column:
     """Whether a rendered line is still one record with the layout's number of fields.
 
     Devices know no quoting, so a comma or line break in a value would corrupt the file.
     """
     commas = "".join(constant for constant, *_ in Formatter().parse(layout)).count(",")
-    bare = F.replace(F.replace(F.replace(line, F.lit("\r")), F.lit("\n")), F.lit(","))
-    return F.octet_length(line) - F.octet_length(bare) == commas
+    bare = rf"replace(replace(replace({line}, '\r'), '\n'), ',')"
+    return F.expr(f"octet_length({line}) - octet_length({bare}) = {commas}")
 
 
 def price_slots() -> dict[str, Column]:
     """CSV records have one price field per pricing mode; the one not in use holds 0."""
-    mode, price = F.col("pricing_mode"), F.col("unit_price")
-    return {
-        "weight_price": F.when(mode == BY_WEIGHT, price).otherwise(0),
-        "pack_price": F.when(mode == PER_PACK, price).otherwise(0),
-    }
+    modes = {"weight_price": BY_WEIGHT, "pack_price": PER_PACK}
+    return {name: F.expr(f"if(pricing_mode = '{m}', unit_price, 0)") for name, m in modes.items()}
 
 
 def price_from_slots(positions: Mapping[str, int]) -> Column:
     """The inverse of :func:`price_slots`, on a record split into ``fields``."""
     mode = field_at(positions["pricing_mode"])
-    return number(
-        F.when(mode == BY_WEIGHT, field_at(positions["weight_price"])).when(
-            mode == PER_PACK, field_at(positions["pack_price"])
-        )
-    )
-
-
-def _cells(rows: DataFrame, layout: str, trim: bool) -> dict[str, Column]:
-    types = dict(rows.dtypes)
-    names = {name for _, name, _, _ in Formatter().parse(layout) if name}
-    if unknown := names - types.keys():
-        raise ValueError(f"the layout names unknown columns: {', '.join(sorted(unknown))}")
-
-    def cell(name: str) -> Column:
-        if types[name] == "date":
-            return F.date_format(name, "yyyyMMdd")
-        if types[name] == "string":
-            return trim_white_space(F.col(name)) if trim else F.col(name)
-        return F.col(name).cast("string")
-
-    return {name: cell(name) for name in names}
+    price = F.when(mode == BY_WEIGHT, field_at(positions["weight_price"]))
+    return number(price.when(mode == PER_PACK, field_at(positions["pack_price"])))
+
+
+def _cell(name: str, data_type: str, trim: bool) -> str:
+    if data_type == "date":
+        return f"date_format(`{name}`, 'yyyyMMdd')"
+    if data_type == "string" and trim:
+        return f"regexp_replace(`{name}`, {_quoted(_OUTER_WHITE_SPACE)}, '')"
+    return f"string(`{name}`)"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -70,11 +70,13 @@ class CsvFormat:
 
     positions: Mapping[str, int]
     width: int = layouts.CSV_RESULT_WIDTH
+    keep_empty_lines: bool = False
     name = "csv"
     read_whole = True
 
     def is_data(self) -> Column:
-        return (F.col("line_no") > 1) & (F.col("raw_line") != "")
+        below_header = F.col("line_no") > 1
+        return below_header if self.keep_empty_lines else below_header & (F.col("raw_line") != "")
 
     def measure(self) -> Column:
         return F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit(","))) + 1

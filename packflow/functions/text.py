@@ -50,11 +50,6 @@ def second_of_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{HOUR}{MINUTE}{MINUTE}\z"), seconds)
 
 
-def trim_white_space(text: Column) -> Column:
-    """Strip Unicode white space, which unlike ``trim`` includes tabs and full-width spaces."""
-    return F.regexp_replace(text, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
-
-
 def lookup(key: Column | str, values: Mapping) -> Column:
     """Translate a column through a small constant mapping; null for any other key."""
     pairs = [F.lit(item) for pair in values.items() for item in pair]

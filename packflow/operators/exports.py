@@ -1,11 +1,11 @@
-"""Building the records of the files that are sent to devices.
+"""Building the records of the data files that are sent to devices.
 
-Each builder takes ``routed``, with one row per order and file, picks the orders that it serves
-and returns their records. Any mix of such records can then be numbered and packed together.
-Master rows are rendered once, before they fan out to the devices that need them.
+Each kind of file is described by a :class:`RecordFormat`. However many formats are asked for, the
+staged rows go through the same few joins, and master rows are rendered once, before they fan out
+to the devices that need them. ``routed`` always has one row per order and file to send.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,15 @@ from packflow.functions.records import is_well_formed, price_slots, render
 from packflow.functions.text import lookup
 from packflow.operators.keyed import union_all
 from packflow.operators.ordered import row_number, scan_groups
+from packflow.session import scratch_table
 
 PART_RECORDS = 2000
 
-_CSV = ("csv",)
-_WITHIN_DEVICE = ["order_no", "shift_no", "product_code", "store_code"]
+_BY_KEY = ("order_no", "shift_no", "product_code", "store_code")
+_BY_LOADING = ("store_seq", "store_code", "order_no", "shift_no", "product_code")
+_BY_CODE = ("text_code", "text_kind")
+_BY_CODE_AS_TEXT = ("code_text", "text_kind")
+_BY_TRAY = ("text_code", "group_code")
 _SORT = "_sort"
 
 
@@ -36,153 +40,176 @@ class Datasets:
     stores: DataFrame
     label_texts: DataFrame
 
-
-def unsent_instructions(
-    routed: DataFrame, data: Datasets, families: Sequence[str] = routing.FAMILIES
-) -> DataFrame:
-    """New and rejected rows of the ordered batches, with their master values.
-
-    ``left_out`` says why a row cannot be sent. Text devices need no store master.
-    """
-    batches = _orders(routed, families, routing.SEND_INSTRUCTIONS, by=[*BATCH, "device_family"])
-    unsent = data.staged.where(F.col("send_state").isin("new", "rejected")).join(batches, BATCH)
-    reason = F.when(F.col("known_product").isNull(), "unknown_product").when(
-        F.col("known_store").isNull() & (F.col("device_family") == "csv"), "unknown_store"
-    )
-    return _with_master_values(unsent, data).withColumn("left_out", reason)
-
-
-def txt_instructions(routed: DataFrame, data: Datasets) -> DataFrame:
-    """Unsent instructions for text devices, by batch, shift, product and store."""
-    rows = unsent_instructions(routed, data, routing.TEXT_FAMILIES).where("left_out is null")
-    return _records(_rendered(rows, layouts.TXT_INSTRUCTION, _WITHIN_DEVICE), *_WITHIN_DEVICE)
+    def product_rows(self) -> DataFrame:
+        """Products, labelled with their name alone."""
+        return self.products.withColumns({"label": F.col("product_name"), **price_slots()})
+
+    def labelled_product_rows(self) -> DataFrame:
+        """Products, labelled with their name, origin and storage method."""
+        products = self.product_rows()
+        for kind in ("origin", "storage"):
+            texts = self.label_texts.where(F.col("text_kind") == kind)
+            texts = texts.select("text_code", "label_text").toDF(f"{kind}_code", kind)
+            products = products.join(texts, f"{kind}_code", "left")
+        return products.withColumn("label", render(products, layouts.CSV_PRODUCT_LABEL))
+
+    def store_rows(self) -> DataFrame:
+        """Stores."""
+        return self.stores
+
+    def text_rows(self) -> DataFrame:
+        """Label texts."""
+        return self.label_texts.withColumn("code_text", F.col("text_code").cast("string"))
+
+    def tray_rows(self) -> DataFrame:
+        """Every tray in every tray group. The groups are a short, fixed list in the master."""
+        groups = self.label_texts.where("text_kind = 'tray_group'").agg(F.collect_list("text_code"))
+        return (
+            self.label_texts.where("text_kind = 'tray'")
+            .withColumn("label_text", F.substring("label_text", 1, layouts.TRAY_TEXT_LENGTH))
+            .withColumn("group_codes", groups.scalar())
+            .withColumn("group_code", F.explode("group_codes"))
+        )
 
 
-def csv_instructions(routed: DataFrame, data: Datasets) -> DataFrame:
-    """Unsent instructions for CSV devices, in the order in which the stores are loaded."""
-    rows = unsent_instructions(routed, data, _CSV).where("left_out is null")
-    order = ["store_seq", "store_code", "order_no", "shift_no", "product_code"]
-    return _records(_csv_instruction_lines(rows, order, CHANGE), *_WITHIN_DEVICE)
-
-
-def csv_instruction_deletes(routed: DataFrame, data: Datasets) -> DataFrame:
-    """A delete record for every instruction that a CSV device may hold, of whatever batch."""
-    devices = _orders(routed, _CSV, routing.CLEAR_INSTRUCTIONS, by=DEVICE)
-    held = data.staged.where(F.col("send_state").isin("ok", "sent")).join(devices, DEVICE)
-    return _records(_csv_instruction_lines(_with_master_values(held, data), _WITHIN_DEVICE, DELETE))
+@dataclass(frozen=True)
+class RecordFormat:
+    """The layout and order of some files' records. Delete records have their fields trimmed."""
 
+    file_names: Sequence[str]
+    layout: str
+    order: Sequence[str]
+    action: int = CHANGE
 
-def txt_products(routed: DataFrame, data: Datasets, layout: str = layouts.TXT_PRODUCT) -> DataFrame:
-    """The products of the ordered batches, for text devices."""
-    orders = _orders(routed, routing.TEXT_FAMILIES, routing.SEND_PRODUCTS, by=BATCH)
-    lines = _rendered(data.products, layout, ["product_code"])
-    return _named_by_staged(orders, data, lines, "product_code")
+    @property
+    def routes(self) -> set[tuple[int, str]]:
+        """The order types that call for this format, each with its file."""
+        types = routing.CLEAR_TYPES if self.action == DELETE else routing.SEND_TYPES
+        listed = {(route.order_type, route.file_name) for route in routing.routes()}
+        return {(kind, name) for kind, name in listed if kind in types and name in self.file_names}
 
 
-def txt_stores(routed: DataFrame, data: Datasets, layout: str = layouts.TXT_STORE) -> DataFrame:
-    """The stores of the ordered batches, for text devices."""
-    orders = _orders(routed, routing.TEXT_FAMILIES, routing.SEND_STORES, by=BATCH)
-    lines = _rendered(data.stores, layout, ["store_code"])
-    return _named_by_staged(orders, data, lines, "store_code")
+@dataclass(frozen=True, kw_only=True)
+class MasterFormat(RecordFormat):
+    """Files with those master ``rows`` whose ``code`` the device's staged instructions name."""
 
+    rows: Callable[[Datasets], DataFrame]
+    code: str
 
-def csv_products(routed: DataFrame, data: Datasets) -> DataFrame:
-    """The products of the ordered batches, labelled with their origin and storage texts."""
-    products = data.products
-    for kind in ("origin", "storage"):
-        texts = data.label_texts.where(F.col("text_kind") == kind)
-        texts = texts.select("text_code", "label_text").toDF(f"{kind}_code", kind)
-        products = products.join(texts, f"{kind}_code", "left")
-    lines = _csv_product_lines(products, render(products, layouts.CSV_PRODUCT_LABEL), CHANGE)
-    orders = _orders(routed, _CSV, routing.SEND_PRODUCTS, by=BATCH)
-    return _named_by_staged(orders, data, lines, "product_code")
 
+@dataclass(frozen=True, kw_only=True)
+class LabelFormat(RecordFormat):
+    """Files with the label texts of their kinds, which are the same for every device."""
 
-def csv_product_deletes(routed: DataFrame, data: Datasets) -> DataFrame:
-    """A delete record for every product that any of a CSV device's staged rows names."""
-    orders = _orders(routed, _CSV, routing.CLEAR_PRODUCTS, by=DEVICE)
-    lines = _csv_product_lines(data.products, F.col("product_name"), DELETE)
-    return _named_by_staged(orders, data, lines, "product_code")
+    rows: Callable[[Datasets], DataFrame] = Datasets.text_rows
 
 
-def csv_stores(routed: DataFrame, data: Datasets) -> DataFrame:
-    """The stores of the ordered batches, in loading order."""
-    orders = _orders(routed, _CSV, routing.SEND_STORES, by=BATCH)
-    lines = _rendered(data.stores, layouts.CSV_STORE, ["store_seq", "store_code"])
-    return _named_by_staged(orders, data, lines, "store_code")
+_PRODUCTS = dict(rows=Datasets.product_rows, code="product_code")
+_LABELLED = dict(rows=Datasets.labelled_product_rows, code="product_code")
+_STORES = dict(rows=Datasets.store_rows, code="store_code")
 
+TXT_INSTRUCTIONS = RecordFormat(routing.TXT_INSTRUCTION_FILES, layouts.TXT_INSTRUCTION, _BY_KEY)
+TXT_PRODUCTS = MasterFormat(["HST0021.TXT"], layouts.TXT_PRODUCT, ["product_code"], **_PRODUCTS)
+TXT_STORES = MasterFormat(["HST0022.TXT"], layouts.TXT_STORE, ["store_code"], **_STORES)
+TXT_LABELS = LabelFormat(
+    [name for name in layouts.LABEL_KINDS if name.endswith(".TXT")], layouts.TXT_LABEL, _BY_CODE
+)
+CSV_INSTRUCTIONS = RecordFormat(["SFD001.csv"], layouts.CSV_INSTRUCTION, _BY_LOADING)
+CSV_PRODUCTS = MasterFormat(["SFM001.csv"], layouts.CSV_PRODUCT, ["product_code"], **_LABELLED)
+CSV_STORES = MasterFormat(["SFM002.csv"], layouts.CSV_STORE, ["store_seq", "store_code"], **_STORES)
+CSV_LABELS = (
+    LabelFormat(["SFM005.csv", "SFM006.csv", "SFM009.csv"], layouts.CSV_LABEL, _BY_CODE),
+    LabelFormat(["SFM007.csv"], layouts.CSV_SHIFT, _BY_CODE_AS_TEXT),
+    LabelFormat(["SFM008.csv"], layouts.CSV_TRAY, _BY_TRAY, rows=Datasets.tray_rows),
+)
+CSV_INSTRUCTION_DELETES = RecordFormat(["SFD001.csv"], layouts.CSV_INSTRUCTION, _BY_KEY, DELETE)
+CSV_MASTER_DELETES = (
+    MasterFormat(["SFM001.csv"], layouts.CSV_PRODUCT, ["product_code"], DELETE, **_PRODUCTS),
+    MasterFormat(["SFM002.csv"], layouts.CSV_STORE, ["store_code"], DELETE, **_STORES),
+    LabelFormat(["SFM005.csv"], layouts.CSV_LABEL, _BY_CODE_AS_TEXT, DELETE),
+    LabelFormat(["SFM007.csv"], layouts.CSV_SHIFT, _BY_CODE_AS_TEXT, DELETE),
+)
+ALL_FORMATS = (
+    TXT_INSTRUCTIONS,
+    TXT_PRODUCTS,
+    TXT_STORES,
+    TXT_LABELS,
+    CSV_INSTRUCTIONS,
+    CSV_PRODUCTS,
+    CSV_STORES,
+    *CSV_LABELS,
+    CSV_INSTRUCTION_DELETES,
+    *CSV_MASTER_DELETES,
+)
 
-def csv_store_deletes(routed: DataFrame, data: Datasets) -> DataFrame:
-    """A delete record for every store that any of a CSV device's staged rows names."""
-    orders = _orders(routed, _CSV, routing.CLEAR_STORES, by=DEVICE)
-    lines = _rendered(data.stores, layouts.CSV_STORE, ["store_code"], DELETE)
-    return _named_by_staged(orders, data, lines, "store_code")
 
+def action() -> Column:
+    """The action of the records that an order of ``order_type`` sends."""
+    return F.when(F.col("order_type").isin(*routing.CLEAR_TYPES), DELETE).otherwise(CHANGE)
 
-def txt_labels(routed: DataFrame, data: Datasets) -> DataFrame:
-    """The code-to-text files of text devices."""
-    types = (routing.SEND_ADDITIVES, routing.SEND_LABELS)
-    orders = _orders(routed, routing.TEXT_FAMILIES, *types, by=DEVICE)
-    texts = _filed(data.label_texts, layouts.TXT_LABEL_FILES)
-    lines = _rendered(texts, layouts.TXT_LABEL, ["text_code", "text_kind"])
-    return _records(orders.join(lines, "file_name"))
 
+def ordered_instructions(
+    routed: DataFrame, data: Datasets, formats: Sequence[RecordFormat]
+) -> DataFrame:
+    """The staged rows that the orders concern, with their master values.
 
-def csv_labels(routed: DataFrame, data: Datasets) -> DataFrame:
-    """The code-to-text files of CSV devices. Shift codes sort as text, as the devices expect."""
-    orders = _orders(routed, _CSV, routing.SEND_ADDITIVES, routing.SEND_LABELS, by=DEVICE)
-    texts, kind = _filed(data.label_texts, layouts.CSV_LABEL_FILES), F.col("text_kind")
-    plain = texts.where(~kind.isin("shift", "tray"))
-    trays = _tray_matrix(texts.where(kind == "tray"), data.label_texts.where(kind == "tray_group"))
-    lines = _stack(
-        _rendered(plain, layouts.CSV_LABEL, ["text_code", "text_kind"]),
-        _rendered(texts.where(kind == "shift"), layouts.CSV_SHIFT, ["code_text"]),
-        _rendered(trays, layouts.CSV_TRAY, ["text_code", "group_code"]),
+    A send takes its batch's new and rejected rows, and a clear all that its device may hold.
+    ``left_out`` says why a row cannot be sent; text devices need no store master.
+    """
+    state, sending = F.col("send_state"), F.col("action") == CHANGE
+    due = F.when(sending, state.isin("new", "rejected")).otherwise(state.isin("ok", "sent"))
+    products = data.products.select("product_code", "unit_cost", "pricing_mode", "shelf_days")
+    stores = data.stores.select("store_code", "store_seq")
+    needs_store = F.col("file_name") == routing.CSV_INSTRUCTION_FILE
+    reason = F.when(F.col("known_product").isNull(), "unknown_product").when(
+        needs_store & F.col("known_store").isNull(), "unknown_store"
+    )
+    return (
+        _staged_for(routed, data, formats)
+        .where(due)
+        .join(products.withColumn("known_product", F.lit(True)), "product_code", "left")
+        .join(stores.withColumn("known_store", F.lit(True)), "store_code", "left")
+        .withColumn("left_out", F.when(sending, reason))
     )
-    return _records(orders.join(lines, "file_name"))
 
 
-def csv_label_deletes(routed: DataFrame, data: Datasets) -> DataFrame:
-    """A delete record for every origin and additive text, or for every shift."""
-    orders = _orders(routed, _CSV, routing.CLEAR_ADDITIVES, routing.CLEAR_SHIFTS, by=DEVICE)
-    texts, order = _filed(data.label_texts, layouts.CSV_LABEL_FILES), ["code_text", "text_kind"]
-    is_shift = F.col("text_kind") == "shift"
-    lines = _stack(
-        _rendered(texts.where(~is_shift), layouts.CSV_LABEL, order, DELETE),
-        _rendered(texts.where(is_shift), layouts.CSV_SHIFT, order, DELETE),
-    )
-    return _records(orders.join(lines, "file_name"))
+def instruction_records(instructions: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
+    """The records of the :func:`ordered_instructions` that are not left out."""
+    derived = {
+        "shift_text": F.format_string("%02d", "shift_no"),
+        "delivery_date": F.date_add("process_date", 1),
+        **price_slots(),
+    }
+    rows = instructions.where(F.col("left_out").isNull()).withColumns(derived)
+    return union_all(_rendered(rows.where(_is_of([fmt])), fmt, *DEVICE) for fmt in formats)
 
 
-def csv_result_purges(products: DataFrame) -> DataFrame:
-    """One purge record per device and ``product_code`` in ``products``."""
-    files = products.select(
-        *DEVICE,
-        "product_code",
-        F.lit(routing.CSV_PURGE_FILE).alias("file_name"),
-        F.lit(routing.COLLECT_AND_PURGE).alias("order_type"),
-    )
-    return _records(_rendered(files.distinct(), layouts.CSV_RESULT_PURGE, ["product_code"]))
-
-
-DATASET_BUILDERS = (
-    txt_instructions,
-    txt_products,
-    txt_stores,
-    txt_labels,
-    csv_instructions,
-    csv_products,
-    csv_stores,
-    csv_labels,
-    csv_instruction_deletes,
-    csv_product_deletes,
-    csv_store_deletes,
-    csv_label_deletes,
-)
+def master_records(
+    routed: DataFrame, data: Datasets, formats: Sequence[MasterFormat | LabelFormat]
+) -> DataFrame:
+    """The master records that each device's orders call for, once each."""
+    named = [fmt for fmt in formats if isinstance(fmt, MasterFormat)]
+    whole = [fmt for fmt in formats if isinstance(fmt, LabelFormat)]
+    wanted = []
+    if named:
+        code = F.coalesce(*(F.expr(f"if({_is_of([fmt])}, {fmt.code}, null)") for fmt in named))
+        wanted.append(_staged_for(routed, data, named).withColumn("code", code))
+    if whole:
+        wanted.append(_orders_for(routed, whole).withColumn("code", F.lit("")))
+    codes = union_all(rows.select(*DEVICE_FILE, "action", "code") for rows in wanted)
+    return codes.distinct().join(_master_lines(data, formats), ["file_name", "action", "code"])
+
+
+def result_purge_records(products: DataFrame) -> DataFrame:
+    """One purge record for each device and ``product_code`` in ``products``."""
+    fmt = RecordFormat([routing.CSV_PURGE_FILE], layouts.CSV_RESULT_PURGE, ["product_code"], DELETE)
+    rows = products.select(*DEVICE, "product_code").distinct()
+    constants = {"file_name": F.lit(routing.CSV_PURGE_FILE), "action": F.lit(fmt.action)}
+    return _rendered(rows.withColumns(constants), fmt, *DEVICE)
 
 
 def number_records(records: DataFrame, *sections: str) -> DataFrame:
-    """Add each record's ``line_no`` in its file, by ``sections`` and then in its builder's order."""
+    """Add each record's ``line_no`` in its file, by ``sections`` and then in its format's order."""
     order = sorted(name for name in records.columns if name.startswith(_SORT))
     numbered = scan_groups(records, DEVICE_FILE, [*sections, *order], line_no=row_number())
     return numbered.withColumn("line_no", F.col("line_no").cast("int")).drop(*order)
@@ -201,82 +228,49 @@ def pack_parts(lines: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
     )
 
 
-def _orders(
-    routed: DataFrame, families: Sequence[str], *order_types: int, by: Sequence[str]
-) -> DataFrame:
-    served = F.col("device_family").isin(*families) & F.col("order_type").isin(*order_types)
-    return routed.where(served).select(*by, "order_type", "file_name").distinct()
-
-
-def _rendered(
-    rows: DataFrame, layout: str, order: Sequence[str], action: int = CHANGE
-) -> DataFrame:
-    """Add the line and its sort keys. Devices match delete records on trimmed fields.
-
-    Sort keys are named by position and type, which lets datasets with different orders share one
-    union and one sort.
-    """
-    rows = rows.withColumn("action", F.lit(action))
-    types = dict(rows.dtypes)
-    keys = {f"{_SORT}{index}_{types[name]}": F.col(name) for index, name in enumerate(order)}
-    lines = rows.withColumns({"line_text": render(rows, layout, trim=action == DELETE), **keys})
-    return lines.withColumn("well_formed", is_well_formed("line_text", layout))
-
-
-def _line_columns(rows: DataFrame) -> list[str]:
-    return ["line_text", "well_formed", *(name for name in rows.columns if name.startswith(_SORT))]
-
-
-def _records(rows: DataFrame, *extra: str) -> DataFrame:
-    return rows.select(*DEVICE_FILE, "order_type", *extra, *_line_columns(rows))
-
+def _is_of(formats: Sequence[RecordFormat]) -> str:
+    kinds = ", ".join(f"'{fmt.action}:{name}'" for fmt in formats for name in fmt.file_names)
+    return f"concat_ws(':', string(action), file_name) in ({kinds})"
 
-def _stack(*files: DataFrame) -> DataFrame:
-    return union_all(lines.select("file_name", *_line_columns(lines)) for lines in files)
 
+def _orders_for(routed: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
+    return routed.withColumn("action", action()).where(_is_of(formats))
 
-def _named_by_staged(orders: DataFrame, data: Datasets, lines: DataFrame, code: str) -> DataFrame:
-    """Once each, the master lines whose code is staged for an order's batch or whole device."""
-    scope = [name for name in BATCH if name in orders.columns]
-    named = data.staged.join(orders, scope).select(*DEVICE_FILE, "order_type", code).distinct()
-    return _records(named.join(lines, code))
 
+def _staged_for(routed: DataFrame, data: Datasets, formats: Sequence[RecordFormat]) -> DataFrame:
+    """Each staged row, once for every file that is ordered for its batch or clears its device."""
+    matched = []
+    for wanted_action, scope in ((CHANGE, BATCH), (DELETE, DEVICE)):
+        if chosen := [fmt for fmt in formats if fmt.action == wanted_action]:
+            orders = _orders_for(routed, chosen).select(*scope, "file_name", "action").distinct()
+            matched.append(data.staged.join(orders, scope))
+    return union_all(matched)
 
-def _with_master_values(instructions: DataFrame, data: Datasets) -> DataFrame:
-    products = data.products.select("product_code", "unit_cost", "pricing_mode", "shelf_days")
-    stores = data.stores.select("store_code", "store_seq")
-    return instructions.join(
-        products.withColumn("known_product", F.lit(True)), "product_code", "left"
-    ).join(stores.withColumn("known_store", F.lit(True)), "store_code", "left")
-
-
-def _csv_instruction_lines(rows: DataFrame, order: Sequence[str], action: int) -> DataFrame:
-    derived = {
-        "shift_text": F.format_string("%02d", "shift_no"),
-        "delivery_date": F.date_add("process_date", 1),
-        **price_slots(),
-    }
-    return _rendered(rows.withColumns(derived), layouts.CSV_INSTRUCTION, order, action)
 
+def _master_lines(data: Datasets, formats: Sequence[MasterFormat | LabelFormat]) -> DataFrame:
+    """Every master row in every format, by file, action and ``code``, which is empty for labels."""
 
-def _csv_product_lines(products: DataFrame, label: Column, action: int) -> DataFrame:
-    rows = products.withColumns({"label": label, **price_slots()})
-    return _rendered(rows, layouts.CSV_PRODUCT, ["product_code"], action)
+    def lines(fmt: MasterFormat | LabelFormat) -> DataFrame:
+        if isinstance(fmt, MasterFormat):
+            code, file_name = fmt.code, F.explode(F.lit(list(fmt.file_names)))
+        else:
+            files = {kind: name for name in fmt.file_names for kind in layouts.LABEL_KINDS[name]}
+            code, file_name = "''", lookup("text_kind", files)
+        rows = fmt.rows(data).withColumn("file_name", file_name).where("file_name is not null")
+        rows = rows.selectExpr("*", f"{code} as code", f"{fmt.action} as action")
+        return _rendered(rows.withColumn("file_key", file_key()), fmt, "code")
 
+    return scratch_table(union_all(map(lines, formats)))
 
-def _filed(label_texts: DataFrame, files: Mapping[str, str]) -> DataFrame:
-    texts = label_texts.where(F.col("text_kind").isin(*files))
-    return texts.withColumn("file_name", lookup("text_kind", files)).withColumns(
-        {"file_key": file_key(), "code_text": F.col("text_code").cast("string")}
-    )
 
+def _rendered(rows: DataFrame, fmt: RecordFormat, *kept: str) -> DataFrame:
+    """Each row's line and sort keys.
 
-def _tray_matrix(trays: DataFrame, groups: DataFrame) -> DataFrame:
-    """Offer every tray in every tray group; the groups are a short, fixed list of the master."""
-    group_codes = groups.agg(F.collect_list("text_code")).scalar()
-    return trays.withColumn("group_codes", group_codes).withColumns(
-        {
-            "group_code": F.explode("group_codes"),
-            "label_text": F.substring("label_text", 1, layouts.TRAY_TEXT_LENGTH),
-        }
-    )
+    The keys are named by position and type, which lets formats with different orders share one
+    union and one sort.
+    """
+    types = dict(rows.dtypes)
+    keys = [f"{name} as {_SORT}{place}_{types[name]}" for place, name in enumerate(fmt.order)]
+    lines = rows.withColumn("line_text", render(rows, fmt.layout, trim=fmt.action == DELETE))
+    lines = lines.selectExpr(*kept, "file_name", "action", "line_text", *keys)
+    return lines.withColumn("well_formed", is_well_formed("line_text", fmt.layout))

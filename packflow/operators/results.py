@@ -18,6 +18,7 @@ from packflow.functions.result_formats import ResultFormat
 from packflow.functions.text import number, second_of_day
 from packflow.operators.files import file_lines, received
 from packflow.operators.ordered import heavy_groups, row_number, scan_groups
+from packflow.session import scratch_table
 
 IDENTITY = ["record_text", *DEVICE, "occurrence"]
 LINEAGE = [*DEVICE, "order_no", "loaded_at"]
@@ -65,7 +66,7 @@ def quarantine_malformed(
     data, fault = lines.where(fmt.is_data()), fmt.fault()
     accepted, rejected = data.where(fault.isNull()), data.where(fault.isNotNull())
     if scope == "file":
-        broken = rejected.select("pull_id").distinct()
+        broken = scratch_table(rejected.select("pull_id").distinct())
         accepted = data.join(broken, "pull_id", "left_anti")
         rejected = data.join(broken, "pull_id", "left_semi")
     reason = F.coalesce(fault, F.lit("same_file"))
@@ -130,14 +131,9 @@ def consolidate(copies: DataFrame) -> DataFrame:
     return merged.select(*IDENTITY, "first.*", "times_pulled", "last_loaded_at")
 
 
-def typed_field(fmt: ResultFormat, name: str) -> Column:
-    """A field of ``record_text`` as its type; a time of day becomes seconds since midnight."""
-    kind, text = _KINDS[name], fmt.field(name)
-    if kind == "date":
-        return fmt.date(text)
-    if kind == "time":
-        return second_of_day(text)
-    return text if kind == "text" else number(text, kind)
+def production_day(fmt: ResultFormat) -> Column:
+    """The date in ``record_text``, which all copies of a result therefore share."""
+    return fmt.date(fmt.field("process_date"))
 
 
 def type_fields(results: DataFrame, fmt: ResultFormat, *names: str) -> DataFrame:
@@ -146,15 +142,24 @@ def type_fields(results: DataFrame, fmt: ResultFormat, *names: str) -> DataFrame
     Besides the layout's fields there are ``started_at``, ``ended_at`` and their difference
     ``seconds``. An end before its start lies on the next day.
     """
-    wanted = set(names)
-    parsed = wanted - _TIMES | (_TIME_FIELDS if wanted & _TIMES else set())
-    fields = F.struct(*(typed_field(fmt, name).alias(name) for name in sorted(parsed)))
-    # Going through a generator parses each field once. With a plain projection, every later
-    # filter would get its own copy of the parsing, and run it before duplicates are dropped.
-    typed = results.select("*", F.inline(F.array(fields))).drop("record_text")
-    if wanted & _TIMES:
-        typed = typed.withColumns(_labelling_times())
-    return typed.drop(*(parsed | _TIMES) - wanted)
+    kept = [name for name in results.columns if name != "record_text"]
+    timed = not _TIMES.isdisjoint(names)
+    fields = sorted(set(names) - _TIMES | (_TIME_FIELDS if timed else set()))
+    typed = results.withColumns({name: fmt.field(name) for name in fields})
+    typed = typed.withColumns({name: _parsed(fmt, name) for name in fields})
+    # Filters cannot be pushed through a generator. Without one, each later filter would get its
+    # own copy of the parsing and run it before the duplicates are dropped.
+    typed = typed.select(*kept, F.inline(F.array(F.struct(*fields))))
+    return (typed.withColumns(_labelling_times()) if timed else typed).select(*kept, *names)
+
+
+def _parsed(fmt: ResultFormat, name: str) -> Column:
+    kind, text = _KINDS[name], F.col(name)
+    if kind == "date":
+        return fmt.date(text)
+    if kind == "time":
+        return second_of_day(text)
+    return text if kind == "text" else number(text, kind)
 
 
 def _labelling_times() -> dict[str, Column]:

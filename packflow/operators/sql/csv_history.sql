@@ -2,7 +2,8 @@
 -- uses: csv_data_lines
 SELECT *
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_id, line_text ORDER BY line_no)::INT AS occurrence
+    SELECT *, row_number() OVER (PARTITION BY file_id, line_text
+        ORDER BY line_no)::INT AS occurrence
     FROM csv_data_lines WHERE NOT broken
 )
 QUALIFY row_number() OVER (

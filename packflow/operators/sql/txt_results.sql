@@ -19,8 +19,10 @@ FROM (
            try_cast(regexp_extract(t[30:33], '^[0-9]+$') AS BIGINT) AS actual_qty,
            try_cast(regexp_extract(t[34:41], '^[0-9]+$') AS BIGINT) AS actual_weight,
            try_cast(regexp_extract(t[44:51], '^[0-9]+$') AS BIGINT) AS actual_amount,
-           try_strptime('20' || regexp_extract(t[52:57], '^[0-9]+$'), '%Y%m%d')::DATE AS process_date,
-           try_strptime('20' || regexp_extract(t[82:87], '^[0-9]+$'), '%Y%m%d')::DATE AS expiry_date,
+           try_strptime('20' || regexp_extract(t[52:57], '^[0-9]+$'), '%Y%m%d')::DATE
+               AS process_date,
+           try_strptime('20' || regexp_extract(t[82:87], '^[0-9]+$'), '%Y%m%d')::DATE
+               AS expiry_date,
            try_strptime(regexp_extract(t[90:95], '^[0-9]+$'), '%H%M%S')::TIME AS label_start,
            try_strptime(regexp_extract(t[96:101], '^[0-9]+$'), '%H%M%S')::TIME AS label_end
     FROM (SELECT *, record_text AS t FROM txt_history)

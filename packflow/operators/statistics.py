@@ -47,8 +47,8 @@ def _clip_in_task(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
         return pd.DataFrame([_clip(*group, sigmas) for group in zip(values, counts)])
 
     bins = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins")
-    clipped = histogram.groupBy(key).agg(bins).withColumn("limits", clip("bins.value", "bins.count"))
-    return clipped.select(key, "limits.*")
+    limits = clip("bins.value", "bins.count")
+    return histogram.groupBy(key).agg(bins).withColumn("limits", limits).select(key, "limits.*")
 
 
 def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:

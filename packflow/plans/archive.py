@@ -15,7 +15,7 @@ from packflow.plans.delivery import OUTBOX
 from packflow.session import scratch_table
 from packflow.sinks.archive import ARCHIVE, archive_payloads, by_direction_and_day
 from packflow.sinks.files import publish_files
-from packflow.sources.folders import with_file_text
+from packflow.sources.folders import read_files
 from packflow.sources.landing import file_manifest
 from packflow.sources.register import EXPIRED_FILES
 from packflow.warehouse import Warehouse, append
@@ -32,7 +32,7 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, *, landing_dir: str)
     landed = landed.where(~is_temporary() & (F.col("file_name") != TXT_RESULT_FILE))
     for known in filter(warehouse.has, ("exchange_files", EXPIRED_FILES)):
         landed = landed.join(warehouse.table(known), "file_id", "left_anti")
-    files = with_file_text(landed, landing_dir).drop("path", "byte_count")
+    files = read_files(landed, landing_dir)
     stored = warehouse.commit(append("exchange_files", files, **by_direction_and_day()))
     return stored["exchange_files"].drop("file_text")
 
@@ -52,7 +52,8 @@ def archive_exchange_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("file_id").alias("kept_id"), (F.count("*") - 1).alias("collisions"))
         .where("collisions > 0")
     )
-    kept = files.join(collided, "archive_path", "left").where("kept_id is null or kept_id = file_id")
+    kept = files.join(collided, "archive_path", "left")
+    kept = kept.where("kept_id is null or kept_id = file_id")
     new = kept
     if warehouse.has(ARCHIVE):
         new = kept.join(warehouse.table(ARCHIVE), "archive_path", "left_anti")

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from packflow.domain import routing
 from packflow.operators import exports
 from packflow.operators.commands import as_parts, clear_markers
-from packflow.operators.keyed import union_all
 from packflow.operators.orders import apply_order_status, as_done
 from packflow.plans.delivery import Shipment, pending_files
-from packflow.plans.send import send_csv_records
+from packflow.plans.send import send_formats
 from packflow.warehouse import Warehouse, replace
 
 
@@ -22,17 +21,14 @@ def clear_instructions_csv(
     spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Delete every sent or confirmed instruction from CSV devices. Returns every record."""
-    warehouse = Warehouse.open(spark, data_dir)
-    builder = exports.csv_instruction_deletes
-    return send_csv_records(warehouse, builder, as_of, routing.CLEAR_INSTRUCTIONS)
+    return send_formats(spark, data_dir, [exports.CSV_INSTRUCTION_DELETES], as_of).lines
 
 
 def clear_masters_csv(
     spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Delete products, stores, additives or shifts from CSV devices. Returns every record."""
-    types = [code for code in routing.CLEAR_TYPES if code != routing.CLEAR_INSTRUCTIONS]
-    return send_csv_records(Warehouse.open(spark, data_dir), _master_deletes, as_of, *types)
+    return send_formats(spark, data_dir, exports.CSV_MASTER_DELETES, as_of).lines
 
 
 def clear_datasets_txt(
@@ -48,8 +44,3 @@ def clear_datasets_txt(
     orders = apply_order_status(warehouse.table("work_orders"), as_done(routed))
     Shipment(warehouse, as_parts(markers), routed, as_of).send(replace("work_orders", orders))
     return markers
-
-
-def _master_deletes(routed: DataFrame, data: exports.Datasets) -> DataFrame:
-    builders = (exports.csv_product_deletes, exports.csv_store_deletes, exports.csv_label_deletes)
-    return union_all(build(routed, data) for build in builders)

@@ -19,16 +19,17 @@ from packflow.operators.results import (
     LINEAGE,
     consolidate,
     csv_pull_lines,
+    production_day,
     quarantine_malformed,
     result_copies,
     summarise_pulls,
-    typed_field,
 )
 from packflow.plans.delivery import Shipment, pending_files
 from packflow.session import materialize
 from packflow.sinks.merge import merge_by_day
 from packflow.sources import production
-from packflow.sources.landing import exchanged_files, read_txt_pulls
+from packflow.sources.folders import read_files, read_lines
+from packflow.sources.landing import file_manifest, txt_pulls
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, append, replace, truncate
 
@@ -70,8 +71,9 @@ def request_results(
 
 def requests_for(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
     """The request files of the collect orders among ``routed``."""
-    offsets = collection_offsets(production.results(warehouse), file_register(warehouse))
-    return result_requests(routed, offsets)
+    resuming = routed.where(F.col("file_name") == routing.OFFSET_FILE)
+    results = production.results(warehouse, devices=resuming.select(*DEVICE).distinct())
+    return result_requests(routed, collection_offsets(results, file_register(warehouse)))
 
 
 def collect_txt_results(
@@ -79,59 +81,66 @@ def collect_txt_results(
 ) -> DataFrame:
     """Load fixed-width pulls into the history, and return the history as untrimmed fields.
 
-    Pulls come from ``landing_dir`` or, for a backfill, from the ``result_lines`` table.
+    Pulls come from ``landing_dir`` or, for a backfill, from the ``result_lines`` table. One that
+    has been loaded before is not even opened.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    lines = read_txt_pulls(spark, landing_dir) if landing_dir else warehouse.table("result_lines")
+    if landing_dir:
+        pulls = production.unloaded(warehouse, TXT, txt_pulls(file_manifest(spark, landing_dir)))
+        lines = read_lines(pulls, landing_dir)
+    else:
+        lines = production.unloaded_lines(warehouse, TXT)
     load_pulls(warehouse, lines, TXT)
     return _history_fields(warehouse, TXT, "pull_id")
 
 
 def collect_csv_results(
-    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, legacy: bool = False
 ) -> DataFrame:
     """Load CSV pulls into the history, and return the history as untrimmed fields.
 
-    Pulls come from ``landing_dir`` or, for a backfill, from the ``exchange_files`` table.
+    Pulls come from ``landing_dir`` or, for a backfill, from the ``exchange_files`` table. One that
+    has been loaded before is not even opened. ``legacy`` also stores empty lines, such as the one
+    after a final line break, as older installations do.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    files = exchanged_files(warehouse, landing_dir, received(routing.CSV_RESULT_FILE))
-    load_pulls(warehouse, csv_pull_lines(files), CSV)
+    if landing_dir:
+        files = file_manifest(spark, landing_dir).where(received(routing.CSV_RESULT_FILE))
+        files = production.unloaded(warehouse, CSV, files, "file_id")
+        lines = csv_pull_lines(materialize(read_files(files, landing_dir)))
+    else:
+        lines = production.unloaded_lines(warehouse, CSV)
+    load_pulls(warehouse, lines, CsvFormat(CSV.positions, keep_empty_lines=legacy))
     return _history_fields(warehouse, CSV, "file_id")
 
 
 def load_pulls(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> None:
-    """Stage the pulls that are new, and move all that is staged into the history.
+    """Stage the lines of new pulls, and then move all that is staged into the history.
 
     Each step is one commit. Whatever a stopped or failed run leaves in staging is moved by the
-    next one, and a pull that is offered again is skipped.
+    next one.
     """
     staging = production.table_name(fmt, "staging")
-    new_lines = production.not_yet_in(warehouse, production.table_name(fmt, "pulls"), lines)
-    accepted, _ = quarantine_malformed(new_lines, fmt)
+    accepted, registration = admit_pulls(lines, fmt)
     staged = _conformed(warehouse, staging, _staging_rows(accepted, fmt, "pull_id", "line_no"))
-    warehouse.commit(append(staging, staged), *register_pulls(new_lines, fmt))
-    copies = result_copies(production.staged_lines(warehouse, fmt), fmt)
-    history = merge_history(warehouse, production.table_name(fmt, "history"), copies, fmt)
+    warehouse.commit(append(staging, staged), *registration)
+    history = merge_history(warehouse, production.staged_lines(warehouse, fmt), fmt)
     warehouse.commit(history, truncate(staging))
 
 
-def register_pulls(lines: DataFrame, fmt: ResultFormat) -> list[Write]:
-    """List the pulls as loaded, and quarantine the broken ones."""
-    _, rejected = quarantine_malformed(lines, fmt)
-    return [
+def admit_pulls(lines: DataFrame, fmt: ResultFormat) -> tuple[DataFrame, list[Write]]:
+    """The accepted lines, and the writes that list the pulls and quarantine the broken ones."""
+    accepted, rejected = quarantine_malformed(lines, fmt)
+    return accepted, [
         append(production.table_name(fmt, "pulls"), summarise_pulls(lines, fmt)),
         append(production.table_name(fmt, "quarantine"), rejected),
     ]
 
 
-def merge_history(warehouse: Warehouse, table: str, copies: DataFrame, fmt: ResultFormat) -> Write:
-    """Merge result copies into a history.
-
-    The production day is part of a result's text, so all copies of a result share it, and a load
-    rewrites only the few days that it holds.
-    """
-    return merge_by_day(warehouse, table, copies, typed_field(fmt, "process_date"), consolidate)
+def merge_history(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> Write:
+    """Merge the lines of new pulls into the history, rewriting only their production days."""
+    table, copies = production.table_name(fmt, "history"), result_copies(lines, fmt)
+    return merge_by_day(warehouse, table, copies, production_day(fmt), consolidate)
 
 
 def stage_result_loads(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import period, routing
-from packflow.domain.schemas import DEVICE
+from packflow.domain.schemas import DEVICE, DEVICE_FILE
 from packflow.functions import clock
 from packflow.operators import exports
 from packflow.operators.commands import as_parts, clear_markers
@@ -22,16 +22,17 @@ from packflow.operators.orders import (
 )
 from packflow.operators.retention import retention_cutoff
 from packflow.plans.collect import requests_for
-from packflow.plans.delivery import Shipment, datasets, finish_interrupted
+from packflow.plans.delivery import Export, Shipment, finish_interrupted
 from packflow.plans.dispatch import check_scope, operator_order
 from packflow.plans.housekeeping import expire_backups, expire_logs
-from packflow.plans.send import instruction_writes
 from packflow.plans.staging import stage_for_devices
-from packflow.session import materialize, scratch_table
+from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.log import append_log
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, replace
 
+_ENDS_BATCH = f"order_type = {routing.END_BATCH} and outcome = 'no_file'"
+
 
 def run_exchange_cycle(
     spark: SparkSession,
@@ -62,21 +63,18 @@ def run_exchange_cycle(
         orders = orders.unionByName(operator_order(warehouse, area, device_id, manual_type, as_of))
     open_orders = unfinished(orders).where(in_scope(area, device_id))
 
-    staged = stage_for_devices(warehouse, open_orders)
-    outcomes = materialize(_outcomes(warehouse, open_orders))
-    routed = scratch_table(_queued_files(warehouse, outcomes.where("outcome = 'issued'")))
-    records = materialize(_records(warehouse, routed))
-    parts = union_all(
-        [
-            exports.pack_parts(exports.number_records(records, "step_no")),
-            as_parts(requests_for(warehouse, routed)),
-            as_parts(clear_markers(routed)),
-        ]
+    staged, (outcomes, routed) = concurrently(
+        spark,
+        lambda: stage_for_devices(warehouse, open_orders),
+        lambda: _dispatch(warehouse, open_orders),
+    )
+    (export, data_parts), command_parts = concurrently(
+        spark, lambda: _data_files(warehouse, routed), lambda: _command_files(warehouse, routed)
     )
-    shipment = Shipment(warehouse, parts, routed, as_of)
+    shipment = Shipment(warehouse, union_all([data_parts, command_parts]), routed, as_of)
     shipment.send(
         replace("work_orders", apply_order_status(orders, outcomes)),
-        *instruction_writes(warehouse, routed, records, shipment, as_of),
+        *export.staging_writes(shipment),
         *_retention(warehouse, outcomes, as_of),
         append_log(_log_entries(outcomes, staged, shipment.files, as_of)),
         label=label,
@@ -86,6 +84,11 @@ def run_exchange_cycle(
     )
 
 
+def _dispatch(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    outcomes = scratch_table(_outcomes(warehouse, orders))
+    return outcomes, scratch_table(_queued_files(warehouse, outcomes.where("outcome = 'issued'")))
+
+
 def _outcomes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     earlier = file_register(warehouse).where(sent()).groupBy("order_id")
     earlier = earlier.agg(F.count("*").alias("earlier_files"))
@@ -121,15 +124,22 @@ def _queued_files(warehouse: Warehouse, issued: DataFrame) -> DataFrame:
     return route_orders(issued).where(~waits_for_pull).join(steps, [*DEVICE, "order_type"])
 
 
-def _records(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
-    data = datasets(warehouse)
-    steps = routed.select(*DEVICE, "order_type", "step_no").distinct()
-    records = union_all(build(routed, data) for build in exports.DATASET_BUILDERS)
-    return records.join(steps, [*DEVICE, "order_type"])
+def _data_files(warehouse: Warehouse, routed: DataFrame) -> tuple[Export, DataFrame]:
+    ordered = {tuple(row) for row in routed.select("order_type", "file_name").distinct().collect()}
+    formats = [fmt for fmt in exports.ALL_FORMATS if fmt.routes & ordered]
+    export = Export(warehouse, routed, formats or [exports.TXT_LABELS])
+    sections = routed.select(*DEVICE_FILE, exports.action().alias("action"), "step_no").distinct()
+    in_steps = export.records.join(sections, [*DEVICE_FILE, "action"])
+    return export, exports.pack_parts(exports.number_records(in_steps, "step_no"))
+
+
+def _command_files(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
+    commands = union_all([requests_for(warehouse, routed), clear_markers(routed)])
+    return materialize(as_parts(commands))
 
 
 def _retention(warehouse: Warehouse, outcomes: DataFrame, as_of: datetime) -> list[Write]:
-    ended = outcomes.where(f"order_type = {routing.END_BATCH} and outcome = 'no_file'")
+    ended = outcomes.where(_ENDS_BATCH)
     if ended.isEmpty():
         return []
     cutoff = retention_cutoff(as_of, period.RETENTION_DAYS)
@@ -143,9 +153,10 @@ def _log_entries(
         return rows.select(*DEVICE, F.lit(step).alias("step"), message.alias("message"))
 
     def flagged(is_error: Column, pattern: str, *values: str) -> Column:
-        return F.concat(F.when(is_error, "ERROR: ").otherwise(""), F.format_string(pattern, *values))
+        return F.concat_ws(" ", F.when(is_error, "ERROR:"), F.format_string(pattern, *values))
 
     devices = outcomes.select(*DEVICE).distinct()
+    ended = outcomes.where(_ENDS_BATCH).select(*DEVICE).distinct()
     altered = staged.where("effect != 'kept'").groupBy(*DEVICE).count()
     refused = F.col("outcome").isin("bad_device", "unroutable")
     order_note = flagged(refused, "order %d of type %d: %s", "order_id", "order_type", "outcome")
@@ -155,6 +166,7 @@ def _log_entries(
         entries(altered, "stage", F.format_string("%d instructions staged", "count")),
         entries(outcomes, "dispatch", order_note),
         entries(files, "publish", file_note),
+        entries(ended, "retention", F.lit("old backups and logs expired")),
     ]
     numbered = (step.withColumn("entry_no", F.lit(index)) for index, step in enumerate(steps))
     return union_all(numbered).withColumn("logged_at", clock.at(as_of))

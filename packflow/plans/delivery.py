@@ -5,25 +5,29 @@ the job's own changes, and notes the spool. Only then are the files moved to the
 stops before the commit has sent nothing; one that stops after it is finished by the next.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain import period, routing
-from packflow.domain.schemas import DEVICE, DEVICE_FILE
+from packflow.domain.schemas import CHANGE, DEVICE, DEVICE_FILE, INSTRUCTION_KEY
 from packflow.functions import clock
 from packflow.functions.paths import outbox_path
-from packflow.operators.exports import Datasets, number_records, pack_parts
-from packflow.operators.instructions import in_tier
+from packflow.operators import exports
+from packflow.operators.exports import LabelFormat, MasterFormat, RecordFormat
+from packflow.operators.instructions import in_tier, mark_sent
+from packflow.operators.keyed import union_all
 from packflow.operators.orders import ordered_files, pending
 from packflow.session import materialize, scratch_table
 from packflow.sinks.archive import archive_payloads
 from packflow.sinks.files import Spool, release_files, spool_files
 from packflow.sources.register import SHIPMENTS
-from packflow.warehouse import Warehouse, Write, append
+from packflow.warehouse import Warehouse, Write, append, replace
 
 OUTBOX, WITHHELD = "outbox", "withheld"
+LEFT_OUT = "left_out_instructions"
 
 _POSITIVE = 2**63 - 1
 
@@ -31,22 +35,45 @@ _POSITIVE = 2**63 - 1
 def pending_files(
     warehouse: Warehouse, *order_types: int, families: tuple[str, ...] = routing.FAMILIES
 ) -> DataFrame:
-    """One row per pending order of the types and file that it sends to a usable device.
-
-    The rows are stored, so that Spark knows their true size when it plans the joins that follow.
-    """
+    """One row per pending order of the types and file that it sends to a usable device."""
     orders = pending(warehouse.table("work_orders"), *order_types)
     return scratch_table(ordered_files(orders, warehouse.table("devices"), families))
 
 
-def datasets(warehouse: Warehouse) -> Datasets:
-    """The tables that outgoing files are filled from."""
-    return Datasets(
-        staged=warehouse.table("staged_instructions").where(in_tier()),
-        products=warehouse.table("products"),
-        stores=warehouse.table("stores"),
-        label_texts=warehouse.table("label_texts"),
-    )
+class Export:
+    """The ``records`` that some routed orders send, in the given formats."""
+
+    def __init__(self, warehouse: Warehouse, routed: DataFrame, formats: Sequence[RecordFormat]):
+        self._warehouse, self._sent_instructions = warehouse, None
+        data = exports.Datasets(
+            staged=warehouse.table("staged_instructions").where(in_tier()),
+            products=warehouse.table("products"),
+            stores=warehouse.table("stores"),
+            label_texts=warehouse.table("label_texts"),
+        )
+        records = []
+        if masters := [fmt for fmt in formats if isinstance(fmt, MasterFormat | LabelFormat)]:
+            records.append(exports.master_records(routed, data, masters))
+        if staged := [fmt for fmt in formats if fmt not in masters]:
+            instructions = scratch_table(exports.ordered_instructions(routed, data, staged))
+            records.append(exports.instruction_records(instructions, staged))
+            if any(fmt.action == CHANGE for fmt in staged):
+                self._sent_instructions = instructions.where(F.col("action") == CHANGE)
+        self.records = materialize(union_all(records))
+
+    def staging_writes(self, shipment: "Shipment") -> list[Write]:
+        """Stage the published instructions as sent, and report those that were left out."""
+        if self._sent_instructions is None:
+            return []
+        instructions, included = self._sent_instructions, F.col("left_out").isNull()
+        published = instructions.where(included).select(*INSTRUCTION_KEY, "file_name")
+        staged = mark_sent(
+            self._warehouse.table("staged_instructions"),
+            published.join(shipment.published, DEVICE_FILE),
+        )
+        reported_at = clock.at(shipment.as_of).alias("reported_at")
+        left_out = instructions.where(~included).select(*INSTRUCTION_KEY, "left_out", reported_at)
+        return [replace("staged_instructions", staged), append(LEFT_OUT, left_out)]
 
 
 class Shipment:
@@ -68,8 +95,9 @@ class Shipment:
         finish_interrupted(warehouse)
         self._warehouse, self._routed = warehouse, routed
         self._spool = Spool(warehouse.root)
+        self.as_of = as_of or period.now()
         self.parts = materialize(parts)
-        self.files = materialize(self._spool_and_describe(as_of or period.now(), code_page))
+        self.files = scratch_table(self._spool_and_describe(code_page))
 
     @property
     def published(self) -> DataFrame:
@@ -80,73 +108,53 @@ class Shipment:
         """Commit the shipment together with ``writes``, and publish its files."""
         served = self._routed.select(*DEVICE_FILE, "order_id", "order_no", "awaited_file")
         payloads = self.parts.join(self.published, DEVICE_FILE)
-        stored = self._warehouse.commit(
+        self._warehouse.commit(
             append(SHIPMENTS, self.files.join(served, DEVICE_FILE)),
             archive_payloads(payloads.withColumn("direction", F.lit("sent"))),
             *writes,
             unreleased={"shipment": self._spool.name, "spool": self._spool.folder, "label": label},
         )
-        _release(self._warehouse, stored[SHIPMENTS], self._spool.folder)
+        _release(self._warehouse, self.files, self._spool.folder)
         self._spool.remove()
 
-    def _spool_and_describe(self, as_of: datetime, code_page: str) -> DataFrame:
+    def _spool_and_describe(self, code_page: str) -> DataFrame:
         step = "step_no" if "step_no" in self._routed.columns else "order_type"
-        queued = self._routed.groupBy(*DEVICE_FILE).agg(
-            F.max(F.struct(F.col(step).alias("step_no"), "file_seq")).alias("position"),
-            F.min("order_id").alias("lead_order_id"),
+        position = F.struct(F.col(step).alias("step_no"), "file_seq").alias("position")
+        facts = union_all(
+            [
+                self._routed.select(*DEVICE_FILE, "order_id", position),
+                self.parts.select(*DEVICE_FILE, "records", "well_formed"),
+            ]
         )
-        contents = self.parts.groupBy(*DEVICE_FILE).agg(
-            F.sum("records").alias("records"), F.bool_and("well_formed").alias("publishable")
+        described = facts.groupBy(*DEVICE_FILE).agg(
+            F.sum("records").alias("records"),
+            F.bool_and("well_formed").alias("publishable"),
+            F.max("position").alias("position"),
+            F.min("order_id").alias("lead_order_id"),
         )
         shipment = F.lit(self._spool.name)
         folder = F.when(F.col("publishable"), OUTBOX).otherwise(WITHHELD)
-        return (
-            spool_files(self.parts, DEVICE_FILE, self._spool.folder, code_page)
-            .join(contents.join(queued, DEVICE_FILE), DEVICE_FILE)
-            .withColumns(
-                {
-                    "shipment": shipment,
-                    "file_id": F.xxhash64(shipment, *DEVICE_FILE).bitwiseAND(_POSITIVE),
-                    "saved_at": clock.at(as_of),
-                    "path": F.concat_ws("/", folder, outbox_path()),
-                }
-            )
+        spooled = spool_files(self.parts, DEVICE_FILE, self._spool.folder, code_page)
+        return spooled.join(described, DEVICE_FILE).withColumns(
+            {
+                "shipment": shipment,
+                "file_id": F.xxhash64(shipment, *DEVICE_FILE).bitwiseAND(_POSITIVE),
+                "saved_at": clock.at(self.as_of),
+                "path": F.concat_ws("/", folder, outbox_path()),
+            }
         )
 
 
-class RecordShipment(Shipment):
-    """A shipment of the files that a builder's records make up."""
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        records: DataFrame,
-        routed: DataFrame,
-        as_of: datetime | None = None,
-        code_page: str = "utf-8",
-    ):
-        self.records = materialize(records)
-        self._lines = number_records(self.records)
-        super().__init__(warehouse, pack_parts(self._lines), routed, as_of, code_page)
-
-    @property
-    def lines(self) -> DataFrame:
-        """Every record with its place in its file, and whether that file is publishable."""
-        verdicts = self.files.select(*DEVICE_FILE, "publishable")
-        return self._lines.select(*DEVICE_FILE, "line_no", "line_text").join(verdicts, DEVICE_FILE)
-
-
 def finish_interrupted(warehouse: Warehouse) -> str | None:
     """Publish the rest of a committed shipment, if there is one, and return its label."""
     note = warehouse.mark("unreleased")
     if note is None:
         return None
     shipped = warehouse.table(SHIPMENTS).where(F.col("shipment") == note["shipment"])
-    _release(warehouse, shipped, note["spool"])
+    _release(warehouse, shipped.where("order_id <=> lead_order_id"), note["spool"])
     return note["label"]
 
 
-def _release(warehouse: Warehouse, shipped: DataFrame, spool_dir: str) -> None:
-    files = shipped.where(F.col("order_id").eqNullSafe(F.col("lead_order_id")))
+def _release(warehouse: Warehouse, files: DataFrame, spool_dir: str) -> None:
     release_files(files, spool_dir, warehouse.root, queue=DEVICE, order=["position"])
     warehouse.commit(unreleased=None)

@@ -94,7 +94,7 @@ def request_read_back(
 ) -> None:
     """Publish the empty file that makes each device write one of its datasets out."""
     files = TEXT_DATASETS[dataset]
-    named = warehouse.spark.createDataFrame(sorted(set(devices)), "area string, device_id string")
+    named = warehouse.spark.createDataFrame(devices, "area string, device_id string").distinct()
     requests = named.withColumns(
         {
             "order_id": F.lit(None).cast("bigint"),
@@ -116,7 +116,8 @@ def store_snapshots(
 
     Read-backs come from ``landing_dir`` or else from ``exchange_files``.
     """
-    files = exchanged_files(warehouse, landing_dir, received(TEXT_DATASETS[dataset].read_back_reply))
+    is_read_back = received(TEXT_DATASETS[dataset].read_back_reply)
+    files = exchanged_files(warehouse, landing_dir, is_read_back)
     newest = last_per_key(files.select(*DEVICE, *FILE_ORDER, "file_text"), DEVICE, FILE_ORDER)
     fields = [field_at(position).alias(name) for name, position in layout.items()]
     records = tagged_records(newest, layouts.TXT_RECORD_TAG)

@@ -12,9 +12,8 @@ from packflow.functions.result_formats import CSV, TXT
 from packflow.functions.text import lookup
 from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.devices import with_device
-from packflow.operators.exports import csv_result_purges, number_records, pack_parts
+from packflow.operators.exports import number_records, pack_parts, result_purge_records
 from packflow.operators.orders import apply_order_status, as_done, pending, route_orders
-from packflow.operators.results import result_copies
 from packflow.plans.collect import merge_history
 from packflow.plans.delivery import Shipment
 from packflow.session import materialize, scratch_table
@@ -37,7 +36,7 @@ def collect_then_purge(
     warehouse = Warehouse.open(spark, data_dir)
     orders = pending(warehouse.table("work_orders"), routing.COLLECT_AND_PURGE)
     orders = with_device(orders, warehouse.table("devices")).where("usable")
-    pulls = materialize(production.all_pulls(warehouse))
+    pulls = scratch_table(production.all_pulls(warehouse))
     answers = scratch_table(pulls_by_order(warehouse, orders, pulls))
     safe = (F.col("device_family") == "smd") | (F.col("good_pulls") > 0) | F.lit(legacy)
     decision = (
@@ -47,7 +46,7 @@ def collect_then_purge(
     )
     is_csv = F.col("device_family") == "csv"
     purge_file = F.when(is_csv, routing.CSV_PURGE_FILE).otherwise(routing.TXT_PURGE_FILE)
-    decided = materialize(
+    decided = scratch_table(
         with_pull_counts(orders, answers).withColumns(
             {"decision": decision, "purge_file": F.when(safe, purge_file)}
         )
@@ -84,9 +83,7 @@ def _store(warehouse: Warehouse, good_pulls: DataFrame) -> None:
         own = good_pulls.where(F.col("source") == fmt.name).select(*_PULL)
         new = production.not_yet_in(warehouse, ledger, own)
         lines = production.raw_lines(warehouse, fmt).join(new, "pull_id", "left_semi")
-        history = production.table_name(fmt, "history")
-        writes.append(merge_history(warehouse, history, result_copies(lines, fmt), fmt))
-        writes.append(append(ledger, new))
+        writes += [merge_history(warehouse, lines, fmt), append(ledger, new)]
     warehouse.commit(*writes)
 
 
@@ -103,7 +100,7 @@ def _purge(warehouse: Warehouse, decided: DataFrame, as_of: datetime | None) ->
         .select(*DEVICE, CSV.field("product_code").alias("product_code"))
         .where(F.col("product_code") != "")
     )
-    records = number_records(materialize(csv_result_purges(stored_products)))
+    records = number_records(materialize(result_purge_records(stored_products)))
     parts = as_parts(clear_markers(routed)).unionByName(pack_parts(records))
     orders = apply_order_status(warehouse.table("work_orders"), as_done(routed.where(~is_csv)))
     Shipment(warehouse, parts, routed, as_of).send(replace("work_orders", orders))

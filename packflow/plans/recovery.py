@@ -13,10 +13,9 @@ from packflow.operators.devices import with_device
 from packflow.operators.files import sent
 from packflow.operators.keyed import last_per_key, union_all
 from packflow.operators.orders import apply_order_status, reason_without_files
-from packflow.operators.results import result_copies
 from packflow.operators.sent_records import instruction_records, last_clears
 from packflow.operators.transfers import track_deliveries
-from packflow.plans.collect import merge_history, register_pulls
+from packflow.plans.collect import admit_pulls, merge_history
 from packflow.session import materialize
 from packflow.sources import production
 from packflow.warehouse import Warehouse, replace
@@ -55,10 +54,8 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rebuild_histories(warehouse: Warehouse) -> None:
     writes = []
     for fmt in (TXT, CSV):
-        ledger, history = (production.table_name(fmt, role) for role in ("pulls", "history"))
-        lines = production.not_yet_in(warehouse, ledger, production.raw_lines(warehouse, fmt))
-        writes.append(merge_history(warehouse, history, result_copies(lines, fmt), fmt))
-        writes += register_pulls(lines, fmt)
+        lines, registration = admit_pulls(production.unloaded_lines(warehouse, fmt), fmt)
+        writes += [merge_history(warehouse, lines, fmt), *registration]
     warehouse.commit(*writes)
 
 
@@ -94,7 +91,7 @@ def _file_fates(warehouse: Warehouse) -> DataFrame:
 
 
 def _order_statuses(orders: DataFrame, fates: DataFrame) -> DataFrame:
-    last_attempts = last_per_key(fates.dropna(subset="order_id"), ["order_id", "file_name"], FILE_ORDER)
+    last_attempts = last_per_key(fates, ["order_id", "file_name"], FILE_ORDER)
     fate, name = F.col("fate"), F.col("file_name")
     progress = last_attempts.groupBy("order_id").agg(
         F.count("*").alias("sent_files"),
@@ -104,7 +101,7 @@ def _order_statuses(orders: DataFrame, fates: DataFrame) -> DataFrame:
     )
     activity = fates.groupBy(*DEVICE).agg(F.max("saved_at").alias("last_served_at"))
     # Starting or ending a batch leaves no file, but is handled whenever its device is served.
-    passed = (reason_without_files() == "no_file") & (F.col("last_served_at") >= F.col("created_at"))
+    passed = (reason_without_files() == "no_file") & F.expr("last_served_at >= created_at")
     unpurged = (F.col("order_type") == routing.COLLECT_AND_PURGE) & (F.col("purges") == 0)
     evidence = (
         F.when(passed, "device_served_since")
@@ -142,7 +139,8 @@ def _send_state(files: DataFrame, fates: DataFrame) -> DataFrame:
         INSTRUCTION_KEY,
         ["sent_at", "file_id", "line_no"],
     )
-    deletes = records.where(is_delete).groupBy(*_ON_DEVICE).agg(F.max("sent_at").alias("deleted_at"))
+    deletes = records.where(is_delete).groupBy(*_ON_DEVICE)
+    deletes = deletes.agg(F.max("sent_at").alias("deleted_at"))
     clears = last_clears(files).where("dataset = 'instructions'")
     removed_at = F.greatest("deleted_at", "last_cleared_at")
     return (

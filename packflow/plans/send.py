@@ -5,38 +5,39 @@ archives it. Devices know no quoting, so a file in which a value holds a comma o
 withheld whole, and reported with ``publishable`` false. Orders stay pending until they are settled.
 """
 
-from collections.abc import Callable
+import dataclasses
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packflow.domain import layouts, period, routing
-from packflow.domain.schemas import DEVICE_FILE, INSTRUCTION_KEY
-from packflow.functions import clock
+from packflow.domain import layouts
+from packflow.domain.schemas import DEVICE_FILE
 from packflow.functions.measures import joined_in_order
 from packflow.operators import exports
-from packflow.operators.instructions import mark_sent
-from packflow.operators.keyed import union_all
-from packflow.plans.delivery import RecordShipment, Shipment, datasets, pending_files
-from packflow.warehouse import Warehouse, Write, append, replace
+from packflow.plans.delivery import Export, Shipment, pending_files
+from packflow.warehouse import Warehouse
 
-LEFT_OUT = "left_out_instructions"
 
-Builder = Callable[[DataFrame, exports.Datasets], DataFrame]
+class Sent(NamedTuple):
+    """What a send has done: the orders' files, every record in them, and their shipment."""
+
+    routed: DataFrame
+    lines: DataFrame
+    shipment: Shipment
 
 
 def send_instructions_txt(
-    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, code_page: str = "utf-8"
+    spark: SparkSession, data_dir: str, *, code_page: str = "utf-8", as_of: datetime | None = None
 ) -> DataFrame:
     """Send text devices the new and rejected instructions of their ordered batches.
 
     Returns every record. Published rows are staged as sent; rows whose product is unknown are
     reported in ``left_out_instructions``.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    builder = exports.txt_instructions
-    return _send_instructions(warehouse, routing.TEXT_FAMILIES, builder, as_of, code_page)
+    return send_formats(spark, data_dir, [exports.TXT_INSTRUCTIONS], as_of, code_page).lines
 
 
 def send_instructions_csv(
@@ -47,24 +48,21 @@ def send_instructions_csv(
     Returns every record. Published rows are staged as sent; rows whose product or store is unknown
     are reported in ``left_out_instructions``.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    return _send_instructions(warehouse, ("csv",), exports.csv_instructions, as_of, "utf-8")
+    return send_formats(spark, data_dir, [exports.CSV_INSTRUCTIONS], as_of).lines
 
 
 def send_product_master_csv(
     spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Send CSV devices the products that their ordered batches use. Returns every record."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return send_csv_records(warehouse, exports.csv_products, as_of, routing.SEND_PRODUCTS)
+    return send_formats(spark, data_dir, [exports.CSV_PRODUCTS], as_of).lines
 
 
 def send_store_master_csv(
     spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Send CSV devices the stores that their ordered batches use. Returns every record."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return send_csv_records(warehouse, exports.csv_stores, as_of, routing.SEND_STORES)
+    return send_formats(spark, data_dir, [exports.CSV_STORES], as_of).lines
 
 
 def send_label_masters_csv(
@@ -74,8 +72,7 @@ def send_label_masters_csv(
 
     Returns every record. The tray file offers each tray in each tray group.
     """
-    types = (routing.SEND_ADDITIVES, routing.SEND_LABELS)
-    return send_csv_records(Warehouse.open(spark, data_dir), exports.csv_labels, as_of, *types)
+    return send_formats(spark, data_dir, exports.CSV_LABELS, as_of).lines
 
 
 def send_masters_txt(
@@ -92,15 +89,12 @@ def send_masters_txt(
     Layouts and code page differ between installations. A character that the code page lacks is
     written as a question mark. Returns each file's number of records, size and checksum.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    types = (routing.SEND_PRODUCTS, routing.SEND_STORES)
-    routed = pending_files(warehouse, *types, families=routing.TEXT_FAMILIES)
-    data = datasets(warehouse)
-    products = exports.txt_products(routed, data, product_layout)
-    stores = exports.txt_stores(routed, data, store_layout)
-    shipment = RecordShipment(warehouse, union_all([products, stores]), routed, as_of, code_page)
-    shipment.send()
-    return shipment.files.select(*DEVICE_FILE, "records", "byte_count", "sha256", "publishable")
+    formats = [
+        dataclasses.replace(exports.TXT_PRODUCTS, layout=product_layout),
+        dataclasses.replace(exports.TXT_STORES, layout=store_layout),
+    ]
+    files = send_formats(spark, data_dir, formats, as_of, code_page).shipment.files
+    return files.select(*DEVICE_FILE, "records", "byte_count", "sha256", "publishable")
 
 
 def send_label_masters_txt(
@@ -110,54 +104,36 @@ def send_label_masters_txt(
 
     Returns each file with its text, which is never longer than the label master.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    types = (routing.SEND_ADDITIVES, routing.SEND_LABELS)
-    routed = pending_files(warehouse, *types, families=routing.TEXT_FAMILIES)
-    records = exports.txt_labels(routed, datasets(warehouse))
-    shipment = RecordShipment(warehouse, records, routed, as_of, code_page)
-    shipment.send()
-    files = shipment.parts.groupBy(*DEVICE_FILE).agg(
+    sent = send_formats(spark, data_dir, [exports.TXT_LABELS], as_of, code_page)
+    files = sent.shipment.parts.groupBy(*DEVICE_FILE).agg(
         F.sum("records").alias("records"),
         joined_in_order("part_no", F.col("file_text")).alias("file_text"),
         F.bool_and("well_formed").alias("publishable"),
     )
-    return routed.select(*DEVICE_FILE, "order_type", "file_seq").distinct().join(files, DEVICE_FILE)
-
+    places = sent.routed.select(*DEVICE_FILE, "order_type", "file_seq").distinct()
+    return places.join(files, DEVICE_FILE)
 
-def send_csv_records(
-    warehouse: Warehouse, builder: Builder, as_of: datetime | None, *order_types: int
-) -> DataFrame:
-    """Send what ``builder`` makes of the CSV devices' pending orders, and return its lines."""
-    routed = pending_files(warehouse, *order_types, families=("csv",))
-    shipment = RecordShipment(warehouse, builder(routed, datasets(warehouse)), routed, as_of)
-    shipment.send()
-    return shipment.lines
-
-
-def instruction_writes(
-    warehouse: Warehouse, routed: DataFrame, records: DataFrame, shipment: Shipment, as_of: datetime
-) -> list[Write]:
-    """Stage the published instructions as sent, and report those that could not be included."""
-    published = records.select(*INSTRUCTION_KEY, "file_name").join(shipment.published, DEVICE_FILE)
-    left_out = (
-        exports.unsent_instructions(routed, datasets(warehouse))
-        .where(F.col("left_out").isNotNull())
-        .select(*INSTRUCTION_KEY, "left_out", clock.at(as_of).alias("reported_at"))
-    )
-    staged = mark_sent(warehouse.table("staged_instructions"), published)
-    return [replace("staged_instructions", staged), append(LEFT_OUT, left_out)]
 
+def send_formats(
+    spark: SparkSession,
+    data_dir: str,
+    formats: Sequence[exports.RecordFormat],
+    as_of: datetime | None = None,
+    code_page: str = "utf-8",
+    legacy: bool = False,
+) -> Sent:
+    """Send the files of some formats to every usable device with a pending order for them.
 
-def _send_instructions(
-    warehouse: Warehouse,
-    families: tuple[str, ...],
-    builder: Builder,
-    as_of: datetime | None,
-    code_page: str,
-) -> DataFrame:
-    as_of = as_of or period.now()
-    routed = pending_files(warehouse, routing.SEND_INSTRUCTIONS, families=families)
-    records = builder(routed, datasets(warehouse))
-    shipment = RecordShipment(warehouse, records, routed, as_of, code_page)
-    shipment.send(*instruction_writes(warehouse, routed, shipment.records, shipment, as_of))
-    return shipment.lines
+    ``legacy`` publishes even the files that a value would corrupt, as older installations do.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    routed = pending_files(warehouse, *{kind for fmt in formats for kind, _ in fmt.routes})
+    export = Export(warehouse, routed, formats)
+    lines = exports.number_records(export.records)
+    if legacy:
+        lines = lines.withColumn("well_formed", F.lit(True))
+    shipment = Shipment(warehouse, exports.pack_parts(lines), routed, as_of, code_page)
+    shipment.send(*export.staging_writes(shipment))
+    verdicts = shipment.files.select(*DEVICE_FILE, "publishable")
+    lines = lines.select(*DEVICE_FILE, "line_no", "line_text").join(verdicts, DEVICE_FILE)
+    return Sent(routed, lines, shipment)

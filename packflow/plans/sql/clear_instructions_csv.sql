@@ -9,7 +9,8 @@ WITH records AS (
     WHERE send_state IN ('ok', 'sent')
 )
 SELECT area, device_id, 'SFD001.csv' AS file_name,
-       row_number() OVER (file ORDER BY order_no, shift_no, product_code, store_code)::INT AS line_no,
+       row_number() OVER (file
+           ORDER BY order_no, shift_no, product_code, store_code)::INT AS line_no,
        'SFD001,3,' || array_to_string(trimmed, ',') AS line_text,
        NOT bool_or(regexp_matches(array_to_string(trimmed, ''), '[,\r\n]')) OVER file AS publishable
 FROM records

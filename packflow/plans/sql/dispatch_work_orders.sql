@@ -17,7 +17,8 @@ WITH tasks AS (
     FROM tasks JOIN priorities USING (order_type)
 ), steps AS (
     SELECT task_id, priority, pass_no,
-           row_number() OVER (PARTITION BY area, device_id ORDER BY pass_no, priority)::INT AS step_no
+           row_number() OVER (PARTITION BY area, device_id
+               ORDER BY pass_no, priority)::INT AS step_no
     FROM passes
 )
 SELECT task_id, area, device_id, order_no, order_type, guids, priority, pass_no, step_no,

@@ -4,8 +4,10 @@ WITH batches AS (
     WHERE order_type = 15 AND device_family <> 'csv'
 )
 SELECT area, device_id, if(device_version = 1, 'HST0023.TXT', 'HST0025.TXT') AS file_name,
-       row_number() OVER (file ORDER BY order_no, shift_no, product_code, store_code)::INT AS line_no,
-       concat('CS,', shift_no, ',', product_code, ',', store_code, ',', i.unit_price, ',', unit_cost,
+       row_number() OVER (file
+           ORDER BY order_no, shift_no, product_code, store_code)::INT AS line_no,
+       concat('CS,', shift_no, ',', product_code, ',', store_code, ',', i.unit_price, ',',
+           unit_cost,
               ',', special_price, ',', qty, ',DD,DDDD,DDDD,', pricing_mode, ',0,0,,0,03,20',
               product_code, '0000,', strftime(process_date, '%Y%m%d'), ',', shelf_days,
               ',0,,,0,,,,,,,') AS line_text,

@@ -7,7 +7,8 @@ WITH records AS (
            text_code::VARCHAR AS codes, label_text
     FROM label_texts WHERE text_kind IN ('origin', 'additive', 'storage', 'advert')
     UNION ALL
-    SELECT 14, 'SFM007', row_number() OVER (ORDER BY text_code::VARCHAR), text_code || ',1', label_text
+    SELECT 14, 'SFM007', row_number() OVER (ORDER BY text_code::VARCHAR), text_code || ',1',
+        label_text
     FROM label_texts WHERE text_kind = 'shift'
     UNION ALL
     SELECT 14, 'SFM008', row_number() OVER (ORDER BY text_code, group_code),

@@ -5,7 +5,8 @@ WITH needed AS (
     WHERE device_family <> 'csv'
 ), records AS (
     SELECT area, device_id, 'HST0021.TXT' AS file_name, product_code AS code,
-           concat('CS,', product_code, ',', pricing_mode, ',', unit_price, ',', product_name, ',') AS line,
+           concat('CS,', product_code, ',', pricing_mode, ',', unit_price, ',', product_name,
+               ',') AS line,
            concat(product_code, pricing_mode, product_name) AS texts
     FROM needed JOIN products USING (product_code) WHERE order_type = 11
     UNION

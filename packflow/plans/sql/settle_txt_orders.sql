@@ -15,5 +15,6 @@ WITH owned AS (
     FROM owned GROUP BY order_id
 )
 SELECT counted.*, if(stuck > 0, 3, 2) AS order_status, coalesce(staged_rows, 0) AS confirmed_rows,
-       if(stuck > 0, format('{} of {} files not consumed within 300 s', stuck, deliveries), '') AS memo
+       if(stuck > 0, format('{} of {} files not consumed within 300 s', stuck, deliveries), '')
+           AS memo
 FROM counted LEFT JOIN confirmed USING (order_id)

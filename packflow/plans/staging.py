@@ -65,11 +65,9 @@ def stage_for_devices(
         .when(family.isin(*routing.FAMILIES), "bad_version")
         .otherwise("unknown_family")
     )
-    stored = warehouse.commit(
-        replace(STAGED, merge_tier(warehouse.table(STAGED), DEVICE_TIER, latest)),
-        replace(REFUSED_BATCHES, batches.where("not usable").select(*BATCH, reason.alias("reason"))),
-    )
-    return stored[STAGED]
+    refused = batches.where("not usable").select(*BATCH, reason.alias("reason"))
+    merged = merge_tier(warehouse.table(STAGED), DEVICE_TIER, latest)
+    return warehouse.commit(replace(STAGED, merged), replace(REFUSED_BATCHES, refused))[STAGED]
 
 
 def forward_downstream(

@@ -85,5 +85,8 @@ def audit_expiry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("finding", finding)
         .dropna(subset="finding")
         .groupBy(*MACHINE, *lot, "expected_expiry", "finding")
-        .agg(total("actual_qty").alias("packs"), F.count_distinct("store_code").alias("store_count"))
+        .agg(
+            total("actual_qty").alias("packs"),
+            F.count_distinct("store_code").alias("store_count"),
+        )
     )

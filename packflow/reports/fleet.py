@@ -35,7 +35,8 @@ def silent_devices(
     """
     warehouse = Warehouse.open(spark, data_dir)
     kind, moment, heard_at = F.col("event_kind"), F.col("event_at"), F.col("last_heard_at")
-    is_call, is_sign = kind.isin("request", "sent"), kind.isin("reply", "marker_seen", "marker_gone")
+    is_call = kind.isin("request", "sent")
+    is_sign = kind.isin("reply", "marker_seen", "marker_gone")
     events = warehouse.table("transfer_events").where(moment <= clock.at(as_of))
     contact = events.groupBy(*DEVICE).agg(
         F.max(F.when(is_call, moment)).alias("last_called_at"),

@@ -44,7 +44,7 @@ def program_runs_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     message, line_no, starts = F.col("message"), F.col("line_no"), F.col("starts")
     # A run's first entry is written before it knows its device, so the message names it.
     named_device = {
-        name: F.when(starts, F.regexp_extract(message, _START_MESSAGE, group)).otherwise(F.col(name))
+        name: F.coalesce(F.when(starts, F.regexp_extract(message, _START_MESSAGE, group)), name)
         for group, name in enumerate(DEVICE, start=1)
     }
     entries = (

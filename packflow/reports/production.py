@@ -138,7 +138,7 @@ def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recall index: the stores and routes that received each day's packs of a product."""
     warehouse = Warehouse.open(spark, data_dir)
     fields = ("machine_no", "store_code", "actual_qty", "started_at", "ended_at")
-    stores = warehouse.table("stores").select("store_code", "route_code", F.lit(True).alias("known"))
+    stores = warehouse.table("stores").withColumn("known", F.lit(True))
     unknown_store = F.when(F.col("known").isNull(), F.col("store_code"))
     return (
         all_results(warehouse, "product_code", "process_date", *fields)

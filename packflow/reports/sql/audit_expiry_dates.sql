@@ -1,5 +1,6 @@
 -- uses: txt_results
-SELECT area, device_id, machine_no, product_code, process_date, expiry_date, expected_expiry, finding,
+SELECT area, device_id, machine_no, product_code, process_date, expiry_date, expected_expiry,
+    finding,
        coalesce(sum(actual_qty), 0)::BIGINT AS packs, count(DISTINCT store_code) AS store_count
 FROM (
     SELECT r.*, process_date + shelf_days AS expected_expiry,

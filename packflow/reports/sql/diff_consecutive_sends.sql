@@ -1,9 +1,11 @@
 -- uses: file_lines
 WITH pairs AS (
     SELECT file_id, lag(file_id) OVER (
-               PARTITION BY area, device_id, order_no ORDER BY saved_at, file_id) AS previous_file_id
+               PARTITION BY area, device_id, order_no
+                   ORDER BY saved_at, file_id) AS previous_file_id
     FROM exchange_files
-    WHERE direction = 'sent' AND file_name IN ('HST0023.TXT', 'HST0025.TXT') AND order_no IS NOT NULL
+    WHERE direction = 'sent' AND file_name IN ('HST0023.TXT', 'HST0025.TXT')
+        AND order_no IS NOT NULL
     QUALIFY previous_file_id IS NOT NULL
 ), records AS (
     SELECT file_id AS holder, f[2] AS shift_text, f[3] AS product_code, f[4] AS store_code,

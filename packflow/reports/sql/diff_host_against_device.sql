@@ -2,7 +2,8 @@
 WITH newest AS (
     SELECT file_id, area, device_id, order_no FROM exchange_files
     WHERE direction = 'received' AND file_name = 'DEV0323.TXT' AND order_no IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY area, device_id ORDER BY saved_at DESC, file_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY area, device_id
+        ORDER BY saved_at DESC, file_id DESC) = 1
 ), on_device AS (
     SELECT area, device_id, order_no, try_cast(f[2] AS INT) AS shift_no, f[3] AS product_code,
            f[4] AS store_code, line_no,
@@ -17,7 +18,9 @@ WITH newest AS (
 SELECT area, device_id, order_no, shift_no, product_code, store_code,
        qty AS host_qty, device_qty, unit_price AS host_price, device_price,
        CASE WHEN line_no IS NULL THEN 'host_only' WHEN change_id IS NULL THEN 'device_only'
-            WHEN qty IS NOT DISTINCT FROM device_qty AND unit_price IS NOT DISTINCT FROM device_price
+            WHEN qty IS NOT DISTINCT FROM device_qty
+                AND unit_price IS NOT DISTINCT FROM device_price
                 THEN 'same'
             ELSE 'differs' END AS finding
-FROM on_host FULL JOIN on_device USING (area, device_id, order_no, shift_no, product_code, store_code)
+FROM on_host FULL JOIN on_device
+    USING (area, device_id, order_no, shift_no, product_code, store_code)

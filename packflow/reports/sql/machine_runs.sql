@@ -2,7 +2,8 @@
 WITH flagged AS (
     SELECT *, row_number() OVER machine AS place,
            coalesce(product_code <> lag(product_code) OVER machine
-                    OR started_at > lag(ended_at) OVER machine + INTERVAL 300 SECOND, true) AS begins
+                    OR started_at > lag(ended_at) OVER machine + INTERVAL 300 SECOND, true)
+                        AS begins
     FROM txt_results WHERE seconds IS NOT NULL
     WINDOW machine AS (PARTITION BY area, device_id, machine_no
                        ORDER BY started_at, ended_at, pull_id, line_no)

@@ -6,7 +6,8 @@ WITH events AS (
 ), known AS (
     SELECT area, device_id, count(listed) > 0 AS registered,
            max(event_at) FILTER (is_call) AS last_called_at, max(heard_at) AS last_heard_at,
-           count(*) FILTER (is_call AND (heard_at IS NULL OR event_at > heard_at)) AS unanswered_calls
+           count(*) FILTER (is_call
+               AND (heard_at IS NULL OR event_at > heard_at)) AS unanswered_calls
     FROM (SELECT DISTINCT area, device_id, true AS listed FROM devices)
     FULL JOIN events USING (area, device_id)
     GROUP BY ALL

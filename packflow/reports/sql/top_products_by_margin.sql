@@ -1,6 +1,7 @@
 -- uses: txt_results
 WITH margins AS (
-    SELECT area, product_code, sum(actual_amount)::BIGINT AS amount, sum(spent)::BIGINT AS total_cost
+    SELECT area, product_code, sum(actual_amount)::BIGINT AS amount, sum(spent)::BIGINT
+        AS total_cost
     FROM (SELECT *, CASE pricing_mode WHEN '1' THEN unit_cost * actual_qty
                                       WHEN '0' THEN unit_cost * actual_weight // 1000 END AS spent
           FROM txt_results)

@@ -1,6 +1,7 @@
 -- uses: ack_rows
 WITH errors AS (
-    SELECT r.file_id, line_no, r.area, r.device_id, error_code, row_class, s.file_id AS sent_file_id,
+    SELECT r.file_id, line_no, r.area, r.device_id, error_code, row_class, s.file_id
+        AS sent_file_id,
            try_cast(regexp_extract(f[3], '^[0-9]{1,9}$') AS INT) AS source_line
     FROM ack_rows r
     LEFT JOIN exchange_files s

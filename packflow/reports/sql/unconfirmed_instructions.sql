@@ -2,7 +2,8 @@
 SELECT * FROM (
     SELECT area, device_id, order_no, shift_no, product_code, store_code, change_id, c.qty,
            CASE WHEN s.area IS NULL THEN 'not_staged'
-                WHEN (c.run_no, c.process_date, c.qty, c.unit_price, c.special_price) IS DISTINCT FROM
+                WHEN (c.run_no, c.process_date, c.qty, c.unit_price,
+                    c.special_price) IS DISTINCT FROM
                      (s.run_no, s.process_date, s.qty, s.unit_price, s.special_price)
                     THEN 'content_changed'
                 WHEN send_state = 'rejected' THEN 'rejected'

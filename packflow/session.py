@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -28,6 +30,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
@@ -55,8 +64,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
-    Loops use this instead of :func:`materialize`: a checkpoint inherits the size estimate of its
-    plan, which repeated joins inflate without limit, whereas a table has its true size.
+    A checkpoint inherits the size estimate of its plan, which joins inflate without limit, whereas
+    a table has its true size. Spark can therefore broadcast it if it is small, which spares the
+    other side of a join its shuffle, and will shuffle it if it is not.
     """
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)

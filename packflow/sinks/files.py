@@ -14,7 +14,7 @@ from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packflow import storage
@@ -57,9 +57,9 @@ def release_files(
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
     moves = files.repartition(tasks, *queue).sortWithinPartitions(*queue, *order)
-    moves.select("spooled", "path").foreachPartition(
-        partial(_release, spool_dir=spool_dir, root=root)
-    )
+    move = partial(_release, spool_dir=spool_dir, root=storage.absolute(root))
+    moved = moves.select("spooled", "path").mapInArrow(move, "spooled string, path string")
+    moved.write.format("noop").mode("append").save()
 
 
 class Spool:
@@ -67,7 +67,7 @@ class Spool:
 
     def __init__(self, parent: str):
         self.name = uuid.uuid4().hex
-        self.folder = f"{parent.rstrip('/')}/.spool-{self.name}"
+        self.folder = f"{storage.absolute(parent)}/.spool-{self.name}"
         filesystem, path = storage.resolve(self.folder)
         filesystem.create_dir(path)
 
@@ -118,13 +118,17 @@ def _spool(
         yield pa.RecordBatch.from_pylist(list(rows))
 
 
-def _release(moves: Iterable[Row], spool_dir: str, root: str) -> None:
+def _release(
+    batches: Iterator[pa.RecordBatch], spool_dir: str, root: str
+) -> Iterator[pa.RecordBatch]:
     filesystem, spool = storage.resolve(spool_dir)
     _, base = storage.resolve(root)
-    for spooled, path in moves:
-        source, target = f"{spool}/{spooled}", posixpath.normpath(f"{base}/{path}")
-        if not target.startswith(f"{base}/"):
-            raise ValueError(f"{path!r} lies outside {root}")
-        if storage.exists(filesystem, source):
-            filesystem.create_dir(posixpath.dirname(target))
-            filesystem.move(source, target)
+    for batch in batches:
+        for spooled, path in zip(*batch.to_pydict().values()):
+            source, target = f"{spool}/{spooled}", posixpath.normpath(f"{base}/{path}")
+            if not target.startswith(f"{base}/"):
+                raise ValueError(f"{path!r} lies outside {root}")
+            if storage.exists(filesystem, source):
+                filesystem.create_dir(posixpath.dirname(target))
+                filesystem.move(source, target)
+        yield batch

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 
 from packflow.operators.keyed import union_all
+from packflow.session import scratch_table
 from packflow.warehouse import Warehouse, Write, day_of, replace, replace_days
 
 
@@ -25,13 +26,14 @@ def merge_by_day(
 
     ``combine`` reduces stored and incoming rows, stacked, to the rows to keep. Rows that it merges
     must lie on the same day, unless ``match_on`` names the key by which stored rows of other days
-    are found. ``incoming`` is read more than once, so it should be materialised.
+    are found.
     """
     if not warehouse.has(table):
         return replace(table, combine(incoming), day=day_of(moment))
-    touched = incoming
+    touched = incoming = scratch_table(incoming)
     if match_on:
-        matches = warehouse.table(table).join(incoming, list(match_on), "left_semi")
+        keys = incoming.select(*match_on).distinct()
+        matches = warehouse.table(table).join(keys, keys.columns, "left_semi")
         touched = union_all([incoming, matches])
     days = days_in(touched, moment).__contains__
     merged = combine(union_all([warehouse.table(table, days), incoming]))

@@ -1,96 +1,133 @@
 """Listing and reading folders of many small files on the executors.
 
-Spark's own file sources skip zero-byte files, and here an empty file is a message too.
+Spark's own file sources list every file in one process, skip the zero-byte ones and give no line
+numbers. Here the listing is a DataFrame, so a job can filter and join it before it opens a file.
 """
 
+import io
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from packflow import storage
 from packflow.session import materialize
 
+SPLIT_BYTES = 8 * 2**20
+
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
-_FILES_PER_BATCH = 256
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative ``path`` and ``byte_count`` of every file under ``root``.
 
-    Each folder two levels down, which is a device's, is walked by whichever task it falls to.
+    Only the top level is listed here. The folders two levels down, which are the devices', are
+    spread over the cluster and walked there.
     """
-    if not storage.exists(*storage.resolve(root)):
+    filesystem, base = storage.resolve(root)
+    if not storage.exists(filesystem, base):
         raise FileNotFoundError(root)
-    tasks = spark.sparkContext.defaultParallelism
-    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": ""}], _ENTRY))
-    for recursive in (False, False, True):
-        walk = partial(_expand_folders, root=root, recursive=recursive)
-        entries = entries.repartition(tasks, "path").mapInArrow(walk, entries.schema)
+    entries = spark.createDataFrame(pa.table(_entries(filesystem, base, "", recursive=False)))
+    for recursive in (False, True):
+        walk = partial(_expand_folders, root=storage.absolute(root), recursive=recursive)
+        entries = _spread(entries, "path").mapInArrow(walk, entries.schema)
     return entries.where(F.col("byte_count").isNotNull())
 
 
-def with_file_text(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
-    """Add the whole content of each listed file as ``file_text``."""
-    schema = StructType([*files.schema, StructField("file_text", StringType())])
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(partial(_read_files, root=root, code_page=code_page), schema)
+def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
+    """Replace each listed file's ``path`` and ``byte_count`` with its whole ``file_text``."""
+    whole = files.withColumns({"start": F.lit(0), "end": F.col("byte_count")})
+    return _read_splits(whole, root, code_page).drop("path", "byte_count", "start", "end")
+
 
+def read_lines(
+    files: DataFrame, root: str, code_page: str = "utf-8", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Replace each listed file's ``path`` and ``byte_count`` with a row per line.
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan or stream, each with its file and the start of its split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
+    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark. A large
+    file is cut into splits for many tasks. Their lines are counted in a first pass, which gives
+    each split its first number; a file of one split is read only once.
+    """
+    start, size = F.col("start"), F.col("byte_count")
+    splits = materialize(
+        files.where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))))
+        .withColumns({"end": start + split_bytes, "lines_before": F.lit(0)})
+    )
+    followed = splits.where(F.col("end") < size).select("path", "start", "end")
+    if not followed.isEmpty():
+        line_ends = F.regexp_count("file_text", F.lit("\n"))
+        counted = _read_splits(followed, root, code_page).select("path", "end", line_ends)
+        so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+        offsets = counted.toDF("path", "start", "lines").withColumn("lines", so_far)
+        splits = splits.join(offsets, ["path", "start"], "left")
+        splits = splits.withColumn("lines_before", F.coalesce("lines", F.lit(0)))
+    text = F.when(start == 0, F.regexp_replace("file_text", "\\A\ufeff", ""))
+    lines = F.split(F.replace(text.otherwise(F.col("file_text")), F.lit("\r\n"), F.lit("\n")), "\n")
+    lineage = files.drop("path", "byte_count").columns
+    return (
+        materialize(_read_splits(splits, root, code_page))
+        .select(*lineage, "lines_before", lines.alias("pieces"))
+        .select("*", (F.size("pieces") - 1).alias("last"))
+        .select(*lineage, "lines_before", "last", F.posexplode("pieces").alias("index", "raw_line"))
+        .where("index < last or raw_line != ''")
+        .select(*lineage, F.expr("int(lines_before + index + 1)").alias("line_no"), "raw_line")
     )
 
 
-def number_lines(lines: DataFrame, lineage: dict[str, Column]) -> DataFrame:
-    """Give :func:`located_lines` their ``line_no``, and the ``lineage`` that their ``uri`` implies.
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Use the whole cluster: these rows are tiny, but each one stands for file system work."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
-    A large file is read by many tasks. Each numbers its own split, and the sizes of the splits
-    before it give the offset, so no task has to read a file whole.
-    """
-    split = ["uri", "split_start"]
-    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    earlier = F.sum("size").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("size")
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.min("position").alias("first"), F.count("*").alias("size"))
-        .withColumns({"shift": earlier - F.col("first") + 1, **lineage})
-    )
-    line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(materialize(offsets), split).select(*lineage, line_no, "raw_line")
+
+def _entries(filesystem: FileSystem, base: str, folder: str, recursive: bool) -> pa.RecordBatch:
+    """What a folder holds. Folders have no ``byte_count``."""
+    found = storage.children(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
+    paths = [entry.path.removeprefix(f"{base}/") for entry in found]
+    return pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
 def _expand_folders(
     batches: Iterator[pa.RecordBatch], root: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, which has no ``byte_count``, with its entries."""
     filesystem, base = storage.resolve(root)
     for batch in batches:
         yield batch.filter(batch["byte_count"].is_valid())
         for folder in batch["path"].filter(batch["byte_count"].is_null()).to_pylist():
-            found = storage.children(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
-            paths = [entry.path.removeprefix(f"{base}/") for entry in found]
-            yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
+            yield _entries(filesystem, base, folder, recursive)
+
 
+def _read_splits(splits: DataFrame, root: str, code_page: str) -> DataFrame:
+    schema = StructType([*splits.schema, StructField("file_text", StringType())])
+    read = partial(_with_texts, root=storage.absolute(root), code_page=code_page)
+    return _spread(splits, "path", "start").mapInArrow(read, schema)
 
-def _read_files(
+
+def _with_texts(
     batches: Iterator[pa.RecordBatch], root: str, code_page: str
 ) -> Iterator[pa.RecordBatch]:
     filesystem, base = storage.resolve(root)
-
-    def read(path: str) -> str:
-        with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
-            return stream.read().decode(code_page, errors="replace")
-
     for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            texts = pa.array([read(path) for path in files["path"].to_pylist()], pa.string())
-            yield files.append_column("file_text", texts)
+        texts, held_bytes = [], 0
+        for done, split in enumerate(batch.select(["path", "start", "end"]).to_pylist(), start=1):
+            with io.BufferedReader(filesystem.open_input_file(f"{base}/{split['path']}")) as file:
+                data = _lines_starting_in(file, split["start"], split["end"])
+            texts.append(data.decode(code_page, errors="replace"))
+            held_bytes += len(data)
+            if held_bytes >= SPLIT_BYTES or done == batch.num_rows:
+                rows = batch.slice(done - len(texts), len(texts))
+                yield rows.append_column("file_text", pa.array(texts, pa.string()))
+                texts, held_bytes = [], 0
+
+
+def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> bytes:
+    if start:
+        file.seek(start - 1)
+        file.readline()
+    data = file.read(max(end - file.tell(), 0))
+    return data + file.readline() if data and not data.endswith(b"\n") else data

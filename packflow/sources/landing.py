@@ -8,46 +8,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain.routing import TXT_RESULT_FILE
-from packflow.functions.paths import landed_file, percent_decode
+from packflow.functions.paths import landed_file
+from packflow.operators.files import received
 from packflow.session import materialize
-from packflow.sources.folders import list_files, located_lines, number_lines, with_file_text
+from packflow.sources.folders import list_files, read_files
 from packflow.warehouse import Warehouse
 
-TXT_PULL_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*[0-9~]{TXT_RESULT_FILE}"}
-
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per landed file, empty and temporary ones included. No file is opened."""
-    files = list_files(spark, landing_dir).withColumns(landed_file(F.col("path")))
-    return files.where(F.col("saved_at").isNotNull())
+    return stamp_lineage(list_files(spark, landing_dir))
 
 
-def read_landed_files(
-    spark: SparkSession, landing_dir: str, wanted: Column, code_page: str = "utf-8"
-) -> DataFrame:
-    """The ``wanted`` files as rows of ``exchange_files``, fixed as they are at this moment."""
-    files = file_manifest(spark, landing_dir).where(wanted)
-    return materialize(with_file_text(files, landing_dir, code_page).drop("path", "byte_count"))
+def watch_landing(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
+    """A stream of manifest rows, one for each file of a name that lands and is not empty."""
+    files = spark.readStream.load(
+        landing_dir,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{file_name}",
+    )
+    relative_path = F.substring_index("path", "/", -4)
+    return stamp_lineage(files.select(relative_path, "length").toDF("path", "byte_count"))
 
 
-def exchanged_files(warehouse: Warehouse, landing_dir: str | None, wanted: Column) -> DataFrame:
-    """The ``wanted`` files of a landing folder or, without one, of ``exchange_files``."""
-    if landing_dir is None:
-        return warehouse.table("exchange_files").where(wanted)
-    return read_landed_files(warehouse.spark, landing_dir, wanted)
+def stamp_lineage(files: DataFrame) -> DataFrame:
+    """Give listed files the id, device, order, direction, name and time that their paths carry."""
+    return files.withColumns(landed_file()).where(F.col("saved_at").isNotNull())
 
 
-def read_txt_pulls(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landed fixed-width result files as rows of ``result_lines``."""
-    return as_result_lines(located_lines(spark.read.options(**TXT_PULL_OPTIONS).text(landing_dir)))
+def txt_pulls(manifest: DataFrame) -> DataFrame:
+    """The fixed-width result files of a manifest, with the lineage columns of ``result_lines``."""
+    pulls = manifest.where(received(TXT_RESULT_FILE)).drop("direction", "file_name")
+    return pulls.withColumnsRenamed({"file_id": "pull_id", "saved_at": "loaded_at"})
 
 
-def as_result_lines(lines: DataFrame) -> DataFrame:
-    """Number the located lines of pulls, and stamp them with their file's device, batch and time."""
-    file = landed_file(percent_decode(F.col("uri")))
-    lineage = {
-        "pull_id": file["file_id"],
-        **{name: file[name] for name in ("area", "device_id", "order_id", "order_no")},
-        "loaded_at": file["saved_at"],
-    }
-    return number_lines(lines, lineage).where(F.col("loaded_at").isNotNull())
+def exchanged_files(warehouse: Warehouse, landing_dir: str | None, wanted: Column) -> DataFrame:
+    """The ``wanted`` files of a landing folder, as they are now, or else of ``exchange_files``."""
+    if landing_dir is None:
+        return warehouse.table("exchange_files").where(wanted)
+    files = file_manifest(warehouse.spark, landing_dir).where(wanted)
+    return materialize(read_files(files, landing_dir))

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.functions.text import long_date
-from packflow.sources.folders import located_lines, number_lines
+from packflow.sources.folders import list_files, read_lines
 
-# yyyyMMdd.txt, yyyyMMdd~log_id.txt, or any text file in a folder day=yyyy-MM-dd.
-_LOG_NAME = r"/([0-9]{8})(?:~(-?[0-9]+))?\.txt\z|/day=([0-9-]{10})/[^/]+\z"
+# yyyyMMdd.txt, yyyyMMdd~log_id.txt, or a part that Spark has written to a folder day=yyyy-MM-dd.
+_LOG_NAME = r"(?:\A|/)(?:([0-9]{8})(?:~(-?[0-9]+))?|day=([0-9-]{10})/part-[^/]+)\.txt\z"
 
 
-def read_log_lines(spark: SparkSession, *log_dirs: str) -> DataFrame:
-    """The logs under the folders as rows of ``log_lines``, dated by their names.
+def read_log_lines(spark: SparkSession, log_dir: str, code_page: str = "utf-8") -> DataFrame:
+    """The logs under a folder as rows of ``log_lines``, dated by their names.
 
-    A log whose name carries no id gets a hash of its path; one without a date is ignored.
+    A log whose name carries no id gets a hash of its path; a file without a date is ignored.
     """
-    day, log_id, day_folder = (F.regexp_extract("uri", _LOG_NAME, index) for index in (1, 2, 3))
+    day, log_id, day_folder = (F.regexp_extract("path", _LOG_NAME, index) for index in (1, 2, 3))
     lineage = {
-        "log_id": F.coalesce(log_id.try_cast("bigint"), F.xxhash64("uri")),
+        "log_id": F.coalesce(log_id.try_cast("bigint"), F.xxhash64("path")),
         "log_date": F.coalesce(long_date(day), day_folder.try_cast("date")),
     }
-    text = spark.read.text(list(log_dirs), recursiveFileLookup=True, pathGlobFilter="*.txt")
-    return number_lines(located_lines(text), lineage).where(F.col("log_date").isNotNull())
+    logs = list_files(spark, log_dir).withColumns(lineage).dropna(subset="log_date")
+    return read_lines(logs, log_dir, code_page)

@@ -33,11 +33,26 @@ def raw_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
     return warehouse.table("result_lines")
 
 
-def not_yet_in(warehouse: Warehouse, ledger: str, lines: DataFrame) -> DataFrame:
-    """The lines of the pulls that the ``ledger`` table does not list."""
-    if not warehouse.has(ledger):
-        return lines
-    return lines.join(warehouse.table(ledger).select("pull_id"), "pull_id", "left_anti")
+def not_yet_in(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: str = "pull_id"
+) -> DataFrame:
+    """The rows of the pulls that a table does not hold."""
+    if not warehouse.has(table):
+        return rows
+    held = warehouse.table(table).select(F.col("pull_id").alias(key)).distinct()
+    return rows.join(held, key, "left_anti")
+
+
+def unloaded(
+    warehouse: Warehouse, fmt: ResultFormat, rows: DataFrame, key: str = "pull_id"
+) -> DataFrame:
+    """The rows of the pulls that no collect job has loaded."""
+    return not_yet_in(warehouse, table_name(fmt, "pulls"), rows, key)
+
+
+def unloaded_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
+    """The lines in the input tables that no collect job has loaded."""
+    return unloaded(warehouse, fmt, raw_lines(warehouse, fmt))
 
 
 def staged_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
@@ -49,8 +64,8 @@ def staged_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
 def pulls(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
     """One row per pull of a format, broken or not."""
     ledger = table_name(fmt, "pulls")
-    unloaded = summarise_pulls(not_yet_in(warehouse, ledger, raw_lines(warehouse, fmt)), fmt)
-    return unloaded.unionByName(warehouse.table(ledger)) if warehouse.has(ledger) else unloaded
+    new = summarise_pulls(unloaded_lines(warehouse, fmt), fmt)
+    return new.unionByName(warehouse.table(ledger)) if warehouse.has(ledger) else new
 
 
 def all_pulls(warehouse: Warehouse) -> DataFrame:
@@ -58,17 +73,24 @@ def all_pulls(warehouse: Warehouse) -> DataFrame:
     return union_all(pulls(warehouse, f).withColumn("source", F.lit(f.name)) for f in (TXT, CSV))
 
 
-def results(warehouse: Warehouse, fmt: ResultFormat = TXT) -> DataFrame:
-    """One row per result of a format: broken pulls are out, and re-pulled lines count once."""
+def results(
+    warehouse: Warehouse, fmt: ResultFormat = TXT, devices: DataFrame | None = None
+) -> DataFrame:
+    """One row per result of all or some devices: broken pulls are out, and re-pulls count once."""
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if devices is None else rows.join(devices, DEVICE, "left_semi")
+
     history = table_name(fmt, "history")
-    unmerged = not_yet_in(warehouse, table_name(fmt, "pulls"), raw_lines(warehouse, fmt))
+    unmerged = unloaded_lines(warehouse, fmt)
     if warehouse.has(table_name(fmt, "staging")):
         unmerged = union_all([unmerged, staged_lines(warehouse, fmt)])
     if not warehouse.has(history):
-        return consolidate(result_copies(unmerged, fmt))
+        return consolidate(result_copies(wanted(unmerged), fmt))
+    stored = wanted(warehouse.table(history))
     if unmerged.isEmpty():
-        return warehouse.table(history)
-    return consolidate(result_copies(unmerged, fmt).unionByName(warehouse.table(history)))
+        return stored
+    return consolidate(result_copies(wanted(unmerged), fmt).unionByName(stored))
 
 
 def txt_results(warehouse: Warehouse, *fields: str) -> DataFrame:

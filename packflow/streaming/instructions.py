@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from packflow.domain.schemas import DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
 from packflow.operators.instructions import latest_changes
-from packflow.session import materialize
 from packflow.sinks.merge import merge_by_day
 from packflow.streaming.runner import read_feed, run_stream
 from packflow.warehouse import Warehouse, Write
@@ -23,12 +22,10 @@ def stream_instruction_changes(
     """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        changes = materialize(latest_changes(batch))
-        return [
-            merge_by_day(
-                warehouse, LATEST_CHANGES, changes, "changed_at", latest_changes, INSTRUCTION_KEY
-            )
-        ]
+        merged = merge_by_day(
+            warehouse, LATEST_CHANGES, batch, "changed_at", latest_changes, INSTRUCTION_KEY
+        )
+        return [merged]
 
     stream = read_feed(spark, feed_dir, "instruction_changes")
     latest = run_stream(stream, data_dir, LATEST_CHANGES, merge, every).table(LATEST_CHANGES)

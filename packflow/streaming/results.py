@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.domain.schemas import BATCH, DEVICE
 from packflow.functions import clock
 from packflow.functions.measures import total
@@ -21,17 +22,17 @@ from packflow.operators.results import (
     IDENTITY,
     consolidate,
     number_occurrences,
+    production_day,
     quarantine_malformed,
     result_copies,
     type_fields,
-    typed_field,
 )
-from packflow.plans.collect import merge_history, register_pulls
+from packflow.plans.collect import admit_pulls, merge_history
 from packflow.session import materialize, scratch_table
 from packflow.sinks.merge import days_in, merge_by_day
 from packflow.sources import production
-from packflow.sources.folders import located_lines
-from packflow.sources.landing import TXT_PULL_OPTIONS, as_result_lines
+from packflow.sources.folders import read_lines
+from packflow.sources.landing import txt_pulls, watch_landing
 from packflow.streaming.runner import read_feed, run_stream
 from packflow.warehouse import Warehouse, Write, append, day_of
 
@@ -53,12 +54,11 @@ def stream_collect_results(
     history = production.table_name(TXT, "history")
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        ledger = production.table_name(TXT, "pulls")
-        lines = production.not_yet_in(warehouse, ledger, as_result_lines(batch))
-        copies = materialize(result_copies(lines, TXT))
-        return [merge_history(warehouse, history, copies, TXT), *register_pulls(lines, TXT)]
+        lines = read_lines(production.unloaded(warehouse, TXT, batch), landing_dir)
+        accepted, registration = admit_pulls(lines, TXT)
+        return [merge_history(warehouse, accepted, TXT), *registration]
 
-    stream = located_lines(spark.readStream.options(**TXT_PULL_OPTIONS).text(landing_dir))
+    stream = txt_pulls(watch_landing(spark, landing_dir, TXT_RESULT_FILE))
     stored = run_stream(stream, data_dir, "collect_results", merge, every).table(history)
     return stored.select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
@@ -139,8 +139,8 @@ def _beyond_horizon(lines: DataFrame, passed: DataFrame, horizon: timedelta) ->
 
 
 def _first_seen(warehouse: Warehouse, owner: str, batch: DataFrame) -> tuple[DataFrame, Write]:
-    """The batch's results that the ``owner`` table has not counted, and the write that notes them."""
-    table, made_on = f"{owner}_seen", typed_field(TXT, "process_date")
+    """The results that the ``owner`` table has not counted yet, and the write that notes them."""
+    table, made_on = f"{owner}_seen", production_day(TXT)
     results = materialize(consolidate(result_copies(batch, TXT)))
     if warehouse.has(table):
         seen = warehouse.table(table, days_in(results, made_on).__contains__)
@@ -150,7 +150,7 @@ def _first_seen(warehouse: Warehouse, owner: str, batch: DataFrame) -> tuple[Dat
 
 def _add_to_hours(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
     results, noted = _first_seen(warehouse, HOURLY_PRODUCTION, batch)
-    added = materialize(
+    added = (
         type_fields(results, TXT, "ended_at", *_HOURLY_SUMS.values())
         .dropna(subset="ended_at")
         .groupBy("area", clock.hour_start("ended_at").alias("hour_start"))

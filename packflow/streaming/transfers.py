@@ -44,8 +44,9 @@ def stream_match_replies(
 
     requests = side("request").withColumn("slot", slot).alias("request")
     replies = side("reply").withColumn("slot", F.explode(F.array(slot, slot - 1))).alias("reply")
+    timeout = f"interval {timeout_seconds} second"
     in_time = (
-        f"reply.{name} between request.{name} and request.{name} + interval {timeout_seconds} second"
+        f"reply.{name} between request.{name} and request.{name} + {timeout}"
         for name in ("instant", "event_at")
     )
     same = (f"reply.{name} = request.{name}" for name in (*CHANNEL, "slot"))

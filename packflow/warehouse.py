@@ -11,16 +11,15 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow import storage
 from packflow.domain.schemas import TABLES
-from packflow.session import scratch_folder
+from packflow.session import concurrently, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -93,6 +92,8 @@ class Warehouse:
 
         They are read where they lie. An input table that is missing there starts empty.
         """
+        if cls.exists(root):
+            raise FileExistsError(f"{root} is a warehouse already")
         warehouse = cls(spark, root, 0, _seeded_state(seed_dir))
         warehouse.commit()
         return warehouse
@@ -143,12 +144,10 @@ class Warehouse:
 
     def commit(self, *writes: Write, **marks) -> dict[str, DataFrame]:
         """Apply all writes and marks, or none. Returns the rows just stored, by table."""
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            outcomes = [pool.submit(in_session(self._store), write) for write in writes]
+        stored = concurrently(self.spark, *(partial(self._store, write) for write in writes))
         tables, written = dict(self._state["tables"]), {}
-        for write, outcome in zip(writes, outcomes):
-            entry, added = dict(tables.get(write.table, {"folders": []})), outcome.result()
+        for write, added in zip(writes, stored):
+            entry = dict(tables.get(write.table, {"folders": []}))
             dropped = set(filter(write.supersedes, self.folders(write.table)))
             entry["folders"] = [f for f in entry["folders"] if f not in dropped] + added
             if write.rows is not None:
@@ -207,7 +206,8 @@ def _commit_file(root: str, version: int) -> str:
 
 def _latest_version(root: str) -> int:
     commits = storage.children(*storage.resolve(f"{root.rstrip('/')}/{_COMMITS}"))
-    return max((int(c.base_name.split(".")[0]) for c in commits if c.extension == "json"), default=0)
+    names = [commit.base_name for commit in commits if commit.extension == "json"]
+    return max((int(name.removesuffix(".json")) for name in names), default=0)
 
 
 def _seeded_state(seed_dir: str | None) -> dict:
