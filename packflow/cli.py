@@ -53,6 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     init.add_argument("--seed-dir", help="a folder of input tables, which are read in place")
     unused = commands.add_parser("unused_folders", help="List data folders that can be removed.")
     unused.add_argument("data_dir")
+    compact = commands.add_parser("compact", help="Rewrite a table into few files.")
+    compact.add_argument("data_dir")
+    compact.add_argument("table")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         summary = description.partition("\n")[0]
@@ -85,6 +88,8 @@ def _run(
         Warehouse.create(spark, data_dir, **options)
     elif command == "unused_folders":
         print(*Warehouse.open(spark, data_dir).unused_folders(), sep="\n")
+    elif command == "compact":
+        Warehouse.open(spark, data_dir).compact(**options)
     elif output:
         jobs()[command](spark, data_dir, **options).write.parquet(output)
     else:

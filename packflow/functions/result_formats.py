@@ -42,26 +42,36 @@ class FixedWidthFormat:
         return F.when(fits, F.col("raw_line")).otherwise(F.substring("raw_line", 1, self.width))
 
     def field(self, name: str) -> Column:
-        starts = accumulate((field.width for field in self.layout), initial=1)
-        span = {f.name: f"{start}, {f.width}" for f, start in zip(self.layout, starts)}[name]
-        # Cutting by character walks the line from its start. Nearly every record is ASCII, where
-        # cutting by byte gives the same text at a fraction of the cost.
-        return F.expr(
-            f"if(octet_length(record_text) = {self.width}, "
-            f"string(substring(binary(record_text), {span})), substring(record_text, {span}))"
-        )
+        return F.expr(self._cut(self._spans()[name]))
 
     def date(self, text: Column) -> Column:
         return short_date(text)
 
-    def columns(self) -> dict[str, Column]:
-        """The record as untrimmed text columns."""
-        fields = {field.name: self.field(field.name) for field in self.layout}
-        return {"record_tag": F.lit(layouts.TXT_RECORD_TAG), **fields}
+    @property
+    def cell_names(self) -> list[str]:
+        return ["record_tag", *self._spans()]
+
+    def cells(self) -> Column:
+        """The record as an array of untrimmed texts. Looping keeps the generated code small."""
+        spans = ", ".join(f"struct({span})" for span in self._spans().values())
+        fields = F.expr(f"transform(array({spans}), span -> {self._cut('span.col1, span.col2')})")
+        return F.concat(F.array(F.lit(layouts.TXT_RECORD_TAG)), fields)
 
     def rejoin(self) -> Column:
-        """The inverse of :meth:`columns`."""
-        return F.concat(*(field.name for field in self.layout))
+        """The record, from columns with the ``cell_names``."""
+        return F.concat(*self._spans())
+
+    def _spans(self) -> dict[str, str]:
+        starts = accumulate((field.width for field in self.layout), initial=1)
+        return {field.name: f"{start}, {field.width}" for field, start in zip(self.layout, starts)}
+
+    def _cut(self, span: str) -> str:
+        # Cutting by character walks the line from its start. Nearly every record is ASCII, where
+        # cutting by byte gives the same text at a fraction of the cost.
+        return (
+            f"if(octet_length(record_text) = {self.width}, "
+            f"string(substring(binary(record_text), {span})), substring(record_text, {span}))"
+        )
 
 
 @dataclass(frozen=True)
@@ -96,17 +106,17 @@ class CsvFormat:
     def date(self, text: Column) -> Column:
         return long_date(text)
 
-    def columns(self) -> dict[str, Column]:
-        """The record as untrimmed text columns; those that a short line lacks are null."""
-        fields = split_fields("record_text")
-        return {name: field_at(index, fields) for index, name in enumerate(self._names(), start=1)}
+    @property
+    def cell_names(self) -> list[str]:
+        return [f"f{position:02d}" for position in range(1, self.width + 1)]
 
-    def rejoin(self) -> Column:
-        """The inverse of :meth:`columns`."""
-        return F.concat_ws(",", *self._names())
+    def cells(self) -> Column:
+        """The record as an array of untrimmed texts, which may be shorter than ``cell_names``."""
+        return split_fields("record_text")
 
-    def _names(self) -> list[str]:
-        return [f"f{position:02d}" for position in range(1, self.width + 1)]
+    def rejoin(self) -> Column:
+        """The record, from columns with the ``cell_names``."""
+        return F.concat_ws(",", *self.cell_names)
 
 
 ResultFormat = FixedWidthFormat | CsvFormat

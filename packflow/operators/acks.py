@@ -9,12 +9,10 @@ from packflow.domain.schemas import DEVICE_FILE
 from packflow.functions.measures import joined_in_order, total
 from packflow.functions.text import field_at, lookup, number, split_fields
 from packflow.operators.files import file_lines, received
-from packflow.operators.keyed import last_per_key
+from packflow.operators.keyed import computed_once, last_per_key
 
 ERROR_STATUS = "9"
 
-_SUMMARY_FIELDS = 5
-
 # The write-back keys of the legacy rule, by acknowledgement tag.
 _LEGACY_ACCEPTED = {"RFD001": "SFD001OK", "RFM001": "SFM001OK", "RFM002": "SFM002OK"}
 _LEGACY_REJECTED = "SFD001NO"
@@ -107,24 +105,22 @@ def _classified_lines(files: DataFrame) -> DataFrame:
     acks = files.where(is_ack()).withColumn("tag", tag)
     is_error = F.col("reply_status") == ERROR_STATUS
     row_class = (
-        F.when(field_at(1) != F.col("tag"), None)
+        F.when(F.col("first_field") != F.col("tag"), None)
         .when(F.col("error_code").isin(*TOLERATED_CODES), "tolerated")
-        .when(is_error | (F.size("fields") < _SUMMARY_FIELDS), "fatal")
+        .when(is_error | F.col("count_text").isNull(), "fatal")
         .otherwise("summary")
     )
-    return (
-        file_lines(acks)
-        .withColumn("fields", split_fields("line_text"))
-        .withColumns(
-            {
-                "reply_status": field_at(2),
-                "source_line": field_at(3),
-                "message": field_at(4),
-                "accepted_count": number(field_at(5), "bigint"),
-            }
-        )
-        .withColumn("error_code", F.when(is_error, _code_in_parentheses("message")))
-        .withColumn("row_class", row_class)
+    lines = computed_once(
+        file_lines(acks).withColumn("fields", split_fields("line_text")),
+        first_field=field_at(1),
+        reply_status=field_at(2),
+        source_line=field_at(3),
+        message=field_at(4),
+        count_text=field_at(5),
+    )
+    coded = lines.withColumn("error_code", F.when(is_error, _code_in_parentheses("message")))
+    return coded.withColumns(
+        {"row_class": row_class, "accepted_count": number(F.col("count_text"), "bigint")}
     )
 
 

@@ -17,6 +17,7 @@ from packflow.functions.measures import joined_in_order
 from packflow.functions.paths import file_key
 from packflow.functions.records import is_well_formed, price_slots, render
 from packflow.functions.text import lookup
+from packflow.operators.instructions import is_unsent
 from packflow.operators.keyed import union_all
 from packflow.operators.ordered import row_number, scan_groups
 from packflow.session import scratch_table
@@ -157,7 +158,7 @@ def ordered_instructions(
     ``left_out`` says why a row cannot be sent; text devices need no store master.
     """
     state, sending = F.col("send_state"), F.col("action") == CHANGE
-    due = F.when(sending, state.isin("new", "rejected")).otherwise(state.isin("ok", "sent"))
+    due = F.when(sending, is_unsent()).otherwise(state.isin("ok", "sent"))
     products = data.products.select("product_code", "unit_cost", "pricing_mode", "shelf_days")
     stores = data.stores.select("store_code", "store_seq")
     needs_store = F.col("file_name") == routing.CSV_INSTRUCTION_FILE

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from packflow.functions.paths import is_temporary
 from packflow.functions.text import first_field, split_fields, split_lines
+from packflow.operators.keyed import computed_once
 
 
 def sent(*file_names: str) -> Column:
@@ -31,4 +32,4 @@ def file_lines(files: DataFrame) -> DataFrame:
 def tagged_records(files: DataFrame, tag: Column | str) -> DataFrame:
     """The lines whose first field is ``tag``, with their ``fields``. Headers never match."""
     records = file_lines(files).where(first_field("line_text") == tag)
-    return records.withColumn("fields", split_fields("line_text"))
+    return computed_once(records, fields=split_fields("line_text"))

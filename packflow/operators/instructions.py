@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain.schemas import CHANGE_ORDER, DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
-from packflow.operators.keyed import last_per_key
+from packflow.operators.keyed import last_per_key, update_rows
 
 DEVICE_TIER, DOWNSTREAM_TIER = "device", "downstream"
 
@@ -56,17 +56,9 @@ def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
     return merged.unionByName(staged.where(~in_tier(tier)), allowMissingColumns=True)
 
 
-def mark_sent(staged: DataFrame, published: DataFrame) -> DataFrame:
-    """The whole staging table, with the ``published`` keys awaiting the answer to their file."""
-    carriers = published.select(
-        F.lit(DEVICE_TIER).alias("tier"), *INSTRUCTION_KEY, F.col("file_id").alias("carrier")
-    )
-    state = F.when(F.col("carrier").isNotNull(), "sent").otherwise(F.col("send_state"))
-    return (
-        staged.join(carriers, ["tier", *INSTRUCTION_KEY], "left")
-        .withColumns({"send_state": state, "file_id": F.coalesce("carrier", "file_id")})
-        .drop("carrier")
-    )
+def is_unsent() -> Column:
+    """Matches the staged rows that a device has not accepted, or not been sent."""
+    return F.col("send_state").isin("new", "rejected")
 
 
 def is_awaiting_answer() -> Column:
@@ -74,15 +66,16 @@ def is_awaiting_answer() -> Column:
     return in_tier() & (F.col("send_state") == "sent")
 
 
+def mark_sent(staged: DataFrame, published: DataFrame) -> DataFrame:
+    """The whole staging table, with the ``published`` keys awaiting the answer to their file."""
+    carriers = published.select(*INSTRUCTION_KEY, F.lit("sent").alias("send_state"), "file_id")
+    return update_rows(staged, in_tier() & is_unsent(), carriers, INSTRUCTION_KEY)
+
+
 def record_answers(staged: DataFrame, answers: DataFrame) -> DataFrame:
     """The whole staging table, with the rows of answered files confirmed or rejected.
 
-    ``answers`` has one row per sent ``file_id``, and tells whether it ``failed``. ``changed``
-    marks the rows whose state moved.
+    ``answers`` has one row per sent ``file_id``, and tells whether it ``failed``.
     """
-    answer = F.when(F.col("failed"), "rejected").when(~F.col("failed"), "ok")
-    state = F.when(is_awaiting_answer(), answer)
-    answered = staged.join(answers.select("file_id", "failed"), "file_id", "left")
-    return answered.withColumns(
-        {"changed": state.isNotNull(), "send_state": F.coalesce(state, "send_state")}
-    ).select(*staged.columns, "changed")
+    state = F.when(F.col("failed"), "rejected").otherwise("ok").alias("send_state")
+    return update_rows(staged, is_awaiting_answer(), answers.select("file_id", state), ["file_id"])

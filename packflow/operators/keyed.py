@@ -1,9 +1,9 @@
-"""Choosing, comparing and conforming rows by key."""
+"""General helpers for choosing, updating, comparing and conforming rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,36 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute, and keep later filters above them.
+
+    Spark pushes a filter through a projection by copying the columns' expressions into it, once
+    for every mention. It cannot push one through a generator, so the columns are emitted by one.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    emitted = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(columns).selectExpr(*others, emitted)
+
+
+def update_rows(
+    rows: DataFrame, eligible: Column, updates: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """All rows, of which the ``eligible`` ones take the other columns of the update for their key.
+
+    The rest bypass the join. ``changed`` tells whether any value of a row moved.
+    """
+    names = [name for name in updates.columns if name not in keys]
+    eligible, old = eligible.eqNullSafe(True), F.struct(*names)
+    new = F.coalesce("_update", old)
+    updated = (
+        rows.where(eligible)
+        .join(updates.select(*keys, old.alias("_update")), list(keys), "left")
+        .withColumns({**{name: new[name] for name in names}, "changed": new != old})
+    )
+    untouched = rows.where(~eligible).withColumn("changed", F.lit(False))
+    return untouched.unionByName(updated.drop("_update"))
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare two snapshots that have the same columns and one row per key.
 

@@ -117,9 +117,13 @@ def scan_groups(
 
     A scan may use the columns of the scans named before it. If ``rows`` are costly to compute,
     pass as ``weigh`` a cheaper table with some of the keys as its columns and at least as many
-    rows for each of their values.
+    rows for each of their values; ``rows`` are then weighed only if that finds a heavy group.
     """
-    heavy = heavy_groups(rows, keys) if weigh is None else heavy_groups(weigh, weigh.columns)
+    if weigh is not None:
+        if heavy_groups(weigh, weigh.columns) is None:
+            return _scan_whole(rows, keys, order, scans)
+        rows = materialize(rows)
+    heavy = heavy_groups(rows, keys)
     if heavy is None:
         return _scan_whole(rows, keys, order, scans)
     ordinary = _scan_whole(rows.where(~heavy), keys, order, scans)

@@ -12,6 +12,7 @@ from packflow.functions import clock
 from packflow.functions.measures import sorted_set
 from packflow.functions.text import lookup
 from packflow.operators.devices import current_batches, with_device
+from packflow.operators.keyed import update_rows
 from packflow.operators.ordered import row_number, scan_groups
 
 _ROUTE_SCHEMA = (
@@ -45,26 +46,25 @@ def reason_without_files() -> Column:
     )
 
 
-def manual_order(
-    orders: DataFrame,
-    status: DataFrame,
-    area: str,
-    device_id: str,
-    order_type: int,
-    as_of: datetime,
+def manual_orders(
+    requests: DataFrame, orders: DataFrame, status: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """An operator's order for a device's current batch, numbered after all of ``orders``."""
-    request = orders.agg((F.coalesce(F.max("order_id"), F.lit(0)) + 1).alias("order_id"))
+    """Turn each device and ``order_type`` in ``requests`` into a pending order without a guid.
+
+    It is for the device's current batch, and is numbered after all of ``orders``.
+    """
+    last_id = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
     values = {
-        "area": F.lit(area),
-        "device_id": F.lit(device_id),
-        "order_type": F.lit(order_type),
         "guid": F.lit(None).cast("string"),
         "order_status": F.lit(routing.PENDING),
         "memo": F.lit(None).cast("string"),
         "created_at": clock.at(as_of),
     }
-    return _in_current_batch(request.withColumns(values), status).select(*orders.columns)
+    numbered = scan_groups(
+        requests.withColumns(values), ["created_at"], [*DEVICE, "order_type"], place=row_number()
+    )
+    added = _in_current_batch(numbered.withColumn("order_id", last_id + F.col("place")), status)
+    return added.select(*orders.columns)
 
 
 def group_tasks(orders: DataFrame, status: DataFrame) -> DataFrame:
@@ -126,24 +126,12 @@ def as_done(orders: DataFrame) -> DataFrame:
 def apply_order_status(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     """All orders, with the ``order_status`` and ``memo`` of their outcome if they have one.
 
-    Finished orders are never reopened. ``changed`` tells whether the status moved.
+    Finished orders are never reopened. ``changed`` tells whether the order was altered.
     """
     memo = F.substring("memo", 1, routing.MEMO_LENGTH).alias("memo")
-    updates = outcomes.select("order_id", F.struct("order_status", memo).alias("outcome"))
-    status = F.col("order_status")
-    applies = F.col("outcome").isNotNull() & status.isin(*routing.OPEN_STATUSES)
-    new_status = F.when(applies, F.col("outcome.order_status")).otherwise(status)
-    return (
-        orders.join(updates, "order_id", "left")
-        .withColumns(
-            {
-                "order_status": new_status,
-                "memo": F.when(applies, F.col("outcome.memo")).otherwise(F.col("memo")),
-                "changed": new_status != status,
-            }
-        )
-        .drop("outcome")
-    )
+    is_open = F.col("order_status").isin(*routing.OPEN_STATUSES)
+    updates = outcomes.select("order_id", "order_status", memo)
+    return update_rows(orders, is_open, updates, ["order_id"])
 
 
 def _in_current_batch(orders: DataFrame, status: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from packflow.functions import clock
 from packflow.functions.result_formats import ResultFormat
 from packflow.functions.text import number, second_of_day
 from packflow.operators.files import file_lines, received
+from packflow.operators.keyed import computed_once
 from packflow.operators.ordered import heavy_groups, row_number, scan_groups
 from packflow.session import scratch_table
 
@@ -36,23 +37,24 @@ def csv_pull_lines(files: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed(names).drop("direction", "file_name")
 
 
-def summarise_pulls(lines: DataFrame, fmt: ResultFormat) -> DataFrame:
-    """One row per pull: where it came from, its number of data lines and whether it is broken."""
-    data = fmt.is_data()
+def per_pull(lines: DataFrame, orders: list[str], **counts: Column) -> DataFrame:
+    """One row per pull, with its device, load time, ``orders`` columns and additive ``counts``."""
     shared = ["pull_id", *DEVICE, "loaded_at"]
-    counted = lines.groupBy(*shared, "order_id", "order_no").agg(
-        F.count_if(data).alias("data_lines"),
-        F.bool_or(data & fmt.fault().isNotNull()).alias("broken"),
-    )
+    counted = lines.groupBy(*shared, *orders).agg(*(c.alias(name) for name, c in counts.items()))
     # A pull stays one row even if some of its lines have lost their order.
     return counted.groupBy(*shared).agg(
-        F.max("order_id").alias("order_id"),
-        F.max("order_no").alias("order_no"),
-        F.sum("data_lines").alias("data_lines"),
-        F.bool_or("broken").alias("broken"),
+        *(F.max(name).alias(name) for name in orders), *(F.sum(name).alias(name) for name in counts)
     )
 
 
+def summarise_pulls(lines: DataFrame, fmt: ResultFormat) -> DataFrame:
+    """One row per pull: where it came from, its number of data lines and whether it is broken."""
+    data = fmt.is_data()
+    faults = F.count_if(data & fmt.fault().isNotNull())
+    pulls = per_pull(lines, ["order_id", "order_no"], data_lines=F.count_if(data), broken=faults)
+    return pulls.withColumn("broken", F.col("broken") > 0)
+
+
 def quarantine_malformed(
     lines: DataFrame, fmt: ResultFormat, scope: str = "file"
 ) -> tuple[DataFrame, DataFrame]:
@@ -136,6 +138,12 @@ def production_day(fmt: ResultFormat) -> Column:
     return fmt.date(fmt.field("process_date"))
 
 
+def text_fields(records: DataFrame, fmt: ResultFormat, *leading: str) -> DataFrame:
+    """The ``leading`` columns, each field of ``record_text`` as untrimmed text, and the lineage."""
+    cells = [f"get(cells, {index}) as {name}" for index, name in enumerate(fmt.cell_names)]
+    return records.withColumn("cells", fmt.cells()).selectExpr(*leading, *cells, *LINEAGE)
+
+
 def type_fields(results: DataFrame, fmt: ResultFormat, *names: str) -> DataFrame:
     """Replace ``record_text`` with the named fields, typed; an unreadable field is null.
 
@@ -146,10 +154,7 @@ def type_fields(results: DataFrame, fmt: ResultFormat, *names: str) -> DataFrame
     timed = not _TIMES.isdisjoint(names)
     fields = sorted(set(names) - _TIMES | (_TIME_FIELDS if timed else set()))
     typed = results.withColumns({name: fmt.field(name) for name in fields})
-    typed = typed.withColumns({name: _parsed(fmt, name) for name in fields})
-    # Filters cannot be pushed through a generator. Without one, each later filter would get its
-    # own copy of the parsing and run it before the duplicates are dropped.
-    typed = typed.select(*kept, F.inline(F.array(F.struct(*fields))))
+    typed = computed_once(typed, **{name: _parsed(fmt, name) for name in fields})
     return (typed.withColumns(_labelling_times()) if timed else typed).select(*kept, *names)
 
 

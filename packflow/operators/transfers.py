@@ -41,6 +41,7 @@ def match_replies(events: DataFrame, timeout_seconds: int = REPLY_SECONDS) -> Da
     return scanned.where(kind == "request").select(
         F.col("event_id").alias("request_id"),
         *CHANNEL,
+        "file_id",
         moment.alias("requested_at"),
         F.when(answered, F.col("reply.event_id")).alias("reply_id"),
         F.when(answered, clock.seconds_between(moment, replied_at)).alias("wait_seconds"),

@@ -22,7 +22,7 @@ from packflow.warehouse import Warehouse, append
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str, *, landing_dir: str) -> DataFrame:
-    """Add the newly landed files to ``exchange_files``, and return them.
+    """Add the newly landed files to ``exchange_files``, and return them with checksums.
 
     Files that are there already, or were until they expired, are not opened. Fixed-width pulls
     are left to :func:`packflow.plans.collect.collect_txt_results`, which reads them line by line.
@@ -34,7 +34,8 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, *, landing_dir: str)
         landed = landed.join(warehouse.table(known), "file_id", "left_anti")
     files = read_files(landed, landing_dir)
     stored = warehouse.commit(append("exchange_files", files, **by_direction_and_day()))
-    return stored["exchange_files"].drop("file_text")
+    checksum = F.sha2("file_text", 256)
+    return stored["exchange_files"].withColumn("sha256", checksum).drop("file_text")
 
 
 def archive_exchange_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,17 @@ from packflow.functions.result_formats import CSV, TXT, CsvFormat, ResultFormat
 from packflow.functions.text import number
 from packflow.operators.commands import as_parts, collection_offsets, result_requests
 from packflow.operators.files import received
-from packflow.operators.keyed import conform_schema, union_all
+from packflow.operators.keyed import computed_once, conform_schema, union_all
 from packflow.operators.results import (
     LINEAGE,
     consolidate,
     csv_pull_lines,
+    per_pull,
     production_day,
     quarantine_malformed,
     result_copies,
     summarise_pulls,
+    text_fields,
 )
 from packflow.plans.delivery import Shipment, pending_files
 from packflow.session import materialize
@@ -91,7 +93,7 @@ def collect_txt_results(
     else:
         lines = production.unloaded_lines(warehouse, TXT)
     load_pulls(warehouse, lines, TXT)
-    return _history_fields(warehouse, TXT, "pull_id")
+    return _history_fields(warehouse, TXT)
 
 
 def collect_csv_results(
@@ -111,7 +113,7 @@ def collect_csv_results(
     else:
         lines = production.unloaded_lines(warehouse, CSV)
     load_pulls(warehouse, lines, CsvFormat(CSV.positions, keep_empty_lines=legacy))
-    return _history_fields(warehouse, CSV, "file_id")
+    return _history_fields(warehouse, CSV).withColumnRenamed("pull_id", "file_id")
 
 
 def load_pulls(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> None:
@@ -122,7 +124,7 @@ def load_pulls(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> Non
     """
     staging = production.table_name(fmt, "staging")
     accepted, registration = admit_pulls(lines, fmt)
-    staged = _conformed(warehouse, staging, _staging_rows(accepted, fmt, "pull_id", "line_no"))
+    staged = _staging_rows(warehouse, staging, accepted, fmt, "pull_id", "line_no")
     warehouse.commit(append(staging, staged), *registration)
     history = merge_history(warehouse, production.staged_lines(warehouse, fmt), fmt)
     warehouse.commit(history, truncate(staging))
@@ -157,16 +159,15 @@ def stage_result_loads(
         accepted, _ = quarantine_malformed(
             production.not_yet_in(warehouse, RESULT_LOADS, offered), TXT
         )
-        rows = _conformed(warehouse, RESULT_LOADS, _staging_rows(accepted, TXT, "pull_id"))
+        rows = _staging_rows(warehouse, RESULT_LOADS, accepted, TXT, "pull_id")
         warehouse.commit(append(RESULT_LOADS, rows))
-    stored = warehouse.table(RESULT_LOADS)
-    return stored.groupBy("pull_id", *DEVICE).agg(
-        F.max("order_no").alias("order_no"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.count("*").alias("staged_rows"),
-        F.count_distinct(TXT.rejoin()).alias("distinct_rows"),
-        total(number(F.col("actual_qty"))).alias("packs"),
-    )
+    counts = {
+        "staged_rows": F.count("*"),
+        "distinct_rows": F.count_distinct("record_text"),
+        "packs": total(number(F.col("actual_qty"))),
+    }
+    stored = computed_once(warehouse.table(RESULT_LOADS), record_text=TXT.rejoin())
+    return per_pull(stored, ["order_no"], **counts).select("pull_id", *LINEAGE, *counts)
 
 
 def quarantine_result_lines(
@@ -214,17 +215,14 @@ def _source_ids(source: Column) -> list[Column]:
     ]
 
 
-def _staging_rows(lines: DataFrame, fmt: ResultFormat, *ids: str) -> DataFrame:
-    fields = [text.alias(name) for name, text in fmt.columns().items()]
-    return lines.withColumn("record_text", fmt.record()).select(*ids, *fields, *LINEAGE)
-
-
-def _conformed(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+def _staging_rows(
+    warehouse: Warehouse, table: str, lines: DataFrame, fmt: ResultFormat, *ids: str
+) -> DataFrame:
+    """The lines as rows of a staging table, which once it exists names and types the columns."""
+    rows = text_fields(lines.withColumn("record_text", fmt.record()), fmt, *ids)
     return conform_schema(rows, warehouse.table(table).schema) if warehouse.has(table) else rows
 
 
-def _history_fields(warehouse: Warehouse, fmt: ResultFormat, id_name: str) -> DataFrame:
-    fields = [text.alias(name) for name, text in fmt.columns().items()]
-    return warehouse.table(production.table_name(fmt, "history")).select(
-        F.col("pull_id").alias(id_name), "line_no", "occurrence", *fields, *LINEAGE
-    )
+def _history_fields(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
+    history = warehouse.table(production.table_name(fmt, "history"))
+    return text_fields(history, fmt, "pull_id", "line_no", "occurrence")

@@ -125,6 +125,7 @@ def _queued_files(warehouse: Warehouse, issued: DataFrame) -> DataFrame:
 
 
 def _data_files(warehouse: Warehouse, routed: DataFrame) -> tuple[Export, DataFrame]:
+    # The routes bound this to a few dozen rows. Formats that nobody ordered need no plan.
     ordered = {tuple(row) for row in routed.select("order_type", "file_name").distinct().collect()}
     formats = [fmt for fmt in exports.ALL_FORMATS if fmt.routes & ordered]
     export = Export(warehouse, routed, formats or [exports.TXT_LABELS])

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import period, routing
-from packflow.domain.schemas import BATCH
-from packflow.operators.devices import in_scope, with_device
-from packflow.operators.orders import manual_order, pending, queue_tasks
-from packflow.session import materialize
+from packflow.domain.schemas import BATCH, DEVICE
+from packflow.operators.devices import current_batches, in_scope, with_device
+from packflow.operators.instructions import in_tier, is_unsent
+from packflow.operators.orders import manual_orders, pending, queue_tasks, unfinished
+from packflow.session import materialize, scratch_table
 from packflow.warehouse import Warehouse, append, replace
 
 TASKS = "tasks"
@@ -49,6 +50,33 @@ def dispatch_work_orders(
     return warehouse.commit(replace(TASKS, tasks), *writes)[TASKS]
 
 
+def order_missing_sends(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Add a manual send order wherever instructions would otherwise never reach their device.
+
+    That is each usable device whose current batch has new or rejected rows but no open send
+    order, as happens after a rejection. Returns the added orders with their ``unsent_rows``.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    sends = unfinished(warehouse.table("work_orders"))
+    sends = sends.where(F.col("order_type") == routing.SEND_INSTRUCTIONS)
+    current = current_batches(warehouse.table("workspace_status")).toDF(*BATCH)
+    unsent = (
+        warehouse.table("staged_instructions")
+        .where(in_tier() & is_unsent())
+        .groupBy(*BATCH)
+        .agg(F.count("*").alias("unsent_rows"))
+        .join(current, BATCH)
+        .join(sends, BATCH, "left_anti")
+    )
+    stranded = scratch_table(with_device(unsent, warehouse.table("devices")).where("usable"))
+    requests = stranded.select(*DEVICE, F.lit(routing.SEND_INSTRUCTIONS).alias("order_type"))
+    added = _as_orders(warehouse, requests, as_of or period.now())
+    warehouse.commit(append("work_orders", added))
+    return added.join(stranded, BATCH).select("order_id", *BATCH, "order_type", "unsent_rows")
+
+
 def check_scope(area: str | None, device_id: str | None, manual_type: int | None = None) -> None:
     """Refuse arguments that would address no device, or the wrong ones."""
     if area == "" or device_id == "":
@@ -65,5 +93,10 @@ def operator_order(
     warehouse: Warehouse, area: str, device_id: str, order_type: int, as_of: datetime
 ) -> DataFrame:
     """The row that an operator's order adds to ``work_orders``."""
+    request = warehouse.spark.range(1).select(F.lit(area), F.lit(device_id), F.lit(order_type))
+    return _as_orders(warehouse, request.toDF(*DEVICE, "order_type"), as_of)
+
+
+def _as_orders(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
     orders, status = warehouse.table("work_orders"), warehouse.table("workspace_status")
-    return materialize(manual_order(orders, status, area, device_id, order_type, as_of))
+    return materialize(manual_orders(materialize(requests), orders, status, as_of))

@@ -1,6 +1,6 @@
 """Closing orders and confirming instructions once the devices have answered."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,14 @@ from packflow.operators import acks
 from packflow.operators.devices import with_device
 from packflow.operators.files import received, sent
 from packflow.operators.instructions import in_tier, is_awaiting_answer, record_answers
+from packflow.operators.keyed import last_per_key
 from packflow.operators.orders import apply_order_status, pending
-from packflow.operators.transfers import MARKER_GONE_SECONDS, track_deliveries
+from packflow.operators.transfers import (
+    MARKER_GONE_SECONDS,
+    REPLY_SECONDS,
+    match_replies,
+    track_deliveries,
+)
 from packflow.plans.purge import pulls_by_order, with_pull_counts
 from packflow.session import materialize
 from packflow.sinks.log import append_log
@@ -142,6 +148,45 @@ def settle_collect_orders(
     return outcomes
 
 
+def fail_unanswered_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeout_seconds: int = REPLY_SECONDS,
+    as_of: datetime = period.PERIOD_END,
+) -> DataFrame:
+    """Fail the pending orders whose last request for some file has timed out, and return them.
+
+    Without this, an order for a dead device would wait for ever. Run it after the other settle
+    jobs, so that they can first accept the answers that were merely late.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    events = warehouse.table("transfer_events").where(F.col("event_at") <= clock.at(as_of))
+    waiting = pending(warehouse.table("work_orders"))
+    owners = file_register(warehouse).join(waiting, "order_id", "left_semi")
+    order = ["requested_at", "request_id"]
+    requests = (
+        match_replies(events, timeout_seconds)
+        .join(owners.select("file_id", "order_id"), "file_id")
+        .select("order_id", "file_key", *order, "outcome")
+    )
+    overdue = F.col("requested_at") < clock.at(as_of - timedelta(seconds=timeout_seconds))
+    complaint = F.format_string(f"no reply to %s within {timeout_seconds} s", F.min("file_key"))
+    outcomes = materialize(
+        last_per_key(requests, ["order_id", "file_key"], order)
+        .where(overdue & (F.col("outcome") == "timed_out"))
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("unanswered_files"),
+            F.max("requested_at").alias("last_requested_at"),
+            F.lit(FAILED).alias("order_status"),
+            complaint.alias("memo"),
+        )
+    )
+    warehouse.commit(*_closing_writes(warehouse, outcomes, as_of))
+    return outcomes
+
+
 def confirm_sent_instructions(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:

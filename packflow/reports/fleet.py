@@ -18,7 +18,8 @@ def match_requests_to_replies(
     spark: SparkSession, data_dir: str, *, timeout_seconds: int = REPLY_SECONDS
 ) -> DataFrame:
     """Each request with its own reply, or else marked as superseded or timed out."""
-    return match_replies(Warehouse.open(spark, data_dir).table("transfer_events"), timeout_seconds)
+    events = Warehouse.open(spark, data_dir).table("transfer_events")
+    return match_replies(events, timeout_seconds).drop("file_id")
 
 
 def silent_devices(

@@ -58,12 +58,15 @@ def production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["process_date", "shift_no", *MACHINE, "product_code"]
     groupings = [[], *(columns[: columns.index(level) + 1] for level in levels)]
     dropped_levels = sum(F.grouping(level).cast("int") for level in levels)
-    totals = results.groupingSets(groupings, *columns).agg(
+    # One blank row, which counts for nothing, yields a grand total even without production.
+    rows = results.unionByName(spark.range(0, 1, numPartitions=1), allowMissingColumns=True)
+    totals = rows.groupingSets(groupings, *columns).agg(
         dropped_levels.alias("total_level"),
-        F.count("*").alias("records"),
+        F.count("area").alias("records"),
         *(total(field).alias(name) for name, field in sums.items()),
         F.count_distinct("store_code").alias("store_count"),
     )
+    totals = totals.where(f"records > 0 or total_level = {len(levels)}")
     return totals.select("total_level", *columns, "records", *sums, "store_count")
 
 

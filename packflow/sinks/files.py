@@ -10,7 +10,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -123,12 +123,13 @@ def _release(
 ) -> Iterator[pa.RecordBatch]:
     filesystem, spool = storage.resolve(spool_dir)
     _, base = storage.resolve(root)
+    create_dir = cache(filesystem.create_dir)
     for batch in batches:
         for spooled, path in zip(*batch.to_pydict().values()):
             source, target = f"{spool}/{spooled}", posixpath.normpath(f"{base}/{path}")
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"{path!r} lies outside {root}")
             if storage.exists(filesystem, source):
-                filesystem.create_dir(posixpath.dirname(target))
+                create_dir(posixpath.dirname(target))
                 filesystem.move(source, target)
         yield batch

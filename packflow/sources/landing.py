@@ -4,12 +4,16 @@
 ignored.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.functions.paths import landed_file
 from packflow.operators.files import received
+from packflow.operators.keyed import computed_once
 from packflow.session import materialize
 from packflow.sources.folders import list_files, read_files
 from packflow.warehouse import Warehouse
@@ -20,22 +24,33 @@ def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stamp_lineage(list_files(spark, landing_dir))
 
 
-def watch_landing(spark: SparkSession, landing_dir: str, file_name: str) -> DataFrame:
-    """A stream of manifest rows, one for each file of a name that lands and is not empty."""
-    files = spark.readStream.load(
-        landing_dir,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{file_name}",
-    )
-    relative_path = F.substring_index("path", "/", -4)
-    return stamp_lineage(files.select(relative_path, "length").toDF("path", "byte_count"))
+@contextmanager
+def watch_landing(spark: SparkSession, landing_dir: str, file_name: str) -> Iterator[DataFrame]:
+    """A stream of manifest rows, one for each file of a name that lands and is not empty.
+
+    Left to itself, Spark starts a task for every new file just to look up its size. The session
+    is told not to for as long as the stream is in use.
+    """
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing_tasks)
+    spark.conf.set(listing_tasks, spark.sparkContext.defaultParallelism)
+    try:
+        files = spark.readStream.load(
+            landing_dir,
+            format="binaryFile",
+            schema="path string, modificationTime timestamp, length bigint, content binary",
+            recursiveFileLookup=True,
+            pathGlobFilter=f"*{file_name}",
+        )
+        relative_path = F.substring_index("path", "/", -4)
+        yield stamp_lineage(files.select(relative_path, "length").toDF("path", "byte_count"))
+    finally:
+        spark.conf.set(listing_tasks, before)
 
 
 def stamp_lineage(files: DataFrame) -> DataFrame:
     """Give listed files the id, device, order, direction, name and time that their paths carry."""
-    return files.withColumns(landed_file()).where(F.col("saved_at").isNotNull())
+    return computed_once(files, **landed_file()).where(F.col("saved_at").isNotNull())
 
 
 def txt_pulls(manifest: DataFrame) -> DataFrame:

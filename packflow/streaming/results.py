@@ -51,16 +51,15 @@ def stream_collect_results(
 
     The tables are those of the batch collect job, so the two can take over from each other.
     """
-    history = production.table_name(TXT, "history")
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         lines = read_lines(production.unloaded(warehouse, TXT, batch), landing_dir)
         accepted, registration = admit_pulls(lines, TXT)
         return [merge_history(warehouse, accepted, TXT), *registration]
 
-    stream = txt_pulls(watch_landing(spark, landing_dir, TXT_RESULT_FILE))
-    stored = run_stream(stream, data_dir, "collect_results", merge, every).table(history)
-    return stored.select(
+    with watch_landing(spark, landing_dir, TXT_RESULT_FILE) as landed:
+        warehouse = run_stream(txt_pulls(landed), data_dir, "collect_results", merge, every)
+    return warehouse.table(production.table_name(TXT, "history")).select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
     )
 

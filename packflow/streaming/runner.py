@@ -1,7 +1,6 @@
 """Running a stream into a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +9,6 @@ from packflow.warehouse import Warehouse, Write
 
 Update = Callable[[Warehouse, DataFrame], list[Write]]
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear under a folder, with an input table's schema."""
@@ -40,30 +37,18 @@ def run_stream(
             # Stateful operators only save their state when their output is consumed.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(commit_batch)
         .option("checkpointLocation", warehouse.path(f"_streams/{name}"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    with _listing_tasks_limited(spark):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     drained = Warehouse.open(spark, warehouse.root)
     if drained.mark(name) is None:
         nothing = spark.createDataFrame([], stream.schema)
         drained.commit(*update(drained, nothing), **{name: -1})
     return drained
-
-
-@contextmanager
-def _listing_tasks_limited(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from starting a task for each new file just to look up its size."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)

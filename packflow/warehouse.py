@@ -27,6 +27,7 @@ DayFilter = Callable[[str], bool]
 
 _COMMITS = "_commits"
 _DAY_FOLDER = re.compile(r"/day=([^/]+)$")
+_PARTITION = re.compile(r"/(\w+)=[^/]+(?=(?:/\w+=[^/]+)*$)")
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -159,6 +160,16 @@ class Warehouse:
         logger.info("commit %d in %s: %s", self.version, self.root, ", ".join(written))
         return written
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many commits have added to into few files, split as it was."""
+        if self._state["tables"].get(table, {}).get("format") != "parquet":
+            raise ValueError(f"{table!r} is not a Parquet table that a job has written")
+        splits = {tuple(_PARTITION.findall(folder)) for folder in self.folders(table)}
+        rows, names = self.table(table), splits.pop() if len(splits) == 1 else ()
+        path = F.col("_metadata.file_path")
+        partitions = {name: F.regexp_extract(path, f".*/{name}=([^/]+)", 1) for name in names}
+        self.commit(replace(table, rows if names else rows.hint("rebalance"), **partitions))
+
     def unused_folders(self) -> list[str]:
         """Data folders that no table uses any more, for the storage owner to remove."""
         used = {folder for table in self._state["tables"] for folder in self.folders(table)}

@@ -71,11 +71,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     changes = [_change(dice, index) for index in dice.sample(range(1, 2000), 700)]
     events = [_event(dice, index) for index in dice.sample(range(1, 2000), 700)]
     staged = [_staged(dice) for _ in range(400)]
+    collects = [dict(_order(dice), order_type=dice.pick(20, 120)) for _ in range(25)]
     staged_key = itemgetter("tier", *INSTRUCTION_KEY)
     return {
         "devices": _devices(dice),
-        "workspace_status": [dice.batch(None) for _ in range(7)],
-        "work_orders": [_order(dice) for _ in range(500)],
+        "workspace_status": [dice.batch("B5", "B5", "B5", None) for _ in range(7)],
+        "work_orders": [*collects, *(_order(dice) for _ in range(500))],
         "products": [_product(dice, code) for code in _PRODUCTS[:-1]],
         "stores": [_store(dice, code) for code in _STORES[:-1]],
         "label_texts": [
@@ -131,7 +132,7 @@ def _store(dice: _Dice, code: str) -> dict:
 
 def _instruction(dice: _Dice) -> dict:
     return {
-        **dice.batch(),
+        **dice.batch("B5"),
         "shift_no": dice.pick(1, 1, 1, 10),
         "product_code": dice.choice(_PRODUCTS),
         "store_code": dice.choice(_STORES),

@@ -5,7 +5,7 @@ import pytest
 from packflow.plans import delivery
 from packflow.plans.collect import collect_txt_results
 from packflow.plans.cycle import run_exchange_cycle
-from packflow.plans.dispatch import dispatch_work_orders
+from packflow.plans.dispatch import dispatch_work_orders, order_missing_sends
 from packflow.plans.purge import collect_then_purge
 from packflow.plans.settle import (
     confirm_sent_instructions,
@@ -36,6 +36,19 @@ def test_each_pass_takes_one_task_per_priority_and_manual_ones_queue_last(plant)
     assert site.stored("work_orders", "order_id")[-1] == 7
 
 
+def test_stranded_instructions_get_one_send_order(plant):
+    devices = [{"device_id": name} for name in ("D1", "D2", "D3")]
+    site = plant(
+        devices=devices,
+        workspace_status=devices,
+        staged_instructions=[*devices, {"order_no": "OLD"}, {"shift_no": 2, "send_state": "ok"}],
+        work_orders=[{"order_type": 15, "device_id": "D2"}],
+    )
+    added = site.run(order_missing_sends)
+    assert values(added, "order_id", "device_id", "unsent_rows") == [(2, "D1", 1), (3, "D3", 1)]
+    assert site.run(order_missing_sends).isEmpty()
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -40,7 +40,9 @@ def test_short_instructions_outrank_the_others(spark, fleet_dir):
 def test_the_forecast_beats_repeating_last_week(spark, fleet_dir):
     found = forecast_product_demand(spark, fleet_dir)
     weeks = forecast_product_demand(spark, fleet_dir, predict_from=date(2024, 2, 19))
-    last_week = weeks.selectExpr("product_code", "process_date + 7 process_date", "actual_qty naive")
+    last_week = weeks.selectExpr(
+        "product_code", "process_date + 7 as process_date", "actual_qty as naive"
+    )
     compared = found.join(last_week, ["product_code", "process_date"], "left").fillna(0).toPandas()
     errors = [((compared.actual_qty - compared[c]) ** 2).sum() for c in ("forecast_qty", "naive")]
     assert len(compared) > 2000 and errors[0] <= 0.85 * errors[1]

@@ -4,7 +4,7 @@ import pytest
 
 from packflow.cli import jobs
 from packflow.definitions import sql_file
-from tests.support import checked_against_sql, selected
+from tests.support import assert_matches_sql, checked_against_sql, selected, write_tables
 
 DEFINED = {name: job for name, job in jobs().items() if sql_file(job).exists()}
 
@@ -30,3 +30,8 @@ def test_matches_on_fleet_tables(name, on_fleet_tables):
 @pytest.mark.parametrize("name", DEFINED)
 def test_matches_on_awkward_tables_with_every_group_heavy(name, on_awkward_tables):
     assert on_awkward_tables[name].result() > 0
+
+
+def test_the_rollup_has_a_grand_total_without_production(spark, tmp_path):
+    data_dir, job = write_tables(tmp_path), DEFINED["production_rollup"]
+    assert assert_matches_sql(job, job(spark, data_dir), data_dir) == 1

@@ -13,7 +13,7 @@ from packflow.session import shared_folder
 from packflow.sinks.jdbc import bulk_append
 from packflow.sinks.merge import merge_by_day
 from packflow.sources.tables import SchemaMismatchError
-from packflow.warehouse import ConcurrentCommitError, Warehouse, append, replace
+from packflow.warehouse import ConcurrentCommitError, Warehouse, append, day_of, replace
 from tests.support import NOON, files_under, values, write_tables
 
 
@@ -63,6 +63,17 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, plant):
     assert values(warehouse.table("totals")) == [(None, 3), (first, 1), (second, 6)]
 
 
+def test_compacting_keeps_the_rows_and_their_days(spark, plant):
+    warehouse = plant().warehouse
+    rows = spark.createDataFrame([(date(2024, 2, day),) for day in (1, 2)], "made date")
+    for _ in range(2):
+        warehouse.commit(append("by_day", rows, day=day_of("made")), append("plain", rows))
+    for table, folders in (("by_day", 2), ("plain", 1)):
+        warehouse.compact(table)
+        assert len(warehouse.folders(table)) == folders and warehouse.table(table).count() == 4
+    assert values(warehouse.table("by_day", "2024-02-02".__eq__), "made") == [date(2024, 2, 2)] * 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
