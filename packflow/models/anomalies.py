@@ -67,7 +67,10 @@ def detect_machine_anomalies(
 
 
 def _machine_days(warehouse: Warehouse) -> DataFrame:
-    """Per machine and day, the mean logarithm of pace and fill, and how many results show each."""
+    """Per machine and day, the logarithms of pace and fill, and how many results show each.
+
+    Each product contributes its median, so that one mis-weighed pack raises no alarm.
+    """
     fields = ("product_code", "pricing_mode", "actual_qty", "actual_weight", "seconds")
     packs, day = F.col("actual_qty"), [*MACHINE, "process_date"]
     # The clock starts with the first label, so a run of n packs spans n - 1 intervals.
@@ -82,7 +85,7 @@ def _machine_days(warehouse: Warehouse) -> DataFrame:
         .groupBy(*day, "product_code")
         .agg(
             F.count("*").alias("records"),
-            *(F.avg(value).alias(name) for name, value in measures.items()),
+            *(F.percentile_approx(value, 0.5).alias(name) for name, value in measures.items()),
             *(F.count(value).alias(f"{name}_results") for name, value in measures.items()),
         )
     )

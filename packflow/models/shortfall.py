@@ -16,8 +16,7 @@ from packflow.warehouse import Warehouse
 
 _STAGES = (
     [OVERALL],
-    [("size", "action_code")],
-    [("product_code",), ("shift_no",), ("weekday",)],
+    [("size", "action_code"), ("product_code",), ("shift_no",)],
     [tuple(DEVICE)],
 )
 _PRIOR = 4.0
@@ -29,12 +28,15 @@ def predict_instruction_shortfall(
     """The chance that each instruction from ``predict_from`` on falls short, and whether it did.
 
     The odds are learned from earlier days, by quantity, by whether the instruction was revised,
-    and by product, shift, weekday and device. Only batches that have reported results take part.
+    and by product, shift and device. Only batches that have reported results take part.
     """
     instructions = materialize(_outcomes(Warehouse.open(spark, data_dir)))
     known = F.col("process_date") < predict_from
-    loss = logistic_loss(F.col("is_short"))
-    model = GroupEffects.fit(instructions.where(known), _STAGES, loss, _PRIOR)
+    # A product run without a single result was lost in collection, and says nothing of packing.
+    run = [*BATCH, "process_date", "shift_no", "product_code"]
+    reported = instructions.where(known).dropna(subset="packed_qty").select(*run).distinct()
+    examples = materialize(instructions.join(reported, run, "left_semi"))
+    model = GroupEffects.fit(examples, _STAGES, logistic_loss(F.col("is_short")), _PRIOR)
     return model.score(instructions.where(~known)).select(
         *INSTRUCTION_KEY, "is_short", sigmoid(F.col("score")).alias("short_probability")
     )
@@ -46,18 +48,17 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
         .groupBy(*INSTRUCTION_KEY)
         .agg(total("actual_qty").alias("packed_qty"))
     )
-    changes = warehouse.table("instruction_changes")
-    reported = changes.join(packed.select(*BATCH).distinct(), BATCH, "left_semi")
     return (
-        latest_changes(reported, ["qty", "process_date"])
+        latest_changes(warehouse.table("instruction_changes"), ["qty", "process_date"])
         .where(f"action_code != {DELETE} and qty > 0 and process_date is not null")
         .join(packed, INSTRUCTION_KEY, "left")
+        .join(packed.select(*BATCH).distinct(), BATCH)
         .select(
             *INSTRUCTION_KEY,
             "process_date",
             "action_code",
             F.floor(F.log2("qty")).alias("size"),
-            F.weekday("process_date").alias("weekday"),
+            "packed_qty",
             (F.coalesce("packed_qty", F.lit(0)) < F.col("qty")).alias("is_short"),
         )
     )

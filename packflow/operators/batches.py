@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from packflow.domain.routing import END_BATCH, START_BATCH
 from packflow.domain.schemas import BATCH, DEVICE
+from packflow.operators.keyed import salted_join
 from packflow.operators.ordered import asof_join, following, scan_groups
 
 
 def batch_spans(orders: DataFrame) -> DataFrame:
     """Each started batch's first start, and its first end from then on, if any."""
-    named = orders.where(F.col("order_no").isNotNull())
-    starts = (
-        named.where(F.col("order_type") == START_BATCH)
-        .groupBy(*BATCH)
-        .agg(F.min("created_at").alias("opened_at"))
-    )
-    ends = named.where(F.col("order_type") == END_BATCH).select(*BATCH, "created_at")
-    in_time = F.when(F.col("created_at") >= F.col("opened_at"), F.col("created_at"))
-    spans = starts.join(ends, BATCH, "left").groupBy(*BATCH, "opened_at")
-    return spans.agg(F.min(in_time).alias("ended_at"))
+    kind, moment = F.col("order_type"), F.col("created_at")
+    bounds = orders.where(kind.isin(START_BATCH, END_BATCH)).select(*BATCH, kind, moment)
+    starts = bounds.where(kind == START_BATCH).groupBy(*BATCH).agg(F.min(moment).alias("opened_at"))
+    ending = F.when((kind == END_BATCH) & (moment >= F.col("opened_at")), moment)
+    spans = salted_join(bounds, starts, BATCH).groupBy(*BATCH, "opened_at")
+    return spans.agg(F.min(ending).alias("ended_at"))
 
 
 def close_intervals(orders: DataFrame) -> DataFrame:

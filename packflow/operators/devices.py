@@ -82,8 +82,6 @@ def apply_versioned(rows: DataFrame, transforms: Mapping[int, Transform]) -> Dat
     """Send each row through the transform for its ``device_version``, if there is one."""
     if unknown := set(transforms) - set(VERSIONS):
         raise ValueError(f"no device can have the versions {sorted(unknown)}")
-    if not transforms:
-        return rows
     version = F.col("device_version")
     untouched = rows.where(version.isNull() | ~version.isin(*transforms))
     changed = [rows.where(version == key).transform(step) for key, step in transforms.items()]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packflow.domain.schemas import CHANGE_ORDER, DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
+from packflow.domain.schemas import BATCH, CHANGE_ORDER, DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
 from packflow.operators.keyed import last_per_key, update_rows
 
 DEVICE_TIER, DOWNSTREAM_TIER = "device", "downstream"
@@ -25,6 +25,15 @@ def current_instructions(changes: DataFrame, values: list[str] = INSTRUCTION_VAL
     return latest_changes(changes, values).where(F.col("action_code") != DELETE).drop("action_code")
 
 
+def of_batches(instructions: DataFrame, batches: DataFrame) -> DataFrame:
+    """Keep the instructions of some batches. Apply it after choosing each key's last change.
+
+    Spark moves this filter ahead of that aggregate if the batches are few enough to broadcast.
+    Filtering first regardless would leave a hot batch to be aggregated by a single task.
+    """
+    return instructions.join(batches.select(*BATCH), BATCH, "left_semi")
+
+
 def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
     """The whole staging table after applying one change per key to one of its tiers.
 

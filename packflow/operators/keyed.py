@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SALTS = 8
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that sorts first for each key.
@@ -44,6 +46,19 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*others, emitted)
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join one row per key to many, spreading each key's rows over several tasks.
+
+    Spark splits a hot join key by itself, but not if an aggregate on the same key follows and
+    relies on the join's partitioning. Use this there.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def update_rows(
     rows: DataFrame, eligible: Column, updates: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

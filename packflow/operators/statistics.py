@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packflow.operators.keyed import union_all
+from packflow.operators.keyed import salted_join, union_all
 from packflow.operators.ordered import heavy_groups, running_total, scan_groups
 from packflow.session import materialize, scratch_table
 
@@ -20,7 +20,7 @@ def exact_median(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     totals = histogram.groupBy(*keys).agg(F.sum("count").alias("size"))
     ranked = scan_groups(histogram, keys, ["value"], reached=running_total(F.col("count")))
     middle = "2 * reached >= size and 2 * (reached - count) <= size"
-    central = ranked.join(totals, list(keys)).where(middle)
+    central = salted_join(ranked, totals, keys).where(middle)
     return central.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
@@ -54,7 +54,7 @@ def _clip_in_task(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
 def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:
     records, passes = counts.sum(), 0
     while True:
-        mean = np.average(values, weights=counts)
+        mean = values[0] + np.average(values - values[0], weights=counts)
         deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
         kept = np.abs(values - mean) <= sigmas * deviation + _SLACK
         if kept.all():
@@ -91,7 +91,7 @@ def _moments_within_bounds(histogram: DataFrame, bounds: DataFrame, key: str) ->
     shift = F.sum(offset * count) / F.sum(count)
     variance = F.sum(offset * offset * count) / F.sum(count) - shift * shift
     spread = F.when(F.min(value) < F.max(value), F.sqrt(F.greatest(variance, F.lit(0.0))))
-    kept = histogram.join(bounds, key).where(value.between(F.col("low"), F.col("high")))
+    kept = salted_join(histogram, bounds, [key]).where(value.between(F.col("low"), F.col("high")))
     return kept.groupBy(key, "records").agg(
         F.sum(count).alias("kept_records"),
         F.min(value).alias("low"),

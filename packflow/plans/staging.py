@@ -22,6 +22,7 @@ from packflow.operators.instructions import (
     in_tier,
     latest_changes,
     merge_tier,
+    of_batches,
 )
 from packflow.operators.keyed import union_all
 from packflow.operators.ordered import following, previous, running_total, scan_groups
@@ -58,8 +59,9 @@ def stage_for_devices(
     batches = scratch_table(with_device(_batches(orders), warehouse.table("devices")))
     family = F.col("device_family")
     accepted = batches.where(F.col("usable") & (family != "smd")).select(*BATCH, "device_version")
-    changes = warehouse.table("instruction_changes").join(accepted, BATCH)
-    latest = latest_changes(apply_versioned(changes, by_version or {}))
+    latest = of_batches(latest_changes(warehouse.table("instruction_changes")), accepted)
+    if by_version:
+        latest = apply_versioned(latest.join(accepted, BATCH), by_version)
     reason = (
         F.when(family.isNull(), "unknown_device")
         .when(family.isin(*routing.FAMILIES), "bad_version")
@@ -86,13 +88,13 @@ def forward_downstream(
     """
     check_scope(area, device_id)
     warehouse, scope = Warehouse.open(spark, data_dir), in_scope(area, device_id)
-    batches = _batches(unfinished(warehouse.table("work_orders")).where(scope))
+    batches = scratch_table(_batches(unfinished(warehouse.table("work_orders")).where(scope)))
     changes = warehouse.table("instruction_changes").where(scope)
-    latest = materialize(latest_changes(changes.join(batches, BATCH, "left_semi")))
+    latest = materialize(of_batches(latest_changes(changes), batches))
     warehouse.commit(replace(STAGED, merge_tier(warehouse.table(STAGED), DEVICE_TIER, latest)))
 
     staged = warehouse.table(STAGED)
-    carried = staged.where(in_tier()).join(batches, BATCH, "left_semi")
+    carried = of_batches(staged.where(in_tier()), batches)
     deletes = latest.where(F.col("action_code") == DELETE)
     onward = union_all([carried.withColumn("action_code", F.lit(CHANGE)), deletes])
     stored = warehouse.commit(replace(STAGED, merge_tier(staged, DOWNSTREAM_TIER, onward)))[STAGED]

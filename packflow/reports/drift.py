@@ -19,11 +19,11 @@ from packflow.domain.schemas import (
 from packflow.functions.records import price_from_slots
 from packflow.functions.text import field_at, lookup, number, split_fields
 from packflow.operators.files import received, tagged_records
-from packflow.operators.instructions import current_instructions, in_tier
+from packflow.operators.instructions import current_instructions, in_tier, of_batches
 from packflow.operators.keyed import last_per_key, snapshot_diff
 from packflow.operators.ordered import previous, scan_groups
 from packflow.operators.sent_records import csv_master_records, fold_master_records
-from packflow.session import materialize
+from packflow.session import scratch_table
 from packflow.sources.production import txt_results
 from packflow.warehouse import Warehouse
 
@@ -100,7 +100,7 @@ def diff_host_against_device(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="order_no")
         .select(*BATCH, *FILE_ORDER, "file_text")
     )
-    newest = materialize(last_per_key(read_backs, DEVICE, FILE_ORDER))
+    newest = scratch_table(last_per_key(read_backs, DEVICE, FILE_ORDER))
     codes, numbers = ("product_code", "store_code"), ("shift_no", "qty", "unit_price")
     records = (
         tagged_records(newest, layouts.TXT_RECORD_TAG)
@@ -115,8 +115,8 @@ def diff_host_against_device(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     values = ["qty", "unit_price"]
     on_device = last_per_key(records, INSTRUCTION_KEY, ["line_no"])
-    changes = warehouse.table("instruction_changes").join(newest, BATCH, "left_semi")
-    on_host = current_instructions(changes, values).select(*INSTRUCTION_KEY, *values)
+    current = current_instructions(warehouse.table("instruction_changes"), values)
+    on_host = of_batches(current, newest).select(*INSTRUCTION_KEY, *values)
     return snapshot_diff(on_host, on_device, INSTRUCTION_KEY).select(
         *INSTRUCTION_KEY,
         F.col("old.qty").alias("host_qty"),

@@ -9,6 +9,7 @@ from packflow.domain import period
 from packflow.domain.schemas import DEVICE
 from packflow.functions import clock
 from packflow.operators.components import connected_components
+from packflow.operators.keyed import salted_join
 from packflow.operators.transfers import REPLY_SECONDS, match_replies
 from packflow.session import materialize
 from packflow.warehouse import Warehouse
@@ -43,9 +44,9 @@ def silent_devices(
         F.max(F.when(is_call, moment)).alias("last_called_at"),
         F.max(F.when(is_sign, moment)).alias("last_heard_at"),
     )
+    calls = events.where(is_call).select(*DEVICE, "event_id", "event_at")
     unanswered = (
-        events.where(is_call)
-        .join(contact, DEVICE)
+        salted_join(calls, contact, DEVICE)
         .where(heard_at.isNull() | (moment > heard_at))
         .groupBy(*DEVICE)
         .agg(F.count_distinct("event_id").alias("unanswered_calls"))

@@ -17,6 +17,8 @@ _SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job compiles more than the hundred classes that Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

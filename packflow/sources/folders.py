@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -25,17 +24,19 @@ _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The relative ``path`` and ``byte_count`` of every file under ``root``.
 
-    Only the top level is listed here. The folders two levels down, which are the devices', are
-    spread over the cluster and walked there.
+    The first two levels, which are the areas and their devices, each spread the walk further over
+    the cluster.
     """
-    filesystem, base = storage.resolve(root)
-    if not storage.exists(filesystem, base):
-        raise FileNotFoundError(root)
-    entries = spark.createDataFrame(pa.table(_entries(filesystem, base, "", recursive=False)))
-    for recursive in (False, True):
+    if not storage.exists(*storage.resolve(root)):
+        raise FileNotFoundError(f"the folder {root} does not exist")
+
+    def expanded(entries: DataFrame, recursive: bool = False) -> DataFrame:
         walk = partial(_expand_folders, root=storage.absolute(root), recursive=recursive)
-        entries = _spread(entries, "path").mapInArrow(walk, entries.schema)
-    return entries.where(F.col("byte_count").isNotNull())
+        return entries.mapInArrow(walk, "path string, byte_count bigint")
+
+    top = spark.range(0, 1, numPartitions=1).selectExpr("'' as path", "bigint(null) as byte_count")
+    devices = expanded(_spread(expanded(top), "path"))
+    return expanded(_spread(devices, "path"), recursive=True).dropna(subset="byte_count")
 
 
 def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
@@ -85,21 +86,17 @@ def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def _entries(filesystem: FileSystem, base: str, folder: str, recursive: bool) -> pa.RecordBatch:
-    """What a folder holds. Folders have no ``byte_count``."""
-    found = storage.children(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
-    paths = [entry.path.removeprefix(f"{base}/") for entry in found]
-    return pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
-
-
 def _expand_folders(
     batches: Iterator[pa.RecordBatch], root: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without a ``byte_count``, with what it holds."""
     filesystem, base = storage.resolve(root)
     for batch in batches:
-        yield batch.filter(batch["byte_count"].is_valid())
+        yield batch.filter(batch["byte_count"].is_valid()).cast(_ENTRY)
         for folder in batch["path"].filter(batch["byte_count"].is_null()).to_pylist():
-            yield _entries(filesystem, base, folder, recursive)
+            found = storage.children(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
+            paths = [entry.path.removeprefix(f"{base}/") for entry in found]
+            yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
 def _read_splits(splits: DataFrame, root: str, code_page: str) -> DataFrame:
