@@ -18,6 +18,8 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from packflow.domain import period
+from packflow.domain.schemas import TABLES
+from packflow.plans.imports import import_table
 from packflow.session import build_session
 from packflow.warehouse import Warehouse
 
@@ -48,14 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="packflow", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    init = commands.add_parser("init", help="Start a warehouse.")
-    init.add_argument("data_dir")
-    init.add_argument("--seed-dir", help="a folder of input tables, which are read in place")
-    unused = commands.add_parser("unused_folders", help="List data folders that can be removed.")
-    unused.add_argument("data_dir")
-    compact = commands.add_parser("compact", help="Rewrite a table into few files.")
-    compact.add_argument("data_dir")
-    compact.add_argument("table")
+    _add_warehouse_commands(commands)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         summary = description.partition("\n")[0]
@@ -81,19 +76,40 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.exit(2, f"packflow {command}: {error}\n")
 
 
+def _add_warehouse_commands(commands) -> None:
+    def add(name: str, summary: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("data_dir", help="the warehouse")
+        return command
+
+    init = add("init", "Start a warehouse.")
+    init.add_argument("--seed-dir", help="a folder of input tables, which are read in place")
+    imports = add("import_table", "Take in the host's new rows, or its new masters.")
+    imports.add_argument("source", help="a folder of Parquet tables, or a JDBC URL")
+    imports.add_argument("table", choices=TABLES)
+    add("compact", "Rewrite a table into few files.").add_argument("table")
+    add("unused_folders", "List the data folders that can be removed.")
+
+
 def _run(
     spark: SparkSession, command: str, data_dir: str, output: str | None = None, **options
 ) -> None:
-    if command == "init":
+    if job := jobs().get(command):
+        result = job(spark, data_dir, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=40)
+    elif command == "init":
         Warehouse.create(spark, data_dir, **options)
-    elif command == "unused_folders":
-        print(*Warehouse.open(spark, data_dir).unused_folders(), sep="\n")
+    elif not Warehouse.exists(data_dir):
+        raise FileNotFoundError(f"{data_dir} is not a warehouse")
+    elif command == "import_table":
+        import_table(Warehouse.open(spark, data_dir), **options)
     elif command == "compact":
         Warehouse.open(spark, data_dir).compact(**options)
-    elif output:
-        jobs()[command](spark, data_dir, **options).write.parquet(output)
     else:
-        jobs()[command](spark, data_dir, **options).show(truncate=40)
+        print(*Warehouse.open(spark, data_dir).unused_folders(), sep="\n")
 
 
 def _is_job(member: object, module: str) -> bool:

@@ -94,10 +94,8 @@ def _outcomes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     earlier = earlier.agg(F.count("*").alias("earlier_files"))
     progress = F.when(F.col("earlier_files") > 0, "awaiting_answer").otherwise("issued")
     outcome = F.col("outcome")
-    never_answered = F.col("order_type").isin(*routing.CLEAR_TYPES) & F.col("device_family").isin(
-        *routing.TEXT_FAMILIES
-    )
-    done = (outcome == "no_file") | ((outcome == "issued") & never_answered)
+    is_marker = F.col("order_type").isin(*routing.CLEAR_TYPES) & (F.col("device_family") != "csv")
+    done = (outcome == "no_file") | ((outcome == "issued") & is_marker)
     status = (
         F.when(outcome == "bad_device", F.col("order_status"))
         .when(done, routing.DONE)
@@ -113,11 +111,16 @@ def _outcomes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
 
 
 def _queued_files(warehouse: Warehouse, issued: DataFrame) -> DataFrame:
-    """The files of the issued orders, each at the first step that its order type takes."""
+    """The files of the issued orders, with one step for all tasks of a device and type.
+
+    A send takes the last step of its tasks and anything else the first, so that sharing a file
+    never moves data ahead of a clear that would wipe it.
+    """
+    is_send = F.col("order_type").isin(*routing.SEND_TYPES)
     steps = (
         queue_tasks(issued, warehouse.table("workspace_status"))
         .groupBy(*DEVICE, "order_type")
-        .agg(F.min("step_no").alias("step_no"))
+        .agg(F.when(is_send, F.max("step_no")).otherwise(F.min("step_no")).alias("step_no"))
     )
     is_purge = F.col("file_name").isin(routing.TXT_PURGE_FILE, routing.CSV_PURGE_FILE)
     waits_for_pull = is_purge & (F.col("device_family") != "smd")
@@ -125,7 +128,8 @@ def _queued_files(warehouse: Warehouse, issued: DataFrame) -> DataFrame:
 
 
 def _data_files(warehouse: Warehouse, routed: DataFrame) -> tuple[Export, DataFrame]:
-    # The routes bound this to a few dozen rows. Formats that nobody ordered need no plan.
+    """Plan only the formats that were ordered; without any, one of them gives the empty result."""
+    # The routes bound this to a few dozen rows.
     ordered = {tuple(row) for row in routed.select("order_type", "file_name").distinct().collect()}
     formats = [fmt for fmt in exports.ALL_FORMATS if fmt.routes & ordered]
     export = Export(warehouse, routed, formats or [exports.TXT_LABELS])

@@ -13,6 +13,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import filterfalse
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +130,8 @@ class Warehouse:
 
     def folders(self, table: str) -> list[str]:
         """The locations that make up the table."""
-        return self._state["tables"][table]["folders"] if self.has(table) else []
+        entry = self._state["tables"].get(table, {})
+        return [*entry.get("seeds", []), *map(self.path, entry.get("folders", []))]
 
     def table(self, name: str, days: DayFilter | None = None) -> DataFrame:
         """Read a table, skipping the folders of days that ``days`` turns down."""
@@ -139,25 +142,27 @@ class Warehouse:
         folders = [f for f in self.folders(name) if days is None or _may_hold(f, days)]
         return self._read(folders, schema, stored.get("format", "parquet"))
 
-    def mark(self, name: str):
+    def mark(self, name: str) -> Any:
         """A progress note stored by an earlier commit, or ``None``."""
         return self._state["marks"].get(name)
 
-    def commit(self, *writes: Write, **marks) -> dict[str, DataFrame]:
+    def commit(self, *writes: Write, **marks: Any) -> dict[str, DataFrame]:
         """Apply all writes and marks, or none. Returns the rows just stored, by table."""
         stored = concurrently(self.spark, *(partial(self._store, write) for write in writes))
         tables, written = dict(self._state["tables"]), {}
         for write, added in zip(writes, stored):
-            entry = dict(tables.get(write.table, {"folders": []}))
-            dropped = set(filter(write.supersedes, self.folders(write.table)))
-            entry["folders"] = [f for f in entry["folders"] if f not in dropped] + added
+            entry = dict(tables.get(write.table, {}))
+            for kind in ("seeds", "folders"):
+                entry[kind] = list(filterfalse(write.supersedes, entry.get(kind, [])))
+            entry["folders"] += added
             if write.rows is not None:
                 schema = write.rows.drop(*write.partitions).schema.toNullable().toDDL()
                 entry.update(schema=schema, format=write.file_format)
-                written[write.table] = self._read(added, schema, write.file_format)
+                locations = [self.path(folder) for folder in added]
+                written[write.table] = self._read(locations, schema, write.file_format)
             tables[write.table] = entry
         self._record({"tables": tables, "marks": {**self._state["marks"], **marks}})
-        logger.info("commit %d in %s: %s", self.version, self.root, ", ".join(written))
+        logger.info("commit %d in %s wrote %s", self.version, self.root, list(written))
         return written
 
     def compact(self, table: str) -> None:
@@ -171,9 +176,9 @@ class Warehouse:
         self.commit(replace(table, rows if names else rows.hint("rebalance"), **partitions))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no table uses any more, for the storage owner to remove."""
+        """Data folders that no table uses any more, safe to remove while no job is running."""
         used = {folder for table in self._state["tables"] for folder in self.folders(table)}
-        return sorted(set(self._data_folders(self.path("tables"))) - used)
+        return sorted(set(map(self.path, self._data_folders("tables"))) - used)
 
     def _read(self, folders: list[str], schema: str, file_format: str) -> DataFrame:
         if not folders:
@@ -184,20 +189,21 @@ class Warehouse:
         rows = write.rows
         if rows is None:
             return []
-        folder = self.path(f"tables/{write.table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}")
+        folder = f"tables/{write.table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = rows.withColumns(dict(write.partitions))
         if write.partitions and write.file_format == "parquet":
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)
-        rows.write.format(write.file_format).partitionBy(*write.partitions).save(folder)
+        rows.write.format(write.file_format).partitionBy(*write.partitions).save(self.path(folder))
         return self._data_folders(folder)
 
-    @staticmethod
-    def _data_folders(folder: str) -> list[str]:
-        filesystem, path = storage.resolve(folder)
-        entries = storage.children(filesystem, path, recursive=True)
-        parents = {posixpath.dirname(e.path) for e in entries if e.base_name.startswith("part-")}
-        return sorted(folder + parent.removeprefix(path) for parent in parents)
+    def _data_folders(self, folder: str) -> list[str]:
+        """The folders with finished data files under a folder, all relative to the root."""
+        filesystem, root = storage.resolve(self.root)
+        entries = storage.children(filesystem, f"{root}/{folder}", recursive=True)
+        paths = (entry.path.removeprefix(f"{root}/") for entry in entries)
+        finished = (path for path in paths if "/part-" in path and "/_temporary/" not in path)
+        return sorted(set(map(posixpath.dirname, finished)))
 
     def _record(self, state: dict) -> None:
         filesystem, target = storage.resolve(_commit_file(self.root, self.version + 1))
@@ -226,7 +232,7 @@ def _seeded_state(seed_dir: str | None) -> dict:
     if seed_dir is not None:
         found = {entry.base_name for entry in storage.children(*storage.resolve(seed_dir))}
         tables = {
-            name: {"folders": [f"{storage.absolute(seed_dir)}/{name}.parquet"]}
+            name: {"seeds": [f"{storage.absolute(seed_dir)}/{name}.parquet"]}
             for name in TABLES
             if f"{name}.parquet" in found
         }

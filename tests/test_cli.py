@@ -25,6 +25,17 @@ def test_a_warehouse_is_started_and_used(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/closed"), "orders_closed") == [1]
 
 
+def test_an_import_adds_new_orders_and_keeps_settled_ones(spark, plant, tmp_path):
+    site = plant(work_orders=[{"order_type": 21, "order_status": 2}], products=[{"unit_price": 1}])
+    host = write_tables(
+        tmp_path / "host", work_orders=[{"order_type": 21}] * 2, products=[{"unit_price": 2}]
+    )
+    for table in ("work_orders", "work_orders", "products"):
+        main(["import_table", str(site.root), host, table], spark)
+    assert site.stored("work_orders", "order_id", "order_status") == [(1, 2), (2, 1)]
+    assert site.stored("products", "unit_price") == [2]
+
+
 def test_bad_arguments_end_with_a_message(spark, capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["run_exchange_cycle", "anywhere", "--manual-type", "15"], spark)

@@ -4,12 +4,14 @@ from datetime import datetime
 from hashlib import sha256
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from packflow.functions.paths import landing_path
 from packflow.plans.archive import archive_exchange_files, ingest_landed_files, publish_latest_files
 from packflow.reports.files import list_exchange_files, read_sent_instructions
-from packflow.sinks.files import publish_files
+from packflow.session import materialize
+from packflow.sinks.files import Spool, publish_files, release_files, spool_files
 from packflow.sources.folders import list_files, read_lines
 from tests.support import NOON, after, files_under, sent_file, values
 
@@ -27,6 +29,22 @@ def test_parts_become_exactly_the_named_files(spark, tmp_path):
     ]
 
 
+def test_a_failed_task_attempt_publishes_nothing_of_its_own(spark, tmp_path):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    spool = Spool(str(tmp_path))
+    parts = spark.createDataFrame([(name, 0, name) for name in "abc"], PARTS)
+    spooled = spool_files(parts, ["path"], spool.folder)
+    files = materialize(spooled.mapInArrow(fail_the_first_attempt, spooled.schema))
+    assert len(files_under(tmp_path)) == 6
+    release_files(files, spool.folder, str(tmp_path))
+    spool.remove()
+    assert files_under(tmp_path) == {"a": b"a", "b": b"b", "c": b"c"}
+
+
 def test_a_path_outside_the_target_fails_and_leaves_nothing(spark, tmp_path):
     with pytest.raises(PythonException, match="lies outside"):
         publish_files(spark.createDataFrame([("../x", 0, "")], PARTS), str(tmp_path / "target"))

@@ -1,5 +1,6 @@
 """Commits, day partitions, table sources and scratch space."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -38,6 +39,16 @@ def test_an_overtaken_job_fails_and_readers_keep_their_view(spark, plant):
         early.commit(append("numbers", spark.range(3)))
 
 
+def test_a_warehouse_means_the_same_under_any_name(spark, plant, tmp_path):
+    site = plant()
+    site.warehouse.commit(replace("numbers", spark.range(2)))
+    copy = shutil.copytree(site.root, tmp_path / "copy")
+    for root in (site.root.as_uri(), str(copy)):
+        warehouse = Warehouse.open(spark, root)
+        assert warehouse.folders("numbers")[0].startswith(root)
+        assert warehouse.table("numbers").count() == 2 and warehouse.unused_folders() == []
+
+
 def test_a_plain_folder_is_never_written_to(spark, tmp_path):
     data_dir = write_tables(tmp_path, work_orders=[{"order_type": 15}])
     before, trial = files_under(tmp_path), Warehouse.open(spark, data_dir)
