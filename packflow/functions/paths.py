@@ -4,15 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from packflow.functions.clock import compact_time
+from packflow.functions.text import lookup
 
-SENT_FOLDER, RECEIVED_FOLDER = "SendDataBackup", "RcvDataBackup"
+BACKUP_FOLDERS = {"sent": "SendDataBackup", "received": "RcvDataBackup"}
 TEMPORARY_SUFFIX = ".tmp"
 
 _EMPTY = "@"
+_ORDINARY = r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
 # area/device/folder/yyyyMMddHHmmss[.ffffff][~file_id~order_id~order_no~]name
 _LANDED = (
-    rf"\A([^/]+)/([^/]+)/({SENT_FOLDER}|{RECEIVED_FOLDER})/([0-9]{{14}}(?:\.[0-9]{{1,6}})?)"
+    r"\A([^/]+)/([^/]+)/([^/]+)/([0-9]{14}(?:\.[0-9]{1,6})?)"
     r"(?:~(-?[0-9]+)~(-?[0-9]*)~([^~/]*)~)?([^/]+)\z"
 )
 
@@ -26,7 +28,7 @@ def escape(value: Column | str) -> Column:
     encoded = F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))
     for pattern, code in ((r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F"), (r"\A\z", _EMPTY)):
         encoded = F.regexp_replace(encoded, pattern, code)
-    return encoded
+    return F.coalesce(F.when(~F.rlike(value, F.lit(_ORDINARY)), encoded), value)
 
 
 def unescape(segment: Column) -> Column:
@@ -53,7 +55,8 @@ def outbox_path() -> Column:
 def archive_path() -> Column:
     """The name of a file's backup, which starts with the time at which it was saved."""
     name = F.concat(compact_time(F.col("saved_at")), "file_name")
-    return F.concat_ws("/", "area", "device_id", _direction_folder(), name)
+    folder = F.coalesce(lookup("direction", BACKUP_FOLDERS), F.lit(BACKUP_FOLDERS["received"]))
+    return F.concat_ws("/", "area", "device_id", folder, name)
 
 
 def landing_path() -> Column:
@@ -66,8 +69,9 @@ def landing_path() -> Column:
         escape("order_no"),
         escape("file_name"),
     )
-    folder = [escape("area"), escape("device_id"), _direction_folder()]
-    return F.concat_ws("/", *folder, F.array_join(name, "~", ""))
+    folder = escape(F.coalesce(lookup("direction", BACKUP_FOLDERS), "direction"))
+    device = [escape("area"), escape("device_id")]
+    return F.concat_ws("/", *device, folder, F.array_join(name, "~", ""))
 
 
 def landed_file(path: str = "path") -> dict[str, Column]:
@@ -79,6 +83,7 @@ def landed_file(path: str = "path") -> dict[str, Column]:
     def piece(index: int) -> Column:
         return F.regexp_extract(path, _LANDED, index)
 
+    directions = {folder: direction for direction, folder in BACKUP_FOLDERS.items()}
     stamp = F.regexp_replace(piece(4), r"\A(....)(..)(..)(..)(..)(..)", "$1-$2-$3 $4:$5:$6")
     return {
         "file_id": F.coalesce(piece(5).try_cast("bigint"), F.xxhash64(path)),
@@ -86,11 +91,7 @@ def landed_file(path: str = "path") -> dict[str, Column]:
         "device_id": unescape(piece(2)),
         "order_id": piece(6).try_cast("bigint"),
         "order_no": F.when(piece(7) != "", unescape(piece(7))),
-        "direction": F.when(piece(3) == SENT_FOLDER, "sent").otherwise("received"),
+        "direction": F.coalesce(lookup(piece(3), directions), unescape(piece(3))),
         "file_name": unescape(piece(8)),
         "saved_at": stamp.try_cast("timestamp_ntz"),
     }
-
-
-def _direction_folder() -> Column:
-    return F.when(F.col("direction") == "sent", SENT_FOLDER).otherwise(RECEIVED_FOLDER)

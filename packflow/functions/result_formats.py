@@ -1,7 +1,9 @@
 """How the lines of the two result formats are checked and cut into fields.
 
-Checks read the column ``raw_line``; fields are cut from ``record_text``, the part of a line that
-identifies a result.
+Both offer the same expressions. On the column ``raw_line``, ``is_data`` tells records from headers,
+``measure`` gives a line's size, ``fault`` says why it is malformed, and ``record`` keeps the part
+that identifies a result. On that part, as ``record_text``, ``field`` and ``cells`` cut the fields.
+``read_whole`` says that a file arrives as one value, and therefore always fits in a task.
 """
 
 from collections.abc import Mapping
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from packflow.domain import layouts
 from packflow.domain.layouts import Field
+from packflow.domain.routing import CSV_RESULT_FILE, TXT_RESULT_FILE
 from packflow.functions.text import field_at, long_date, short_date, split_fields
 
 
@@ -22,6 +25,7 @@ class FixedWidthFormat:
 
     layout: tuple[Field, ...]
     name = "txt"
+    file_name = TXT_RESULT_FILE
     read_whole = False
 
     @property
@@ -82,6 +86,7 @@ class CsvFormat:
     width: int = layouts.CSV_RESULT_WIDTH
     keep_empty_lines: bool = False
     name = "csv"
+    file_name = CSV_RESULT_FILE
     read_whole = True
 
     def is_data(self) -> Column:

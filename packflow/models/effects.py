@@ -16,8 +16,6 @@ from packflow.session import scratch_table
 Feature = tuple[str, ...]
 Loss = Callable[[Column], tuple[Column, Column]]
 
-OVERALL: Feature = ()
-
 _EXACT = "decimal(18, 6)"
 
 
@@ -43,8 +41,9 @@ def sigmoid(score: Column) -> Column:
 
 @dataclass(frozen=True)
 class GroupEffects:
-    """Fitted stages: their features, and a table with the ``effect`` of each ``group``."""
+    """An intercept, and for each stage its features and the ``effect`` of each ``group``."""
 
+    intercept: float = 0.0
     stages: tuple[tuple[Sequence[Feature], DataFrame], ...] = ()
 
     @classmethod
@@ -56,19 +55,19 @@ class GroupEffects:
         ``prior`` is the weight of evidence that an effect is zero, which steadies small groups.
         ``rows`` are read once per stage, so they should be materialised.
         """
-        model = cls()
+        slope, curvature = (F.sum(term.cast(_EXACT)) for term in loss(F.col("score")))
+        step = slope.cast("double") / (curvature.cast("double") + prior)
+        model = cls(intercept=cls().score(rows).agg(step).first()[0] or 0.0)
         for features in stages:
-            slope, curvature = (F.sum(term.cast(_EXACT)) for term in loss(F.col("score")))
-            step = slope.cast("double") / (curvature.cast("double") + prior)
             groups = F.explode(F.array(*map(_group, features)))
             scored = model.score(rows).withColumn("group", groups)
             effects = scratch_table(scored.groupBy("group").agg(step.alias("effect")))
-            model = cls((*model.stages, (features, effects)))
+            model = cls(model.intercept, (*model.stages, (features, effects)))
         return model
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the sum of each row's effects. A group never seen adds nothing."""
-        rows = rows.withColumn("score", F.lit(0.0))
+        rows = rows.withColumn("score", F.lit(self.intercept))
         added = F.col("score") + F.coalesce("effect", F.lit(0.0))
         for features, effects in self.stages:
             for feature in features:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packflow.domain import period
 from packflow.domain.schemas import MACHINE
-from packflow.models.effects import OVERALL, GroupEffects, squared_loss
+from packflow.models.effects import GroupEffects, squared_loss
 from packflow.session import materialize
 from packflow.sources.production import txt_results
 from packflow.warehouse import Warehouse
@@ -16,7 +16,6 @@ from packflow.warehouse import Warehouse
 _TELLING_PACKS = 10
 _HALF_TICK = 0.5
 _STAGES = (
-    [OVERALL],
     [("pricing_mode", "size")],
     [("product_code",)],
     [tuple(MACHINE)],

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from packflow.domain import period
 from packflow.domain.schemas import BATCH, DELETE, DEVICE, INSTRUCTION_KEY
 from packflow.functions.measures import total
-from packflow.models.effects import OVERALL, GroupEffects, logistic_loss, sigmoid
+from packflow.models.effects import GroupEffects, logistic_loss, sigmoid
 from packflow.operators.instructions import latest_changes
 from packflow.session import materialize
 from packflow.sources.production import txt_results
 from packflow.warehouse import Warehouse
 
 _STAGES = (
-    [OVERALL],
     [("size", "action_code"), ("product_code",), ("shift_no",)],
     [tuple(DEVICE)],
 )

@@ -157,8 +157,7 @@ def ordered_instructions(
     A send takes its batch's new and rejected rows, and a clear all that its device may hold.
     ``left_out`` says why a row cannot be sent; text devices need no store master.
     """
-    state, sending = F.col("send_state"), F.col("action") == CHANGE
-    due = F.when(sending, is_unsent()).otherwise(state.isin("ok", "sent"))
+    unsent, held = data.staged.where(is_unsent()), data.staged.where("send_state in ('ok', 'sent')")
     products = data.products.select("product_code", "unit_cost", "pricing_mode", "shelf_days")
     stores = data.stores.select("store_code", "store_seq")
     needs_store = F.col("file_name") == routing.CSV_INSTRUCTION_FILE
@@ -166,11 +165,10 @@ def ordered_instructions(
         needs_store & F.col("known_store").isNull(), "unknown_store"
     )
     return (
-        _staged_for(routed, data, formats)
-        .where(due)
+        _staged_for(routed, formats, to_send=unsent, to_clear=held)
         .join(products.withColumn("known_product", F.lit(True)), "product_code", "left")
         .join(stores.withColumn("known_store", F.lit(True)), "store_code", "left")
-        .withColumn("left_out", F.when(sending, reason))
+        .withColumn("left_out", F.when(F.col("action") == CHANGE, reason))
     )
 
 
@@ -194,7 +192,8 @@ def master_records(
     wanted = []
     if named:
         code = F.coalesce(*(F.expr(f"if({_is_of([fmt])}, {fmt.code}, null)") for fmt in named))
-        wanted.append(_staged_for(routed, data, named).withColumn("code", code))
+        staged = _staged_for(routed, named, to_send=data.staged, to_clear=data.staged)
+        wanted.append(staged.withColumn("code", code))
     if whole:
         wanted.append(_orders_for(routed, whole).withColumn("code", F.lit("")))
     codes = union_all(rows.select(*DEVICE_FILE, "action", "code") for rows in wanted)
@@ -238,13 +237,15 @@ def _orders_for(routed: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame
     return routed.withColumn("action", action()).where(_is_of(formats))
 
 
-def _staged_for(routed: DataFrame, data: Datasets, formats: Sequence[RecordFormat]) -> DataFrame:
+def _staged_for(
+    routed: DataFrame, formats: Sequence[RecordFormat], to_send: DataFrame, to_clear: DataFrame
+) -> DataFrame:
     """Each staged row, once for every file that is ordered for its batch or clears its device."""
     matched = []
-    for wanted_action, scope in ((CHANGE, BATCH), (DELETE, DEVICE)):
+    for staged, wanted_action, scope in ((to_send, CHANGE, BATCH), (to_clear, DELETE, DEVICE)):
         if chosen := [fmt for fmt in formats if fmt.action == wanted_action]:
             orders = _orders_for(routed, chosen).select(*scope, "file_name", "action").distinct()
-            matched.append(data.staged.join(orders, scope))
+            matched.append(staged.join(orders, scope))
     return union_all(matched)
 
 

@@ -115,10 +115,14 @@ def scan_groups(
 ) -> DataFrame:
     """Add one column per scan, going through each group in ascending order with nulls last.
 
-    A scan may use the columns of the scans named before it. If ``rows`` are costly to compute,
-    pass as ``weigh`` a cheaper table with some of the keys as its columns and at least as many
-    rows for each of their values; ``rows`` are then weighed only if that finds a heavy group.
+    Without keys, all rows are one group. A scan may use the columns of the scans named before it.
+
+    If ``rows`` are costly to compute, pass as ``weigh`` a cheaper table with some of the keys as
+    its columns and at least as many rows for each of their values. The ``rows`` themselves are
+    then weighed only if that table has a heavy group.
     """
+    if not keys:
+        return _scan_sliced(rows, keys, order, scans)
     if weigh is not None:
         if heavy_groups(weigh, weigh.columns) is None:
             return _scan_whole(rows, keys, order, scans)
@@ -177,7 +181,8 @@ def _scan_sliced(
     rows = (
         rows.orderBy(*keys, *map(F.asc_nulls_last, order))
         .withColumn("_position", F.monotonically_increasing_id())
-        .withColumns({"_group": F.struct(*keys), "_slice": F.expr(f"_position div {slice_rows}")})
+        .withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+        .withColumn("_slice", F.expr(f"_position div {slice_rows}"))
     )
     for name, scan in scans.items():
         # The summaries and the rows that they correct must see the same positions.

@@ -55,16 +55,14 @@ def manual_orders(
     """
     last_id = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
     values = {
+        "order_id": last_id + F.col("place"),
         "guid": F.lit(None).cast("string"),
         "order_status": F.lit(routing.PENDING),
         "memo": F.lit(None).cast("string"),
         "created_at": clock.at(as_of),
     }
-    numbered = scan_groups(
-        requests.withColumns(values), ["created_at"], [*DEVICE, "order_type"], place=row_number()
-    )
-    added = _in_current_batch(numbered.withColumn("order_id", last_id + F.col("place")), status)
-    return added.select(*orders.columns)
+    numbered = scan_groups(requests, [], [*DEVICE, "order_type"], place=row_number())
+    return _in_current_batch(numbered.withColumns(values), status).select(*orders.columns)
 
 
 def group_tasks(orders: DataFrame, status: DataFrame) -> DataFrame:

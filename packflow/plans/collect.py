@@ -142,7 +142,8 @@ def admit_pulls(lines: DataFrame, fmt: ResultFormat) -> tuple[DataFrame, list[Wr
 def merge_history(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> Write:
     """Merge the lines of new pulls into the history, rewriting only their production days."""
     table, copies = production.table_name(fmt, "history"), result_copies(lines, fmt)
-    return merge_by_day(warehouse, table, copies, production_day(fmt), consolidate)
+    dated = lines.withColumn("record_text", fmt.record())
+    return merge_by_day(warehouse, table, copies, production_day(fmt), consolidate, dated=dated)
 
 
 def stage_result_loads(

@@ -99,4 +99,4 @@ def operator_order(
 
 def _as_orders(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> DataFrame:
     orders, status = warehouse.table("work_orders"), warehouse.table("workspace_status")
-    return materialize(manual_orders(materialize(requests), orders, status, as_of))
+    return materialize(manual_orders(requests, orders, status, as_of))

@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 
 from packflow.domain import routing
 from packflow.domain.schemas import DEVICE
-from packflow.functions.measures import total
 from packflow.functions.result_formats import CSV, TXT
-from packflow.functions.text import lookup
 from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.devices import with_device
 from packflow.operators.exports import number_records, pack_parts, result_purge_records
 from packflow.operators.orders import apply_order_status, as_done, pending, route_orders
+from packflow.operators.results import with_pull_counts
 from packflow.plans.collect import merge_history
 from packflow.plans.delivery import Shipment
 from packflow.session import materialize, scratch_table
 from packflow.sources import production
-from packflow.sources.register import SHIPMENTS, for_each_served_order
+from packflow.sources.register import SHIPMENTS
 from packflow.warehouse import Warehouse, append, replace
 
-_PULL = ["pull_id", *DEVICE, "loaded_at", "order_id", "order_no", "data_lines", "broken"]
-
 
 def collect_then_purge(
     spark: SparkSession, data_dir: str, *, legacy: bool = False, as_of: datetime | None = None
@@ -37,7 +34,7 @@ def collect_then_purge(
     orders = pending(warehouse.table("work_orders"), routing.COLLECT_AND_PURGE)
     orders = with_device(orders, warehouse.table("devices")).where("usable")
     pulls = scratch_table(production.all_pulls(warehouse))
-    answers = scratch_table(pulls_by_order(warehouse, orders, pulls))
+    answers = scratch_table(production.pulls_by_order(warehouse, orders, pulls))
     safe = (F.col("device_family") == "smd") | (F.col("good_pulls") > 0) | F.lit(legacy)
     decision = (
         F.when(safe, "purge")
@@ -57,30 +54,11 @@ def collect_then_purge(
     return decided.select("order_id", *DEVICE, "device_family", *counts, "decision", "purge_file")
 
 
-def pulls_by_order(warehouse: Warehouse, orders: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The pulls that answer each collect order, in the format of its device's family."""
-    reply_names = {TXT.name: routing.TXT_RESULT_FILE, CSV.name: routing.CSV_RESULT_FILE}
-    replies = for_each_served_order(warehouse, pulls, lookup("source", reply_names))
-    replies = replies.withColumn("awaited_file", lookup("source", reply_names))
-    return replies.join(route_orders(orders), ["order_id", "awaited_file"], "left_semi")
-
-
-def with_pull_counts(orders: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add each order's numbers of good and broken pulls, and of lines in the good ones."""
-    good = ~F.col("broken")
-    counts = answers.groupBy("order_id").agg(
-        F.count_if(good).alias("good_pulls"),
-        F.count_if("broken").alias("broken_pulls"),
-        total(F.when(good, F.col("data_lines"))).alias("stored_lines"),
-    )
-    return orders.join(counts, "order_id", "left").fillna(0, counts.columns[1:])
-
-
 def _store(warehouse: Warehouse, good_pulls: DataFrame) -> None:
     writes = []
     for fmt in (TXT, CSV):
         ledger = production.table_name(fmt, "pulls")
-        own = good_pulls.where(F.col("source") == fmt.name).select(*_PULL)
+        own = good_pulls.where(F.col("source") == fmt.name).drop("source", "file_name")
         new = production.not_yet_in(warehouse, ledger, own)
         lines = production.raw_lines(warehouse, fmt).join(new, "pull_id", "left_semi")
         writes += [merge_history(warehouse, lines, fmt), append(ledger, new)]

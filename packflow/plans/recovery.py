@@ -62,10 +62,9 @@ def _rebuild_histories(warehouse: Warehouse) -> None:
 def _file_fates(warehouse: Warehouse) -> DataFrame:
     """Each sent file with a ``fate`` of ok, rejected, or sent if its answer is still missing."""
     files = warehouse.table("exchange_files")
-    pull_names = {TXT.name: routing.TXT_RESULT_FILE, CSV.name: routing.CSV_RESULT_FILE}
     pulls = (
         production.all_pulls(warehouse)
-        .groupBy("order_id", lookup("source", pull_names).alias("file_name"))
+        .groupBy("order_id", "file_name")
         .agg(F.bool_and("broken").alias("failed"))
     )
     replies = union_all([counted_verdicts(ack_verdicts(files), "failed"), pulls])

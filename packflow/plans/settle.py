@@ -15,17 +15,17 @@ from packflow.operators.files import received, sent
 from packflow.operators.instructions import in_tier, is_awaiting_answer, record_answers
 from packflow.operators.keyed import last_per_key
 from packflow.operators.orders import apply_order_status, pending
+from packflow.operators.results import with_pull_counts
 from packflow.operators.transfers import (
     MARKER_GONE_SECONDS,
     REPLY_SECONDS,
     match_replies,
     track_deliveries,
 )
-from packflow.plans.purge import pulls_by_order, with_pull_counts
-from packflow.session import materialize
+from packflow.session import scratch_table
 from packflow.sinks.log import append_log
 from packflow.sources.landing import exchanged_files
-from packflow.sources.production import all_pulls
+from packflow.sources.production import all_pulls, pulls_by_order
 from packflow.sources.register import file_register, for_each_served_order
 from packflow.warehouse import Warehouse, Write, replace
 
@@ -59,7 +59,7 @@ def settle_csv_orders(
         .agg(F.count_distinct("file_name").alias("awaited"))
     )
     failed = F.col("last_file_failed" if legacy else "failed")
-    outcomes = materialize(
+    outcomes = scratch_table(
         acks.order_verdicts(verdicts, "error_text")
         .join(awaited, "order_id", "left")
         .where(failed | (F.col("reply_files") >= F.coalesce("awaited", F.lit(0))))
@@ -87,7 +87,7 @@ def settle_txt_orders(
         pending(warehouse.table("work_orders")), "order_id", "left_semi"
     )
     status = F.col("delivery_status")
-    files = materialize(
+    files = scratch_table(
         track_deliveries(warehouse.table("transfer_events"))
         .groupBy("file_id")
         .agg(
@@ -133,7 +133,7 @@ def settle_collect_orders(
     orders = with_device(orders, warehouse.table("devices"))
     counted = with_pull_counts(orders, pulls_by_order(warehouse, orders, all_pulls(warehouse)))
     good = F.col("good_pulls") > 0
-    outcomes = materialize(
+    outcomes = scratch_table(
         counted.where(good | (F.col("broken_pulls") > 0)).select(
             "order_id",
             *DEVICE,
@@ -157,8 +157,9 @@ def fail_unanswered_orders(
 ) -> DataFrame:
     """Fail the pending orders whose last request for some file has timed out, and return them.
 
-    Without this, an order for a dead device would wait for ever. Run it after the other settle
-    jobs, so that they can first accept the answers that were merely late.
+    Without this, an order for a dead device would wait for ever. The instructions in such a file
+    are rejected, so that the next send takes them again. Run it after the other settle jobs, which
+    accept the answers that were merely late.
     """
     warehouse = Warehouse.open(spark, data_dir)
     events = warehouse.table("transfer_events").where(F.col("event_at") <= clock.at(as_of))
@@ -168,22 +169,23 @@ def fail_unanswered_orders(
     requests = (
         match_replies(events, timeout_seconds)
         .join(owners.select("file_id", "order_id"), "file_id")
-        .select("order_id", "file_key", *order, "outcome")
+        .select("order_id", "file_key", *order, "file_id", "outcome")
     )
     overdue = F.col("requested_at") < clock.at(as_of - timedelta(seconds=timeout_seconds))
     complaint = F.format_string(f"no reply to %s within {timeout_seconds} s", F.min("file_key"))
-    outcomes = materialize(
-        last_per_key(requests, ["order_id", "file_key"], order)
-        .where(overdue & (F.col("outcome") == "timed_out"))
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("unanswered_files"),
-            F.max("requested_at").alias("last_requested_at"),
-            F.lit(FAILED).alias("order_status"),
-            complaint.alias("memo"),
-        )
+    last_requests = last_per_key(requests, ["order_id", "file_key"], order)
+    unanswered = scratch_table(last_requests.where(overdue & (F.col("outcome") == "timed_out")))
+    outcomes = unanswered.groupBy("order_id").agg(
+        F.count("*").alias("unanswered_files"),
+        F.max("requested_at").alias("last_requested_at"),
+        F.lit(FAILED).alias("order_status"),
+        complaint.alias("memo"),
+    )
+    lost = unanswered.select("file_id", F.lit(True).alias("failed")).distinct()
+    staged = record_answers(warehouse.table("staged_instructions"), lost)
+    warehouse.commit(
+        replace("staged_instructions", staged), *_closing_writes(warehouse, outcomes, as_of)
     )
-    warehouse.commit(*_closing_writes(warehouse, outcomes, as_of))
     return outcomes
 
 
@@ -211,7 +213,7 @@ def confirm_sent_instructions(
 
 
 def _verdicts(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
-    return acks.ack_verdicts(for_each_served_order(warehouse, replies, F.col("file_name")))
+    return acks.ack_verdicts(for_each_served_order(warehouse, replies))
 
 
 def _closing_writes(

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 
 from packflow.operators.keyed import union_all
 from packflow.session import scratch_table
-from packflow.warehouse import Warehouse, Write, day_of, replace, replace_days
+from packflow.warehouse import DayFilter, Warehouse, Write, day_of, replace, replace_days
 
 
-def days_in(rows: DataFrame, moment: Column | str) -> frozenset[str]:
-    """The ``day`` partitions that the rows fall into. The calendar bounds their number."""
-    return frozenset(day for (day,) in rows.select(day_of(moment)).distinct().collect())
+def days_in(rows: DataFrame, moment: Column | str) -> DayFilter:
+    """Selects the ``day`` partitions that the rows fall into. The calendar bounds their number."""
+    days = {day for (day,) in rows.select(day_of(moment)).distinct().collect()}
+    return lambda day: day in days
 
 
 def merge_by_day(
@@ -21,20 +22,22 @@ def merge_by_day(
     moment: Column | str,
     combine: Callable[[DataFrame], DataFrame],
     match_on: Sequence[str] = (),
+    dated: DataFrame | None = None,
 ) -> Write:
     """The write that folds ``incoming`` into a table that is split by the day of ``moment``.
 
     ``combine`` reduces stored and incoming rows, stacked, to the rows to keep. Rows that it merges
     must lie on the same day, unless ``match_on`` names the key by which stored rows of other days
-    are found.
+    are found. ``dated`` may give rows of the same days that are cheaper to compute.
     """
     if not warehouse.has(table):
         return replace(table, combine(incoming), day=day_of(moment))
-    touched = incoming = scratch_table(incoming)
+    if dated is None:
+        dated = incoming = scratch_table(incoming)
     if match_on:
         keys = incoming.select(*match_on).distinct()
         matches = warehouse.table(table).join(keys, keys.columns, "left_semi")
-        touched = union_all([incoming, matches])
-    days = days_in(touched, moment).__contains__
+        dated = union_all([dated, matches])
+    days = days_in(dated, moment)
     merged = combine(union_all([warehouse.table(table, days), incoming]))
     return replace_days(table, merged, days, day=day_of(moment))

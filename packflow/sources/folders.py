@@ -32,11 +32,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     def expanded(entries: DataFrame, recursive: bool = False) -> DataFrame:
         walk = partial(_expand_folders, root=storage.absolute(root), recursive=recursive)
-        return entries.mapInArrow(walk, "path string, byte_count bigint")
+        return _spread(entries.mapInArrow(walk, "path string, byte_count bigint"))
 
     top = spark.range(0, 1, numPartitions=1).selectExpr("'' as path", "bigint(null) as byte_count")
-    devices = expanded(_spread(expanded(top), "path"))
-    return expanded(_spread(devices, "path"), recursive=True).dropna(subset="byte_count")
+    return expanded(expanded(expanded(top)), recursive=True).dropna(subset="byte_count")
 
 
 def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
@@ -81,9 +80,9 @@ def read_lines(
     )
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+def _spread(rows: DataFrame) -> DataFrame:
     """Use the whole cluster: these rows are tiny, but each one stands for file system work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _expand_folders(
@@ -102,7 +101,7 @@ def _expand_folders(
 def _read_splits(splits: DataFrame, root: str, code_page: str) -> DataFrame:
     schema = StructType([*splits.schema, StructField("file_text", StringType())])
     read = partial(_with_texts, root=storage.absolute(root), code_page=code_page)
-    return _spread(splits, "path", "start").mapInArrow(read, schema)
+    return _spread(splits).mapInArrow(read, schema)
 
 
 def _with_texts(

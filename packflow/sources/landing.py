@@ -14,7 +14,8 @@ from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.functions.paths import landed_file
 from packflow.operators.files import received
 from packflow.operators.keyed import computed_once
-from packflow.session import materialize
+from packflow.session import materialize, setting
+from packflow.sources.feeds import new_files
 from packflow.sources.folders import list_files, read_files
 from packflow.warehouse import Warehouse
 
@@ -25,27 +26,24 @@ def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 @contextmanager
-def watch_landing(spark: SparkSession, landing_dir: str, file_name: str) -> Iterator[DataFrame]:
+def watch_landing(
+    spark: SparkSession, landing_dir: str, file_name: str, batch_files: int | None = None
+) -> Iterator[DataFrame]:
     """A stream of manifest rows, one for each file of a name that lands and is not empty.
 
     Left to itself, Spark starts a task for every new file just to look up its size. The session
     is told not to for as long as the stream is in use.
     """
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(listing_tasks)
-    spark.conf.set(listing_tasks, spark.sparkContext.defaultParallelism)
-    try:
-        files = spark.readStream.load(
+    with setting(spark, listing_tasks, spark.sparkContext.defaultParallelism):
+        files = new_files(spark, batch_files).load(
             landing_dir,
             format="binaryFile",
             schema="path string, modificationTime timestamp, length bigint, content binary",
-            recursiveFileLookup=True,
             pathGlobFilter=f"*{file_name}",
         )
         relative_path = F.substring_index("path", "/", -4)
         yield stamp_lineage(files.select(relative_path, "length").toDF("path", "byte_count"))
-    finally:
-        spark.conf.set(listing_tasks, before)
 
 
 def stamp_lineage(files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from packflow.domain.schemas import DEVICE
 from packflow.functions.result_formats import CSV, TXT, CsvFormat, ResultFormat
 from packflow.operators.keyed import union_all
+from packflow.operators.orders import route_orders
 from packflow.operators.results import (
     LINEAGE,
     consolidate,
@@ -18,6 +19,7 @@ from packflow.operators.results import (
     summarise_pulls,
     type_fields,
 )
+from packflow.sources.register import for_each_served_order
 from packflow.warehouse import Warehouse
 
 
@@ -69,8 +71,19 @@ def pulls(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
 
 
 def all_pulls(warehouse: Warehouse) -> DataFrame:
-    """The pulls of both formats, told apart by ``source``."""
-    return union_all(pulls(warehouse, f).withColumn("source", F.lit(f.name)) for f in (TXT, CSV))
+    """The pulls of both formats, told apart by ``source`` and ``file_name``."""
+    return union_all(
+        pulls(warehouse, fmt).withColumns(
+            {"source": F.lit(fmt.name), "file_name": F.lit(fmt.file_name)}
+        )
+        for fmt in (TXT, CSV)
+    )
+
+
+def pulls_by_order(warehouse: Warehouse, orders: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Those of :func:`all_pulls` that answer each order, in the format of its device's family."""
+    awaited = route_orders(orders).select("order_id", F.col("awaited_file").alias("file_name"))
+    return for_each_served_order(warehouse, fetched).join(awaited, awaited.columns, "left_semi")
 
 
 def results(

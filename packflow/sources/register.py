@@ -1,6 +1,6 @@
 """Which files have been exchanged for which orders, whether or not their content is still kept."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packflow.operators.keyed import union_all
@@ -26,8 +26,8 @@ def file_register(warehouse: Warehouse) -> DataFrame:
     return register.groupBy(*REGISTER[:-1]).agg(F.max("saved_at").alias("saved_at"))
 
 
-def for_each_served_order(warehouse: Warehouse, replies: DataFrame, name: Column) -> DataFrame:
-    """Repeat each reply, whose file is called ``name``, for all orders that its request served.
+def for_each_served_order(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
+    """Repeat each reply for all the orders that its request served.
 
     One published file may serve several orders, but its reply carries only the first of them.
     """
@@ -37,9 +37,9 @@ def for_each_served_order(warehouse: Warehouse, replies: DataFrame, name: Column
         warehouse.table(SHIPMENTS)
         .where("publishable and order_id != lead_order_id")
         .select("lead_order_id", "awaited_file", "order_id")
-        .toDF("order_id", "awaited_file", "served_id")
+        .toDF("order_id", "file_name", "served_id")
         .distinct()
     )
-    repeated = replies.withColumn("awaited_file", name).join(shared, ["order_id", "awaited_file"])
+    repeated = replies.join(shared, ["order_id", "file_name"])
     repeated = repeated.withColumn("order_id", F.col("served_id"))
     return replies.unionByName(repeated.select(*replies.columns))

@@ -2,5 +2,5 @@
 
 Each watches a folder, keeps tables of a warehouse up to date and returns its main table. By default
 a job stops once it has drained the folder, and the next call carries on from there; with ``every``,
-such as ``"30 seconds"``, it keeps running.
+such as ``"30 seconds"``, it keeps running. ``batch_files`` works a large backlog off in steps.
 """

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from packflow.domain.schemas import DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
 from packflow.operators.instructions import latest_changes
 from packflow.sinks.merge import merge_by_day
-from packflow.streaming.runner import read_feed, run_stream
+from packflow.sources.feeds import read_feed
+from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write
 
 LATEST_CHANGES = "latest_instruction_changes"
 
 
 def stream_instruction_changes(
-    spark: SparkSession, data_dir: str, *, feed_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep the current instructions up to date from changes that arrive in any order.
 
@@ -23,11 +29,11 @@ def stream_instruction_changes(
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         merged = merge_by_day(
-            warehouse, LATEST_CHANGES, batch, "changed_at", latest_changes, INSTRUCTION_KEY
+            warehouse, LATEST_CHANGES, batch, "changed_at", latest_changes, INSTRUCTION_KEY, batch
         )
         return [merged]
 
-    stream = read_feed(spark, feed_dir, "instruction_changes")
+    stream = read_feed(spark, feed_dir, "instruction_changes", batch_files)
     latest = run_stream(stream, data_dir, LATEST_CHANGES, merge, every).table(LATEST_CHANGES)
     return latest.where(F.col("action_code") != DELETE).select(
         *INSTRUCTION_KEY, *INSTRUCTION_VALUES, "change_id", "changed_at"

@@ -7,7 +7,8 @@ from packflow.domain.schemas import DEVICE
 from packflow.operators.acks import ack_rows
 from packflow.session import materialize
 from packflow.sinks.merge import days_in, merge_by_day
-from packflow.streaming.runner import read_feed, run_stream
+from packflow.sources.feeds import read_feed
+from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write, append, day_of
 
 ACK_ERRORS = "ack_errors"
@@ -18,10 +19,15 @@ _COUNTS = ["error_rows", "reply_files", "device_count"]
 
 
 def stream_ack_errors(
-    spark: SparkSession, data_dir: str, *, feed_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep exact counts of device errors by day, file type and code, however late a reply lands."""
-    stream = read_feed(spark, feed_dir, "exchange_files")
+    stream = read_feed(spark, feed_dir, "exchange_files", batch_files)
     return run_stream(stream, data_dir, ACK_ERRORS, _count_errors, every).table(ACK_ERRORS)
 
 
@@ -46,7 +52,7 @@ def _count_errors(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
     # A file arrives only once, but a device may report the same error in many micro-batches.
     newcomers = by_device.select("error", *DEVICE)
     if warehouse.has(_REPORTING_DEVICES):
-        days = days_in(by_device, "error.reply_date").__contains__
+        days = days_in(by_device, "error.reply_date")
         known = warehouse.table(_REPORTING_DEVICES, days)
         newcomers = newcomers.join(known, newcomers.columns, "left_anti")
     added = by_device.unionByName(

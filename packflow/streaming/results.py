@@ -31,9 +31,10 @@ from packflow.plans.collect import admit_pulls, merge_history
 from packflow.session import materialize, scratch_table
 from packflow.sinks.merge import days_in, merge_by_day
 from packflow.sources import production
+from packflow.sources.feeds import read_feed
 from packflow.sources.folders import read_lines
 from packflow.sources.landing import txt_pulls, watch_landing
-from packflow.streaming.runner import read_feed, run_stream
+from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write, append, day_of
 
 PASSED_LINES = "passed_lines"
@@ -45,7 +46,12 @@ _PROGRESS_KEY = [*BATCH, "product_code"]
 
 
 def stream_collect_results(
-    spark: SparkSession, data_dir: str, *, landing_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Merge result files into the history as they land, and quarantine the broken ones.
 
@@ -57,7 +63,7 @@ def stream_collect_results(
         accepted, registration = admit_pulls(lines, TXT)
         return [merge_history(warehouse, accepted, TXT), *registration]
 
-    with watch_landing(spark, landing_dir, TXT_RESULT_FILE) as landed:
+    with watch_landing(spark, landing_dir, TXT_RESULT_FILE, batch_files) as landed:
         warehouse = run_stream(txt_pulls(landed), data_dir, "collect_results", merge, every)
     return warehouse.table(production.table_name(TXT, "history")).select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
@@ -71,29 +77,40 @@ def stream_dedup_results(
     feed_dir: str,
     horizon_hours: int = 72,
     every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Pass a line on unless the same one was passed on within the last ``horizon_hours``.
 
     Pulls must arrive in the order of their load times. Only the days within the horizon are ever
     consulted, so the memory does not grow with the feed. Short lines are dropped by themselves.
     """
-    stream = read_feed(spark, feed_dir, "result_lines")
+    stream = read_feed(spark, feed_dir, "result_lines", batch_files)
     update = partial(_pass_on, horizon=timedelta(hours=horizon_hours))
     passed = run_stream(stream, data_dir, PASSED_LINES, update, every).table(PASSED_LINES)
     return passed.select(*DEVICE, "record_text", "occurrence", "loaded_at")
 
 
 def stream_hourly_production(
-    spark: SparkSession, data_dir: str, *, feed_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep each area's totals by the hour in which labelling ended, however late it is reported."""
-    stream = read_feed(spark, feed_dir, "result_lines")
+    stream = read_feed(spark, feed_dir, "result_lines", batch_files)
     warehouse = run_stream(stream, data_dir, HOURLY_PRODUCTION, _add_to_hours, every)
     return warehouse.table(HOURLY_PRODUCTION)
 
 
 def stream_plan_progress(
-    spark: SparkSession, data_dir: str, *, feed_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Keep each batch's packs per product against its plan, and note when the plan was reached.
 
@@ -102,7 +119,7 @@ def stream_plan_progress(
     changes = Warehouse.open(spark, data_dir).table("instruction_changes")
     plan = current_instructions(changes, ["qty"]).groupBy(*_PROGRESS_KEY)
     plan = scratch_table(plan.agg(F.sum("qty").alias("planned_qty")))
-    stream = read_feed(spark, feed_dir, "result_lines")
+    stream = read_feed(spark, feed_dir, "result_lines", batch_files)
     warehouse = run_stream(stream, data_dir, PLAN_PROGRESS, partial(_advance, plan=plan), every)
     return warehouse.table(PLAN_PROGRESS).drop("loaded_at")
 
@@ -140,10 +157,11 @@ def _beyond_horizon(lines: DataFrame, passed: DataFrame, horizon: timedelta) ->
 def _first_seen(warehouse: Warehouse, owner: str, batch: DataFrame) -> tuple[DataFrame, Write]:
     """The results that the ``owner`` table has not counted yet, and the write that notes them."""
     table, made_on = f"{owner}_seen", production_day(TXT)
-    results = materialize(consolidate(result_copies(batch, TXT)))
+    results = consolidate(result_copies(batch, TXT))
     if warehouse.has(table):
-        seen = warehouse.table(table, days_in(results, made_on).__contains__)
-        results = materialize(results.join(seen, IDENTITY, "left_anti"))
+        days = days_in(batch.withColumn("record_text", TXT.record()), made_on)
+        results = results.join(warehouse.table(table, days), IDENTITY, "left_anti")
+    results = materialize(results)
     return results, append(table, results.select(*IDENTITY), day=day_of(made_on))
 
 

@@ -12,7 +12,8 @@ from packflow.functions import clock
 from packflow.operators import transfers
 from packflow.operators.transfers import CHANNEL
 from packflow.session import materialize
-from packflow.streaming.runner import read_feed, run_stream
+from packflow.sources.feeds import read_feed
+from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write, append
 
 HEARTBEAT = "heartbeat"
@@ -30,13 +31,14 @@ def stream_match_replies(
     feed_dir: str,
     timeout_seconds: int = transfers.REPLY_SECONDS,
     every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Pair each request with every reply within its timeout, or record that it had none.
 
     Requests are forgotten once the watermark passes their timeout. The join is also keyed on a
     slot of time, which spreads a busy device over many tasks.
     """
-    feed = read_feed(spark, feed_dir, "transfer_events")
+    feed = read_feed(spark, feed_dir, "transfer_events", batch_files)
     slot = F.floor(F.unix_seconds("instant") / timeout_seconds)
 
     def side(kind: str) -> DataFrame:
@@ -65,7 +67,12 @@ def stream_match_replies(
 
 
 def stream_delivery_status(
-    spark: SparkSession, data_dir: str, *, feed_dir: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_dir: str,
+    every: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Record each delivery to a text device as consumed, stuck or never seen, once that is sure.
 
@@ -75,7 +82,8 @@ def stream_delivery_status(
     per event and window, so a busy device does not pile up in one place.
     """
     span = transfers.MARKER_GONE_SECONDS
-    events = _watermarked(read_feed(spark, feed_dir, "transfer_events"), *transfers.DELIVERY_KINDS)
+    feed = read_feed(spark, feed_dir, "transfer_events", batch_files)
+    events = _watermarked(feed, *transfers.DELIVERY_KINDS)
     window = F.window("instant", f"{2 * span} seconds", f"{span} seconds")
     closed = events.groupBy(window, *events.drop("instant").columns).count()
 

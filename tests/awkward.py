@@ -254,7 +254,7 @@ def _files(dice: _Dice) -> list[dict]:
             {
                 **dice.batch(None),
                 "order_id": dice.pick(None, *range(1, dice.pick(40, 500))),
-                "direction": dice.pick(*[direction] * 12, "sent", "received"),
+                "direction": dice.pick(*[direction] * 18, "sent", "received", "../lost"),
                 "file_name": name + dice.pick(*[""] * 15, ".tmp", ".TMP"),
                 "saved_at": dice.moment(),
                 "file_text": dice.file_text(lines),

@@ -1,7 +1,7 @@
 """Predictions: accuracy on held-out days, no peeking at them, and odd inputs."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -15,37 +15,61 @@ from packflow.reports.production import type_results
 from tests.support import after, pull, query, result_line, values, write_tables
 
 
-@pytest.fixture
-def fleet_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-def test_labelling_time_beats_the_median_by_half(spark, fleet_dir):
+@pytest.fixture(scope="module", params=["fleet", "planted"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    if request.param == "fleet":
+        return str(data_root / "sf0.01")
+    return write_tables(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
+def planted_tables() -> dict[str, list[dict]]:
+    """Four weeks in which pace, shortfall and demand depend on the product, with odd rows."""
+    dice, changes, lines = random.Random(6), [], []
+    for age in range(28):
+        day = date(2024, 2, 5) + timedelta(days=age)
+        batch, texts = {"order_no": f"B{age}"}, []
+        for product in range(40 + age // 7):
+            key = {"product_code": f"{product:06d}"}
+            qty = dice.randint(2, 8 + product) * (2 if day.weekday() == 5 else 1)
+            packed = qty - (dice.random() < (0.6 if product % 3 == 0 else 0.1))
+            minutes, seconds = divmod(packed * (1 + product % 5) + dice.randint(0, 3), 60)
+            times = {"process_date": f"{day:%y%m%d}", "label_end": f"08{minutes:02d}{seconds:02d}"}
+            odd_line = [{"shift_no": "  "}, {"label_end": "999999"}, {"machine_no": f"{age:02d}"}]
+            odd_change = [{"qty": None}, {"process_date": None}, {"action_code": 3}]
+            line = {**key, **times, "actual_qty": packed, **dice.choice([{}] * 40 + odd_line)}
+            change = {**key, **batch, "qty": qty, "process_date": day}
+            texts.append(result_line(**line))
+            changes.append({**change, **dice.choice([{}] * 40 + odd_change)})
+        lines += pull(age, *texts, **batch)
+    return {"instruction_changes": changes, "result_lines": lines}
+
+
+def test_labelling_time_beats_the_median_by_half(spark, data_dir):
     sql = f"""
         SELECT median(seconds) FROM ({sql_definition(type_results)})
         WHERE actual_qty > 0 AND process_date < DATE '2024-02-26'"""
-    [(median,)] = query(fleet_dir, sql)[1]
-    found = predict_labelling_seconds(spark, fleet_dir).toPandas()
+    [(median,)] = query(data_dir, sql)[1]
+    found = predict_labelling_seconds(spark, data_dir).toPandas()
     error = (found.actual_seconds - found.predicted_seconds).abs().mean()
-    assert len(found) > 1000 and error <= 0.5 * (found.actual_seconds - median).abs().mean()
+    assert len(found) > 250 and error <= 0.5 * (found.actual_seconds - median).abs().mean()
 
 
-def test_short_instructions_outrank_the_others(spark, fleet_dir):
-    found = predict_instruction_shortfall(spark, fleet_dir).toPandas()
+def test_short_instructions_outrank_the_others(spark, data_dir):
+    found = predict_instruction_shortfall(spark, data_dir).toPandas()
     ranks, short = found.short_probability.rank(), found.is_short.sum()
     won = (ranks[found.is_short].sum() - short * (short + 1) / 2) / (short * (len(found) - short))
-    assert len(found) > 1000 and won >= 0.62
+    assert len(found) > 250 and won >= 0.62
 
 
-def test_the_forecast_beats_repeating_last_week(spark, fleet_dir):
-    found = forecast_product_demand(spark, fleet_dir)
-    weeks = forecast_product_demand(spark, fleet_dir, predict_from=date(2024, 2, 19))
+def test_the_forecast_beats_repeating_last_week(spark, data_dir):
+    found = forecast_product_demand(spark, data_dir)
+    weeks = forecast_product_demand(spark, data_dir, predict_from=date(2024, 2, 19))
     last_week = weeks.selectExpr(
         "product_code", "process_date + 7 as process_date", "actual_qty as naive"
     )
     compared = found.join(last_week, ["product_code", "process_date"], "left").fillna(0).toPandas()
     errors = [((compared.actual_qty - compared[c]) ** 2).sum() for c in ("forecast_qty", "naive")]
-    assert len(compared) > 2000 and errors[0] <= 0.85 * errors[1]
+    assert len(compared) > 250 and errors[0] <= 0.85 * errors[1]
 
 
 MODELS = [

@@ -122,3 +122,23 @@ def test_a_fatal_row_rejects_all_instructions_of_its_file(plant):
         (2, "rejected", False),
         (3, "sent", False),
     ]
+
+
+def test_only_an_overdue_request_fails_its_order_and_frees_its_instructions(plant):
+    def request(number: int, seconds: int) -> dict:
+        moment = after(seconds=seconds)
+        return dict(device_id=f"D{number}", event_kind="request", file_id=number, event_at=moment)
+
+    site = plant(
+        work_orders=[{"order_type": 15}] * 3,
+        exchange_files=[sent_file("SFD001.csv", order_id=order) for order in (1, 2, 3)],
+        staged_instructions=[dict(shift_no=n, send_state="sent", file_id=n) for n in (1, 2, 3)],
+        transfer_events=[request(1, 0), {"event_kind": "reply"}, request(2, 0), request(3, 80)],
+    )
+    failed = site.run(settle.fail_unanswered_orders, as_of=after(seconds=200))
+    assert values(failed, "order_id", "order_status") == [(2, 3)]
+    assert site.stored("staged_instructions", "file_id", "send_state") == [
+        (1, "sent"),
+        (2, "rejected"),
+        (3, "sent"),
+    ]

@@ -1,16 +1,21 @@
 """Streams that are stopped and resumed between deliveries."""
 
+import os
 from datetime import date, datetime
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from packflow.cli import jobs
+from packflow.session import concurrently
 from packflow.streaming import results, transfers
 from packflow.streaming.instructions import stream_instruction_changes
 from packflow.streaming.replies import stream_ack_errors
 from packflow.warehouse import Warehouse
-from tests.support import NOON, ack, after, pull, result_line, values
+from tests.awkward import awkward_tables
+from tests.support import NOON, Plant, ack, after, pull, result_line, values
 
 ONE, TWO, FOUR = (result_line(actual_qty=packs) for packs in (1, 2, 4))
 
@@ -37,12 +42,36 @@ def test_an_empty_folder_gives_an_empty_table(plant, job):
     assert site.run(jobs()[job], **{folder: site.feed}).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "arrival"),
+    [
+        (results.stream_plan_progress, "result_lines", ("loaded_at", "pull_id")),
+        (stream_instruction_changes, "instruction_changes", ("change_id",)),
+        (transfers.stream_delivery_status, "transfer_events", ("event_at", "event_id")),
+    ],
+)
+def test_cutting_a_backlog_does_not_change_the_result(spark, tmp_path, job, table, arrival):
+    tables, arrives = awkward_tables(seed=2), itemgetter(*arrival)
+    units = [list(rows) for _, rows in groupby(sorted(tables[table], key=arrives), arrives)]
+
+    def drained(batch_files: int) -> list:
+        site = Plant(spark, tmp_path / str(batch_files), **tables)
+        for number, file_units in enumerate(batched(units, len(units) // 3 + 1)):
+            site.deliver(table, [row for unit in file_units for row in unit])
+            os.utime(site.feed / f"{number}.parquet", (number + 1, number + 1))
+        return values(site.run(job, feed_dir=site.feed, batch_files=batch_files))
+
+    whole, cut = concurrently(spark, lambda: drained(3), lambda: drained(1))
+    assert whole == cut != []
+
+
 def test_landed_pulls_merge_even_when_the_earliest_comes_last(plant):
     site = plant()
     site.land(1, "DEV0301.TXT", f"{ONE}\n{TWO}\n", at=after(days=9))
     site.land(2, "DEV0301.TXT.tmp", FOUR)
     site.run(results.stream_collect_results, landing_dir=site.landing)
     site.land(3, "DEV0301.TXT", ONE)
+    os.utime(next(site.landing.rglob("*~3~*")), (1, 1))
     site.land(4, "DEV0301.TXT", f"{FOUR}\n\n")
     history = site.run(results.stream_collect_results, landing_dir=site.landing)
     assert values(history, "record_text", "pull_id", "times_pulled") == [(ONE, 3, 2), (TWO, 1, 1)]

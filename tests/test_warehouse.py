@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from packflow.reports.orders import select_pending_orders
-from packflow.session import shared_folder
+from packflow.session import materialize, shared_folder
 from packflow.sinks.jdbc import bulk_append
 from packflow.sinks.merge import merge_by_day
 from packflow.sources.tables import SchemaMismatchError
@@ -85,6 +85,16 @@ def test_compacting_keeps_the_rows_and_their_days(spark, plant):
     assert values(warehouse.table("by_day", "2024-02-02".__eq__), "made") == [date(2024, 2, 2)] * 2
 
 
+def test_checkpoints_follow_the_sessions_setting(spark, tmp_path):
+    usual = shared_folder(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    materialize(session.range(1))
+    spark.sparkContext.setCheckpointDir(usual)
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
