@@ -151,7 +151,8 @@ class Plant:
         (path / f"{at:%Y%m%d%H%M%S}~{file_id}~{order_id}~B1~{name}").write_bytes(text.encode())
 
     def deliver(self, table: str, rows: list[dict]) -> None:
-        pq.write_table(arrow_table(table, rows), self.feed / f"{next(self._feed_numbers)}.parquet")
+        pq.write_table(arrow_table(table, rows), self.feed / ".unfinished")
+        (self.feed / ".unfinished").rename(self.feed / f"{next(self._feed_numbers)}.parquet")
 
 
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

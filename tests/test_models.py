@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from packflow.models.demand import forecast_product_demand
 from packflow.models.labelling import predict_labelling_seconds
 from packflow.models.shortfall import predict_instruction_shortfall
 from packflow.reports.production import type_results
+from packflow.session import concurrently
 from tests.support import after, pull, query, result_line, values, write_tables
 
 
@@ -84,10 +86,10 @@ def test_predictions_are_finite_and_ignore_partitioning(spark, awkward_dir, job,
     scattered = spark.newSession()
     scattered.conf.set("spark.sql.adaptive.enabled", "false")
     scattered.conf.set("spark.sql.shuffle.partitions", "7")
-    found = job(spark, awkward_dir)
+    found, again = concurrently(spark, *(partial(job, s, awkward_dir) for s in (spark, scattered)))
     predictions = np.array(values(found, column), dtype=float)
     assert len(predictions) and np.isfinite(predictions).all() and (predictions >= 0).all()
-    assert values(job(scattered, awkward_dir)) == values(found)
+    assert values(again) == values(found)
 
 
 @pytest.mark.parametrize(("job", "column"), MODELS)
@@ -103,7 +105,9 @@ def test_later_outcomes_do_not_reach_the_predictions(spark, tmp_path, job, colum
         folder = write_tables(tmp_path / label_end, instruction_changes=changes, result_lines=lines)
         return values(job(spark, folder), column)
 
-    assert predictions("080010", "000222", 1) == predictions("093000", "777777", 500) != []
+    outcomes = [("080010", "000222", 1), ("093000", "777777", 500)]
+    good, bad = concurrently(spark, *(partial(predictions, *outcome) for outcome in outcomes))
+    assert good == bad != []
 
 
 def test_planted_faults_are_found_and_ordinary_days_are_not(plant):

@@ -1,7 +1,10 @@
 """Streams that are stopped and resumed between deliveries."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -11,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from packflow.cli import jobs
 from packflow.session import concurrently
 from packflow.streaming import results, transfers
-from packflow.streaming.instructions import stream_instruction_changes
+from packflow.streaming.instructions import LATEST_CHANGES, stream_instruction_changes
 from packflow.streaming.replies import stream_ack_errors
 from packflow.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -35,11 +38,14 @@ def heartbeat() -> dict:
     return event(0, transfers.HEARTBEAT, 86400, area="", device_id="", file_key="")
 
 
-@pytest.mark.parametrize("job", [name for name in jobs() if name.startswith("stream_")])
-def test_an_empty_folder_gives_an_empty_table(plant, job):
-    site = plant()
-    folder = "landing_dir" if job == "stream_collect_results" else "feed_dir"
-    assert site.run(jobs()[job], **{folder: site.feed}).isEmpty()
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
+    def rows(name: str) -> int:
+        site = Plant(spark, tmp_path / name)
+        folder = "landing_dir" if name == "stream_collect_results" else "feed_dir"
+        return site.run(jobs()[name], **{folder: site.feed}).count()
+
+    streams = [name for name in jobs() if name.startswith("stream_")]
+    assert concurrently(spark, *(partial(rows, name) for name in streams)) == [0] * len(streams)
 
 
 @pytest.mark.parametrize(
@@ -78,13 +84,17 @@ def test_landed_pulls_merge_even_when_the_earliest_comes_last(plant):
     assert site.stored("txt_result_quarantine", "reason") == ["empty", "same_file"]
 
 
-@pytest.mark.parametrize("cut", [1, 3, 6])
-def test_a_suppressed_copy_does_not_prolong_the_memory(plant, cut):
+def test_a_suppressed_copy_does_not_prolong_the_memory(spark, tmp_path):
     hours = [0, 71, 72, 73, 145, 146]
     rows = [row for h in hours for row in pull(h, ONE, "short", loaded_at=after(hours=h))]
-    deliveries = filter(None, [rows[: 2 * cut], rows[2 * cut :]])
-    passed = replay(plant(), results.stream_dedup_results, "result_lines", *deliveries)
-    assert values(passed, "loaded_at") == [after(hours=h) for h in (0, 73, 146)]
+
+    def passed(cut: int) -> list:
+        site, deliveries = Plant(spark, tmp_path / str(cut)), [rows[: 2 * cut], rows[2 * cut :]]
+        job = results.stream_dedup_results
+        return values(replay(site, job, "result_lines", *filter(None, deliveries)), "loaded_at")
+
+    found = concurrently(spark, *(partial(passed, cut) for cut in (1, 3, 6)))
+    assert found == [[after(hours=h) for h in (0, 73, 146)]] * 3
 
 
 def test_a_late_result_corrects_its_hour_and_a_re_pull_does_not(plant):
@@ -128,6 +138,24 @@ def test_a_late_change_neither_overwrites_nor_revives(plant):
     assert values(current, "shift_no", "change_id") == [(1, 1), (3, 6)]
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, plant):
+    site = plant()
+    with ThreadPoolExecutor(1) as pool:
+        options = {"feed_dir": site.feed, "every": "1 second"}
+        job = pool.submit(site.run, stream_instruction_changes, **options)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for change_id in (1, 2):
+                site.deliver("instruction_changes", [{"change_id": change_id}])
+                while site.warehouse.mark(LATEST_CHANGES) != change_id - 1:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "change_id") == [2]
+
+
 def test_a_batch_that_is_offered_again_counts_once(plant, monkeypatch):
     # The replies are made up for the test.
     site, commit = plant(), Warehouse.commit
