@@ -5,14 +5,17 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from packflow import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,7 +57,10 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]
 
 
@@ -89,7 +95,53 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which joins inflate without limit, whereas
     a table has its true size. Spark can therefore broadcast it if it is small, which spares the
     other side of a join its shuffle, and will shuffle it if it is not.
+
+    The table is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
+    return _write_table(rows, _OPEN_SCOPE.get())
+
+
+class ScratchScope:
+    """The scratch tables that one piece of work has made."""
+
+    def __init__(self, outer: "ScratchScope | None"):
+        self.outer = outer
+        self.tables: list[tuple[JavaObject, JavaObject]] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a scratch table that outlives this scope."""
+        return _write_table(rows, self.outer)
+
+
+_OPEN_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """Give back the disk that a block's steps use.
+
+    Spark drops each step's shuffle files when the step ends, and the scratch tables made inside the
+    block are removed when the block ends.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    scope = ScratchScope(_OPEN_SCOPE.get())
+    token = _OPEN_SCOPE.set(scope)
+    try:
+        with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+            yield scope
+    finally:
+        _OPEN_SCOPE.reset(token)
+        for filesystem, path in scope.tables:
+            filesystem.delete(path, True)
+
+
+def _write_table(rows: DataFrame, owner: ScratchScope | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder, compression="zstd")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if owner:
+        owner.tables.append((filesystem, path))
+    else:
+        filesystem.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
