@@ -46,12 +46,15 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
