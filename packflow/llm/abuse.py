@@ -18,7 +18,8 @@ _QUOTE_WINDOW = 160
 _CUE_WORDS = 4
 
 # Digits and signs that are written for the letters that they look like.
-_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "*": "*"}
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+_SIGNS_IN_WORDS = [ord(sign) for sign in "@$*"]
 
 # Words that introduce reported speech or a mention, in English, German, French and Spanish.
 _REPORTING = frozenset(
@@ -28,7 +29,10 @@ _REPORTING = frozenset(
 # Words that address the reader, in the same languages.
 _ADDRESSING = frozenset("you your yourself dich dein bist tu toi vous tú eres usted".split())
 
-_OPEN_QUOTE = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))(?:[^"'“”„«»‘’]|(?<=\w)['’](?=\w))*\Z""")
+# A mark that opens a quotation, followed by no other mark but apostrophes.
+_OPEN_QUOTE = re.compile(
+    r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))(?:[^"'“”„«»‘’]|(?<=\w)['’](?=\w))*\Z"""
+)
 _CLOSING_QUOTE = re.compile(r"""["“”»]|['’](?!\w)""")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _WORD = re.compile(r"\w+")
@@ -36,7 +40,7 @@ _WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case ``terms`` and ``stems`` with weights from 0 to 1, and words that only look alike."""
+    """Lower-case ``terms`` and ``stems`` weighted from 0 to 1, and words that only look alike."""
 
     terms: Mapping[str, float]
     stems: Mapping[str, float] = field(default_factory=dict)
@@ -64,7 +68,7 @@ class WordSplitter:
         whole = "".join(lowered)
         points = code_points(whole)
         inside = self._letters.take(points)
-        signs = np.isin(points, [ord(sign) for sign in _LOOK_ALIKES if not sign.isdigit()])
+        signs = np.isin(points, _SIGNS_IN_WORDS, kind="sort")
         inside[1:-1] |= signs[1:-1] & inside[:-2] & inside[2:]
         spelled = np.where(inside, points, 0x20).astype("<u4").tobytes().decode("utf-32-le")
         for sign, letter in _LOOK_ALIKES.items():
@@ -82,7 +86,7 @@ class AbuseMeter:
         self._split, self._weights = WordSplitter(), Memo(self._weigh, limit=1 << 22)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's evidence, the sum of its words' weights in context, and its number of words."""
+        """Each text's evidence, which sums its words' weights in context, and its word count."""
         whole, words, starts, bounds = self._split(texts)
         weights = self._weights(words).to_numpy()
         hits = np.flatnonzero(weights)

@@ -55,7 +55,9 @@ def with_columns(
     return with_fields(rows, F.arrow_udf(run, struct)(arguments))
 
 
-def per_group(groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def per_group(
+    groups: GroupedData, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """``applyInArrow`` for any callable; Spark itself needs a function with type hints."""
 
     def run(group: pa.Table) -> pa.Table:

@@ -95,7 +95,9 @@ def _read_definition(tokenizer_file: str | Path) -> bytes:
     parsed = json.loads(definition)
     model, decoder = parsed["model"], parsed["decoder"] or {"type": "ByteLevel"}
     refused = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]
-    refused += [kind for kind in (model["type"], decoder["type"]) if kind not in ("BPE", "ByteLevel")]
+    refused += [
+        kind for kind in (model["type"], decoder["type"]) if kind not in ("BPE", "ByteLevel")
+    ]
     for token in parsed["added_tokens"]:
         refused += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]]
     if refused:

@@ -78,7 +78,7 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """The rules that give a record's turns, in order, and other layouts' fields that it may carry."""
+    """The rules that give a record's turns in order, and other layouts' fields it may have."""
 
     name: str
     rules: tuple[Fields | Messages, ...]
@@ -123,10 +123,11 @@ def canonical_turns(
 ) -> DataFrame:
     """Add each record's ``field_paths``, ``schema_fingerprint``, ``layout`` and ``turns``.
 
-    A record is JSON text, a variant or a struct, and one table may mix layouts. A turn has a ``role``
-    and a ``text``, in which null becomes empty. If layouts share a fingerprint, the first wins. A
-    record that is null, malformed or of no known layout keeps its row, with a null layout and null
-    turns; its paths show what to declare. Rows are converted on their own, and nothing is shuffled.
+    A record is JSON text, a variant or a struct, and one table may mix layouts. A turn has a
+    ``role`` and a ``text``, in which null becomes empty. If layouts share a fingerprint, the first
+    wins. A record that is null, malformed or of no known layout keeps its row, with a null layout
+    and null turns; its paths show what to declare. Rows are converted on their own, and nothing is
+    shuffled.
     """
     shapes = [(shape, layout.name) for layout in reversed(layouts) for shape in layout.shapes()]
     known = F.lit(sorted(set().union(*(shape for shape, _ in shapes))))
@@ -152,7 +153,9 @@ def canonical_turns(
     kind = records.schema[column].dataType
     parse = {StringType: F.try_parse_json, VariantType: F.col}.get(type(kind), F.to_variant_object)
     described = let(
-        parse(column), lambda record: let(field_paths(record), lambda paths: describe(record, paths))
+        parse(column), lambda record: let(
+            field_paths(record), lambda paths: describe(record, paths)
+        )
     )
     return with_fields(records, described)
 
@@ -160,9 +163,9 @@ def canonical_turns(
 def gather_turns(rows: DataFrame) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to a ``record`` per conversation.
 
-    Turns are ordered by number, with null last and ties by role and text; repeated rows are repeated
-    turns. Rows without a ``conv_id`` belong to no conversation and are left out. A conversation
-    becomes one value, as a document is, and must fit in a task as a document must.
+    Turns are ordered by number, with null last and ties by role and text; repeated rows are
+    repeated turns. Rows without a ``conv_id`` belong to no conversation and are left out. A
+    conversation becomes one value, as a document is, and must fit in a task as a document must.
     """
     turn = _turn(F.col("role"), F.col("text")).alias("content")
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn)))
@@ -180,7 +183,9 @@ def field_paths(record: Column) -> Column:
         fields = F.map_entries(F.try_variant_get(parent.value, "$", "map<string, variant>"))
         items = F.try_variant_get(parent.value, "$", "array<variant>")
         return F.coalesce(
-            F.transform(fields, lambda one: node(F.concat_ws(".", parent.path, one.key), one.value)),
+            F.transform(
+                fields, lambda one: node(F.concat_ws(".", parent.path, one.key), one.value)
+            ),
             F.transform(items, lambda item: node(F.concat(parent.path, F.lit("[]")), item)),
             F.array(),
         )

@@ -74,7 +74,9 @@ class Template:
             return state(start + length + len(self.end), spans)
 
         def join(written: Column) -> Column:
-            texts = F.transform(written, lambda turn: F.concat(turn.head, turn.text, F.lit(self.end)))
+            texts = F.transform(
+                written, lambda turn: F.concat(turn.head, turn.text, F.lit(self.end))
+            )
             spans = F.aggregate(written, state(F.lit(0), F.array()), advance).spans
             return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, found through a small-world graph for each shard.
 
-Equal vectors become one class. Classes are dealt evenly into shards, and each shard's graph is built
-once and stored with a row for each node. A task then takes a pair of shards and searches each one's
-graph with all of the other's vectors, so every vector queries every shard.
+Equal vectors become one class. Classes are dealt evenly into shards, and each shard's graph is
+built once and stored with a row for each node. A task then takes a pair of shards and searches each
+one's graph with all of the other's vectors, so every vector queries every shard.
 """
 
 import math
@@ -53,12 +53,12 @@ def embedding_duplicates(
 
     Returns ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
     id reachable by links) and ``kept`` (the row is that smallest), with the widest ``beam`` and the
-    lowest ``audited_recall`` of its searches. Every link is verified in double precision, so none is
-    false, but a few may be missed.
+    lowest ``audited_recall`` of its searches. Every link is verified in double precision, so none
+    is false, but a few may be missed.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
-    nor do vectors of different lengths link. Rows without an id are left out, and rows that share one
-    count as one vector.
+    nor do vectors of different lengths link. Rows without an id are left out, and rows that share
+    one count as one vector.
     """
     vector = F.col("embedding").cast("array<double>").alias("vector")
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), vector), "vec_id", "vector")
@@ -94,18 +94,23 @@ def _digest(vector: Column) -> Column:
 def _search_shards(classes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
     classes = classes.withColumn("dims", F.size("vector"))
     capacity = F.least(F.lit(settings.shard_size), F.ceil(_SHARD_COMPONENTS / F.col("dims")))
-    layout = scratch_table(classes.groupBy("dims").agg(F.ceil(F.count("*") / capacity).alias("shards")))
-    dealt = classes.join(layout, "dims").withColumn("shard", F.pmod(F.xxhash64("class_id"), "shards"))
-    schema = f"{dealt.schema.toDDL()}, links array<array<int>>"
-    nodes = scratch_table(per_group(dealt.groupBy("dims", "shard"), partial(_index, settings), schema))
+    layout = classes.groupBy("dims").agg(F.ceil(F.count("*") / capacity).alias("shards"))
+    layout, shard = scratch_table(layout), F.pmod(F.xxhash64("class_id"), "shards")
+    dealt = classes.join(layout, "dims").withColumn("shard", shard)
+    schema, index = f"{dealt.schema.toDDL()}, links array<array<int>>", partial(_index, settings)
+    nodes = scratch_table(per_group(dealt.groupBy("dims", "shard"), index, schema))
 
     paired = nodes.select("*", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"))
-    paired = paired.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+    paired = paired.withColumns(
+        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+    )
     # A pair of shards is few bytes but much work, so adaptive execution must not merge the tasks.
     pairs = layout.agg(F.sum(F.col("shards") * (F.col("shards") + 1))).first()[0] or 1
     tasks = min(pairs, 16 * classes.sparkSession.sparkContext.defaultParallelism)
     tiles = paired.repartition(tasks, "dims", "low", "high").groupBy("dims", "low", "high")
-    return per_group(tiles, partial(_link, threshold, settings), f"{TALLY}, beam long, recall double")
+    return per_group(
+        tiles, partial(_link, threshold, settings), f"{TALLY}, beam long, recall double"
+    )
 
 
 class _Vectors:
@@ -122,7 +127,8 @@ class _Vectors:
         return cls(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
 
     def cosines(self, own: np.ndarray | slice, other: "_Vectors", theirs: np.ndarray | slice):
-        return self.exact[own] @ other.exact[theirs].T / np.outer(self.norms[own], other.norms[theirs])
+        products = self.exact[own] @ other.exact[theirs].T
+        return products / np.outer(self.norms[own], other.norms[theirs])
 
 
 class _Shard:
@@ -141,7 +147,9 @@ class _Shard:
     def matches(self, queries: _Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Verified pairs of a query and a node, batch by batch."""
         for asking, near in self._graph.within(queries.units, self._threshold - _SLACK, beam):
-            rows, columns = np.nonzero(queries.cosines(asking, self.vectors, near) >= self._threshold)
+            rows, columns = np.nonzero(
+                queries.cosines(asking, self.vectors, near) >= self._threshold
+            )
             yield asking[rows], near[columns]
 
     def audited_beam(self, queries: _Vectors, settings: SearchSettings) -> tuple[int, float]:
@@ -165,8 +173,9 @@ class _Shard:
         return _Vectors(math.cos(angle) * targets + math.sin(angle) * aside)
 
     def _recall(self, audit: _Vectors, beam: int) -> float:
-        """The share of its true neighbours that a query finds, averaged over those that have any."""
-        true = (audit.cosines(slice(None), self.vectors, slice(None)) >= self._threshold).sum(axis=1)
+        """The mean share of its true neighbours that a query finds, if it has any."""
+        cosines = audit.cosines(slice(None), self.vectors, slice(None))
+        true = (cosines >= self._threshold).sum(axis=1)
         found = sum(np.bincount(rows, minlength=len(true)) for rows, _ in self.matches(audit, beam))
         return float(np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
 

@@ -33,7 +33,9 @@ def sketch(text: str | Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
         def add_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + (_PART_SHINGLES - 1), last))
             hashes = F.transform(
-                starts, lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, width)), 1)
+                starts, lambda start: F.shiftrightunsigned(
+                    F.xxhash64(F.slice(words, start, width)), 1
+                )
             )
             return merge(so_far, hashes, k)
 

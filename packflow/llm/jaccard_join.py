@@ -33,12 +33,12 @@ _BLOCK_TOKENS = 1 << 19
 def jaccard_join(
     docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 256
 ) -> DataFrame:
-    """Link documents whose sets of ``width``-word shingles have ``percent`` of their union in common.
+    """Link documents whose sets of ``width``-word shingles share ``percent`` of their union.
 
     Returns ``doc_id``, ``n_shingles``, ``n_links`` (the other documents linked directly) and
     ``component_id`` (the smallest id reachable by links). A to Z are lower-cased, and words are the
-    runs between ASCII white space. Shingles are compared by 64-bit hashes; no candidate is capped or
-    sampled. ``block_sets`` is how many sets of a large cell make one block.
+    runs between ASCII white space. Shingles are compared by 64-bit hashes; no candidate is capped
+    or sampled. ``block_sets`` is how many sets of a large cell make one block.
 
     A text of fewer words is one shingle. One that is null or has no words has none, and links with
     nothing. Rows without an id are left out, and rows that share one count as one document.
@@ -48,7 +48,8 @@ def jaccard_join(
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     with scratch_scope(docs.sparkSession) as scope:
         schema, text = "n_shingles long, digest binary", whole_text().cast("binary")
-        members = scratch_table(with_columns(docs, schema, partial(_profiles, width), text).drop("text"))
+        members = with_columns(docs, schema, partial(_profiles, width), text)
+        members = scratch_table(members.drop("text"))
         classes = members.dropna().groupBy("digest")
         classes = scratch_table(
             classes.agg(
@@ -73,7 +74,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 def _shingle_sets(width: int, texts: list[bytes]) -> list[np.ndarray]:
     # No word is empty, so padding a short text with empty words gives it a shingle of its own.
     split = (text.lower().split() for text in texts)
-    hashes, counts = word_hashes([words and words + [b""] * (width - len(words)) for words in split])
+    hashes, counts = word_hashes(
+        [words and words + [b""] * (width - len(words)) for words in split]
+    )
     shingles, offsets = window_hashes(hashes, width), offsets_of(counts).tolist()
     sets = []
     for start, stop in zip(offsets, offsets[1:]):
@@ -103,7 +106,7 @@ def _linkable_sets(docs: DataFrame, classes: DataFrame, width: int, percent: int
 
 
 def _tiles(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Each set once for every task that needs it: a ``cell`` and its blocks ``low`` and ``high``."""
+    """Each set once for each of its tasks: a ``cell`` and two blocks, ``low`` and ``high``."""
     listed = F.size("tokens")
     prefix = F.slice("tokens", 1, listed - F.expr(f"int((size * {percent} + 99) div 100)") + 1)
     postings = sets.select("class_id", listed.alias("listed"), F.explode(prefix).alias("token"))
@@ -131,7 +134,9 @@ def _join_tile(percent: int, tile: pa.Table) -> pa.Table:
     listed, sizes = tokens.value_lengths().to_numpy(), tile["size"].to_numpy()
     index = SetIndex(tokens.flatten().to_numpy(), listed, sizes, percent)
     tally = LinkTally(tile["class_id"].to_numpy(), tile["copies"].to_numpy())
-    in_low, in_high = (tile["block"].to_numpy() == tile[side][0].as_py() for side in ("low", "high"))
+    in_low, in_high = (
+        tile["block"].to_numpy() == tile[side][0].as_py() for side in ("low", "high")
+    )
     cells, visits = earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy()
     offsets = offsets_of(visits)
     for one, others in index.answers(in_low):

@@ -84,8 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the language's posterior probability, tempered because every character is counted
     once for each length of n-gram. Ties go to the first language in alphabetical order. A text that
-    is null or has no letter is ``und`` with score 0, as is every text under a model that has learned
-    nothing. Rows are judged on their own, repeated or not, and nothing is shuffled.
+    is null or has no letter is ``und`` with score 0, as is every text under a model that has
+    learned nothing. Rows are judged on their own, repeated or not, and nothing is shuffled.
     """
     scorer = per_worker(docs.sparkSession, lambda: _Scorer(model))
     return with_columns(

@@ -41,10 +41,12 @@ class LexiconTrie:
             self._add(stem, 0).stem = weight
         self._width = max(map(len, [*terms, *stems]), default=0) + _MAX_EDITS + 1
         if self._width > _MAX_LETTERS:
-            raise ValueError(f"a lexicon entry is over {_MAX_LETTERS - _MAX_EDITS - 1} letters long")
+            raise ValueError(
+                f"a lexicon entry is over {_MAX_LETTERS - _MAX_EDITS - 1} letters long"
+            )
 
     def weights(self, words: Sequence[str]) -> np.ndarray:
-        """Each word's best match: its entry's weight, discounted for every edit; 0 if it has none."""
+        """The weight of each word's best match, discounted for every edit; 0 if it has none."""
         # A word that is cut to this width is still too long to match any term.
         spelled = np.array(words, f"<U{self._width}")
         batches = [self._walk(spelled[n : n + _BATCH]) for n in range(0, len(words), _BATCH)]
@@ -58,7 +60,7 @@ class LexiconTrie:
         return node
 
     def _walk(self, spelled: np.ndarray) -> np.ndarray:
-        """Bit i of ``states[e]``: the trie's path is within e edits of the word's first i letters."""
+        """Bit i of ``states[e]`` says that the path is within e edits of the first i letters."""
         letters, lengths = spelled.view("<u4").reshape(-1, self._width), np.strings.str_len(spelled)
         bits, places = 2 << np.arange(self._width), {}
         best = np.zeros(len(spelled))
@@ -82,7 +84,7 @@ class LexiconTrie:
 
 
 def _step(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
-    """Read a letter: it matches, or at the cost of an edit is missing, replaced or followed by one."""
+    """Read a letter: it matches, or for an edit is missing, replaced or followed by another."""
     stepped = [states[0] << 1 & matching]
     for fewer, same in zip(states, states[1:]):
         stepped.append(same << 1 & matching | fewer | (fewer | stepped[-1]) << 1)

@@ -43,7 +43,9 @@ class LinkTally:
         )
 
 
-def label_members(members: DataFrame, key: str, classes: DataFrame, tallies: DataFrame) -> DataFrame:
+def label_members(
+    members: DataFrame, key: str, classes: DataFrame, tallies: DataFrame
+) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to rows that have a ``key`` and a content ``digest``.
 
     ``classes`` has ``digest``, ``class_id`` and ``copies``; further columns are passed on. A row

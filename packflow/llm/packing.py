@@ -37,8 +37,8 @@ def cut_pieces(
     """Encode each ``text``, append ``end_id``, and cut only what is longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    the packed ``ids``. A null or empty text is one piece holding the end id. Every row gives its own
-    pieces, even if its id is null or repeated.
+    the packed ``ids``. A null or empty text is one piece holding the end id. Every row gives its
+    own pieces, even if its id is null or repeated.
     """
     definition = Path(tokenizer_file).read_bytes()
     encoder = per_worker(docs.sparkSession, lambda: _encoder(definition))
@@ -64,7 +64,9 @@ def cut_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (cut(batch[part]) for part in byte_ranges(batch["text"], SEGMENT_SLICE_BYTES))
+            yield from (
+                cut(batch[part]) for part in byte_ranges(batch["text"], SEGMENT_SLICE_BYTES)
+            )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
@@ -82,8 +84,8 @@ def pack_pieces(
     partners. ``partition``, ``partition_sequences`` and ``partition_bound`` are the certificate.
 
     Only lengths take part in the packing; other columns are stored once and joined back. Repeated
-    rows are separate pieces. A row whose length is null, negative or over ``capacity`` has no place,
-    and gets nulls.
+    rows are separate pieces. A row whose length is null, negative or over ``capacity`` has no
+    place, and gets nulls.
     """
     numbered = pieces.select(
         F.monotonically_increasing_id().alias("item"),

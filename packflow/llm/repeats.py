@@ -45,10 +45,11 @@ def repeated_keys(docs: DataFrame, extract: Extractor, count_up_to: int = 2) ->
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(text_bytes / _BUCKET_TEXT_BYTES, 2 * spark.sparkContext.defaultParallelism)
-    passes = math.ceil(math.log(buckets, int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT)))))
+    fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(_DEFAULT_FAN_OUT)))
+    passes = math.ceil(math.log(buckets, fan_out))
     dealer = _Dealer(math.ceil(buckets ** (1 / passes)), passes, count_up_to)
 
-    # A task that is run again must deal every occurrence as before, whatever order its rows come in.
+    # A task that is run again must deal as before, whatever order its rows come in.
     ordered = texts.sortWithinPartitions("doc_id")
     blocks = ordered.mapInArrow(partial(dealer.from_texts, extract), _BLOCKS)
     for digit in range(1, passes):

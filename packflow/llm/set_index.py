@@ -39,8 +39,9 @@ class SetIndex:
         """Each set flagged in ``asking``, with the other sets that are similar enough to it.
 
         Jaccard distance is a metric. So if a pivot is searched for with the threshold relaxed by
-        some reach, what it finds includes all answers of any set within that reach. Such a set never
-        probes the index: its overlaps are the pivot's, corrected by the few tokens that differ.
+        some reach, what it finds includes all answers of any set within that reach. Such a set
+        never probes the index: its overlaps are the pivot's, corrected by the few tokens that
+        differ.
         """
         sizes, waiting = self._sizes, asking.copy()
         for pivot in np.argsort(sizes / self._listed, kind="stable").tolist():
@@ -84,7 +85,8 @@ class SetIndex:
         starts = np.searchsorted(self._entries, blocks * span)
         stops = np.searchsorted(self._entries, blocks * span + block_sizes - needed, "right")
         found = np.zeros(len(self._sizes), bool)
-        found[self._entry_sets[expand_runs(starts, (stops - starts) * (left_in_probe >= needed))]] = True
+        entries = expand_runs(starts, (stops - starts) * (left_in_probe >= needed))
+        found[self._entry_sets[entries]] = True
         found[probe] = True
         return np.flatnonzero(found)
 

@@ -2,9 +2,9 @@
 
 Each window of k words is an edge, from the node of its first k - 1 words to the node of its last
 k - 1, and each document is a walk. Edges that are walked more than once are compacted into maximal
-nonbranching paths. Every walk that enters such a path follows it to its end, so a path is a repeated
-passage, and its earliest occurrence is its source. Edges are only hashes, so each later occurrence
-is checked against the words at the source's coordinates before it is removed.
+nonbranching paths. Every walk that enters such a path follows it to its end, so a path is a
+repeated passage, and its earliest occurrence is its source. Edges are only hashes, so each later
+occurrence is checked against the words at the source's coordinates before it is removed.
 """
 
 from collections.abc import Iterator
@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, k: int = WINDOW_WORDS, node_bits: int = 32)
 
 
 def repeated_spans(docs: DataFrame, k: int = WINDOW_WORDS, node_bits: int = 32) -> DataFrame:
-    """The ``length`` words from ``start`` of ``doc_id`` that repeat ``source_start`` of ``source_id``.
+    """The spans, ``length`` words from ``start``, that repeat ``source_start`` of ``source_id``.
 
     Ids must be unique, and positions count words from 0. Spans of a document may overlap. Nodes are
     hashed to ``node_bits``, 32 at most; fewer bits cost time, but never change the result.
@@ -96,7 +96,9 @@ def _compact(walked: DataFrame, k: int) -> DataFrame:
         "doc_id", "start + 1 as start", "edge & 4294967295 as node", "arrivals as walks", "1 as met"
     )
     nodes = leaving.join(entering, ["doc_id", "start", "node", "walks"], "full")
-    ends = scratch_table(nodes.where("edge is null or met is null").select("doc_id", "start", "edge"))
+    ends = scratch_table(
+        nodes.where("edge is null or met is null").select("doc_id", "start", "edge")
+    )
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("start")).alias("rank")
     heads = ends.where("edge is not null").select("doc_id", rank, "start", "edge")
     tails = ends.where("edge is null").select("doc_id", rank, F.col("start").alias("stop"))
@@ -123,9 +125,9 @@ def _verify(docs: DataFrame, spans: DataFrame, k: int) -> DataFrame:
     if failed.isEmpty():
         return spans.where(later).select(*columns)
     starts = F.explode(F.sequence("start", F.col("start") + F.col("length") - k)).alias("start")
-    windows = spans.join(failed, list(_SOURCE), "semi").select("doc_id", starts, F.lit(k).alias("length"))
-    windows = scratch_table(_with_digests(docs, windows))
-    earliest = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")))
+    windows = spans.join(failed, list(_SOURCE), "semi").select("doc_id", starts)
+    windows = scratch_table(_with_digests(docs, windows.withColumn("length", F.lit(k))))
+    earliest = F.expr("min(struct(doc_id as source_id, start as source_start))")
     firsts = windows.groupBy("digest").agg(earliest.alias("source")).select("digest", "source.*")
     mended = windows.join(scratch_table(firsts), "digest").select(*columns)
     return spans.join(failed, list(_SOURCE), "anti").select(*columns).union(mended).where(later)

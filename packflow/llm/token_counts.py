@@ -36,7 +36,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
 def _counter(definition: bytes) -> SegmentEncoder:
     encode = load_tokenizer(definition).encode_batch_fast
-    return SegmentEncoder(lambda texts: map(len, encode(texts, add_special_tokens=False)), pa.int64())
+    return SegmentEncoder(
+        lambda texts: map(len, encode(texts, add_special_tokens=False)), pa.int64()
+    )
 
 
 def _piece_counter(definition: bytes) -> SegmentEncoder:

@@ -37,9 +37,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, with the ``evidence`` and ``n_words`` that it comes from.
 
     Every word of the whole ``text`` is matched against the lexicon, misspellings included, and
-    weighed by the window around it, in which quotation counts less and address more. A null or empty
-    text has no evidence and so the lowest score. Rows are scored on their own, repeated or not, and
-    nothing is shuffled.
+    weighed by the window around it, in which quotation counts less and address more. A null or
+    empty text has no evidence and so the lowest score. Rows are scored on their own, repeated or
+    not, and nothing is shuffled.
     """
     meter = per_worker(docs.sparkSession, lambda: AbuseMeter(model.lexicon))
     coefficients = np.array(model.coefficients)
@@ -61,10 +61,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a model from the ``text`` of the documents that ``labels`` marks ``toxic``, 1 or 0.
 
-    At most ``max_examples`` labels are used, chosen by hash, so they can be broadcast and the corpus
-    is not shuffled. A word becomes a term if the documents that have it are surely toxic about half
-    the time or more, and a beginning becomes a stem if the same holds for the words that have it. The
-    best ``max_entries`` of each join ``known_terms``. Look-alikes from clean documents are exempted.
+    At most ``max_examples`` labels are used, chosen by hash, so they can be broadcast and the
+    corpus is not shuffled. A word becomes a term if the documents that have it are surely toxic
+    about half the time or more, and a beginning becomes a stem if the same holds for the words that
+    have it. The best ``max_entries`` of each join ``known_terms``. Look-alikes from clean documents
+    are exempted.
 
     Null labels and ids are ignored, and a document with both labels is toxic. Without examples, the
     model knows ``known_terms`` alone.
@@ -85,7 +86,7 @@ def fit_toxicity(
 
 
 def _without_toxic_copies(examples: DataFrame) -> DataFrame:
-    """Near copies of a toxic text are one example; otherwise all its rare words would seem toxic."""
+    """Near copies of a toxic text are one example, or all its rare words would seem toxic."""
     hashes = F.explode(sketch("text", _COPY_SKETCH)).alias("hash")
     hashes = scratch_table(examples.where("toxic").select("doc_id", hashes))
     firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
@@ -114,7 +115,9 @@ def _count_words(examples: DataFrame) -> DataFrame:
         for batch in batches:
             yield from (count(batch[part]) for part in byte_ranges(batch["text"], _SLICE_BYTES))
 
-    counted = examples.select("text", "toxic").mapInArrow(run, "entry string, toxic long, clean long")
+    counted = examples.select("text", "toxic").mapInArrow(
+        run, "entry string, toxic long, clean long"
+    )
     words = counted.where(F.length("entry") <= _MAX_TERM_LETTERS).groupBy("entry")
     return words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 

@@ -12,8 +12,14 @@ from tests.llm.support import ODD_TEXTS, prose, with_clashes
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
 RECORDS = [
-    ({"messages": [{"role": "user", "content": "q"}, {"content": "a", "role": "assistant"}]}, EXCHANGE),
-    ({"prompt": "q", "messages": [{"role": "user", "content": [{"text": "q"}, {"text": "r"}]}]}, [("user", "qr")]),
+    (
+        {"messages": [{"role": "user", "content": "q"}, {"content": "a", "role": "assistant"}]},
+        EXCHANGE,
+    ),
+    (
+        {"prompt": "q", "messages": [{"role": "user", "content": [{"text": "q"}, {"text": "r"}]}]},
+        [("user", "qr")],
+    ),
     ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, EXCHANGE),
     ({"turns": [{"role": None, "text": None}]}, [("", "")]),
     ({"instruction": "q", "input": "", "output": "a"}, EXCHANGE),
@@ -57,7 +63,9 @@ def test_the_exact_text_and_mask(spark):
 
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "</s>")])
 def test_hostile_texts_come_back_unchanged_and_forge_no_marker(spark, template):
-    chance, bits = random.Random(0), [*template.controls, "\\", "<", "<|", "|>", "[", "\n", "$1", "é"]
+    chance, bits = random.Random(0), [
+        *template.controls, "\\", "<", "<|", "|>", "[", "\n", "$1", "é"
+    ]
     texts = ["".join(chance.choices(bits, k=chance.randrange(6))) for _ in range(400)]
     texts += [*ODD_TEXTS[1:], prose(1, 300_000)]
     turns = [(chance.choice(["user", "assistant", text[:20]]), text) for text in texts]
@@ -77,7 +85,9 @@ def test_hostile_texts_come_back_unchanged_and_forge_no_marker(spark, template):
 def test_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 0, None, None)]
     rows = spark.createDataFrame(
-        [*rows, rows[2], (None, 0, "user", "lost")], "conv_id long, turn long, role string, text string"
+        [
+            *rows, rows[2], (None, 0, "user", "lost")
+        ], "conv_id long, turn long, role string, text string"
     )
     (chat,) = format_chats(gather_turns(with_clashes(rows, "record", "content"))).collect()
     assert [turn.text for turn in chat.turns] == ["", "a", "a", "b", "last"]
@@ -87,7 +97,9 @@ def test_rows_are_gathered_in_a_defined_order(spark):
 def test_unreadable_records_keep_their_rows_and_no_python_runs(spark):
     records = spark.sql("select * from values ('{broken'), (null), (null) as t(record)")
     formatted = format_chats(with_clashes(records, "turns", "formatted", "paths"))
-    assert [(row.formatted, row.loss_spans, row.paths) for row in formatted.collect()] == [(None, None, "mine")] * 3
+    assert [
+        (row.formatted, row.loss_spans, row.paths) for row in formatted.collect()
+    ] == [(None, None, "mine")] * 3
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
 
 

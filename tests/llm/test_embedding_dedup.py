@@ -55,12 +55,17 @@ def test_pairs_crowds_chains_and_copies_across_shards(spark):
 
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    near, far = ([math.cos(angle), math.sin(angle)] for angle in math.acos(0.9) * np.array([0.999999, -1.000001]))
+    near, far = (
+        [math.cos(angle), math.sin(angle)]
+        for angle in math.acos(0.9) * np.array([0.999999, -1.000001])
+    )
     usable = [[1.0, 0.0], [1e300, 0.0], near, far, [1.0, 0.0, 0.0], [2.0], [3.0]]
     rows = [*enumerate([*usable, *unusable, *unusable]), (0, [1.0, 0.0]), (None, [1.0, 0.0])]
     frame = with_clashes(spark.createDataFrame(rows, SCHEMA), "vector", "digest", "kept")
     found = by_id(embedding_duplicates(frame), "vec_id")
-    assert [found[n][1:3] for n in range(7)] == [(2, 0), (2, 0), (2, 0), (0, 3), (0, 4), (1, 5), (1, 5)]
+    assert [found[n][1:3] for n in range(7)] == [
+        (2, 0), (2, 0), (2, 0), (0, 3), (0, 4), (1, 5), (1, 5)
+    ]
     assert [found[n][1:4] for n in range(7, len(found))] == [(0, n, True) for n in range(7, 19)]
 
 

@@ -29,7 +29,9 @@ def test_small_sets_are_measured_exactly(spark):
 
 def test_large_sets_are_estimated_within_their_error(spark):
     texts = [prose(seed, 3000 * seed) for seed in range(1, 7)]
-    pairs = [(text, edited(text, 0, 400)) for text in texts] + [(t[: len(t) // 2], t) for t in texts]
+    pairs = [(text, edited(text, 0, 400)) for text in texts] + [
+        (t[: len(t) // 2], t) for t in texts
+    ]
     for row in compared(spark, pairs, k=256):
         own, theirs = shingles(row.text), shingles(row.other)
         assert row.n_shingles == pytest.approx(len(own), rel=0.2)
@@ -55,7 +57,9 @@ def test_sketches_of_parts_merge_into_the_sketch_of_the_whole(documents):
 def test_odd_rows_keep_their_place_and_no_python_runs(spark, documents):
     docs = with_clashes(documents([(1, "a"), (1, "a"), (None, None)]), "sketch", "words")
     rows = fingerprint(docs).collect()
-    assert [(len(row.fingerprint), row.words) for row in rows] == [(16, "mine"), (16, "mine"), (0, "mine")]
+    assert [(len(row.fingerprint), row.words) for row in rows] == [
+        (16, "mine"), (16, "mine"), (0, "mine")
+    ]
     assert fingerprint(documents([])).collect() == []
     plan = fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text")))
     plan = plan._jdf.queryExecution().executedPlan().toString()

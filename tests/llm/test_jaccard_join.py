@@ -27,14 +27,20 @@ def shingles(text: str | None, width: int) -> set:
 
 def all_links(sets: dict[int, set], percent: int) -> dict[int, list[int]]:
     return {
-        one: [n for n, b in sets.items() if n != one and a and 100 * len(a & b) >= percent * len(a | b)]
+        one: [
+            n
+            for n, b in sets.items()
+            if n != one and a and 100 * len(a & b) >= percent * len(a | b)
+        ]
         for one, a in sets.items()
     }
 
 
 def index_of(sets: list[set], percent: int) -> SetIndex:
     counts = Counter(token for one in sets for token in one)
-    lists = [sorted((t for t in one if counts[t] > 1), key=lambda t: (counts[t], t)) for one in sets]
+    lists = [
+        sorted((t for t in one if counts[t] > 1), key=lambda t: (counts[t], t)) for one in sets
+    ]
     listed, sizes = np.array([len(one) for one in lists]), np.array([len(one) for one in sets])
     return SetIndex(np.concatenate(lists), listed, sizes, percent)
 
@@ -48,13 +54,17 @@ def test_the_index_answers_every_set_exactly(percent):
         for base in chance.choices(bases, k=200)
     ]
     answers = index_of(sets, percent).answers(np.ones(len(sets), bool))
-    assert {one: others.tolist() for one, others in answers} == all_links(dict(enumerate(sets)), percent)
+    assert {one: others.tolist() for one, others in answers} == all_links(
+        dict(enumerate(sets)), percent
+    )
 
 
 def test_similar_sets_are_answered_without_probing_the_index(monkeypatch):
     index, probes = index_of([{*range(100), 1000 + n} for n in range(50)], 85), []
     candidates = index._candidates
-    monkeypatch.setattr(index, "_candidates", lambda *args: probes.append(args) or candidates(*args))
+    monkeypatch.setattr(
+        index, "_candidates", lambda *args: probes.append(args) or candidates(*args)
+    )
     assert [len(others) for _, others in index.answers(np.ones(50, bool))] == [49] * 50
     assert len(probes) == 1
 
@@ -79,7 +89,9 @@ def test_links_and_components_of_crowds_chains_and_odd_texts(documents, width, p
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(documents):
     words = [f"w{n}" for n in range(20)]
     rows = [(n, " ".join(part)) for n, part in enumerate([words, words[:17], words[4:]])]
-    docs = with_clashes(documents([*rows, rows[0], (None, "x"), (7, None)]), "digest", "component_id")
+    docs = with_clashes(
+        documents([*rows, rows[0], (None, "x"), (7, None)]), "digest", "component_id"
+    )
     kept = drop_near_duplicates(docs, width=1, percent=85)
     assert kept.columns == docs.columns
     assert sorted(by_id(kept)) == [0, 2, 7]

@@ -27,7 +27,10 @@ def fewest_bins(lengths: list[int], capacity: int, loads: tuple[int, ...] = ())
     if not lengths:
         return len(loads)
     first, *rest = lengths
-    choices = {tuple(sorted((*loads[:n], load + first, *loads[n + 1 :]))) for n, load in enumerate((*loads, 0))}
+    choices = {
+        tuple(sorted((*loads[:n], load + first, *loads[n + 1 :])))
+        for n, load in enumerate((*loads, 0))
+    }
     return min(fewest_bins(rest, capacity, choice) for choice in choices if choice[-1] <= capacity)
 
 
@@ -46,7 +49,9 @@ def count_sequences(rows: list, capacity: int) -> int:
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity) <= bins.max() + 1
+    assert lower_bound(
+        np.array(lengths), capacity
+    ) <= fewest_bins(lengths, capacity) <= bins.max() + 1
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -81,13 +86,17 @@ def test_sequences_give_back_every_document(documents):
         for piece in sequence.pieces:
             restored[piece.doc_id][piece.start] = ids[piece.offset : piece.offset + piece.length]
     for doc_id, ids in enumerate(map(document_ids, texts)):
-        assert restored[doc_id] == {start: ids[start : start + 64] for start in range(0, len(ids), 64)}
+        assert restored[doc_id] == {
+            start: ids[start : start + 64] for start in range(0, len(ids), 64)
+        }
 
 
 def test_repeated_and_impossible_rows(spark, documents):
     pieces = spark.createDataFrame([(5,), (5,), (None,), (11,), (-1,)], "length long")
     rows = pack_pieces(with_clashes(pieces, "item", "row", "offset"), capacity=10).collect()
-    assert {(row.length, row.offset) for row in rows} == {(5, 0), (5, 5), (None, None), (11, None), (-1, None)}
+    assert {(row.length, row.offset) for row in rows} == {
+        (5, 0), (5, 5), (None, None), (11, None), (-1, None)
+    }
     assert {(row.item, row.row) for row in rows} == {("mine", "mine")}
     assert cut_pieces(documents([(1, "a"), (1, "a"), (None, None)]), TOKENIZER).count() == 3
 

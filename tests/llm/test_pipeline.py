@@ -16,11 +16,18 @@ QUOTING = {400: f"{prose(400, 70, 400)}\n{CLEAN[2]}", 401: " ".join(CLEAN[3].spl
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     folder, texts = tmp_path_factory.mktemp("corpus"), CLEAN | TOXIC | UNREADABLE | COPIES | QUOTING
-    rows = [(n, text, "en" if n % 9 else None, None, text and len(text) or 0) for n, text in texts.items()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    rows = [
+        (n, text, "en" if n % 9 else None, None, text and len(text) or 0)
+        for n, text in texts.items()
+    ]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, n_chars long"
+    )
     with_clashes(docs, "score", "row", "n_words").write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in range(110)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 

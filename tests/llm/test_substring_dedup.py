@@ -58,15 +58,26 @@ def test_a_dense_graph_with_and_without_colliding_hashes(documents, node_bits):
 
 def test_paths_end_where_walks_branch(documents):
     docs = documents(["a b c d e f g", "x a b c d e f g", "y d e f g z"])
-    spans = repeated_spans(docs, k=3).select("doc_id", "start", "length", "source_id", "source_start")
+    spans = repeated_spans(docs, k=3).select(
+        "doc_id", "start", "length", "source_id", "source_start"
+    )
     assert sorted(spans.collect()) == [(1, 1, 5, 0, 0), (1, 4, 4, 0, 3), (2, 1, 4, 0, 3)]
 
 
 def test_spacing_columns_and_odd_ids(documents):
-    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, " x\n\ta  b\nc y\n z "), (3, "q"), (3, None)]
+    rows = [
+        (1, "a b c"),
+        (1, "a b c"),
+        (None, "a b c"),
+        (2, " x\n\ta  b\nc y\n z "),
+        (3, "q"),
+        (3, None),
+    ]
     docs = with_clashes(documents(rows), "spans", "start", "rest", "n_words")
     cleaned = by_id(remove_repeats(docs, k=3))
-    assert {key: row.text for key, row in cleaned.items()} == {1: "a b c", 2: " x\n\ty\n z ", 3: "q"}
+    assert {key: row.text for key, row in cleaned.items()} == {
+        1: "a b c", 2: " x\n\ty\n z ", 3: "q"
+    }
     assert cleaned[2][2:] == ("mine", "mine", "mine", "mine", 6, 3)
 
 
@@ -77,7 +88,9 @@ def test_an_empty_table(documents):
 @pytest.mark.parametrize("fan_out", [1024, 2])
 def test_repeated_keys_are_all_found_in_one_pass_or_several(spark, documents, fan_out):
     def numbers(texts):
-        found = [(int(w), n, at) for n, text in enumerate(texts) for at, w in enumerate(text.split())]
+        found = [
+            (int(w), n, at) for n, text in enumerate(texts) for at, w in enumerate(text.split())
+        ]
         keys, owners, positions = np.array(found).T
         return keys.astype(np.uint64), owners, positions
 

@@ -25,7 +25,9 @@ from packflow.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, by_id, prose, table_rows, with_clashes
 
 LIBRARY = {
-    name: Tokenizer.from_file(str(tokenizer_path(name))) for name in (BYTE_TOKENIZER, WORD_TOKENIZER)
+    name: Tokenizer.from_file(str(tokenizer_path(name))) for name in (
+        BYTE_TOKENIZER, WORD_TOKENIZER
+    )
 }
 TEXTS = [*ODD_TEXTS, prose(1, 100_000)]
 BITS = [*" \n\t\r\x0b\x1c\x85\xa0 　 aZé1.'", "'s", "́", "中", "<|endoftext|>"]

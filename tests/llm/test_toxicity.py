@@ -14,7 +14,9 @@ from packflow.llm.queries import document_toxicity
 from packflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, edited, prose, table_rows, with_clashes
 
-LEXICON = Lexicon({"idiot": 1.0, "worthless": 1.0, "scum": 1.0}, {"blorf": 0.8}, frozenset({"idiom"}))
+LEXICON = Lexicon(
+    {"idiot": 1.0, "worthless": 1.0, "scum": 1.0}, {"blorf": 0.8}, frozenset({"idiom"})
+)
 LABELS = "doc_id long, toxic int"
 
 
@@ -72,7 +74,9 @@ def test_odd_texts_and_rows(documents):
     rows = [*enumerate([*abusive, *ODD_TEXTS]), (1, abusive[1]), (None, abusive[1])]
     docs = with_clashes(documents(rows), "score", "toxic")
     scores = [row.score for row in score_toxicity(docs, ToxicityModel(LEXICON)).collect()]
-    assert [score >= 0.5 for score in scores] == [True, True] + [False] * (len(ODD_TEXTS) + 1) + [True] * 2
+    assert [
+        score >= 0.5 for score in scores
+    ] == [True, True] + [False] * (len(ODD_TEXTS) + 1) + [True] * 2
     assert all(0 <= score <= 1 for score in scores)
     assert score_toxicity(documents([]), ToxicityModel(LEXICON)).collect() == []
 
