@@ -83,7 +83,7 @@ class AbuseMeter:
 
     def __init__(self, lexicon: Lexicon):
         self._trie, self._harmless = LexiconTrie(lexicon.terms, lexicon.stems), lexicon.harmless
-        self._split, self._weights = WordSplitter(), Memo(self._weigh, limit=1 << 22)
+        self._split, self._weights = WordSplitter(), Memo(self._weigh, pa.float64())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's evidence, which sums its words' weights in context, and its word count."""
@@ -100,8 +100,8 @@ class AbuseMeter:
         evidence = np.bincount(owners, weights[hits] * factors, len(texts))
         return evidence, np.diff(np.searchsorted(starts, bounds))
 
-    def _weigh(self, words: pa.Array) -> pa.Array:
+    def _weigh(self, words: pa.Array) -> list[float]:
         words = to_list(words)
         weights = self._trie.weights(words)
         weights[[n for n in np.flatnonzero(weights).tolist() if words[n] in self._harmless]] = 0
-        return pa.array(weights)
+        return weights.tolist()

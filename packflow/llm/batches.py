@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from packflow.llm.corpus import with_fields
 
 SLICE_BYTES = 1 << 22
 
+_REMEMBERED_LENGTH = 32
+
 
 def byte_ranges(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings into consecutive ranges that hold about equal bytes, and about ``limit`` at most.
@@ -112,21 +115,26 @@ def expand_runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Memo:
     """Applies a costly function of strings once to each distinct one, within bounded memory.
 
-    When it outgrows ``limit`` bytes of strings it forgets the newer half: frequent strings are
-    met early.
+    Only short strings are remembered. Beyond ``limit`` of them it forgets the newer half, since
+    frequent strings are met early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], limit: int = 1 << 23):
-        self._compute, self._limit = compute, limit
-        self._keys = pa.array([], pa.large_string())
-        self._values = compute(self._keys)
+    def __init__(
+        self, compute: Callable[[pa.Array], list], kind: pa.DataType, limit: int = 800_000
+    ):
+        self._compute, self._kind, self._limit = compute, kind, limit
+        self._known = {}
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        asked, known = pc.dictionary_encode(strings), len(self._keys)
-        merged = pc.dictionary_encode(pa.concat_arrays([self._keys, asked.dictionary]))
-        keys = merged.dictionary
-        values = pa.concat_arrays([self._values, self._compute(keys[known:])])
-        ends = flat_bytes(keys)[1]
-        kept = len(keys) if ends[-1] <= self._limit else np.searchsorted(ends[1:], self._limit // 2)
-        self._keys, self._values = keys[:kept], values[:kept]
-        return values.take(merged.indices[known:]).take(asked.indices)
+        asked, known = pc.dictionary_encode(strings), self._known
+        keys = to_list(asked.dictionary)
+        values = list(map(known.get, keys))
+        missing = [place for place, value in enumerate(values) if value is None]
+        fresh = self._compute(asked.dictionary.take(pa.array(missing, pa.int64())))
+        for place, value in zip(missing, fresh):
+            values[place] = value
+            if len(keys[place]) <= _REMEMBERED_LENGTH:
+                known[keys[place]] = value
+        if len(known) > self._limit:
+            self._known = dict(islice(known.items(), self._limit // 2))
+        return pa.array(values, self._kind).take(asked.indices)

@@ -39,9 +39,7 @@ def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     A null text counts as empty, with no ids. Every row is encoded on its own, repeated or not.
     """
     definition = _read_definition(tokenizer_file)
-    encoder = per_worker(
-        docs.sparkSession, lambda: SegmentEncoder(_Encoder(definition), pa.large_binary())
-    )
+    encoder = per_worker(docs.sparkSession, lambda: _Encoder(definition).by_segments())
     encoded = with_columns(
         docs,
         "ids binary",
@@ -120,7 +118,10 @@ class _Encoder:
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._word_ids = lru_cache(_CACHED_WORDS)(self._merge_word)
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def by_segments(self) -> SegmentEncoder:
+        return SegmentEncoder(self._encode, pa.large_binary(), self._special)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join(map(self._stretch_ids, self._at_special.split(text))) for text in texts]
 
     def _stretch_ids(self, text: str) -> bytes:

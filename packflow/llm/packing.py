@@ -22,7 +22,13 @@ from packflow.llm.batches import (
 )
 from packflow.llm.bins import best_fit_decreasing, lower_bound
 from packflow.llm.corpus import columns_but, whole_text
-from packflow.llm.segments import ID_TYPE, SEGMENT_SLICE_BYTES, SegmentEncoder, load_tokenizer
+from packflow.llm.segments import (
+    ID_TYPE,
+    SEGMENT_SLICE_BYTES,
+    SegmentEncoder,
+    load_tokenizer,
+    special_strings,
+)
 from packflow.session import scratch_scope, scratch_table
 
 _PLACE = ("sequence_id", "offset", "partition", "partition_sequences", "partition_bound")
@@ -136,7 +142,7 @@ def _encoder(definition: bytes) -> SegmentEncoder:
         encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
-    return SegmentEncoder(encode, pa.large_binary())
+    return SegmentEncoder(encode, pa.large_binary(), special_strings(tokenizer))
 
 
 def _draw_pools(gaps: DataFrame, seed: int) -> DataFrame:

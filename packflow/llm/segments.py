@@ -1,9 +1,11 @@
 """Encoding texts segment by segment, cut where no token can straddle the cut.
 
-A tokenizer that splits at white space never joins a visible character to the white space after it.
-Texts cut there encode to the same tokens, no call sees a long text, and a segment that has been met
-before is not encoded again. Token ids are stored as little-endian unsigned 32-bit integers in one
-binary value, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy.
+A tokenizer that splits texts into words joins neither a visible character to the white space after
+it, nor a letter to a full stop or comma. Texts cut there encode to the same tokens, no call sees a
+long text, and a segment that has been met before is not encoded again.
+
+Token ids are stored as little-endian unsigned 32-bit integers in one binary value, which
+``numpy.frombuffer(ids, "<u4")`` reads without a copy.
 """
 
 import os
@@ -19,14 +21,15 @@ from packflow.llm.batches import Memo, byte_ranges, cut_bytes, flat_bytes, offse
 ID_TYPE = np.dtype("<u4")
 SEGMENT_SLICE_BYTES = 1 << 23
 
-_ENCODE_BYTES = 1 << 15
+# An encoding is a hundred times the size of its text; small batches keep them in the CPU's cache.
+_ENCODE_BYTES = 512
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]
 
 # Made-up text with every kind of neighbour that a cut can have.
-_PROBE = "It's one of the  12 345 cafés.\n\n\tIn the end: \r\n 中文 (x)\ny -- z\t'll  \n"
+_PROBE = "It's one of the  12 345 cafés.\n\n\tIn it, why? So. No!: \r\n 中文 (x)\ny -- z\t'll  \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -43,8 +46,13 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
+def special_strings(tokenizer: Tokenizer) -> list[str]:
+    """The strings that a tokenizer takes as single tokens wherever they stand."""
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before ASCII white space that follows a visible character.
+    """Cut between a visible character and ASCII white space, or a letter and one of ``.,!?``.
 
     Returns the segments, and the offsets among them at which the texts begin.
     """
@@ -54,6 +62,8 @@ def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:-1] = blank[1:] & (data[:-1] > 0x20)
     wide = np.flatnonzero(cut[1:] & (data >= 0x80)) + 1
     cut[wide] = ~np.isin(data[wide - 2].astype(int) << 8 | data[wide - 1], _WIDE_SPACE_ENDS)
+    stops = (data == ord(".")) | (data == ord(",")) | (data == ord("!")) | (data == ord("?"))
+    cut[1:-1] |= stops[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
@@ -64,24 +74,32 @@ class SegmentEncoder:
 
     ``encode`` gives each string either its number of tokens or its packed ids; the results of a
     text's segments are added up or joined. A tokenizer that the cuts would affect, such as one that
-    adds a prefix to every text, is recognised by a trial and gets whole texts instead.
+    adds a prefix to every text, is recognised by a trial and gets whole texts instead. The trial
+    includes its ``special`` strings.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable], kind: pa.DataType):
+    def __init__(
+        self, encode: Callable[
+            [list[str]], Iterable
+        ], kind: pa.DataType, special: Iterable[str] = ()
+    ):
         self._encode, self._kind = encode, kind
-        self._memo = Memo(self.whole)
-        probe = pa.array([_PROBE[start:] for start in range(len(_PROBE))])
-        self._may_cut = self._by_segments(probe).equals(self.whole(probe))
+        self._memo = Memo(self._in_batches, kind)
+        probe = pa.array([*special, *(_PROBE[start:] for start in range(len(_PROBE)))])
+        self._may_cut = self._by_segments(probe).equals(self._whole(probe))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return self._by_segments(texts) if self._may_cut else self.whole(texts)
+        return self._by_segments(texts) if self._may_cut else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._in_batches(texts), self._kind)
 
-    def whole(self, strings: pa.Array) -> pa.Array:
+    def _in_batches(self, strings: pa.Array) -> list:
         """Encode strings as they are, in batches of equal bytes."""
-        results = []
+        results, texts = [], to_list(strings)
         for part in byte_ranges(strings, _ENCODE_BYTES):
-            results.extend(self._encode(to_list(strings[part])))
-        return pa.array(results, self._kind)
+            results.extend(self._encode(texts[part]))
+        return results
 
     def _by_segments(self, texts: pa.Array) -> pa.Array:
         segments, firsts = cut_segments(texts)

@@ -1,5 +1,6 @@
 """Counting the tokens of texts without bringing their ids back to Spark."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,7 +10,12 @@ from sentencepiece import SentencePieceProcessor
 
 from packflow.llm.batches import per_worker, with_columns
 from packflow.llm.corpus import whole_text
-from packflow.llm.segments import SEGMENT_SLICE_BYTES, SegmentEncoder, load_tokenizer
+from packflow.llm.segments import (
+    SEGMENT_SLICE_BYTES,
+    SegmentEncoder,
+    load_tokenizer,
+    special_strings,
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -35,10 +41,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
 
 def _counter(definition: bytes) -> SegmentEncoder:
-    encode = load_tokenizer(definition).encode_batch_fast
-    return SegmentEncoder(
-        lambda texts: map(len, encode(texts, add_special_tokens=False)), pa.int64()
-    )
+    tokenizer = load_tokenizer(definition)
+
+    def lengths(texts: list[str]) -> Iterable[int]:
+        return map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    return SegmentEncoder(lengths, pa.int64(), special_strings(tokenizer))
 
 
 def _piece_counter(definition: bytes) -> SegmentEncoder:

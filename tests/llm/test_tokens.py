@@ -30,7 +30,7 @@ LIBRARY = {
     )
 }
 TEXTS = [*ODD_TEXTS, prose(1, 100_000)]
-BITS = [*" \n\t\r\x0b\x1c\x85\xa0 　 aZé1.'", "'s", "́", "中", "<|endoftext|>"]
+BITS = [*" \n\t\r\x0b\x1c\x85\xa0 　 aZé1.,!?@['", "'s", "́", "中", "<|endoftext|>"]
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -63,9 +63,9 @@ def test_a_memo_computes_once_and_stays_right_when_it_forgets():
 
     def lengths(strings):
         asked.extend(strings.to_pylist())
-        return pa.array([len(one) for one in strings.to_pylist()], pa.int64())
+        return [len(one) for one in strings.to_pylist()]
 
-    memo = Memo(lengths, limit=8)
+    memo = Memo(lengths, pa.int64(), limit=3)
     for words in (["a", "bb", "a"], ["bb", "ccc"], ["dddddd", "a"], ["ccc", "a"]):
         assert memo(pa.array(words, pa.large_string())).to_pylist() == list(map(len, words))
     assert asked == ["a", "bb", "ccc", "dddddd", "ccc"]
