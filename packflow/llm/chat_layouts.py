@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from packflow.llm.corpus import let, whole_text, with_fields
+from packflow.operators.ordered import row_number, scan_groups
 
 _PATH_DEPTH = 5
 
@@ -160,17 +161,21 @@ def canonical_turns(
     return with_fields(records, described)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, max_turns: int = 1024) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to a ``record`` per conversation.
 
+    A conversation of more than ``max_turns`` becomes several records, whose ``part`` counts from 0,
+    so none is too large for a task. Their formatted texts, joined in order, are that of the whole.
+
     Turns are ordered by number, with null last and ties by role and text; repeated rows are
-    repeated turns. Rows without a ``conv_id`` belong to no conversation and are left out. A
-    conversation becomes one value, as a document is, and must fit in a task as a document must.
+    repeated turns. Rows without a ``conv_id`` belong to no conversation and are left out.
     """
-    turn = _turn(F.col("role"), F.col("text")).alias("content")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn)))
-    conversations = rows.where("conv_id is not null").groupBy("conv_id")
-    return conversations.agg(F.struct(ordered["content"].alias("turns")).alias("record"))
+    content = _turn(F.col("role"), F.col("text")).alias("content")
+    turns = rows.where("conv_id is not null").select("conv_id", "turn", content)
+    numbered = scan_groups(turns, ["conv_id"], ["turn", "content"], place=row_number())
+    parts = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {max_turns}").alias("part"))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "content")))
+    return parts.agg(F.struct(ordered["content"].alias("turns")).alias("record"))
 
 
 def field_paths(record: Column) -> Column:

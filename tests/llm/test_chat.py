@@ -94,6 +94,16 @@ def test_rows_are_gathered_in_a_defined_order(spark):
     assert format_chats(gather_turns(rows.limit(0))).collect() == []
 
 
+def test_a_huge_conversation_is_formatted_in_parts_that_join_up(either_spark):
+    rows = either_spark.range(50).selectExpr(
+        "1 conv_id", "-id turn", "'user' role", "string(id) text"
+    )
+    parts = format_chats(gather_turns(rows, max_turns=8)).orderBy("part").collect()
+    assert [len(part.turns) for part in parts] == [8] * 6 + [2]
+    whole = "".join(f"<|turn|>user<|text|>{number}<|end|>" for number in reversed(range(50)))
+    assert "".join(part.formatted for part in parts) == whole
+
+
 def test_unreadable_records_keep_their_rows_and_no_python_runs(spark):
     records = spark.sql("select * from values ('{broken'), (null), (null) as t(record)")
     formatted = format_chats(with_clashes(records, "turns", "formatted", "paths"))
