@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from packflow.domain import period
 from packflow.domain.schemas import TABLES
-from packflow.plans.imports import import_table
+from packflow.plans.imports import export_table, import_table
 from packflow.session import build_session
 from packflow.warehouse import Warehouse
 
@@ -87,6 +87,10 @@ def _add_warehouse_commands(commands) -> None:
     imports = add("import_table", "Take in the host's new rows, or its new masters.")
     imports.add_argument("source", help="a folder of Parquet tables, or a JDBC URL")
     imports.add_argument("table", choices=TABLES)
+    exports = add("export_table", "Append a table to an existing table of a database.")
+    exports.add_argument("table")
+    exports.add_argument("url", help="a JDBC URL")
+    exports.add_argument("--target", help="the database's table, if it is named otherwise")
     add("compact", "Rewrite a table into few files.").add_argument("table")
     add("unused_folders", "List the data folders that can be removed.")
 
@@ -106,6 +110,8 @@ def _run(
         raise FileNotFoundError(f"{data_dir} is not a warehouse")
     elif command == "import_table":
         import_table(Warehouse.open(spark, data_dir), **options)
+    elif command == "export_table":
+        export_table(Warehouse.open(spark, data_dir), **options)
     elif command == "compact":
         Warehouse.open(spark, data_dir).compact(**options)
     else:

@@ -70,11 +70,14 @@ CSV_RESULT = {
     "label_end": 13,
 }
 TXT_PRODUCT_FIELDS = {"product_code": 2, "pricing_mode": 3, "unit_price": 4, "product_name": 5}
+TXT_STORE_FIELDS = {"store_code": 2, "store_seq": 3, "store_name": 4}
+TXT_LABEL_FIELDS = {"text_code": 2, "label_text": 3}
 TXT_INSTRUCTION_FIELDS = {
     "shift_no": 2,
     "product_code": 3,
     "store_code": 4,
     "unit_price": 5,
+    "special_price": 7,
     "qty": 8,
     "process_date": 19,
 }
@@ -82,6 +85,7 @@ CSV_INSTRUCTION_FIELDS = {
     "action": 2,
     "product_code": 4,
     "shift_no": 5,
+    "run_no": 6,
     "process_date": 9,
     "store_code": 10,
     "pricing_mode": 15,

@@ -1,20 +1,43 @@
-"""Default run times, on the plant's clock.
+"""The plant's clock, and the times that jobs default to.
 
-Jobs whose answer depends on the time take it as an argument. The defaults describe one fixed
-reporting period, so that a call without a time is repeatable; the command line passes the current
-time instead.
+A job whose answer depends on the time takes it as an argument, and by default reports as of now. A
+program that replays a past period can pin that default once instead of passing it to every job.
 """
 
-from datetime import date, datetime
-
-PERIOD_END = datetime(2024, 3, 4)
-PERIOD_MIDDLE = datetime(2024, 2, 19)
-LOG_SWEEP_AT = datetime(2024, 3, 3, 12)
-LAST_WEEK_START = date(2024, 2, 26)
+from datetime import date, datetime, timedelta
 
 RETENTION_DAYS = 3
 
+_pinned: datetime | None = None
+
 
 def now() -> datetime:
-    """The plant's clock, to the second."""
+    """The plant's clock, to the second. Published files and log entries are stamped with it."""
     return datetime.now().replace(microsecond=0)
+
+
+def pin(moment: datetime | None) -> None:
+    """Report as of ``moment`` from here on, or with ``None`` as of now again."""
+    global _pinned
+    _pinned = moment
+
+
+def reporting_time() -> datetime:
+    """The pinned time, or else now."""
+    return _pinned or now()
+
+
+def last_noon() -> datetime:
+    """The latest midday up to the reporting time, which is when logs are swept."""
+    day = (reporting_time() - timedelta(hours=12)).date()
+    return datetime(day.year, day.month, day.day, 12)
+
+
+def last_week_start() -> date:
+    """The day a week before the reporting time, from which models are scored."""
+    return reporting_time().date() - timedelta(weeks=1)
+
+
+def fortnight_ago() -> datetime:
+    """The moment two weeks before the reporting time, which parts old loads from recent ones."""
+    return reporting_time() - timedelta(weeks=2)

@@ -17,7 +17,8 @@ SEND_PRODUCTS, SEND_STORES, SEND_ADDITIVES, SEND_LABELS, SEND_INSTRUCTIONS = 11,
 CLEAR_PRODUCTS, CLEAR_STORES, CLEAR_ADDITIVES = 111, 112, 113
 CLEAR_SHIFTS, CLEAR_INSTRUCTIONS = 114, 115
 
-SEND_TYPES = (SEND_PRODUCTS, SEND_STORES, SEND_ADDITIVES, SEND_LABELS, SEND_INSTRUCTIONS)
+MASTER_TYPES = (SEND_PRODUCTS, SEND_STORES, SEND_ADDITIVES, SEND_LABELS)
+SEND_TYPES = (*MASTER_TYPES, SEND_INSTRUCTIONS)
 CLEAR_TYPES = (CLEAR_PRODUCTS, CLEAR_STORES, CLEAR_ADDITIVES, CLEAR_SHIFTS, CLEAR_INSTRUCTIONS)
 
 
@@ -118,3 +119,6 @@ def _awaited_file(key: str) -> str | None:
     if key.startswith("SF"):
         return f"R{key[1:]}{ACK_SUFFIX}"
     return f"{key}.DEV" if key.startswith("HST00") else None
+
+
+AWAITED_FILES = {route.file_name: route.awaited_file for route in routes() if route.awaited_file}

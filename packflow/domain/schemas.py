@@ -5,6 +5,8 @@ MACHINE = [*DEVICE, "machine_no"]
 BATCH = [*DEVICE, "order_no"]
 DEVICE_FILE = [*DEVICE, "file_name"]
 INSTRUCTION_KEY = [*BATCH, "shift_no", "product_code", "store_code"]
+# Devices know nothing of batches, and tell instructions apart by these columns alone.
+ON_DEVICE = [*DEVICE, "shift_no", "product_code", "store_code"]
 INSTRUCTION_VALUES = ["run_no", "process_date", "qty", "unit_price", "special_price"]
 
 # Orderings, oldest first. Each ends in an id, so that no two rows tie.
@@ -55,4 +57,8 @@ TABLES = {
         "event_at timestamp_ntz, file_id bigint"
     ),
     "log_lines": "log_id bigint, line_no int, log_date date, raw_line string",
+    "read_back_files": (
+        "read_back_id bigint, area string, device_id string, file_name string, "
+        "saved_at timestamp_ntz, file_text string"
+    ),
 }

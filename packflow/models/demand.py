@@ -17,7 +17,7 @@ def forecast_product_demand(
     spark: SparkSession,
     data_dir: str,
     *,
-    predict_from: date = period.LAST_WEEK_START,
+    predict_from: date | None = None,
     days: int = 7,
 ) -> DataFrame:
     """Forecast each product's instructed packs for the days from ``predict_from`` on.
@@ -26,6 +26,7 @@ def forecast_product_demand(
     the fleet's usual demand on that weekday times the product's share of it, both learned from
     earlier days with the recent ones counting most. The actual demand is shown beside it.
     """
+    predict_from = predict_from or period.last_week_start()
     changes = Warehouse.open(spark, data_dir).table("instruction_changes")
     demand = materialize(
         current_instructions(changes, ["qty", "process_date"])

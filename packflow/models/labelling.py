@@ -24,7 +24,7 @@ _STAGES = (
 
 
 def predict_labelling_seconds(
-    spark: SparkSession, data_dir: str, *, predict_from: date = period.LAST_WEEK_START
+    spark: SparkSession, data_dir: str, *, predict_from: date | None = None
 ) -> DataFrame:
     """Predict the duration of every result from ``predict_from`` on, beside the actual one.
 
@@ -32,6 +32,7 @@ def predict_labelling_seconds(
     run, the product, the machine and the shift. Fitting on logarithms keeps a few wild times from
     bending it.
     """
+    predict_from = predict_from or period.last_week_start()
     fields = ("process_date", "shift_no", "product_code", "pricing_mode", "actual_qty", "seconds")
     packs = F.col("actual_qty")
     results = materialize(

@@ -22,19 +22,17 @@ _PRIOR = 4.0
 
 
 def predict_instruction_shortfall(
-    spark: SparkSession, data_dir: str, *, predict_from: date = period.LAST_WEEK_START
+    spark: SparkSession, data_dir: str, *, predict_from: date | None = None
 ) -> DataFrame:
     """The chance that each instruction from ``predict_from`` on falls short, and whether it did.
 
     The odds are learned from earlier days, by quantity, by whether the instruction was revised,
     and by product, shift and device. Only batches that have reported results take part.
     """
+    predict_from = predict_from or period.last_week_start()
     instructions = materialize(_outcomes(Warehouse.open(spark, data_dir)))
     known = F.col("process_date") < predict_from
-    # A product run without a single result was lost in collection, and says nothing of packing.
-    run = [*BATCH, "process_date", "shift_no", "product_code"]
-    reported = instructions.where(known).dropna(subset="packed_qty").select(*run).distinct()
-    examples = materialize(instructions.join(reported, run, "left_semi"))
+    examples = instructions.where(known)
     model = GroupEffects.fit(examples, _STAGES, logistic_loss(F.col("is_short")), _PRIOR)
     return model.score(instructions.where(~known)).select(
         *INSTRUCTION_KEY, "is_short", sigmoid(F.col("score")).alias("short_probability")
@@ -57,7 +55,6 @@ def _outcomes(warehouse: Warehouse) -> DataFrame:
             "process_date",
             "action_code",
             F.floor(F.log2("qty")).alias("size"),
-            "packed_qty",
             (F.coalesce("packed_qty", F.lit(0)) < F.col("qty")).alias("is_short"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain.layouts import TOLERATED_CODES
-from packflow.domain.routing import ACK_SUFFIX, CLEAR_TYPES, COLLECT_AND_PURGE
+from packflow.domain.routing import ACK_SUFFIX, AWAITED_FILES, CLEAR_TYPES, COLLECT_AND_PURGE
 from packflow.domain.schemas import DEVICE_FILE
 from packflow.functions.measures import joined_in_order, total
 from packflow.functions.text import field_at, lookup, number, split_fields
@@ -81,6 +81,22 @@ def counted_verdicts(verdicts: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(wanted, ["order_id", "file_name"], ["file_id"])
 
 
+def answers_to(files: DataFrame, verdicts: DataFrame, not_before: Column) -> DataFrame:
+    """Whether each answered file ``failed``, by the last reply of the awaited name for its order.
+
+    Replies saved before a file's ``not_before`` answered something else; if it is null, all count.
+    """
+    awaited = lookup("file_name", AWAITED_FILES).alias("file_name")
+    asked = files.select("file_id", "order_id", awaited, not_before.alias("not_before"))
+    replies = verdicts.selectExpr("order_id", "file_name", "file_id reply_id", "saved_at", "failed")
+    return (
+        asked.join(replies, ["order_id", "file_name"])
+        .where("not_before is null or saved_at >= not_before")
+        .groupBy("file_id")
+        .agg(F.max_by("failed", "reply_id").alias("failed"))
+    )
+
+
 def order_verdicts(verdicts: DataFrame, *details: str) -> DataFrame:
     """One row per answered order. Its files were sent in the order of their names.
 

@@ -7,7 +7,6 @@ from packflow.domain import layouts, routing
 from packflow.domain.schemas import DEVICE, DEVICE_FILE
 from packflow.functions.records import render
 from packflow.operators.files import sent
-from packflow.operators.keyed import salted_join
 
 _REQUEST_FILES = (routing.OFFSET_FILE, routing.TRIGGER_FILE, routing.CSV_REQUEST_FILE)
 _CLEAR_FILES = (
@@ -24,9 +23,9 @@ def collection_offsets(results: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.max("saved_at").alias("purged_at"))
     )
     since_purge = F.col("purged_at").isNull() | (F.col("last_loaded_at") > F.col("purged_at"))
-    loads = results.select(*DEVICE, "last_loaded_at")
-    held = salted_join(loads, purges, DEVICE, "left").where(since_purge)
-    return held.groupBy(*DEVICE).agg(F.count("*").alias("collected"))
+    loads = results.groupBy(*DEVICE, "last_loaded_at").count()
+    held = loads.join(purges, DEVICE, "left").where(since_purge)
+    return held.groupBy(*DEVICE).agg(F.sum("count").alias("collected"))
 
 
 def result_requests(routed: DataFrame, offsets: DataFrame) -> DataFrame:

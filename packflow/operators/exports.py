@@ -17,7 +17,7 @@ from packflow.functions.measures import joined_in_order
 from packflow.functions.paths import file_key
 from packflow.functions.records import is_well_formed, price_slots, render
 from packflow.functions.text import lookup
-from packflow.operators.instructions import is_unsent
+from packflow.operators.instructions import is_on_device, is_unsent
 from packflow.operators.keyed import union_all
 from packflow.operators.ordered import row_number, scan_groups
 from packflow.session import scratch_table
@@ -150,14 +150,19 @@ def action() -> Column:
 
 
 def ordered_instructions(
-    routed: DataFrame, data: Datasets, formats: Sequence[RecordFormat]
+    routed: DataFrame, data: Datasets, formats: Sequence[RecordFormat], refill: bool = False
 ) -> DataFrame:
     """The staged rows that the orders concern, with their master values.
 
-    A send takes its batch's new and rejected rows, and a clear all that its device may hold.
+    A send takes its batch's new and rejected rows, and a clear all that its device may hold. With
+    ``refill``, a send to a device that is also being cleared takes all of its batch's rows.
     ``left_out`` says why a row cannot be sent; text devices need no store master.
     """
-    unsent, held = data.staged.where(is_unsent()), data.staged.where("send_state in ('ok', 'sent')")
+    unsent, held = data.staged.where(is_unsent()), data.staged.where(is_on_device())
+    if refill:
+        cleared = routed.where(F.col("order_type") == routing.CLEAR_INSTRUCTIONS)
+        others = data.staged.where(~is_unsent().eqNullSafe(True))
+        unsent = unsent.unionByName(others.join(cleared, DEVICE, "left_semi"))
     products = data.products.select("product_code", "unit_cost", "pricing_mode", "shelf_days")
     stores = data.stores.select("store_code", "store_seq")
     needs_store = F.col("file_name") == routing.CSV_INSTRUCTION_FILE
@@ -177,10 +182,12 @@ def instruction_records(instructions: DataFrame, formats: Sequence[RecordFormat]
     derived = {
         "shift_text": F.format_string("%02d", "shift_no"),
         "delivery_date": F.date_add("process_date", 1),
+        "scopes": F.array(_scope()),
         **price_slots(),
     }
     rows = instructions.where(F.col("left_out").isNull()).withColumns(derived)
-    return union_all(_rendered(rows.where(_is_of([fmt])), fmt, *DEVICE) for fmt in formats)
+    kept = (*DEVICE, "scopes")
+    return union_all(_rendered(rows.where(_is_of([fmt])), fmt, *kept) for fmt in formats)
 
 
 def master_records(
@@ -196,8 +203,20 @@ def master_records(
         wanted.append(staged.withColumn("code", code))
     if whole:
         wanted.append(_orders_for(routed, whole).withColumn("code", F.lit("")))
-    codes = union_all(rows.select(*DEVICE_FILE, "action", "code") for rows in wanted)
-    return codes.distinct().join(_master_lines(data, formats), ["file_name", "action", "code"])
+    key = [*DEVICE_FILE, "action", "code"]
+    codes = union_all(rows.select(*key, _scope().alias("scope")) for rows in wanted).distinct()
+    codes = codes.groupBy(*key).agg(F.collect_list("scope").alias("scopes"))
+    return codes.join(_master_lines(data, formats), ["file_name", "action", "code"])
+
+
+def order_contents(routed: DataFrame, records: DataFrame) -> DataFrame:
+    """The orders that have records of their own, and the first ``malformed_file`` among those."""
+    key = [*DEVICE_FILE, "action", "scope"]
+    datasets = records.withColumn("scope", F.explode("scopes")).groupBy(*key)
+    datasets = datasets.agg(F.bool_and("well_formed").alias("well_formed"))
+    ordered = routed.withColumn("action", action()).withColumn("scope", _scope())
+    malformed = F.min(F.when(~F.col("well_formed"), F.col("file_name"))).alias("malformed_file")
+    return ordered.join(datasets, key).groupBy("order_id").agg(malformed)
 
 
 def result_purge_records(products: DataFrame) -> DataFrame:
@@ -228,6 +247,12 @@ def pack_parts(lines: DataFrame, part_records: int = PART_RECORDS) -> DataFrame:
     )
 
 
+def _scope() -> Column:
+    """Whose records these are: a batch's, or if empty, those of any order for the file."""
+    of_batch = (F.col("action") == CHANGE) & ~F.col("file_name").isin(*layouts.LABEL_KINDS)
+    return F.when(of_batch, F.col("order_no")).otherwise("")
+
+
 def _is_of(formats: Sequence[RecordFormat]) -> str:
     kinds = ", ".join(f"'{fmt.action}:{name}'" for fmt in formats for name in fmt.file_names)
     return f"concat_ws(':', string(action), file_name) in ({kinds})"

@@ -35,7 +35,7 @@ def of_batches(instructions: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
-    """The whole staging table after applying one change per key to one of its tiers.
+    """All staged rows after applying one change per key to one of the tiers.
 
     Rows of that tier get an ``effect`` of inserted, updated or kept. A change that brings no new
     value keeps the row and its send state, so applying it again does nothing.
@@ -70,19 +70,30 @@ def is_unsent() -> Column:
     return F.col("send_state").isin("new", "rejected")
 
 
+def is_on_device() -> Column:
+    """Matches the staged rows that a device has accepted, or may have."""
+    return F.col("send_state").isin("ok", "sent")
+
+
 def is_awaiting_answer() -> Column:
     """Matches the staged rows that were sent to a device and not yet answered."""
     return in_tier() & (F.col("send_state") == "sent")
 
 
 def mark_sent(staged: DataFrame, published: DataFrame) -> DataFrame:
-    """The whole staging table, with the ``published`` keys awaiting the answer to their file."""
+    """All staged rows, with the ``published`` keys awaiting the answer to their file."""
     carriers = published.select(*INSTRUCTION_KEY, F.lit("sent").alias("send_state"), "file_id")
-    return update_rows(staged, in_tier() & is_unsent(), carriers, INSTRUCTION_KEY)
+    return update_rows(staged, in_tier(), carriers, INSTRUCTION_KEY)
+
+
+def mark_unsent(staged: DataFrame, cleared: DataFrame) -> DataFrame:
+    """All staged rows, with the ``cleared`` keys new again and carried by no file."""
+    blank = cleared.selectExpr(*INSTRUCTION_KEY, "'new' as send_state", "bigint(null) as file_id")
+    return update_rows(staged, in_tier() & is_on_device(), blank, INSTRUCTION_KEY)
 
 
 def record_answers(staged: DataFrame, answers: DataFrame) -> DataFrame:
-    """The whole staging table, with the rows of answered files confirmed or rejected.
+    """All staged rows, with the rows of answered files confirmed or rejected.
 
     ``answers`` has one row per sent ``file_id``, and tells whether it ``failed``.
     """

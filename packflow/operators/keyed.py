@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SALTS = 8
+_MIN_SALTS = 8
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,10 +52,12 @@ def salted_join(
     """Join one row per key to many, spreading each key's rows over several tasks.
 
     Spark splits a hot join key by itself, but not if an aggregate on the same key follows and
-    relies on the join's partitioning. Use this there.
+    relies on the join's partitioning. Use this there. A key with a third of all rows gets a third
+    of the cluster's cores.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = max(_MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism // 3)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from packflow.session import materialize
+from packflow.session import materialize, scratch_table
 
 HEAVY_ROWS_SETTING = "spark.packflow.heavyGroupRows"
 _DEFAULT_HEAVY_ROWS = 100_000
@@ -28,16 +28,18 @@ def heavy_group_rows(spark: SparkSession) -> int:
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of heavy groups, or ``None`` if there are none.
 
-    Sizes are estimated from a sample of the keys. If more groups are heavy than a condition can
-    name, every row is treated as heavy.
+    Sizes are estimated from a sample of the keys. A few heavy groups are named in the condition;
+    if there are many, it looks them up in a table.
     """
     limit = heavy_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HEAVY_GROUP / limit)
     group = F.xxhash64(*keys)
     sizes = rows.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    found = sizes.where(F.col("count") > limit * fraction).take(_MAX_NAMED_GROUPS + 1)
+    heavy = sizes.where(F.col("count") > limit * fraction)
+    found = heavy.take(_MAX_NAMED_GROUPS + 1)
     if len(found) > _MAX_NAMED_GROUPS:
-        return F.lit(True)
+        # Against a column that cannot be null, the negation too is planned as an ordinary join.
+        return group.isin(scratch_table(heavy).select(F.coalesce("group", F.lit(0))))
     return group.isin([row.group for row in found]) if found else None
 
 

@@ -1,9 +1,10 @@
 """Selecting, queueing, routing and closing work orders."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packflow.domain import routing
@@ -65,6 +66,13 @@ def manual_orders(
     return _in_current_batch(numbered.withColumns(values), status).select(*orders.columns)
 
 
+def in_own_batch(orders: DataFrame, status: DataFrame) -> DataFrame:
+    """Put manual orders into their device's current batch; without one, ``order_no`` is null."""
+    order_no = F.expr("if(guid is null, current_batch, order_no)")
+    located = orders.join(current_batches(status), DEVICE, "left")
+    return located.withColumn("order_no", order_no).drop("current_batch")
+
+
 def group_tasks(orders: DataFrame, status: DataFrame) -> DataFrame:
     """Merge the host's orders of one batch and type into one task; manual orders stay single."""
     manual = F.col("guid").isNull()
@@ -101,6 +109,32 @@ def queue_tasks(orders: DataFrame, status: DataFrame) -> DataFrame:
     return tasks.withColumn("step_no", _if_listed("step_no")).drop("manual")
 
 
+def publishing_steps(tasks: DataFrame) -> DataFrame:
+    """One ``step_no`` for all of a device's queued tasks of a type, since they share their files.
+
+    It is that of the first of them, with two exceptions. A send follows a clear of its dataset that
+    came between its tasks, which would otherwise wipe it. And instructions follow every master that
+    was ordered before any of their tasks.
+    """
+    kind, step = F.col("order_type"), F.col("step_no")
+    first, last = F.col("first_step"), F.col("last_step")
+    # Steps are spaced out to leave room right behind each. A device has a row per type at most.
+    types = tasks.groupBy(*DEVICE, kind).agg(
+        (4 * F.min(step)).alias("first_step"), (4 * F.max(step)).alias("last_step")
+    )
+    others = F.collect_list(F.struct(kind, first, step)).over(Window.partitionBy(*DEVICE))
+
+    def behind(rows: DataFrame, must_follow: Callable[[Column], Column]) -> DataFrame:
+        earlier = F.filter(others, lambda other: must_follow(other) & (other.first_step < last))
+        return rows.withColumn("step_no", F.greatest(step, F.array_max(earlier.step_no) + 1))
+
+    clear = lookup(kind, dict(zip(routing.SEND_TYPES, routing.CLEAR_TYPES)))
+    types = behind(types.withColumn("step_no", first), lambda other: other.order_type == clear)
+    instructs = kind == routing.SEND_INSTRUCTIONS
+    types = behind(types, lambda other: instructs & other.order_type.isin(*routing.MASTER_TYPES))
+    return types.select(*DEVICE, kind, step)
+
+
 def route_orders(orders: DataFrame, how: str = "inner") -> DataFrame:
     """Expand orders that carry their device's family and version into one row per file."""
     # The routes are a constant of about a hundred rows.

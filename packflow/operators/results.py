@@ -68,19 +68,20 @@ def with_pull_counts(orders: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed(
-    lines: DataFrame, fmt: ResultFormat, scope: str = "file"
+    lines: DataFrame, fmt: ResultFormat, scope: str = "file", broken: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Divide the data lines into accepted ones, and quarantined ones with a reason and a size.
 
     With the scope ``file`` a malformed line takes the rest of its pull with it; with ``row`` it
-    goes alone.
+    goes alone. If the ``broken`` pulls are known already, the lines are not searched for them.
     """
     if scope not in ("file", "row"):
         raise ValueError(f"scope must be 'file' or 'row', not {scope!r}")
     data, fault = lines.where(fmt.is_data()), fmt.fault()
     accepted, rejected = data.where(fault.isNull()), data.where(fault.isNotNull())
     if scope == "file":
-        broken = scratch_table(rejected.select("pull_id").distinct())
+        if broken is None:
+            broken = scratch_table(rejected.select("pull_id").distinct())
         accepted = data.join(broken, "pull_id", "left_anti")
         rejected = data.join(broken, "pull_id", "left_semi")
     reason = F.coalesce(fault, F.lit("same_file"))

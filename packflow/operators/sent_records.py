@@ -20,7 +20,10 @@ def is_instruction_file() -> Column:
 
 
 def instruction_records(files: DataFrame) -> DataFrame:
-    """The typed records of sent instruction files. Only CSV records have an ``action_code``."""
+    """The typed records of sent instruction files.
+
+    Only CSV records have an ``action_code`` and a ``run_no``, and only others a ``special_price``.
+    """
     txt, csv = layouts.TXT_INSTRUCTION_FIELDS, layouts.CSV_INSTRUCTION_FIELDS
     is_csv = F.col("file_name") == CSV_INSTRUCTION_FILE
 
@@ -42,6 +45,8 @@ def instruction_records(files: DataFrame) -> DataFrame:
         long_date(field("process_date")).alias("process_date"),
         number(field("qty")).alias("qty"),
         price.alias("unit_price"),
+        F.when(is_csv, number(field_at(csv["run_no"]))).alias("run_no"),
+        F.when(~is_csv, number(field_at(txt["special_price"]))).alias("special_price"),
     )
 
 

@@ -2,17 +2,14 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packflow.operators.keyed import salted_join, union_all
-from packflow.operators.ordered import heavy_groups, running_total, scan_groups
-from packflow.session import materialize, scratch_table
+from packflow.operators.ordered import running_total, scan_groups
+from packflow.session import scratch_table
 
 _SLACK = 1e-6
-_CLIPPED = "records bigint, kept_records bigint, passes int, mean double, deviation double"
 
 
 def exact_median(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,42 +25,10 @@ def sigma_clip(values: DataFrame, key: str, sigmas: float = 3.0) -> DataFrame:
     """Discard each key's outlying ``value`` rows, pass after pass, until none is left.
 
     Returns the numbers of all and of kept records, the passes that discarded something, and the
-    mean and population deviation of what is kept. Equal values are counted first. A key with few
-    distinct values then converges inside one task; the others take one distributed aggregation
-    per pass.
+    mean and population deviation of what is kept. Equal values are counted first. The kept values
+    always form an interval, so a pass is one aggregation that narrows two bounds per key.
     """
-    histogram = materialize(values.groupBy(key, "value").count())
-    heavy = heavy_groups(histogram, [key])
-    if heavy is None:
-        return _clip_in_task(histogram, key, sigmas)
-    return _clip_in_task(histogram.where(~heavy), key, sigmas).unionByName(
-        _clip_across_tasks(histogram.where(heavy), key, sigmas)
-    )
-
-
-def _clip_in_task(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
-    @F.pandas_udf(_CLIPPED)
-    def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(*group, sigmas) for group in zip(values, counts)])
-
-    bins = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bins")
-    limits = clip("bins.value", "bins.count")
-    return histogram.groupBy(key).agg(bins).withColumn("limits", limits).select(key, "limits.*")
-
-
-def _clip(values: np.ndarray, counts: np.ndarray, sigmas: float) -> tuple:
-    records, passes = counts.sum(), 0
-    while True:
-        mean = values[0] + np.average(values - values[0], weights=counts)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
-        kept = np.abs(values - mean) <= sigmas * deviation + _SLACK
-        if kept.all():
-            return records, counts.sum(), passes, mean, deviation
-        values, counts, passes = values[kept], counts[kept], passes + 1
-
-
-def _clip_across_tasks(histogram: DataFrame, key: str, sigmas: float) -> DataFrame:
-    """The kept values always form an interval, so a pass only has to narrow two bounds per key."""
+    histogram = scratch_table(values.groupBy(key, "value").count())
     value, count, mean = F.col("value"), F.col("count"), F.col("mean")
     reach = sigmas * F.col("deviation") + _SLACK
     discards = (F.col("low") < mean - reach) | (F.col("high") > mean + reach)

@@ -15,25 +15,27 @@ from packflow.plans.delivery import OUTBOX
 from packflow.session import scratch_table
 from packflow.sinks.archive import ARCHIVE, archive_payloads, by_direction_and_day
 from packflow.sinks.files import publish_files
-from packflow.sources.folders import read_files
-from packflow.sources.landing import file_manifest
+from packflow.sources.landing import Landing
 from packflow.sources.register import EXPIRED_FILES
 from packflow.warehouse import Warehouse, append
 
 
-def ingest_landed_files(spark: SparkSession, data_dir: str, *, landing_dir: str) -> DataFrame:
+def ingest_landed_files(
+    spark: SparkSession, data_dir: str, *, landing_dir: str, code_page: str = "utf-8"
+) -> DataFrame:
     """Add the newly landed files to ``exchange_files``, and return them with checksums.
 
     Files that are there already, or were until they expired, are not opened. Fixed-width pulls
     are left to :func:`packflow.plans.collect.collect_txt_results`, which reads them line by line.
+    ``code_page`` is that of the text devices. Files that are misnamed or do not decode are listed
+    in ``unreadable_files``.
     """
-    warehouse = Warehouse.open(spark, data_dir)
-    landed = file_manifest(spark, landing_dir)
-    landed = landed.where(~is_temporary() & (F.col("file_name") != TXT_RESULT_FILE))
+    warehouse, landing = Warehouse.open(spark, data_dir), Landing(spark, landing_dir, code_page)
+    landed = landing.manifest.where(~is_temporary() & (F.col("file_name") != TXT_RESULT_FILE))
     for known in filter(warehouse.has, ("exchange_files", EXPIRED_FILES)):
         landed = landed.join(warehouse.table(known), "file_id", "left_anti")
-    files = read_files(landed, landing_dir)
-    stored = warehouse.commit(append("exchange_files", files, **by_direction_and_day()))
+    added = append("exchange_files", landing.read_files(landed), **by_direction_and_day())
+    stored = warehouse.commit(added, landing.report(warehouse))
     checksum = F.sha2("file_text", 256)
     return stored["exchange_files"].withColumn("sha256", checksum).drop("file_text")
 
@@ -74,7 +76,7 @@ def publish_latest_files(
     data_dir: str,
     *,
     target_dir: str | None = None,
-    restore_point: datetime = period.PERIOD_MIDDLE,
+    restore_point: datetime | None = None,
 ) -> DataFrame:
     """Restore each device's outgoing folder with the newest file of every name.
 
@@ -84,6 +86,7 @@ def publish_latest_files(
     """
     warehouse = Warehouse.open(spark, data_dir)
     target_dir = target_dir or warehouse.path(OUTBOX)
+    restore_point = restore_point or period.fortnight_ago()
     files = warehouse.table("exchange_files").where(sent())
     version = F.struct(*FILE_ORDER)
     early = F.when(F.col("saved_at") < clock.at(restore_point), version)

@@ -14,7 +14,8 @@ from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.orders import apply_order_status, as_done
 from packflow.plans.delivery import Shipment, pending_files
 from packflow.plans.send import send_formats
-from packflow.warehouse import Warehouse, replace
+from packflow.sinks.merge import update_devices
+from packflow.warehouse import Warehouse
 
 
 def clear_instructions_csv(
@@ -41,6 +42,6 @@ def clear_datasets_txt(
     warehouse = Warehouse.open(spark, data_dir)
     routed = pending_files(warehouse, *routing.CLEAR_TYPES, families=routing.TEXT_FAMILIES)
     markers = clear_markers(routed)
-    orders = apply_order_status(warehouse.table("work_orders"), as_done(routed))
-    Shipment(warehouse, as_parts(markers), routed, as_of).send(replace("work_orders", orders))
+    closing = update_devices(warehouse, "work_orders", routed, apply_order_status, as_done(routed))
+    Shipment(warehouse, as_parts(markers), routed, as_of).send(closing)
     return markers

@@ -27,11 +27,10 @@ from packflow.operators.results import (
     text_fields,
 )
 from packflow.plans.delivery import Shipment, pending_files
-from packflow.session import materialize
+from packflow.session import materialize, scratch_table
 from packflow.sinks.merge import merge_by_day
 from packflow.sources import production
-from packflow.sources.folders import read_files, read_lines
-from packflow.sources.landing import file_manifest, txt_pulls
+from packflow.sources.landing import Landing
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, append, replace, truncate
 
@@ -79,20 +78,21 @@ def requests_for(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
 
 
 def collect_txt_results(
-    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, code_page: str = "utf-8"
 ) -> DataFrame:
     """Load fixed-width pulls into the history, and return the history as untrimmed fields.
 
     Pulls come from ``landing_dir`` or, for a backfill, from the ``result_lines`` table. One that
-    has been loaded before is not even opened.
+    has been loaded before is not even opened. An empty file is a pull too, and answers its order.
     """
     warehouse = Warehouse.open(spark, data_dir)
     if landing_dir:
-        pulls = production.unloaded(warehouse, TXT, txt_pulls(file_manifest(spark, landing_dir)))
-        lines = read_lines(pulls, landing_dir)
+        landing = Landing(spark, landing_dir, code_page)
+        files = production.unloaded(warehouse, TXT, landing.txt_pulls())
+        lines = landing.read_lines(files)
+        load_pulls(warehouse, lines, TXT, landing.report(warehouse), files=files)
     else:
-        lines = production.unloaded_lines(warehouse, TXT)
-    load_pulls(warehouse, lines, TXT)
+        load_pulls(warehouse, production.unloaded_lines(warehouse, TXT), TXT)
     return _history_fields(warehouse, TXT)
 
 
@@ -106,56 +106,87 @@ def collect_csv_results(
     after a final line break, as older installations do.
     """
     warehouse = Warehouse.open(spark, data_dir)
+    fmt = CsvFormat(CSV.positions, keep_empty_lines=legacy)
     if landing_dir:
-        files = file_manifest(spark, landing_dir).where(received(routing.CSV_RESULT_FILE))
-        files = production.unloaded(warehouse, CSV, files, "file_id")
-        lines = csv_pull_lines(materialize(read_files(files, landing_dir)))
+        landing = Landing(spark, landing_dir)
+        files = landing.manifest.where(received(routing.CSV_RESULT_FILE))
+        files = landing.read_files(production.unloaded(warehouse, CSV, files, "file_id"))
+        load_pulls(warehouse, csv_pull_lines(files), fmt, landing.report(warehouse))
     else:
-        lines = production.unloaded_lines(warehouse, CSV)
-    load_pulls(warehouse, lines, CsvFormat(CSV.positions, keep_empty_lines=legacy))
+        load_pulls(warehouse, production.unloaded_lines(warehouse, CSV), fmt)
     return _history_fields(warehouse, CSV).withColumnRenamed("pull_id", "file_id")
 
 
-def load_pulls(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> None:
-    """Stage the lines of new pulls, and then move all that is staged into the history.
+def load_pulls(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    fmt: ResultFormat,
+    *writes: Write,
+    files: DataFrame | None = None,
+) -> None:
+    """Stage the lines of new pulls, along with ``writes``, and move all staged ones to the history.
 
     Each step is one commit. Whatever a stopped or failed run leaves in staging is moved by the
     next one.
     """
     staging = production.table_name(fmt, "staging")
-    accepted, registration = admit_pulls(lines, fmt)
+    accepted, registration = admit_pulls(lines, fmt, files)
     staged = _staging_rows(warehouse, staging, accepted, fmt, "pull_id", "line_no")
-    warehouse.commit(append(staging, staged), *registration)
-    history = merge_history(warehouse, production.staged_lines(warehouse, fmt), fmt)
-    warehouse.commit(history, truncate(staging))
+    warehouse.commit(append(staging, staged), *registration, *writes)
+    warehouse.commit(*merge_history(warehouse, fmt))
 
 
-def admit_pulls(lines: DataFrame, fmt: ResultFormat) -> tuple[DataFrame, list[Write]]:
-    """The accepted lines, and the writes that list the pulls and quarantine the broken ones."""
-    accepted, rejected = quarantine_malformed(lines, fmt)
+def admit_pulls(
+    lines: DataFrame, fmt: ResultFormat, files: DataFrame | None = None
+) -> tuple[DataFrame, list[Write]]:
+    """The accepted lines, and the writes that list the pulls and quarantine the broken ones.
+
+    Given the manifest of the ``files`` that the lines come from, the empty ones are listed too.
+    """
+    pulls = summarise_pulls(lines, fmt)
+    if files is not None:
+        empty = files.where("byte_count = 0").selectExpr("*", "0L as data_lines", "false as broken")
+        pulls = pulls.unionByName(empty.select(*pulls.columns))
+    pulls = scratch_table(pulls)
+    accepted, rejected = quarantine_malformed(lines, fmt, broken=pulls.where("broken"))
     return accepted, [
-        append(production.table_name(fmt, "pulls"), summarise_pulls(lines, fmt)),
+        append(production.table_name(fmt, "pulls"), pulls),
         append(production.table_name(fmt, "quarantine"), rejected),
     ]
 
 
-def merge_history(warehouse: Warehouse, lines: DataFrame, fmt: ResultFormat) -> Write:
-    """Merge the lines of new pulls into the history, rewriting only their production days."""
-    table, copies = production.table_name(fmt, "history"), result_copies(lines, fmt)
-    dated = lines.withColumn("record_text", fmt.record())
-    return merge_by_day(warehouse, table, copies, production_day(fmt), consolidate, dated=dated)
+def merge_history(warehouse: Warehouse, fmt: ResultFormat, *new_lines: DataFrame) -> list[Write]:
+    """The writes that move the lines of new pulls, and any that are staged, into the history.
+
+    Only the folders of their production days and devices are rewritten.
+    """
+    history, staging = (production.table_name(fmt, role) for role in ("history", "staging"))
+    sources, emptied = list(new_lines), []
+    if warehouse.has(staging):
+        sources.append(production.staged_lines(warehouse, fmt))
+        emptied.append(truncate(staging))
+    lines = union_all(sources)
+    copies, dated = result_copies(lines, fmt), lines.withColumn("record_text", fmt.record())
+    merged = merge_by_day(
+        warehouse, history, copies, production_day(fmt), consolidate, by_device=True, dated=dated
+    )
+    return [merged, *emptied]
 
 
 def stage_result_loads(
-    spark: SparkSession, data_dir: str, *, first_before: datetime = period.PERIOD_MIDDLE
+    spark: SparkSession, data_dir: str, *, first_before: datetime | None = None
 ) -> DataFrame:
     """Bulk-append every unbroken pull, re-pulled lines included, and describe each stored load.
 
     Loads from before ``first_before`` are secured first. The second append offers all loads, as a
-    retry would, and adds only those that are missing.
+    retry would, and adds only those that are missing. All lines of a load take its batch, even
+    those that have lost theirs.
     """
     warehouse = Warehouse.open(spark, data_dir)
+    first_before = first_before or period.fortnight_ago()
     lines = warehouse.table("result_lines")
+    batches = scratch_table(lines.groupBy("pull_id").agg(F.max("order_no").alias("order_no")))
+    lines = lines.drop("order_no").join(batches, "pull_id")
     for offered in (lines.where(F.col("loaded_at") < clock.at(first_before)), lines):
         accepted, _ = quarantine_malformed(
             production.not_yet_in(warehouse, RESULT_LOADS, offered), TXT

@@ -15,6 +15,8 @@ from packflow.operators.files import sent
 from packflow.operators.keyed import union_all
 from packflow.operators.orders import (
     apply_order_status,
+    in_own_batch,
+    publishing_steps,
     queue_tasks,
     reason_without_files,
     route_orders,
@@ -28,8 +30,9 @@ from packflow.plans.housekeeping import expire_backups, expire_logs
 from packflow.plans.staging import stage_for_devices
 from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.log import append_log
+from packflow.sinks.merge import update_devices
 from packflow.sources.register import file_register
-from packflow.warehouse import Warehouse, Write, replace
+from packflow.warehouse import Warehouse, Write
 
 _ENDS_BATCH = f"order_type = {routing.END_BATCH} and outcome = 'no_file'"
 
@@ -47,9 +50,11 @@ def run_exchange_cycle(
 
     The run covers the fleet, an area or one device, for which ``manual_type`` adds an operator's
     order. It never waits for a device: an order that has sent its files stays pending until a
-    settle job sees the answer, and is not sent again. Orders of one type share a device's file.
-    So do a clear and a send of the same CSV dataset, in the order of their steps, because the
-    second file would otherwise replace the first before the device had read it.
+    settle job sees the answer, and is not sent again. One with nothing to send is done at once.
+
+    Orders of one type share a device's file. So do a clear and a send of the same CSV dataset, in
+    the order of their steps, because the second file would otherwise replace the first before the
+    device had read it. A device whose instructions are cleared gets the ordered batches whole.
 
     Files, order statuses, log entries and retention are committed together, so a stopped run can
     simply be repeated.
@@ -58,9 +63,10 @@ def run_exchange_cycle(
     warehouse, as_of = Warehouse.open(spark, data_dir), as_of or period.now()
     label = repr(("cycle", area, device_id, manual_type))
     resumed = finish_interrupted(warehouse) == label
-    orders = warehouse.table("work_orders")
+    added = []
     if manual_type is not None and not resumed:
-        orders = orders.unionByName(operator_order(warehouse, area, device_id, manual_type, as_of))
+        added.append(operator_order(warehouse, area, device_id, manual_type, as_of))
+    orders = union_all([warehouse.table("work_orders"), *added])
     open_orders = unfinished(orders).where(in_scope(area, device_id))
 
     staged, (outcomes, routed) = concurrently(
@@ -71,9 +77,18 @@ def run_exchange_cycle(
     (export, data_parts), command_parts = concurrently(
         spark, lambda: _data_files(warehouse, routed), lambda: _command_files(warehouse, routed)
     )
-    shipment = Shipment(warehouse, union_all([data_parts, command_parts]), routed, as_of)
+    closed = _with_status(outcomes, exports.order_contents(routed, export.records))
+    shipment, outcomes = concurrently(
+        spark,
+        lambda: Shipment(warehouse, union_all([data_parts, command_parts]), routed, as_of),
+        lambda: scratch_table(closed),
+    )
+
+    def record_outcomes(stored: DataFrame) -> DataFrame:
+        return apply_order_status(union_all([stored, *added]), outcomes)
+
     shipment.send(
-        replace("work_orders", apply_order_status(orders, outcomes)),
+        update_devices(warehouse, "work_orders", outcomes, record_outcomes),
         *export.staging_writes(shipment),
         *_retention(warehouse, outcomes, as_of),
         append_log(_log_entries(outcomes, staged, shipment.files, as_of)),
@@ -85,54 +100,44 @@ def run_exchange_cycle(
 
 
 def _dispatch(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    outcomes = scratch_table(_outcomes(warehouse, orders))
-    return outcomes, scratch_table(_queued_files(warehouse, outcomes.where("outcome = 'issued'")))
-
-
-def _outcomes(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Each order's outcome, and the files of those that are issued."""
+    status = warehouse.table("workspace_status")
     earlier = file_register(warehouse).where(sent()).groupBy("order_id")
     earlier = earlier.agg(F.count("*").alias("earlier_files"))
     progress = F.when(F.col("earlier_files") > 0, "awaiting_answer").otherwise("issued")
-    outcome = F.col("outcome")
-    is_marker = F.col("order_type").isin(*routing.CLEAR_TYPES) & (F.col("device_family") != "csv")
-    done = (outcome == "no_file") | ((outcome == "issued") & is_marker)
-    status = (
-        F.when(outcome == "bad_device", F.col("order_status"))
-        .when(done, routing.DONE)
-        .otherwise(routing.PENDING)
-    )
-    return (
+    outcomes = scratch_table(
         with_device(orders, warehouse.table("devices"))
         .join(earlier, "order_id", "left")
         .fillna({"earlier_files": 0})
         .withColumn("outcome", F.coalesce(reason_without_files(), progress))
-        .withColumns({"order_status": status, "memo": F.when(done, "").otherwise(F.col("memo"))})
     )
+    issued = outcomes.where("outcome = 'issued'")
+    is_purge = F.col("file_name").isin(routing.TXT_PURGE_FILE, routing.CSV_PURGE_FILE)
+    waits_for_pull = is_purge & (F.col("device_family") != "smd")
+    routed = route_orders(in_own_batch(issued, status)).where(~waits_for_pull)
+    steps = publishing_steps(queue_tasks(issued, status))
+    return outcomes, scratch_table(routed.join(steps, [*DEVICE, "order_type"]))
 
 
-def _queued_files(warehouse: Warehouse, issued: DataFrame) -> DataFrame:
-    """The files of the issued orders, with one step for all tasks of a device and type.
-
-    A send takes the last step of its tasks and anything else the first, so that sharing a file
-    never moves data ahead of a clear that would wipe it.
-    """
-    is_send = F.col("order_type").isin(*routing.SEND_TYPES)
-    steps = (
-        queue_tasks(issued, warehouse.table("workspace_status"))
-        .groupBy(*DEVICE, "order_type")
-        .agg(F.when(is_send, F.max("step_no")).otherwise(F.min("step_no")).alias("step_no"))
+def _with_status(outcomes: DataFrame, contents: DataFrame) -> DataFrame:
+    """Close the orders that no answer will reach: those without records, markers among them."""
+    outcome = F.col("outcome")
+    has_dataset = F.col("order_type").isin(*routing.SEND_TYPES, *routing.CLEAR_TYPES)
+    unanswerable = (outcome == "issued") & has_dataset & F.col("has_records").isNull()
+    done = (outcome == "no_file") | unanswerable
+    status = (
+        F.when(outcome == "bad_device", F.col("order_status"))
+        .when(done, routing.DONE)
+        .otherwise(routing.PENDING)
+    )
+    filled = outcomes.join(contents.selectExpr("order_id", "true has_records"), "order_id", "left")
+    return filled.withColumns(
+        {"order_status": status, "memo": F.when(done, "").otherwise(F.col("memo"))}
     )
-    is_purge = F.col("file_name").isin(routing.TXT_PURGE_FILE, routing.CSV_PURGE_FILE)
-    waits_for_pull = is_purge & (F.col("device_family") != "smd")
-    return route_orders(issued).where(~waits_for_pull).join(steps, [*DEVICE, "order_type"])
 
 
 def _data_files(warehouse: Warehouse, routed: DataFrame) -> tuple[Export, DataFrame]:
-    """Plan only the formats that were ordered; without any, one of them gives the empty result."""
-    # The routes bound this to a few dozen rows.
-    ordered = {tuple(row) for row in routed.select("order_type", "file_name").distinct().collect()}
-    formats = [fmt for fmt in exports.ALL_FORMATS if fmt.routes & ordered]
-    export = Export(warehouse, routed, formats or [exports.TXT_LABELS])
+    export = Export(warehouse, routed, refill=True)
     sections = routed.select(*DEVICE_FILE, exports.action().alias("action"), "step_no").distinct()
     in_steps = export.records.join(sections, [*DEVICE_FILE, "action"])
     return export, exports.pack_parts(exports.number_records(in_steps, "step_no"))

@@ -23,8 +23,9 @@ from packflow.operators.orders import ordered_files, pending
 from packflow.session import materialize, scratch_table
 from packflow.sinks.archive import archive_payloads
 from packflow.sinks.files import Spool, release_files, spool_files
+from packflow.sinks.merge import update_devices
 from packflow.sources.register import SHIPMENTS
-from packflow.warehouse import Warehouse, Write, append, replace
+from packflow.warehouse import Warehouse, Write, append
 
 OUTBOX, WITHHELD = "outbox", "withheld"
 LEFT_OUT = "left_out_instructions"
@@ -41,10 +42,20 @@ def pending_files(
 
 
 class Export:
-    """The ``records`` that some routed orders send, in the given formats."""
+    """The ``records`` that some routed orders send, in the given formats or else in all of theirs.
 
-    def __init__(self, warehouse: Warehouse, routed: DataFrame, formats: Sequence[RecordFormat]):
+    With ``refill``, instructions are sent whatever their state to a device that is being cleared.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        routed: DataFrame,
+        formats: Sequence[RecordFormat] = (),
+        refill: bool = False,
+    ):
         self._warehouse, self._sent_instructions = warehouse, None
+        formats = formats or _ordered_formats(routed)
         data = exports.Datasets(
             staged=warehouse.table("staged_instructions").where(in_tier()),
             products=warehouse.table("products"),
@@ -55,7 +66,7 @@ class Export:
         if masters := [fmt for fmt in formats if isinstance(fmt, MasterFormat | LabelFormat)]:
             records.append(exports.master_records(routed, data, masters))
         if staged := [fmt for fmt in formats if fmt not in masters]:
-            instructions = scratch_table(exports.ordered_instructions(routed, data, staged))
+            instructions = scratch_table(exports.ordered_instructions(routed, data, staged, refill))
             records.append(exports.instruction_records(instructions, staged))
             if any(fmt.action == CHANGE for fmt in staged):
                 self._sent_instructions = instructions.where(F.col("action") == CHANGE)
@@ -67,13 +78,11 @@ class Export:
             return []
         instructions, included = self._sent_instructions, F.col("left_out").isNull()
         published = instructions.where(included).select(*INSTRUCTION_KEY, "file_name")
-        staged = mark_sent(
-            self._warehouse.table("staged_instructions"),
-            published.join(shipment.published, DEVICE_FILE),
-        )
+        carried = published.join(shipment.published, DEVICE_FILE)
+        staged = update_devices(self._warehouse, "staged_instructions", carried, mark_sent, carried)
         reported_at = clock.at(shipment.as_of).alias("reported_at")
         left_out = instructions.where(~included).select(*INSTRUCTION_KEY, "left_out", reported_at)
-        return [replace("staged_instructions", staged), append(LEFT_OUT, left_out)]
+        return [staged, append(LEFT_OUT, left_out)]
 
 
 class Shipment:
@@ -82,6 +91,9 @@ class Shipment:
     ``parts`` are the packed files and ``routed`` the orders that they serve. A device's files
     appear by ``step_no``, or else by order type, and then by ``file_seq``. A file with a record
     that is not well formed goes to the ``withheld`` folder instead of the outbox.
+
+    The reply to a file carries its ``lead_order_id``. That is a purge order if the file serves one,
+    so a device is only ever purged on a pull that was fetched for a purge.
     """
 
     def __init__(
@@ -120,9 +132,12 @@ class Shipment:
     def _spool_and_describe(self, code_page: str) -> DataFrame:
         step = "step_no" if "step_no" in self._routed.columns else "order_type"
         position = F.struct(F.col(step).alias("step_no"), "file_seq").alias("position")
+        claim = F.struct(
+            F.col("order_type") != routing.COLLECT_AND_PURGE, "order_id"
+        ).alias("claim")
         facts = union_all(
             [
-                self._routed.select(*DEVICE_FILE, "order_id", position),
+                self._routed.select(*DEVICE_FILE, claim, position),
                 self.parts.select(*DEVICE_FILE, "records", "well_formed"),
             ]
         )
@@ -130,21 +145,30 @@ class Shipment:
             F.sum("records").alias("records"),
             F.bool_and("well_formed").alias("publishable"),
             F.max("position").alias("position"),
-            F.min("order_id").alias("lead_order_id"),
+            F.min("claim")["order_id"].alias("lead_order_id"),
         )
-        shipment = F.lit(self._spool.name)
+        shipment, saved_at = F.lit(self._spool.name), clock.at(self.as_of).alias("saved_at")
+        turn = F.lit(self._warehouse.version << 32).cast("bigint") + F.col("position.step_no")
         folder = F.when(F.col("publishable"), OUTBOX).otherwise(WITHHELD)
         spooled = spool_files(self.parts, DEVICE_FILE, self._spool.folder, code_page)
         return spooled.join(described, DEVICE_FILE).withColumns(
             {
                 "shipment": shipment,
                 "file_id": F.xxhash64(shipment, *DEVICE_FILE).bitwiseAND(_POSITIVE),
-                "saved_at": clock.at(self.as_of),
+                "saved_at": saved_at,
+                "release": F.struct(saved_at, turn.alias("turn")),
                 "path": F.concat_ws("/", folder, outbox_path()),
             }
         )
 
 
+def _ordered_formats(routed: DataFrame) -> list[RecordFormat]:
+    """Only the formats that were ordered; without any, one of them gives the empty result."""
+    # The routes bound this to a few dozen rows.
+    ordered = {tuple(row) for row in routed.select("order_type", "file_name").distinct().collect()}
+    return [fmt for fmt in exports.ALL_FORMATS if fmt.routes & ordered] or [exports.TXT_LABELS]
+
+
 def finish_interrupted(warehouse: Warehouse) -> str | None:
     """Publish the rest of a committed shipment, if there is one, and return its label."""
     note = warehouse.mark("unreleased")

@@ -1,25 +1,15 @@
-"""What devices hold: according to the files sent to them, and according to themselves."""
-
-from collections.abc import Mapping, Sequence
-from datetime import datetime
+"""What devices should hold, according to the files sent to them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packflow.domain import layouts
-from packflow.domain.routing import TEXT_DATASETS
-from packflow.domain.schemas import DEVICE, FILE_ORDER
-from packflow.functions.text import field_at, number
-from packflow.operators.commands import as_parts
-from packflow.operators.files import received, tagged_records
-from packflow.operators.keyed import last_per_key
+from packflow.domain.schemas import DEVICE
+from packflow.operators.files import tagged_records
 from packflow.operators.sent_records import (
     csv_master_records,
     files_after_clears,
     fold_master_records,
 )
-from packflow.plans.delivery import Shipment
-from packflow.sources.landing import exchanged_files
 from packflow.warehouse import Warehouse, replace
 
 DEVICE_MASTERS = "device_masters"
@@ -46,81 +36,3 @@ def txt_records_after_clears(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id", "line_no", *DEVICE, "dataset", "line_text", "last_cleared_at"
     )
     return warehouse.commit(replace(DEVICE_TXT_RECORDS, records))[DEVICE_TXT_RECORDS]
-
-
-def read_back_products(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    landing_dir: str | None = None,
-    request_from: Sequence[tuple[str, str]] = (),
-    layout: Mapping[str, int] = layouts.TXT_PRODUCT_FIELDS,
-    as_of: datetime | None = None,
-) -> DataFrame:
-    """Compare the products last read back from each text device with the host's.
-
-    The devices in ``request_from``, given as area and id, are asked for a fresh read-back, which a
-    later run will find. ``layout`` gives the positions of the fields.
-    """
-    warehouse = Warehouse.open(spark, data_dir)
-    if request_from:
-        request_read_back(warehouse, "products", request_from, as_of)
-    snapshot = store_snapshots(warehouse, "products", layout, landing_dir).select(
-        "file_id",
-        "line_no",
-        *DEVICE,
-        "product_code",
-        F.col("pricing_mode").alias("device_mode"),
-        number(F.col("unit_price")).alias("device_price"),
-        F.col("product_name").alias("device_name"),
-    )
-    host = warehouse.table("products").withColumn("known", F.lit(True))
-    finding = (
-        F.when(F.col("known").isNull(), "not_in_master")
-        .when(~F.equal_null("device_mode", "pricing_mode"), "mode_differs")
-        .when(~F.equal_null("device_price", "unit_price"), "price_differs")
-        .otherwise("same")
-    )
-    return snapshot.join(host, "product_code", "left").select(
-        *snapshot.columns, F.col("unit_price").alias("host_price"), finding.alias("finding")
-    )
-
-
-def request_read_back(
-    warehouse: Warehouse,
-    dataset: str,
-    devices: Sequence[tuple[str, str]],
-    as_of: datetime | None = None,
-) -> None:
-    """Publish the empty file that makes each device write one of its datasets out."""
-    files = TEXT_DATASETS[dataset]
-    named = warehouse.spark.createDataFrame(devices, "area string, device_id string").distinct()
-    requests = named.withColumns(
-        {
-            "order_id": F.lit(None).cast("bigint"),
-            "order_no": F.lit(None).cast("string"),
-            "step_no": F.lit(1),
-            "file_seq": F.lit(1),
-            "file_name": F.lit(files.read_back_request),
-            "awaited_file": F.lit(files.read_back_reply),
-            "file_text": F.lit(""),
-        }
-    )
-    Shipment(warehouse, as_parts(requests), requests, as_of).send()
-
-
-def store_snapshots(
-    warehouse: Warehouse, dataset: str, layout: Mapping[str, int], landing_dir: str | None = None
-) -> DataFrame:
-    """Write and return ``<dataset>_snapshots``: each device's newest read-back, as text fields.
-
-    Read-backs come from ``landing_dir`` or else from ``exchange_files``.
-    """
-    is_read_back = received(TEXT_DATASETS[dataset].read_back_reply)
-    files = exchanged_files(warehouse, landing_dir, is_read_back)
-    newest = last_per_key(files.select(*DEVICE, *FILE_ORDER, "file_text"), DEVICE, FILE_ORDER)
-    fields = [field_at(position).alias(name) for name, position in layout.items()]
-    records = tagged_records(newest, layouts.TXT_RECORD_TAG)
-    records = records.select("file_id", "line_no", *DEVICE, "saved_at", *fields)
-    table = f"{dataset}_snapshots"
-    return warehouse.commit(replace(table, records))[table]

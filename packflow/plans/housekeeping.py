@@ -12,33 +12,25 @@ from packflow.operators.orders import apply_order_status, as_done, pending
 from packflow.operators.retention import retention_cutoff, with_expiry
 from packflow.sinks.archive import ARCHIVE, by_direction_and_day
 from packflow.sinks.log import EXCHANGE_LOG
+from packflow.sinks.merge import update_days, update_devices
 from packflow.sources.register import EXPIRED_FILES, REGISTER
-from packflow.warehouse import (
-    DayFilter,
-    Warehouse,
-    Write,
-    append,
-    day_of,
-    replace,
-    replace_days,
-    truncate,
-)
+from packflow.warehouse import DayFilter, Warehouse, Write, append, day_of, replace_days, truncate
 
 
 def close_batches(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = period.PERIOD_END,
+    as_of: datetime | None = None,
     days: int = period.RETENTION_DAYS,
 ) -> DataFrame:
     """Finish the pending end-of-batch orders, and expire the old backups of their devices.
 
     Returns, for each such device, what was closed, what expired and what is kept.
     """
-    warehouse, cutoff = Warehouse.open(spark, data_dir), retention_cutoff(as_of, days)
-    orders = warehouse.table("work_orders")
-    ending = pending(orders, routing.END_BATCH)
+    warehouse = Warehouse.open(spark, data_dir)
+    cutoff = retention_cutoff(as_of or period.reporting_time(), days)
+    ending = pending(warehouse.table("work_orders"), routing.END_BATCH)
     closed = ending.groupBy(*DEVICE).agg(
         F.count("*").alias("orders_closed"), F.count_distinct("order_no").alias("batches_closed")
     )
@@ -55,7 +47,7 @@ def close_batches(
         )
     )
     warehouse.commit(
-        replace("work_orders", apply_order_status(orders, as_done(ending))),
+        update_devices(warehouse, "work_orders", ending, apply_order_status, as_done(ending)),
         *expire_backups(warehouse, cutoff, ending),
     )
     return closed.join(backups, DEVICE, "left").fillna(0)
@@ -65,11 +57,12 @@ def expire_exchange_log(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = period.LOG_SWEEP_AT,
+    as_of: datetime | None = None,
     days: int = period.RETENTION_DAYS,
 ) -> DataFrame:
     """Drop the logs that have not been written to for ``days``. Returns every log's fate."""
-    warehouse, cutoff = Warehouse.open(spark, data_dir), retention_cutoff(as_of, days)
+    warehouse = Warehouse.open(spark, data_dir)
+    cutoff = retention_cutoff(as_of or period.last_noon(), days)
     logs = with_expiry(summarise_logs(warehouse.table("log_lines")), "last_written_at", cutoff)
     warehouse.commit(*expire_logs(warehouse, cutoff))
     return logs.select("log_id", "last_written_at", "expired", "line_count", "byte_count")
@@ -80,16 +73,20 @@ def expire_backups(
 ) -> list[Write]:
     """Drop the old files of some devices from ``exchange_files`` and from the archive.
 
-    Only the days up to the cutoff are rewritten. That a file was exchanged is not forgotten, as
-    its order might otherwise be sent again.
+    Only the folders that hold such files are rewritten. That a file was exchanged is not forgotten,
+    as its order might otherwise be sent again.
     """
-    old_days, writes = _up_to(cutoff), []
+
+    def unexpired(files: DataFrame) -> DataFrame:
+        return with_expiry(files, "saved_at", cutoff, devices).where("not expired").drop("expired")
+
+    writes, folders = [], by_direction_and_day()
     for table in filter(warehouse.has, ("exchange_files", ARCHIVE)):
-        files = with_expiry(warehouse.table(table, old_days), "saved_at", cutoff, devices)
-        kept = files.where("not expired").drop("expired")
-        writes.append(replace_days(table, kept, old_days, **by_direction_and_day()))
+        old = warehouse.table(table, _up_to(cutoff))
+        expired = with_expiry(old, "saved_at", cutoff, devices).where("expired")
+        writes.append(update_days(warehouse, table, expired, unexpired, by_device=True, **folders))
         if table != ARCHIVE:
-            writes.append(append(EXPIRED_FILES, files.where("expired").select(*REGISTER)))
+            writes.append(append(EXPIRED_FILES, expired.select(*REGISTER)))
     return writes
 
 

@@ -1,5 +1,6 @@
-"""Bringing the host's tables into a warehouse that is already in use."""
+"""Bringing the host's tables into a warehouse that is already in use, and handing tables back."""
 
+from packflow.sinks.jdbc import bulk_append
 from packflow.sources.tables import read_table
 from packflow.warehouse import Warehouse, append, replace
 
@@ -26,3 +27,8 @@ def import_table(warehouse: Warehouse, source: str, table: str, **jdbc_options:
         warehouse.commit(append(table, new))
     else:
         warehouse.commit(replace(table, rows))
+
+
+def export_table(warehouse: Warehouse, table: str, url: str, target: str | None = None) -> None:
+    """Append a table's rows to a database table of its name, or to the one named by ``target``."""
+    bulk_append(warehouse.table(table), url, target or table)

@@ -15,14 +15,14 @@ LOGGED_ORDERS = "logged_orders"
 
 
 def parse_exchange_log(
-    spark: SparkSession, data_dir: str, *, log_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, log_dir: str | None = None, code_page: str = "utf-8"
 ) -> DataFrame:
     """Write and return ``log_events``: each log entry, with its stack trace attached.
 
     Logs come from the text files in ``log_dir`` or else from ``log_lines``.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    lines = read_log_lines(spark, log_dir) if log_dir else warehouse.table("log_lines")
+    lines = read_log_lines(spark, log_dir, code_page) if log_dir else warehouse.table("log_lines")
     return store_log_events(warehouse, lines)
 
 

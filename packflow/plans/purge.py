@@ -16,9 +16,10 @@ from packflow.operators.results import with_pull_counts
 from packflow.plans.collect import merge_history
 from packflow.plans.delivery import Shipment
 from packflow.session import materialize, scratch_table
+from packflow.sinks.merge import update_devices
 from packflow.sources import production
 from packflow.sources.register import SHIPMENTS
-from packflow.warehouse import Warehouse, append, replace
+from packflow.warehouse import Warehouse, append
 
 
 def collect_then_purge(
@@ -28,7 +29,8 @@ def collect_then_purge(
 
     Returns the decision for each order. One whose pull is missing or broken is held, unless
     ``legacy`` asks to purge regardless. Devices of the smd family are purged without a pull. A
-    text device's order is then done, while a CSV device's awaits its acknowledgement.
+    text device's order is then done, while a CSV device's awaits its acknowledgement. A CSV device
+    is purged product by product, so one without any stored product gets no file.
     """
     warehouse = Warehouse.open(spark, data_dir)
     orders = pending(warehouse.table("work_orders"), routing.COLLECT_AND_PURGE)
@@ -49,36 +51,48 @@ def collect_then_purge(
         )
     )
     _store(warehouse, pulls.join(answers.where("not broken"), ["source", "pull_id"], "left_semi"))
-    _purge(warehouse, decided, as_of)
+    products = _stored_products(warehouse, decided.where(is_csv))
+    has_products = products.select(*DEVICE, F.lit(True).alias("has_products")).distinct()
+    purge_file = F.when(~is_csv | F.col("has_products"), F.col("purge_file"))
+    decided = decided.join(has_products, DEVICE, "left").withColumn("purge_file", purge_file)
+    _purge(warehouse, decided, products, as_of)
     counts = ["good_pulls", "broken_pulls", "stored_lines"]
     return decided.select("order_id", *DEVICE, "device_family", *counts, "decision", "purge_file")
 
 
 def _store(warehouse: Warehouse, good_pulls: DataFrame) -> None:
+    """Write the pulls to the history, including those that a stopped load has left in staging."""
     writes = []
     for fmt in (TXT, CSV):
         ledger = production.table_name(fmt, "pulls")
         own = good_pulls.where(F.col("source") == fmt.name).drop("source", "file_name")
         new = production.not_yet_in(warehouse, ledger, own)
         lines = production.raw_lines(warehouse, fmt).join(new, "pull_id", "left_semi")
-        writes += [merge_history(warehouse, lines, fmt), append(ledger, new)]
+        writes += [*merge_history(warehouse, fmt, lines), append(ledger, new)]
     warehouse.commit(*writes)
 
 
-def _purge(warehouse: Warehouse, decided: DataFrame, as_of: datetime | None) -> None:
+def _stored_products(warehouse: Warehouse, devices: DataFrame) -> DataFrame:
+    return scratch_table(
+        warehouse.table(production.table_name(CSV, "history"))
+        .join(devices, DEVICE, "left_semi")
+        .select(*DEVICE, CSV.field("product_code").alias("product_code"))
+        .where(F.col("product_code") != "")
+        .distinct()
+    )
+
+
+def _purge(
+    warehouse: Warehouse, decided: DataFrame, products: DataFrame, as_of: datetime | None
+) -> None:
     routed = route_orders(decided).where("file_name = purge_file")
     if warehouse.has(SHIPMENTS):
         # Purging a second time would wipe what the device has produced since its pull.
         published = warehouse.table(SHIPMENTS).where("publishable")
         routed = routed.join(published, ["order_id", "file_name"], "left_anti")
-    is_csv = F.col("device_family") == "csv"
-    stored_products = (
-        warehouse.table(production.table_name(CSV, "history"))
-        .join(routed.where(is_csv), DEVICE, "left_semi")
-        .select(*DEVICE, CSV.field("product_code").alias("product_code"))
-        .where(F.col("product_code") != "")
-    )
-    records = number_records(materialize(result_purge_records(stored_products)))
-    parts = as_parts(clear_markers(routed)).unionByName(pack_parts(records))
-    orders = apply_order_status(warehouse.table("work_orders"), as_done(routed.where(~is_csv)))
-    Shipment(warehouse, parts, routed, as_of).send(replace("work_orders", orders))
+    routed = scratch_table(routed)
+    records = materialize(result_purge_records(products.join(routed, DEVICE, "left_semi")))
+    parts = as_parts(clear_markers(routed)).unionByName(pack_parts(number_records(records)))
+    done = routed.where("device_family != 'csv'")
+    closing = update_devices(warehouse, "work_orders", done, apply_order_status, as_done(done))
+    Shipment(warehouse, parts, routed, as_of).send(closing)

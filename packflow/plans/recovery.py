@@ -1,38 +1,43 @@
 """Recovering from the loss of the database, using only what was exchanged with the devices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import routing
 from packflow.domain.routing import DONE, FAILED, PENDING
-from packflow.domain.schemas import DELETE, DEVICE, FILE_ORDER, INSTRUCTION_KEY
+from packflow.domain.schemas import (
+    DELETE,
+    DEVICE,
+    FILE_ORDER,
+    INSTRUCTION_KEY,
+    INSTRUCTION_VALUES,
+    ON_DEVICE,
+)
 from packflow.functions.result_formats import CSV, TXT
 from packflow.functions.text import lookup
 from packflow.operators.acks import ack_verdicts, counted_verdicts
 from packflow.operators.devices import with_device
 from packflow.operators.files import sent
+from packflow.operators.instructions import DEVICE_TIER, current_instructions, in_tier
 from packflow.operators.keyed import last_per_key, union_all
 from packflow.operators.orders import apply_order_status, reason_without_files
 from packflow.operators.sent_records import instruction_records, last_clears
 from packflow.operators.transfers import track_deliveries
 from packflow.plans.collect import admit_pulls, merge_history
-from packflow.session import materialize
+from packflow.session import materialize, scratch_table
+from packflow.sinks.merge import update_devices
 from packflow.sources import production
-from packflow.warehouse import Warehouse, replace
-
-RECOVERED_SEND_STATE = "recovered_send_state"
-
-_AWAITED = {route.file_name: route.awaited_file for route in routing.routes() if route.awaited_file}
-_ON_DEVICE = [*DEVICE, "shift_no", "product_code", "store_code"]
+from packflow.warehouse import Warehouse
 
 
 def rebuild_state_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the exchanged files into result history, send state and order status.
 
-    The histories are rebuilt from all pulls. ``recovered_send_state`` gets the instructions that
-    the devices still hold, each as confirmed, rejected or unanswered. Open orders are closed where
-    the files prove how they ended; finished ones are left alone, since their proof may have
-    expired. Returns every order's recorded and rebuilt status, and the ``evidence`` for the latter.
+    The histories are rebuilt from all pulls. Staging gets back the instructions that the devices
+    still hold, each as confirmed, rejected or unanswered, so the next cycle sends none twice. Open
+    orders are closed where the files prove how they ended; finished ones are left alone, since
+    their proof may have expired. Returns every order's recorded and rebuilt status, and the
+    ``evidence`` for the latter.
     """
     warehouse = Warehouse.open(spark, data_dir)
     _rebuild_histories(warehouse)
@@ -44,9 +49,10 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rebuilt_status").alias("order_status"),
         F.concat(F.lit("recovered: "), "evidence").alias("memo"),
     )
+    held, changes = _on_devices(files, fates), warehouse.table("instruction_changes")
     warehouse.commit(
-        replace("work_orders", apply_order_status(orders, outcomes)),
-        replace(RECOVERED_SEND_STATE, _send_state(files, fates)),
+        update_devices(warehouse, "work_orders", rebuilt, apply_order_status, outcomes),
+        update_devices(warehouse, "staged_instructions", fates, _restore, held, changes),
     )
     return rebuilt
 
@@ -55,7 +61,7 @@ def _rebuild_histories(warehouse: Warehouse) -> None:
     writes = []
     for fmt in (TXT, CSV):
         lines, registration = admit_pulls(production.unloaded_lines(warehouse, fmt), fmt)
-        writes += [merge_history(warehouse, lines, fmt), *registration]
+        writes += [*merge_history(warehouse, fmt, lines), *registration]
     warehouse.commit(*writes)
 
 
@@ -82,7 +88,7 @@ def _file_fates(warehouse: Warehouse) -> DataFrame:
     )
     return (
         files.where(sent())
-        .withColumn("awaited_file", lookup("file_name", _AWAITED))
+        .withColumn("awaited_file", lookup("file_name", routing.AWAITED_FILES))
         .join(replies, ["order_id", "awaited_file"], "left")
         .join(deliveries, "file_id", "left")
         .select("file_id", *DEVICE, "order_id", "file_name", "saved_at", fate.alias("fate"))
@@ -129,23 +135,49 @@ def _order_statuses(orders: DataFrame, fates: DataFrame) -> DataFrame:
     )
 
 
-def _send_state(files: DataFrame, fates: DataFrame) -> DataFrame:
+def _on_devices(files: DataFrame, fates: DataFrame) -> DataFrame:
     """The last send of each instruction, unless a clear marker or a delete record followed it."""
-    records = instruction_records(files).dropna(subset=_ON_DEVICE)
-    is_delete = F.col("action_code").eqNullSafe(DELETE)
-    sends = last_per_key(
-        records.where(~is_delete & F.col("order_no").isNotNull()),
-        INSTRUCTION_KEY,
-        ["sent_at", "file_id", "line_no"],
-    )
-    deletes = records.where(is_delete).groupBy(*_ON_DEVICE)
-    deletes = deletes.agg(F.max("sent_at").alias("deleted_at"))
+    records = instruction_records(files).dropna(subset=ON_DEVICE)
+    is_delete, order = F.col("action_code").eqNullSafe(DELETE), ["sent_at", "file_id", "line_no"]
+    sends = records.where(~is_delete & F.col("order_no").isNotNull())
+    deletes = records.where(is_delete).groupBy(*ON_DEVICE)
+    deletes = deletes.agg(F.max(F.struct(*order)).alias("deleted"))
     clears = last_clears(files).where("dataset = 'instructions'")
-    removed_at = F.greatest("deleted_at", "last_cleared_at")
     return (
-        sends.join(deletes, _ON_DEVICE, "left")
+        last_per_key(sends, INSTRUCTION_KEY, order)
+        .join(deletes, ON_DEVICE, "left")
         .join(clears, DEVICE, "left")
-        .where(removed_at.isNull() | (F.col("sent_at") > removed_at))
-        .join(fates.select("file_id", F.col("fate").alias("send_state")), "file_id")
-        .select(*INSTRUCTION_KEY, "process_date", "qty", "unit_price", "send_state", "file_id")
+        .where(F.col("deleted").isNull() | (F.struct(*order) > F.col("deleted")))
+        .where("last_cleared_at is null or sent_at > last_cleared_at")
+        .join(fates.selectExpr("file_id", "file_name", "fate as send_state"), "file_id")
+    )
+
+
+def _restore(staged: DataFrame, on_devices: DataFrame, changes: DataFrame) -> DataFrame:
+    """All staged rows, with what the devices hold wherever staging has lost track of it.
+
+    A file does not carry all five values. Where those that it carries are the wanted ones, the row
+    is completed from these. Otherwise the next staging finds it changed, and it is sent again.
+    """
+    values = F.struct(*INSTRUCTION_VALUES)
+    stored = staged.where(in_tier()).select(*INSTRUCTION_KEY, values, "send_state")
+    host = current_instructions(changes).select(*INSTRUCTION_KEY, values.alias("host"))
+    wanted, is_csv = F.coalesce("stored", "host"), F.col("file_name").endswith(".csv")
+
+    def same(name: str) -> Column:
+        return F.col(name).eqNullSafe(wanted[name])
+
+    # A CSV record holds no price if its product has no known pricing mode.
+    priced = same("unit_price") | (is_csv & F.col("unit_price").isNull())
+    own_field = F.when(is_csv, same("run_no")).otherwise(same("special_price"))
+    agrees = wanted.isNotNull() & same("process_date") & same("qty") & priced & own_field
+    restored = scratch_table(
+        on_devices.join(stored.toDF(*INSTRUCTION_KEY, "stored", "state"), INSTRUCTION_KEY, "left")
+        .join(host, INSTRUCTION_KEY, "left")
+        .where(F.col("stored").isNull() | (agrees & (F.col("state") == "new")))
+        .withColumns(
+            {"tier": F.lit(DEVICE_TIER), "values": F.when(agrees, wanted).otherwise(values)}
+        )
+        .select("tier", *INSTRUCTION_KEY, "values.*", "send_state", "file_id")
     )
+    return staged.join(restored, ["tier", *INSTRUCTION_KEY], "left_anti").unionByName(restored)

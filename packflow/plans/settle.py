@@ -9,12 +9,20 @@ from packflow.domain import period, routing
 from packflow.domain.routing import DONE, FAILED
 from packflow.domain.schemas import DEVICE, INSTRUCTION_KEY
 from packflow.functions import clock
+from packflow.functions.text import lookup
 from packflow.operators import acks
 from packflow.operators.devices import with_device
+from packflow.operators.exports import order_contents
 from packflow.operators.files import received, sent
 from packflow.operators.instructions import in_tier, is_awaiting_answer, record_answers
 from packflow.operators.keyed import last_per_key
-from packflow.operators.orders import apply_order_status, pending
+from packflow.operators.orders import (
+    apply_order_status,
+    in_own_batch,
+    pending,
+    route_orders,
+    unfinished,
+)
 from packflow.operators.results import with_pull_counts
 from packflow.operators.transfers import (
     MARKER_GONE_SECONDS,
@@ -22,12 +30,15 @@ from packflow.operators.transfers import (
     match_replies,
     track_deliveries,
 )
+from packflow.plans.delivery import Export
+from packflow.plans.staging import stage_for_devices
 from packflow.session import scratch_table
 from packflow.sinks.log import append_log
+from packflow.sinks.merge import commit_update, update_devices
 from packflow.sources.landing import exchanged_files
 from packflow.sources.production import all_pulls, pulls_by_order
 from packflow.sources.register import file_register, for_each_served_order
-from packflow.warehouse import Warehouse, Write, replace
+from packflow.warehouse import Warehouse, Write
 
 
 def settle_csv_orders(
@@ -69,8 +80,8 @@ def settle_csv_orders(
             F.when(failed, F.col("first_failure.error_text")).otherwise("").alias("memo"),
         )
     )
-    stored = warehouse.commit(*_closing_writes(warehouse, outcomes, as_of))
-    return stored["work_orders"].select("order_id", "order_status", "memo", "changed")
+    stored = commit_update(warehouse, *_closing_writes(warehouse, outcomes, as_of), changed=False)
+    return stored.select("order_id", "order_status", "memo", "changed")
 
 
 def settle_txt_orders(
@@ -112,10 +123,7 @@ def settle_txt_orders(
         .withColumn("memo", F.when(F.col("stuck") > 0, complaint).otherwise(""))
     )
     answers = files.where(delivered).select("file_id", F.lit(False).alias("failed")).distinct()
-    warehouse.commit(
-        replace("staged_instructions", record_answers(staged, answers)),
-        *_closing_writes(warehouse, outcomes, as_of),
-    )
+    warehouse.commit(_answered(warehouse, answers), *_closing_writes(warehouse, outcomes, as_of))
     return outcomes.select(
         "order_id", "deliveries", "unseen", "stuck", "order_status", "confirmed_rows", "memo"
     )
@@ -148,20 +156,69 @@ def settle_collect_orders(
     return outcomes
 
 
+def settle_unsendable_orders(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Finish the pending sends and CSV clears that no answer can reach, without publishing a file.
+
+    After staging, an order without records is ``empty`` and done. One with a record that a comma or
+    line break would corrupt is ``unsendable``, and fails. The others are ``waiting``, as is a send
+    of instructions to a device that is yet to be cleared, and will then need them again. Orders
+    that have sent a file are left to the other settle jobs.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    orders = warehouse.table("work_orders")
+    stage_for_devices(warehouse, unfinished(orders))
+    kind, outcome = F.col("order_type"), F.col("outcome")
+    unsent = pending(orders, *routing.SEND_TYPES, *routing.CLEAR_TYPES)
+    unsent = unsent.join(file_register(warehouse).where(sent()), "order_id", "left_anti")
+    unsent = with_device(unsent, warehouse.table("devices")).where("usable")
+    unsent = unsent.where(kind.isin(*routing.SEND_TYPES) | (F.col("device_family") == "csv"))
+    unsent = scratch_table(in_own_batch(unsent, warehouse.table("workspace_status")))
+    routed = route_orders(unsent)
+    contents = order_contents(routed, Export(warehouse, routed).records)
+    contents = contents.withColumn(
+        "outcome", F.expr("nvl2(malformed_file, 'unsendable', 'waiting')")
+    )
+    judged = scratch_table(unsent.join(contents, "order_id", "left").fillna({"outcome": "empty"}))
+
+    open_clears = pending(orders, routing.CLEAR_INSTRUCTIONS)
+    open_clears = open_clears.join(judged.where(outcome != "waiting"), "order_id", "left_anti")
+    refills = (outcome == "empty") & (kind == routing.SEND_INSTRUCTIONS) & F.col("awaits_clear")
+    complaint = "a value holds a comma or a line break"
+    memo = F.when(outcome == "unsendable", complaint).when(outcome == "empty", "")
+    statuses = {"unsendable": FAILED, "empty": DONE, "waiting": routing.PENDING}
+    settled = scratch_table(
+        judged.join(open_clears.selectExpr(*DEVICE, "true awaits_clear").distinct(), DEVICE, "left")
+        .withColumn("outcome", F.when(refills, "waiting").otherwise(outcome))
+        .select(
+            "order_id",
+            *DEVICE,
+            kind,
+            outcome,
+            lookup(outcome, statuses).alias("order_status"),
+            memo.otherwise(F.col("memo")).alias("memo"),
+            F.col("malformed_file").alias("file_name"),
+        )
+    )
+    warehouse.commit(*_closing_writes(warehouse, settled.where(outcome != "waiting"), as_of))
+    return settled.drop("file_name")
+
+
 def fail_unanswered_orders(
     spark: SparkSession,
     data_dir: str,
     *,
     timeout_seconds: int = REPLY_SECONDS,
-    as_of: datetime = period.PERIOD_END,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Fail the pending orders whose last request for some file has timed out, and return them.
+    """Fail the pending orders whose last request for some file is overdue, and return them.
 
     Without this, an order for a dead device would wait for ever. The instructions in such a file
     are rejected, so that the next send takes them again. Run it after the other settle jobs, which
     accept the answers that were merely late.
     """
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), as_of or period.reporting_time()
     events = warehouse.table("transfer_events").where(F.col("event_at") <= clock.at(as_of))
     waiting = pending(warehouse.table("work_orders"))
     owners = file_register(warehouse).join(waiting, "order_id", "left_semi")
@@ -174,7 +231,7 @@ def fail_unanswered_orders(
     overdue = F.col("requested_at") < clock.at(as_of - timedelta(seconds=timeout_seconds))
     complaint = F.format_string(f"no reply to %s within {timeout_seconds} s", F.min("file_key"))
     last_requests = last_per_key(requests, ["order_id", "file_key"], order)
-    unanswered = scratch_table(last_requests.where(overdue & (F.col("outcome") == "timed_out")))
+    unanswered = scratch_table(last_requests.where(overdue & (F.col("outcome") != "answered")))
     outcomes = unanswered.groupBy("order_id").agg(
         F.count("*").alias("unanswered_files"),
         F.max("requested_at").alias("last_requested_at"),
@@ -182,10 +239,7 @@ def fail_unanswered_orders(
         complaint.alias("memo"),
     )
     lost = unanswered.select("file_id", F.lit(True).alias("failed")).distinct()
-    staged = record_answers(warehouse.table("staged_instructions"), lost)
-    warehouse.commit(
-        replace("staged_instructions", staged), *_closing_writes(warehouse, outcomes, as_of)
-    )
+    warehouse.commit(_answered(warehouse, lost), *_closing_writes(warehouse, outcomes, as_of))
     return outcomes
 
 
@@ -195,23 +249,25 @@ def confirm_sent_instructions(
     """Stage the instructions sent to CSV devices as delivered or rejected.
 
     One fatal row in the answer rejects the whole file, whose rows then go out again with the next
-    send. Returns the state of every row staged for a device.
+    send. A file that a job has published takes no answer from before it. Returns the state of every
+    row staged for a device.
     """
     warehouse = Warehouse.open(spark, data_dir)
     replies = exchanged_files(warehouse, landing_dir, received("RFD001_ANS.csv"))
-    verdicts = acks.counted_verdicts(_verdicts(warehouse, replies), "failed")
-    answers = (
-        file_register(warehouse)
-        .where(sent(routing.CSV_INSTRUCTION_FILE))
-        .join(verdicts.select("order_id", "failed"), "order_id")
-        .groupBy("file_id")
-        .agg(F.bool_or("failed").alias("failed"))
-    )
-    staged = record_answers(warehouse.table("staged_instructions"), answers)
-    stored = warehouse.commit(replace("staged_instructions", staged))["staged_instructions"]
+    files = file_register(warehouse).where(sent(routing.CSV_INSTRUCTION_FILE))
+    answers = acks.answers_to(files, acks.ack_verdicts(replies), F.col("release.saved_at"))
+    stored = commit_update(warehouse, _answered(warehouse, answers), changed=False)
     return stored.where(in_tier()).select(*INSTRUCTION_KEY, "file_id", "send_state", "changed")
 
 
+def _answered(warehouse: Warehouse, answers: DataFrame) -> Write:
+    """Confirm or reject the staged rows of the answered files."""
+    answers = scratch_table(answers)
+    waiting = warehouse.table("staged_instructions").where(is_awaiting_answer())
+    devices = waiting.join(answers, "file_id", "left_semi")
+    return update_devices(warehouse, "staged_instructions", devices, record_answers, answers)
+
+
 def _verdicts(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
     return acks.ack_verdicts(for_each_served_order(warehouse, replies))
 
@@ -219,14 +275,18 @@ def _verdicts(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
 def _closing_writes(
     warehouse: Warehouse, outcomes: DataFrame, as_of: datetime | None
 ) -> list[Write]:
-    """Apply the outcomes of pending orders, and log those that are failures."""
-    orders = warehouse.table("work_orders")
-    closing = pending(orders).select("order_id", *DEVICE, "order_type")
-    closing = closing.join(outcomes.select("order_id", "order_status", "memo"), "order_id")
+    """Apply the outcomes of pending orders, and log failures, with their ``file_name`` if given."""
+    closing = pending(warehouse.table("work_orders")).select("order_id", *DEVICE, "order_type")
+    message = F.concat_ws(
+        ": ", *(name for name in ("file_name", "memo") if name in outcomes.columns)
+    )
+    outcomes = outcomes.select("order_id", "order_status", "memo", message.alias("message"))
+    closing = scratch_table(closing.join(outcomes, "order_id"))
     failures = closing.where(F.col("order_status") == FAILED).select(
         clock.at(as_of or period.now()).alias("logged_at"),
         *DEVICE,
         F.format_string("order_%d", "order_type").alias("step"),
-        F.regexp_replace("memo", r"\A(?!ERROR:)", "ERROR: ").alias("message"),
+        F.regexp_replace("message", r"\A(?!ERROR:)", "ERROR: ").alias("message"),
     )
-    return [replace("work_orders", apply_order_status(orders, closing)), append_log(failures)]
+    orders = update_devices(warehouse, "work_orders", closing, apply_order_status, closing)
+    return [orders, append_log(failures)]

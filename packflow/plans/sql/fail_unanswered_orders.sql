@@ -14,8 +14,9 @@ WITH events AS (
 SELECT order_id, count(*) AS unanswered_files, max(event_at) AS last_requested_at,
        3 AS order_status, 'no reply to ' || min(file_key) || ' within 120 s' AS memo
 FROM last_requests q
-WHERE deadline < TIMESTAMP '2024-03-04' AND (next_at <= deadline) IS NOT TRUE
+WHERE deadline < TIMESTAMP '2024-03-04'
   AND NOT EXISTS (SELECT 1 FROM events a
                   WHERE a.event_kind = 'reply' AND a.area = q.area AND a.device_id = q.device_id
-                    AND a.file_key = q.file_key AND a.event_at BETWEEN q.event_at AND q.deadline)
+                    AND a.file_key = q.file_key AND a.event_at BETWEEN q.event_at AND q.deadline
+                    AND (a.event_at < q.next_at) IS NOT FALSE)
 GROUP BY order_id

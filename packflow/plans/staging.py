@@ -31,6 +31,7 @@ from packflow.operators.retention import retention_cutoff
 from packflow.plans.dispatch import check_scope
 from packflow.plans.housekeeping import expire_backups, expire_logs
 from packflow.session import materialize, scratch_table
+from packflow.sinks.merge import commit_update, update_devices
 from packflow.warehouse import Warehouse, replace
 
 STAGED = "staged_instructions"
@@ -68,8 +69,8 @@ def stage_for_devices(
         .otherwise("unknown_family")
     )
     refused = batches.where("not usable").select(*BATCH, reason.alias("reason"))
-    merged = merge_tier(warehouse.table(STAGED), DEVICE_TIER, latest)
-    return warehouse.commit(replace(STAGED, merged), replace(REFUSED_BATCHES, refused))[STAGED]
+    merged = update_devices(warehouse, STAGED, accepted, merge_tier, DEVICE_TIER, latest)
+    return commit_update(warehouse, merged, replace(REFUSED_BATCHES, refused), effect="kept")
 
 
 def forward_downstream(
@@ -91,13 +92,13 @@ def forward_downstream(
     batches = scratch_table(_batches(unfinished(warehouse.table("work_orders")).where(scope)))
     changes = warehouse.table("instruction_changes").where(scope)
     latest = materialize(of_batches(latest_changes(changes), batches))
-    warehouse.commit(replace(STAGED, merge_tier(warehouse.table(STAGED), DEVICE_TIER, latest)))
+    warehouse.commit(update_devices(warehouse, STAGED, batches, merge_tier, DEVICE_TIER, latest))
 
-    staged = warehouse.table(STAGED)
-    carried = of_batches(staged.where(in_tier()), batches)
+    carried = of_batches(warehouse.table(STAGED).where(in_tier()), batches)
     deletes = latest.where(F.col("action_code") == DELETE)
     onward = union_all([carried.withColumn("action_code", F.lit(CHANGE)), deletes])
-    stored = warehouse.commit(replace(STAGED, merge_tier(staged, DOWNSTREAM_TIER, onward)))[STAGED]
+    merged = update_devices(warehouse, STAGED, batches, merge_tier, DOWNSTREAM_TIER, onward)
+    stored = commit_update(warehouse, merged, effect="kept")
 
     if clean_up:
         cutoff = retention_cutoff(as_of or period.now(), period.RETENTION_DAYS)

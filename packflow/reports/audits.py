@@ -1,16 +1,70 @@
-"""Labels that carry the wrong amount, price or expiry date."""
+"""Labels that carry the wrong amount, price or expiry date, and purges that lost results."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain.layouts import BY_WEIGHT, PER_PACK, PRICED_GRAMS
+from packflow.domain.routing import CSV_PURGE_FILE, TXT_PURGE_FILE
 from packflow.domain.schemas import BATCH, CHANGE_ORDER, DELETE, DEVICE, INSTRUCTION_KEY, MACHINE
+from packflow.functions import clock
 from packflow.functions.measures import total
-from packflow.operators.ordered import asof_join
-from packflow.sources.production import result_lineage, txt_results
+from packflow.operators.files import sent
+from packflow.operators.keyed import union_all
+from packflow.operators.ordered import asof_join, following, scan_groups
+from packflow.session import scratch_table
+from packflow.sources.production import all_pulls, result_lineage, txt_results
+from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse
 
 
+def audit_result_purges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each purge of a device's results followed a good pull that was forced for it.
+
+    A pull belongs to the first purge at or after its load. What the device made in the
+    ``exposed_seconds`` between its last good pull and the purge may be lost.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    purges = scratch_table(
+        file_register(warehouse)
+        .where(sent(TXT_PURGE_FILE, CSV_PURGE_FILE))
+        .groupBy("file_id", *DEVICE)
+        .agg(F.max("saved_at").alias("purged_at"), F.collect_set("order_id").alias("order_ids"))
+    )
+    steps = [
+        all_pulls(warehouse).select(*DEVICE, "loaded_at", "order_id", "broken"),
+        purges.selectExpr(*DEVICE, "purged_at loaded_at", "struct(file_id, order_ids) purge"),
+    ]
+    steps = scratch_table(union_all(steps).withColumn("is_purge", F.col("purge").isNotNull()))
+    order = ["loaded_at", "is_purge", "purge"]
+    good, loaded_at = ~F.col("broken"), F.col("loaded_at")
+    pulls = (
+        scan_groups(steps, DEVICE, order, owner=following(F.col("purge")))
+        .where("not is_purge")
+        .groupBy(F.col("owner.file_id").alias("file_id"))
+        .agg(
+            F.count_if(good).alias("good_pulls"),
+            F.count_if(~good).alias("broken_pulls"),
+            F.max(F.when(good, loaded_at)).alias("last_good_at"),
+            F.max(F.when(~good, loaded_at)).alias("last_broken_at"),
+            F.bool_or(
+                good & F.array_contains("owner.order_ids", F.col("order_id"))
+            ).alias("forced"),
+        )
+    )
+    finding = (
+        F.when(F.col("good_pulls") == 0, "nothing_collected")
+        .when(F.col("last_broken_at") > F.col("last_good_at"), "last_pull_broken")
+        .when(F.col("forced"), "safe")
+        .otherwise("no_forced_pull")
+    )
+    counts = ["good_pulls", "broken_pulls"]
+    exposed = clock.seconds_between("last_good_at", "purged_at").alias("exposed_seconds")
+    audited = purges.join(pulls, "file_id", "left").fillna(0, counts)
+    return audited.select(
+        "file_id", *DEVICE, "purged_at", *counts, "last_good_at", exposed, finding.alias("finding")
+    )
+
+
 def audit_result_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results whose amount does not follow from their price, or cannot be checked.
 

@@ -14,7 +14,7 @@ from packflow.operators.keyed import last_per_key, snapshot_diff
 from packflow.operators.ordered import previous, scan_groups
 from packflow.operators.sent_records import instruction_records, is_instruction_file
 from packflow.session import materialize
-from packflow.sources.landing import exchanged_files, file_manifest
+from packflow.sources.landing import Landing, exchanged_files
 from packflow.warehouse import Warehouse
 
 _DATA_FILE = r"\A(?:HST00[0-9]{2}\.TXT|SF[MD][0-9]{3}\.csv)\z"
@@ -28,7 +28,9 @@ def list_exchange_files(
     Files are listed from ``landing_dir`` or else from ``exchange_files``.
     """
     if landing_dir:
-        files = materialize(file_manifest(spark, landing_dir))
+        landing = Landing(spark, landing_dir)
+        files = landing.manifest
+        landing.warn()
     else:
         files = Warehouse.open(spark, data_dir).table("exchange_files")
         files = files.withColumn("byte_count", F.octet_length("file_text").cast("bigint"))
@@ -48,14 +50,15 @@ def list_exchange_files(
 
 
 def read_sent_instructions(
-    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None, code_page: str = "utf-8"
 ) -> DataFrame:
     """Every instruction that was sent, in either dialect, with the time of sending.
 
     Files come from the backup folders under ``archive_dir`` or else from ``exchange_files``.
     """
-    files = exchanged_files(Warehouse.open(spark, data_dir), archive_dir, is_instruction_file())
-    return instruction_records(files).drop("order_no")
+    warehouse = Warehouse.open(spark, data_dir)
+    files = exchanged_files(warehouse, archive_dir, is_instruction_file(), code_page)
+    return instruction_records(files).drop("order_no", "run_no", "special_price")
 
 
 def diff_consecutive_sends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def silent_devices(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = period.PERIOD_END,
+    as_of: datetime | None = None,
     quiet_hours: int = 72,
 ) -> DataFrame:
     """When each device, registered or not, was last called and last heard from.
@@ -35,7 +35,7 @@ def silent_devices(
     It is idle without any traffic, silent if its last calls went unanswered, and quiet if it has
     not been heard for ``quiet_hours``.
     """
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse, as_of = Warehouse.open(spark, data_dir), as_of or period.reporting_time()
     kind, moment, heard_at = F.col("event_kind"), F.col("event_at"), F.col("last_heard_at")
     is_call = kind.isin("request", "sent")
     is_sign = kind.isin("reply", "marker_seen", "marker_gone")

@@ -66,9 +66,10 @@ def batch_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_backlog(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = period.PERIOD_END
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Each device's pending requests by age. Orders that repeat a guid and type count once."""
+    as_of = as_of or period.reporting_time()
     orders = pending(Warehouse.open(spark, data_dir).table("work_orders"))
     manual = F.col("guid").isNull()
     requests = (

@@ -55,6 +55,11 @@ def release_files(
 
     Files with the same ``queue`` columns appear one after another, in ``order``.
     """
+    if not storage.exists(*storage.resolve(spool_dir)):
+        raise FileNotFoundError(
+            f"the spool {spool_dir} is lost, and with it any file that was not yet published; "
+            "restore it, or create it empty to give those files up"
+        )
     tasks = files.sparkSession.sparkContext.defaultParallelism
     moves = files.repartition(tasks, *queue).sortWithinPartitions(*queue, *order)
     move = partial(_release, spool_dir=spool_dir, root=storage.absolute(root))

@@ -1,12 +1,28 @@
-"""Merging new rows into a large table by rewriting only the days that they touch."""
+"""Changing a large table by rewriting only the folders that the change touches.
 
-from collections.abc import Callable, Sequence
+Folders are split by day, by a bucket of devices, or by both. One that is not split in some way may
+hold any rows in that respect, so seeded and appended rows are split when they are first changed.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from functools import cache
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from packflow.domain.schemas import DEVICE
 from packflow.operators.keyed import union_all
 from packflow.session import scratch_table
-from packflow.warehouse import DayFilter, Warehouse, Write, day_of, replace, replace_days
+from packflow.warehouse import DayFilter, Warehouse, Write, day_of, folder_values, replace
+
+BUCKETS_SETTING = "spark.packflow.deviceBuckets"
+_DEFAULT_BUCKETS = 16
+
+
+def device_bucket(spark: SparkSession) -> dict[str, Column]:
+    """The folder of a row's device. Its name holds the number of buckets, which may thus change."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+    return {f"bucket{buckets}": F.pmod(F.xxhash64(*DEVICE), F.lit(buckets))}
 
 
 def days_in(rows: DataFrame, moment: Column | str) -> DayFilter:
@@ -15,29 +31,95 @@ def days_in(rows: DataFrame, moment: Column | str) -> DayFilter:
     return lambda day: day in days
 
 
+def update_devices(
+    warehouse: Warehouse, table: str, devices: DataFrame, update: Callable[..., DataFrame], *more
+) -> Write:
+    """The write that applies ``update(rows, *more)`` to the buckets that hold some devices."""
+    partitions = device_bucket(warehouse.spark)
+    touched = _folders_of(devices, partitions)
+    return Write(table, update(warehouse.table(table, where=touched), *more), touched, partitions)
+
+
+def update_days(
+    warehouse: Warehouse,
+    table: str,
+    changes: DataFrame,
+    update: Callable[[DataFrame], DataFrame],
+    by_device: bool = False,
+    **partitions: Column,
+) -> Write:
+    """The write that applies ``update`` to the ``partitions`` that ``changes`` fall into.
+
+    With ``by_device`` a day that is changed again is split further, into buckets of devices.
+    """
+    bucket = device_bucket(warehouse.spark) if by_device else {}
+    touched = _folders_of(changes, partitions | bucket)
+    if all("day" in folder_values(folder) for folder in filter(touched, warehouse.folders(table))):
+        partitions |= bucket
+    return Write(table, update(warehouse.table(table, where=touched)), touched, partitions)
+
+
+def merge_by_device(
+    warehouse: Warehouse, table: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> Write:
+    """The write that folds ``incoming`` into a table whose key includes the device.
+
+    ``combine`` reduces stored and incoming rows, stacked, to the rows to keep.
+    """
+    if not warehouse.has(table):
+        return replace(table, combine(incoming), **device_bucket(warehouse.spark))
+    return update_devices(
+        warehouse, table, incoming, lambda stored: combine(union_all([stored, incoming]))
+    )
+
+
 def merge_by_day(
     warehouse: Warehouse,
     table: str,
     incoming: DataFrame,
     moment: Column | str,
     combine: Callable[[DataFrame], DataFrame],
-    match_on: Sequence[str] = (),
+    by_device: bool = False,
     dated: DataFrame | None = None,
 ) -> Write:
     """The write that folds ``incoming`` into a table that is split by the day of ``moment``.
 
     ``combine`` reduces stored and incoming rows, stacked, to the rows to keep. Rows that it merges
-    must lie on the same day, unless ``match_on`` names the key by which stored rows of other days
-    are found. ``dated`` may give rows of the same days that are cheaper to compute.
+    must lie on the same day. ``dated`` may give rows of the same days and devices that are cheaper
+    to compute.
     """
     if not warehouse.has(table):
         return replace(table, combine(incoming), day=day_of(moment))
     if dated is None:
         dated = incoming = scratch_table(incoming)
-    if match_on:
-        keys = incoming.select(*match_on).distinct()
-        matches = warehouse.table(table).join(keys, keys.columns, "left_semi")
-        dated = union_all([dated, matches])
-    days = days_in(dated, moment)
-    merged = combine(union_all([warehouse.table(table, days), incoming]))
-    return replace_days(table, merged, days, day=day_of(moment))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return combine(union_all([stored, incoming]))
+
+    return update_days(warehouse, table, dated, merge, by_device, day=day_of(moment))
+
+
+def commit_update(warehouse: Warehouse, update: Write, *others: Write, **defaults) -> DataFrame:
+    """Commit the writes, and return the whole table of the first with the columns that it wrote.
+
+    Rows in the folders that it left alone get ``defaults`` for the columns that it added.
+    """
+    untouched = warehouse.table(update.table, where=lambda folder: not update.supersedes(folder))
+    untouched = untouched.withColumns({name: F.lit(value) for name, value in defaults.items()})
+    return warehouse.commit(update, *others)[update.table].unionByName(untouched)
+
+
+def _folders_of(rows: DataFrame, partitions: Mapping[str, Column]) -> Callable[[str], bool]:
+    """Selects the folders that may hold such rows. Days and buckets bound what is collected."""
+    named = [value.cast("string").alias(name) for name, value in partitions.items()]
+    touched = cache(lambda: rows.select(*named).distinct().collect())
+
+    @cache
+    def values_of(split: tuple[str, ...]) -> set[tuple]:
+        return {tuple(row[name] for name in split) for row in touched()}
+
+    def may_hold(folder: str) -> bool:
+        values = {name: text for name, text in folder_values(folder).items() if name in partitions}
+        return not values or tuple(values.values()) in values_of(tuple(values))
+
+    return may_hold

@@ -5,12 +5,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from packflow.domain.schemas import TABLES
 
+_DEFAULT_BATCH_FILES = 10_000
+
 
 def new_files(spark: SparkSession, batch_files: int | None = None) -> DataStreamReader:
     """A reader of files at any depth, oldest first and ``batch_files`` to a micro-batch."""
     # By default Spark ignores a file whose modification time is a week behind the newest one's.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
+    return reader.option("maxFilesPerTrigger", batch_files or _DEFAULT_BATCH_FILES)
 
 
 def read_feed(

@@ -1,23 +1,29 @@
-"""Listing and reading folders of many small files on the executors.
+"""Listing folders of many small files on the executors, and reading chosen ones with Spark.
 
-Spark's own file sources list every file in one process, skip the zero-byte ones and give no line
-numbers. Here the listing is a DataFrame, so a job can filter and join it before it opens a file.
+Spark's own file sources skip zero-byte files, and list a folder only to read all of it. Here the
+listing is a DataFrame, so a job can filter and join it, and hand Spark just the files that it
+needs.
 """
 
-import io
-from collections.abc import Iterator
+import codecs
+import logging
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from packflow import storage
-from packflow.session import materialize
+from packflow.operators.keyed import union_all
+from packflow.session import scratch_table, setting
 
-SPLIT_BYTES = 8 * 2**20
+logger = logging.getLogger(__name__)
 
+_FILES_PER_SCAN = 50_000
+_OPEN_COST_BYTES = 2**16
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
 
 
@@ -32,57 +38,62 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     def expanded(entries: DataFrame, recursive: bool = False) -> DataFrame:
         walk = partial(_expand_folders, root=storage.absolute(root), recursive=recursive)
-        return _spread(entries.mapInArrow(walk, "path string, byte_count bigint"))
+        return entries.mapInArrow(walk, "path string, byte_count bigint")
 
-    top = spark.range(0, 1, numPartitions=1).selectExpr("'' as path", "bigint(null) as byte_count")
-    return expanded(expanded(expanded(top)), recursive=True).dropna(subset="byte_count")
+    entries = spark.range(0, 1, numPartitions=1).selectExpr("'' path", "bigint(null) byte_count")
+    for _ in range(2):
+        entries = expanded(entries).repartition(spark.sparkContext.defaultParallelism)
+    return expanded(entries, recursive=True).dropna(subset="byte_count")
 
 
 def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
-    """Replace each listed file's ``path`` and ``byte_count`` with its whole ``file_text``."""
-    whole = files.withColumns({"start": F.lit(0), "end": F.col("byte_count")})
-    return _read_splits(whole, root, code_page).drop("path", "byte_count", "start", "end")
+    """Add each listed file's whole ``file_text``, which is null if it does not decode.
 
+    CSV files are always UTF-8; ``code_page`` is that of the others.
+    """
+
+    def scan(paths: list[str]) -> DataFrame:
+        found = files.sparkSession.read.load(paths, format="binaryFile")
+        return found.select(_location(), _decoded("content", code_page).alias("file_text"))
+
+    empty = files.where("byte_count = 0").withColumn("file_text", F.lit(""))
+    return union_all([empty, *_read(files, root, scan)])
 
-def read_lines(
-    files: DataFrame, root: str, code_page: str = "utf-8", split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """Replace each listed file's ``path`` and ``byte_count`` with a row per line.
 
-    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark. A large
-    file is cut into splits for many tasks. Their lines are counted in a first pass, which gives
-    each split its first number; a file of one split is read only once.
+def read_lines(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
+    """Replace each listed file's ``byte_count`` with a row per line.
+
+    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark; it is
+    null if it does not decode. Spark cuts a large file into splits for many tasks. Each line notes
+    its place in its task, and a summary of the splits turns that into its number in the file.
     """
-    start, size = F.col("start"), F.col("byte_count")
-    splits = materialize(
-        files.where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(split_bytes))))
-        .withColumns({"end": start + split_bytes, "lines_before": F.lit(0)})
-    )
-    followed = splits.where(F.col("end") < size).select("path", "start", "end")
-    if not followed.isEmpty():
-        line_ends = F.regexp_count("file_text", F.lit("\n"))
-        counted = _read_splits(followed, root, code_page).select("path", "end", line_ends)
-        so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
-        offsets = counted.toDF("path", "start", "lines").withColumn("lines", so_far)
-        splits = splits.join(offsets, ["path", "start"], "left")
-        splits = splits.withColumn("lines_before", F.coalesce("lines", F.lit(0)))
-    text = F.when(start == 0, F.regexp_replace("file_text", "\\A\ufeff", ""))
-    lines = F.split(F.replace(text.otherwise(F.col("file_text")), F.lit("\r\n"), F.lit("\n")), "\n")
-    lineage = files.drop("path", "byte_count").columns
-    return (
-        materialize(_read_splits(splits, root, code_page))
-        .select(*lineage, "lines_before", lines.alias("pieces"))
-        .select("*", (F.size("pieces") - 1).alias("last"))
-        .select(*lineage, "lines_before", "last", F.posexplode("pieces").alias("index", "raw_line"))
-        .where("index < last or raw_line != ''")
-        .select(*lineage, F.expr("int(lines_before + index + 1)").alias("line_no"), "raw_line")
+
+    def scan(paths: list[str]) -> DataFrame:
+        line = F.regexp_replace(_decoded("value", code_page), r"\r\z", "")
+        return files.sparkSession.read.text(paths, lineSep="\n").select(
+            _location(),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            line.alias("raw_line"),
+        )
+
+    lineage = files.drop("byte_count").columns
+    if not (scans := _read(files, root, scan)):
+        return files.limit(0).selectExpr(*lineage, "0 as line_no", "'' as raw_line")
+    lines = union_all(scans)
+    splits = lines.groupBy("path", "split").agg(
+        F.max("place").alias("last"), F.count("*").alias("n")
     )
+    shift = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("last")
+    shifts = scratch_table(splits.select("path", "split", shift.alias("shift")))
+    numbered = lines.join(shifts, ["path", "split"])
+    return numbered.selectExpr(*lineage, "int(place + shift) as line_no", "raw_line")
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Use the whole cluster: these rows are tiny, but each one stands for file system work."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def warn_of(files: DataFrame, root: str) -> None:
+    """Log how many files were left out for each ``reason``, with one ``path`` as an example."""
+    for reason, count, path in files.groupBy("reason").agg(F.count("*"), F.min("path")).collect():
+        logger.warning("left out %d %s files under %s, such as %s", count, reason, root, path)
 
 
 def _expand_folders(
@@ -98,32 +109,44 @@ def _expand_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
-def _read_splits(splits: DataFrame, root: str, code_page: str) -> DataFrame:
-    schema = StructType([*splits.schema, StructField("file_text", StringType())])
-    read = partial(_with_texts, root=storage.absolute(root), code_page=code_page)
-    return _spread(splits).mapInArrow(read, schema)
+def _read(files: DataFrame, root: str, scan: Callable[[list[str]], DataFrame]) -> list[DataFrame]:
+    """Store what ``scan`` reads from the files that are not empty, beside their listed columns.
 
-
-def _with_texts(
-    batches: Iterator[pa.RecordBatch], root: str, code_page: str
-) -> Iterator[pa.RecordBatch]:
-    filesystem, base = storage.resolve(root)
-    for batch in batches:
-        texts, held_bytes = [], 0
-        for done, split in enumerate(batch.select(["path", "start", "end"]).to_pylist(), start=1):
-            with io.BufferedReader(filesystem.open_input_file(f"{base}/{split['path']}")) as file:
-                data = _lines_starting_in(file, split["start"], split["end"])
-            texts.append(data.decode(code_page, errors="replace"))
-            held_bytes += len(data)
-            if held_bytes >= SPLIT_BYTES or done == batch.num_rows:
-                rows = batch.slice(done - len(texts), len(texts))
-                yield rows.append_column("file_text", pa.array(texts, pa.string()))
-                texts, held_bytes = [], 0
-
-
-def _lines_starting_in(file: io.BufferedReader, start: int, end: int) -> bytes:
-    if start:
-        file.seek(start - 1)
-        file.readline()
-    data = file.read(max(end - file.tell(), 0))
-    return data + file.readline() if data and not data.endswith(b"\n") else data
+    A file source holds all its paths in one process, so it gets a bounded number at a time.
+    """
+    spark, root = files.sparkSession, storage.absolute(root)
+    base = storage.resolve(root)[1]
+    filled = files.where("byte_count > 0")
+    paths = (row.path for row in filled.select("path").orderBy("path").toLocalIterator())
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    stored = []
+    with (
+        setting(spark, listing_tasks, spark.sparkContext.defaultParallelism),
+        setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES),
+        setting(spark, "spark.sql.legacy.javaCharsets", "true"),
+        setting(spark, "spark.sql.legacy.codingErrorAction", "true"),
+    ):
+        for some in batched(paths, _FILES_PER_SCAN):
+            found = scan([re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{path}") for path in some])
+            start = F.position(F.lit(f"{base}/"), F.col("location")) + len(base) + 1
+            found = found.withColumn("path", F.substr("location", start)).drop("location")
+            listed = F.broadcast(filled.where(F.col("path").between(some[0], some[-1])))
+            stored.append(scratch_table(found.join(listed, "path", "left")))
+    return stored
+
+
+def _location() -> Column:
+    """The full path of the file that a row comes from, which Spark gives percent-encoded."""
+    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("location")
+
+
+def _decoded(column: str, code_page: str) -> Column:
+    as_utf8 = F.try_validate_utf8(F.col(column).cast("string"))
+    name = codecs.lookup(code_page).name
+    if name == "utf-8":
+        return as_utf8
+    charset = re.sub(r"\Acp(874|9[345]\d|125\d)\Z", r"windows-\1", name)
+    text = F.decode(F.col(column).cast("binary"), charset)
+    is_csv = F.col("_metadata.file_name").endswith(".csv")
+    return F.when(is_csv, as_utf8).when(~text.contains("�"), text)

@@ -1,7 +1,7 @@
 """The landing folder, where the transport leaves a copy of every file that it has moved.
 
-:func:`packflow.functions.paths.landing_path` gives the names. Files that are named otherwise are
-ignored.
+:func:`packflow.functions.paths.landing_path` gives the names. A file that is named otherwise, or
+that does not decode, is reported and left where it is, so a later run can still take it in.
 """
 
 from collections.abc import Iterator
@@ -14,22 +14,72 @@ from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.functions.paths import landed_file
 from packflow.operators.files import received
 from packflow.operators.keyed import computed_once
-from packflow.session import materialize, setting
+from packflow.session import scratch_table, setting
 from packflow.sources.feeds import new_files
-from packflow.sources.folders import list_files, read_files
-from packflow.warehouse import Warehouse
+from packflow.sources.folders import list_files, read_files, read_lines, warn_of
+from packflow.warehouse import Warehouse, Write, append
 
+UNREADABLE_FILES = "unreadable_files"
 
-def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per landed file, empty and temporary ones included. No file is opened."""
-    return stamp_lineage(list_files(spark, landing_dir))
+
+class Landing:
+    """One look at a landing folder, or at those of its files that are ``listed``.
+
+    ``manifest`` has a row per well-named file, empty and temporary ones included, with the id,
+    device, order, direction, name and time that its path carries. No file is opened for it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        code_page: str = "utf-8",
+        listed: DataFrame | None = None,
+    ):
+        self._folder, self._code_page = folder, code_page
+        listed = list_files(spark, folder) if listed is None else listed
+        stamped = scratch_table(computed_once(listed, **landed_file()))
+        self.manifest = stamped.where("saved_at is not null")
+        self._left_out = stamped.where("saved_at is null").selectExpr("path", "'misnamed' reason")
+
+    def txt_pulls(self) -> DataFrame:
+        """The manifest of fixed-width result files, with the columns of ``result_lines``."""
+        pulls = self.manifest.where(received(TXT_RESULT_FILE)).drop("direction", "file_name")
+        return pulls.withColumnsRenamed({"file_id": "pull_id", "saved_at": "loaded_at"})
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """Those of the manifest's ``files`` that decode, with their ``file_text``."""
+        read = read_files(files, self._folder, self._code_page)
+        self._leave_out(read.where("file_text is null"))
+        return read.where("file_text is not null").drop("path", "byte_count")
+
+    def read_lines(self, files: DataFrame) -> DataFrame:
+        """The numbered lines of those of the manifest's ``files`` that decode throughout."""
+        lines = read_lines(files, self._folder, self._code_page)
+        undecodable = scratch_table(lines.where("raw_line is null").select("path").distinct())
+        self._leave_out(undecodable)
+        return lines.join(undecodable, "path", "left_anti").drop("path")
+
+    def warn(self) -> None:
+        """Log the files that have been left out so far."""
+        warn_of(self._left_out, self._folder)
+
+    def report(self, warehouse: Warehouse) -> Write:
+        """The write that adds the files left out so far to ``unreadable_files``, once each."""
+        found = self._left_out
+        if warehouse.has(UNREADABLE_FILES):
+            found = found.join(warehouse.table(UNREADABLE_FILES), found.columns, "left_anti")
+        return append(UNREADABLE_FILES, found)
+
+    def _leave_out(self, undecodable: DataFrame) -> None:
+        self._left_out = self._left_out.union(undecodable.selectExpr("path", "'undecodable'"))
 
 
 @contextmanager
 def watch_landing(
     spark: SparkSession, landing_dir: str, file_name: str, batch_files: int | None = None
 ) -> Iterator[DataFrame]:
-    """A stream of manifest rows, one for each file of a name that lands and is not empty.
+    """A stream of the ``path`` and ``byte_count`` of each landing file of a name that is not empty.
 
     Left to itself, Spark starts a task for every new file just to look up its size. The session
     is told not to for as long as the stream is in use.
@@ -43,23 +93,16 @@ def watch_landing(
             pathGlobFilter=f"*{file_name}",
         )
         relative_path = F.substring_index("path", "/", -4)
-        yield stamp_lineage(files.select(relative_path, "length").toDF("path", "byte_count"))
-
-
-def stamp_lineage(files: DataFrame) -> DataFrame:
-    """Give listed files the id, device, order, direction, name and time that their paths carry."""
-    return computed_once(files, **landed_file()).where(F.col("saved_at").isNotNull())
-
-
-def txt_pulls(manifest: DataFrame) -> DataFrame:
-    """The fixed-width result files of a manifest, with the lineage columns of ``result_lines``."""
-    pulls = manifest.where(received(TXT_RESULT_FILE)).drop("direction", "file_name")
-    return pulls.withColumnsRenamed({"file_id": "pull_id", "saved_at": "loaded_at"})
+        yield files.select(relative_path, "length").toDF("path", "byte_count")
 
 
-def exchanged_files(warehouse: Warehouse, landing_dir: str | None, wanted: Column) -> DataFrame:
+def exchanged_files(
+    warehouse: Warehouse, landing_dir: str | None, wanted: Column, code_page: str = "utf-8"
+) -> DataFrame:
     """The ``wanted`` files of a landing folder, as they are now, or else of ``exchange_files``."""
     if landing_dir is None:
         return warehouse.table("exchange_files").where(wanted)
-    files = file_manifest(warehouse.spark, landing_dir).where(wanted)
-    return materialize(read_files(files, landing_dir))
+    landing = Landing(warehouse.spark, landing_dir, code_page)
+    files = landing.read_files(landing.manifest.where(wanted))
+    landing.warn()
+    return files

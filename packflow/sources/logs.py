@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.functions.text import long_date
-from packflow.sources.folders import list_files, read_lines
+from packflow.session import scratch_table
+from packflow.sources.folders import list_files, read_lines, warn_of
 
 # yyyyMMdd.txt, yyyyMMdd~log_id.txt, or a part that Spark has written to a folder day=yyyy-MM-dd.
 _LOG_NAME = r"(?:\A|/)(?:([0-9]{8})(?:~(-?[0-9]+))?|day=([0-9-]{10})/part-[^/]+)\.txt\z"
@@ -13,12 +14,17 @@ _LOG_NAME = r"(?:\A|/)(?:([0-9]{8})(?:~(-?[0-9]+))?|day=([0-9-]{10})/part-[^/]+)
 def read_log_lines(spark: SparkSession, log_dir: str, code_page: str = "utf-8") -> DataFrame:
     """The logs under a folder as rows of ``log_lines``, dated by their names.
 
-    A log whose name carries no id gets a hash of its path; a file without a date is ignored.
+    A log whose name carries no id gets a hash of its path; a file without a date is left out.
+    So is a line that does not decode. Both are logged.
     """
     day, log_id, day_folder = (F.regexp_extract("path", _LOG_NAME, index) for index in (1, 2, 3))
     lineage = {
         "log_id": F.coalesce(log_id.try_cast("bigint"), F.xxhash64("path")),
         "log_date": F.coalesce(long_date(day), day_folder.try_cast("date")),
     }
-    logs = list_files(spark, log_dir).withColumns(lineage).dropna(subset="log_date")
-    return read_lines(logs, log_dir, code_page)
+    files = scratch_table(list_files(spark, log_dir).withColumns(lineage))
+    lines = read_lines(files.where("log_date is not null"), log_dir, code_page)
+    misnamed = files.where("log_date is null and endswith(path, '.txt')")
+    undecodable = lines.where("raw_line is null").selectExpr("path", "'partly undecodable'")
+    warn_of(misnamed.selectExpr("path", "'misnamed' reason").union(undecodable.distinct()), log_dir)
+    return lines.where("raw_line is not null").drop("path")

@@ -83,7 +83,8 @@ def all_pulls(warehouse: Warehouse) -> DataFrame:
 def pulls_by_order(warehouse: Warehouse, orders: DataFrame, fetched: DataFrame) -> DataFrame:
     """Those of :func:`all_pulls` that answer each order, in the format of its device's family."""
     awaited = route_orders(orders).select("order_id", F.col("awaited_file").alias("file_name"))
-    return for_each_served_order(warehouse, fetched).join(awaited, awaited.columns, "left_semi")
+    served = for_each_served_order(warehouse, fetched, "loaded_at")
+    return served.join(awaited, awaited.columns, "left_semi")
 
 
 def results(

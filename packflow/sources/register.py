@@ -1,9 +1,12 @@
 """Which files have been exchanged for which orders, whether or not their content is still kept."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packflow.domain.schemas import DEVICE_FILE
+from packflow.operators.files import sent
 from packflow.operators.keyed import union_all
+from packflow.sinks.archive import ARCHIVE
 from packflow.warehouse import Warehouse
 
 SHIPMENTS = "shipments"
@@ -11,35 +14,69 @@ EXPIRED_FILES = "expired_files"
 
 REGISTER = ["file_id", "area", "device_id", "order_id", "direction", "file_name", "saved_at"]
 
+_RELEASE = "struct<saved_at: timestamp_ntz, turn: bigint>"
+
 
 def file_register(warehouse: Warehouse) -> DataFrame:
-    """One row per file and order: those in ``exchange_files``, expired ones and published ones."""
+    """One row per file and order: those in ``exchange_files``, expired ones and published ones.
+
+    A file that a job has published also has a ``release``: its time, and its turn within that time.
+    """
     sources = [warehouse.table("exchange_files")]
     if warehouse.has(EXPIRED_FILES):
         sources.append(warehouse.table(EXPIRED_FILES))
+    sources = [files.withColumn("release", F.lit(None).cast(_RELEASE)) for files in sources]
     if warehouse.has(SHIPMENTS):
-        published = warehouse.table(SHIPMENTS).where("publishable")
-        sources.append(published.withColumn("direction", F.lit("sent")))
-    register = union_all(files.select(*REGISTER) for files in sources)
+        sources.append(_published(warehouse).withColumn("direction", F.lit("sent")))
+    register = union_all(files.select(*REGISTER, "release") for files in sources)
     if len(sources) == 1:
         return register
-    return register.groupBy(*REGISTER[:-1]).agg(F.max("saved_at").alias("saved_at"))
+    latest = (F.max(name).alias(name) for name in ("saved_at", "release"))
+    return register.groupBy(*REGISTER[:-1]).agg(*latest)
+
+
+def sent_parts(warehouse: Warehouse, *file_names: str) -> DataFrame:
+    """The numbered parts of the sent files of some names; published ones count while archived."""
+    columns = ["file_id", *DEVICE_FILE, "saved_at", "release", "part_no", "file_text"]
+    whole = {"release": F.lit(None).cast(_RELEASE), "part_no": F.lit(0)}
+    files = warehouse.table("exchange_files").where(sent(*file_names)).withColumns(whole)
+    if not warehouse.has(SHIPMENTS):
+        return files.select(*columns)
+    published = _published(warehouse).where(F.col("file_name").isin(*file_names))
+    archived = warehouse.table(ARCHIVE).where(sent(*file_names))
+    archived = archived.join(published.select("file_id", "release").distinct(), "file_id")
+    others = files.join(archived, "file_id", "left_anti")
+    return others.select(*columns).unionByName(archived.select(*columns))
+
+
+def sending_order(*, last_in_ties: bool = False) -> Column:
+    """When a file reached its device. Only published files have a known turn within their time."""
+    turn = F.lit(2**63 - 1 if last_in_ties else -1)
+    return F.coalesce("release", F.struct("saved_at", turn).cast(_RELEASE))
 
 
-def for_each_served_order(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
+def for_each_served_order(
+    warehouse: Warehouse, replies: DataFrame, replied_at: str = "saved_at"
+) -> DataFrame:
     """Repeat each reply for all the orders that its request served.
 
-    One published file may serve several orders, but its reply carries only the first of them.
+    One published file may serve several orders, but its reply carries only the lead one. A reply
+    from before the file answered something else, and stays with the order that it carries.
     """
     if not warehouse.has(SHIPMENTS):
         return replies
     shared = (
-        warehouse.table(SHIPMENTS)
-        .where("publishable and order_id != lead_order_id")
-        .select("lead_order_id", "awaited_file", "order_id")
-        .toDF("order_id", "file_name", "served_id")
-        .distinct()
+        _published(warehouse)
+        .where("order_id != lead_order_id")
+        .groupBy("lead_order_id", "awaited_file", "order_id")
+        .agg(F.min("saved_at"))
+        .toDF("order_id", "file_name", "served_id", "shipped_at")
     )
     repeated = replies.join(shared, ["order_id", "file_name"])
+    repeated = repeated.where(F.col(replied_at) >= F.col("shipped_at"))
     repeated = repeated.withColumn("order_id", F.col("served_id"))
     return replies.unionByName(repeated.select(*replies.columns))
+
+
+def _published(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(SHIPMENTS).where("publishable")

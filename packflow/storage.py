@@ -1,9 +1,12 @@
 """Access from Python to the folders that Spark reads and writes."""
 
 import os
+import posixpath
+import uuid
 from urllib.parse import urlsplit
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -31,3 +34,27 @@ def children(filesystem: fs.FileSystem, path: str, recursive: bool = False) -> l
     """The entries of a folder; none if it is missing."""
     selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
     return filesystem.get_file_info(selector)
+
+
+def create_once(spark: SparkSession, location: str, content: bytes) -> bool:
+    """Make a file appear whole, unless it exists; of two racing writers only one succeeds.
+
+    That rests on a hard link on local and mounted disks, and elsewhere on Hadoop's rename, which
+    never overwrites. It is atomic on HDFS, but not on every object store.
+    """
+    filesystem, target = resolve(location)
+    suffix = f".{uuid.uuid4().hex}.draft"
+    filesystem.create_dir(posixpath.dirname(target))
+    with filesystem.open_output_stream(target + suffix) as stream:
+        stream.write(content)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        return hadoop.rename(path(location + suffix), path(location))
+    try:
+        os.link(target + suffix, target)
+    except FileExistsError:
+        return False
+    finally:
+        os.unlink(target + suffix)
+    return True

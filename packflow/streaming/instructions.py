@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from packflow.domain.schemas import DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
 from packflow.operators.instructions import latest_changes
-from packflow.sinks.merge import merge_by_day
+from packflow.sinks.merge import merge_by_device
 from packflow.sources.feeds import read_feed
 from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write
@@ -24,14 +24,11 @@ def stream_instruction_changes(
     """Keep the current instructions up to date from changes that arrive in any order.
 
     The stored table keeps deletes too, so that a late, older change cannot revive their keys. It
-    is split by the day of each key's last change, and days long past are no longer rewritten.
+    is split into buckets of devices, and a micro-batch reads and rewrites only those it touches.
     """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        merged = merge_by_day(
-            warehouse, LATEST_CHANGES, batch, "changed_at", latest_changes, INSTRUCTION_KEY, batch
-        )
-        return [merged]
+        return [merge_by_device(warehouse, LATEST_CHANGES, batch, latest_changes)]
 
     stream = read_feed(spark, feed_dir, "instruction_changes", batch_files)
     latest = run_stream(stream, data_dir, LATEST_CHANGES, merge, every).table(LATEST_CHANGES)

@@ -29,11 +29,10 @@ from packflow.operators.results import (
 )
 from packflow.plans.collect import admit_pulls, merge_history
 from packflow.session import materialize, scratch_table
-from packflow.sinks.merge import days_in, merge_by_day
+from packflow.sinks.merge import days_in, merge_by_day, merge_by_device
 from packflow.sources import production
 from packflow.sources.feeds import read_feed
-from packflow.sources.folders import read_lines
-from packflow.sources.landing import txt_pulls, watch_landing
+from packflow.sources.landing import Landing, watch_landing
 from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write, append, day_of
 
@@ -50,21 +49,24 @@ def stream_collect_results(
     data_dir: str,
     *,
     landing_dir: str,
+    code_page: str = "utf-8",
     every: str | None = None,
     batch_files: int | None = None,
 ) -> DataFrame:
     """Merge result files into the history as they land, and quarantine the broken ones.
 
-    The tables are those of the batch collect job, so the two can take over from each other.
+    The tables are those of the batch collect job, so the two can take over from each other. Spark's
+    file streams do not see empty files; only the batch job lists those as pulls.
     """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        lines = read_lines(production.unloaded(warehouse, TXT, batch), landing_dir)
+        landing = Landing(spark, landing_dir, code_page, listed=batch)
+        lines = landing.read_lines(production.unloaded(warehouse, TXT, landing.txt_pulls()))
         accepted, registration = admit_pulls(lines, TXT)
-        return [merge_history(warehouse, accepted, TXT), *registration]
+        return [*merge_history(warehouse, TXT, accepted), *registration, landing.report(warehouse)]
 
     with watch_landing(spark, landing_dir, TXT_RESULT_FILE, batch_files) as landed:
-        warehouse = run_stream(txt_pulls(landed), data_dir, "collect_results", merge, every)
+        warehouse = run_stream(landed, data_dir, "collect_results", merge, every)
     return warehouse.table(production.table_name(TXT, "history")).select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
     )
@@ -215,4 +217,4 @@ def _advance(warehouse: Warehouse, batch: DataFrame, plan: DataFrame) -> list[Wr
             )
         )
 
-    return [noted, merge_by_day(warehouse, PLAN_PROGRESS, loads, "loaded_at", fold, _PROGRESS_KEY)]
+    return [noted, merge_by_device(warehouse, PLAN_PROGRESS, loads, fold)]

@@ -4,13 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from packflow.session import scratch_scope
 from packflow.warehouse import Warehouse, Write
 
 Update = Callable[[Warehouse, DataFrame], list[Write]]
 
 
 def run_stream(
-    stream: DataFrame, data_dir: str, name: str, update: Update, every: str | None = None
+    stream: DataFrame, target: Warehouse | str, name: str, update: Update, every: str | None = None
 ) -> Warehouse:
     """Commit the writes that ``update`` makes of each micro-batch, and return the warehouse.
 
@@ -18,7 +19,7 @@ def run_stream(
     noting its own progress, and that number is how the repeat is recognised.
     """
     spark = stream.sparkSession
-    warehouse = Warehouse.open(spark, data_dir)
+    warehouse = Warehouse.open(spark, target) if isinstance(target, str) else target
     if not warehouse.version:
         warehouse.commit()
 
@@ -26,7 +27,8 @@ def run_stream(
         current = Warehouse.open(spark, warehouse.root)
         committed = current.mark(name)
         if committed is None or batch_id > committed:
-            current.commit(*update(current, batch), **{name: batch_id})
+            with scratch_scope(batch.sparkSession):
+                current.commit(*update(current, batch), **{name: batch_id})
         else:
             # Stateful operators only save their state when their output is consumed.
             batch.write.format("noop").mode("append").save()

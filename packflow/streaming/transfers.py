@@ -1,19 +1,23 @@
 """Streams of transfer events, judged by event time.
 
-Events may be repeated and up to an hour out of order. Time only moves on with new events, so a
-quiet or finished feed should send a heartbeat: an event of the kind ``heartbeat`` whose other
-texts are empty. It decides everything that it leaves far enough behind.
+Events may be repeated and up to an hour out of order. Time only moves on with new events, so the
+last hour stays undecided. A quiet feed should send a heartbeat: an event of the kind ``heartbeat``
+whose other texts are empty. For a feed that has ended, pass ``close``: the job drains it and then
+decides all that is still open. Events that arrive for the closed period afterwards are late.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packflow import storage
 from packflow.functions import clock
 from packflow.operators import transfers
 from packflow.operators.transfers import CHANNEL
 from packflow.session import materialize
 from packflow.sources.feeds import read_feed
-from packflow.streaming.runner import run_stream
+from packflow.streaming.runner import Update, run_stream
 from packflow.warehouse import Warehouse, Write, append
 
 HEARTBEAT = "heartbeat"
@@ -21,7 +25,7 @@ REPLY_MATCHES = "reply_matches"
 DELIVERIES = "deliveries"
 
 # Spark drops an event that lies exactly on the watermark, hence the extra seconds.
-_DISORDER = f"{clock.HOUR_SECONDS + 2} seconds"
+_DISORDER_SECONDS = clock.HOUR_SECONDS + 2
 
 
 def stream_match_replies(
@@ -32,17 +36,18 @@ def stream_match_replies(
     timeout_seconds: int = transfers.REPLY_SECONDS,
     every: str | None = None,
     batch_files: int | None = None,
+    close: bool = False,
 ) -> DataFrame:
     """Pair each request with every reply within its timeout, or record that it had none.
 
     Requests are forgotten once the watermark passes their timeout. The join is also keyed on a
     slot of time, which spreads a busy device over many tasks.
     """
-    feed = read_feed(spark, feed_dir, "transfer_events", batch_files)
+    feed = _EventFeed(spark, data_dir, feed_dir, REPLY_MATCHES, batch_files)
     slot = F.floor(F.unix_seconds("instant") / timeout_seconds)
 
     def side(kind: str) -> DataFrame:
-        return _watermarked(feed, kind).dropDuplicates(["event_id", "instant"])
+        return feed.watermarked(kind).dropDuplicates(["event_id", "instant"])
 
     requests = side("request").withColumn("slot", slot).alias("request")
     replies = side("reply").withColumn("slot", F.explode(F.array(slot, slot - 1))).alias("reply")
@@ -63,7 +68,7 @@ def stream_match_replies(
     def store(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
         return [append(REPLY_MATCHES, batch.where("event_kind = 'request'").drop("event_kind"))]
 
-    return run_stream(matches, data_dir, REPLY_MATCHES, store, every).table(REPLY_MATCHES)
+    return feed.run(matches, store, every, close_after=timeout_seconds if close else None)
 
 
 def stream_delivery_status(
@@ -73,6 +78,7 @@ def stream_delivery_status(
     feed_dir: str,
     every: str | None = None,
     batch_files: int | None = None,
+    close: bool = False,
 ) -> DataFrame:
     """Record each delivery to a text device as consumed, stuck or never seen, once that is sure.
 
@@ -82,8 +88,8 @@ def stream_delivery_status(
     per event and window, so a busy device does not pile up in one place.
     """
     span = transfers.MARKER_GONE_SECONDS
-    feed = read_feed(spark, feed_dir, "transfer_events", batch_files)
-    events = _watermarked(feed, *transfers.DELIVERY_KINDS)
+    feed = _EventFeed(spark, data_dir, feed_dir, DELIVERIES, batch_files)
+    events = feed.watermarked(*transfers.DELIVERY_KINDS)
     window = F.window("instant", f"{2 * span} seconds", f"{span} seconds")
     closed = events.groupBy(window, *events.drop("instant").columns).count()
 
@@ -93,10 +99,50 @@ def stream_delivery_status(
         own = judged.where(clock.to_seconds("sent_at") < F.col("opens") + span)
         return [append(DELIVERIES, own.drop("opens", "file_id"))]
 
-    return run_stream(closed, data_dir, DELIVERIES, store, every).table(DELIVERIES)
-
-
-def _watermarked(feed: DataFrame, *kinds: str) -> DataFrame:
-    events = feed.where(F.col("event_kind").isin(*kinds, HEARTBEAT))
-    timed = events.withColumn("instant", clock.as_instant("event_at"))
-    return timed.withWatermark("instant", _DISORDER)
+    return feed.run(closed, store, every, close_after=2 * span if close else None)
+
+
+class _EventFeed:
+    """A feed's events, and the heartbeats with which the job that fills ``table`` closes it."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, feed_dir: str, table: str, batch_files: int | None
+    ):
+        self._warehouse = Warehouse.open(spark, data_dir)
+        self._feed_dir, self._table = feed_dir, table
+        self._heartbeat_dir = self._warehouse.path(f"_streams/{table}_heartbeats")
+        filesystem, path = storage.resolve(self._heartbeat_dir)
+        filesystem.create_dir(path)
+        heartbeats = read_feed(spark, self._heartbeat_dir, "transfer_events")
+        self._events = read_feed(spark, feed_dir, "transfer_events", batch_files).union(heartbeats)
+
+    def watermarked(self, *kinds: str) -> DataFrame:
+        events = self._events.where(F.col("event_kind").isin(*kinds, HEARTBEAT))
+        timed = events.withColumn("instant", clock.as_instant("event_at"))
+        return timed.withWatermark("instant", f"{_DISORDER_SECONDS} seconds")
+
+    def run(
+        self, stream: DataFrame, store: Update, every: str | None, close_after: int | None
+    ) -> DataFrame:
+        """Run the stream; then, if asked, move its watermark that many seconds past the feed."""
+        if every and close_after is not None:
+            raise ValueError("a stream that keeps running cannot be closed")
+        warehouse = run_stream(stream, self._warehouse, self._table, store, every)
+        if close_after is not None and self._send_heartbeat(close_after):
+            warehouse = run_stream(stream, warehouse, self._table, store)
+        return warehouse.table(self._table)
+
+    def _send_heartbeat(self, seconds: int) -> bool:
+        spark = self._warehouse.spark
+        reader = spark.read.schema(self._events.schema).option("recursiveFileLookup", True)
+        (last,) = reader.parquet(self._feed_dir).agg(F.max("event_at")).first()
+        if last is not None:
+            due = last + timedelta(seconds=_DISORDER_SECONDS + seconds + 2)
+            heartbeat = spark.range(1, numPartitions=1).select(
+                F.col("id").alias("event_id"),
+                *(F.lit("").alias(name) for name in CHANNEL),
+                F.lit(HEARTBEAT).alias("event_kind"),
+                clock.at(due).alias("event_at"),
+            )
+            heartbeat.write.mode("append").parquet(self._heartbeat_dir)
+        return last is not None

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import filterfalse
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,7 @@ logger = logging.getLogger(__name__)
 DayFilter = Callable[[str], bool]
 
 _COMMITS = "_commits"
-_DAY_FOLDER = re.compile(r"/day=([^/]+)$")
-_PARTITION = re.compile(r"/(\w+)=[^/]+(?=(?:/\w+=[^/]+)*$)")
+_PARTITION = re.compile(r"/(\w+)=([^/]+)(?=(?:/\w+=[^/]+)*$)")
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -75,9 +75,14 @@ def day_of(moment: Column | str) -> Column:
     return F.coalesce(F.to_date(moment).cast("string"), F.lit("none"))
 
 
+def folder_values(folder: str) -> dict[str, str]:
+    """The partition values that all rows in a folder share."""
+    return {name: unquote(value) for name, value in _PARTITION.findall(folder)}
+
+
 def _may_hold(folder: str, days: DayFilter) -> bool:
-    day = _DAY_FOLDER.search(folder)
-    return day is None or days(day.group(1))
+    day = folder_values(folder).get("day")
+    return day is None or days(day)
 
 
 class Warehouse:
@@ -133,14 +138,16 @@ class Warehouse:
         entry = self._state["tables"].get(table, {})
         return [*entry.get("seeds", []), *map(self.path, entry.get("folders", []))]
 
-    def table(self, name: str, days: DayFilter | None = None) -> DataFrame:
-        """Read a table, skipping the folders of days that ``days`` turns down."""
+    def table(
+        self, name: str, days: DayFilter | None = None, where: Callable[[str], bool] | None = None
+    ) -> DataFrame:
+        """Read a table, skipping the folders that ``days`` or ``where`` turns down."""
         stored = self._state["tables"].get(name, {})
         schema = TABLES.get(name) or stored.get("schema")
         if schema is None:
             raise LookupError(f"no job has written the table {name!r} in {self.root}")
         folders = [f for f in self.folders(name) if days is None or _may_hold(f, days)]
-        return self._read(folders, schema, stored.get("format", "parquet"))
+        return self._read(list(filter(where, folders)), schema, stored.get("format", "parquet"))
 
     def mark(self, name: str) -> Any:
         """A progress note stored by an earlier commit, or ``None``."""
@@ -169,7 +176,7 @@ class Warehouse:
         """Rewrite a table that many commits have added to into few files, split as it was."""
         if self._state["tables"].get(table, {}).get("format") != "parquet":
             raise ValueError(f"{table!r} is not a Parquet table that a job has written")
-        splits = {tuple(_PARTITION.findall(folder)) for folder in self.folders(table)}
+        splits = {tuple(folder_values(folder)) for folder in self.folders(table)}
         rows, names = self.table(table), splits.pop() if len(splits) == 1 else ()
         path = F.col("_metadata.file_path")
         partitions = {name: F.regexp_extract(path, f".*/{name}=([^/]+)", 1) for name in names}
@@ -195,7 +202,12 @@ class Warehouse:
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)
         rows.write.format(write.file_format).partitionBy(*write.partitions).save(self.path(folder))
-        return self._data_folders(folder)
+        filesystem, root = storage.resolve(self.root)
+        paths = [f"{root}/{folder}"]
+        for _ in write.partitions:
+            entries = (entry for path in paths for entry in storage.children(filesystem, path))
+            paths = [entry.path for entry in entries if "=" in entry.base_name]
+        return sorted(path.removeprefix(f"{root}/") for path in paths)
 
     def _data_folders(self, folder: str) -> list[str]:
         """The folders with finished data files under a folder, all relative to the root."""
@@ -206,14 +218,9 @@ class Warehouse:
         return sorted(set(map(posixpath.dirname, finished)))
 
     def _record(self, state: dict) -> None:
-        filesystem, target = storage.resolve(_commit_file(self.root, self.version + 1))
-        if storage.exists(filesystem, target):
+        target = _commit_file(self.root, self.version + 1)
+        if not storage.create_once(self.spark, target, json.dumps(state, indent=1).encode()):
             raise ConcurrentCommitError(f"{self.root} has changed since commit {self.version}")
-        draft = f"{target}.{uuid.uuid4().hex}.draft"
-        filesystem.create_dir(posixpath.dirname(target))
-        with filesystem.open_output_stream(draft) as stream:
-            stream.write(json.dumps(state, indent=1).encode())
-        filesystem.move(draft, target)
         self.version, self._state = self.version + 1, state
 
 

@@ -90,6 +90,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "exchange_files": _files(dice),
         "transfer_events": events + dice.sample(events, 40),
         "log_lines": _logs(dice),
+        "read_back_files": [_read_back(dice) for _ in range(50)],
     }
 
 
@@ -263,6 +264,19 @@ def _files(dice: _Dice) -> list[dict]:
     return files
 
 
+def _read_back(dice: _Dice) -> dict:
+    def line() -> str:
+        code, third = dice.pick(*_STORES, "1", "01", "10", ""), dice.pick(*_NUMBERS, "plain", "10")
+        return dice.record(["CS", code, third, dice.pick("plain", "", " plain"), ""])
+
+    return {
+        **dice.device(),
+        "file_name": dice.pick("DEV0322.TXT", "DEV0329.TXT", "DEV0333.TXT", "DEV0322.TXT.tmp"),
+        "saved_at": dice.moment(),
+        "file_text": dice.pick("", *[dice.file_text(dice.some(line, 12))] * 4),
+    }
+
+
 def _logs(dice: _Dice) -> list[dict]:
     def line() -> str:
         clock = dice.pick("11:59:59", "12:00:00", "12:00:00", "02:30:00", "24:00:00", "1:00:00")

@@ -1,16 +1,24 @@
 """Sessions and folders shared by the tests."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from packflow.domain import period
 from packflow.operators.ordered import HEAVY_ROWS_SETTING
 from packflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import Plant, write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def end_of_the_tables():
+    """Jobs report as of the day on which the test tables end, as their SQL does."""
+    period.pin(datetime(2024, 3, 4))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {

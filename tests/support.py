@@ -27,7 +27,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_NUMBERED = {"device_row", "status_row", "order_id", "change_id", "file_id", "event_id"}
+_NUMBERED = set("device_row status_row order_id change_id file_id event_id read_back_id".split())
 _DEFAULTS = {
     "area": "A1",
     "device_id": "D1",

@@ -7,6 +7,8 @@ import pytest
 from packflow.plans import collect, purge
 from packflow.plans.collect import collect_csv_results, collect_txt_results
 from packflow.plans.purge import collect_then_purge
+from packflow.plans.settle import settle_collect_orders
+from packflow.reports.audits import audit_result_purges
 from packflow.reports.production import production_rollup, type_results
 from tests.support import NOON, after, pull, result_line, sent_file, values
 
@@ -146,3 +148,83 @@ def test_nothing_is_purged_if_the_history_cannot_be_written(purging, monkeypatch
     with pytest.raises(RuntimeError):
         purging.run(collect_then_purge)
     assert purging.take_outbox() == {}
+
+
+def test_a_pull_that_a_stopped_load_left_in_staging_is_stored_before_the_purge(plant, monkeypatch):
+    site = plant(devices=[{}], work_orders=[{"order_type": 120}])
+    site.land(1, "DEV0301.TXT", text(ONE), order_id=1)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(collect, "merge_history", stop)
+        site.run(collect_txt_results, landing_dir=site.landing)
+    site.run(collect_then_purge)
+    assert site.stored("txt_result_history", "record_text") == [ONE]
+    assert list(site.take_outbox()) == ["A1/D1/HST0125.TXT"]
+
+
+def test_a_purge_never_borrows_the_pull_of_a_plain_collect(plant):
+    site = plant(
+        devices=[{}],
+        work_orders=[{"order_type": 20}, {"order_type": 120}, {"order_type": 20}],
+        result_lines=pull(1, ONE, order_id=1, loaded_at=after(days=-1)),
+    )
+    site.run(collect.request_results, as_of=NOON)
+    assert set(site.stored("shipments", "lead_order_id")) == {2}
+    assert values(site.run(collect_then_purge), "decision") == ["hold_missing"]
+    assert values(site.run(settle_collect_orders), "order_id") == [1]
+
+    site.land(2, "DEV0301.TXT", text(ONE), at=after(minutes=1), order_id=2)
+    site.run(collect_txt_results, landing_dir=site.landing)
+    assert values(site.run(collect_then_purge), "decision") == ["purge"]
+    assert values(site.run(settle_collect_orders), "order_id") == [3]
+
+
+def test_an_empty_pull_closes_its_order_but_gives_a_csv_device_nothing_to_purge(plant):
+    csv = {"device_id": "D2"}
+    site = plant(
+        devices=[{}, {**csv, "device_family": "csv"}],
+        work_orders=[{"order_type": 20}, {"order_type": 120, **csv}],
+        exchange_files=[{"file_name": "RFD100.csv", "order_id": 2, **csv}],
+    )
+    site.land(1, "DEV0301.TXT", "", order_id=1)
+    site.run(collect_txt_results, landing_dir=site.landing)
+    settled = site.run(settle_collect_orders)
+    assert values(settled, "order_id", "collected_lines", "order_status") == [(1, 0, 2)]
+    assert values(site.run(collect_then_purge), "decision", "purge_file") == [("purge", None)]
+    assert site.take_outbox() == {}
+
+
+def test_each_purge_is_judged_by_the_pulls_since_the_last(plant):
+    site = plant(
+        exchange_files=[
+            sent_file(
+                "HST0125.TXT", order_id=7, saved_at=after(hours=hour)
+            ) for hour in (0, 0, 1, 2)
+        ],
+        result_lines=[
+            *pull(1, ONE, order_id=7),
+            *pull(2, "cut"),
+            *pull(3, ONE, loaded_at=after(minutes=59, seconds=0.5)),
+            *pull(4, ONE, order_id=7, loaded_at=after(minutes=90)),
+            *pull(5, "cut", loaded_at=after(minutes=91)),
+            *pull(6, ONE, loaded_at=after(hours=3)),
+        ],
+    )
+    columns = ("file_id", "good_pulls", "broken_pulls", "exposed_seconds", "finding")
+    assert values(site.run(audit_result_purges), *columns) == [
+        (1, 1, 1, 0, "safe"),
+        (2, 0, 0, None, "nothing_collected"),
+        (3, 1, 0, 59, "no_forced_pull"),
+        (4, 1, 1, 1800, "last_pull_broken"),
+    ]
+
+
+def test_a_load_is_staged_once_and_whole_under_its_batch(plant):
+    lines = pull(1, ONE, ONE, result_line(actual_qty="  x "), loaded_at=datetime(2024, 2, 6))
+    lines[0]["order_no"] = None
+    site = plant(result_lines=[*lines, *pull(2, TWO, order_no=None), *pull(3, ONE, "cut")])
+    site.run(collect.stage_result_loads)
+    loads = site.run(collect.stage_result_loads)
+    assert values(loads, "pull_id", "order_no", "staged_rows", "distinct_rows", "packs") == [
+        (1, "B1", 3, 2, 2),
+        (2, None, 1, 1, 2),
+    ]

@@ -3,10 +3,12 @@
 import pytest
 
 from packflow.plans import delivery
+from packflow.plans.archive import ingest_landed_files
 from packflow.plans.collect import collect_txt_results
 from packflow.plans.cycle import run_exchange_cycle
 from packflow.plans.dispatch import dispatch_work_orders, order_missing_sends
 from packflow.plans.purge import collect_then_purge
+from packflow.plans.send_state import reset_cleared_instructions
 from packflow.plans.settle import (
     confirm_sent_instructions,
     settle_collect_orders,
@@ -70,7 +72,7 @@ def test_a_cycle_and_its_answers_close_every_order(plant):
         products=[{"pricing_mode": "1"}],
         stores=[{}],
         instruction_changes=[{**csv, "qty": 6}],
-        staged_instructions=[{**csv, "order_no": "OLD", "send_state": "ok"}],
+        staged_instructions=[{**csv, "order_no": "OLD", "send_state": "ok", "file_id": 1}],
         exchange_files=[sent_file("HST0021.TXT", saved_at=after(days=-4), order_id=8)],
         work_orders=[
             {**csv, "order_type": 15, "order_status": 0},
@@ -102,17 +104,91 @@ def test_a_cycle_and_its_answers_close_every_order(plant):
     assert site.take_outbox() == {}
 
     site.land(21, "RFD001_ANS.csv", "RFD001,0,,,2", order_id=1, device="D2")
-    site.land(22, "DEV0301.TXT", result_line(), order_id=3)
+    site.land(22, "DEV0301.TXT", result_line(), order_id=4)
     for job in (confirm_sent_instructions, settle_csv_orders, collect_txt_results):
         site.run(job, landing_dir=site.landing)
+    site.run(ingest_landed_files, landing_dir=site.landing)
+    site.run(reset_cleared_instructions)
     site.run(settle_collect_orders)
     site.run(collect_then_purge)
     assert site.take_outbox() == {"A1/D1/HST0125.TXT": b"CS"}
-    assert site.stored("staged_instructions", "send_state") == ["ok", "ok"]
+    states = site.stored("staged_instructions", "order_no", "send_state")
+    assert states == [("B1", "ok"), ("OLD", "new")]
     statuses = [status for _, status in site.stored("work_orders", "order_id", "order_status")]
     assert statuses == [2, 2, 2, 2, 2, 2, 0, 1]
 
 
+def test_shared_files_are_published_in_the_order_of_the_passes(plant):
+    queues = {
+        "master first": ([(11, "B1"), (15, "B1"), (11, "B2")], "0021 0023"),
+        "later master": ([(11, "B1"), (15, "B1"), (12, "B1")], "0021 0023 0022"),
+        "needed master": ([(11, "B1"), (15, "B1"), (12, "B2"), (15, "B2")], "0021 0022 0023"),
+        "clear between": (
+            [(112, "B1"), (11, "B1"), (15, "B1"), (111, "B1"), (11, "B2")],
+            "0122 0121 0021 0023",
+        ),
+        "clear after": ([(112, "B1"), (11, "B1"), (111, "B1")], "0122 0021 0121"),
+    }
+    site = plant(
+        devices=[{"device_id": name} for name in queues],
+        products=[{}],
+        stores=[{}],
+        staged_instructions=[dict(device_id=d, order_no=b) for d in queues for b in ("B1", "B2")],
+        work_orders=[
+            {"device_id": name, "order_type": kind, "order_no": batch}
+            for name, (orders, _) in queues.items()
+            for kind, batch in orders
+        ],
+    )
+    site.run(run_exchange_cycle)
+    published = sorted(set(site.stored("shipments", "device_id", "position", "file_name")))
+    for name, (_, expected) in queues.items():
+        assert [file[3:7] for device, _, file in published if device == name] == expected.split()
+
+
+def test_empty_datasets_close_their_orders_and_a_clear_brings_a_refill(plant):
+    cleared = {"device_id": "D2"}
+    site = plant(
+        devices=[{}, cleared],
+        workspace_status=[{"order_no": "NOW"}],
+        products=[{}],
+        staged_instructions=[{"send_state": "ok", **row} for row in ({"order_no": "NOW"}, cleared)],
+        work_orders=[
+            {"order_type": 11},
+            {"order_type": 11, "guid": None},
+            {"order_type": 15, "order_no": "NOW"},
+            {"order_type": 13},
+            {"order_type": 15, **cleared},
+            {"order_type": 115, **cleared},
+        ],
+    )
+    statuses = values(site.run(run_exchange_cycle), "order_id", "order_status")
+    assert [status for _, status in statuses] == [2, 1, 2, 2, 1, 2]
+    assert set(site.take_outbox()) == {
+        "A1/D1/HST0021.TXT", "A1/D2/HST0123.TXT", "A1/D2/HST0023.TXT"
+    }
+    states = values(site.run(reset_cleared_instructions), "device_id", "send_state")
+    assert states == [("D1", "ok"), ("D2", "sent")]
+
+
+def test_a_cycle_for_one_device_leaves_the_folders_of_others_alone(plant):
+    devices = [{"device_id": name} for name in ("D1", "D2", "D3")]
+    site = plant(
+        devices=devices,
+        workspace_status=devices,
+        products=[{}],
+        instruction_changes=devices,
+        work_orders=[{"order_type": 15, **device} for device in devices],
+    )
+    site.run(run_exchange_cycle)
+    before = site.warehouse
+    site.run(run_exchange_cycle, area="A1", device_id="D1", manual_type=115)
+    for table in ("staged_instructions", "work_orders"):
+        rewritten = site.warehouse.table(table, where=lambda one: one not in before.folders(table))
+        assert set(values(rewritten, "device_id")) == {"D1"}
+        assert set(site.stored(table, "device_id")) == {"D1", "D2", "D3"}
+
+
 def test_a_stopped_cycle_sends_the_rest_and_nothing_twice(plant, monkeypatch):
     site = plant(devices=[{}])
     manual = {"area": "A1", "device_id": "D1", "manual_type": 20}

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 from packflow.functions.paths import landing_path
 from packflow.plans.archive import archive_exchange_files, ingest_landed_files, publish_latest_files
 from packflow.reports.files import list_exchange_files, read_sent_instructions
-from packflow.session import materialize
+from packflow.session import materialize, setting
 from packflow.sinks.files import Spool, publish_files, release_files, spool_files
 from packflow.sources.folders import list_files, read_lines
 from tests.support import NOON, after, files_under, sent_file, values
@@ -45,6 +45,12 @@ def test_a_failed_task_attempt_publishes_nothing_of_its_own(spark, tmp_path):
     assert files_under(tmp_path) == {"a": b"a", "b": b"b", "c": b"c"}
 
 
+def test_a_lost_spool_is_not_taken_for_a_published_one(spark, tmp_path):
+    files = spark.createDataFrame([("attempt/0", "a")], "spooled string, path string")
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        release_files(files, str(tmp_path / "spool"), str(tmp_path))
+
+
 def test_a_path_outside_the_target_fails_and_leaves_nothing(spark, tmp_path):
     with pytest.raises(PythonException, match="lies outside"):
         publish_files(spark.createDataFrame([("../x", 0, "")], PARTS), str(tmp_path / "target"))
@@ -58,7 +64,8 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
     (tmp_path / "unfinished").write_bytes("\n".join(lines).encode())
     (tmp_path / "empty").touch()
     files = list_files(spark, str(tmp_path)).selectExpr("*", "path as name")
-    found = read_lines(files, str(tmp_path), split_bytes=split_bytes)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        found = read_lines(files, str(tmp_path))
     expected = [(name, *line) for name in ("crlf", "unfinished") for line in enumerate(lines, 1)]
     assert values(found, "name", "line_no", "raw_line") == expected
 
@@ -72,6 +79,23 @@ def test_landing_and_ingesting_is_an_exact_round_trip(spark, plant, awkward_dir)
     assert site.stored("exchange_files") == values(files.where("file_name not like '%.tmp'"))
 
 
+def test_files_are_read_in_their_code_page_and_unreadable_ones_are_reported(plant):
+    site, folder = plant(), "A1/D1/RcvDataBackup"
+    site.land(1, "RFM001_ANS.csv", "豬")
+    name = "20240220120000~2~~B1~DEV0321.TXT"
+    (site.landing / folder / name).write_bytes("CS,豬肉".encode("cp950"))
+    (site.landing / folder / "20240220120000[a] {b}*+%.TXT").write_text("odd name")
+    (site.landing / folder / "DEV0321.TXT").write_text("no time in its name")
+    site.run(ingest_landed_files, landing_dir=site.landing)
+    assert site.stored("exchange_files", "file_text") == ["odd name", "豬"]
+    site.run(ingest_landed_files, landing_dir=site.landing, code_page="cp950")
+    assert site.stored("exchange_files", "file_text") == ["CS,豬肉", "odd name", "豬"]
+    assert site.stored("unreadable_files") == [
+        (f"{folder}/{name}", "undecodable"),
+        (f"{folder}/DEV0321.TXT", "misnamed"),
+    ]
+
+
 def test_the_listing_shows_empty_and_leftover_files(plant):
     site = plant()
     site.land(1, "RFD100.csv", "é", at=after(hours=1))

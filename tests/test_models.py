@@ -63,6 +63,18 @@ def test_short_instructions_outrank_the_others(spark, data_dir):
     assert len(found) > 250 and won >= 0.62
 
 
+def test_a_product_run_that_was_never_started_is_learned_from(spark, tmp_path):
+    def chance(name: str, *more: dict) -> float:
+        later = {
+            "qty": 2, "shift_no": 2, "product_code": "000999", "process_date": date(2024, 2, 27)
+        }
+        changes, lines = [{"qty": 2}, later, *more], pull(1, result_line())
+        folder = write_tables(tmp_path / name, instruction_changes=changes, result_lines=lines)
+        return predict_instruction_shortfall(spark, folder).first().short_probability
+
+    assert chance("unstarted", {"qty": 2, "product_code": "000999"}) > chance("none")
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     found = forecast_product_demand(spark, data_dir)
     weeks = forecast_product_demand(spark, data_dir, predict_from=date(2024, 2, 19))

@@ -62,3 +62,12 @@ def test_only_a_hot_group_is_spread_over_tasks(spark):
         "count(distinct task)", "count_if(number != id / 3 + 1)"
     ).first()
     assert tasks > 1 and misplaced == 0
+
+
+def test_many_heavy_groups_are_looked_up_and_leave_the_light_ones_alone(slicing_spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_MAX_NAMED_GROUPS", 2)
+    rows = slicing_spark.range(40).selectExpr("id", "if(id < 30, id % 3, id) as key")
+    heavy = ordered.heavy_groups(rows, ["key"])
+    assert values(rows.where(heavy).select("key").distinct(), "key") == [0, 1, 2]
+    numbered = ordered.scan_groups(rows, ["key"], ["id"], number=ordered.row_number())
+    assert values(numbered, "id", "number") == [(n, n // 3 + 1 if n < 30 else 1) for n in range(40)]

@@ -1,5 +1,6 @@
 """Rebuilding state from the exchanged files, which are made up."""
 
+from packflow.plans.cycle import run_exchange_cycle
 from packflow.plans.recovery import rebuild_state_from_archive
 from tests.support import ack, after, pull, result_line, sent_file, values
 
@@ -43,8 +44,29 @@ def test_orders_send_state_and_history_follow_from_the_files(plant):
     ]
     statuses = [status for _, status in site.stored("work_orders", "order_id", "order_status")]
     assert statuses == [2, 3, 1, 2, 1, 2, 2]
-    assert site.stored("recovered_send_state", "shift_no", "send_state", "file_id") == [
+    assert site.stored("staged_instructions", "shift_no", "send_state", "file_id") == [
         (2, "ok", 1),
         (3, "rejected", 4),
     ]
     assert site.stored("txt_result_history", "pull_id", "times_pulled") == [(1, 2)]
+
+
+def test_after_recovery_a_cycle_sends_only_what_has_changed_since(plant):
+    record = "SFD001,{},4,000111,{},1,000111,,20240220,000222,1,5,1,1,1,6,0,70\n"
+    held = {"run_no": 1, "qty": 6, "unit_price": 70, "special_price": 9}
+    # The file deletes the first shift and then adds it again, as a cycle's own files do.
+    text = record.format(3, 1) + record.format(2, 1) + record.format(2, 2)
+    site = plant(
+        devices=[{"device_family": "csv"}],
+        products=[{"pricing_mode": "1"}],
+        stores=[{}],
+        work_orders=[{"order_type": 15}] * 2,
+        instruction_changes=[held, {**held, "shift_no": 2, "qty": 7}],
+        exchange_files=[sent_file("SFD001.csv", text, order_id=1), ack("RFD001", order_id=1)],
+    )
+    site.run(rebuild_state_from_archive)
+    restored = site.stored("staged_instructions", "shift_no", "special_price", "send_state")
+    assert restored == [(1, 9, "ok"), (2, None, "ok")]
+    site.run(run_exchange_cycle)
+    (resent,) = site.take_outbox()["A1/D1/SFD001.csv"].decode().split()[1:]
+    assert resent.startswith("SFD001,2,4,000111,02,")

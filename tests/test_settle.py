@@ -3,6 +3,7 @@
 import pytest
 
 from packflow.plans import settle
+from packflow.plans.send import send_instructions_csv
 from packflow.reports.replies import ack_file_verdicts, parse_acknowledgements
 from tests.support import NOON, ack, after, sent_file, values
 
@@ -142,3 +143,65 @@ def test_only_an_overdue_request_fails_its_order_and_frees_its_instructions(plan
         (2, "rejected"),
         (3, "sent"),
     ]
+
+
+def test_a_request_that_the_next_one_superseded_fails_too(plant):
+    requests = [dict(event_kind="request", file_id=n, event_at=after(minutes=n)) for n in (1, 2)]
+    site = plant(
+        work_orders=[{"order_type": 11}] * 2,
+        exchange_files=[sent_file("SFM001.csv", order_id=order) for order in (1, 2)],
+        transfer_events=requests,
+    )
+    assert values(site.run(settle.fail_unanswered_orders), "order_id") == [1, 2]
+
+
+def test_an_acknowledgement_from_before_a_published_file_does_not_answer_it(plant):
+    site = plant(
+        devices=[{"device_family": "csv"}],
+        products=[{}],
+        stores=[{}],
+        staged_instructions=[{}],
+        work_orders=[{"order_type": 15}] * 2,
+        exchange_files=[ack("RFD001", order_id=1, saved_at=after(hours=-6))],
+    )
+    site.run(send_instructions_csv, as_of=NOON)
+    assert values(site.run(settle.confirm_sent_instructions), "send_state") == ["sent"]
+    assert values(
+        site.run(settle.settle_csv_orders), "order_id", "order_status"
+    ) == [(1, 2), (2, 1)]
+
+    site.land(9, "RFD001_ANS.csv", "", at=NOON, order_id=1)
+    landed = {"landing_dir": site.landing}
+    assert values(site.run(settle.confirm_sent_instructions, **landed), "send_state") == ["ok"]
+    assert values(site.run(settle.settle_csv_orders, **landed), "order_status") == [2, 2]
+
+
+def test_orders_that_no_answer_can_reach_are_finished_once(plant):
+    csv = {"device_id": "D2"}
+    orders = [
+        ({"order_type": 11}, "waiting"),
+        ({"order_type": 11, "order_no": "BAD"}, "unsendable"),
+        ({"order_type": 12}, "empty"),
+        ({"order_type": 15, "order_no": "NONE"}, "waiting"),
+        ({"order_type": 115}, None),
+        ({"order_type": 13, **csv}, "unsendable"),
+        ({"order_type": 113, **csv}, "waiting"),
+        ({"order_type": 115, **csv}, "empty"),
+        ({"order_type": 15, **csv}, "empty"),
+        ({"order_type": 12, **csv}, None),
+    ]
+    site = plant(
+        devices=[{}, {**csv, "device_family": "csv"}],
+        products=[{}, {"product_code": "000999", "product_name": "ham, sliced"}],
+        label_texts=[{"text_kind": "origin", "text_code": 1, "label_text": "farm\n"}],
+        instruction_changes=[{}, {"order_no": "BAD", "product_code": "000999"}],
+        work_orders=[order for order, _ in orders],
+        exchange_files=[sent_file("SFM002.csv", order_id=10), sent_file("x.tmp", order_id=3)],
+    )
+    expected = [(number, outcome) for number, (_, outcome) in enumerate(orders, 1) if outcome]
+    assert values(site.run(settle.settle_unsendable_orders), "order_id", "outcome") == expected
+    stored = site.stored("work_orders", "order_id", "order_status")
+    assert [status for _, status in stored] == [1, 3, 2, 1, 1, 3, 1, 2, 2, 1]
+    assert set(values(site.run(settle.settle_unsendable_orders), "outcome")) == {"waiting"}
+    logged = [line.split(": ")[1] for line in site.stored("exchange_log", "value")]
+    assert logged == ["HST0021.TXT", "SFM005.csv"] and site.take_outbox() == {}

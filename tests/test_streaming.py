@@ -200,3 +200,23 @@ def test_a_delivery_is_decided_only_once_event_time_has_passed_it(plant):
         (2, "stuck"),
         (3, "never_seen"),
     ]
+
+
+def test_closing_a_feed_decides_its_last_events_once(plant):
+    site = plant()
+    site.deliver("transfer_events", [event(1, "request", 0.5), event(2, "sent", 0)])
+    for _ in range(2):
+        matches = site.run(transfers.stream_match_replies, feed_dir=site.feed, close=True)
+        assert values(matches, "request_id", "reply_id") == [(1, None)]
+    decided = site.run(transfers.stream_delivery_status, feed_dir=site.feed, close=True)
+    assert values(decided, "event_id", "delivery_status") == [(2, "never_seen")]
+
+
+def test_a_micro_batch_of_one_key_leaves_the_folders_of_other_devices_alone(plant):
+    site, job = plant(), stream_instruction_changes
+    replay(site, job, "instruction_changes", [{"device_id": name} for name in ("D1", "D2", "D3")])
+    before = site.warehouse.folders(LATEST_CHANGES)
+    current = replay(site, job, "instruction_changes", [{"change_id": 9, "qty": 5}])
+    assert values(current, "device_id", "qty") == [("D1", 5), ("D2", None), ("D3", None)]
+    untouched = site.warehouse.table(LATEST_CHANGES, where=before.__contains__)
+    assert values(untouched, "device_id") == ["D2", "D3"]

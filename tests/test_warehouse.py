@@ -1,6 +1,7 @@
 """Commits, day partitions, table sources and scratch space."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from packflow import storage
+from packflow.plans.imports import export_table
 from packflow.reports.orders import select_pending_orders
-from packflow.session import materialize, shared_folder
+from packflow.session import materialize, scratch_scope, scratch_table, shared_folder
 from packflow.sinks.jdbc import bulk_append
 from packflow.sinks.merge import merge_by_day
 from packflow.sources.tables import SchemaMismatchError
@@ -39,6 +42,24 @@ def test_an_overtaken_job_fails_and_readers_keep_their_view(spark, plant):
         early.commit(append("numbers", spark.range(3)))
 
 
+def test_of_many_racing_writers_exactly_one_commits(spark, tmp_path):
+    def claim(number: int) -> bool:
+        return storage.create_once(spark, f"{tmp_path}/{number // 8}.json", b"%d" % number)
+
+    with ThreadPoolExecutor(8) as pool:
+        winners = [number for number, won in enumerate(pool.map(claim, range(800))) if won]
+    assert files_under(tmp_path) == {f"{number // 8}.json": b"%d" % number for number in winners}
+    assert len(winners) == 100
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_its_result(spark):
+    with scratch_scope(spark) as scope:
+        step = scratch_table(spark.range(3))
+        result, step_file = scope.keep(step.where("id > 0")), step.inputFiles()[0]
+    assert not storage.exists(*storage.resolve(step_file))
+    assert values(result, "id") == [1, 2]
+
+
 def test_a_warehouse_means_the_same_under_any_name(spark, plant, tmp_path):
     site = plant()
     site.warehouse.commit(replace("numbers", spark.range(2)))
@@ -74,6 +95,20 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, plant):
     assert values(warehouse.table("totals")) == [(None, 3), (first, 1), (second, 6)]
 
 
+def test_a_day_that_is_changed_again_is_split_by_device(spark, plant):
+    def merge(*devices):
+        rows = [("A1", device, date(2024, 2, 1)) for device in devices]
+        rows = spark.createDataFrame(rows, "area string, device_id string, made date")
+        warehouse.commit(merge_by_day(warehouse, "seen", rows, "made", lambda x: x, by_device=True))
+        return set(warehouse.folders("seen"))
+
+    warehouse = plant().warehouse
+    merge("D1", "D2")
+    untouched = merge("D1") & merge("D1")
+    assert values(warehouse.table("seen", where=untouched.__contains__), "device_id") == ["D2"]
+    assert values(warehouse.table("seen"), "device_id") == ["D1", "D1", "D1", "D2"]
+
+
 def test_compacting_keeps_the_rows_and_their_days(spark, plant):
     warehouse = plant().warehouse
     rows = spark.createDataFrame([(date(2024, 2, day),) for day in (1, 2)], "made date")
@@ -121,3 +156,5 @@ def test_rows_go_to_and_come_from_jdbc(spark, plant):
     orders.limit(0).write.jdbc(url, "work_orders")
     bulk_append(orders.toDF(*"abcdefghi"), url, "work_orders")
     assert values(select_pending_orders(spark, url)) == [(1, "A1", "D1", "B1", 15, "g", NOON)]
+    export_table(site.warehouse, "work_orders", url)
+    assert values(select_pending_orders(spark, url), "order_id") == [1, 1]
