@@ -46,7 +46,8 @@ def sigma_clip(values: DataFrame, key: str, sigmas: float = 3.0) -> DataFrame:
             {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
         )
         if active.isEmpty():
-            return union_all(settled).drop("low", "high")
+            clipped = union_all(settled)
+            return clipped.select(key, "records", "kept_records", "passes", "mean", "deviation")
 
 
 def _moments_within_bounds(histogram: DataFrame, bounds: DataFrame, key: str) -> DataFrame:
