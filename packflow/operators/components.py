@@ -32,8 +32,10 @@ def _link(node: str, root: str) -> Column:
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
-    lowest = links.groupBy("node").agg(F.least(F.min("root"), "node").alias("lowest"))
-    return links.join(lowest, "node")
+    # Grouping by a struct keeps the join from relying on the aggregate's partitioning, which would
+    # stop Spark from splitting the links of a hot node over several tasks.
+    lowest = links.groupBy(F.struct("node").alias("key")).agg(F.min("root").alias("root"))
+    return links.join(lowest.selectExpr("key.node", "least(root, key.node) as lowest"), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
