@@ -1,5 +1,6 @@
 """Running Python over Arrow batches whose size is bounded in bytes rather than in rows."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
@@ -76,6 +77,8 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     def built() -> T:
         held = shipped.value
         if "result" not in held:
+            # A worker that is reused may still hold what it built for an earlier job.
+            gc.collect()
             held["result"] = pickle.loads(held["build"])()
         return held["result"]
 

@@ -47,7 +47,7 @@ def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
         whole_text(),
         slice_bytes=SEGMENT_SLICE_BYTES,
     )
-    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+    return _with_count(encoded)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -62,6 +62,21 @@ def decode(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return with_columns(encoded, "decoded string", lambda ids: [decoder()(ids)], F.col("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+    """``decode(encode(docs))`` with one Python worker for each task instead of two."""
+    definition = _read_definition(tokenizer_file)
+    codec = per_worker(
+        docs.sparkSession, lambda: (_Encoder(definition).by_segments(), _Decoder(definition))
+    )
+
+    def both_ways(texts: pa.Array) -> tuple:
+        encoder, decoder = codec()
+        ids = encoder(texts)
+        return ids, decoder(ids)
+
+    return _with_count(with_columns(docs, "ids binary, decoded string", both_ways, whole_text()))
+
+
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost among equals, in O(n log n).
 
@@ -88,6 +103,10 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
+def _with_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+
+
 def _read_definition(tokenizer_file: str | Path) -> bytes:
     definition = Path(tokenizer_file).read_bytes()
     parsed = json.loads(definition)

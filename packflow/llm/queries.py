@@ -67,7 +67,7 @@ def encoding_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_corpus(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_corpus(spark, data_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
