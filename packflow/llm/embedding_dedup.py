@@ -33,7 +33,7 @@ class SearchSettings:
     """How the graphs are built and searched.
 
     A task holds two shards and one bit for each pair of their vectors. Before it searches a graph,
-    it doubles ``beam`` until both audits reach ``recall`` against brute force. One audit takes
+    it doubles its beam, from 1, until two audits reach ``recall`` against brute force. One takes
     ``audit_size`` of the real queries. As these may have no neighbours, the other takes as many
     probes, placed just within the threshold of indexed vectors.
     """
@@ -41,7 +41,6 @@ class SearchSettings:
     shard_size: int = 16_384
     degree: int = 16
     build_beam: int = 48
-    beam: int = 32
     recall: float = 0.98
     audit_size: int = 256
 
@@ -157,9 +156,9 @@ class _Shard:
         random = np.random.default_rng(0)
         sample = random.permutation(len(queries.exact))[: settings.audit_size]
         audits = _Vectors(queries.exact[sample]), self._probes(random, settings.audit_size)
-        beam = settings.beam
+        truths, beam = [self._true_counts(audit) for audit in audits], 1
         while True:
-            recall = min(self._recall(audit, beam) for audit in audits)
+            recall = min(self._recall(audit, true, beam) for audit, true in zip(audits, truths))
             if recall >= settings.recall or beam >= 2 * len(self.nodes):
                 return beam, recall
             beam *= 2
@@ -172,10 +171,12 @@ class _Shard:
         angle = 0.99 * math.acos(min(max(self._threshold, 0), 1))
         return _Vectors(math.cos(angle) * targets + math.sin(angle) * aside)
 
-    def _recall(self, audit: _Vectors, beam: int) -> float:
-        """The mean share of its true neighbours that a query finds, if it has any."""
+    def _true_counts(self, audit: _Vectors) -> np.ndarray:
         cosines = audit.cosines(slice(None), self.vectors, slice(None))
-        true = (cosines >= self._threshold).sum(axis=1)
+        return (cosines >= self._threshold).sum(axis=1)
+
+    def _recall(self, audit: _Vectors, true: np.ndarray, beam: int) -> float:
+        """The mean share of its true neighbours that a query finds, if it has any."""
         found = sum(np.bincount(rows, minlength=len(true)) for rows, _ in self.matches(audit, beam))
         return float(np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
 

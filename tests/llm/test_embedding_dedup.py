@@ -42,7 +42,7 @@ def test_pairs_crowds_chains_and_copies_across_shards(spark):
     chain = np.cos(angles) * lone[301] + np.sin(angles) * lone[302]
     vectors = chance.permutation(np.vstack([lone, pairs, crowd, chain, np.tile(pairs[0], (50, 1))]))
     frame = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
-    rows = by_id(embedding_duplicates(frame, 0.9, SearchSettings(shard_size=900, beam=1)), "vec_id")
+    rows = by_id(embedding_duplicates(frame, 0.9, SearchSettings(shard_size=900)), "vec_id")
 
     links = all_links(vectors)
     smallest = components(links)
