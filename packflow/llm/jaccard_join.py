@@ -2,7 +2,8 @@
 
 1. Documents with equal shingle sets become one class.
 2. Shingles are counted over the corpus. A set keeps only those that occur elsewhere, rarest first,
-   and drops out if they are too few for any link.
+   and drops out if they are too few for any link. Sets that are then equal are twins, such as
+   pages that differ in a serial number. They link with the same others, so one stands for all.
 3. Two similar sets share a token of their prefixes. Each such token belongs to the cell of the
    smallest set that has it there, so a set travels to a few cells rather than to every token.
 4. A large cell is split into blocks, and every pair of blocks is a task of bounded size, which
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -59,9 +60,11 @@ def jaccard_join(
             )
         )
         sets = scratch_table(_linkable_sets(docs, classes, width, percent))
-        tiles = _tiles(sets, percent, block_sets).groupBy("cell", "low", "high")
+        leads = scratch_table(_one_per_twins(sets))
+        tiles = _tiles(leads, percent, block_sets).groupBy("cell", "low", "high")
         tallies = scratch_table(per_group(tiles, partial(_join_tile, percent), TALLY))
-        return scope.keep(label_members(members, "doc_id", classes.drop("size"), tallies))
+        classes = _follow_leads(classes, sets, leads, tallies, percent)
+        return scope.keep(label_members(members, "doc_id", classes, tallies))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -102,17 +105,69 @@ def _linkable_sets(docs: DataFrame, classes: DataFrame, width: int, percent: int
     tokens = F.sort_array(F.collect_list(F.struct("frequency", "key")))["key"].alias("tokens")
     sets = shared.repartition("class_id").groupBy("class_id").agg(tokens)
     sets = sets.join(classes.drop("digest"), "class_id")
-    return sets.where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent)
+    sets = sets.where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent)
+    halves = (F.xxhash64(F.lit(half), "size", "tokens") for half in (0, 1))
+    return sets.withColumn("twins", F.concat_ws(":", *halves))
+
+
+def _one_per_twins(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("twins", "size").agg(
+        F.min("class_id").alias("class_id"),
+        F.sum("copies").alias("copies"),
+        F.first("tokens").alias("tokens"),
+    )
+
+
+def _follow_leads(
+    classes: DataFrame, sets: DataFrame, leads: DataFrame, tallies: DataFrame, percent: int
+) -> DataFrame:
+    """Give twins the ``class_id`` of their lead, if they link with it or with its neighbours.
+
+    Twins that link with each other also count each other as ``copies``.
+    """
+    mutual = _enough(F.size("tokens"), F.col("size"), F.col("size"), percent)
+    linked = tallies.select("class_id", F.lit(True).alias("linked")).distinct()
+    leads = leads.join(linked, "class_id", "left").where(mutual | F.col("linked"))
+    leads = leads.select("twins", "class_id", F.when(mutual, F.col("copies")))
+    leads = scratch_table(leads.toDF("twins", "lead_id", "all_copies"))
+    followers = sets.select("class_id", "twins").join(leads, "twins")
+    return classes.join(followers, "class_id", "left").select(
+        "digest",
+        F.coalesce("lead_id", "class_id").alias("class_id"),
+        F.coalesce("all_copies", "copies").alias("copies"),
+    )
+
+
+def _enough(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether sets of these sizes link if they have so many tokens in common."""
+    return overlap.cast("long") * (100 + percent) >= (size + other_size) * percent
+
+
+def _seats(sets: DataFrame, percent: int) -> DataFrame:
+    """The cells of each set: those of tokens that may be its first in common with a similar set.
+
+    From that token on, both must have enough tokens ``left``. The smaller one then has enough for a
+    set of its own size, so a token without such a holder needs no cell at all.
+    """
+    listed, size, left = F.size("tokens"), F.col("size"), F.col("left")
+    prefix = F.slice("tokens", 1, listed - F.expr(f"int((size * {percent} + 99) div 100)") + 1)
+    postings = sets.select("class_id", size, listed.alias("listed"), F.posexplode(prefix))
+    postings = postings.selectExpr(
+        "class_id", "size", "listed", "listed - pos as left", "col as token"
+    )
+    homes = postings.groupBy("token").agg(
+        F.min("class_id").alias("cell"),
+        F.min(F.when(_enough(left, size, size, percent), size)).alias("smallest"),
+        F.count("*").alias("holders"),
+    )
+    homes = scratch_table(homes.where("holders > 1 and smallest is not null"))
+    seated = postings.join(homes, "token").where(_enough(left, size, F.col("smallest"), percent))
+    return seated.select("class_id", "listed", "cell").distinct()
 
 
 def _tiles(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Each set once for each of its tasks: a ``cell`` and two blocks, ``low`` and ``high``."""
-    listed = F.size("tokens")
-    prefix = F.slice("tokens", 1, listed - F.expr(f"int((size * {percent} + 99) div 100)") + 1)
-    postings = sets.select("class_id", listed.alias("listed"), F.explode(prefix).alias("token"))
-    homes = postings.groupBy("token").agg(F.min("class_id").alias("cell"), F.count("*").alias("n"))
-    homes = scratch_table(homes.where("n > 1").drop("n"))
-    seats = scratch_table(postings.join(homes, "token").drop("token").distinct())
+    seats = scratch_table(_seats(sets, percent))
     blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("listed") / _BLOCK_TOKENS))
     cells = scratch_table(seats.groupBy("cell").agg(blocks.alias("blocks")))
     visits = seats.join(cells, "cell").groupBy("class_id")

@@ -53,7 +53,10 @@ def label_members(
     """
     links = tallies.groupBy("class_id").agg(F.sum("links").alias("links"))
     roots = connected_components(tallies.select("class_id", "reached")).toDF("class_id", "root")
-    labelled = classes.join(links, "class_id", "left").join(roots, "class_id", "left")
+    # Spark splits a hot key of a join only if both sides come straight from tables.
+    labelled = classes.join(
+        scratch_table(links.join(roots, "class_id", "left")), "class_id", "left"
+    )
     joined = members.join(scratch_table(labelled), "digest", "left")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
     joined = joined.withColumns(

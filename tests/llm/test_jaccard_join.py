@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from packflow.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from packflow.llm.queries import shingle_components
@@ -76,6 +77,10 @@ def test_links_and_components_of_crowds_chains_and_odd_texts(documents, width, p
         chain.append(edited(chain[-1], seed, 1))
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 3, 200), *chain, "A B", "a  b", "É", "é"]
     texts += [edited(prose(4, 120), seed, seed % 6, vocabulary=9) for seed in range(120)]
+    # Twins that link with each other, only through a third text, and not at all.
+    texts += [f"{prose(5, 100)} serial{n % 7}" for n in range(9)]
+    texts += [prose(6, 100), *(f"{prose(6, 100)} {prose(100 + n, 15)}" for n in range(9))]
+    texts += [f"{prose(7, 100)} {prose(200 + n, 15)}" for n in range(9)]
     texts = dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     links = all_links(sets, percent)
@@ -86,6 +91,14 @@ def test_links_and_components_of_crowds_chains_and_odd_texts(documents, width, p
     }
 
 
+def test_a_crowd_that_differs_only_in_serial_numbers_is_joined_as_one(spark):
+    text = F.concat_ws(" ", F.lit(prose(1, 40)), "id")
+    joined = jaccard_join(
+        spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    )
+    assert joined.groupBy("n_links", "component_id").count().collect() == [(49_999, 0, 50_000)]
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_are_defined(documents):
     words = [f"w{n}" for n in range(20)]
     rows = [(n, " ".join(part)) for n, part in enumerate([words, words[:17], words[4:]])]
