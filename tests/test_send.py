@@ -2,7 +2,7 @@
 
 from packflow.operators import exports
 from packflow.plans import clear, send
-from packflow.plans.device_state import read_back_products
+from packflow.plans.read_backs import read_back_products
 from packflow.sinks.files import publish_files
 from tests.support import NOON, files_under, values
 
