@@ -54,40 +54,47 @@ def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFra
 
     def scan(paths: list[str]) -> DataFrame:
         found = files.sparkSession.read.load(paths, format="binaryFile")
-        return found.select(_location(), _decoded("content", code_page).alias("file_text"))
+        path = _relative_path(F.col("_metadata.file_path"), root)
+        return found.select(path, _decoded("content", code_page).alias("file_text"))
 
     empty = files.where("byte_count = 0").withColumn("file_text", F.lit(""))
-    return union_all([empty, *_read(files, root, scan)])
+    return union_all([empty, *(files.join(read, "path") for read in _read(files, root, scan))])
 
 
-def read_lines(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
-    """Replace each listed file's ``byte_count`` with a row per line.
+def read_lines(
+    files: DataFrame, root: str, code_page: str = "utf-8"
+) -> tuple[DataFrame, DataFrame]:
+    """A row per line of each listed file that decodes, and the ``path`` of each that does not.
 
-    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark; it is
-    null if it does not decode. Spark cuts a large file into splits for many tasks. Each line notes
-    its place in its task, and a summary of the splits turns that into its number in the file.
+    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark. Spark
+    cuts a large file into splits for many tasks. Each line notes its place in its task, and one
+    summary of the splits gives it its number in the file and the file's listed columns.
     """
 
     def scan(paths: list[str]) -> DataFrame:
-        line = F.regexp_replace(_decoded("value", code_page), r"\r\z", "")
-        return files.sparkSession.read.text(paths, lineSep="\n").select(
-            _location(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            line.alias("raw_line"),
+        found = files.sparkSession.read.text(paths, lineSep="\n")
+        return found.withColumn("line", _decoded("value", code_page)).selectExpr(
+            "_metadata.file_path as location",
+            "_metadata.file_block_start as split",
+            "monotonically_increasing_id() as place",
+            r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as raw_line",
         )
 
-    lineage = files.drop("byte_count").columns
+    lineage, nothing = files.drop("path", "byte_count").columns, files.limit(0)
     if not (scans := _read(files, root, scan)):
-        return files.limit(0).selectExpr(*lineage, "0 as line_no", "'' as raw_line")
-    lines = union_all(scans)
-    splits = lines.groupBy("path", "split").agg(
-        F.max("place").alias("last"), F.count("*").alias("n")
+        return nothing.selectExpr(*lineage, "0 line_no", "'' raw_line"), nothing.select("path")
+    lines, own_file = union_all(scans), Window.partitionBy("location")
+    splits = lines.groupBy("location", "split").agg(
+        _relative_path(F.col("location"), root),
+        (F.sum(F.count("*")).over(own_file.orderBy("split")) - F.max("place")).alias("shift"),
+        F.min(F.count("raw_line") == F.count("*")).over(own_file).alias("decodes"),
+    )
+    splits = scratch_table(splits.join(files, "path"))
+    numbered = lines.join(splits.where("decodes"), ["location", "split"])
+    return (
+        numbered.selectExpr(*lineage, "int(place + shift) as line_no", "raw_line"),
+        splits.where("split = 0 and not decodes").select("path"),
     )
-    shift = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("last")
-    shifts = scratch_table(splits.select("path", "split", shift.alias("shift")))
-    numbered = lines.join(shifts, ["path", "split"])
-    return numbered.selectExpr(*lineage, "int(place + shift) as line_no", "raw_line")
 
 
 def warn_of(files: DataFrame, root: str) -> None:
@@ -110,35 +117,28 @@ def _expand_folders(
 
 
 def _read(files: DataFrame, root: str, scan: Callable[[list[str]], DataFrame]) -> list[DataFrame]:
-    """Store what ``scan`` reads from the files that are not empty, beside their listed columns.
+    """Store what ``scan`` reads from the files that are not empty.
 
     A file source holds all its paths in one process, so it gets a bounded number at a time.
     """
     spark, root = files.sparkSession, storage.absolute(root)
-    base = storage.resolve(root)[1]
-    filled = files.where("byte_count > 0")
-    paths = (row.path for row in filled.select("path").orderBy("path").toLocalIterator())
+    filled = files.where("byte_count > 0").select("path").toLocalIterator(prefetchPartitions=True)
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{row.path}") for row in filled)
     listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    stored = []
     with (
         setting(spark, listing_tasks, spark.sparkContext.defaultParallelism),
         setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES),
         setting(spark, "spark.sql.legacy.javaCharsets", "true"),
         setting(spark, "spark.sql.legacy.codingErrorAction", "true"),
     ):
-        for some in batched(paths, _FILES_PER_SCAN):
-            found = scan([re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{path}") for path in some])
-            start = F.position(F.lit(f"{base}/"), F.col("location")) + len(base) + 1
-            found = found.withColumn("path", F.substr("location", start)).drop("location")
-            listed = F.broadcast(filled.where(F.col("path").between(some[0], some[-1])))
-            stored.append(scratch_table(found.join(listed, "path", "left")))
-    return stored
-
-
-def _location() -> Column:
-    """The full path of the file that a row comes from, which Spark gives percent-encoded."""
-    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("location")
+        return [scratch_table(scan(list(some))) for some in batched(paths, _FILES_PER_SCAN)]
+
+
+def _relative_path(location: Column, root: str) -> Column:
+    """The listed ``path`` of a file, from the percent-encoded location that Spark gives."""
+    base = f"{storage.resolve(root)[1]}/"
+    decoded = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.position(F.lit(base), decoded) + len(base)).alias("path")
 
 
 def _decoded(column: str, code_page: str) -> Column:

@@ -55,10 +55,9 @@ class Landing:
 
     def read_lines(self, files: DataFrame) -> DataFrame:
         """The numbered lines of those of the manifest's ``files`` that decode throughout."""
-        lines = read_lines(files, self._folder, self._code_page)
-        undecodable = scratch_table(lines.where("raw_line is null").select("path").distinct())
+        lines, undecodable = read_lines(files, self._folder, self._code_page)
         self._leave_out(undecodable)
-        return lines.join(undecodable, "path", "left_anti").drop("path")
+        return lines
 
     def warn(self) -> None:
         """Log the files that have been left out so far."""

@@ -15,7 +15,7 @@ def read_log_lines(spark: SparkSession, log_dir: str, code_page: str = "utf-8")
     """The logs under a folder as rows of ``log_lines``, dated by their names.
 
     A log whose name carries no id gets a hash of its path; a file without a date is left out.
-    So is a line that does not decode. Both are logged.
+    So is one that does not decode. Both are logged.
     """
     day, log_id, day_folder = (F.regexp_extract("path", _LOG_NAME, index) for index in (1, 2, 3))
     lineage = {
@@ -23,8 +23,8 @@ def read_log_lines(spark: SparkSession, log_dir: str, code_page: str = "utf-8")
         "log_date": F.coalesce(long_date(day), day_folder.try_cast("date")),
     }
     files = scratch_table(list_files(spark, log_dir).withColumns(lineage))
-    lines = read_lines(files.where("log_date is not null"), log_dir, code_page)
+    lines, undecodable = read_lines(files.where("log_date is not null"), log_dir, code_page)
     misnamed = files.where("log_date is null and endswith(path, '.txt')")
-    undecodable = lines.where("raw_line is null").selectExpr("path", "'partly undecodable'")
-    warn_of(misnamed.selectExpr("path", "'misnamed' reason").union(undecodable.distinct()), log_dir)
-    return lines.where("raw_line is not null").drop("path")
+    left_out = misnamed.selectExpr("path", "'misnamed' as reason")
+    warn_of(left_out.union(undecodable.selectExpr("path", "'undecodable'")), log_dir)
+    return lines

@@ -228,3 +228,14 @@ def test_a_load_is_staged_once_and_whole_under_its_batch(plant):
         (1, "B1", 3, 2, 2),
         (2, None, 1, 1, 2),
     ]
+
+
+def test_a_pull_that_does_not_decode_waits_for_the_right_code_page(plant):
+    site, line = plant(), result_line(machine_no="機器")
+    site.land(1, "DEV0301.TXT", "")
+    (landed,) = site.landing.rglob("*.TXT")
+    landed.write_bytes(text(ONE, line).encode("cp950"))
+    assert site.run(collect_txt_results, landing_dir=site.landing).isEmpty()
+    assert site.stored("unreadable_files", "reason") == ["undecodable"]
+    history = site.run(collect_txt_results, landing_dir=site.landing, code_page="cp950")
+    assert values(history, "machine_no") == ["01", "機器"]

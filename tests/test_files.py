@@ -12,6 +12,7 @@ from packflow.plans.archive import archive_exchange_files, ingest_landed_files,
 from packflow.reports.files import list_exchange_files, read_sent_instructions
 from packflow.session import materialize, setting
 from packflow.sinks.files import Spool, publish_files, release_files, spool_files
+from packflow.sources import folders
 from packflow.sources.folders import list_files, read_lines
 from tests.support import NOON, after, files_under, sent_file, values
 
@@ -58,14 +59,15 @@ def test_a_path_outside_the_target_fails_and_leaves_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [1, 7, 1000])
-def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, split_bytes):
+def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path, monkeypatch, split_bytes):
+    in_small_splits = setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(folders, "_read", in_small_splits(folders._read))
     lines = ["first", "", "a much longer line 🍖 than a split", "\ufeffkept", "", "last"]
     (tmp_path / "crlf").write_bytes(("\ufeff" + "\r\n".join(lines) + "\r\n").encode())
     (tmp_path / "unfinished").write_bytes("\n".join(lines).encode())
     (tmp_path / "empty").touch()
     files = list_files(spark, str(tmp_path)).selectExpr("*", "path as name")
-    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
-        found = read_lines(files, str(tmp_path))
+    found, _ = read_lines(files, str(tmp_path))
     expected = [(name, *line) for name in ("crlf", "unfinished") for line in enumerate(lines, 1)]
     assert values(found, "name", "line_no", "raw_line") == expected
 
