@@ -29,7 +29,7 @@ _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x20
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]
 
 # Made-up text with every kind of neighbour that a cut can have.
-_PROBE = "It's one of the  12 345 cafés.\n\n\tIn it, why? So. No!: \r\n 中文 (x)\ny -- z\t'll  \n"
+_PROBE = "It's one of the  12 345 cafés.\n\n\tIn it, why? So. No!: \r\n 中文。字 (x)\ny -- z\t'll  \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -54,6 +54,7 @@ def special_strings(tokenizer: Tokenizer) -> list[str]:
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut between a visible character and ASCII white space, or a letter and one of ``.,!?``.
 
+    Chinese and Japanese have no spaces, and are cut between an ideograph and ``、`` or ``。``.
     Returns the segments, and the offsets among them at which the texts begin.
     """
     data, offsets = flat_bytes(texts)
@@ -64,11 +65,19 @@ def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[wide] = ~np.isin(data[wide - 2].astype(int) << 8 | data[wide - 1], _WIDE_SPACE_ENDS)
     stops = (data == ord(".")) | (data == ord(",")) | (data == ord("!")) | (data == ord("?"))
     cut[1:-1] |= stops[1:] & ((data[:-1] | 0x20) - ord("a") < 26)
+    cut[_ideographic_stops(data)] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
 
 
+def _ideographic_stops(data: np.ndarray) -> np.ndarray:
+    """Where in UTF-8 U+3001 or U+3002 follows one of U+5000 to U+8FFF, which are all letters."""
+    at = np.flatnonzero(data[3:] == 0xE3) + 3
+    stop = (data[at + 1] == 0x80) & np.isin(data[at + 2], (0x81, 0x82))
+    return at[stop & (data[at - 3] >= 0xE5) & (data[at - 3] <= 0xE8)]
+
+
 class SegmentEncoder:
     """Applies a batch encoder to texts through their distinct segments.
 
@@ -79,9 +88,10 @@ class SegmentEncoder:
     """
 
     def __init__(
-        self, encode: Callable[
-            [list[str]], Iterable
-        ], kind: pa.DataType, special: Iterable[str] = ()
+        self,
+        encode: Callable[[list[str]], Iterable],
+        kind: pa.DataType,
+        special: Iterable[str] = (),
     ):
         self._encode, self._kind = encode, kind
         self._memo = Memo(self._in_batches, kind)

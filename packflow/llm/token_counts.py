@@ -1,14 +1,16 @@
 """Counting the tokens of texts without bringing their ids back to Spark."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from packflow.llm.batches import per_worker, with_columns
+from packflow.llm.batches import byte_ranges, offsets_of, per_worker, to_list, with_columns
 from packflow.llm.corpus import whole_text
 from packflow.llm.segments import (
     SEGMENT_SLICE_BYTES,
@@ -17,6 +19,12 @@ from packflow.llm.segments import (
     special_strings,
 )
 
+# What SentencePiece writes for a space.
+_SPACE_MARK = "▁"
+_WORD_GAP = re.compile(r"(?<=\w) (?=\w)")
+_STRETCH_LETTERS = 256
+_PIECE_BATCH_BYTES = 1 << 16
+
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the length of each whole ``text`` in UTF-8 and in tokens.
@@ -24,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     The file is a ``tokenizers`` definition (.json) or a SentencePiece model (.model), and need only
     exist where the job is submitted. No special token is added, and nothing is truncated. Texts are
     cut at safe boundaries and encoded in batches of equal bytes, so a long one costs no more memory
-    than many short ones. Nothing is shuffled.
+    than many short ones, unless it has no such boundary. Nothing is shuffled.
 
     A null text counts as empty, with no tokens. Every row is counted on its own, repeated or not.
     """
@@ -40,6 +48,18 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     )
 
 
+def cut_stretches(text: str, letters: int = _STRETCH_LETTERS) -> Iterator[str]:
+    """Cut a text, after every so many ``letters``, at the next single space between two words.
+
+    That space is left out, for a SentencePiece model puts it back before the following stretch.
+    """
+    start = 0
+    while gap := _WORD_GAP.search(text, start + letters):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
 def _counter(definition: bytes) -> SegmentEncoder:
     tokenizer = load_tokenizer(definition)
 
@@ -49,6 +69,22 @@ def _counter(definition: bytes) -> SegmentEncoder:
     return SegmentEncoder(lengths, pa.int64(), special_strings(tokenizer))
 
 
-def _piece_counter(definition: bytes) -> SegmentEncoder:
-    encode = SentencePieceProcessor(model_proto=definition).encode
-    return SegmentEncoder(lambda texts: map(len, encode(texts, num_threads=1)), pa.int64())
+def _piece_counter(definition: bytes) -> Callable[[pa.Array], np.ndarray]:
+    model = SentencePieceProcessor(model_proto=definition)
+    cut = cut_stretches if _starts_afresh_at_spaces(model) else lambda text: [text]
+
+    def count(texts: pa.Array) -> np.ndarray:
+        cuts = pa.array([list(cut(text)) for text in to_list(texts)], pa.list_(pa.large_string()))
+        lengths = np.zeros(len(cuts.values), np.int64)
+        for part in byte_ranges(cuts.values, _PIECE_BATCH_BYTES):
+            lengths[part] = list(map(len, model.encode(to_list(cuts.values[part]), num_threads=1)))
+        return np.diff(offsets_of(lengths)[cuts.offsets.to_numpy()])
+
+    return count
+
+
+def _starts_afresh_at_spaces(model: SentencePieceProcessor) -> bool:
+    """Whether a model puts a space before every text, and has no piece that runs on into one."""
+    pieces = model.id_to_piece(list(range(len(model))))
+    prefixed = model.normalize("a").startswith(_SPACE_MARK)
+    return prefixed and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)

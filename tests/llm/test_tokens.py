@@ -21,16 +21,18 @@ from packflow.llm.queries import (
     encoding_round_trip,
 )
 from packflow.llm.segments import cut_segments, tokenizer_path
-from packflow.llm.token_counts import count_tokens
+from packflow.llm.token_counts import count_tokens, cut_stretches
 from tests.llm.support import ODD_TEXTS, by_id, prose, table_rows, with_clashes
 
 LIBRARY = {
-    name: Tokenizer.from_file(str(tokenizer_path(name))) for name in (
-        BYTE_TOKENIZER, WORD_TOKENIZER
-    )
+    name: Tokenizer.from_file(str(tokenizer_path(name)))
+    for name in (BYTE_TOKENIZER, WORD_TOKENIZER)
 }
+PIECE_MODEL = tokenizer_path("piece_bpe_32k.model")
+PIECES = SentencePieceProcessor(str(PIECE_MODEL))
 TEXTS = [*ODD_TEXTS, prose(1, 100_000)]
 BITS = [*" \n\t\r\x0b\x1c\x85\xa0 　 aZé1.,!?@['", "'s", "́", "中", "<|endoftext|>"]
+BITS += [*"文。、〇の▁я"]
 
 
 def ids_of(tokenizer: Tokenizer, text: str | None) -> list[int]:
@@ -52,6 +54,23 @@ def test_segments_encode_as_their_text_does(texts):
             assert [n for one in own for n in ids_of(tokenizer, one)] == ids_of(tokenizer, text)
 
 
+def test_a_text_without_spaces_is_cut_at_its_stops():
+    segments, _ = cut_segments(pa.array(["文字。文字、の。", "。"]))
+    assert segments.to_pylist() == ["文字", "。文字", "、の。", "。"]
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*BITS, *["a b", "1 я", " "] * 6]), max_size=16).map("".join))
+def test_stretches_encode_as_their_text_does(text):
+    stretches = list(cut_stretches(text, letters=1))
+    assert " ".join(stretches) == text
+    assert [n for ids in PIECES.encode(stretches) for n in ids] == PIECES.encode(text)
+
+
+def test_stretches_of_a_long_text_are_short():
+    assert max(map(len, cut_stretches(TEXTS[-1], letters=100))) < 110
+
+
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["x" * 99] * 10 + ["x" * 9] * 100 + [None])
     assert [part.stop - part.start for part in byte_ranges(texts, 700)] == [7, 37, 67]
@@ -79,10 +98,19 @@ def test_counts_of_odd_and_long_texts(documents, tokenizer_file):
         assert counted[number].n_bytes == len((text or "").encode())
 
 
-def test_a_tokenizer_that_cuts_would_affect_gets_whole_texts(documents):
-    path = tokenizer_path("piece_bpe_32k.model")
-    library, counted = SentencePieceProcessor(str(path)), count_tokens(documents(ODD_TEXTS), path)
-    assert all(row.n_tokens == len(library.encode(row.text or "")) for row in counted.collect())
+def test_piece_counts_of_odd_and_long_texts(documents):
+    counted = by_id(count_tokens(documents(TEXTS), PIECE_MODEL))
+    for number, text in enumerate(TEXTS):
+        assert counted[number].n_tokens == len(PIECES.encode(text or ""))
+
+
+def test_a_tokenizer_that_cuts_would_affect_gets_whole_texts(documents, tmp_path):
+    definition = json.loads(tokenizer_path(BYTE_TOKENIZER).read_text())
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    path = tmp_path / "prefixed.json"
+    path.write_text(json.dumps(definition))
+    library, counted = Tokenizer.from_file(str(path)), count_tokens(documents(ODD_TEXTS), path)
+    assert all(row.n_tokens == len(ids_of(library, row.text)) for row in counted.collect())
 
 
 def test_ids_and_decoded_texts_of_odd_and_long_texts(documents, tokenizer_file):
