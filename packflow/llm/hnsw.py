@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 _BATCH = 512
+_CACHED_BYTES = 1 << 18
 _VACANT = np.iinfo(np.int64).max
 
 
@@ -84,22 +85,35 @@ class SmallWorld:
         beams = np.full((len(queries), beam), _VACANT)
         around = entries[:, None]
         while len(active):
-            vectors = self.units.take(around, axis=0)
-            distances = 2 - np.matmul(vectors, queries[active, :, None])[:, :, 0]
+            held, distances = beams[active], 2 - self._cosines(queries[active], around)
             offered = distances.view(np.int32).astype(np.int64) << 32 | around << 1
-            cells = around + (active * len(links))[:, None]
-            offered[seen[cells]] = _VACANT
+            # A beam only gets better, so a node that cannot enter it now need not be remembered.
+            entering = np.flatnonzero(offered < held[:, -1:])
+            cells = active[entering // around.shape[1]] * len(links) + around.take(entering)
+            offered.put(entering[seen[cells]], _VACANT)
             seen[cells] = True
-            beams[active] = best = np.sort(np.hstack([beams[active], offered]))[:, :beam]
+            beams[active] = best = np.sort(np.hstack([held, offered]))[:, :beam]
             place = (best & 1).argmin(axis=1)
             going = beams[active, place] & 1 == 0
             active, place = active[going], place[going]
             beams[active, place] |= 1
-            around = links[(beams[active, place] & 0xFFFFFFFF) >> 1]
+            around = links.take((beams[active, place] & 0xFFFFFFFF) >> 1, axis=0)
         vacant = beams == _VACANT
         cosines = 2 - (beams >> 32).astype(np.int32).view(np.float32)
         return np.where(vacant, 0, (beams & 0xFFFFFFFF) >> 1), np.where(vacant, -np.inf, cosines)
 
+    def _gathered(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The vectors of rows of nodes, in parts that fit a CPU's cache."""
+        step = _CACHED_BYTES // (nodes.shape[1] * self.units[0].nbytes) + 1
+        for first in range(0, len(nodes), step):
+            part = slice(first, first + step)
+            yield part, self.units.take(nodes[part], axis=0)
+
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each query's cosines with its row of nodes."""
+        parts = [vectors @ queries[part, :, None] for part, vectors in self._gathered(nodes)]
+        return np.concatenate(parts)[:, :, 0]
+
     def _insert(self, nodes: np.ndarray, top: int, beam: int) -> None:
         vectors = self.units[nodes]
         entries = self._descend(vectors, top)
@@ -127,7 +141,7 @@ class SmallWorld:
         for first in range(0, len(owners), _BATCH):
             some = owners[first : first + _BATCH]
             found = np.sort(np.hstack([links[some], offers[first : first + _BATCH]]))
-            cosines = np.matmul(self.units[found], self.units[some, :, None])[:, :, 0]
+            cosines = self._cosines(self.units[some], found)
             cosines[(found == some[:, None]) | (np.diff(found, prepend=-1) == 0)] = -np.inf
             self._choose(level, some, found, cosines, found.shape[1])
 
@@ -137,11 +151,19 @@ class SmallWorld:
         """Link to the best candidates, but first to those that no chosen one is closer to."""
         order = np.argsort(-cosines)[:, :beam]
         found, cosines = (np.take_along_axis(array, order, axis=1) for array in (found, cosines))
-        vectors = self.units[found]
-        closer = np.matmul(vectors, vectors.transpose(0, 2, 1).copy()) > cosines[:, None, :]
-        shadowed = vacant = np.isinf(cosines)
-        found = np.where(vacant, nodes[:, None], found)
-        for place in range(found.shape[1] - 1):
-            shadowed[:, place + 1 :] |= closer[:, place, place + 1 :] & ~shadowed[:, place, None]
+        shadowed = self._shadowed(found, cosines)
+        found = np.where(np.isinf(cosines), nodes[:, None], found)
         chosen = np.argsort(shadowed, kind="stable")[:, : self.layers[level].shape[1]]
         self.layers[level][nodes] = np.take_along_axis(found, chosen, axis=1)
+
+    def _shadowed(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Whether each candidate is vacant, or closer to a chosen one than to its row's node."""
+        rows, width = found.shape
+        closer = np.empty((width, width, rows), bool)
+        for part, vectors in self._gathered(found):
+            mutual = vectors @ vectors.mT.copy()
+            closer[:, :, part] = (mutual > cosines[part, None, :]).transpose(1, 2, 0)
+        shadowed = np.isinf(cosines).T.copy()
+        for place in range(width - 1):
+            shadowed[place + 1 :] |= closer[place, place + 1 :] & ~shadowed[place]
+        return shadowed.T
