@@ -131,7 +131,11 @@ def load_pulls(
     """
     staging = production.table_name(fmt, "staging")
     accepted, registration = admit_pulls(lines, fmt, files)
-    staged = _staging_rows(warehouse, staging, accepted, fmt, "pull_id", "line_no")
+    if isinstance(fmt, CsvFormat):
+        staged = _staging_rows(warehouse, staging, accepted, fmt, "pull_id", "line_no")
+    else:
+        # A fixed-width record has each field at its place already, so it is staged uncut.
+        staged = accepted.select("pull_id", "line_no", *LINEAGE, fmt.record().alias("raw_line"))
     warehouse.commit(append(staging, staged), *registration, *writes)
     warehouse.commit(*merge_history(warehouse, fmt))
 

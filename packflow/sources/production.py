@@ -60,7 +60,8 @@ def unloaded_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
 def staged_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
     """The lines that have been loaded but are not in the history yet."""
     staged = warehouse.table(table_name(fmt, "staging"))
-    return staged.select("pull_id", "line_no", *LINEAGE, fmt.rejoin().alias("raw_line"))
+    line = fmt.rejoin().alias("raw_line") if isinstance(fmt, CsvFormat) else "raw_line"
+    return staged.select("pull_id", "line_no", *LINEAGE, line)
 
 
 def pulls(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:

@@ -70,6 +70,15 @@ def test_a_failed_merge_fails_the_job_and_the_next_run_finishes_it(plant, monkey
     assert site.stored("txt_result_staging") == []
 
 
+def test_csv_lines_wait_in_staging_as_fields_by_position(plant, monkeypatch):
+    site = plant()
+    site.land(1, "RFD100.csv", text("header", "a,,c"))
+    monkeypatch.setattr(collect, "merge_history", stop)
+    with pytest.raises(RuntimeError):
+        site.run(collect_csv_results, landing_dir=site.landing)
+    assert site.stored("csv_result_staging", "f01", "f02", "f03", "f36") == [("a", "", "c", None)]
+
+
 @pytest.mark.parametrize(("legacy", "extra"), [(False, []), (True, [(1, 5, "", None, None)])])
 def test_csv_pulls_know_no_quoting(plant, legacy, extra):
     site = plant()
