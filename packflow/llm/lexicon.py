@@ -3,6 +3,7 @@
 The lexicon is a trie. Each word has a Levenshtein automaton, held as one bit set of positions for
 each number of edits (Wu and Manber, "Fast text searching allowing errors", 1992). One walk over the
 trie drives the automata of a whole batch, and a branch is left once none of them is alive in it.
+Swapping two neighbouring letters, a common slip and disguise, counts as one edit.
 """
 
 from collections.abc import Mapping, Sequence
@@ -65,9 +66,10 @@ class LexiconTrie:
         bits, places = 2 << np.arange(self._width), {}
         best = np.zeros(len(spelled))
         start = [np.full(len(spelled), (2 << edits) - 1) for edits in range(_MAX_EDITS + 1)]
-        stack = [(self._root, 0, np.arange(len(spelled)), start)]
+        none_early = np.zeros((_MAX_EDITS, len(spelled)), np.int64)
+        stack = [(self._root, 0, np.arange(len(spelled)), np.array(start), none_early)]
         while stack:
-            node, depth, words, states = stack.pop()
+            node, depth, words, states, early = stack.pop()
             if node.stem:
                 best[words] = np.maximum(best[words], node.stem * (states[0] != 0))
             for edits in range(allowed_edits(depth) + 1 if node.term else 0):
@@ -76,16 +78,22 @@ class LexiconTrie:
             for letter, child in node.children.items():
                 if letter not in places:
                     places[letter] = (letters == letter) @ bits
-                stepped = _step(states[: child.edits + 1], places[letter][words])
+                matching = places[letter][words]
+                stepped = _step(states[: child.edits + 1], early, matching)
                 alive = np.flatnonzero(stepped[-1])
                 if len(alive):
-                    stack.append((child, depth + 1, words[alive], [s[alive] for s in stepped]))
+                    ahead = states[: child.edits, alive] << 2 & matching[alive]
+                    stack.append((child, depth + 1, words[alive], stepped[:, alive], ahead))
         return best
 
 
-def _step(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
-    """Read a letter: it matches, or for an edit is missing, replaced or followed by another."""
-    stepped = [states[0] << 1 & matching]
-    for fewer, same in zip(states, states[1:]):
-        stepped.append(same << 1 & matching | fewer | (fewer | stepped[-1]) << 1)
+def _step(states: np.ndarray, early: np.ndarray, matching: np.ndarray) -> np.ndarray:
+    """Read a letter: it matches, or for an edit is missing, replaced or followed by another.
+
+    ``early`` marks where the last letter matched one place ahead, so this one may complete a swap.
+    """
+    stepped = states << 1 & matching
+    for edits, fewer in enumerate(states[:-1]):
+        swapped = early[edits] & matching << 1
+        stepped[edits + 1] |= fewer | (fewer | stepped[edits]) << 1 | swapped
     return stepped

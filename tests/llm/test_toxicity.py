@@ -21,18 +21,24 @@ LABELS = "doc_id long, toxic int"
 
 
 def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for letter in one:
-        above, row = row, [row[0] + 1]
+    """The fewest letters to insert, remove or replace, and pairs of neighbours to swap."""
+    rows = [list(range(len(other) + 1))]
+    for at, letter in enumerate(one):
+        above, row = rows[-1], [at + 1]
         for place, theirs in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)))
-    return row[-1]
+            ways = [row[-1] + 1, above[place + 1] + 1, above[place] + (letter != theirs)]
+            if at and place and (letter, theirs) == (other[place - 1], one[at - 1]):
+                ways.append(rows[-2][place - 1] + 1)
+            row.append(min(ways))
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("abé", min_size=1, max_size=11)), st.lists(st.text("abé", max_size=16)))
 def test_the_automata_agree_with_edit_distance(terms, words):
     words = [*words, *(term[1:] + "a" for term in terms), *("b" + term for term in terms)]
+    words += [term[:3] + term[3:5][::-1] + term[5:] + "b" * (len(term) % 2) for term in terms]
     expected = []
     for word in words:
         edits = [(edit_distance(term, word), allowed_edits(len(term))) for term in terms]
@@ -52,6 +58,8 @@ def meter():
         ("what an 1d10t", 1),
         ("what an id*ot, an idiiot", 2 * EDIT_DISCOUNT),
         ("wortles", EDIT_DISCOUNT**2),
+        ("what an idoit", EDIT_DISCOUNT),
+        ("wrothelss", EDIT_DISCOUNT**2),
         ("a scam, an idiom and a patriot", 0),
         ("blorfing about", 0.8),
         ("you are an idiot", ADDRESSED),
@@ -74,9 +82,8 @@ def test_odd_texts_and_rows(documents):
     rows = [*enumerate([*abusive, *ODD_TEXTS]), (1, abusive[1]), (None, abusive[1])]
     docs = with_clashes(documents(rows), "score", "toxic")
     scores = [row.score for row in score_toxicity(docs, ToxicityModel(LEXICON)).collect()]
-    assert [
-        score >= 0.5 for score in scores
-    ] == [True, True] + [False] * (len(ODD_TEXTS) + 1) + [True] * 2
+    toxic = [score >= 0.5 for score in scores]
+    assert toxic == [True, True] + [False] * (len(ODD_TEXTS) + 1) + [True] * 2
     assert all(0 <= score <= 1 for score in scores)
     assert score_toxicity(documents([]), ToxicityModel(LEXICON)).collect() == []
 
