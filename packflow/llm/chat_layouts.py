@@ -154,9 +154,8 @@ def canonical_turns(
     kind = records.schema[column].dataType
     parse = {StringType: F.try_parse_json, VariantType: F.col}.get(type(kind), F.to_variant_object)
     described = let(
-        parse(column), lambda record: let(
-            field_paths(record), lambda paths: describe(record, paths)
-        )
+        parse(column),
+        lambda record: let(field_paths(record), lambda paths: describe(record, paths)),
     )
     return with_fields(records, described)
 

@@ -30,14 +30,12 @@ def sketch(text: str | Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
     def of_words(words: Column) -> Column:
         last = F.greatest(F.size(words) - (width - 1), F.lit(1))
 
+        def shingle(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(words, start, width)), 1)
+
         def add_part(so_far: Column, first: Column) -> Column:
             starts = F.sequence(first, F.least(first + (_PART_SHINGLES - 1), last))
-            hashes = F.transform(
-                starts, lambda start: F.shiftrightunsigned(
-                    F.xxhash64(F.slice(words, start, width)), 1
-                )
-            )
-            return merge(so_far, hashes, k)
+            return merge(so_far, F.transform(starts, shingle), k)
 
         empty = F.array().cast("array<long>")
         parts = F.sequence(F.lit(1), last, F.lit(_PART_SHINGLES))
