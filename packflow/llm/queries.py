@@ -9,6 +9,8 @@ from packflow.llm.embedding_dedup import embedding_duplicates
 from packflow.llm.jaccard_join import jaccard_join
 from packflow.llm.language import fit_languages, identify_languages
 from packflow.llm.packing import cut_pieces, pack_pieces
+from packflow.llm.pii import find_pii, listed, of_kinds
+from packflow.llm.pii_kinds import BASE_KINDS
 from packflow.llm.segments import tokenizer_path
 from packflow.llm.substring_dedup import remove_repeats
 from packflow.llm.token_counts import count_tokens
@@ -81,3 +83,16 @@ def packed_pieces(
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the four base kinds."""
+    counts = (
+        F.size(of_kinds("spans", kind)).cast("long").alias(f"n_{kind.name}") for kind in BASE_KINDS
+    )
+    return find_pii(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(of_kinds("spans", *BASE_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
