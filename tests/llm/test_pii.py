@@ -57,7 +57,7 @@ def test_checksums_confirm_and_context_decides(documents):
         "to GB82 WEST 1234 5698 7654 32 OK": "to [iban] OK",
         "BE68539007547034 DE89370400440532013000": "[iban] [iban]",
         "DNI 12345678Z": "DNI [dni]",
-        "Sécu: 2 55 08 14 168 035 28": "Sécu: [nir]",
+        "Sécu: 2 55 08 14 168 100 60": "Sécu: [nir]",
         "born 078-05-1120": "born [ssn]",
         "ROUTING 011000015": "ROUTING [routing]",
         "call (202) 555-0143 now": "call [local_phone] now",
