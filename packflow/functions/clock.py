@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS = 1_000_000
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
 
@@ -40,6 +41,16 @@ def from_seconds(count: Column) -> Column:
     return at(_EPOCH) + seconds(count)
 
 
+def to_micros(moment: Column | str) -> Column:
+    """A time as microseconds since 1970, which is how it passes through Python unbent."""
+    return (F.try_subtract(moment, at(_EPOCH)).cast("decimal(20, 6)") * MICROS).cast("bigint")
+
+
+def from_micros(count: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return at(_EPOCH) + F.expr("interval 0.000001 second") * count
+
+
 def hour_start(moment: Column | str) -> Column:
     """The full hour at or before a time."""
     return from_seconds(F.floor(to_seconds(moment) / HOUR_SECONDS) * HOUR_SECONDS)

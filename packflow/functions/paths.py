@@ -8,13 +8,16 @@ from packflow.functions.text import lookup
 
 BACKUP_FOLDERS = {"sent": "SendDataBackup", "received": "RcvDataBackup"}
 TEMPORARY_SUFFIX = ".tmp"
+# No escaped name of an area can be taken for one of these two.
+DROP_PREFIX, ARRIVALS = "drop=", "@arrivals"
 
 _EMPTY = "@"
 _ORDINARY = r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
-# area/device/folder/yyyyMMddHHmmss[.ffffff][~file_id~order_id~order_no~]name
+# [drop=name/]area/device/folder/yyyyMMddHHmmss[.ffffff][~file_id~order_id~order_no~]name
 _LANDED = (
-    r"\A([^/]+)/([^/]+)/([^/]+)/([0-9]{14}(?:\.[0-9]{1,6})?)"
+    rf"\A(?:{DROP_PREFIX}[^/]+/)?"
+    r"([^/]+)/([^/]+)/([^/]+)/([0-9]{14}(?:\.[0-9]{1,6})?)"
     r"(?:~(-?[0-9]+)~(-?[0-9]*)~([^~/]*)~)?([^/]+)\z"
 )
 

@@ -15,17 +15,20 @@ _CLEAR_FILES = (
 )
 
 
-def collection_offsets(results: DataFrame, files: DataFrame) -> DataFrame:
-    """How many results each text device has handed over since it was last purged."""
+def since_purge(tally: DataFrame, files: DataFrame) -> DataFrame:
+    """The counts of ``results`` whose ``last_loaded_at`` follows their device's last purge file."""
     purges = (
         files.where(sent(routing.TXT_PURGE_FILE))
         .groupBy(*DEVICE)
         .agg(F.max("saved_at").alias("purged_at"))
     )
-    since_purge = F.col("purged_at").isNull() | (F.col("last_loaded_at") > F.col("purged_at"))
-    loads = results.groupBy(*DEVICE, "last_loaded_at").count()
-    held = loads.join(purges, DEVICE, "left").where(since_purge)
-    return held.groupBy(*DEVICE).agg(F.sum("count").alias("collected"))
+    held = tally.join(purges, DEVICE, "left").where("purged_at is null or last_loaded_at > purged_at")
+    return held.select(*tally.columns)
+
+
+def collection_offsets(tally: DataFrame, files: DataFrame) -> DataFrame:
+    """How many results each text device has handed over since it was last purged."""
+    return since_purge(tally, files).groupBy(*DEVICE).agg(F.sum("results").alias("collected"))
 
 
 def result_requests(routed: DataFrame, offsets: DataFrame) -> DataFrame:

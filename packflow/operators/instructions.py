@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain.schemas import BATCH, CHANGE_ORDER, DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
-from packflow.operators.keyed import last_per_key, update_rows
+from packflow.operators.keyed import last_per_key, union_all, update_rows
 
 DEVICE_TIER, DOWNSTREAM_TIER = "device", "downstream"
 
@@ -35,22 +35,23 @@ def of_batches(instructions: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
-    """All staged rows after applying one change per key to one of the tiers.
+    """Rows of one tier after applying one change per key to them.
 
-    Rows of that tier get an ``effect`` of inserted, updated or kept. A change that brings no new
-    value keeps the row and its send state, so applying it again does nothing.
+    They get an ``effect`` of inserted, updated or kept. A change that brings no new value keeps the
+    row and its send state, so applying it again does nothing. A full join would always shuffle the
+    staged rows. These one-sided joins leave them where they are if the changes can be broadcast.
     """
     values = F.struct(*INSTRUCTION_VALUES)
-    stored = staged.where(in_tier(tier)).select(
-        *INSTRUCTION_KEY, values.alias("old"), "send_state", "file_id"
-    )
+    stored = staged.select(*INSTRUCTION_KEY, values.alias("old"), "send_state", "file_id")
     incoming = changes.select(*INSTRUCTION_KEY, values.alias("new"), "action_code")
+    present = stored.join(incoming, INSTRUCTION_KEY, "left_semi")
+    added = incoming.join(present, INSTRUCTION_KEY, "left_anti")
     old, new = F.col("old"), F.col("new")
     effect = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("kept")
     kept = F.col("effect") == "kept"
     unsent = "new" if tier == DEVICE_TIER else None
-    merged = (
-        stored.join(incoming, INSTRUCTION_KEY, "full")
+    return (
+        union_all([stored.join(incoming, INSTRUCTION_KEY, "left"), added])
         .where(~F.col("action_code").eqNullSafe(DELETE))
         .withColumns({"effect": effect, "values": F.coalesce(new, old)})
         .select(
@@ -62,7 +63,6 @@ def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
             "effect",
         )
     )
-    return merged.unionByName(staged.where(~in_tier(tier)), allowMissingColumns=True)
 
 
 def is_unsent() -> Column:
@@ -92,6 +92,11 @@ def mark_unsent(staged: DataFrame, cleared: DataFrame) -> DataFrame:
     return update_rows(staged, in_tier() & is_on_device(), blank, INSTRUCTION_KEY)
 
 
+def take_back(staged: DataFrame, lost: DataFrame) -> DataFrame:
+    """All staged rows, with those that await one of the ``lost`` files new again."""
+    return mark_unsent(staged, staged.where(is_awaiting_answer()).join(lost, "file_id", "left_semi"))
+
+
 def record_answers(staged: DataFrame, answers: DataFrame) -> DataFrame:
     """All staged rows, with the rows of answered files confirmed or rejected.
 

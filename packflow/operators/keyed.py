@@ -102,6 +102,20 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return paired.select("_key.*", "old", "new", kind.alias("change_kind"))
 
 
+def bag_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two tables without a key, as bags of rows in which null equals null.
+
+    Returns each distinct row with how many of its copies were ``kept``, ``added`` and ``removed``.
+    That is ``intersectAll`` and both ``exceptAll`` at once, in one shuffle of counts.
+    """
+    sides = [rows.withColumn("_new", F.lit(flag)) for rows, flag in ((old, False), (new, True))]
+    before, after = F.count_if(~F.col("_new")), F.count_if("_new")
+    kept = F.least(before, after)
+    changes = {"kept": kept, "added": after - kept, "removed": before - kept}
+    both = sides[0].unionByName(sides[1]).groupBy(*old.columns)
+    return both.agg(*(count.alias(name) for name, count in changes.items()))
+
+
 def conform_schema(rows: DataFrame, target: StructType) -> DataFrame:
     """Name and cast columns by position to a target table's; missing ones at the end are null."""
     given = len(rows.columns)

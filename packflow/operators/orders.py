@@ -54,16 +54,19 @@ def manual_orders(
 
     It is for the device's current batch, and is numbered after all of ``orders``.
     """
-    last_id = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
-    values = {
-        "order_id": last_id + F.col("place"),
-        "guid": F.lit(None).cast("string"),
-        "order_status": F.lit(routing.PENDING),
-        "memo": F.lit(None).cast("string"),
-        "created_at": clock.at(as_of),
-    }
-    numbered = scan_groups(requests, [], [*DEVICE, "order_type"], place=row_number())
-    return _in_current_batch(numbered.withColumns(values), status).select(*orders.columns)
+    numbered = _as_pending(requests, [*DEVICE, "order_type"], orders, as_of)
+    manual = numbered.withColumn("guid", F.lit(None).cast("string"))
+    return _in_current_batch(manual, status).select(*orders.columns)
+
+
+def follow_up_orders(requests: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:
+    """Add to each batch and ``order_type`` in ``requests`` the columns of a new pending order.
+
+    They are numbered after all of ``orders``, in the order of the requests' columns. Each gets a
+    new guid, which ties it to its batch; one that names no batch becomes a manual order.
+    """
+    guid = F.when(F.col("order_no").isNotNull(), F.uuid())
+    return _as_pending(requests, requests.columns, orders, as_of).withColumn("guid", guid)
 
 
 def in_own_batch(orders: DataFrame, status: DataFrame) -> DataFrame:
@@ -166,6 +169,19 @@ def apply_order_status(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
     return update_rows(orders, is_open, updates, ["order_id"])
 
 
+def _as_pending(
+    requests: DataFrame, order: list[str], orders: DataFrame, as_of: datetime
+) -> DataFrame:
+    last_id = orders.agg(F.coalesce(F.max("order_id"), F.lit(0))).scalar()
+    values = {
+        "order_id": last_id + F.col("place"),
+        "order_status": F.lit(routing.PENDING),
+        "memo": F.lit(None).cast("string"),
+        "created_at": clock.at(as_of),
+    }
+    return scan_groups(requests, [], order, place=row_number()).withColumns(values)
+
+
 def _in_current_batch(orders: DataFrame, status: DataFrame) -> DataFrame:
     located = orders.join(current_batches(status), DEVICE, "left")
     return located.withColumn("order_no", F.coalesce("current_batch", F.lit("")))

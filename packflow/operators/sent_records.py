@@ -4,14 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain import layouts
-from packflow.domain.routing import CSV_INSTRUCTION_FILE, TEXT_DATASETS, TXT_INSTRUCTION_FILES
-from packflow.domain.schemas import DELETE, DEVICE, FILE_ORDER
+from packflow.domain.routing import (
+    CSV_INSTRUCTION_FILE,
+    MASTER_TYPES,
+    TEXT_DATASETS,
+    TXT_INSTRUCTION_FILES,
+    routes,
+)
+from packflow.domain.schemas import DELETE, DEVICE
 from packflow.functions.paths import file_key
 from packflow.functions.records import price_from_slots
 from packflow.functions.text import field_at, long_date, lookup, number
+from packflow.operators.acks import answers_to
+from packflow.operators.exports import PART_RECORDS
 from packflow.operators.files import sent, tagged_records
+from packflow.operators.transfers import deliveries_of
+from packflow.session import scratch_table
 
-_CSV_MASTER_FILES = tuple(f"SFM00{digit}.csv" for digit in (1, 2, 5, 6, 7, 8, 9))
+MASTER_KEY = [*DEVICE, "record_type", "record_key"]
+MASTER_FILES = sorted({route.file_name for route in routes() if route.order_type in MASTER_TYPES})
+DATASET_OF_FILE = {file: name for name, entry in TEXT_DATASETS.items() for file in entry.data_files}
 
 
 def is_instruction_file() -> Column:
@@ -50,41 +62,95 @@ def instruction_records(files: DataFrame) -> DataFrame:
     )
 
 
-def csv_master_records(files: DataFrame, *file_names: str) -> DataFrame:
-    """The records of sent CSV master files, with their ``record_type`` and ``record_key``."""
-    masters = files.where(sent(*(file_names or _CSV_MASTER_FILES)))
-    record_type = F.col("record_type")
+def master_records(parts: DataFrame) -> DataFrame:
+    """Each record in the parts of sent master files, as if it were the only one of its key.
+
+    ``last`` is where it stands and what it says. A product record that is long enough to state a
+    price also has that as ``priced``.
+    """
+    kind, positions = F.col("record_type"), layouts.CSV_PRODUCT_FIELDS
+    tag = F.when(is_csv_record(), kind).otherwise(layouts.TXT_RECORD_TAG)
     key = (
-        F.when(record_type == "SFM001", field_at(4))
-        .when(record_type == "SFM008", F.concat(field_at(3), F.lit("/"), field_at(4)))
-        .otherwise(field_at(3))
+        F.when(kind == "SFM001", field_at(4))
+        .when(kind == "SFM008", F.concat(field_at(3), F.lit("/"), field_at(4)))
+        .when(is_csv_record(), field_at(3))
+        .otherwise(F.nullif(field_at(2), F.lit("")))
+    )
+    deletes = (is_csv_record() & (field_at(2) == str(DELETE))).alias("deletes")
+    place = ["moment", "file_id", "part_no", "line_no", deletes]
+    mode, price = field_at(positions["pricing_mode"]), price_from_slots(positions)
+    priced = F.struct(*place, mode.alias("mode"), price.alias("price"))
+    states_price = (kind == "SFM001") & (F.size("fields") >= max(positions.values()))
+    records = tagged_records(parts.withColumn("record_type", file_key()), tag)
+    return records.where(key.isNotNull()).select(
+        *DEVICE,
+        kind,
+        key.alias("record_key"),
+        F.struct(*place, "line_text").alias("last"),
+        F.when(states_price, priced).alias("priced"),
+        F.lit(1).cast("bigint").alias("times_sent"),
     )
-    records = tagged_records(masters.withColumn("record_type", file_key()), record_type)
-    return records.withColumn("record_key", key).where(F.col("record_key").isNotNull())
 
 
 def fold_master_records(records: DataFrame) -> DataFrame:
-    """The last record of each device, type and key, unless it is a delete."""
-    last = F.max(F.struct(*FILE_ORDER, "line_no", "line_text", field_at(2).alias("action")))
+    """One row per device, type and key, with the columns of the input.
+
+    A stored state can therefore be folded with new records, in any order of arrival. A delete stays
+    as a tombstone, so that an older record that arrives late cannot revive its key.
+    """
+    latest = (F.max(name).alias(name) for name in ("last", "priced"))
+    return records.groupBy(*MASTER_KEY).agg(*latest, F.sum("times_sent").alias("times_sent"))
+
+
+def is_csv_record() -> Column:
+    """Matches the master records that were sent to CSV devices."""
+    return F.col("record_type").startswith("SFM")
+
+
+def is_deleted() -> Column:
+    """Matches the keys whose last record is a delete."""
+    return F.col("last.deletes")
+
+
+def master_file_states(
+    files: DataFrame, clears: DataFrame, verdicts: DataFrame, events: DataFrame
+) -> DataFrame:
+    """The ``file_state`` of each sent master file in the register: cleared, ok, rejected or sent.
+
+    A CSV device's acknowledgement decides for the whole file. A text device never refuses: its file
+    is ok once it was delivered without getting stuck.
+    """
+    files = scratch_table(files.where(sent(*MASTER_FILES)))
+    is_csv = F.col("file_name").endswith(".csv")
+    delivered = deliveries_of(files.where(~is_csv), events).where("delivery_status != 'stuck'")
+    answers = answers_to(files.where(is_csv), verdicts, F.col("moment.saved_at")).union(
+        delivered.selectExpr("file_id", "false as failed").distinct()
+    )
+    state = (
+        F.when(F.col("moment") <= F.col("cleared"), "cleared")
+        .when(F.col("failed"), "rejected")
+        .when(~F.col("failed"), "ok")
+        .otherwise("sent")
+    )
     return (
-        records.groupBy(*DEVICE, "record_type", "record_key")
-        .agg(last.alias("last"), F.count("*").alias("times_sent"))
-        .where(~F.col("last.action").eqNullSafe(str(DELETE)))
-        .select(*DEVICE, "record_type", "record_key", "last.*", "times_sent")
+        files.withColumn("dataset", lookup("file_name", DATASET_OF_FILE))
+        .join(clears, [*DEVICE, "dataset"], "left")
+        .join(answers, "file_id", "left")
+        .select("file_id", state.alias("file_state"))
+        .distinct()
     )
 
 
-def last_clears(files: DataFrame) -> DataFrame:
-    """When each dataset of each text device was last cleared."""
-    datasets = {dataset.clear_file: name for name, dataset in TEXT_DATASETS.items()}
-    clears = files.where(sent(*datasets)).withColumn("dataset", lookup("file_name", datasets))
-    return clears.groupBy(*DEVICE, "dataset").agg(F.max("saved_at").alias("last_cleared_at"))
+def text_records(parts: DataFrame) -> DataFrame:
+    """Every record in the parts of the data files of text devices, with its ``dataset``."""
+    line_no = (F.col("part_no") * PART_RECORDS + F.col("line_no")).alias("line_no")
+    dataset = lookup("file_name", DATASET_OF_FILE).alias("dataset")
+    records = tagged_records(parts, layouts.TXT_RECORD_TAG)
+    return records.select(*DEVICE, dataset, "moment", "file_id", line_no, "line_text")
 
 
-def files_after_clears(files: DataFrame) -> DataFrame:
-    """The data files that were sent to text devices after the last clear of their ``dataset``."""
-    datasets = {file: name for name, entry in TEXT_DATASETS.items() for file in entry.data_files}
-    data = files.where(sent(*datasets)).withColumn("dataset", lookup("file_name", datasets))
-    cleared_at = F.col("last_cleared_at")
-    joined = data.join(last_clears(files), [*DEVICE, "dataset"], "left")
-    return joined.where(cleared_at.isNull() | (F.col("saved_at") > cleared_at))
+def after_clears(records: DataFrame, clears: DataFrame) -> DataFrame:
+    """The text records that were sent after their dataset's ``last_cleared_at``, if it has one."""
+    joined = records.join(clears, [*DEVICE, "dataset"], "left")
+    surviving = joined.where("cleared is null or moment > cleared")
+    return surviving.select(*records.columns, F.col("cleared.saved_at").alias("last_cleared_at"))

@@ -7,6 +7,7 @@ from packflow.domain.schemas import DEVICE
 from packflow.functions import clock
 from packflow.functions.text import lookup
 from packflow.operators.ordered import following, scan_groups
+from packflow.session import scratch_table
 
 CHANNEL = [*DEVICE, "file_key"]
 
@@ -49,11 +50,13 @@ def match_replies(events: DataFrame, timeout_seconds: int = REPLY_SECONDS) -> Da
     )
 
 
-def track_deliveries(events: DataFrame, channel: list[str] = CHANNEL) -> DataFrame:
+def track_deliveries(
+    events: DataFrame, channel: list[str] = CHANNEL, gone_seconds: int | None = MARKER_GONE_SECONDS
+) -> DataFrame:
     """Follow each file sent to a text device to consumed, stuck or never seen.
 
     Such a device does not answer. It shows a marker while it reads the file, and may be done so
-    quickly that the marker is never seen.
+    quickly that the marker is never seen. The marker has ``gone_seconds`` to go, or any time.
     """
     kind, moment = F.col("event_kind"), F.col("event_at")
     scanned = scan_groups(
@@ -65,7 +68,7 @@ def track_deliveries(events: DataFrame, channel: list[str] = CHANNEL) -> DataFra
         marker=following(F.when(kind == "marker_seen", F.struct("event_at", "gone_at"))),
     )
     seen_at = _within("marker.event_at", MARKER_SEEN_SECONDS)
-    gone_at = F.when(seen_at.isNotNull(), _within("marker.gone_at", MARKER_GONE_SECONDS))
+    gone_at = F.when(seen_at.isNotNull(), _within("marker.gone_at", gone_seconds))
     status = (
         F.when(seen_at.isNull(), "never_seen").when(gone_at.isNull(), "stuck").otherwise("consumed")
     )
@@ -80,11 +83,23 @@ def track_deliveries(events: DataFrame, channel: list[str] = CHANNEL) -> DataFra
     )
 
 
+def deliveries_of(
+    files: DataFrame, events: DataFrame, gone_seconds: int | None = MARKER_GONE_SECONDS
+) -> DataFrame:
+    """The deliveries of some files. Only their channels' events since they were sent are sorted."""
+    sends = events.where("event_kind = 'sent'").join(files, "file_id", "left_semi")
+    starts = scratch_table(sends.groupBy(*CHANNEL).agg(F.min("event_at").alias("since")))
+    relevant = events.join(starts, CHANNEL).where("event_at >= since")
+    return track_deliveries(relevant, gone_seconds=gone_seconds).join(files, "file_id", "left_semi")
+
+
 def _ranked(events: DataFrame, kinds: tuple[str, ...], channel: list[str]) -> DataFrame:
     wanted = events.where(F.col("event_kind").isin(*kinds))
     once = wanted.select("event_id", *channel, "event_kind", "event_at", "file_id").distinct()
     return once.withColumn("kind_rank", lookup("event_kind", dict(zip(kinds, range(len(kinds))))))
 
 
-def _within(moment: str, limit_seconds: int) -> Column:
+def _within(moment: str, limit_seconds: int | None) -> Column:
+    if limit_seconds is None:
+        return F.col(moment)
     return F.when(F.col(moment) <= F.col("event_at") + clock.seconds(limit_seconds), F.col(moment))

@@ -30,14 +30,18 @@ def ingest_landed_files(
     ``code_page`` is that of the text devices. Files that are misnamed or do not decode are listed
     in ``unreadable_files``.
     """
-    warehouse, landing = Warehouse.open(spark, data_dir), Landing(spark, landing_dir, code_page)
+    added = take_in_files(Warehouse.open(spark, data_dir), landing_dir, code_page)
+    return added.withColumn("sha256", F.sha2("file_text", 256)).drop("file_text")
+
+
+def take_in_files(warehouse: Warehouse, landing_dir: str, code_page: str) -> DataFrame:
+    """Commit the new files of a landing folder to ``exchange_files``, and return them."""
+    landing = Landing.news(warehouse, landing_dir, code_page=code_page)
     landed = landing.manifest.where(~is_temporary() & (F.col("file_name") != TXT_RESULT_FILE))
     for known in filter(warehouse.has, ("exchange_files", EXPIRED_FILES)):
         landed = landed.join(warehouse.table(known), "file_id", "left_anti")
     added = append("exchange_files", landing.read_files(landed), **by_direction_and_day())
-    stored = warehouse.commit(added, landing.report(warehouse))
-    checksum = F.sha2("file_text", 256)
-    return stored["exchange_files"].withColumn("sha256", checksum).drop("file_text")
+    return warehouse.commit(added, *landing.report(warehouse))["exchange_files"]
 
 
 def archive_exchange_files(spark: SparkSession, data_dir: str) -> DataFrame:

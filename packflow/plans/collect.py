@@ -17,20 +17,17 @@ from packflow.operators.files import received
 from packflow.operators.keyed import computed_once, conform_schema, union_all
 from packflow.operators.results import (
     LINEAGE,
-    consolidate,
     csv_pull_lines,
     per_pull,
-    production_day,
     quarantine_malformed,
-    result_copies,
     summarise_pulls,
     text_fields,
 )
 from packflow.plans.delivery import Shipment, pending_files
+from packflow.plans.history import merge_history, pull_tally
 from packflow.session import materialize, scratch_table
-from packflow.sinks.merge import merge_by_day
 from packflow.sources import production
-from packflow.sources.landing import Landing
+from packflow.sources.landing import TXT_PULLS, Landing
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, append, replace, truncate
 
@@ -73,8 +70,8 @@ def request_results(
 def requests_for(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
     """The request files of the collect orders among ``routed``."""
     resuming = routed.where(F.col("file_name") == routing.OFFSET_FILE)
-    results = production.results(warehouse, devices=resuming.select(*DEVICE).distinct())
-    return result_requests(routed, collection_offsets(results, file_register(warehouse)))
+    tally = pull_tally(warehouse, resuming.select(*DEVICE))
+    return result_requests(routed, collection_offsets(tally, file_register(warehouse)))
 
 
 def collect_txt_results(
@@ -87,10 +84,7 @@ def collect_txt_results(
     """
     warehouse = Warehouse.open(spark, data_dir)
     if landing_dir:
-        landing = Landing(spark, landing_dir, code_page)
-        files = production.unloaded(warehouse, TXT, landing.txt_pulls())
-        lines = landing.read_lines(files)
-        load_pulls(warehouse, lines, TXT, landing.report(warehouse), files=files)
+        load_landed_pulls(warehouse, landing_dir, code_page)
     else:
         load_pulls(warehouse, production.unloaded_lines(warehouse, TXT), TXT)
     return _history_fields(warehouse, TXT)
@@ -108,15 +102,23 @@ def collect_csv_results(
     warehouse = Warehouse.open(spark, data_dir)
     fmt = CsvFormat(CSV.positions, keep_empty_lines=legacy)
     if landing_dir:
-        landing = Landing(spark, landing_dir)
+        landing = Landing.news(warehouse, landing_dir, f"*{routing.CSV_RESULT_FILE}")
         files = landing.manifest.where(received(routing.CSV_RESULT_FILE))
         files = landing.read_files(production.unloaded(warehouse, CSV, files, "file_id"))
-        load_pulls(warehouse, csv_pull_lines(files), fmt, landing.report(warehouse))
+        load_pulls(warehouse, csv_pull_lines(files), fmt, *landing.report(warehouse))
     else:
         load_pulls(warehouse, production.unloaded_lines(warehouse, CSV), fmt)
     return _history_fields(warehouse, CSV).withColumnRenamed("pull_id", "file_id")
 
 
+def load_landed_pulls(warehouse: Warehouse, landing_dir: str, code_page: str) -> None:
+    """Load the new fixed-width pulls of a landing folder."""
+    landing = Landing.news(warehouse, landing_dir, TXT_PULLS, code_page)
+    files = production.unloaded(warehouse, TXT, landing.txt_pulls())
+    lines = landing.read_lines(files)
+    load_pulls(warehouse, lines, TXT, *landing.report(warehouse), files=files)
+
+
 def load_pulls(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -159,24 +161,6 @@ def admit_pulls(
     ]
 
 
-def merge_history(warehouse: Warehouse, fmt: ResultFormat, *new_lines: DataFrame) -> list[Write]:
-    """The writes that move the lines of new pulls, and any that are staged, into the history.
-
-    Only the folders of their production days and devices are rewritten.
-    """
-    history, staging = (production.table_name(fmt, role) for role in ("history", "staging"))
-    sources, emptied = list(new_lines), []
-    if warehouse.has(staging):
-        sources.append(production.staged_lines(warehouse, fmt))
-        emptied.append(truncate(staging))
-    lines = union_all(sources)
-    copies, dated = result_copies(lines, fmt), lines.withColumn("record_text", fmt.record())
-    merged = merge_by_day(
-        warehouse, history, copies, production_day(fmt), consolidate, by_device=True, dated=dated
-    )
-    return [merged, *emptied]
-
-
 def stage_result_loads(
     spark: SparkSession, data_dir: str, *, first_before: datetime | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packflow.domain import period, routing
 from packflow.domain.schemas import DEVICE, DEVICE_FILE
 from packflow.functions import clock
-from packflow.operators import exports
+from packflow.operators import exports, pickups
 from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.devices import in_scope, with_device
 from packflow.operators.files import sent
@@ -27,12 +27,13 @@ from packflow.plans.collect import requests_for
 from packflow.plans.delivery import Export, Shipment, finish_interrupted
 from packflow.plans.dispatch import check_scope, operator_order
 from packflow.plans.housekeeping import expire_backups, expire_logs
+from packflow.plans.in_flight import FILES_IN_FLIGHT, files_in_flight
 from packflow.plans.staging import stage_for_devices
 from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.log import append_log
 from packflow.sinks.merge import update_devices
 from packflow.sources.register import file_register
-from packflow.warehouse import Warehouse, Write
+from packflow.warehouse import Warehouse, Write, replace
 
 _ENDS_BATCH = f"order_type = {routing.END_BATCH} and outcome = 'no_file'"
 
@@ -44,6 +45,7 @@ def run_exchange_cycle(
     area: str | None = None,
     device_id: str | None = None,
     manual_type: int | None = None,
+    hold: bool = False,
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Stage instructions, publish the files of all open orders, and return each order's outcome.
@@ -56,6 +58,10 @@ def run_exchange_cycle(
     the order of their steps, because the second file would otherwise replace the first before the
     device had read it. A device whose instructions are cleared gets the ordered batches whole.
 
+    With ``hold``, an order whose files would replace unread ones from an earlier run is ``held``:
+    it stays pending and its rows unsent. That needs the transport's events to be imported. Without
+    it, :func:`packflow.plans.in_flight.requeue_lost_sends` repeats what was replaced.
+
     Files, order statuses, log entries and retention are committed together, so a stopped run can
     simply be repeated.
     """
@@ -67,12 +73,14 @@ def run_exchange_cycle(
     if manual_type is not None and not resumed:
         added.append(operator_order(warehouse, area, device_id, manual_type, as_of))
     orders = union_all([warehouse.table("work_orders"), *added])
-    open_orders = unfinished(orders).where(in_scope(area, device_id))
+    scope = in_scope(area, device_id)
+    open_orders = unfinished(orders).where(scope)
+    unread = scratch_table(files_in_flight(warehouse, as_of)) if hold else None
 
     staged, (outcomes, routed) = concurrently(
         spark,
-        lambda: stage_for_devices(warehouse, open_orders),
-        lambda: _dispatch(warehouse, open_orders),
+        lambda: stage_for_devices(warehouse, open_orders, scope),
+        lambda: _dispatch(warehouse, open_orders, unread),
     )
     (export, data_parts), command_parts = concurrently(
         spark, lambda: _data_files(warehouse, routed), lambda: _command_files(warehouse, routed)
@@ -91,6 +99,7 @@ def run_exchange_cycle(
         update_devices(warehouse, "work_orders", outcomes, record_outcomes),
         *export.staging_writes(shipment),
         *_retention(warehouse, outcomes, as_of),
+        *([_ledger(unread, shipment)] if hold else []),
         append_log(_log_entries(outcomes, staged, shipment.files, as_of)),
         label=label,
     )
@@ -99,17 +108,22 @@ def run_exchange_cycle(
     )
 
 
-def _dispatch(warehouse: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _dispatch(
+    warehouse: Warehouse, orders: DataFrame, unread: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """Each order's outcome, and the files of those that are issued."""
     status = warehouse.table("workspace_status")
     earlier = file_register(warehouse).where(sent()).groupBy("order_id")
     earlier = earlier.agg(F.count("*").alias("earlier_files"))
-    progress = F.when(F.col("earlier_files") > 0, "awaiting_answer").otherwise("issued")
+    progress = F.when(F.col("earlier_files") > 0, "awaiting_answer")
+    orders = with_device(orders, warehouse.table("devices"))
+    if unread is not None:
+        holds = pickups.order_holds(orders, unread).select("order_id", "held")
+        orders, progress = orders.join(holds, "order_id", "left"), progress.when(holds.held, "held")
     outcomes = scratch_table(
-        with_device(orders, warehouse.table("devices"))
-        .join(earlier, "order_id", "left")
+        orders.join(earlier, "order_id", "left")
         .fillna({"earlier_files": 0})
-        .withColumn("outcome", F.coalesce(reason_without_files(), progress))
+        .withColumn("outcome", F.coalesce(reason_without_files(), progress, F.lit("issued")))
     )
     issued = outcomes.where("outcome = 'issued'")
     is_purge = F.col("file_name").isin(routing.TXT_PURGE_FILE, routing.CSV_PURGE_FILE)
@@ -148,6 +162,12 @@ def _command_files(warehouse: Warehouse, routed: DataFrame) -> DataFrame:
     return materialize(as_parts(commands))
 
 
+def _ledger(unread: DataFrame, shipment: Shipment) -> Write:
+    published = shipment.files.where(F.col("publishable") & pickups.shows_pickup())
+    published = published.withColumnRenamed("lead_order_id", "order_id").select(*pickups.LEDGER)
+    return replace(FILES_IN_FLIGHT, unread.unionByName(published))
+
+
 def _retention(warehouse: Warehouse, outcomes: DataFrame, as_of: datetime) -> list[Write]:
     ended = outcomes.where(_ENDS_BATCH)
     if ended.isEmpty():

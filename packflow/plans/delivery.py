@@ -17,13 +17,13 @@ from packflow.functions import clock
 from packflow.functions.paths import outbox_path
 from packflow.operators import exports
 from packflow.operators.exports import LabelFormat, MasterFormat, RecordFormat
-from packflow.operators.instructions import in_tier, mark_sent
+from packflow.operators.instructions import DEVICE_TIER, in_tier, mark_sent
 from packflow.operators.keyed import union_all
 from packflow.operators.orders import ordered_files, pending
 from packflow.session import materialize, scratch_table
 from packflow.sinks.archive import archive_payloads
 from packflow.sinks.files import Spool, release_files, spool_files
-from packflow.sinks.merge import update_devices
+from packflow.sinks.tiers import update_batches
 from packflow.sources.register import SHIPMENTS
 from packflow.warehouse import Warehouse, Write, append
 
@@ -79,7 +79,7 @@ class Export:
         instructions, included = self._sent_instructions, F.col("left_out").isNull()
         published = instructions.where(included).select(*INSTRUCTION_KEY, "file_name")
         carried = published.join(shipment.published, DEVICE_FILE)
-        staged = update_devices(self._warehouse, "staged_instructions", carried, mark_sent, carried)
+        staged = update_batches(self._warehouse, DEVICE_TIER, carried, mark_sent, carried)
         reported_at = clock.at(shipment.as_of).alias("reported_at")
         left_out = instructions.where(~included).select(*INSTRUCTION_KEY, "left_out", reported_at)
         return [staged, append(LEFT_OUT, left_out)]

@@ -1,19 +1,31 @@
-"""What devices should hold, according to the files sent to them."""
+"""What devices should hold, according to all files ever sent to them, expired ones included."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
-from packflow.domain import layouts
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from packflow.domain import period
 from packflow.domain.schemas import DEVICE
-from packflow.operators.files import tagged_records
+from packflow.functions import clock
+from packflow.operators.keyed import union_all
+from packflow.operators.retention import retention_cutoff
 from packflow.operators.sent_records import (
-    csv_master_records,
-    files_after_clears,
-    fold_master_records,
+    MASTER_KEY,
+    after_clears,
+    is_csv_record,
+    is_deleted,
+    master_file_states,
 )
+from packflow.plans.housekeeping import expire_backups
+from packflow.sinks.archive import ARCHIVE
+from packflow.sources.digests import MASTER_RECORDS, REPLY_VERDICTS, TEXT_RECORDS, fold_in
+from packflow.sources.register import file_register, last_clears
 from packflow.warehouse import Warehouse, replace
 
 DEVICE_MASTERS = "device_masters"
 DEVICE_TXT_RECORDS = "device_txt_records"
+MASTER_FILE_STATES = "master_file_states"
 
 
 def device_master_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,17 +34,77 @@ def device_master_state(spark: SparkSession, data_dir: str) -> DataFrame:
     The last record sent for a key counts, and a delete removes the key.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    state = fold_master_records(csv_master_records(warehouse.table("exchange_files"))).select(
-        *DEVICE, "record_type", "record_key", "file_id", "line_text", "times_sent"
-    )
+    held = MASTER_RECORDS.current(warehouse).where(is_csv_record() & ~is_deleted())
+    state = held.select(*MASTER_KEY, "last.file_id", "last.line_text", "times_sent")
     return warehouse.commit(replace(DEVICE_MASTERS, state))[DEVICE_MASTERS]
 
 
 def txt_records_after_clears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the records sent to text devices since their dataset was last cleared."""
     warehouse = Warehouse.open(spark, data_dir)
-    files = files_after_clears(warehouse.table("exchange_files"))
-    records = tagged_records(files, layouts.TXT_RECORD_TAG).select(
+    clears = last_clears(file_register(warehouse))
+    records = after_clears(TEXT_RECORDS.current(warehouse), clears).select(
         "file_id", "line_no", *DEVICE, "dataset", "line_text", "last_cleared_at"
     )
-    return warehouse.commit(replace(DEVICE_TXT_RECORDS, records))[DEVICE_TXT_RECORDS]
+    writes = [replace(DEVICE_TXT_RECORDS, records)]
+    if warehouse.has(TEXT_RECORDS.table):
+        surviving = after_clears(TEXT_RECORDS.stored(warehouse), clears).drop("last_cleared_at")
+        writes.append(replace(TEXT_RECORDS.table, surviving))
+    return warehouse.commit(*writes)[DEVICE_TXT_RECORDS]
+
+
+def retain_send_state(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime | None = None,
+    days: int = period.RETENTION_DAYS,
+    backlog_before: datetime | None = None,
+) -> DataFrame:
+    """Store what became of every master record ever sent, then expire all devices' old backups.
+
+    Returns each key's last record, how often the key was sent, whether that record's backup is
+    still kept, and its ``record_state``: deleted, cleared, ok, rejected, or sent and unanswered.
+    Only files that are new to the state are read. Answers and clears that come after a file has
+    expired still change the state of its records.
+
+    A first run works off its backlog in two steps, the first of them as of ``backlog_before``.
+    """
+    warehouse, as_of = Warehouse.open(spark, data_dir), as_of or period.reporting_time()
+    cutoff = retention_cutoff(as_of, days)
+    if not warehouse.has(MASTER_FILE_STATES):
+        earlier = min(backlog_before or period.fortnight_ago(), as_of)
+        _retain(warehouse, retention_cutoff(earlier, days), earlier)
+    _retain(warehouse, cutoff)
+
+    tables = filter(warehouse.has, [ARCHIVE])
+    kept = union_all(warehouse.table(name).select("file_id") for name in ("exchange_files", *tables))
+    state = F.when(is_deleted(), "deleted").otherwise(F.col("file_state")).alias("record_state")
+    return (
+        MASTER_RECORDS.stored(warehouse)
+        .withColumn("file_id", F.col("last.file_id"))
+        .join(warehouse.table(MASTER_FILE_STATES), "file_id")
+        .join(kept.distinct().withColumn("backup_kept", F.lit(True)), "file_id", "left")
+        .select(*MASTER_KEY, "file_id", "last.line_text", "times_sent", state, "backup_kept")
+        .fillna({"backup_kept": False})
+    )
+
+
+def _retain(warehouse: Warehouse, cutoff: datetime, before: datetime | None = None) -> None:
+    """Take in the files and events from ``before``, or all; only then does anything expire."""
+
+    def known(moment: str) -> Column:
+        return F.col(moment) < clock.at(before) if before else F.lit(True)
+
+    digests, saved = (MASTER_RECORDS, REPLY_VERDICTS), known("saved_at")
+    warehouse.commit(*fold_in(warehouse, lambda files: files.where(saved), digests, merge=True))
+    register = file_register(warehouse).where(saved)
+    in_force = warehouse.table(MASTER_RECORDS.table).select("last.file_id").distinct()
+    states = master_file_states(
+        register.join(in_force, "file_id", "left_semi"),
+        last_clears(register),
+        REPLY_VERDICTS.stored(warehouse),
+        warehouse.table("transfer_events").where(known("event_at")),
+    )
+    expiry = expire_backups(warehouse, cutoff, F.lit(True))
+    warehouse.commit(replace(MASTER_FILE_STATES, states), *expiry)

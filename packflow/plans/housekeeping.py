@@ -13,6 +13,7 @@ from packflow.operators.retention import retention_cutoff, with_expiry
 from packflow.sinks.archive import ARCHIVE, by_direction_and_day
 from packflow.sinks.log import EXCHANGE_LOG
 from packflow.sinks.merge import update_days, update_devices
+from packflow.sources.digests import fold_in
 from packflow.sources.register import EXPIRED_FILES, REGISTER
 from packflow.warehouse import DayFilter, Warehouse, Write, append, day_of, replace_days, truncate
 
@@ -74,19 +75,21 @@ def expire_backups(
     """Drop the old files of some devices from ``exchange_files`` and from the archive.
 
     Only the folders that hold such files are rewritten. That a file was exchanged is not forgotten,
-    as its order might otherwise be sent again.
+    as its order might otherwise be sent again; nor is what it did to the state of its device.
     """
 
+    def expiring(files: DataFrame) -> DataFrame:
+        return with_expiry(files, "saved_at", cutoff, devices).where("expired").drop("expired")
+
     def unexpired(files: DataFrame) -> DataFrame:
         return with_expiry(files, "saved_at", cutoff, devices).where("not expired").drop("expired")
 
-    writes, folders = [], by_direction_and_day()
+    writes, folders = fold_in(warehouse, expiring), by_direction_and_day()
     for table in filter(warehouse.has, ("exchange_files", ARCHIVE)):
-        old = warehouse.table(table, _up_to(cutoff))
-        expired = with_expiry(old, "saved_at", cutoff, devices).where("expired")
+        expired = expiring(warehouse.table(table, _up_to(cutoff)))
         writes.append(update_days(warehouse, table, expired, unexpired, by_device=True, **folders))
         if table != ARCHIVE:
-            writes.append(append(EXPIRED_FILES, expired.select(*REGISTER)))
+            writes.append(append(EXPIRED_FILES, expired.select(*REGISTER, "order_no")))
     return writes
 
 

@@ -1,6 +1,8 @@
 """Bringing the host's tables into a warehouse that is already in use, and handing tables back."""
 
 from packflow.sinks.jdbc import bulk_append
+from packflow.sinks.tiers import STAGED
+from packflow.sources.changes import FEED_MARKS
 from packflow.sources.tables import read_table
 from packflow.warehouse import Warehouse, append, replace
 
@@ -26,7 +28,9 @@ def import_table(warehouse: Warehouse, source: str, table: str, **jdbc_options:
         new = rows.join(warehouse.table(table), _GROWING[table], "left_anti")
         warehouse.commit(append(table, new))
     else:
-        warehouse.commit(replace(table, rows))
+        # Other staged rows know nothing of the changes that were applied to the old ones.
+        marks = dict.fromkeys(FEED_MARKS) if table == STAGED else {}
+        warehouse.commit(replace(table, rows), **marks)
 
 
 def export_table(warehouse: Warehouse, table: str, url: str, target: str | None = None) -> None:

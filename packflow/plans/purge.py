@@ -1,25 +1,27 @@
 """Clearing a device's results, but only once they are safe in the history."""
 
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import routing
 from packflow.domain.schemas import DEVICE
-from packflow.functions.result_formats import CSV, TXT
+from packflow.functions.result_formats import CSV, TXT, ResultFormat
 from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.devices import with_device
 from packflow.operators.exports import number_records, pack_parts, result_purge_records
 from packflow.operators.orders import apply_order_status, as_done, pending, route_orders
-from packflow.operators.results import with_pull_counts
-from packflow.plans.collect import merge_history
+from packflow.operators.results import quarantine_malformed, with_pull_counts
 from packflow.plans.delivery import Shipment
-from packflow.session import materialize, scratch_table
+from packflow.plans.history import merge_history, reset_tally
+from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.merge import update_devices
 from packflow.sources import production
-from packflow.sources.register import SHIPMENTS
-from packflow.warehouse import Warehouse, append
+from packflow.sources.register import file_register
+from packflow.warehouse import Warehouse, Write, append
 
 
 def collect_then_purge(
@@ -30,46 +32,83 @@ def collect_then_purge(
     Returns the decision for each order. One whose pull is missing or broken is held, unless
     ``legacy`` asks to purge regardless. Devices of the smd family are purged without a pull. A
     text device's order is then done, while a CSV device's awaits its acknowledgement. A CSV device
-    is purged product by product, so one without any stored product gets no file.
+    is purged product by product, so one without any stored product gets no file, and is done.
     """
     warehouse = Warehouse.open(spark, data_dir)
     orders = pending(warehouse.table("work_orders"), routing.COLLECT_AND_PURGE)
     orders = with_device(orders, warehouse.table("devices")).where("usable")
+    answers = store_answers(warehouse, orders)
+    purges = Purges(warehouse, with_pull_counts(orders, answers), regardless=legacy)
+    done = purges.decided.where("finished")
+    closing = update_devices(warehouse, "work_orders", done, apply_order_status, as_done(done))
+    purges.publish(file_register(warehouse).where("release is not null"), as_of, closing)
+    counts = ["good_pulls", "broken_pulls", "stored_lines"]
+    return purges.decided.select(
+        "order_id", *DEVICE, "device_family", *counts, "decision", "purge_file"
+    )
+
+
+def store_answers(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Commit the pulls that answer some orders to the history, and return them by order.
+
+    Broken ones go to quarantine. Whatever a stopped load has left in staging is stored too.
+    """
     pulls = scratch_table(production.all_pulls(warehouse))
     answers = scratch_table(production.pulls_by_order(warehouse, orders, pulls))
-    safe = (F.col("device_family") == "smd") | (F.col("good_pulls") > 0) | F.lit(legacy)
-    decision = (
-        F.when(safe, "purge")
-        .when(F.col("broken_pulls") > 0, "hold_broken")
-        .otherwise("hold_missing")
-    )
-    is_csv = F.col("device_family") == "csv"
-    purge_file = F.when(is_csv, routing.CSV_PURGE_FILE).otherwise(routing.TXT_PURGE_FILE)
-    decided = scratch_table(
-        with_pull_counts(orders, answers).withColumns(
-            {"decision": decision, "purge_file": F.when(safe, purge_file)}
+    owned = pulls.join(answers, ["source", "pull_id"], "left_semi")
+
+    def writes(fmt: ResultFormat) -> list[Write]:
+        ledger, quarantine = (production.table_name(fmt, role) for role in ("pulls", "quarantine"))
+        own = owned.where(F.col("source") == fmt.name).drop("source", "file_name")
+        new = scratch_table(production.not_yet_in(warehouse, ledger, own))
+        lines = production.raw_lines(warehouse, fmt).join(new, "pull_id", "left_semi")
+        accepted, rejected = quarantine_malformed(lines, fmt, broken=new.where("broken"))
+        merged = merge_history(warehouse, fmt, accepted)
+        return [*merged, append(ledger, new), append(quarantine, rejected)]
+
+    by_format = concurrently(warehouse.spark, partial(writes, TXT), partial(writes, CSV))
+    warehouse.commit(*chain(*by_format))
+    return answers
+
+
+class Purges:
+    """What to do for purge orders, given their counts of pulls that are in the history by now.
+
+    ``decided`` has each order's ``decision`` and ``purge_file``. An order is ``finished`` by the
+    purge unless a CSV device will acknowledge it, which one with ``nothing_to_purge`` will not.
+    """
+
+    def __init__(self, warehouse: Warehouse, counted: DataFrame, regardless: bool = False):
+        is_csv = F.col("device_family") == "csv"
+        safe = (F.col("device_family") == "smd") | (F.col("good_pulls") > 0) | F.lit(regardless)
+        counted = scratch_table(counted)
+        self._warehouse = warehouse
+        self._products = _stored_products(warehouse, counted.where(safe & is_csv))
+        stocked = self._products.select(*DEVICE, F.lit(True).alias("stocked")).distinct()
+        nothing = safe & is_csv & F.col("stocked").isNull()
+        held = F.when(F.col("broken_pulls") > 0, "hold_broken").otherwise("hold_missing")
+        purge_file = F.when(is_csv, routing.CSV_PURGE_FILE).otherwise(routing.TXT_PURGE_FILE)
+        self.decided = counted.join(stocked, DEVICE, "left").withColumns(
+            {
+                "decision": F.when(safe, "purge").otherwise(held),
+                "purge_file": F.when(safe & ~nothing, purge_file),
+                "nothing_to_purge": nothing,
+                "finished": (safe & ~is_csv) | nothing,
+            }
         )
-    )
-    _store(warehouse, pulls.join(answers.where("not broken"), ["source", "pull_id"], "left_semi"))
-    products = _stored_products(warehouse, decided.where(is_csv))
-    has_products = products.select(*DEVICE, F.lit(True).alias("has_products")).distinct()
-    purge_file = F.when(~is_csv | F.col("has_products"), F.col("purge_file"))
-    decided = decided.join(has_products, DEVICE, "left").withColumn("purge_file", purge_file)
-    _purge(warehouse, decided, products, as_of)
-    counts = ["good_pulls", "broken_pulls", "stored_lines"]
-    return decided.select("order_id", *DEVICE, "device_family", *counts, "decision", "purge_file")
 
+    def publish(self, served: DataFrame, as_of: datetime | None, *writes: Write) -> None:
+        """Send the purge files along with ``writes``, except to the orders and names ``served``.
 
-def _store(warehouse: Warehouse, good_pulls: DataFrame) -> None:
-    """Write the pulls to the history, including those that a stopped load has left in staging."""
-    writes = []
-    for fmt in (TXT, CSV):
-        ledger = production.table_name(fmt, "pulls")
-        own = good_pulls.where(F.col("source") == fmt.name).drop("source", "file_name")
-        new = production.not_yet_in(warehouse, ledger, own)
-        lines = production.raw_lines(warehouse, fmt).join(new, "pull_id", "left_semi")
-        writes += [*merge_history(warehouse, fmt, lines), append(ledger, new)]
-    warehouse.commit(*writes)
+        Purging a second time would wipe what the device has produced since its pull.
+        """
+        routed = route_orders(self.decided).where("file_name = purge_file")
+        routed = scratch_table(routed.join(served, ["order_id", "file_name"], "left_anti"))
+        products = self._products.join(routed, DEVICE, "left_semi")
+        records = number_records(materialize(result_purge_records(products)))
+        parts = as_parts(clear_markers(routed)).unionByName(pack_parts(records))
+        shipment = Shipment(self._warehouse, parts, routed, as_of)
+        shipment.send(reset_tally(self._warehouse, shipment.published), *writes)
 
 
 def _stored_products(warehouse: Warehouse, devices: DataFrame) -> DataFrame:
@@ -80,19 +119,3 @@ def _stored_products(warehouse: Warehouse, devices: DataFrame) -> DataFrame:
         .where(F.col("product_code") != "")
         .distinct()
     )
-
-
-def _purge(
-    warehouse: Warehouse, decided: DataFrame, products: DataFrame, as_of: datetime | None
-) -> None:
-    routed = route_orders(decided).where("file_name = purge_file")
-    if warehouse.has(SHIPMENTS):
-        # Purging a second time would wipe what the device has produced since its pull.
-        published = warehouse.table(SHIPMENTS).where("publishable")
-        routed = routed.join(published, ["order_id", "file_name"], "left_anti")
-    routed = scratch_table(routed)
-    records = materialize(result_purge_records(products.join(routed, DEVICE, "left_semi")))
-    parts = as_parts(clear_markers(routed)).unionByName(pack_parts(number_records(records)))
-    done = routed.where("device_family != 'csv'")
-    closing = update_devices(warehouse, "work_orders", done, apply_order_status, as_done(done))
-    Shipment(warehouse, parts, routed, as_of).send(closing)

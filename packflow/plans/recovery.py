@@ -21,12 +21,15 @@ from packflow.operators.files import sent
 from packflow.operators.instructions import DEVICE_TIER, current_instructions, in_tier
 from packflow.operators.keyed import last_per_key, union_all
 from packflow.operators.orders import apply_order_status, reason_without_files
-from packflow.operators.sent_records import instruction_records, last_clears
+from packflow.operators.sent_records import instruction_records
 from packflow.operators.transfers import track_deliveries
-from packflow.plans.collect import admit_pulls, merge_history
+from packflow.plans.collect import admit_pulls
+from packflow.plans.history import merge_history
 from packflow.session import materialize, scratch_table
 from packflow.sinks.merge import update_devices
 from packflow.sources import production
+from packflow.sources.changes import FEED_MARKS
+from packflow.sources.register import file_register, last_clears
 from packflow.warehouse import Warehouse
 
 
@@ -49,10 +52,12 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rebuilt_status").alias("order_status"),
         F.concat(F.lit("recovered: "), "evidence").alias("memo"),
     )
-    held, changes = _on_devices(files, fates), warehouse.table("instruction_changes")
+    held = _on_devices(files, file_register(warehouse), fates)
+    changes = warehouse.table("instruction_changes")
     warehouse.commit(
         update_devices(warehouse, "work_orders", rebuilt, apply_order_status, outcomes),
         update_devices(warehouse, "staged_instructions", fates, _restore, held, changes),
+        **dict.fromkeys(FEED_MARKS),
     )
     return rebuilt
 
@@ -135,20 +140,20 @@ def _order_statuses(orders: DataFrame, fates: DataFrame) -> DataFrame:
     )
 
 
-def _on_devices(files: DataFrame, fates: DataFrame) -> DataFrame:
+def _on_devices(files: DataFrame, register: DataFrame, fates: DataFrame) -> DataFrame:
     """The last send of each instruction, unless a clear marker or a delete record followed it."""
     records = instruction_records(files).dropna(subset=ON_DEVICE)
     is_delete, order = F.col("action_code").eqNullSafe(DELETE), ["sent_at", "file_id", "line_no"]
     sends = records.where(~is_delete & F.col("order_no").isNotNull())
     deletes = records.where(is_delete).groupBy(*ON_DEVICE)
     deletes = deletes.agg(F.max(F.struct(*order)).alias("deleted"))
-    clears = last_clears(files).where("dataset = 'instructions'")
+    clears = last_clears(register).where("dataset = 'instructions'")
     return (
         last_per_key(sends, INSTRUCTION_KEY, order)
         .join(deletes, ON_DEVICE, "left")
         .join(clears, DEVICE, "left")
         .where(F.col("deleted").isNull() | (F.struct(*order) > F.col("deleted")))
-        .where("last_cleared_at is null or sent_at > last_cleared_at")
+        .where("cleared is null or sent_at > cleared.saved_at")
         .join(fates.selectExpr("file_id", "file_name", "fate as send_state"), "file_id")
     )
 

@@ -1,33 +1,40 @@
 """Keeping the record of what each device has accepted in step with its answers and its clears."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packflow.domain import layouts, routing
+from packflow.domain import layouts, period, routing
 from packflow.domain.schemas import DELETE, DEVICE, INSTRUCTION_KEY, ON_DEVICE
+from packflow.functions.measures import sorted_set
 from packflow.functions.paths import file_key
 from packflow.functions.text import field_at, lookup, number
-from packflow.operators.acks import ack_verdicts, answers_to
-from packflow.operators.files import received, sent, tagged_records
-from packflow.operators.instructions import in_tier, is_on_device, mark_unsent
+from packflow.operators.acks import answers_to
+from packflow.operators.devices import with_device
+from packflow.operators.files import sent, tagged_records
+from packflow.operators.instructions import DEVICE_TIER, in_tier, is_on_device, mark_unsent
 from packflow.operators.keyed import last_per_key, union_all
 from packflow.operators.ordered import following, scan_groups
-from packflow.operators.transfers import track_deliveries
+from packflow.operators.orders import follow_up_orders, unfinished
+from packflow.operators.sent_records import is_deleted, master_file_states
 from packflow.session import scratch_table
-from packflow.sinks.merge import update_devices
-from packflow.sources.register import file_register, sending_order, sent_parts
-from packflow.warehouse import Warehouse, replace
+from packflow.sinks.tiers import update_batches
+from packflow.sources.digests import MASTER_RECORDS, REPLY_VERDICTS
+from packflow.sources.register import (
+    file_batches,
+    file_register,
+    last_clears,
+    sending_order,
+    sent_parts,
+)
+from packflow.warehouse import Warehouse, append, replace
 
 MASTER_SEND_STATES = "master_send_states"
 
-# The master files whose delivery is tracked: their dataset, and the field that holds the code.
-_DATASETS = {
-    "HST0021.TXT": "products",
-    "HST0022.TXT": "stores",
-    "SFM001.csv": "products",
-    "SFM002.csv": "stores",
-}
-_CODE_FIELDS = {"HST0021.TXT": 2, "HST0022.TXT": 2, "SFM001.csv": 4, "SFM002.csv": 3}
+# The types of master records that are tracked by code, and the orders that send their datasets.
+_DATASETS = {"HST0021": "products", "HST0022": "stores", "SFM001": "products", "SFM002": "stores"}
+_SEND_TYPES = {"products": routing.SEND_PRODUCTS, "stores": routing.SEND_STORES}
 
 
 def reset_cleared_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +46,7 @@ def reset_cleared_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, data_dir)
     register = scratch_table(file_register(warehouse))
-    carriers = register.select("file_id", sending_order().alias("moment")).distinct()
+    carriers = register.select("file_id", "moment").distinct()
     staged = warehouse.table("staged_instructions").where(in_tier() & is_on_device())
     held = scratch_table(staged.select(*INSTRUCTION_KEY, "file_id").join(carriers, "file_id"))
     markers = register.where(sent(routing.TEXT_DATASETS["instructions"].clear_file))
@@ -49,9 +56,7 @@ def reset_cleared_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     resets = union_all(cleared).dropna().groupBy(*INSTRUCTION_KEY)
     resets = scratch_table(resets.agg(F.min("cleared_at").alias("cleared_at")))
-    warehouse.commit(
-        update_devices(warehouse, "staged_instructions", resets, mark_unsent, resets)
-    )
+    warehouse.commit(update_batches(warehouse, DEVICE_TIER, resets, mark_unsent, resets))
     states = warehouse.table("staged_instructions").where(in_tier())
     changed = F.col("cleared_at").isNotNull().alias("changed")
     return states.join(resets, INSTRUCTION_KEY, "left").select(
@@ -64,65 +69,78 @@ def confirm_sent_masters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last record sent for a code counts, unless it is a delete or its dataset was cleared since.
     A CSV device's acknowledgement decides for the whole file. A text device never refuses: its file
-    is ok once it was delivered without getting stuck.
+    is ok once it was delivered without getting stuck. Files count even after they have expired.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    register = scratch_table(file_register(warehouse))
-    is_csv = F.col("file_name").endswith(".csv")
-    tag = F.when(is_csv, file_key()).otherwise(layouts.TXT_RECORD_TAG)
-    records = tagged_records(sent_parts(warehouse, *_DATASETS), tag).select(
-        *DEVICE,
-        lookup("file_name", _DATASETS).alias("dataset"),
-        F.get("fields", lookup("file_name", _CODE_FIELDS) - 1).alias("record_code"),
-        sending_order().alias("moment"),
-        "file_id",
-        "part_no",
-        "line_no",
-        is_csv.alias("is_csv"),
-        field_at(2).eqNullSafe(str(DELETE)).alias("deletes"),
-    )
-    key = [*DEVICE, "dataset", "record_code"]
-    order = ["moment", "file_id", "part_no", "line_no"]
-    markers = {routing.TEXT_DATASETS[name].clear_file: name for name in _DATASETS.values()}
-    clears = (
-        register.where(sent(*markers))
-        .groupBy(*DEVICE, lookup("file_name", markers).alias("dataset"))
-        .agg(F.max(sending_order(last_in_ties=True)).alias("cleared"))
-    )
-    states = (
-        last_per_key(records.where("record_code != ''"), key, order)
-        .join(clears, [*DEVICE, "dataset"], "left")
-        .where("if(is_csv, not deletes, cleared is null or moment > cleared)")
-        .join(_answered_masters(warehouse, register), ["file_id", "is_csv"], "left")
-        .select(*key, "file_id", F.coalesce("send_state", F.lit("sent")).alias("send_state"))
-    )
+    states = _master_send_states(warehouse, scratch_table(file_register(warehouse)))
     return warehouse.commit(replace(MASTER_SEND_STATES, states))[MASTER_SEND_STATES]
 
 
-def _answered_masters(warehouse: Warehouse, register: DataFrame) -> DataFrame:
-    csv_files = [name for name in _DATASETS if name.endswith(".csv")]
-    acknowledged = _answers(warehouse, register, *csv_files).selectExpr(
-        "file_id", "true as is_csv", "if(failed, 'rejected', 'ok') as send_state"
+def order_rejected_masters(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Add a send order wherever a device has rejected products or stores, so they go out again.
+
+    Returns each device, order type and batch whose files hold rejected records, with their codes.
+    The ``decision`` is ``ordered``, unless it is a ``bad_device`` or an open order that has sent
+    nothing yet has ``already_ordered`` them. The added orders are such, so a second run adds none.
+    """
+    warehouse = Warehouse.open(spark, data_dir)
+    orders, register = warehouse.table("work_orders"), scratch_table(file_register(warehouse))
+    # Within a struct, a missing batch equals another.
+    send = F.struct(*DEVICE, "order_type", "order_no").alias("send")
+    waiting = unfinished(orders).join(register.where(sent()), "order_id", "left_anti")
+    rejected = (
+        _master_send_states(warehouse, register)
+        .where("send_state = 'rejected'")
+        .join(file_batches(warehouse), "file_id")
+        .withColumn("order_type", lookup("dataset", _SEND_TYPES))
+        .groupBy(send)
+        .agg(sorted_set("record_code").alias("record_codes"))
+        .join(waiting.groupBy(send).agg(F.min("order_id").alias("open_order_id")), "send", "left")
     )
-    delivered = (
-        track_deliveries(warehouse.table("transfer_events"))
-        .where("delivery_status != 'stuck'")
-        .selectExpr("file_id", "false as is_csv", "'ok' as send_state")
+    decision = (
+        F.when(~F.col("usable"), "bad_device")
+        .when(F.col("open_order_id").isNotNull(), "already_ordered")
+        .otherwise("ordered")
+    )
+    decided = with_device(rejected.select("*", "send.*"), warehouse.table("devices"))
+    decided = scratch_table(decided.withColumn("decision", decision))
+    requests = decided.where("decision = 'ordered'").select("send.*")
+    added = follow_up_orders(requests, orders, as_of or period.now()).select(*orders.columns)
+    added = warehouse.commit(append("work_orders", added))["work_orders"]
+    new_ids = added.select(send, F.col("order_id").alias("new_order_id"))
+    return decided.join(new_ids, "send", "left").select(
+        "send.*", "record_codes", "open_order_id", "decision", "new_order_id"
     )
-    return scratch_table(acknowledged.unionByName(delivered.distinct()))
 
 
-def _answers(warehouse: Warehouse, register: DataFrame, *file_names: str) -> DataFrame:
-    replies = received(*(routing.AWAITED_FILES[name] for name in file_names))
-    verdicts = ack_verdicts(warehouse.table("exchange_files").where(replies))
-    return answers_to(register.where(sent(*file_names)), verdicts, sending_order().saved_at)
+def _master_send_states(warehouse: Warehouse, register: DataFrame) -> DataFrame:
+    key = [*DEVICE, "dataset", "record_code"]
+    records = (
+        MASTER_RECORDS.current(warehouse)
+        .where(F.col("record_type").isin(*_DATASETS) & (F.col("record_key") != ""))
+        .select(*DEVICE, lookup("record_type", _DATASETS), "record_key", "last")
+        .toDF(*key, "last")
+    )
+    held = last_per_key(records, key, ["last"]).where(~is_deleted()).select(*key, "last.file_id")
+    held = scratch_table(held)
+    states = master_file_states(
+        register.join(held, "file_id", "left_semi"),
+        last_clears(register),
+        REPLY_VERDICTS.current(warehouse),
+        warehouse.table("transfer_events"),
+    )
+    answered = held.join(states.where("file_state != 'cleared'"), "file_id")
+    return answered.selectExpr(*key, "file_id", "file_state as send_state")
 
 
 def _accepted_deletes(warehouse: Warehouse, register: DataFrame) -> DataFrame:
     """One row per accepted file of a clear order and instruction that it deletes."""
     name, fields = routing.CSV_INSTRUCTION_FILE, layouts.CSV_INSTRUCTION_FIELDS
     orders = warehouse.table("work_orders").where(F.col("order_type") == routing.CLEAR_INSTRUCTIONS)
-    accepted = _answers(warehouse, register, name).where("not failed")
+    verdicts, sent_at = REPLY_VERDICTS.current(warehouse), F.col("moment.saved_at")
+    accepted = answers_to(register.where(sent(name)), verdicts, sent_at).where("not failed")
     files = accepted.join(register.join(orders, "order_id", "left_semi"), "file_id", "left_semi")
     parts = sent_parts(warehouse, name).join(scratch_table(files), "file_id", "left_semi")
     deletes = field_at(fields["action"]).eqNullSafe(str(DELETE))

@@ -2,13 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import period, routing
 from packflow.domain.routing import DONE, FAILED
 from packflow.domain.schemas import DEVICE, INSTRUCTION_KEY
 from packflow.functions import clock
+from packflow.functions.measures import total
 from packflow.functions.text import lookup
 from packflow.operators import acks
 from packflow.operators.devices import with_device
@@ -27,17 +28,18 @@ from packflow.operators.results import with_pull_counts
 from packflow.operators.transfers import (
     MARKER_GONE_SECONDS,
     REPLY_SECONDS,
+    deliveries_of,
     match_replies,
-    track_deliveries,
 )
 from packflow.plans.delivery import Export
 from packflow.plans.staging import stage_for_devices
 from packflow.session import scratch_table
 from packflow.sinks.log import append_log
 from packflow.sinks.merge import commit_update, update_devices
+from packflow.sinks.tiers import STAGED, update_carried
 from packflow.sources.landing import exchanged_files
 from packflow.sources.production import all_pulls, pulls_by_order
-from packflow.sources.register import file_register, for_each_served_order
+from packflow.sources.register import file_register, for_each_served_order, reply_order_ids
 from packflow.warehouse import Warehouse, Write
 
 
@@ -54,33 +56,15 @@ def settle_csv_orders(
     Replies come from ``landing_dir`` or else from ``exchange_files``. One fatal row fails an
     order, with the device's errors as its memo; it is done once every file that it sent has been
     answered without one. ``legacy`` judges as older installations do: only by an order's last
-    file, in which a later summary hides a fatal row.
+    file, in which a later summary hides a fatal row. Only the replies that can serve a pending
+    order are opened.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    orders = warehouse.table("work_orders")
-    verdicts = _verdicts(warehouse, exchanged_files(warehouse, landing_dir, acks.is_ack()))
-    if legacy:
-        verdicts = acks.with_legacy_verdict(verdicts, orders)
-        verdicts = verdicts.withColumn("failed", F.col("legacy_failed"))
-    name = F.col("file_name")
-    awaited = (
-        file_register(warehouse)
-        .where(sent() & name.endswith(".csv") & (name != routing.CSV_REQUEST_FILE))
-        .groupBy("order_id")
-        .agg(F.count_distinct("file_name").alias("awaited"))
-    )
-    failed = F.col("last_file_failed" if legacy else "failed")
-    outcomes = scratch_table(
-        acks.order_verdicts(verdicts, "error_text")
-        .join(awaited, "order_id", "left")
-        .where(failed | (F.col("reply_files") >= F.coalesce("awaited", F.lit(0))))
-        .select(
-            "order_id",
-            F.when(failed, FAILED).otherwise(DONE).alias("order_status"),
-            F.when(failed, F.col("first_failure.error_text")).otherwise("").alias("memo"),
-        )
-    )
-    stored = commit_update(warehouse, *_closing_writes(warehouse, outcomes, as_of), changed=False)
+    orders = pending(warehouse.table("work_orders"))
+    wanted = scratch_table(reply_order_ids(warehouse, orders))
+    replies = exchanged_files(warehouse, landing_dir, acks.is_ack(), of_orders=wanted)
+    outcomes = acknowledged_outcomes(warehouse, orders, replies, legacy)
+    stored = commit_update(warehouse, *closing_writes(warehouse, outcomes, as_of), changed=False)
     return stored.select("order_id", "order_status", "memo", "changed")
 
 
@@ -93,37 +77,13 @@ def settle_txt_orders(
     files are confirmed.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    staged = warehouse.table("staged_instructions")
-    owners = file_register(warehouse).join(
-        pending(warehouse.table("work_orders")), "order_id", "left_semi"
-    )
-    status = F.col("delivery_status")
-    files = scratch_table(
-        track_deliveries(warehouse.table("transfer_events"))
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if(status == "never_seen").alias("unseen"),
-            F.count_if(status == "stuck").alias("stuck"),
-        )
-        .join(owners.select("file_id", "order_id"), "file_id")
-    )
-    delivered = F.col("stuck") < F.col("deliveries")
-    waiting = staged.where(is_awaiting_answer()).groupBy("file_id").count()
-    complaint = F.format_string(
-        f"%d of %d files not consumed within {MARKER_GONE_SECONDS} s", "stuck", "deliveries"
-    )
-    outcomes = (
-        files.join(waiting, "file_id", "left")
-        .withColumn("confirmed_rows", F.when(delivered, F.col("count")))
-        .fillna({"confirmed_rows": 0})
-        .groupBy("order_id")
-        .agg(*(F.sum(n).alias(n) for n in ("deliveries", "unseen", "stuck", "confirmed_rows")))
-        .withColumn("order_status", F.when(F.col("stuck") > 0, FAILED).otherwise(DONE))
-        .withColumn("memo", F.when(F.col("stuck") > 0, complaint).otherwise(""))
-    )
-    answers = files.where(delivered).select("file_id", F.lit(False).alias("failed")).distinct()
-    warehouse.commit(_answered(warehouse, answers), *_closing_writes(warehouse, outcomes, as_of))
+    files = counted_deliveries(warehouse, pending(warehouse.table("work_orders")))
+    answers = delivered_files(files)
+    waiting = warehouse.table(STAGED).where(is_awaiting_answer())
+    confirmed = waiting.join(answers, "file_id", "left_semi").groupBy("file_id")
+    files = files.join(confirmed.agg(F.count("*").alias("confirmed_rows")), "file_id", "left")
+    outcomes = delivery_outcomes(files, "confirmed_rows")
+    warehouse.commit(_answered(warehouse, answers), *closing_writes(warehouse, outcomes, as_of))
     return outcomes.select(
         "order_id", "deliveries", "unseen", "stuck", "order_status", "confirmed_rows", "memo"
     )
@@ -140,19 +100,11 @@ def settle_collect_orders(
     orders = pending(warehouse.table("work_orders"), routing.COLLECT)
     orders = with_device(orders, warehouse.table("devices"))
     counted = with_pull_counts(orders, pulls_by_order(warehouse, orders, all_pulls(warehouse)))
-    good = F.col("good_pulls") > 0
+    counts = ["good_pulls", "broken_pulls", "stored_lines as collected_lines"]
     outcomes = scratch_table(
-        counted.where(good | (F.col("broken_pulls") > 0)).select(
-            "order_id",
-            *DEVICE,
-            "good_pulls",
-            "broken_pulls",
-            F.col("stored_lines").alias("collected_lines"),
-            F.when(good, DONE).otherwise(FAILED).alias("order_status"),
-            F.when(good, "").otherwise("every result file was malformed").alias("memo"),
-        )
+        pull_outcomes(counted).selectExpr("order_id", *DEVICE, *counts, "order_status", "memo")
     )
-    warehouse.commit(*_closing_writes(warehouse, outcomes, as_of))
+    warehouse.commit(*closing_writes(warehouse, outcomes, as_of))
     return outcomes
 
 
@@ -201,7 +153,7 @@ def settle_unsendable_orders(
             F.col("malformed_file").alias("file_name"),
         )
     )
-    warehouse.commit(*_closing_writes(warehouse, settled.where(outcome != "waiting"), as_of))
+    warehouse.commit(*closing_writes(warehouse, settled.where(outcome != "waiting"), as_of))
     return settled.drop("file_name")
 
 
@@ -239,7 +191,7 @@ def fail_unanswered_orders(
         complaint.alias("memo"),
     )
     lost = unanswered.select("file_id", F.lit(True).alias("failed")).distinct()
-    warehouse.commit(_answered(warehouse, lost), *_closing_writes(warehouse, outcomes, as_of))
+    warehouse.commit(_answered(warehouse, lost), *closing_writes(warehouse, outcomes, as_of))
     return outcomes
 
 
@@ -254,25 +206,84 @@ def confirm_sent_instructions(
     """
     warehouse = Warehouse.open(spark, data_dir)
     replies = exchanged_files(warehouse, landing_dir, received("RFD001_ANS.csv"))
-    files = file_register(warehouse).where(sent(routing.CSV_INSTRUCTION_FILE))
-    answers = acks.answers_to(files, acks.ack_verdicts(replies), F.col("release.saved_at"))
+    answers = instruction_verdicts(warehouse, replies, F.lit(True))
     stored = commit_update(warehouse, _answered(warehouse, answers), changed=False)
     return stored.where(in_tier()).select(*INSTRUCTION_KEY, "file_id", "send_state", "changed")
 
 
-def _answered(warehouse: Warehouse, answers: DataFrame) -> Write:
-    """Confirm or reject the staged rows of the answered files."""
-    answers = scratch_table(answers)
-    waiting = warehouse.table("staged_instructions").where(is_awaiting_answer())
-    devices = waiting.join(answers, "file_id", "left_semi")
-    return update_devices(warehouse, "staged_instructions", devices, record_answers, answers)
+def acknowledged_outcomes(
+    warehouse: Warehouse, orders: DataFrame, replies: DataFrame, legacy: bool = False
+) -> DataFrame:
+    """The status and memo of those of the orders that the acknowledgements decide."""
+    own = for_each_served_order(warehouse, replies).join(orders, "order_id", "left_semi")
+    verdicts = acks.ack_verdicts(own)
+    if legacy:
+        verdicts = acks.with_legacy_verdict(verdicts, orders)
+        verdicts = verdicts.withColumn("failed", F.col("legacy_failed"))
+    name = F.col("file_name")
+    awaited = (
+        file_register(warehouse)
+        .where(sent() & name.endswith(".csv") & (name != routing.CSV_REQUEST_FILE))
+        .join(orders, "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.count_distinct("file_name").alias("awaited"))
+    )
+    failed = F.col("last_file_failed" if legacy else "failed")
+    return (
+        acks.order_verdicts(verdicts, "error_text")
+        .join(awaited, "order_id", "left")
+        .where(failed | (F.col("reply_files") >= F.coalesce("awaited", F.lit(0))))
+        .select("order_id", *_outcome(failed, F.col("first_failure.error_text")))
+    )
 
 
-def _verdicts(warehouse: Warehouse, replies: DataFrame) -> DataFrame:
-    return acks.ack_verdicts(for_each_served_order(warehouse, replies))
+def instruction_verdicts(warehouse: Warehouse, replies: DataFrame, scope: Column) -> DataFrame:
+    """Whether each answered instruction file of the CSV devices in ``scope`` has ``failed``."""
+    files = file_register(warehouse).where(sent(routing.CSV_INSTRUCTION_FILE) & scope)
+    answering = received(routing.AWAITED_FILES[routing.CSV_INSTRUCTION_FILE])
+    verdicts = acks.ack_verdicts(replies.where(answering))
+    return acks.answers_to(files, verdicts, F.col("release.saved_at"))
 
 
-def _closing_writes(
+def counted_deliveries(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """For each of the orders and its files: how many deliveries there were, unseen and stuck."""
+    owners = file_register(warehouse).join(orders, "order_id", "left_semi")
+    owners, status = scratch_table(owners.select("file_id", "order_id")), F.col("delivery_status")
+    return scratch_table(
+        deliveries_of(owners, warehouse.table("transfer_events"))
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_if(status == "never_seen").alias("unseen"),
+            F.count_if(status == "stuck").alias("stuck"),
+        )
+        .join(owners, "file_id")
+    )
+
+
+def delivered_files(deliveries: DataFrame) -> DataFrame:
+    """The verdicts on the counted files that got through at least once."""
+    return deliveries.where("stuck < deliveries").selectExpr("file_id", "false failed").distinct()
+
+
+def delivery_outcomes(deliveries: DataFrame, *more_counts: str) -> DataFrame:
+    """Each order's counts, status and memo. One stuck delivery fails it."""
+    counts = (total(name).alias(name) for name in ("deliveries", "unseen", "stuck", *more_counts))
+    complaint = F.format_string(
+        f"%d of %d files not consumed within {MARKER_GONE_SECONDS} s", "stuck", "deliveries"
+    )
+    counted = deliveries.groupBy("order_id").agg(*counts)
+    return counted.select("*", *_outcome(F.col("stuck") > 0, complaint))
+
+
+def pull_outcomes(counted: DataFrame) -> DataFrame:
+    """The orders that have a pull, with the status and memo that their pulls give them."""
+    failed = F.col("good_pulls") == 0
+    answered = counted.where("good_pulls + broken_pulls > 0").drop("order_status", "memo")
+    return answered.select("*", *_outcome(failed, F.lit("every result file was malformed")))
+
+
+def closing_writes(
     warehouse: Warehouse, outcomes: DataFrame, as_of: datetime | None
 ) -> list[Write]:
     """Apply the outcomes of pending orders, and log failures, with their ``file_name`` if given."""
@@ -290,3 +301,15 @@ def _closing_writes(
     )
     orders = update_devices(warehouse, "work_orders", closing, apply_order_status, closing)
     return [orders, append_log(failures)]
+
+
+def _outcome(failed: Column, complaint: Column) -> list[Column]:
+    return [
+        F.when(failed, FAILED).otherwise(DONE).alias("order_status"),
+        F.when(failed, complaint).otherwise("").alias("memo"),
+    ]
+
+
+def _answered(warehouse: Warehouse, answers: DataFrame) -> Write:
+    """Confirm or reject the staged rows of the answered files."""
+    return update_carried(warehouse, scratch_table(answers), record_answers)

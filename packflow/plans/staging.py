@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.domain import period, routing
@@ -20,7 +20,6 @@ from packflow.operators.instructions import (
     DEVICE_TIER,
     DOWNSTREAM_TIER,
     in_tier,
-    latest_changes,
     merge_tier,
     of_batches,
 )
@@ -30,47 +29,67 @@ from packflow.operators.orders import unfinished
 from packflow.operators.retention import retention_cutoff
 from packflow.plans.dispatch import check_scope
 from packflow.plans.housekeeping import expire_backups, expire_logs
-from packflow.session import materialize, scratch_table
-from packflow.sinks.merge import commit_update, update_devices
-from packflow.warehouse import Warehouse, replace
+from packflow.session import scratch_table
+from packflow.sinks.merge import commit_update
+from packflow.sinks.tiers import STAGED, update_batches
+from packflow.sources.changes import FORWARDING_MARKS, STAGING_MARKS, ChangeFeed
+from packflow.warehouse import Warehouse, Write, replace
 
-STAGED = "staged_instructions"
 REFUSED_BATCHES = "refused_batches"
 INSTRUCTION_HISTORY = "instruction_history"
 
 
 def stage_instructions(
-    spark: SparkSession, data_dir: str, *, by_version: Mapping[int, Transform] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    by_version: Mapping[int, Transform] | None = None,
+    replay: bool = False,
 ) -> DataFrame:
     """Merge the host's changes for ordered batches into the device tier, and return that tier.
 
     New and altered rows become unsent. Devices of the smd family are staged by another system.
     Batches of unusable devices are reported in ``refused_batches``. ``by_version`` may adapt the
     changes to a device version before they are merged.
+
+    Only new changes and newly ordered batches are read, unless ``replay`` asks for all changes of
+    the ordered batches, as is needed after ``by_version`` was altered.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    stored = stage_for_devices(warehouse, unfinished(warehouse.table("work_orders")), by_version)
+    orders = unfinished(warehouse.table("work_orders"))
+    stored = stage_for_devices(warehouse, orders, by_version=by_version, replay=replay)
     return stored.where(in_tier()).drop("tier")
 
 
 def stage_for_devices(
-    warehouse: Warehouse, orders: DataFrame, by_version: Mapping[int, Transform] | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    scope: Column | None = None,
+    by_version: Mapping[int, Transform] | None = None,
+    replay: bool = False,
 ) -> DataFrame:
-    """Commit the staging of the orders' batches, and return the whole staging table."""
+    """Commit the staging of the orders' batches, and return the whole staging table.
+
+    If the orders are only those of some ``scope``, refusals outside it stay listed.
+    """
     batches = scratch_table(with_device(_batches(orders), warehouse.table("devices")))
     family = F.col("device_family")
     accepted = batches.where(F.col("usable") & (family != "smd")).select(*BATCH, "device_version")
-    latest = of_batches(latest_changes(warehouse.table("instruction_changes")), accepted)
+    feed = ChangeFeed(warehouse, STAGING_MARKS, accepted, replay)
+    latest = feed.latest
     if by_version:
-        latest = apply_versioned(latest.join(accepted, BATCH), by_version)
+        latest = scratch_table(apply_versioned(latest.join(accepted, BATCH), by_version))
     reason = (
         F.when(family.isNull(), "unknown_device")
         .when(family.isin(*routing.FAMILIES), "bad_version")
         .otherwise("unknown_family")
     )
     refused = batches.where("not usable").select(*BATCH, reason.alias("reason"))
-    merged = update_devices(warehouse, STAGED, accepted, merge_tier, DEVICE_TIER, latest)
-    return commit_update(warehouse, merged, replace(REFUSED_BATCHES, refused), effect="kept")
+    if scope is not None and warehouse.has(REFUSED_BATCHES):
+        refused = refused.union(warehouse.table(REFUSED_BATCHES).where(~scope))
+    merged = _merge(warehouse, DEVICE_TIER, feed.batches, latest)
+    listed = replace(REFUSED_BATCHES, refused)
+    return commit_update(warehouse, merged, listed, feed.write, marks=feed.marks, effect="kept")
 
 
 def forward_downstream(
@@ -90,15 +109,14 @@ def forward_downstream(
     check_scope(area, device_id)
     warehouse, scope = Warehouse.open(spark, data_dir), in_scope(area, device_id)
     batches = scratch_table(_batches(unfinished(warehouse.table("work_orders")).where(scope)))
-    changes = warehouse.table("instruction_changes").where(scope)
-    latest = materialize(of_batches(latest_changes(changes), batches))
-    warehouse.commit(update_devices(warehouse, STAGED, batches, merge_tier, DEVICE_TIER, latest))
+    feed = ChangeFeed(warehouse, FORWARDING_MARKS, batches)
+    warehouse.commit(_merge(warehouse, DEVICE_TIER, feed.batches, feed.latest))
 
     carried = of_batches(warehouse.table(STAGED).where(in_tier()), batches)
-    deletes = latest.where(F.col("action_code") == DELETE)
-    onward = union_all([carried.withColumn("action_code", F.lit(CHANGE)), deletes])
-    merged = update_devices(warehouse, STAGED, batches, merge_tier, DOWNSTREAM_TIER, onward)
-    stored = commit_update(warehouse, merged, effect="kept")
+    deletes = feed.latest.where(F.col("action_code") == DELETE)
+    onward = scratch_table(union_all([carried.withColumn("action_code", F.lit(CHANGE)), deletes]))
+    merged = _merge(warehouse, DOWNSTREAM_TIER, batches, onward)
+    stored = commit_update(warehouse, merged, feed.write, marks=feed.marks, effect="kept")
 
     if clean_up:
         cutoff = retention_cutoff(as_of or period.now(), period.RETENTION_DAYS)
@@ -140,5 +158,9 @@ def instruction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.commit(replace(INSTRUCTION_HISTORY, versions))[INSTRUCTION_HISTORY]
 
 
+def _merge(warehouse: Warehouse, tier: str, batches: DataFrame, changes: DataFrame) -> Write:
+    return update_batches(warehouse, tier, batches, merge_tier, tier, changes)
+
+
 def _batches(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_no").isNotNull()).select(*BATCH).distinct()

@@ -16,14 +16,13 @@ from packflow.domain.schemas import (
     INSTRUCTION_KEY,
     INSTRUCTION_VALUES,
 )
-from packflow.functions.records import price_from_slots
-from packflow.functions.text import field_at, lookup, number, split_fields
+from packflow.functions.text import field_at, lookup, number
 from packflow.operators.files import received, tagged_records
 from packflow.operators.instructions import current_instructions, in_tier, of_batches
 from packflow.operators.keyed import last_per_key, snapshot_diff
 from packflow.operators.ordered import previous, scan_groups
-from packflow.operators.sent_records import csv_master_records, fold_master_records
 from packflow.session import scratch_table
+from packflow.sources.digests import MASTER_RECORDS
 from packflow.sources.production import txt_results
 from packflow.warehouse import Warehouse
 
@@ -129,18 +128,14 @@ def diff_host_against_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_device_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose last price or pricing mode sent to a CSV device is out of date."""
-    warehouse, positions = Warehouse.open(spark, data_dir), layouts.CSV_PRODUCT_FIELDS
-    records = csv_master_records(warehouse.table("exchange_files"), "SFM001.csv")
-    held = (
-        fold_master_records(records.where(F.size("fields") >= max(positions.values())))
-        .withColumn("fields", split_fields("line_text"))
-        .select(
-            *DEVICE,
-            F.col("record_key").alias("product_code"),
-            F.col("saved_at").alias("sent_at"),
-            field_at(positions["pricing_mode"]).alias("device_mode"),
-            price_from_slots(positions).alias("device_price"),
-        )
+    warehouse = Warehouse.open(spark, data_dir)
+    products = MASTER_RECORDS.current(warehouse).where("record_type = 'SFM001'")
+    held = products.where("not priced.deletes").selectExpr(
+        *DEVICE,
+        "record_key as product_code",
+        "priced.moment.saved_at as sent_at",
+        "priced.mode as device_mode",
+        "priced.price as device_price",
     )
     host = warehouse.table("products").select(
         "product_code",

@@ -9,11 +9,11 @@ from packflow.domain.schemas import BATCH, DEVICE, DEVICE_FILE, FILE_ORDER
 from packflow.functions.paths import file_key, is_temporary
 from packflow.functions.text import field_at, first_field, split_lines
 from packflow.operators.acks import ack_verdicts
-from packflow.operators.files import sent, tagged_records
-from packflow.operators.keyed import last_per_key, snapshot_diff
+from packflow.operators.files import file_lines, sent, tagged_records
+from packflow.operators.keyed import bag_diff, last_per_key, snapshot_diff
 from packflow.operators.ordered import previous, scan_groups
 from packflow.operators.sent_records import instruction_records, is_instruction_file
-from packflow.session import materialize
+from packflow.session import materialize, scratch_table
 from packflow.sources.landing import Landing, exchanged_files
 from packflow.warehouse import Warehouse
 
@@ -97,6 +97,31 @@ def diff_consecutive_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diff_sent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each data file sent to a device differs from the one that it replaced, line by line.
+
+    Files are compared as bags of their non-empty lines, so this needs no layout or key and works
+    for every dataset. Each distinct line of either file comes with its number of copies that were
+    kept, added and removed. The order of the lines plays no part.
+    """
+    files = Warehouse.open(spark, data_dir).table("exchange_files")
+    files = files.where(sent() & F.col("file_name").rlike(_DATA_FILE))
+    pairs = scan_groups(
+        files.select(*DEVICE_FILE, *FILE_ORDER),
+        DEVICE_FILE,
+        FILE_ORDER,
+        previous_file_id=previous(F.col("file_id")),
+    )
+    pairs = scratch_table(pairs.drop("saved_at").dropna())
+
+    def lines_of(side: str) -> DataFrame:
+        compared = files.select(F.col("file_id").alias(side), "file_text").join(pairs, side)
+        lines = file_lines(compared).where("line_text != ''")
+        return lines.select("file_id", "line_text", *DEVICE_FILE, "previous_file_id")
+
+    return bag_diff(lines_of("previous_file_id"), lines_of("file_id"))
+
+
 def transfer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records sent to each device by file type and, for CSV devices, how many were accepted."""
     files = Warehouse.open(spark, data_dir).table("exchange_files")

@@ -1,6 +1,7 @@
 """Spark session set-up, and scratch space that every executor can reach."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -34,6 +35,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that blocks have changed: its own value, and then theirs.
+_CLAIMS: dict[tuple[str, str], dict[object, str | int | None]] = {}
+_CLAIMS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,16 +50,40 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a setting of the whole session for the length of a block.
+
+    Blocks in several threads may overlap: the newest open one decides, and the last to end restores
+    the session's own value. Use :func:`side_session` for a setting that changes results.
+    """
+    key, claim = (spark._jsparkSession.sessionUUID(), name), object()
+    with _CLAIMS_LOCK:
+        claims = _CLAIMS.setdefault(key, {None: spark.conf.get(name, None)})
+        spark.conf.set(name, value)
+        claims[claim] = value
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _CLAIMS_LOCK:
+            del claims[claim]
+            if (newest := next(reversed(claims.values()))) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, newest)
+            if len(claims) == 1:
+                del _CLAIMS[key]
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some settings changed, which no other work can see."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is read from."""
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -92,7 +121,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
     A checkpoint inherits the size estimate of its plan, which joins inflate without limit, whereas
@@ -100,8 +129,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     other side of a join its shuffle, and will shuffle it if it is not.
 
     The table is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    It is read in the session of the rows, unless a ``reader`` is given.
     """
-    return _write_table(rows, _OPEN_SCOPE.get())
+    return _write_table(rows, _OPEN_SCOPE.get(), reader)
 
 
 class ScratchScope:
@@ -137,7 +167,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
             filesystem.delete(path, True)
 
 
-def _write_table(rows: DataFrame, owner: ScratchScope | None) -> DataFrame:
+def _write_table(
+    rows: DataFrame, owner: ScratchScope | None, reader: SparkSession | None = None
+) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder, compression="zstd")
@@ -147,4 +179,4 @@ def _write_table(rows: DataFrame, owner: ScratchScope | None) -> DataFrame:
         owner.tables.append((filesystem, path))
     else:
         filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (reader or spark).read.schema(rows.schema).parquet(folder)

@@ -12,17 +12,25 @@ from pyspark.sql import functions as F
 
 from packflow.domain.schemas import DEVICE
 from packflow.operators.keyed import union_all
-from packflow.session import scratch_table
+from packflow.session import scratch_table, stored_bytes
 from packflow.warehouse import DayFilter, Warehouse, Write, day_of, folder_values, replace
 
 BUCKETS_SETTING = "spark.packflow.deviceBuckets"
-_DEFAULT_BUCKETS = 16
 
+# The numbers of buckets, by the bytes from which a table has that many.
+_BUCKETS_FROM_BYTES = {0: 1, 1 << 26: 16, 1 << 34: 256, 1 << 40: 4096}
 
-def device_bucket(spark: SparkSession) -> dict[str, Column]:
-    """The folder of a row's device. Its name holds the number of buckets, which may thus change."""
-    buckets = int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
-    return {f"bucket{buckets}": F.pmod(F.xxhash64(*DEVICE), F.lit(buckets))}
+
+def device_bucket(warehouse: Warehouse, table: str) -> dict[str, Column]:
+    """The folder of a row's device. Its name holds the number of buckets, which may thus change.
+
+    Unless that number is set, it grows with the table, and a small table is not split at all.
+    """
+    buckets = int(warehouse.spark.conf.get(BUCKETS_SETTING, "0"))
+    if not buckets:
+        size = stored_bytes(warehouse.table(table)) if warehouse.folders(table) else 0
+        buckets = max(count for least, count in _BUCKETS_FROM_BYTES.items() if size >= least)
+    return {f"bucket{buckets}": F.pmod(F.xxhash64(*DEVICE), F.lit(buckets))} if buckets > 1 else {}
 
 
 def days_in(rows: DataFrame, moment: Column | str) -> DayFilter:
@@ -35,8 +43,8 @@ def update_devices(
     warehouse: Warehouse, table: str, devices: DataFrame, update: Callable[..., DataFrame], *more
 ) -> Write:
     """The write that applies ``update(rows, *more)`` to the buckets that hold some devices."""
-    partitions = device_bucket(warehouse.spark)
-    touched = _folders_of(devices, partitions)
+    partitions = device_bucket(warehouse, table)
+    touched = folders_of(devices, partitions)
     return Write(table, update(warehouse.table(table, where=touched), *more), touched, partitions)
 
 
@@ -52,8 +60,8 @@ def update_days(
 
     With ``by_device`` a day that is changed again is split further, into buckets of devices.
     """
-    bucket = device_bucket(warehouse.spark) if by_device else {}
-    touched = _folders_of(changes, partitions | bucket)
+    bucket = device_bucket(warehouse, table) if by_device else {}
+    touched = folders_of(changes, partitions | bucket)
     if all("day" in folder_values(folder) for folder in filter(touched, warehouse.folders(table))):
         partitions |= bucket
     return Write(table, update(warehouse.table(table, where=touched)), touched, partitions)
@@ -67,7 +75,7 @@ def merge_by_device(
     ``combine`` reduces stored and incoming rows, stacked, to the rows to keep.
     """
     if not warehouse.has(table):
-        return replace(table, combine(incoming), **device_bucket(warehouse.spark))
+        return replace(table, combine(incoming), **device_bucket(warehouse, table))
     return update_devices(
         warehouse, table, incoming, lambda stored: combine(union_all([stored, incoming]))
     )
@@ -80,36 +88,57 @@ def merge_by_day(
     moment: Column | str,
     combine: Callable[[DataFrame], DataFrame],
     by_device: bool = False,
-    dated: DataFrame | None = None,
 ) -> Write:
     """The write that folds ``incoming`` into a table that is split by the day of ``moment``.
 
     ``combine`` reduces stored and incoming rows, stacked, to the rows to keep. Rows that it merges
-    must lie on the same day. ``dated`` may give rows of the same days and devices that are cheaper
-    to compute.
+    must lie on the same day.
     """
     if not warehouse.has(table):
         return replace(table, combine(incoming), day=day_of(moment))
-    if dated is None:
-        dated = incoming = scratch_table(incoming)
+    incoming = scratch_table(incoming)
 
     def merge(stored: DataFrame) -> DataFrame:
         return combine(union_all([stored, incoming]))
 
-    return update_days(warehouse, table, dated, merge, by_device, day=day_of(moment))
+    return update_days(warehouse, table, incoming, merge, by_device, day=day_of(moment))
 
 
-def commit_update(warehouse: Warehouse, update: Write, *others: Write, **defaults) -> DataFrame:
+def commit_update(
+    warehouse: Warehouse, update: Write, *others: Write, marks: Mapping | None = None, **defaults
+) -> DataFrame:
     """Commit the writes, and return the whole table of the first with the columns that it wrote.
 
-    Rows in the folders that it left alone get ``defaults`` for the columns that it added.
+    Rows that it left alone get ``defaults`` for the columns that it added.
     """
     untouched = warehouse.table(update.table, where=lambda folder: not update.supersedes(folder))
     untouched = untouched.withColumns({name: F.lit(value) for name, value in defaults.items()})
-    return warehouse.commit(update, *others)[update.table].unionByName(untouched)
+    written = warehouse.commit(update, *others, **(marks or {}))[update.table]
+    return written.fillna(defaults).unionByName(untouched)
+
+
+def folders_holding(
+    warehouse: Warehouse, table: str, keys: DataFrame, among: Callable[[str], bool]
+) -> Callable[[str], bool]:
+    """Selects, by a scan of the key columns, those of some folders that hold a row of ``keys``."""
+
+    def is_split(folder: str) -> bool:
+        return bool(folder_values(folder))
+
+    @cache
+    def holding() -> set[str]:
+        rows = warehouse.table(table, where=lambda folder: is_split(folder) and among(folder))
+        folder = F.regexp_extract("_metadata.file_path", f".*/(tables/{table}/.*)/", 1)
+        found = rows.select(*keys.columns, folder.alias("folder")).join(keys, keys.columns, "semi")
+        return {row.folder for row in found.select("folder").distinct().collect()}
+
+    def may_hold(folder: str) -> bool:
+        return not is_split(folder) or folder.removeprefix(f"{warehouse.root}/") in holding()
+
+    return lambda folder: among(folder) and may_hold(folder)
 
 
-def _folders_of(rows: DataFrame, partitions: Mapping[str, Column]) -> Callable[[str], bool]:
+def folders_of(rows: DataFrame, partitions: Mapping[str, Column]) -> Callable[[str], bool]:
     """Selects the folders that may hold such rows. Days and buckets bound what is collected."""
     named = [value.cast("string").alias(name) for name, value in partitions.items()]
     touched = cache(lambda: rows.select(*named).distinct().collect())

@@ -8,27 +8,44 @@ needs.
 import codecs
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packflow import storage
+from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.operators.keyed import union_all
-from packflow.session import scratch_table, setting
+from packflow.session import scratch_table, side_session
 
 logger = logging.getLogger(__name__)
 
 _FILES_PER_SCAN = 50_000
-_OPEN_COST_BYTES = 2**16
+_FOLDERS_PER_SCAN = 16
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
+_SCAN_SETTINGS = {
+    "spark.sql.files.openCostInBytes": 2**16,
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
+}
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The relative ``path`` and ``byte_count`` of every file under ``root``.
+class WholeFolders(NamedTuple):
+    """Folders in which about all files whose names fit a glob ``pattern`` are to be read.
+
+    Spark is then given these folders, and no list of files has to be fetched for it.
+    """
+
+    names: Sequence[str]
+    pattern: str = "*"
+
+
+def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The relative ``path`` and ``byte_count`` of every file under ``root``, or some ``folders``.
 
     The first two levels, which are the areas and their devices, each spread the walk further over
     the cluster.
@@ -40,29 +57,34 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         walk = partial(_expand_folders, root=storage.absolute(root), recursive=recursive)
         return entries.mapInArrow(walk, "path string, byte_count bigint")
 
-    entries = spark.range(0, 1, numPartitions=1).selectExpr("'' path", "bigint(null) byte_count")
+    entries = spark.createDataFrame(pa.table([folders, [None] * len(folders)], schema=_ENTRY))
     for _ in range(2):
         entries = expanded(entries).repartition(spark.sparkContext.defaultParallelism)
     return expanded(entries, recursive=True).dropna(subset="byte_count")
 
 
-def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
+def read_files(
+    files: DataFrame, root: str, code_page: str = "utf-8", whole: WholeFolders | None = None
+) -> DataFrame:
     """Add each listed file's whole ``file_text``, which is null if it does not decode.
 
     CSV files are always UTF-8; ``code_page`` is that of the others.
     """
 
-    def scan(paths: list[str]) -> DataFrame:
-        found = files.sparkSession.read.load(paths, format="binaryFile")
+    def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        # Fixed-width pulls may be of any size, and are only ever read by the line.
+        is_pull = F.col("_metadata.file_name").rlike(rf"[0-9~]{re.escape(TXT_RESULT_FILE)}\z")
+        found = reader.load(paths, format="binaryFile").where(~is_pull)
         path = _relative_path(F.col("_metadata.file_path"), root)
         return found.select(path, _decoded("content", code_page).alias("file_text"))
 
     empty = files.where("byte_count = 0").withColumn("file_text", F.lit(""))
-    return union_all([empty, *(files.join(read, "path") for read in _read(files, root, scan))])
+    scans, filled = _read(files, root, scan, whole), files.where("byte_count > 0")
+    return union_all([empty, *(filled.join(read, "path") for read in scans)])
 
 
 def read_lines(
-    files: DataFrame, root: str, code_page: str = "utf-8"
+    files: DataFrame, root: str, code_page: str = "utf-8", whole: WholeFolders | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """A row per line of each listed file that decodes, and the ``path`` of each that does not.
 
@@ -71,8 +93,8 @@ def read_lines(
     summary of the splits gives it its number in the file and the file's listed columns.
     """
 
-    def scan(paths: list[str]) -> DataFrame:
-        found = files.sparkSession.read.text(paths, lineSep="\n")
+    def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        found = reader.text(paths, lineSep="\n")
         return found.withColumn("line", _decoded("value", code_page)).selectExpr(
             "_metadata.file_path as location",
             "_metadata.file_block_start as split",
@@ -81,7 +103,7 @@ def read_lines(
         )
 
     lineage, nothing = files.drop("path", "byte_count").columns, files.limit(0)
-    if not (scans := _read(files, root, scan)):
+    if not (scans := _read(files, root, scan, whole)):
         return nothing.selectExpr(*lineage, "0 line_no", "'' raw_line"), nothing.select("path")
     lines, own_file = union_all(scans), Window.partitionBy("location")
     splits = lines.groupBy("location", "split").agg(
@@ -97,6 +119,12 @@ def read_lines(
     )
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Left to itself, Spark starts a task for every path that it is given, to look up its size."""
+    tasks = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+
+
 def warn_of(files: DataFrame, root: str) -> None:
     """Log how many files were left out for each ``reason``, with one ``path`` as an example."""
     for reason, count, path in files.groupBy("reason").agg(F.count("*"), F.min("path")).collect():
@@ -116,22 +144,27 @@ def _expand_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
-def _read(files: DataFrame, root: str, scan: Callable[[list[str]], DataFrame]) -> list[DataFrame]:
-    """Store what ``scan`` reads from the files that are not empty.
+def _read(
+    files: DataFrame,
+    root: str,
+    scan: Callable[[DataFrameReader, list[str]], DataFrame],
+    whole: WholeFolders | None,
+) -> list[DataFrame]:
+    """Store what ``scan`` reads from the ``whole`` folders, or else from the files with content.
 
     A file source holds all its paths in one process, so it gets a bounded number at a time.
     """
     spark, root = files.sparkSession, storage.absolute(root)
-    filled = files.where("byte_count > 0").select("path").toLocalIterator(prefetchPartitions=True)
-    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{row.path}") for row in filled)
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with (
-        setting(spark, listing_tasks, spark.sparkContext.defaultParallelism),
-        setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST_BYTES),
-        setting(spark, "spark.sql.legacy.javaCharsets", "true"),
-        setting(spark, "spark.sql.legacy.codingErrorAction", "true"),
-    ):
-        return [scratch_table(scan(list(some))) for some in batched(paths, _FILES_PER_SCAN)]
+    reader = side_session(spark, _SCAN_SETTINGS | listing_settings(spark)).read
+    if whole is None:
+        listed = files.where("byte_count > 0").select("path")
+        names = (row.path for row in listed.toLocalIterator(prefetchPartitions=True))
+    else:
+        names = whole.names
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=whole.pattern)
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{name}") for name in names)
+    portions = batched(paths, _FILES_PER_SCAN if whole is None else _FOLDERS_PER_SCAN)
+    return [scratch_table(scan(reader, list(some)), spark) for some in portions]
 
 
 def _relative_path(location: Column, root: str) -> Column:

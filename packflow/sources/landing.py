@@ -2,28 +2,37 @@
 
 :func:`packflow.functions.paths.landing_path` gives the names. A file that is named otherwise, or
 that does not decode, is reported and left where it is, so a later run can still take it in.
+
+A folder that is only ever added to has to be listed whole by every run. A large fleet's transport
+should therefore land its files in *drops*: dated folders such as ``drop=20240220T0805``, each laid
+out like a landing folder of its own. When a drop is complete, the transport announces it by a file
+of the same name, which is not empty, in ``@arrivals``. Each loading job then visits a drop once.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packflow import storage
 from packflow.domain.routing import TXT_RESULT_FILE
-from packflow.functions.paths import landed_file
+from packflow.functions.paths import ARRIVALS, DROP_PREFIX, is_temporary, landed_file
 from packflow.operators.files import received
-from packflow.operators.keyed import computed_once
-from packflow.session import scratch_table, setting
+from packflow.operators.keyed import computed_once, first_per_key
+from packflow.session import scratch_table, side_session
+from packflow.sources import folders
 from packflow.sources.feeds import new_files
-from packflow.sources.folders import list_files, read_files, read_lines, warn_of
+from packflow.sources.folders import WholeFolders
 from packflow.warehouse import Warehouse, Write, append
 
 UNREADABLE_FILES = "unreadable_files"
+VISITED_DROPS = "visited_drops"
+TXT_PULLS = f"*{TXT_RESULT_FILE}"
 
 
 class Landing:
-    """One look at a landing folder, or at those of its files that are ``listed``.
+    """One look at a landing folder, at some of its ``drops``, or at files that are ``listed``.
 
     ``manifest`` has a row per well-named file, empty and temporary ones included, with the id,
     device, order, direction, name and time that its path carries. No file is opened for it.
@@ -35,12 +44,42 @@ class Landing:
         folder: str,
         code_page: str = "utf-8",
         listed: DataFrame | None = None,
+        drops: WholeFolders | None = None,
     ):
-        self._folder, self._code_page = folder, code_page
-        listed = list_files(spark, folder) if listed is None else listed
+        self._folder, self._code_page, self._drops = folder, code_page, drops
+        if listed is None:
+            listed = folders.list_files(spark, folder, drops.names if drops else [""])
+        listed = listed.where(~F.col("path").startswith(f"{ARRIVALS}/"))
         stamped = scratch_table(computed_once(listed, **landed_file()))
         self.manifest = stamped.where("saved_at is not null")
         self._left_out = stamped.where("saved_at is null").selectExpr("path", "'misnamed' reason")
+        if has_drops(folder):
+            # A transport that repeats a transfer may land the same file in two drops.
+            self.manifest = first_per_key(self.manifest, ["file_id", "file_name"], ["path"])
+
+    @classmethod
+    def news(
+        cls,
+        warehouse: Warehouse,
+        folder: str,
+        pattern: str = "*",
+        code_page: str = "utf-8",
+        seen: DataFrame | None = None,
+    ) -> "Landing":
+        """What a job that loads the files of a glob ``pattern`` has to look at.
+
+        Those are the announced drops that it has not visited, or a folder without drops whole. A
+        stream passes the micro-batch of :func:`watch_landing` as all that is to be ``seen``.
+        """
+        spark = warehouse.spark
+        if not has_drops(folder):
+            return cls(spark, folder, code_page, listed=seen)
+        names = _drop_names(spark, _announced(folder)) if seen is None else seen
+        if warehouse.has(VISITED_DROPS):
+            visited = warehouse.table(VISITED_DROPS).where(F.col("pattern") == pattern)
+            names = names.join(visited, "name", "left_anti")
+        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern)
+        return cls(spark, folder, code_page, drops=drops)
 
     def txt_pulls(self) -> DataFrame:
         """The manifest of fixed-width result files, with the columns of ``result_lines``."""
@@ -49,59 +88,104 @@ class Landing:
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """Those of the manifest's ``files`` that decode, with their ``file_text``."""
-        read = read_files(files, self._folder, self._code_page)
+        read = folders.read_files(files, self._folder, self._code_page, self._drops)
         self._leave_out(read.where("file_text is null"))
         return read.where("file_text is not null").drop("path", "byte_count")
 
     def read_lines(self, files: DataFrame) -> DataFrame:
         """The numbered lines of those of the manifest's ``files`` that decode throughout."""
-        lines, undecodable = read_lines(files, self._folder, self._code_page)
+        lines, undecodable = folders.read_lines(files, self._folder, self._code_page, self._drops)
         self._leave_out(undecodable)
         return lines
 
     def warn(self) -> None:
         """Log the files that have been left out so far."""
-        warn_of(self._left_out, self._folder)
+        folders.warn_of(self._left_out, self._folder)
 
-    def report(self, warehouse: Warehouse) -> Write:
-        """The write that adds the files left out so far to ``unreadable_files``, once each."""
+    def report(self, warehouse: Warehouse) -> list[Write]:
+        """The writes that list the files left out so far, once each, and the drops as visited.
+
+        A drop with a file that does not decode stays open, for a run with the right code page.
+        """
         found = self._left_out
         if warehouse.has(UNREADABLE_FILES):
             found = found.join(warehouse.table(UNREADABLE_FILES), found.columns, "left_anti")
-        return append(UNREADABLE_FILES, found)
+        writes = [append(UNREADABLE_FILES, found)]
+        if self._drops:
+            undecodable = self._left_out.where("reason = 'undecodable'")
+            still_open = undecodable.select(F.substring_index("path", "/", 1).alias("name"))
+            done = _drop_names(warehouse.spark, self._drops.names).join(still_open, "name", "anti")
+            visits = done.withColumn("pattern", F.lit(self._drops.pattern))
+            writes.append(append(VISITED_DROPS, visits))
+        return writes
 
     def _leave_out(self, undecodable: DataFrame) -> None:
         self._left_out = self._left_out.union(undecodable.selectExpr("path", "'undecodable'"))
 
 
-@contextmanager
+def has_drops(landing_dir: str) -> bool:
+    """Whether a landing folder is filled in drops. It may then hold no other folder of files."""
+    entries = storage.children(*storage.resolve(landing_dir))
+    names = {entry.base_name for entry in entries if not entry.is_file}
+    dropped = {name for name in names if name.startswith((DROP_PREFIX, ARRIVALS))}
+    if dropped and (stray := [name for name in names - dropped if not name.startswith((".", "_"))]):
+        raise ValueError(f"{landing_dir} is filled in drops, but also has the folder {min(stray)}")
+    return bool(dropped)
+
+
 def watch_landing(
-    spark: SparkSession, landing_dir: str, file_name: str, batch_files: int | None = None
-) -> Iterator[DataFrame]:
-    """A stream of the ``path`` and ``byte_count`` of each landing file of a name that is not empty.
+    spark: SparkSession, landing_dir: str, pattern: str, batch_files: int | None = None
+) -> DataFrame:
+    """A stream of the ``name`` of each announced drop.
 
-    Left to itself, Spark starts a task for every new file just to look up its size. The session
-    is told not to for as long as the stream is in use.
+    Without drops, it has the ``path`` and ``byte_count`` of each file that fits the glob
+    ``pattern`` and is not empty. Spark then lists the whole folder at every trigger.
     """
-    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    with setting(spark, listing_tasks, spark.sparkContext.defaultParallelism):
-        files = new_files(spark, batch_files).load(
-            landing_dir,
-            format="binaryFile",
-            schema="path string, modificationTime timestamp, length bigint, content binary",
-            pathGlobFilter=f"*{file_name}",
-        )
-        relative_path = F.substring_index("path", "/", -4)
-        yield files.select(relative_path, "length").toDF("path", "byte_count")
+    reader = new_files(side_session(spark, folders.listing_settings(spark)), batch_files)
+    reader = reader.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length bigint, content binary"
+    )
+    if has_drops(landing_dir):
+        files = reader.load(f"{landing_dir}/{ARRIVALS}")
+        names = files.select(F.substring_index("path", "/", -1).alias("name"))
+        return names.where(_is_announcement())
+    files = reader.load(landing_dir, pathGlobFilter=pattern)
+    return files.select(F.substring_index("path", "/", -4), "length").toDF("path", "byte_count")
 
 
 def exchanged_files(
-    warehouse: Warehouse, landing_dir: str | None, wanted: Column, code_page: str = "utf-8"
+    warehouse: Warehouse,
+    landing_dir: str | None,
+    wanted: Column,
+    code_page: str = "utf-8",
+    of_orders: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``wanted`` files of a landing folder, as they are now, or else of ``exchange_files``."""
+    """The ``wanted`` files of a landing folder, as they are now, or else of ``exchange_files``.
+
+    With ``of_orders``, only the files that carry one of their ids are opened.
+    """
+
+    def chosen(files: DataFrame) -> DataFrame:
+        files = files.where(wanted)
+        return files if of_orders is None else files.join(of_orders, "order_id", "left_semi")
+
     if landing_dir is None:
-        return warehouse.table("exchange_files").where(wanted)
+        return chosen(warehouse.table("exchange_files"))
     landing = Landing(warehouse.spark, landing_dir, code_page)
-    files = landing.read_files(landing.manifest.where(wanted))
+    files = landing.read_files(chosen(landing.manifest))
     landing.warn()
     return files
+
+
+def _announced(landing_dir: str) -> list[str]:
+    entries = storage.children(*storage.resolve(f"{landing_dir}/{ARRIVALS}"))
+    return [entry.base_name for entry in entries]
+
+
+def _drop_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    listed = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+    return listed.where(_is_announcement())
+
+
+def _is_announcement() -> Column:
+    return F.col("name").startswith(DROP_PREFIX) & ~is_temporary("name")

@@ -24,7 +24,7 @@ from packflow.warehouse import Warehouse
 
 
 def table_name(fmt: ResultFormat, role: str) -> str:
-    """The name of a format's pulls, staging, quarantine or history table."""
+    """The name of one of a format's tables, such as its pulls, staging, quarantine or history."""
     return f"{fmt.name}_result_{role}"
 
 
@@ -64,6 +64,12 @@ def staged_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
     return staged.select("pull_id", "line_no", *LINEAGE, line)
 
 
+def unmerged_lines(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
+    """The lines that are not in the history, whether or not they have been loaded."""
+    staged = [staged_lines(warehouse, fmt)] if warehouse.has(table_name(fmt, "staging")) else []
+    return union_all([unloaded_lines(warehouse, fmt), *staged])
+
+
 def pulls(warehouse: Warehouse, fmt: ResultFormat) -> DataFrame:
     """One row per pull of a format, broken or not."""
     ledger = table_name(fmt, "pulls")
@@ -88,24 +94,14 @@ def pulls_by_order(warehouse: Warehouse, orders: DataFrame, fetched: DataFrame)
     return served.join(awaited, awaited.columns, "left_semi")
 
 
-def results(
-    warehouse: Warehouse, fmt: ResultFormat = TXT, devices: DataFrame | None = None
-) -> DataFrame:
-    """One row per result of all or some devices: broken pulls are out, and re-pulls count once."""
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if devices is None else rows.join(devices, DEVICE, "left_semi")
-
-    history = table_name(fmt, "history")
-    unmerged = unloaded_lines(warehouse, fmt)
-    if warehouse.has(table_name(fmt, "staging")):
-        unmerged = union_all([unmerged, staged_lines(warehouse, fmt)])
+def results(warehouse: Warehouse, fmt: ResultFormat = TXT) -> DataFrame:
+    """One row per result, as its earliest copy: broken pulls are out, and re-pulls count once."""
+    history, unmerged = table_name(fmt, "history"), unmerged_lines(warehouse, fmt)
     if not warehouse.has(history):
-        return consolidate(result_copies(wanted(unmerged), fmt))
-    stored = wanted(warehouse.table(history))
+        return consolidate(result_copies(unmerged, fmt))
     if unmerged.isEmpty():
-        return stored
-    return consolidate(result_copies(wanted(unmerged), fmt).unionByName(stored))
+        return warehouse.table(history)
+    return consolidate(result_copies(unmerged, fmt).unionByName(warehouse.table(history)))
 
 
 def txt_results(warehouse: Warehouse, *fields: str) -> DataFrame:

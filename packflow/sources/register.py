@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packflow.domain.schemas import DEVICE_FILE
+from packflow.domain.routing import TEXT_DATASETS
+from packflow.domain.schemas import DEVICE, DEVICE_FILE, FILE_ORDER
+from packflow.functions.text import lookup
 from packflow.operators.files import sent
 from packflow.operators.keyed import union_all
 from packflow.sinks.archive import ARCHIVE
@@ -21,34 +23,58 @@ def file_register(warehouse: Warehouse) -> DataFrame:
     """One row per file and order: those in ``exchange_files``, expired ones and published ones.
 
     A file that a job has published also has a ``release``: its time, and its turn within that time.
+    It may serve several orders, and then carries its ``lead_order_id``. ``moment`` is the
+    :func:`sending_order` of any file.
     """
     sources = [warehouse.table("exchange_files")]
     if warehouse.has(EXPIRED_FILES):
         sources.append(warehouse.table(EXPIRED_FILES))
-    sources = [files.withColumn("release", F.lit(None).cast(_RELEASE)) for files in sources]
+    plain = {"release": F.lit(None).cast(_RELEASE), "lead_order_id": F.col("order_id")}
+    sources = [files.withColumns(plain) for files in sources]
     if warehouse.has(SHIPMENTS):
         sources.append(_published(warehouse).withColumn("direction", F.lit("sent")))
-    register = union_all(files.select(*REGISTER, "release") for files in sources)
-    if len(sources) == 1:
-        return register
-    latest = (F.max(name).alias(name) for name in ("saved_at", "release"))
-    return register.groupBy(*REGISTER[:-1]).agg(*latest)
+    register = union_all(files.select(*REGISTER, *plain) for files in sources)
+    if len(sources) > 1:
+        latest = (F.max(name).alias(name) for name in ("saved_at", *plain))
+        register = register.groupBy(*REGISTER[:-1]).agg(*latest)
+    return register.withColumn("moment", sending_order())
+
+
+def sent_files(register: DataFrame) -> DataFrame:
+    """One row per sent file, with the order that it carries and the time at which it went out."""
+    carried = register.where(sent() & F.expr("order_id <=> lead_order_id"))
+    return carried.select("file_id", *DEVICE_FILE, "order_id", "moment", "moment.saved_at")
+
+
+def file_batches(warehouse: Warehouse) -> DataFrame:
+    """Each ``file_id`` with every ``order_no`` that it was exchanged for."""
+    tables = ["exchange_files", *filter(warehouse.has, (EXPIRED_FILES, SHIPMENTS))]
+    return union_all(map(warehouse.table, tables)).select("file_id", "order_no").distinct()
 
 
 def sent_parts(warehouse: Warehouse, *file_names: str) -> DataFrame:
     """The numbered parts of the sent files of some names; published ones count while archived."""
     columns = ["file_id", *DEVICE_FILE, "saved_at", "release", "part_no", "file_text"]
+    columns.append(sending_order().alias("moment"))
     whole = {"release": F.lit(None).cast(_RELEASE), "part_no": F.lit(0)}
     files = warehouse.table("exchange_files").where(sent(*file_names)).withColumns(whole)
     if not warehouse.has(SHIPMENTS):
         return files.select(*columns)
     published = _published(warehouse).where(F.col("file_name").isin(*file_names))
-    archived = warehouse.table(ARCHIVE).where(sent(*file_names))
-    archived = archived.join(published.select("file_id", "release").distinct(), "file_id")
+    releases = published.select("file_id", "saved_at", "release").distinct()
+    archived = warehouse.table(ARCHIVE).where(sent(*file_names)).join(releases, FILE_ORDER)
     others = files.join(archived, "file_id", "left_anti")
     return others.select(*columns).unionByName(archived.select(*columns))
 
 
+def last_clears(register: DataFrame) -> DataFrame:
+    """The moment at which each ``dataset`` of each text device was last ``cleared``."""
+    datasets = {dataset.clear_file: name for name, dataset in TEXT_DATASETS.items()}
+    clears = register.where(sent(*datasets)).withColumn("dataset", lookup("file_name", datasets))
+    last = F.max(sending_order(last_in_ties=True)).alias("cleared")
+    return clears.groupBy(*DEVICE, "dataset").agg(last)
+
+
 def sending_order(*, last_in_ties: bool = False) -> Column:
     """When a file reached its device. Only published files have a known turn within their time."""
     turn = F.lit(2**63 - 1 if last_in_ties else -1)
@@ -78,5 +104,13 @@ def for_each_served_order(
     return replies.unionByName(repeated.select(*replies.columns))
 
 
+def reply_order_ids(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The ``order_id`` that a reply has to carry if it is to serve one of the orders."""
+    own = orders.select("order_id")
+    if not warehouse.has(SHIPMENTS):
+        return own
+    return own.union(_published(warehouse).join(own, "order_id").select("lead_order_id"))
+
+
 def _published(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(SHIPMENTS).where("publishable")

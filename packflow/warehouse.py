@@ -10,10 +10,10 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import filterfalse
+from itertools import chain, filterfalse
 from typing import Any
 from urllib.parse import unquote
 
@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 DayFilter = Callable[[str], bool]
 
 _COMMITS = "_commits"
+_COMMIT_FOLDER = re.compile(r"/([0-9]{10})-[0-9a-f]{8}(?:/\w+=[^/]+)*$")
 _PARTITION = re.compile(r"/(\w+)=([^/]+)(?=(?:/\w+=[^/]+)*$)")
 
 
@@ -40,7 +41,8 @@ class ConcurrentCommitError(RuntimeError):
 class Write:
     """Rows to add to a table, and which of its earlier folders they supersede.
 
-    Parquet rows are regrouped by their partitions. Text is written in the order given.
+    Parquet rows are regrouped by their partitions. Text is written in the order given. ``derived``
+    makes further writes of the same commit from the rows as stored, so they are computed only once.
     """
 
     table: str
@@ -48,6 +50,11 @@ class Write:
     supersedes: Callable[[str], bool] = lambda folder: False
     partitions: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
+    derived: Callable[[DataFrame], list["Write"]] = lambda stored: []
+
+
+# A write, the folders that it has filled, and the rows in them.
+_Stored = tuple[Write, list[str], DataFrame | None]
 
 
 def replace(table: str, rows: DataFrame, **partitions: Column) -> Write:
@@ -80,6 +87,12 @@ def folder_values(folder: str) -> dict[str, str]:
     return {name: unquote(value) for name, value in _PARTITION.findall(folder)}
 
 
+def written_in(folder: str) -> int:
+    """The commit that added a folder; 0 for a seed."""
+    found = _COMMIT_FOLDER.search(folder)
+    return int(found[1]) if found else 0
+
+
 def _may_hold(folder: str, days: DayFilter) -> bool:
     day = folder_values(folder).get("day")
     return day is None or days(day)
@@ -155,18 +168,15 @@ class Warehouse:
 
     def commit(self, *writes: Write, **marks: Any) -> dict[str, DataFrame]:
         """Apply all writes and marks, or none. Returns the rows just stored, by table."""
-        stored = concurrently(self.spark, *(partial(self._store, write) for write in writes))
         tables, written = dict(self._state["tables"]), {}
-        for write, added in zip(writes, stored):
+        for write, added, rows in self._store_all(writes):
             entry = dict(tables.get(write.table, {}))
             for kind in ("seeds", "folders"):
                 entry[kind] = list(filterfalse(write.supersedes, entry.get(kind, [])))
             entry["folders"] += added
-            if write.rows is not None:
-                schema = write.rows.drop(*write.partitions).schema.toNullable().toDDL()
-                entry.update(schema=schema, format=write.file_format)
-                locations = [self.path(folder) for folder in added]
-                written[write.table] = self._read(locations, schema, write.file_format)
+            if rows is not None:
+                entry.update(schema=rows.schema.toDDL(), format=write.file_format)
+                written[write.table] = rows
             tables[write.table] = entry
         self._record({"tables": tables, "marks": {**self._state["marks"], **marks}})
         logger.info("commit %d in %s wrote %s", self.version, self.root, list(written))
@@ -192,12 +202,20 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load(folders, format=file_format, schema=schema)
 
+    def _store_all(self, writes: Sequence[Write]) -> list[_Stored]:
+        def store(write: Write) -> list[_Stored]:
+            if write.rows is None:
+                return [(write, [], None)]
+            added = self._store(write)
+            schema = write.rows.drop(*write.partitions).schema.toNullable().toDDL()
+            rows = self._read(list(map(self.path, added)), schema, write.file_format)
+            return [(write, added, rows), *self._store_all(write.derived(rows))]
+
+        return list(chain(*concurrently(self.spark, *(partial(store, write) for write in writes))))
+
     def _store(self, write: Write) -> list[str]:
-        rows = write.rows
-        if rows is None:
-            return []
         folder = f"tables/{write.table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.withColumns(dict(write.partitions))
+        rows = write.rows.withColumns(dict(write.partitions))
         if write.partitions and write.file_format == "parquet":
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)

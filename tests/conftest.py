@@ -8,7 +8,8 @@ import pytest
 
 from packflow.domain import period
 from packflow.operators.ordered import HEAVY_ROWS_SETTING
-from packflow.session import build_session
+from packflow.session import build_session, setting
+from packflow.sinks.merge import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.support import Plant, write_tables
 
@@ -36,13 +37,21 @@ def spark():
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session in which all but the smallest groups are heavy, and clocks change in spring."""
+    """A session that treats tables and groups as large, and whose clocks change in spring."""
     session = spark.newSession()
     session.conf.set(HEAVY_ROWS_SETTING, "3")
+    session.conf.set(BUCKETS_SETTING, "2")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 
 
+@pytest.fixture
+def device_buckets(spark):
+    """Splits even tiny tables into buckets of devices, as happens to large ones."""
+    with setting(spark, BUCKETS_SETTING, 16):
+        yield
+
+
 @pytest.fixture(params=["spark", "slicing_spark"], ids=["whole", "sliced"])
 def either_spark(request):
     return request.getfixturevalue(request.param)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from packflow.definitions import sql_definition
 from packflow.domain.layouts import TXT_RESULT
 from packflow.domain.schemas import TABLES
+from packflow.functions.paths import ARRIVALS
+from packflow.plans.imports import import_table
+from packflow.session import concurrently
 from packflow.warehouse import Warehouse
 
 NOON = datetime(2024, 2, 20, 12)
@@ -104,6 +107,15 @@ def ack(tag: str, *rows: str, **columns) -> dict:
     return dict(file_name=f"{tag}_ANS.csv", file_text=text, **columns)
 
 
+def event(event_id: int, kind: str, seconds: float, **columns) -> dict:
+    return dict(event_id=event_id, event_kind=kind, event_at=after(seconds=seconds), **columns)
+
+
+def stop(*args, **kwargs):
+    """Stands in for a step at which a job is interrupted."""
+    raise RuntimeError("stopped")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Sorted tuples of some columns, or sorted plain values of a single one. Nulls come first."""
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
@@ -124,7 +136,7 @@ class Plant:
         self.landing, self.feed = folder / "landing", folder / "feed"
         self.landing.mkdir(parents=True)
         self.feed.mkdir()
-        self._feed_numbers = count()
+        self._numbers = count()
         Warehouse.create(spark, str(self.root), write_tables(folder / "tables", **tables))
 
     @property
@@ -138,6 +150,31 @@ class Plant:
     def stored(self, table: str, *columns: str) -> list:
         return values(self.warehouse.table(table), *columns)
 
+    def add(self, table: str, rows: list[dict]) -> None:
+        """Import further rows, as the host or the transport would hand them over."""
+        source = write_tables(self.root.parent / f"import{next(self._numbers)}", **{table: rows})
+        import_table(self.warehouse, source, table)
+
+    def contents(self) -> dict[str, Counter]:
+        """The rows of every table that jobs have written."""
+        warehouse, names = self.warehouse, [one.name for one in (self.root / "tables").iterdir()]
+        reads = {name: warehouse.table(name).collect for name in names if warehouse.has(name)}
+        tables = zip(reads, concurrently(self.spark, *reads.values()))
+        return {name: Counter(map(_plain, rows)) for name, rows in tables if rows}
+
+    @contextmanager
+    def unreadable(self, *folders: str) -> Iterator[None]:
+        """Garble the Parquet files in some places for a while, so that reading them fails."""
+        places = [Path(folder) for folder in folders]
+        files = [one for place in places for one in (place, *place.rglob("*.parquet"))]
+        saved = {path: path.read_bytes() for path in files if path.is_file()}
+        assert saved
+        for path, content in saved.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+        for path, content in saved.items():
+            path.write_bytes(content)
+
     def take_outbox(self) -> dict[str, bytes]:
         """Consume the published files, as the devices would."""
         files = files_under(self.root / "outbox")
@@ -145,14 +182,20 @@ class Plant:
             (self.root / "outbox" / name).unlink()
         return files
 
-    def land(self, file_id: int, name: str, text: str, at=NOON, order_id="", device="D1") -> None:
-        path = self.landing / "A1" / device / "RcvDataBackup"
+    def announce(self, drop: str) -> None:
+        (self.landing / ARRIVALS).mkdir(exist_ok=True)
+        (self.landing / ARRIVALS / drop).write_text("complete")
+
+    def land(
+        self, file_id: int, name: str, text: str, at=NOON, order_id="", device="D1", drop=""
+    ) -> None:
+        path = self.landing / drop / "A1" / device / "RcvDataBackup"
         path.mkdir(parents=True, exist_ok=True)
         (path / f"{at:%Y%m%d%H%M%S}~{file_id}~{order_id}~B1~{name}").write_bytes(text.encode())
 
     def deliver(self, table: str, rows: list[dict]) -> None:
         pq.write_table(arrow_table(table, rows), self.feed / ".unfinished")
-        (self.feed / ".unfinished").rename(self.feed / f"{next(self._feed_numbers)}.parquet")
+        (self.feed / ".unfinished").rename(self.feed / f"{next(self._numbers)}.parquet")
 
 
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

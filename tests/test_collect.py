@@ -10,7 +10,7 @@ from packflow.plans.purge import collect_then_purge
 from packflow.plans.settle import settle_collect_orders
 from packflow.reports.audits import audit_result_purges
 from packflow.reports.production import production_rollup, type_results
-from tests.support import NOON, after, pull, result_line, sent_file, values
+from tests.support import NOON, after, pull, result_line, sent_file, stop, values
 
 ONE, TWO = result_line(actual_qty=1), result_line(actual_qty=2)
 CSV_LINE = "RFD100,01,000111,01,000222,20240220,1,50,2,0,100,235959,000001"
@@ -20,10 +20,6 @@ def text(*lines: str) -> str:
     return "".join(f"{line}\r\n" for line in lines)
 
 
-def stop(*args, **kwargs):
-    raise RuntimeError("stopped")
-
-
 def test_every_field_is_cut_by_character_at_its_place(plant):
     fields = (
         "07|123456|機2|654321|00150|0099|C|opn|0012|00003456|0|S|00000518|240229|P|dep|-0000001|R|"
@@ -200,6 +196,7 @@ def test_an_empty_pull_closes_its_order_but_gives_a_csv_device_nothing_to_purge(
     assert values(settled, "order_id", "collected_lines", "order_status") == [(1, 0, 2)]
     assert values(site.run(collect_then_purge), "decision", "purge_file") == [("purge", None)]
     assert site.take_outbox() == {}
+    assert site.stored("work_orders", "order_status") == [2, 2]
 
 
 def test_each_purge_is_judged_by_the_pulls_since_the_last(plant):

@@ -171,7 +171,7 @@ def test_empty_datasets_close_their_orders_and_a_clear_brings_a_refill(plant):
     assert states == [("D1", "ok"), ("D2", "sent")]
 
 
-def test_a_cycle_for_one_device_leaves_the_folders_of_others_alone(plant):
+def test_a_cycle_for_one_device_leaves_the_folders_of_others_alone(plant, device_buckets):
     devices = [{"device_id": name} for name in ("D1", "D2", "D3")]
     site = plant(
         devices=devices,

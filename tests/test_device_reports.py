@@ -1,11 +1,12 @@
 """What devices were sent and how that differs from the host, against rows worked out by hand."""
 
+from packflow.operators.keyed import bag_diff
 from packflow.plans.clear import clear_instructions_csv
 from packflow.plans.device_state import device_master_state, txt_records_after_clears
 from packflow.plans.send import send_store_master_csv
 from packflow.plans.staging import instruction_history
 from packflow.reports import drift
-from packflow.reports.files import diff_consecutive_sends
+from packflow.reports.files import diff_consecutive_sends, diff_sent_lines
 from tests.support import NOON, after, pull, result_line, sent_file, values
 
 CSV_DEVICE = {"device_family": "csv"}
@@ -178,3 +179,29 @@ def test_a_version_lasts_until_other_values_or_a_delete(plant):
         (2, 3, after(hours=2), "delete"),
         (3, 5, None, None),
     ]
+
+
+def test_sends_are_compared_as_bags_of_lines(plant):
+    texts = ["\ufeffa\r\na\nb\n\n", "A\na\na\na", "", "b\n"]
+    files = [sent_file("HST0021.TXT", text) for text in texts]
+    site = plant(exchange_files=[*files, sent_file("HST0022.TXT", "a"), sent_file("HST0021.TXT.tmp")])
+    columns = ("file_id", "previous_file_id", "line_text", "kept", "added", "removed")
+    assert values(site.run(diff_sent_lines), *columns) == [
+        (2, 1, "A", 0, 1, 0),
+        (2, 1, "a", 2, 1, 0),
+        (2, 1, "b", 0, 0, 1),
+        (3, 2, "A", 0, 0, 1),
+        (3, 2, "a", 0, 0, 3),
+        (4, 3, "b", 0, 1, 0),
+    ]
+
+
+def test_a_keyless_diff_is_the_three_multiset_operations_with_null_as_a_value(spark):
+    old, new = (
+        spark.range(size).selectExpr(f"nullif(id % {kinds}, 0) as a", "nullif(id % 2, 1) as b")
+        for size, kinds in ((20, 3), (26, 5))
+    )
+    bags = {"kept": old.intersectAll(new), "added": new.exceptAll(old), "removed": old.exceptAll(new)}
+    for name, bag in bags.items():
+        counted = bag_diff(old, new).where(f"{name} > 0")
+        assert values(counted, "a", "b", name) == values(bag.groupBy("a", "b").count()) != []

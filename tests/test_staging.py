@@ -1,12 +1,20 @@
 """Carrying instruction changes through the tiers."""
 
+import re
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from packflow.operators.instructions import latest_changes, merge_tier
 from packflow.plans import staging
 from packflow.plans.staging import forward_downstream, stage_instructions
-from tests.support import after, sent_file, values
+from packflow.session import concurrently, scratch_table, setting, stored_bytes
+from packflow.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import Plant, after, sent_file, values
 
+TABLE = "staged_instructions"
 CHANGES = [
     {"shift_no": 1, "qty": 5},
     {"shift_no": 2, "qty": 9, "changed_at": after(hours=1)},
@@ -56,7 +64,6 @@ def test_forwarding_resumes_after_a_stop_between_the_hops(plant, monkeypatch):
         staged_instructions=[*STAGED, *({**row, "tier": "downstream"} for row in STAGED)],
         exchange_files=[sent_file("old.TXT"), sent_file("old.TXT", **other)],
     )
-    merge_tier = staging.merge_tier
 
     def first_hop_only(staged, tier, changes):
         if tier == "downstream":
@@ -75,3 +82,61 @@ def test_forwarding_resumes_after_a_stop_between_the_hops(plant, monkeypatch):
         (4, 1, "inserted"),
     ]
     assert site.stored("exchange_files", "device_id") == ["D2"]
+
+
+def test_a_second_run_reads_only_new_changes_and_leaves_resting_rows_alone(plant):
+    site = plant(
+        devices=[{}],
+        work_orders=[{"order_type": 15}],
+        instruction_changes=CHANGES,
+        staged_instructions=[*STAGED, {"order_no": "OLD"}, {"tier": "downstream"}],
+    )
+    site.run(stage_instructions)
+    before, (old_changes,) = site.warehouse, site.warehouse.folders("instruction_changes")
+    site.add("instruction_changes", [{"change_id": 9, "qty": 6, "changed_at": after(hours=1)}])
+    with site.unreadable(old_changes):
+        merged = site.run(stage_instructions).where("effect != 'kept'")
+    assert values(merged, "shift_no", "qty") == [(1, 6)]
+    kept = site.warehouse.table(TABLE, where=before.folders(TABLE).__contains__)
+    assert values(kept, "tier", "order_no") == [("device", "OLD"), ("downstream", "B1")]
+
+    folders = site.warehouse.folders(TABLE)
+    with site.unreadable(*site.warehouse.folders("instruction_changes")):
+        site.run(stage_instructions)
+    assert site.warehouse.folders(TABLE) == folders
+
+
+def test_changes_and_orders_may_arrive_in_any_order(spark, tmp_path, awkward_dir):
+    tables = awkward_tables(seed=1)
+    orders = [{"order_id": n, **row} for n, row in enumerate(tables["work_orders"], start=1)]
+    changes = sorted(tables["instruction_changes"], key=lambda row: row["change_id"])
+
+    def check(job) -> None:
+        site = Plant(spark, tmp_path / job.__name__, devices=tables["devices"], **{TABLE: tables[TABLE]})
+        for part, arriving in enumerate((changes[200:730], changes[:200], changes[730:])):
+            site.add("instruction_changes", arriving)
+            site.add("work_orders", orders[: (8, 16, None)[part]])
+            staged = site.run(job).drop("effect")
+        assert values(staged) == values(job(spark, awkward_dir).drop("effect"))
+
+    concurrently(spark, partial(check, stage_instructions), partial(check, forward_downstream))
+
+
+def test_a_replaced_staging_table_gets_all_changes_again(plant):
+    site = plant(devices=[{}], work_orders=[{"order_type": 15}], instruction_changes=[{"qty": 3}])
+    site.run(stage_instructions)
+    site.add(TABLE, [{"qty": 1}])
+    assert values(site.run(stage_instructions), "qty", "effect") == [(3, "updated")]
+    doubled = {1: lambda rows: rows.withColumn("qty", F.col("qty") * 2)}
+    assert values(site.run(stage_instructions, by_version=doubled, replay=True), "qty") == [6]
+
+
+def test_few_changes_are_merged_without_shuffling_the_stored_rows(spark, data_root):
+    tables = Warehouse.open(spark, str(data_root / "sf0.01"))
+    changes = scratch_table(latest_changes(tables.table("instruction_changes")).limit(5))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 2 * stored_bytes(changes)):
+        merged = merge_tier(tables.table(TABLE), "device", changes)
+        plan = merged._jdf.queryExecution().executedPlan().inputPlan()
+    stored_rows, inserted_rows = (plan.children().apply(n).toString() for n in range(2))
+    assert "Exchange hashpartitioning" not in stored_rows
+    assert re.search("BroadcastHashJoin .* LeftSemi", inserted_rows)

@@ -95,7 +95,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, plant):
     assert values(warehouse.table("totals")) == [(None, 3), (first, 1), (second, 6)]
 
 
-def test_a_day_that_is_changed_again_is_split_by_device(spark, plant):
+def test_a_day_that_is_changed_again_is_split_by_device(spark, plant, device_buckets):
     def merge(*devices):
         rows = [("A1", device, date(2024, 2, 1)) for device in devices]
         rows = spark.createDataFrame(rows, "area string, device_id string, made date")
