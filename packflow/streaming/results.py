@@ -1,38 +1,36 @@
 """Streams of fixed-width pulls. A pull always arrives whole, within one file.
 
-A full pull replays lines that are days old and machine clocks drift, so none of these jobs uses an
-event-time watermark: no line is ever dropped for being late.
+A full pull replays lines that are days old and machine clocks drift, so no watermark is put on the
+times inside a line: none is ever dropped for being old.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.domain.schemas import BATCH, DEVICE
 from packflow.functions import clock
 from packflow.functions.measures import total
 from packflow.functions.result_formats import TXT
 from packflow.operators.instructions import current_instructions
-from packflow.operators.keyed import union_all
 from packflow.operators.ordered import running_total, scan_groups
 from packflow.operators.results import (
     IDENTITY,
     consolidate,
-    number_occurrences,
     production_day,
     quarantine_malformed,
     result_copies,
     type_fields,
 )
-from packflow.plans.collect import admit_pulls, merge_history
+from packflow.plans.collect import admit_pulls
+from packflow.plans.history import merge_history, pulled_results
 from packflow.session import materialize, scratch_table
 from packflow.sinks.merge import days_in, merge_by_day, merge_by_device
 from packflow.sources import production
 from packflow.sources.feeds import read_feed
-from packflow.sources.landing import Landing, watch_landing
+from packflow.sources.landing import TXT_PULLS, Landing, has_drops, watch_landing
+from packflow.streaming.repeats import first_within_horizon
 from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write, append, day_of
 
@@ -55,19 +53,21 @@ def stream_collect_results(
 ) -> DataFrame:
     """Merge result files into the history as they land, and quarantine the broken ones.
 
-    The tables are those of the batch collect job, so the two can take over from each other. Spark's
-    file streams do not see empty files; only the batch job lists those as pulls.
+    The tables are those of the batch collect job, so the two can take over from each other. If the
+    folder is filled in drops, only their announcements are watched, and ``batch_files`` counts
+    drops. Otherwise empty pulls go unseen, and are left to the batch job.
     """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        landing = Landing(spark, landing_dir, code_page, listed=batch)
-        lines = landing.read_lines(production.unloaded(warehouse, TXT, landing.txt_pulls()))
-        accepted, registration = admit_pulls(lines, TXT)
-        return [*merge_history(warehouse, TXT, accepted), *registration, landing.report(warehouse)]
-
-    with watch_landing(spark, landing_dir, TXT_RESULT_FILE, batch_files) as landed:
-        warehouse = run_stream(landed, data_dir, "collect_results", merge, every)
-    return warehouse.table(production.table_name(TXT, "history")).select(
+        landing = Landing.news(warehouse, landing_dir, TXT_PULLS, code_page, seen=batch)
+        files = production.unloaded(warehouse, TXT, landing.txt_pulls())
+        accepted, registration = admit_pulls(landing.read_lines(files), TXT, files)
+        return [*merge_history(warehouse, TXT, accepted), *registration, *landing.report(warehouse)]
+
+    landed = watch_landing(spark, landing_dir, TXT_PULLS, batch_files)
+    name = "collect_drops" if has_drops(landing_dir) else "collect_results"
+    warehouse = run_stream(landed, Warehouse.open(spark, data_dir), name, merge, every)
+    return pulled_results(warehouse, TXT).select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
     )
 
@@ -78,18 +78,25 @@ def stream_dedup_results(
     *,
     feed_dir: str,
     horizon_hours: int = 72,
+    late_hours: int = 1,
     every: str | None = None,
     batch_files: int | None = None,
 ) -> DataFrame:
     """Pass a line on unless the same one was passed on within the last ``horizon_hours``.
 
-    Pulls must arrive in the order of their load times. Only the days within the horizon are ever
-    consulted, so the memory does not grow with the feed. Short lines are dropped by themselves.
+    Pulls must arrive in the order of their load times; one that is over ``late_hours`` behind the
+    others is ignored. What was passed on is remembered in the state store until the horizon has
+    passed it, so the memory does not grow with the feed. Short lines are dropped by themselves.
     """
+
+    def store(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+        return [append(PASSED_LINES, batch, day=day_of("loaded_at"))]
+
     stream = read_feed(spark, feed_dir, "result_lines", batch_files)
-    update = partial(_pass_on, horizon=timedelta(hours=horizon_hours))
-    passed = run_stream(stream, data_dir, PASSED_LINES, update, every).table(PASSED_LINES)
-    return passed.select(*DEVICE, "record_text", "occurrence", "loaded_at")
+    lines, _ = quarantine_malformed(stream, TXT, scope="row")
+    hour = clock.HOUR_SECONDS
+    passed = first_within_horizon(lines, horizon_hours * hour, late_hours * hour)
+    return run_stream(passed, data_dir, PASSED_LINES, store, every).table(PASSED_LINES)
 
 
 def stream_hourly_production(
@@ -126,36 +133,6 @@ def stream_plan_progress(
     return warehouse.table(PLAN_PROGRESS).drop("loaded_at")
 
 
-def _pass_on(warehouse: Warehouse, batch: DataFrame, horizon: timedelta) -> list[Write]:
-    lines, _ = quarantine_malformed(batch, TXT, scope="row")
-    waiting = materialize(number_occurrences(lines, TXT).select(*IDENTITY, "loaded_at"))
-    earliest, latest = waiting.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if earliest is None:
-        return [append(PASSED_LINES, waiting)]
-    if warehouse.has(PASSED_LINES):
-        oldest_day = (earliest - horizon).date().isoformat()
-        remembered = warehouse.table(PASSED_LINES, lambda day: day >= oldest_day)
-        waiting = _beyond_horizon(waiting, remembered, horizon)
-    # A micro-batch that spans more than the horizon can pass the same line several times.
-    passed = []
-    while True:
-        firsts = waiting.groupBy(*IDENTITY).agg(F.min("loaded_at").alias("loaded_at"))
-        passed.append(firsts)
-        if latest - earliest <= horizon * len(passed):
-            break
-        waiting = scratch_table(_beyond_horizon(waiting, firsts, horizon))
-        if waiting.isEmpty():
-            break
-    return [append(PASSED_LINES, union_all(passed), day=day_of("loaded_at"))]
-
-
-def _beyond_horizon(lines: DataFrame, passed: DataFrame, horizon: timedelta) -> DataFrame:
-    forgotten_after = F.max("loaded_at") + clock.seconds(int(horizon.total_seconds()))
-    memory = passed.groupBy(*IDENTITY).agg(forgotten_after.alias("until"))
-    known = lines.join(memory, IDENTITY, "left")
-    return known.where("until is null or loaded_at > until").drop("until")
-
-
 def _first_seen(warehouse: Warehouse, owner: str, batch: DataFrame) -> tuple[DataFrame, Write]:
     """The results that the ``owner`` table has not counted yet, and the write that notes them."""
     table, made_on = f"{owner}_seen", production_day(TXT)

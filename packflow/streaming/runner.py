@@ -1,8 +1,11 @@
 """Running a stream into a warehouse exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from packflow.session import scratch_scope
 from packflow.warehouse import Warehouse, Write
@@ -11,27 +14,55 @@ Update = Callable[[Warehouse, DataFrame], list[Write]]
 
 
 def run_stream(
-    stream: DataFrame, target: Warehouse | str, name: str, update: Update, every: str | None = None
+    stream: DataFrame,
+    target: Warehouse | str,
+    name: str,
+    update: Update,
+    every: str | None = None,
+    beside: Mapping[str, tuple[DataFrame, Update]] | None = None,
 ) -> Warehouse:
     """Commit the writes that ``update`` makes of each micro-batch, and return the warehouse.
 
     The batch's number is part of its commit. Spark offers a batch again if it stopped before
-    noting its own progress, and that number is how the repeat is recognised.
+    noting its own progress, and that number is how the repeat is recognised. Further streams may
+    keep running ``beside`` the first. They take turns to commit, and end when any of them does.
     """
-    spark = stream.sparkSession
-    warehouse = Warehouse.open(spark, target) if isinstance(target, str) else target
+    warehouse = Warehouse.open(stream.sparkSession, target) if isinstance(target, str) else target
     if not warehouse.version:
         warehouse.commit()
+    streams, turn = {name: (stream, update), **(beside or {})}, threading.Lock()
+    with ExitStack() as stack:
+        queries = [
+            stack.enter_context(_started(warehouse, own_name, *own, every, turn))
+            for own_name, own in streams.items()
+        ]
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    drained = Warehouse.open(warehouse.spark, warehouse.root)
+    if drained.mark(name) is None:
+        nothing = warehouse.spark.createDataFrame([], stream.schema)
+        drained.commit(*update(drained, nothing), **{name: -1})
+    return drained
+
 
+@contextmanager
+def _started(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    update: Update,
+    every: str | None,
+    turn: AbstractContextManager,
+) -> Iterator[StreamingQuery]:
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        current = Warehouse.open(spark, warehouse.root)
-        committed = current.mark(name)
-        if committed is None or batch_id > committed:
-            with scratch_scope(batch.sparkSession):
-                current.commit(*update(current, batch), **{name: batch_id})
-        else:
-            # Stateful operators only save their state when their output is consumed.
-            batch.write.format("noop").mode("append").save()
+        with turn, scratch_scope(batch.sparkSession):
+            current = Warehouse.open(warehouse.spark, warehouse.root)
+            committed = current.mark(name)
+            if committed is not None and batch_id <= committed:
+                # Stateful operators only save their state when their output is consumed.
+                batch.write.format("noop").mode("append").save()
+            elif writes := update(current, batch):
+                current.commit(*writes, **{name: batch_id})
 
     query = (
         stream.writeStream.foreachBatch(commit_batch)
@@ -40,11 +71,6 @@ def run_stream(
         .start()
     )
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
-    drained = Warehouse.open(spark, warehouse.root)
-    if drained.mark(name) is None:
-        nothing = spark.createDataFrame([], stream.schema)
-        drained.commit(*update(drained, nothing), **{name: -1})
-    return drained

@@ -6,6 +6,8 @@ whose other texts are empty. For a feed that has ended, pass ``close``: the job
 decides all that is still open. Events that arrive for the closed period afterwards are late.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +17,18 @@ from packflow import storage
 from packflow.functions import clock
 from packflow.operators import transfers
 from packflow.operators.transfers import CHANNEL
-from packflow.session import materialize
+from packflow.session import materialize, scratch_table
 from packflow.sources.feeds import read_feed
 from packflow.streaming.runner import Update, run_stream
-from packflow.warehouse import Warehouse, Write, append
+from packflow.streaming.timers import DISORDER_SECONDS, SLOT_MICROS, Event, judge_slots, slot_end
+from packflow.warehouse import Warehouse, Write, append, replace
 
 HEARTBEAT = "heartbeat"
 REPLY_MATCHES = "reply_matches"
 DELIVERIES = "deliveries"
+DELIVERY_ALARMS = "delivery_alarms"
 
-# Spark drops an event that lies exactly on the watermark, hence the extra seconds.
-_DISORDER_SECONDS = clock.HOUR_SECONDS + 2
+_ALARM = "event_id: bigint, sent_at: bigint, seen_at: bigint"
 
 
 def stream_match_replies(
@@ -76,6 +79,7 @@ def stream_delivery_status(
     data_dir: str,
     *,
     feed_dir: str,
+    alarm_seconds: int = transfers.MARKER_GONE_SECONDS,
     every: str | None = None,
     batch_files: int | None = None,
     close: bool = False,
@@ -86,6 +90,10 @@ def stream_delivery_status(
     released together when the watermark closes a window. A delivery is judged in the window whose
     first half it falls into, which holds every marker that can matter to it. The state is one row
     per event and window, so a busy device does not pile up in one place.
+
+    That takes an hour, and for ever on a quiet feed. A stream that keeps running therefore also
+    lists a delivery as provisionally stuck in ``delivery_alarms`` if its marker is still there
+    ``alarm_seconds`` after it was reported. A late event withdraws the alarm.
     """
     span = transfers.MARKER_GONE_SECONDS
     feed = _EventFeed(spark, data_dir, feed_dir, DELIVERIES, batch_files)
@@ -99,7 +107,47 @@ def stream_delivery_status(
         own = judged.where(clock.to_seconds("sent_at") < F.col("opens") + span)
         return [append(DELIVERIES, own.drop("opens", "file_id"))]
 
-    return feed.run(closed, store, every, close_after=2 * span if close else None)
+    alarms = {DELIVERY_ALARMS: (_alarms(feed.events, alarm_seconds), _list_alarms)} if every else {}
+    return feed.run(closed, store, every, 2 * span if close else None, **alarms)
+
+
+def _alarms(events: DataFrame, alarm_seconds: int) -> DataFrame:
+    """A marker also goes to the slot before its own, where its delivery may lie."""
+    kind = F.col("event_kind")
+    reach = F.when(kind == "sent", F.lit([0])).otherwise(F.lit([0, SLOT_MICROS]))
+    slotted = events.where(kind.isin(*transfers.DELIVERY_KINDS)).withColumn("back", F.explode(reach))
+    slotted = slotted.withColumn("slot_end", slot_end() - F.col("back"))
+    return judge_slots(slotted, CHANNEL, _overdue_deliveries, _ALARM, alarm_seconds)
+
+
+def _overdue_deliveries(events: list[Event]) -> Iterator[tuple]:
+    times = {kind: [one.at for one in events if one.kind == kind] for kind in transfers.DELIVERY_KINDS}
+
+    def first(kind: str, earliest: int, latest: int) -> int | None:
+        place = bisect_left(times[kind], earliest)
+        return next((at for at in times[kind][place : place + 1] if at <= latest), None)
+
+    for sent in (event for event in events if event.kind == "sent" and event.overdue):
+        seen_by = sent.at + transfers.MARKER_SEEN_SECONDS * clock.MICROS
+        gone_by = sent.at + transfers.MARKER_GONE_SECONDS * clock.MICROS
+        seen_at = first("marker_seen", sent.at, seen_by)
+        if seen_at is not None and first("marker_gone", seen_at, gone_by) is None:
+            yield sent.event_id, sent.at, seen_at
+
+
+def _list_alarms(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+    """Replace the alarms of the slots that were judged. Settled slots have their final verdicts."""
+    slots, slot = scratch_table(batch), [*CHANNEL, "slot_end"]
+    settled = slots.agg(F.max("settled")).first()[0]
+    if settled is None and warehouse.has(DELIVERY_ALARMS):
+        return []
+    times = {name: clock.from_micros(F.col(name)) for name in ("sent_at", "seen_at")}
+    alarms = slots.select(*slot, F.inline("findings")).withColumns(times)
+    alarms = alarms.withColumn("delivery_status", F.lit("stuck"))
+    if warehouse.has(DELIVERY_ALARMS):
+        standing = warehouse.table(DELIVERY_ALARMS).where(F.col("slot_end") > settled)
+        alarms = alarms.unionByName(standing.join(slots, slot, "left_anti"))
+    return [replace(DELIVERY_ALARMS, alarms)]
 
 
 class _EventFeed:
@@ -114,30 +162,30 @@ class _EventFeed:
         filesystem, path = storage.resolve(self._heartbeat_dir)
         filesystem.create_dir(path)
         heartbeats = read_feed(spark, self._heartbeat_dir, "transfer_events")
-        self._events = read_feed(spark, feed_dir, "transfer_events", batch_files).union(heartbeats)
+        self.events = read_feed(spark, feed_dir, "transfer_events", batch_files).union(heartbeats)
 
     def watermarked(self, *kinds: str) -> DataFrame:
-        events = self._events.where(F.col("event_kind").isin(*kinds, HEARTBEAT))
+        events = self.events.where(F.col("event_kind").isin(*kinds, HEARTBEAT))
         timed = events.withColumn("instant", clock.as_instant("event_at"))
-        return timed.withWatermark("instant", f"{_DISORDER_SECONDS} seconds")
+        return timed.withWatermark("instant", f"{DISORDER_SECONDS} seconds")
 
     def run(
-        self, stream: DataFrame, store: Update, every: str | None, close_after: int | None
+        self, stream: DataFrame, store: Update, every: str | None, close_after: int | None, **beside
     ) -> DataFrame:
         """Run the stream; then, if asked, move its watermark that many seconds past the feed."""
         if every and close_after is not None:
             raise ValueError("a stream that keeps running cannot be closed")
-        warehouse = run_stream(stream, self._warehouse, self._table, store, every)
+        warehouse = run_stream(stream, self._warehouse, self._table, store, every, beside)
         if close_after is not None and self._send_heartbeat(close_after):
             warehouse = run_stream(stream, warehouse, self._table, store)
         return warehouse.table(self._table)
 
     def _send_heartbeat(self, seconds: int) -> bool:
         spark = self._warehouse.spark
-        reader = spark.read.schema(self._events.schema).option("recursiveFileLookup", True)
+        reader = spark.read.schema(self.events.schema).option("recursiveFileLookup", True)
         (last,) = reader.parquet(self._feed_dir).agg(F.max("event_at")).first()
         if last is not None:
-            due = last + timedelta(seconds=_DISORDER_SECONDS + seconds + 2)
+            due = last + timedelta(seconds=DISORDER_SECONDS + seconds + 2)
             heartbeat = spark.range(1, numPartitions=1).select(
                 F.col("id").alias("event_id"),
                 *(F.lit("").alias(name) for name in CHANNEL),

@@ -15,10 +15,11 @@ from packflow.cli import jobs
 from packflow.session import concurrently
 from packflow.streaming import results, transfers
 from packflow.streaming.instructions import LATEST_CHANGES, stream_instruction_changes
+from packflow.streaming.outages import stream_device_outages
 from packflow.streaming.replies import stream_ack_errors
 from packflow.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import NOON, Plant, ack, after, pull, result_line, values
+from tests.support import NOON, Plant, ack, after, event, pull, result_line, values
 
 ONE, TWO, FOUR = (result_line(actual_qty=packs) for packs in (1, 2, 4))
 
@@ -30,10 +31,6 @@ def replay(site, job, table, *deliveries):
     return result
 
 
-def event(event_id: int, kind: str, seconds: float, **columns) -> dict:
-    return dict(event_id=event_id, event_kind=kind, event_at=after(seconds=seconds), **columns)
-
-
 def heartbeat() -> dict:
     return event(0, transfers.HEARTBEAT, 86400, area="", device_id="", file_key="")
 
@@ -54,6 +51,8 @@ def test_an_empty_folder_gives_an_empty_table(spark, tmp_path):
         (results.stream_plan_progress, "result_lines", ("loaded_at", "pull_id")),
         (stream_instruction_changes, "instruction_changes", ("change_id",)),
         (transfers.stream_delivery_status, "transfer_events", ("event_at", "event_id")),
+        (results.stream_dedup_results, "result_lines", ("loaded_at", "pull_id")),
+        (stream_device_outages, "transfer_events", ("event_at", "event_id")),
     ],
 )
 def test_cutting_a_backlog_does_not_change_the_result(spark, tmp_path, job, table, arrival):
@@ -212,7 +211,7 @@ def test_closing_a_feed_decides_its_last_events_once(plant):
     assert values(decided, "event_id", "delivery_status") == [(2, "never_seen")]
 
 
-def test_a_micro_batch_of_one_key_leaves_the_folders_of_other_devices_alone(plant):
+def test_a_micro_batch_of_one_key_leaves_the_folders_of_other_devices_alone(plant, device_buckets):
     site, job = plant(), stream_instruction_changes
     replay(site, job, "instruction_changes", [{"device_id": name} for name in ("D1", "D2", "D3")])
     before = site.warehouse.folders(LATEST_CHANGES)
