@@ -1,12 +1,13 @@
 """Weighing the abusive words of a text by how they are spelled and what stands around them."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from packflow.llm.batches import Memo, offsets_of, to_list
 from packflow.llm.lexicon import LexiconTrie
@@ -36,6 +37,7 @@ _OPEN_QUOTE = re.compile(
 _CLOSING_QUOTE = re.compile(r"""["“”»]|['’](?!\w)""")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _WORD = re.compile(r"\w+")
+_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}@$*]")
 
 
 @dataclass(frozen=True)
@@ -79,15 +81,35 @@ class WordSplitter:
 
 
 class AbuseMeter:
-    """Measures texts against a lexicon."""
+    """Measures texts against a lexicon; long ones in parts of ``part_size``, to the same effect."""
 
-    def __init__(self, lexicon: Lexicon):
+    def __init__(self, lexicon: Lexicon, part_size: int = 1 << 20):
+        self._part_size = part_size
         self._trie, self._harmless = LexiconTrie(lexicon.terms, lexicon.stems), lexicon.harmless
         self._split, self._weights = WordSplitter(), Memo(self._weigh, pa.float64())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's evidence, which sums its words' weights in context, and its word count."""
+        is_long = pc.greater(pc.binary_length(texts), self._part_size)
+        evidence, words = self._measure(pc.if_else(is_long, "", texts))
+        for number in np.flatnonzero(is_long).tolist():
+            evidence[number], words[number] = sum(self._in_parts(texts[number].as_py()))
+        return evidence, words
+
+    def _in_parts(self, text: str) -> Iterator[np.ndarray]:
+        """A part counts the words that begin in it, and sees as much beyond as their windows do."""
+        for start in range(0, len(text), self._part_size):
+            stop = start + self._part_size
+            word_end = _BETWEEN_WORDS.search(text, stop)
+            first = max(start - _QUOTE_WINDOW, 0)
+            seen = text[first : word_end.start() + _QUOTE_WINDOW if word_end else None]
+            yield np.ravel(self._measure(pa.array([seen]), range(start - first, stop - first)))
+
+    def _measure(self, texts: pa.Array, own: range | None = None) -> tuple[np.ndarray, np.ndarray]:
         whole, words, starts, bounds = self._split(texts)
+        if own:
+            counted = slice(*np.searchsorted(starts, [own.start, own.stop], "right"))
+            words, starts = words[counted], starts[counted]
         weights = self._weights(words).to_numpy()
         hits = np.flatnonzero(weights)
         begins = starts[hits]
@@ -97,7 +119,7 @@ class AbuseMeter:
         highs = np.minimum(ends + _QUOTE_WINDOW, bounds[owners + 1])
         windows = np.column_stack([lows, begins, ends, highs]).tolist()
         factors = [context_factor(whole[a:b], whole[c:d]) for a, b, c, d in windows]
-        evidence = np.bincount(owners, weights[hits] * factors, len(texts))
+        evidence = np.bincount(owners, weights[hits] * factors, len(texts)).astype(float)
         return evidence, np.diff(np.searchsorted(starts, bounds))
 
     def _weigh(self, words: pa.Array) -> list[float]:

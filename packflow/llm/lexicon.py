@@ -14,7 +14,8 @@ import numpy as np
 EDIT_DISCOUNT = 0.7
 
 _MAX_EDITS = 2
-_MAX_LETTERS = 62
+# The positions in a longer entry and its misspellings do not fit the bits of one integer.
+_MAX_LETTERS = 59
 _BATCH = 1 << 15
 
 
@@ -32,29 +33,36 @@ class _Node:
 
 
 class LexiconTrie:
-    """Weighted terms, which match whole words, and stems, which match the words they begin."""
+    """Weighted terms, which match whole words, and stems, which match the words they begin.
+
+    A term of more than 59 letters matches only as it is spelled.
+    """
 
     def __init__(self, terms: Mapping[str, float], stems: Mapping[str, float]):
-        self._root = _Node(edits=_MAX_EDITS)
-        for term, weight in terms.items():
-            self._add(term, allowed_edits(len(term))).term = weight
-        for stem, weight in stems.items():
-            self._add(stem, 0).stem = weight
-        self._width = max(map(len, [*terms, *stems]), default=0) + _MAX_EDITS + 1
-        if self._width > _MAX_LETTERS:
-            raise ValueError(
-                f"a lexicon entry is over {_MAX_LETTERS - _MAX_EDITS - 1} letters long"
-            )
+        self._root, self._width, self._long = _Node(edits=_MAX_EDITS), _MAX_EDITS + 1, []
+        for entries, is_term in ((terms, True), (stems, False)):
+            for entry, weight in entries.items():
+                if len(entry) > _MAX_LETTERS:
+                    self._long.append((entry, weight, is_term))
+                elif is_term:
+                    self._add(entry, allowed_edits(len(entry))).term = weight
+                else:
+                    self._add(entry, 0).stem = weight
 
     def weights(self, words: Sequence[str]) -> np.ndarray:
         """The weight of each word's best match, discounted for every edit; 0 if it has none."""
-        # A word that is cut to this width is still too long to match any term.
+        # A word that is cut to this width is still too long to match any term in the trie.
         spelled = np.array(words, f"<U{self._width}")
         batches = [self._walk(spelled[n : n + _BATCH]) for n in range(0, len(words), _BATCH)]
-        return np.concatenate([np.zeros(0), *batches])
+        best = np.concatenate([np.zeros(0), *batches])
+        for place, word in enumerate(words if self._long else []):
+            for entry, weight, is_term in self._long if len(word) > _MAX_LETTERS else []:
+                if word == entry or (not is_term and word.startswith(entry)):
+                    best[place] = max(best[place], weight)
+        return best
 
     def _add(self, entry: str, edits: int) -> _Node:
-        node = self._root
+        node, self._width = self._root, max(self._width, len(entry) + _MAX_EDITS + 1)
         for letter in map(ord, entry):
             node = node.children.setdefault(letter, _Node())
             node.edits = max(node.edits, edits)

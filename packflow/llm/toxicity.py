@@ -17,10 +17,8 @@ from packflow.llm.lexicon import LexiconTrie
 from packflow.session import scratch_scope, scratch_table
 
 _SLICE_BYTES = 1 << 21
-_MAX_TERM_LETTERS = 40
 _STEM_LETTERS = (4, 8)
 _MIN_WEIGHT = 0.45
-_MIN_SHARE = 0.004
 _COPY_SKETCH = 8
 _PRIOR_STRENGTH = 0.1
 
@@ -38,8 +36,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Every word of the whole ``text`` is matched against the lexicon, misspellings included, and
     weighed by the window around it, in which quotation counts less and address more. A null or
-    empty text has no evidence and so the lowest score. Rows are scored on their own, repeated or
-    not, and nothing is shuffled.
+    empty text has no evidence and so the lowest score. A long one is read in overlapping parts.
+    Rows are scored on their own, repeated or not; nothing is shuffled, and no rows give none.
     """
     meter = per_worker(docs.sparkSession, lambda: AbuseMeter(model.lexicon))
     coefficients = np.array(model.coefficients)
@@ -57,47 +55,47 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Mapping[str, float] | None = None,
     max_examples: int = 200_000,
-    max_entries: int = 5_000,
 ) -> ToxicityModel:
     """Learn a model from the ``text`` of the documents that ``labels`` marks ``toxic``, 1 or 0.
 
-    At most ``max_examples`` labels are used, chosen by hash, so they can be broadcast and the
-    corpus is not shuffled. A word becomes a term if the documents that have it are surely toxic
-    about half the time or more, and a beginning becomes a stem if the same holds for the words that
-    have it. The best ``max_entries`` of each join ``known_terms``. Look-alikes from clean documents
-    are exempted.
+    The only bound is ``max_examples``: so many labelled documents are chosen by hash, so that their
+    labels can be broadcast and the texts are not shuffled. A word becomes a term if the examples
+    that have it are surely toxic about half the time or more, which takes four of them at least. A
+    beginning becomes a stem if the same holds for the words that have it. All of them join
+    ``known_terms``, and all their look-alikes from clean examples are exempted.
 
-    Null labels and ids are ignored, and a document with both labels is toxic. Without examples, the
-    model knows ``known_terms`` alone.
+    Near copies of a toxic text share the weight of one example, or all its rare words would seem
+    toxic. Null labels and ids are ignored, and a document with both labels is toxic. Without
+    examples, the model knows ``known_terms`` alone.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     labels = F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     with scratch_scope(docs.sparkSession):
         examples = docs.select("doc_id", whole_text().alias("text")).join(labels, "doc_id")
-        examples = _without_toxic_copies(scratch_table(examples))
+        examples = _with_weights(scratch_table(examples))
         words = scratch_table(_count_words(examples))
-        least = _MIN_SHARE * examples.where("toxic").count()
-        terms = _surely_toxic(words.where(F.col("toxic") >= least), max_entries)
-        stems = _surely_toxic(_count_stems(words).where(F.col("uses") >= least), max_entries)
-        lexicon = Lexicon(terms | dict(known_terms or {}), stems)
-        lexicon = replace(lexicon, harmless=_look_alikes(words, lexicon, 20 * max_entries))
+        terms = _surely_toxic(words) | dict(known_terms or {})
+        lexicon = Lexicon(terms, _surely_toxic(_count_stems(words)))
+        lexicon = replace(lexicon, harmless=_look_alikes(words, lexicon))
         return _calibrate(examples, ToxicityModel(lexicon))
 
 
-def _without_toxic_copies(examples: DataFrame) -> DataFrame:
-    """Near copies of a toxic text are one example, or all its rare words would seem toxic."""
+def _with_weights(examples: DataFrame) -> DataFrame:
+    """A toxic example has as many copies as there are examples with half of its sketch."""
     hashes = F.explode(sketch("text", _COPY_SKETCH)).alias("hash")
     hashes = scratch_table(examples.where("toxic").select("doc_id", hashes))
-    firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-    own = firsts.groupBy("doc_id").agg(F.count("*").alias("own"))
-    counts = hashes.groupBy("doc_id").count().join(own, "doc_id", "left")
-    copies = scratch_table(counts.where("2 * nvl(own, 0) <= count").select("doc_id"))
-    return examples.join(F.broadcast(copies), "doc_id", "anti")
+    holders = F.sort_array(F.collect_list("count"))
+    copies = F.get(holders, (F.count("*") / 2).cast("int")).alias("copies")
+    counted = hashes.join(hashes.groupBy("hash").count(), "hash").groupBy("doc_id").agg(copies)
+    copied = F.broadcast(scratch_table(counted.where("copies > 1")))
+    weight = F.expr("1 / nvl(copies, 1)")
+    return examples.join(copied, "doc_id", "left").withColumn("weight", weight)
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and how many ``clean`` examples each word occurs."""
+    """The weight of the ``toxic`` and of the ``clean`` examples in which each word occurs."""
     splitter = per_worker(examples.sparkSession, WordSplitter)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -105,21 +103,21 @@ def _count_words(examples: DataFrame) -> DataFrame:
         words = pc.dictionary_encode(words)
         owners = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, bounds)))
         pairs = np.sort(owners << 32 | words.indices.to_numpy())
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]
-        counts = np.bincount(2 * (pairs & 0xFFFFFFFF) + toxic, minlength=2 * len(words.dictionary))
+        owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+        cells = 2 * numbers + batch["toxic"].to_numpy(zero_copy_only=False)[owners]
+        sums = np.bincount(cells, batch["weight"].to_numpy()[owners], 2 * len(words.dictionary))
+        clean, toxic = sums.astype(float).reshape(-1, 2).T
         entries = words.dictionary.cast(pa.string())
-        return pa.record_batch({"entry": entries, "toxic": counts[1::2], "clean": counts[::2]})
+        return pa.record_batch({"entry": entries, "toxic": toxic, "clean": clean})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (count(batch[part]) for part in byte_ranges(batch["text"], _SLICE_BYTES))
 
-    counted = examples.select("text", "toxic").mapInArrow(
-        run, "entry string, toxic long, clean long"
-    )
-    words = counted.where(F.length("entry") <= _MAX_TERM_LETTERS).groupBy("entry")
-    return words.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    weighed = examples.select("text", "toxic", "weight")
+    words = weighed.mapInArrow(run, "entry string, toxic double, clean double").groupBy("entry")
+    # Rounding hides the order in which the shares were added.
+    return words.agg(*(F.round(F.sum(name), 6).alias(name) for name in ("toxic", "clean")))
 
 
 def _count_stems(words: DataFrame) -> DataFrame:
@@ -127,16 +125,14 @@ def _count_stems(words: DataFrame) -> DataFrame:
     lengths = F.explode(F.sequence(*map(F.lit, _STEM_LETTERS))).alias("letters")
     stems = words.select("*", lengths).where("letters < length(entry)")
     return stems.groupBy(F.expr("left(entry, letters)").alias("entry")).agg(
-        F.count_if(F.expr("toxic > clean")).alias("toxic"),
+        F.round(F.sum(F.expr("if(toxic > clean, least(toxic, 1), 0)")), 6).alias("toxic"),
         F.count_if(F.expr("toxic <= clean")).alias("clean"),
-        F.sum("toxic").alias("uses"),
     )
 
 
-def _surely_toxic(counts: DataFrame, limit: int) -> dict[str, float]:
+def _surely_toxic(counts: DataFrame) -> dict[str, float]:
     weighed = counts.select("entry", _wilson_floor(F.col("toxic"), F.col("clean")).alias("weight"))
-    best = weighed.where(F.col("weight") >= _MIN_WEIGHT).orderBy(F.desc("weight"), "entry")
-    return dict(best.limit(limit).collect())
+    return dict(weighed.where(F.col("weight") >= _MIN_WEIGHT).collect())
 
 
 def _wilson_floor(hits: Column, misses: Column, z: float = 1.96) -> Column:
@@ -145,8 +141,8 @@ def _wilson_floor(hits: Column, misses: Column, z: float = 1.96) -> Column:
     return (hits + z * z / 2 - z * F.sqrt(hits * misses / trials + z * z / 4)) / (trials + z * z)
 
 
-def _look_alikes(words: DataFrame, lexicon: Lexicon, limit: int) -> frozenset[str]:
-    """The commonest words that match the lexicon without being terms, but recur in clean texts."""
+def _look_alikes(words: DataFrame, lexicon: Lexicon) -> frozenset[str]:
+    """The words that match the lexicon without being terms, but recur in clean texts."""
     trie = per_worker(words.sparkSession, lambda: LexiconTrie(lexicon.terms, lexicon.stems))
     matched = with_columns(
         words.where("clean > 1 and clean > toxic"),
@@ -154,8 +150,8 @@ def _look_alikes(words: DataFrame, lexicon: Lexicon, limit: int) -> frozenset[st
         lambda entries: [trie().weights(to_list(entries))],
         F.col("entry"),
     )
-    commonest = matched.where("weight > 0").orderBy(F.desc("clean"), "entry").limit(limit)
-    return frozenset(row.entry for row in commonest.collect()).difference(lexicon.terms)
+    alike = matched.where("weight > 0").select("entry")
+    return frozenset(row.entry for row in alike.collect()).difference(lexicon.terms)
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -163,7 +159,7 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
     cells = score_toxicity(examples, model).groupBy(
         F.round(F.log1p("evidence"), 1), F.round(F.log1p("n_words"), 1), "toxic"
     )
-    evidence, words, toxic, counts = np.array(cells.count().collect(), float).reshape(-1, 4).T
+    evidence, words, toxic, counts = np.array(cells.sum("weight").collect(), float).reshape(-1, 4).T
     features, prior = _features(np.expm1(evidence), np.expm1(words)), np.array(model.coefficients)
 
     def loss(fitted: np.ndarray) -> float:

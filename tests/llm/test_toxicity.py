@@ -1,5 +1,7 @@
 """Toxicity scoring. The insults and their misspellings here are made up for the tests."""
 
+import random
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packflow.llm.abuse import ADDRESSED, QUOTED, REPORTED, AbuseMeter, Lexicon
+from packflow.llm.abuse import ADDRESSED, QUOTED, REPORTED, AbuseMeter, Lexicon, context_factor
 from packflow.llm.lexicon import EDIT_DISCOUNT, LexiconTrie, allowed_edits
 from packflow.llm.queries import document_toxicity
 from packflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -117,3 +119,41 @@ def test_held_out_accuracy_on_the_document_table(spark, data_root):
     assert predicted[(truth == 1) & (quality == 1)].mean() >= 0.98
     assert (predicted == truth).mean() >= 0.98
     assert predicted[truth == 0].mean() <= 0.01
+
+
+def test_hundreds_of_rare_insults_and_a_very_long_one_are_all_learned(spark, documents):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices("bcdfghjklmnpqruvxyz", k=k)) for k in [8] * 399 + [80]]
+    texts = [f"{prose(n, 30, 300)} {insults[n // 10] if n < 4000 else ''}" for n in range(12_000)]
+    labels = [(n, int(n < 4000)) for n in range(40_000) if n % 5]
+    docs = documents(texts)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS), max_examples=len(texts))
+    held_out = score_toxicity(docs.where("doc_id % 5 = 0"), model)
+    assert held_out.where("(score >= 0.5) != (doc_id < 4000)").count() == 0
+
+
+def plain_evidence(text: str) -> tuple[float, int]:
+    text, evidence = f" {text.lower()} ", 0.0
+    words = list(re.finditer(r"[^\W_]+(?:[@$*][^\W_]+)*", text))
+    for match in words:
+        word = match.group().translate(str.maketrans("013457@$", "oieastas"))
+        weights = [weight for stem, weight in LEXICON.stems.items() if word.startswith(stem)]
+        for term, weight in LEXICON.terms.items():
+            if (edits := edit_distance(word, term)) <= allowed_edits(len(term)):
+                weights.append(weight * EDIT_DISCOUNT**edits)
+        if weights and word not in LEXICON.harmless:
+            around = text[: match.start()][-160:], text[match.end() :][:160]
+            evidence += max(weights) * context_factor(*around)
+    return evidence, len(words)
+
+
+def test_whole_texts_score_as_in_plain_python_however_they_are_cut(documents):
+    chance = random.Random(1)
+    bits = ["Idiot", "1d10t", "idiom", "wortless", "blorfy", "you", "said", "é", "$", '"', ". "]
+    texts = ["".join(chance.choices([*bits, *" " * 9], k=chance.randrange(150))) for _ in range(60)]
+    expected = np.array([plain_evidence(text) for text in texts]).T
+    assert np.allclose(AbuseMeter(LEXICON, part_size=23)(pa.array(texts)), expected)
+    logits = -4 + 4 * np.log1p(expected[0]) + 2 * np.log1p(100 * expected[0] / (expected[1] + 100))
+    scored = score_toxicity(documents(texts), ToxicityModel(LEXICON))
+    scores = [row.score for row in scored.collect()]
+    assert np.allclose(scores, 1 / (1 + np.exp(-logits)))
