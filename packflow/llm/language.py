@@ -1,12 +1,14 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +60,11 @@ def fit_languages(
             for number in np.unique(numbers).tolist():
                 texts = batch["text"].filter(numbers == number)
                 for part in byte_ranges(texts, _SLICE_BYTES):
-                    features, sizes = hasher()(texts[part])
-                    totals[number][:-1] += np.bincount(features.ravel(), minlength=buckets)
-                    totals[number][-1] += np.count_nonzero(sizes)
+                    read = set()
+                    for owners, _, features in hasher()(texts[part]):
+                        totals[number][:-1] += np.bincount(features.ravel(), minlength=buckets)
+                        read.update(owners.tolist())
+                    totals[number][-1] += len(read)
         for number, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.record_batch({"cell": number * (buckets + 1) + used, "n": counts[used]})
@@ -83,14 +87,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole ``text``, and its ``score``.
 
     The score is the language's posterior probability, tempered because every character is counted
-    once for each length of n-gram. Ties go to the first language in alphabetical order. A text that
-    is null or has no letter is ``und`` with score 0, as is every text under a model that has
-    learned nothing. Rows are judged on their own, repeated or not, and nothing is shuffled.
+    once for each length of n-gram. It only compares the known languages, and is near 1 for any long
+    text. ``familiarity`` tells whether the text is in that language at all: it is the likelihood
+    per n-gram, on a scale from 0 for random n-grams to 1 for the texts that were learned from.
+
+    Ties go to the first language in alphabetical order. A text that is null or has no letter is
+    ``und`` with both numbers 0, as is every text under a model that has learned nothing. A very
+    long text is read in parts, to the same effect. Rows are judged on their own, repeated or not;
+    nothing is shuffled, and no rows give none.
     """
     scorer = per_worker(docs.sparkSession, lambda: _Scorer(model))
     return with_columns(
         docs,
-        "lang_pred string, score double",
+        "lang_pred string, score double, familiarity double",
         lambda texts: scorer()(texts),
         whole_text(),
         slice_bytes=_SLICE_BYTES,
@@ -100,26 +109,48 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 class _NgramHasher:
     """Turns texts into the rows of a sparse matrix of n-gram counts."""
 
-    def __init__(self, max_order: int, hash_bits: int):
-        self._max_order, self._shift = max_order, 32 - hash_bits
+    def __init__(self, max_order: int, hash_bits: int, part_size: int = _SLICE_BYTES):
+        self._max_order, self._shift, self._part_size = max_order, 32 - hash_bits, part_size
         self._letters = character_class(r"\p{L}")
         self._spelling = character_class(r"[\p{L}\p{M}]")
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of the n-grams, by length and place, and each text's number of places.
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Some texts' indices, their numbers of places, and the buckets by n-gram length and place.
 
-        Texts are lower-cased, and each run of other characters than letters becomes one space.
+        Texts are lower-cased, and each run of other characters than letters becomes one space. One
+        without a letter is left out, and a long one comes in several portions.
         """
-        padded = [f" {text} " for text in to_list(pc.utf8_lower(texts))]
+        is_long = pc.greater(pc.binary_length(texts), self._part_size)
+        padded = [f" {text} " for text in to_list(pc.utf8_lower(pc.if_else(is_long, "", texts)))]
         lengths = np.fromiter(map(len, padded), np.int64)
         points, starts = code_points("".join(padded)), offsets_of(lengths)[:-1]
+        characters, kept = self._spelled(points, starts)
+        kept &= np.repeat(np.logical_or.reduceat(self._letters.take(points), starts), lengths)
+        sizes = np.add.reduceat(kept, starts, dtype=np.int64)
+        if len(owners := np.flatnonzero(sizes)):
+            firsts = offsets_of(sizes[owners])[:-1]
+            yield owners, sizes[owners], self._buckets(characters[kept], firsts)
+        for owner in np.flatnonzero(is_long):
+            for features in self._in_parts(texts[owner].as_py()):
+                yield np.array([owner]), np.array(features.shape[1:]), features
+
+    def _in_parts(self, text: str) -> Iterator[np.ndarray]:
+        """Each part begins with the last characters of the one before, for its first n-grams."""
+        carried = np.zeros(0, np.uint32)
+        parts = (text[n : n + self._part_size] for n in range(0, len(text), self._part_size))
+        for part in chain(" ", parts, " ") if regex.search(r"\p{L}", text) else []:
+            points = np.concatenate([carried, code_points(pc.utf8_lower(part).as_py())])
+            characters, kept = self._spelled(points, [0])
+            yield self._buckets(characters[kept], [0])[:, len(carried) :]
+            carried = characters[kept][-self._max_order :]
+
+    def _spelled(self, points: np.ndarray, starts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         spelling = self._spelling.take(points)
         kept = spelling | np.roll(spelling, 1)
         kept[starts] = True
-        kept &= np.repeat(np.logical_or.reduceat(self._letters.take(points), starts), lengths)
-        sizes = np.add.reduceat(kept, starts, dtype=np.int64)
-        characters = np.where(spelling, points, _SPACE)[kept]
-        firsts = offsets_of(sizes[sizes > 0])[:-1]
+        return np.where(spelling, points, _SPACE), kept
+
+    def _buckets(self, characters: np.ndarray, firsts: Sequence[int]) -> np.ndarray:
         features = np.empty((self._max_order, len(characters)), np.intp)
         hashes = np.zeros_like(characters)
         for order in range(self._max_order):
@@ -127,24 +158,31 @@ class _NgramHasher:
             hashes[firsts] = order
             hashes = (hashes + characters) * _MULTIPLIER
             features[order] = hashes >> self._shift
-        return features, sizes
+        return features
 
 
 class _Scorer:
     def __init__(self, model: LanguageModel):
         self._model, self._hasher = model, _NgramHasher(model.max_order, model.hash_bits)
         self._names = pa.array([*model.languages, UNDETERMINED])
-
-    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        model, (features, sizes) = self._model, self._hasher(texts)
-        best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        if model.languages and sizes.any():
-            firsts = offsets_of(sizes[sizes > 0])[:-1]
-            products = [
-                np.add.reduceat(weights.take(features).sum(axis=0), firsts, dtype=np.float64)
-                for weights in model.log_likelihoods
-            ]
-            joint = np.column_stack(products) + model.log_priors
+        self._random = np.array([row.mean(dtype=float) for row in model.log_likelihoods])
+        self._usual = np.array([np.exp(row, dtype=float) @ row for row in model.log_likelihoods])
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        model = self._model
+        sums, ngrams = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+        for owners, sizes, features in self._hasher(texts) if model.languages else []:
+            ngrams[owners] += model.max_order * sizes
+            for language, weights in enumerate(model.log_likelihoods if features.size else []):
+                places, firsts = weights.take(features).sum(axis=0), offsets_of(sizes)[:-1]
+                sums[owners, language] += np.add.reduceat(places, firsts, dtype=float)
+        best = np.full(len(texts), len(model.languages))
+        scores, familiarity = np.zeros((2, len(texts)))
+        if len(read := np.flatnonzero(ngrams)):
+            joint = sums[read] + model.log_priors
             odds = np.exp((joint - joint.max(axis=1, keepdims=True)) / model.max_order)
-            best[sizes > 0], scores[sizes > 0] = joint.argmax(axis=1), 1 / odds.sum(axis=1)
-        return self._names.take(best), scores
+            best[read] = chosen = joint.argmax(axis=1)
+            scores[read] = 1 / odds.sum(axis=1)
+            gain = sums[read, chosen] / ngrams[read] - self._random[chosen]
+            familiarity[read] = gain / (self._usual - self._random)[chosen]
+        return self._names.take(best), scores, familiarity

@@ -1,11 +1,16 @@
 """Language identification learns from every labelled text and is right on held-out ones."""
 
+import math
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 
-from packflow.llm.language import fit_languages, identify_languages
+from packflow.llm.language import _NgramHasher, fit_languages, identify_languages
 from packflow.llm.queries import document_languages
 from tests.llm.support import by_id, table_rows, with_clashes
 
@@ -53,7 +58,7 @@ def test_odd_texts_and_rows(documents, model):
 def test_empty_tables(spark, documents, model):
     assert identify_languages(documents([]), model).collect() == []
     untaught = fit_languages(spark.createDataFrame([], SCHEMA))
-    assert identify_languages(documents(["words"]), untaught).first()[2:] == ("und", 0)
+    assert identify_languages(documents(["words"]), untaught).first()[2:] == ("und", 0, 0)
 
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
@@ -66,3 +71,40 @@ def test_held_out_accuracy_on_the_document_table(spark, small_dir):
     held_out = [doc for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 3 == 1]
     assert {doc["doc_id"] for doc in held_out} == {n for n, row in found.items() if row.held_out}
     assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) >= 0.97
+
+
+def plain_buckets(text: str) -> Counter:
+    spelled = regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text} ".lower())
+    buckets = Counter()
+    for end, length in product(range(1, len(spelled) + 1), range(1, 5)):
+        state = max(length - end, 0)
+        for letter in spelled[max(end - length, 0) : end]:
+            state = ((state ^ state >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+        buckets[state >> 15] += 1
+    return buckets
+
+
+def test_scores_are_those_of_a_plain_naive_bayes(documents, model):
+    taught = {lang: plain_buckets(text) for lang, text in EXAMPLES[:3]}
+    texts = ["d", "die", "is", "и the", "Kinder play", "x-ray 12", "中"]
+    for row in identify_languages(documents(texts), model).collect():
+        likelihoods = {
+            lang: math.prod(
+                ((counts[bucket] + 0.1) / (counts.total() + 0.1 * 2**17)) ** (times / 4)
+                for bucket, times in plain_buckets(row.text).items()
+            )
+            for lang, counts in taught.items()
+        }
+        assert row.lang_pred == max(likelihoods, key=likelihoods.get)
+        posterior = likelihoods[row.lang_pred] / sum(likelihoods.values())
+        assert row.score == pytest.approx(posterior, 1e-4)
+
+
+@pytest.mark.parametrize("part_size", [1, 2, 7, 1000])
+def test_reading_a_text_in_parts_changes_no_ngram(part_size):
+    texts = ["Ab,   -- 12 cdé  f", "1234 !!!!!!!!!", "", "...дети играют  ", "x"]
+    found = [Counter() for _ in texts]
+    for owners, sizes, features in _NgramHasher(4, 17, part_size)(pa.array(texts)):
+        for owner, column in zip(np.repeat(owners, sizes), features.T.tolist()):
+            found[owner].update(column)
+    assert found == [plain_buckets(text) if text.upper() != text else {} for text in texts]
