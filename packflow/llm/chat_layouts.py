@@ -5,7 +5,7 @@ mentions are hashed into a fingerprint, which selects that layout's mapping. Oth
 of fields and the values play no part. Supporting another layout takes a declaration, and no code.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import chain, product
@@ -17,7 +17,10 @@ from pyspark.sql.types import StringType, VariantType
 from packflow.llm.corpus import let, whole_text, with_fields
 from packflow.operators.ordered import row_number, scan_groups
 
-_PATH_DEPTH = 5
+# Spark's JSON parser refuses strings of some millions of characters, so these go round it.
+_LONG_STRING_BYTES = 1 << 20
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_STRETCH = r'(?:[^"\\]{1,4096}+|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,256}+'
 
 
 @dataclass(frozen=True)
@@ -127,16 +130,20 @@ def canonical_turns(
     A record is JSON text, a variant or a struct, and one table may mix layouts. A turn has a
     ``role`` and a ``text``, in which null becomes empty. If layouts share a fingerprint, the first
     wins. A record that is null, malformed or of no known layout keeps its row, with a null layout
-    and null turns; its paths show what to declare. Rows are converted on their own, and nothing is
-    shuffled.
+    and null turns; its paths, listed as deep as any layout reaches, show what to declare. Texts may
+    be of any length. Rows are converted on their own, and nothing is shuffled.
     """
     shapes = [(shape, layout.name) for layout in reversed(layouts) for shape in layout.shapes()]
-    known = F.lit(sorted(set().union(*(shape for shape, _ in shapes))))
+    known = sorted(set().union(*(shape for shape, _ in shapes)))
+    depth = max(1 + path.count(".") + path.count("[]") for path in known)
     names = {sha256("\n".join(sorted(shape)).encode()).hexdigest(): name for shape, name in shapes}
 
-    def describe(record: Column, paths: Column) -> Column:
-        digest = F.sha2(F.array_join(F.array_intersect(paths, known), "\n"), 256)
-        return let(digest, lambda fingerprint: convert(record, paths, fingerprint))
+    def describe(record: Column) -> Column:
+        def recognise(paths: Column) -> Column:
+            digest = F.sha2(F.array_join(F.array_intersect(paths, F.lit(known)), "\n"), 256)
+            return let(digest, lambda fingerprint: convert(record, paths, fingerprint))
+
+        return let(field_paths(record, depth), recognise)
 
     def convert(record: Column, paths: Column, fingerprint: Column) -> Column:
         name = _lookup(names, fingerprint)
@@ -151,13 +158,12 @@ def canonical_turns(
             F.coalesce(*turns).alias("turns"),
         )
 
-    kind = records.schema[column].dataType
-    parse = {StringType: F.try_parse_json, VariantType: F.col}.get(type(kind), F.to_variant_object)
-    described = let(
-        parse(column),
-        lambda record: let(field_paths(record), lambda paths: describe(record, paths)),
-    )
-    return with_fields(records, described)
+    kind, record = records.schema[column].dataType, F.col(column)
+    if isinstance(kind, VariantType):
+        return with_fields(records, describe(record))
+    if not isinstance(kind, StringType):
+        record = F.to_json(record, {"ignoreNullFields": "false"})
+    return with_fields(records, let(record, lambda text: _from_json(text, describe)))
 
 
 def gather_turns(rows: DataFrame, max_turns: int = 1024) -> DataFrame:
@@ -177,8 +183,8 @@ def gather_turns(rows: DataFrame, max_turns: int = 1024) -> DataFrame:
     return parts.agg(F.struct(ordered["content"].alias("turns")).alias("record"))
 
 
-def field_paths(record: Column) -> Column:
-    """The sorted distinct paths of a variant's fields; ``[]`` stands for the elements of a list."""
+def field_paths(record: Column, depth: int) -> Column:
+    """The sorted paths of a variant's fields, down to a depth; ``[]`` stands for a list's items."""
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
@@ -205,10 +211,53 @@ def field_paths(record: Column) -> Column:
         return F.struct(level, paths).cast(kind)
 
     root = state(F.array(node(F.lit(None), record)), F.array())
-    paths = F.aggregate(F.lit([0] * _PATH_DEPTH), root, descend).paths
+    paths = F.aggregate(F.lit([0] * depth), root, descend).paths
     return F.sort_array(F.filter(paths, lambda path: ~path.endswith("[]")))
 
 
+def _from_json(text: Column, describe: Callable[[Column], Column]) -> Column:
+    """Describe a JSON record, with each very long string taken out and put back into its turn.
+
+    Meanwhile its number stands in for it, between two copies of a mark that no text can hold: the
+    record's own hash.
+    """
+    is_long = F.octet_length(text) > _LONG_STRING_BYTES
+    strings = F.regexp_extract_all(text, F.lit(_JSON_STRING), 0).alias("strings")
+
+    def parse(aside: Column) -> Column:
+        def stand_in(string: Column, number: Column) -> Column:
+            marked = F.format_string('"%1$s%2$d%1$s"', aside.mark, number)
+            return F.when(F.octet_length(string) > _LONG_STRING_BYTES, marked).otherwise(string)
+
+        def original(piece: Column, place: Column) -> Column:
+            string = F.get(aside.strings, piece.try_cast("int"))
+            return F.when(place % 2 == 0, piece).otherwise(_unquoted(string))
+
+        def restored(turn: Column) -> Column:
+            pieces = (F.split(value, aside.mark) for value in (turn.role, turn.text))
+            whole = _turn(*(F.array_join(F.transform(some, original), "") for some in pieces))
+            return F.when(is_long, whole).otherwise(turn)
+
+        parts = F.zip_with(
+            F.split(text, _JSON_STRING),
+            F.transform(aside.strings, stand_in),
+            lambda between, string: F.concat_ws("", between, string),
+        )
+        record = F.try_parse_json(F.when(is_long, F.array_join(parts, "")).otherwise(text))
+        return let(
+            let(record, describe),
+            lambda found: found.withField("turns", F.transform(found.turns, restored)),
+        )
+
+    return let(F.when(is_long, F.struct(strings, F.sha2(text, 256).alias("mark"))), parse)
+
+
+def _unquoted(string: Column) -> Column:
+    """The text of a JSON string of any length, parsed in stretches that cut no escape."""
+    stretches = F.array_join(F.regexp_extract_all(string, F.lit(_JSON_STRETCH), 0), '","')
+    return F.array_join(F.from_json(F.format_string('["%s"]', stretches), "array<string>"), "")
+
+
 def _read(value: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(value, f"$.{path}", kind)
 

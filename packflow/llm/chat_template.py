@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packflow.functions.measures import joined_in_order
 from packflow.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 from packflow.llm.corpus import let, with_fields
 
@@ -110,6 +111,31 @@ def format_chats(
 
     The spans cover the texts of the trained roles and no marker. Any roles may follow in any order,
     and empty texts keep their turn. A record without turns gives the empty text, and one that is
-    null or of no known layout gives nulls. Rows are formatted on their own, repeated or not.
+    null or of no known layout gives nulls. Rows are formatted on their own, repeated or not, and
+    turns of any length whole. An empty table gives no rows.
     """
     return with_fields(canonical_turns(records, column, layouts), template.render(F.col("turns")))
+
+
+def conversation_digests(chats: DataFrame, template: Template = Template()) -> DataFrame:
+    """Counts and digests of what can be read back from the formatted parts of each conversation.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
+    ``loss_sha256`` all the text under the loss mask.
+    """
+    formatted = F.col("formatted")
+    read_back = F.struct(
+        template.parse(formatted).alias("turns"),
+        template.masked_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    # SHA-256 cannot be merged, so only here do the parts of a very long conversation meet.
+    conversations = with_fields(chats, read_back).groupBy("conv_id")
+    return conversations.agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sha2(joined_in_order("part", F.array_join(lines, "")), 256).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sha2(joined_in_order("part", F.col("loss")), 256).alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.min("layout").alias("layout"),
+    )

@@ -2,12 +2,13 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from packflow.llm.chat_layouts import LAYOUTS, Fields, Layout, canonical_turns, gather_turns
-from packflow.llm.chat_template import Template, format_chats
+from packflow.llm.chat_template import Template, conversation_digests, format_chats
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 
 EXCHANGE = [("user", "q"), ("assistant", "a")]
@@ -116,3 +117,30 @@ def test_unreadable_records_keep_their_rows_and_no_python_runs(spark):
 def test_a_marker_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(middle="\n")
+
+
+def test_a_layout_may_be_of_any_depth(spark):
+    deep = Layout("deep", (Fields("user", "a.b.c.d.e.q"), Fields("assistant", "a.b.c.d.e.r")))
+    record = {"a": {"b": {"c": {"d": {"e": {"q": "q", "r": "a"}}}}}}
+    assert canonical_turns(frame_of(spark, [record]), layouts=(deep,)).first().turns == EXCHANGE
+
+
+def test_very_long_strings_keep_their_places_among_the_parts_of_a_turn(spark):
+    long, other = '😀 "quoted" \\ \n' * 90_000, "7" * 1_100_000
+    record = {"instruction": long, "note": other, "input": other, "output": "0"}
+    turns = canonical_turns(frame_of(spark, [record])).first().turns
+    assert turns == [("user", f"{long}\n\n{other}"), ("assistant", "0")]
+
+
+def test_a_turn_beyond_the_limit_of_the_json_parser_is_read_back(spark):
+    rows = spark.range(2).selectExpr(
+        "1 conv_id",
+        "id turn",
+        "if(id = 0, 'user', 'assistant') role",
+        "repeat('ab ', 7e6 * id) text",
+    )
+    text = "ab " * 7_000_000
+    written = f"user\n\nassistant\n{text}\n"
+    turns, loss = (sha256(one.encode()).hexdigest() for one in (written, text))
+    row = conversation_digests(format_chats(gather_turns(rows))).first()
+    assert row[:5] == (1, 2, turns, len(text), loss)
