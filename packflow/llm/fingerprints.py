@@ -11,11 +11,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packflow.llm.corpus import let, with_fields, words_of
+from packflow.llm.corpus import let, whole_text, with_fields, words_of
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 
+# Scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-鿿\x{20000}-\x{3FFFF}"
+_UNIT_PATTERN = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
+
 _PART_SHINGLES = 4096
 _HASH_RANGE = float(1 << 63)
 
@@ -25,6 +29,7 @@ def sketch(text: str | Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
 
     A text with fewer words is one shingle; one that is null or has no words has the empty sketch.
     A long text is sketched part by part and the parts are merged, so no large array is sorted.
+    In scripts that are written without spaces, each character counts as a word.
     """
 
     def of_words(words: Column) -> Column:
@@ -41,7 +46,11 @@ def sketch(text: str | Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS)
         parts = F.sequence(F.lit(1), last, F.lit(_PART_SHINGLES))
         return F.when(F.size(words) > 0, F.aggregate(parts, empty, add_part)).otherwise(empty)
 
-    return let(F.transform(words_of(text), lambda word: F.xxhash64(word)), of_words)
+    # This one range holds all of those scripts, and is much quicker to look for.
+    mixed = whole_text(text).rlike(r"[\x{0E00}-\x{3FFFF}]")
+    words = F.when(mixed, F.regexp_extract_all(text, F.lit(_UNIT_PATTERN), 0))
+    hashes = F.transform(words.otherwise(words_of(text)), lambda word: F.xxhash64(word))
+    return let(hashes, of_words)
 
 
 def merge(left: Column, right: Column, k: int = SKETCH_SIZE) -> Column:
@@ -77,7 +86,7 @@ def fingerprint(docs: DataFrame, k: int = SKETCH_SIZE, width: int = SHINGLE_WORD
     """Add the ``sketch`` of each ``text``, its string form ``fingerprint``, and ``n_shingles``.
 
     Equal texts have equal fingerprints, and null is the empty text. Every row is sketched on its
-    own, repeated or not, and nothing is shuffled.
+    own, repeated or not, however long its text. Nothing is shuffled, and no rows give none.
     """
     sketched = with_fields(docs, F.struct(sketch("text", k, width).alias("sketch")))
     own = F.col("sketch")

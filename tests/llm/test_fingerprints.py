@@ -1,14 +1,17 @@
 """Bottom-k sketches estimate what the whole sets of shingles give."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from packflow.llm.fingerprints import compare_texts, fingerprint, merge_sketches, sketch
+from packflow.llm.neighbours import with_next_text
 from tests.llm.support import ODD_TEXTS, edited, prose, with_clashes
 
 
 def shingles(text: str | None) -> set:
-    words = (text or "").encode().split()
+    words = re.sub("[一-鿿]", r" \g<0> ", text or "").encode().split()
     return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
 
 
@@ -64,3 +67,19 @@ def test_odd_rows_keep_their_place_and_no_python_runs(spark, documents):
     plan = fingerprint(spark.range(3).select(F.col("id").cast("string").alias("text")))
     plan = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_text_without_spaces_is_shingled_by_the_character(spark):
+    text, other = ("".join(map(chr, range(first, first + 100))) for first in (0x4E00, 0x5E00))
+    pair = spark.createDataFrame([(text, text[:75] + other[:25])], "text string, other string")
+    row = compare_texts(pair, {"other": "other"}).first()
+    assert (row.n_shingles, row.near_other) == (96, pytest.approx(71 / 121))
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 300])
+def test_each_document_meets_the_next_and_the_last_the_first(documents, size):
+    rows = [(n**3 - 2**40, f"t{n}" if n % 7 else None) for n in range(size)]
+    docs = with_clashes(documents([*rows[::-1], *rows[:1], (None, "x")]), "range", "next_text")
+    texts = [text or "" for _, text in rows]
+    paired = sorted(with_next_text(docs).collect())
+    assert [row.next_text for row in paired] == texts[1:] + texts[:1]
