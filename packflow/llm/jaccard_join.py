@@ -8,6 +8,9 @@
    smallest set that has it there, so a set travels to a few cells rather than to every token.
 4. A large cell is split into blocks, and every pair of blocks is a task of bounded size, which
    ``set_index`` joins. A link counts only in the first cell that both of its sets are in.
+5. If only components are wanted, small blocks of a large cell are first joined along a tree, which
+   connects a crowd of near copies in linear time. Pairs of blocks that both lie in the cell's
+   largest component are then skipped, since their links could change nothing.
 """
 
 from functools import partial
@@ -24,25 +27,33 @@ from packflow.llm.links import TALLY, LinkTally, label_members
 from packflow.llm.repeats import repeated_keys
 from packflow.llm.set_index import SetIndex
 from packflow.llm.words import window_hashes, word_hashes
+from packflow.operators.components import connected_components
 from packflow.session import scratch_scope, scratch_table
 
 # Shingles in more documents than this are equally poor filters, and are ordered by hash alone.
 _FREQUENT = 256
 _BLOCK_TOKENS = 1 << 19
+_TREE_FAN_OUT = 8
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, percent: int = 80, block_sets: int = 256
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    block_sets: int = 256,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles share ``percent`` of their union.
 
     Returns ``doc_id``, ``n_shingles``, ``n_links`` (the other documents linked directly) and
     ``component_id`` (the smallest id reachable by links). A to Z are lower-cased, and words are the
     runs between ASCII white space. Shingles are compared by 64-bit hashes; no candidate is capped
-    or sampled. ``block_sets`` is how many sets of a large cell make one block.
+    or sampled. ``block_sets`` is how many sets of a large cell make one block. Counting the links
+    of a crowd takes the square of its size; without ``count_links`` there is no ``n_links``.
 
     A text of fewer words is one shingle. One that is null or has no words has none, and links with
-    nothing. Rows without an id are left out, and rows that share one count as one document.
+    nothing. Rows without an id are left out, and rows that share one count as one document. A very
+    long text is shingled whole, in memory that grows with it. An empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -61,16 +72,17 @@ def jaccard_join(
         )
         sets = scratch_table(_linkable_sets(docs, classes, width, percent))
         leads = scratch_table(_one_per_twins(sets))
-        tiles = _tiles(leads, percent, block_sets).groupBy("cell", "low", "high")
-        tallies = scratch_table(per_group(tiles, partial(_join_tile, percent), TALLY))
+        tallies = _link(leads, percent, block_sets, count_links)
         classes = _follow_leads(classes, sets, leads, tallies, percent)
-        return scope.keep(label_members(members, "doc_id", classes, tallies))
+        labelled = label_members(members, "doc_id", classes, tallies)
+        return scope.keep(labelled if count_links else labelled.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep, with all its columns, the document of smallest id from each component of the join."""
     docs = one_row_per_id(docs)
-    copies = jaccard_join(docs, width, percent).where("doc_id != component_id").select("doc_id")
+    joined = jaccard_join(docs, width, percent, count_links=False)
+    copies = joined.where("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "anti").select(*columns_but(docs))
 
 
@@ -165,23 +177,73 @@ def _seats(sets: DataFrame, percent: int) -> DataFrame:
     return seated.select("class_id", "listed", "cell").distinct()
 
 
-def _tiles(sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Each set once for each of its tasks: a ``cell`` and two blocks, ``low`` and ``high``."""
+def _link(sets: DataFrame, percent: int, block_sets: int, count_links: bool) -> DataFrame:
+    """The tallies of all links, or of enough of them to give the same components."""
     seats = scratch_table(_seats(sets, percent))
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("listed") / _BLOCK_TOKENS))
-    cells = scratch_table(seats.groupBy("cell").agg(blocks.alias("blocks")))
-    visits = seats.join(cells, "cell").groupBy("class_id")
-    visits = visits.agg(F.collect_list(F.struct("cell", "blocks")).alias("visits"))
+    load = F.greatest(F.count("*") / block_sets, F.sum("listed") / _BLOCK_TOKENS)
+    loads = scratch_table(seats.groupBy("cell").agg(load.alias("load")))
+    crowded = loads.where(F.col("load") * _TREE_FAN_OUT > 1)
+    if count_links or crowded.isEmpty():
+        blocks = F.ceil("load")
+        every_pair = {"block": _dealt(blocks), "others": F.sequence(F.lit(0), blocks - 1)}
+        return _join_blocks(sets, seats.join(loads, "cell").withColumns(every_pair), percent, True)
+
+    first = _join_blocks(sets, _along_tree(seats.join(crowded, "cell")), percent, False)
+    roots = connected_components(first.select("class_id", "reached")).toDF("class_id", "root")
+    rest = _join_blocks(sets, _still_apart(seats, roots, load), percent, False)
+    stars = roots.selectExpr("explode(array(class_id, root))", "1L", "root").distinct()
+    return rest.union(stars)
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("class_id", "cell"), blocks)
+
+
+def _along_tree(seats: DataFrame) -> DataFrame:
+    """Deal sets into small blocks, each of which meets itself, its parent and its children."""
+    block, blocks = F.col("block"), F.ceil(F.col("load") * _TREE_FAN_OUT)
+    kin = F.concat(
+        F.array(block, F.floor((block - 1) / _TREE_FAN_OUT)),
+        F.sequence(block * _TREE_FAN_OUT + 1, (block + 1) * _TREE_FAN_OUT),
+    )
+    others = F.filter(kin, lambda other: other.between(0, blocks - 1))
+    return seats.withColumn("block", _dealt(blocks)).withColumn("others", others)
+
+
+def _still_apart(seats: DataFrame, roots: DataFrame, load: Column) -> DataFrame:
+    """Deal each cell's largest component into inner blocks, which meet only the outer ones."""
+    rooted = seats.join(roots, "class_id", "left").withColumn("root", F.nvl("root", "class_id"))
+    rooted = scratch_table(rooted)
+    sizes = rooted.groupBy("cell", "root").count().groupBy("cell")
+    largest = scratch_table(sizes.agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+    side = F.when(is_inner, "inner").otherwise("outer")
+    sided = rooted.join(largest, "cell").withColumn("side", side)
+    blocks = sided.groupBy("cell", "side").agg(F.ceil(load).alias("blocks")).groupBy("cell")
+    blocks = scratch_table(blocks.pivot("side", ["inner", "outer"]).max("blocks").dropna())
+    return sided.join(blocks, "cell").withColumns(
+        {
+            "block": F.when(is_inner, outer + _dealt(inner)).otherwise(_dealt(outer)),
+            "others": F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1),
+        }
+    )
+
+
+def _join_blocks(sets: DataFrame, seats: DataFrame, percent: int, once: bool) -> DataFrame:
+    """Join each seat's ``block`` with the ``others`` in its cell, each pair in a task of its own.
+
+    With ``once``, a link that lies in several cells is reported only by the first of them.
+    """
+    visits = seats.groupBy("class_id")
+    visits = visits.agg(F.collect_list(F.struct("cell", "block", "others")).alias("visits"))
     seated = sets.join(visits, "class_id").select("*", F.inline("visits"))
+    earlier = F.filter("visits.cell", lambda cell: F.lit(once) & (cell < F.col("cell")))
     seated = seated.select(
-        *sets.columns,
-        "cell",
-        F.filter("visits.cell", lambda cell: cell < F.col("cell")).alias("earlier"),
-        F.pmod(F.xxhash64("class_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+        *sets.columns, "cell", earlier.alias("earlier"), "block", F.explode("others").alias("other")
     )
     tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return seated.withColumns(tile).drop("other")
+    tiles = seated.withColumns(tile).drop("other").groupBy("cell", "low", "high")
+    return scratch_table(per_group(tiles, partial(_join_tile, percent), TALLY))
 
 
 def _join_tile(percent: int, tile: pa.Table) -> pa.Table:

@@ -53,8 +53,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share 85% of their four-word shingles."""
-    joined = jaccard_join(read_corpus(spark, data_dir), width=4, percent=85)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = jaccard_join(read_corpus(spark, data_dir), width=4, percent=85, count_links=False)
+    return joined.select("doc_id", "n_shingles", "component_id")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

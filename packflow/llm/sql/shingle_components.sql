@@ -29,6 +29,5 @@ WITH RECURSIVE texts AS (
     SELECT links.doc_id, reached FROM reach JOIN links ON other = reach.doc_id
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

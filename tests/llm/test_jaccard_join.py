@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from packflow.llm import jaccard_join as module
 from packflow.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from packflow.llm.queries import shingle_components
 from packflow.llm.set_index import SetIndex
@@ -89,6 +90,23 @@ def test_links_and_components_of_crowds_chains_and_odd_texts(documents, width, p
     assert {n: (row.n_shingles, row.n_links, row.component_id) for n, row in rows.items()} == {
         n: (len(sets[n]), len(links[n]), smallest[n]) for n in texts
     }
+    quick = jaccard_join(documents(texts.items()), width, percent, block_sets, count_links=False)
+    assert dict(quick.select("doc_id", "component_id").collect()) == smallest
+
+
+def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size_alone(documents, monkeypatch):
+    visits, join_blocks = [], module._join_blocks
+
+    def counting(sets, seats, *more):
+        visits.append(seats.agg(F.sum(F.size("others")) / F.count("*")).first()[0] or 0)
+        return join_blocks(sets, seats, *more)
+
+    monkeypatch.setattr(module, "_join_blocks", counting)
+    crowd = documents([edited(prose(1, 300), seed, 2) for seed in range(1500)])
+    joined = jaccard_join(crowd, block_sets=32, count_links=False)
+    assert joined.select("component_id").distinct().collect() == [(0,)]
+    # Joining every pair of blocks would take each set to 47 of them.
+    assert sum(visits) < 6
 
 
 def test_a_crowd_that_differs_only_in_serial_numbers_is_joined_as_one(spark):
