@@ -36,7 +36,8 @@ def encode(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     it into words; the merging is done here, and gives that library's ids. The strings of special
     tokens become those tokens, but none is added. Nothing is shuffled.
 
-    A null text counts as empty, with no ids. Every row is encoded on its own, repeated or not.
+    A null text counts as empty, with no ids. Every row is encoded on its own, repeated or not. A
+    very long text is encoded whole, segment by segment, and an empty table gives no rows.
     """
     definition = _read_definition(tokenizer_file)
     encoder = per_worker(docs.sparkSession, lambda: _Encoder(definition).by_segments())

@@ -24,7 +24,6 @@ from packflow.session import scratch_scope, scratch_table
 
 # The graphs are searched in single precision, and a little below the threshold.
 _SLACK = 0.01
-_SHARD_COMPONENTS = 1 << 23
 _TALLY_ROWS = 128
 
 
@@ -32,6 +31,9 @@ _TALLY_ROWS = 128
 class SearchSettings:
     """How the graphs are built and searched.
 
+    A shard has about ``shard_size`` vectors, or fewer if as doubles they would take more than
+    ``shard_bytes``. Raise both as far as a task's memory allows.
+
     A task holds two shards and one bit for each pair of their vectors. Before it searches a graph,
     it doubles its beam, from 1, until two audits reach ``recall`` against brute force. One takes
     ``audit_size`` of the real queries. As these may have no neighbours, the other takes as many
@@ -39,6 +41,7 @@ class SearchSettings:
     """
 
     shard_size: int = 16_384
+    shard_bytes: int = 1 << 26
     degree: int = 16
     build_beam: int = 48
     recall: float = 0.98
@@ -57,7 +60,7 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Rows without an id are left out, and rows that share
-    one count as one vector.
+    one count as one vector. An empty table gives no rows.
     """
     vector = F.col("embedding").cast("array<double>").alias("vector")
     rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), vector), "vec_id", "vector")
@@ -92,7 +95,7 @@ def _digest(vector: Column) -> Column:
 
 def _search_shards(classes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
     classes = classes.withColumn("dims", F.size("vector"))
-    capacity = F.least(F.lit(settings.shard_size), F.ceil(_SHARD_COMPONENTS / F.col("dims")))
+    capacity = F.least(F.lit(settings.shard_size), F.ceil(settings.shard_bytes / 8 / F.col("dims")))
     layout = classes.groupBy("dims").agg(F.ceil(F.count("*") / capacity).alias("shards"))
     layout, shard = scratch_table(layout), F.pmod(F.xxhash64("class_id"), "shards")
     dealt = classes.join(layout, "dims").withColumn("shard", shard)

@@ -91,7 +91,8 @@ def pack_pieces(
 
     Only lengths take part in the packing; other columns are stored once and joined back. Repeated
     rows are separate pieces. A row whose length is null, negative or over ``capacity`` has no
-    place, and gets nulls.
+    place, and gets nulls. Pieces of equal length are interchangeable: which of them goes where
+    does not change the number of sequences. An empty table gives no rows.
     """
     numbered = pieces.select(
         F.monotonically_increasing_id().alias("item"),

@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, k: int = WINDOW_WORDS, node_bits: int = 32)
     left keeps its spacing, and ``n_words`` and ``n_removed`` count the words before and those cut.
 
     A null text stays null, with no words; a text of fewer than ``k`` words is never touched. Rows
-    without an id are left out, and rows that share one count as one document.
+    without an id are left out, and rows that share one count as one document. A very long text is
+    searched and cut whole, in memory that grows with it. An empty table gives no rows.
     """
     docs = one_row_per_id(docs)
     return cut_spans(docs, repeated_spans(docs, k, node_bits))

@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     cut at safe boundaries and encoded in batches of equal bytes, so a long one costs no more memory
     than many short ones, unless it has no such boundary. Nothing is shuffled.
 
-    A null text counts as empty, with no tokens. Every row is counted on its own, repeated or not.
+    A null text counts as empty, with no tokens. Every row is counted on its own, repeated or not,
+    and an empty table gives no rows.
     """
     path = Path(tokenizer_file)
     build, definition = _piece_counter if path.suffix == ".model" else _counter, path.read_bytes()

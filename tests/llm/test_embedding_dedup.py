@@ -73,8 +73,12 @@ def test_an_empty_table(spark):
     assert embedding_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_the_embedding_table(spark, small_dir):
-    table = table_rows(small_dir, "embeddings")
-    links = all_links(np.array([row["embedding"] for row in table]))
-    found = by_id(embedding_components(spark, small_dir), "vec_id")
-    assert [found[row["vec_id"]].n_links for row in table] == [len(own) for own in links.values()]
+def test_the_embedding_table_with_planted_neighbours(spark, small_dir, tmp_path):
+    table = np.array([row["embedding"] for row in table_rows(small_dir, "embeddings")])
+    noise = 0.05 * np.random.default_rng(0).standard_normal(table[:100].shape)
+    vectors = np.vstack([table, table[:100] + noise])
+    frame = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    frame.write.parquet(f"{tmp_path}/embeddings.parquet")
+    links, found = all_links(vectors), by_id(embedding_components(spark, str(tmp_path)), "vec_id")
+    assert {n: row.n_links for n, row in found.items()} == {n: len(links[n]) for n in links}
+    assert sum(map(len, links.values())) > 180

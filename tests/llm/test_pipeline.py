@@ -1,10 +1,18 @@
 """Each stage of the corpus pipeline removes what is planted for it, and nothing else."""
 
+import random
+import string
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
+from packflow.llm.corpus import read_corpus
+from packflow.llm.language import fit_languages
+from packflow.session import concurrently
 from tests.llm.support import by_id, edited, prose, with_clashes
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {n: f"the {prose(n, 60, 400)}" for n in range(100)}
 # The insults are made up for the test.
 TOXIC = {n: f"grumbox {prose(n, 60, 400)} snarfle" for n in range(100, 112)}
@@ -20,9 +28,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
         (n, text, "en" if n % 9 else None, None, text and len(text) or 0)
         for n, text in texts.items()
     ]
-    docs = spark.createDataFrame(
-        rows, "doc_id long, text string, lang string, source string, n_chars long"
-    )
+    docs = spark.createDataFrame(rows, SCHEMA)
     with_clashes(docs, "score", "row", "n_words").write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in range(110)]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
@@ -60,3 +66,38 @@ def test_an_empty_table_passes_through_every_stage(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, corpus_dir).collect() == []
+
+
+def test_every_stage_takes_nulls_repeated_rows_and_a_very_long_text(spark, corpus_dir):
+    texts = [(1, CLEAN[1]), (1, CLEAN[1]), (2, None), (3, ""), (None, CLEAN[4])]
+    rows = [(n, text, "en", None, None) for n, text in [*texts, (5, prose(5, 200_000))]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def kept(stage) -> list:
+        result = stage(spark, docs, corpus_dir)
+        firsts = result.where("piece = 0") if "piece" in result.columns else result
+        return sorted(row.doc_id or 0 for row in firsts.select("doc_id").collect())
+
+    assert concurrently(spark, *(partial(kept, stage) for _, stage in corpus_pipeline.STAGES)) == [
+        [0, 1, 1, 5],
+        [0, 1, 1, 2, 3, 5],
+        [1, 2, 3, 5],
+        [1, 2, 3, 5],
+        [0, 1, 1, 2, 3, 5],
+    ]
+
+
+def test_unknown_scripts_and_gibberish_go_and_missing_labels_empty_nothing(spark, small_dir):
+    chance, table = random.Random(0), read_corpus(spark, small_dir)
+    gibberish = "".join(chance.choices(f"{string.ascii_lowercase}     ", k=900))
+    long = table.where("n_chars > 500")
+    known = [long.where(long.lang == lang).first().text for lang in ("en", "de")]
+    texts = [*known, "погода хорошая и дети играют " * 30, "中文没有空格。" * 40, gibberish, "123"]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in enumerate(texts)], SCHEMA)
+    stage = partial(corpus_pipeline.keep_identified_languages, spark, docs, small_dir)
+    model = fit_languages(table)
+    assert sorted(by_id(stage())) == [0, 1, 2, 3, 4]
+    assert sorted(by_id(stage(model))) == [0, 1]
+    assert sorted(by_id(stage(model, ["de"]))) == [1]
+    with pytest.raises(ValueError, match="has not learned"):
+        stage(wanted=["de"])

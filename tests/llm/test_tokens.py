@@ -171,3 +171,11 @@ def test_round_trip_of_the_document_table(spark, small_dir):
         decoded = library.decode(ids, skip_special_tokens=False).encode()
         expected = len(ids), sha256(packed(ids)).hexdigest(), sha256(decoded).hexdigest()
         assert digests[doc["doc_id"]][1:] == expected
+
+
+def test_a_round_trip_of_odd_rows(documents):
+    docs = with_clashes(documents([(1, None), (1, None), (None, "")]), "ids", "decoded", "other")
+    tokenizer = tokenizer_path(WORD_TOKENIZER)
+    rows = bpe.round_trip(docs, tokenizer).select("n_tokens", "ids", "decoded", "other")
+    assert rows.collect() == [(0, b"", "", "mine")] * 3
+    assert bpe.round_trip(docs.limit(0), tokenizer).collect() == []
