@@ -1,15 +1,19 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+texts of any length whole, and turns an empty table into an empty one.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packflow.llm.corpus import columns_but, read_corpus
 from packflow.llm.jaccard_join import drop_near_duplicates
-from packflow.llm.language import UNDETERMINED, fit_languages, identify_languages
+from packflow.llm.language import LanguageModel, fit_languages, identify_languages
 from packflow.llm.packing import cut_pieces, pack_pieces
 from packflow.llm.queries import WORD_TOKENIZER
 from packflow.llm.segments import tokenizer_path
@@ -17,38 +21,73 @@ from packflow.llm.substring_dedup import remove_repeats
 from packflow.llm.toxicity import fit_toxicity, score_toxicity
 from packflow.session import scratch_scope, scratch_table
 
+logger = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.65
+MIN_FAMILIARITY = 0.6
 MAX_TOXICITY = 0.5
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in no clear language."""
-    judged = identify_languages(_set_aside(docs), fit_languages(docs))
-    clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(clear).select("row.*")
+def keep_identified_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    wanted: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep the documents that are clearly in one of the ``wanted`` languages, or in any known one.
+
+    Texts that are null, have no letter, or are gibberish or in an unknown script go. Without a
+    ``model``, one is learned from the documents' own ``lang``. If that teaches nothing, no language
+    can be judged: every text with a letter stays and a warning is logged. Repeated rows, and those
+    without an id, are judged one by one.
+    """
+    model = model or fit_languages(docs)
+    if unknown := sorted(set(wanted or ()) - set(model.languages)):
+        raise ValueError(f"the model has not learned the wanted languages {unknown}")
+    if not model.languages:
+        logger.warning("no document names its language, so all that have a letter are kept")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    clear = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    judged = identify_languages(_set_aside(docs), model)
+    return judged.where(clear & F.col("lang_pred").isin(*wanted or model.languages)).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the table ``labels`` finds toxic."""
+    """Drop the documents that a model learned from the table ``labels`` finds toxic.
+
+    Null and empty texts are clean. Repeated rows, and those without an id, are judged one by one.
+    """
     model = fit_toxicity(docs, read_corpus(spark, sf_dir, "labels"))
     judged = score_toxicity(_set_aside(docs), model)
     return judged.where(F.col("score") < MAX_TOXICITY).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that are linked by 80% of their five-word shingles."""
+    """Keep the first of the documents that are linked by 80% of their five-word shingles.
+
+    Null and empty texts link with nothing, and stay. Rows without an id go, and of those that share
+    one, that with the greatest text stays.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occur earlier, and drop what is left without a word."""
+    """Cut passages of 20 words or more that occur earlier, and drop what is left without a word.
+
+    Null and empty texts lose nothing, and stay. Rows without an id go, and of those that share one,
+    that with the greatest text stays.
+    """
     cleaned = remove_repeats(_set_aside(docs, "text")).where("n_removed = 0 or n_removed < n_words")
     cleaned = cleaned.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(*columns_but(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and place each piece, with its ids, in a sequence of 2,048 tokens."""
+    """Encode the documents, and place each piece, with its ids, in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece with the end token. Each repeated row gives its own pieces.
+    """
     return pack_pieces(cut_pieces(docs, tokenizer_path(WORD_TOKENIZER)))
 
 
