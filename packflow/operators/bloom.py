@@ -28,7 +28,8 @@ def might_contain(filters: DataFrame, keys: DataFrame, groups: Sequence[str]) ->
     sizes = filters.select(*groups, "words").distinct()
     probes = keys.join(sizes, list(groups)).select("*", _word())
     found = probes.join(filters, [*groups, "words", "word"])
-    return found.where(F.col("bits").bitwiseAND(_mask()) == _mask()).select(*keys.columns).distinct()
+    all_set = F.col("bits").bitwiseAND(_mask()) == _mask()
+    return found.where(all_set).select(*keys.columns).distinct()
 
 
 def _word() -> Column:

@@ -22,8 +22,8 @@ def since_purge(tally: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy(*DEVICE)
         .agg(F.max("saved_at").alias("purged_at"))
     )
-    held = tally.join(purges, DEVICE, "left").where("purged_at is null or last_loaded_at > purged_at")
-    return held.select(*tally.columns)
+    is_held = "purged_at is null or last_loaded_at > purged_at"
+    return tally.join(purges, DEVICE, "left").where(is_held).select(*tally.columns)
 
 
 def collection_offsets(tally: DataFrame, files: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def mark_unsent(staged: DataFrame, cleared: DataFrame) -> DataFrame:
 
 def take_back(staged: DataFrame, lost: DataFrame) -> DataFrame:
     """All staged rows, with those that await one of the ``lost`` files new again."""
-    return mark_unsent(staged, staged.where(is_awaiting_answer()).join(lost, "file_id", "left_semi"))
+    waiting = staged.where(is_awaiting_answer())
+    return mark_unsent(staged, waiting.join(lost, "file_id", "left_semi"))
 
 
 def record_answers(staged: DataFrame, answers: DataFrame) -> DataFrame:

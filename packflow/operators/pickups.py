@@ -31,14 +31,17 @@ def shows_pickup() -> Column:
     return F.col("file_name").rlike(r"\AHST(?:00[0-9]{2}|0201)\.TXT\z|\.csv\z")
 
 
-def in_flight(files: DataFrame, awaited: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+def in_flight(
+    files: DataFrame, awaited: DataFrame, events: DataFrame, as_of: datetime
+) -> DataFrame:
     """Each device's last file of a name, if its ``file_id`` is ``awaited`` and it is still unread.
 
     Text data is picked up once its marker has gone, however late, or if none appeared in time.
     Any other file is picked up once the device has replied to its key.
     """
     last = last_per_key(files.where(shows_pickup()), DEVICE_FILE, _SENDING_ORDER)
-    last = scratch_table(last.join(awaited, "file_id", "left_semi").withColumn("file_key", file_key()))
+    last = scratch_table(last.join(awaited, "file_id", "left_semi"))
+    last = last.withColumn("file_key", file_key())
     has_marker = F.col("file_name").rlike(r"\AHST00.*\.TXT\z")
     unseen_for_good = F.col("sent_at") <= clock.at(as_of - timedelta(seconds=MARKER_SEEN_SECONDS))
     consumed = deliveries_of(last.where(has_marker), events, gone_seconds=None).where(
@@ -54,7 +57,7 @@ def in_flight(files: DataFrame, awaited: DataFrame, events: DataFrame, as_of: da
 
 
 def order_holds(orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For orders with their device's family and version: the files in flight that they would hit."""
+    """For orders with their device's family and version: the files in flight in their way."""
     busy = ledger.select(*DEVICE_FILE, file_key().alias("busy_key"), "saved_at")
     return (
         route_orders(orders)
@@ -67,7 +70,8 @@ def order_holds(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def with_replacement(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """The files with a ``wanted`` id, and the file that each was ``replaced_by``, and when."""
-    names = scratch_table(files.join(wanted, "file_id", "left_semi").select("file_id", *DEVICE_FILE))
+    chosen = files.join(wanted, "file_id", "left_semi")
+    names = scratch_table(chosen.select("file_id", *DEVICE_FILE))
     scanned = scan_groups(
         files.join(names, DEVICE_FILE, "left_semi"),
         DEVICE_FILE,

@@ -77,8 +77,8 @@ def retain_send_state(
         _retain(warehouse, retention_cutoff(earlier, days), earlier)
     _retain(warehouse, cutoff)
 
-    tables = filter(warehouse.has, [ARCHIVE])
-    kept = union_all(warehouse.table(name).select("file_id") for name in ("exchange_files", *tables))
+    backups = ["exchange_files", *filter(warehouse.has, [ARCHIVE])]
+    kept = union_all(warehouse.table(name).select("file_id") for name in backups)
     state = F.when(is_deleted(), "deleted").otherwise(F.col("file_state")).alias("record_state")
     return (
         MASTER_RECORDS.stored(warehouse)

@@ -47,7 +47,8 @@ def files_in_flight(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The unread files that serve a pending order, one at most for each device and name."""
     register = file_register(warehouse)
     awaited = register.join(pending(warehouse.table("work_orders")), "order_id", "left_semi")
-    return pickups.in_flight(sent_files(register), awaited, warehouse.table("transfer_events"), as_of)
+    events = warehouse.table("transfer_events")
+    return pickups.in_flight(sent_files(register), awaited, events, as_of)
 
 
 def requeue_lost_sends(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packflow.domain.schemas import DEVICE_FILE
+from packflow.domain.schemas import DEVICE_FILE, FILE_ORDER
 from packflow.operators import sent_records
 from packflow.operators.acks import ack_verdicts, is_ack
 from packflow.operators.devices import Transform
@@ -70,13 +70,16 @@ TEXT_RECORDS = Digest(
 REPLY_VERDICTS = Digest(
     "reply_verdicts",
     lambda warehouse: warehouse.table("exchange_files").where(is_ack()),
-    lambda files: ack_verdicts(files).select("file_id", *DEVICE_FILE, "order_id", "saved_at", "failed"),
+    lambda files: ack_verdicts(files).select(*FILE_ORDER, *DEVICE_FILE, "order_id", "failed"),
 )
 DIGESTS = (MASTER_RECORDS, TEXT_RECORDS, REPLY_VERDICTS)
 
 
 def fold_in(
-    warehouse: Warehouse, choose: Transform, digests: tuple[Digest, ...] = DIGESTS, merge: bool = False
+    warehouse: Warehouse,
+    choose: Transform,
+    digests: tuple[Digest, ...] = DIGESTS,
+    merge: bool = False,
 ) -> list[Write]:
     """The writes that fold into the digests those of their unseen files that ``choose`` keeps.
 

@@ -57,7 +57,8 @@ def stream_device_outages(
     events = read_feed(timer_session(spark, every), feed_dir, "transfer_events", batch_files)
     events = events.where(F.col("event_kind").isin(*_BEGINS, *_ENDS))
     cut = partial(_cut_into_pieces, timeout_seconds * clock.MICROS)
-    slots = judge_slots(events.withColumn("slot_end", slot_end()), DEVICE, cut, _PIECE, timeout_seconds)
+    slotted = events.withColumn("slot_end", slot_end())
+    slots = judge_slots(slotted, DEVICE, cut, _PIECE, timeout_seconds)
     update = partial(_take_in, timeout_seconds)
     warehouse = run_stream(slots, Warehouse.open(spark, data_dir), DEVICE_OUTAGES, update, every)
     if not every:
@@ -103,7 +104,7 @@ def _take_in(timeout_seconds: int, warehouse: Warehouse, batch: DataFrame) -> li
 
 
 def _join_up(pieces: DataFrame, timeout_seconds: int, settled: Column) -> list[Write]:
-    """Replace the outages that may still change. Settled ones are appended, and leave the pieces."""
+    """Replace the outages that may still change. Settled ones are appended, and need no pieces."""
     joined = scan_groups(pieces, DEVICE, ["slot_end", "until"], next_end=following(F.col("until")))
     joined = joined.withColumn("back_at", F.coalesce("until", "next_end"))
     joined = joined.withColumn("settled", settled.eqNullSafe(True))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from packflow import storage
 from packflow.functions import clock
 from packflow.operators import transfers
-from packflow.operators.transfers import CHANNEL
+from packflow.operators.transfers import CHANNEL, DELIVERY_KINDS
 from packflow.session import materialize, scratch_table
 from packflow.sources.feeds import read_feed
 from packflow.streaming.runner import Update, run_stream
@@ -97,7 +97,7 @@ def stream_delivery_status(
     """
     span = transfers.MARKER_GONE_SECONDS
     feed = _EventFeed(spark, data_dir, feed_dir, DELIVERIES, batch_files)
-    events = feed.watermarked(*transfers.DELIVERY_KINDS)
+    events = feed.watermarked(*DELIVERY_KINDS)
     window = F.window("instant", f"{2 * span} seconds", f"{span} seconds")
     closed = events.groupBy(window, *events.drop("instant").columns).count()
 
@@ -115,13 +115,13 @@ def _alarms(events: DataFrame, alarm_seconds: int) -> DataFrame:
     """A marker also goes to the slot before its own, where its delivery may lie."""
     kind = F.col("event_kind")
     reach = F.when(kind == "sent", F.lit([0])).otherwise(F.lit([0, SLOT_MICROS]))
-    slotted = events.where(kind.isin(*transfers.DELIVERY_KINDS)).withColumn("back", F.explode(reach))
+    slotted = events.where(kind.isin(*DELIVERY_KINDS)).withColumn("back", F.explode(reach))
     slotted = slotted.withColumn("slot_end", slot_end() - F.col("back"))
     return judge_slots(slotted, CHANNEL, _overdue_deliveries, _ALARM, alarm_seconds)
 
 
 def _overdue_deliveries(events: list[Event]) -> Iterator[tuple]:
-    times = {kind: [one.at for one in events if one.kind == kind] for kind in transfers.DELIVERY_KINDS}
+    times = {kind: [one.at for one in events if one.kind == kind] for kind in DELIVERY_KINDS}
 
     def first(kind: str, earliest: int, latest: int) -> int | None:
         place = bisect_left(times[kind], earliest)

@@ -184,7 +184,8 @@ def test_a_version_lasts_until_other_values_or_a_delete(plant):
 def test_sends_are_compared_as_bags_of_lines(plant):
     texts = ["\ufeffa\r\na\nb\n\n", "A\na\na\na", "", "b\n"]
     files = [sent_file("HST0021.TXT", text) for text in texts]
-    site = plant(exchange_files=[*files, sent_file("HST0022.TXT", "a"), sent_file("HST0021.TXT.tmp")])
+    others = [sent_file("HST0022.TXT", "a"), sent_file("HST0021.TXT.tmp")]
+    site = plant(exchange_files=[*files, *others])
     columns = ("file_id", "previous_file_id", "line_text", "kept", "added", "removed")
     assert values(site.run(diff_sent_lines), *columns) == [
         (2, 1, "A", 0, 1, 0),
@@ -201,7 +202,7 @@ def test_a_keyless_diff_is_the_three_multiset_operations_with_null_as_a_value(sp
         spark.range(size).selectExpr(f"nullif(id % {kinds}, 0) as a", "nullif(id % 2, 1) as b")
         for size, kinds in ((20, 3), (26, 5))
     )
-    bags = {"kept": old.intersectAll(new), "added": new.exceptAll(old), "removed": old.exceptAll(new)}
+    bags = dict(kept=old.intersectAll(new), added=new.exceptAll(old), removed=old.exceptAll(new))
     for name, bag in bags.items():
         counted = bag_diff(old, new).where(f"{name} > 0")
         assert values(counted, "a", "b", name) == values(bag.groupBy("a", "b").count()) != []

@@ -14,7 +14,7 @@ ONE, TWO = result_line(actual_qty=1), result_line(actual_qty=2)
 
 
 @pytest.mark.parametrize("job", [collect_txt_results, stream_collect_results])
-def test_each_announced_drop_is_visited_once_and_no_list_of_files_is_fetched(plant, monkeypatch, job):
+def test_each_announced_drop_is_visited_once_without_a_list_of_files(plant, monkeypatch, job):
     site, listed, list_files = plant(), [], folders.list_files
 
     def recording(spark, root, names):

@@ -28,8 +28,9 @@ def offset(site) -> int:
 
 
 def test_stacked_filters_miss_no_key_and_pass_few_others(spark):
-    keys = spark.range(60_000).select("id", F.expr("id % 7 = 0 as part"), F.xxhash64("id").alias("key"))
-    small, large = (bloom_filter(keys.where(rows), ["part"]) for rows in ("id < 9", "id between 9 and 19000"))
+    keys = spark.range(60_000).selectExpr("id", "id % 7 = 0 as part", "xxhash64(id) as key")
+    portions = keys.where("id < 9"), keys.where("id between 9 and 19000")
+    small, large = (bloom_filter(portion, ["part"]) for portion in portions)
     passed = might_contain(small.union(large), keys, ["part"])
     assert passed.where("id <= 19000").count() == 19_001
     assert passed.where("id > 19000").count() < 41_000 / 100
@@ -73,7 +74,8 @@ def test_loads_in_any_order_equal_a_full_recount(plant, awkward_dir):
     tables = awkward_tables(seed=1)
     site = plant(**{**tables, "result_lines": []})
     for part in range(4):
-        site.add("result_lines", [row for row in tables["result_lines"] if row["pull_id"] % 4 == part])
+        arriving = [row for row in tables["result_lines"] if row["pull_id"] % 4 == part]
+        site.add("result_lines", arriving)
         if part < 3:
             site.run(collect_txt_results)
     assert assert_matches_sql(request_results, site.run(request_results), awkward_dir)

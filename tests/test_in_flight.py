@@ -33,7 +33,8 @@ def shifts_taken(site) -> list[int]:
 def test_a_held_order_waits_for_the_pickup_and_is_sent_after_it(unread):
     outcomes = unread.run(run_exchange_cycle, hold=True, as_of=after(minutes=1))
     assert values(outcomes, "outcome", "order_status") == [("awaiting_answer", 1), ("held", 1)]
-    assert unread.stored("staged_instructions", "shift_no", "send_state") == [(1, "sent"), (2, "new")]
+    states = unread.stored("staged_instructions", "shift_no", "send_state")
+    assert states == [(1, "sent"), (2, "new")]
     assert shifts_taken(unread) == [1]
 
     (file_id,) = unread.stored("files_in_flight", "file_id")
@@ -69,7 +70,8 @@ def test_an_overwritten_send_goes_out_again_once_even_after_a_stop(unread, monke
 
 def test_the_rows_of_an_order_that_failed_as_stuck_are_sent_again(unread):
     (file_id,) = unread.stored("shipments", "file_id")
-    unread.add("transfer_events", [event(1, "sent", 0, file_id=file_id), event(2, "marker_seen", 1)])
+    stuck = [event(1, "sent", 0, file_id=file_id), event(2, "marker_seen", 1)]
+    unread.add("transfer_events", stuck)
     assert values(unread.run(settle_txt_orders), "order_status") == [3]
     found = unread.run(requeue_lost_sends, as_of=after(seconds=301))
     assert values(found, "finding", "requeued_rows", "reordered") == [("stuck", 1, True)]
@@ -107,10 +109,12 @@ def test_what_counts_as_a_pickup(plant):
         device, is_csv = {"device_id": name}, name.startswith("csv")
         file_name = "SFD001.csv" if is_csv else "HST0025.TXT"
         own = dict(device, file_key=file_name[:-4], file_id=number)
-        tables["devices"].append(dict(device, device_family=file_name[-3:].lower(), device_version=2))
+        family = "csv" if is_csv else "txt"
+        tables["devices"].append(dict(device, device_family=family, device_version=2))
         tables["work_orders"] += [dict(device, order_type=15)] * 2
         tables["exchange_files"].append(sent_file(file_name, order_id=2 * number, **device))
-        tables["transfer_events"] += [event(9 * number + n, *one, **own) for n, one in enumerate(feed)]
+        events = [event(9 * number + n, *one, **own) for n, one in enumerate(feed)]
+        tables["transfer_events"] += events
     holds = plant(**tables).run(hold_sends_in_flight, as_of=after(hours=1))
     assert holds.count() == len(feeds)
     assert values(holds.where("held"), "device_id", "busy_keys", "waiting_since") == [

@@ -17,7 +17,12 @@ from tests.awkward import awkward_tables
 from tests.support import NOON, ack, after, assert_matches_sql, event, sent_file, stop, values
 
 FATAL = "9,2,full (730001),"
-STATE_JOBS = (confirm_sent_masters, device_master_state, txt_records_after_clears, stale_device_prices)
+STATE_JOBS = (
+    confirm_sent_masters,
+    device_master_state,
+    txt_records_after_clears,
+    stale_device_prices,
+)
 
 
 def states(site) -> list[list]:

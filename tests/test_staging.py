@@ -112,7 +112,8 @@ def test_changes_and_orders_may_arrive_in_any_order(spark, tmp_path, awkward_dir
     changes = sorted(tables["instruction_changes"], key=lambda row: row["change_id"])
 
     def check(job) -> None:
-        site = Plant(spark, tmp_path / job.__name__, devices=tables["devices"], **{TABLE: tables[TABLE]})
+        seeded = {name: tables[name] for name in ("devices", TABLE)}
+        site = Plant(spark, tmp_path / job.__name__, **seeded)
         for part, arriving in enumerate((changes[200:730], changes[:200], changes[730:])):
             site.add("instruction_changes", arriving)
             site.add("work_orders", orders[: (8, 16, None)[part]])

@@ -34,10 +34,11 @@ def running(site, job, **options):
 
 def test_a_quiet_feed_raises_an_outage_that_a_late_reply_withdraws_after_a_restart(plant):
     site, columns = plant(), ("device_id", "down_since", "down_seconds")
-    site.deliver("transfer_events", [event(1, "request", 0), event(2, "request", 0, device_id="D2")])
+    other = {"device_id": "D2"}
+    site.deliver("transfer_events", [event(1, "request", 0), event(2, "request", 0, **other)])
     with running(site, stream_device_outages, timeout_seconds=2) as wait_for:
         wait_for(DEVICE_OUTAGES, columns, [("D1", NOON, None), ("D2", NOON, None)])
-    site.deliver("transfer_events", [event(3, "reply", 2), event(4, "reply", 700.5, device_id="D2")])
+    site.deliver("transfer_events", [event(3, "reply", 2), event(4, "reply", 700.5, **other)])
     outages = site.run(stream_device_outages, feed_dir=site.feed, timeout_seconds=2)
     assert values(outages, *columns) == [("D2", NOON, 700)]
 
@@ -74,7 +75,8 @@ def test_late_events_correct_an_outage_until_it_is_settled(plant):
 
 def test_the_memory_of_passed_lines_expires(spark, plant):
     def remembered() -> int:
-        return spark.read.load(site.warehouse.path(f"_streams/{PASSED_LINES}"), "statestore").count()
+        checkpoint = site.warehouse.path(f"_streams/{PASSED_LINES}")
+        return spark.read.load(checkpoint, "statestore").count()
 
     site, lines = plant(), [result_line(machine_no=f"0{n}") for n in range(4)]
     site.deliver("result_lines", pull(1, *lines[:3]))
