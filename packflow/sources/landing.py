@@ -55,7 +55,8 @@ class Landing:
         self._left_out = stamped.where("saved_at is null").selectExpr("path", "'misnamed' reason")
         if has_drops(folder):
             # A transport that repeats a transfer may land the same file in two drops.
-            self.manifest = first_per_key(self.manifest, ["file_id", "file_name"], ["path"])
+            once = first_per_key(self.manifest, ["file_id", "file_name"], ["path"])
+            self.manifest = once.select(*stamped.columns)
 
     @classmethod
     def news(

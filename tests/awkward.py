@@ -10,7 +10,7 @@ from operator import itemgetter
 
 from packflow.domain.routing import ORDER_TYPES
 from packflow.domain.schemas import INSTRUCTION_KEY
-from tests.support import pull, result_line
+from tests.support import ack, pull, result_line, sent_file
 
 _DEVICES = [
     ("A1", "D1", "txt", 1),
@@ -73,7 +73,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     staged = [_staged(dice) for _ in range(400)]
     collects = [dict(_order(dice), order_type=dice.pick(20, 120)) for _ in range(25)]
     staged_key = itemgetter("tier", *INSTRUCTION_KEY)
-    return {
+    tables = {
         "devices": _devices(dice),
         "workspace_status": [dice.batch("B5", "B5", "B5", None) for _ in range(7)],
         "work_orders": [*collects, *(_order(dice) for _ in range(500))],
@@ -92,6 +92,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "log_lines": _logs(dice),
         "read_back_files": [_read_back(dice) for _ in range(50)],
     }
+    tables["exchange_files"] += [file for n in range(600, 620) for file in _rejection(dice, n)]
+    return tables
 
 
 def _devices(dice: _Dice) -> list[dict]:
@@ -264,6 +266,15 @@ def _files(dice: _Dice) -> list[dict]:
     return files
 
 
+def _rejection(dice: _Dice, order_id: int) -> list[dict]:
+    kind, shared = dice.pick(1, 2, 6), dict(dice.batch("B7", None), saved_at=dice.moment())
+    records = "".join(f"SFM00{kind},2,{code},{code}\n" for code in (order_id, dice.pick("", "r")))
+    return [
+        sent_file(f"SFM00{kind}.csv", records, order_id=order_id, **shared),
+        ack(f"RFM00{kind}", "9,1,full,", order_id=order_id, **shared),
+    ]
+
+
 def _read_back(dice: _Dice) -> dict:
     def line() -> str:
         code, third = dice.pick(*_STORES, "1", "01", "10", ""), dice.pick(*_NUMBERS, "plain", "10")

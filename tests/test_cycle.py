@@ -182,6 +182,7 @@ def test_a_cycle_for_one_device_leaves_the_folders_of_others_alone(plant, device
     )
     site.run(run_exchange_cycle)
     before = site.warehouse
+    site.add("instruction_changes", [{"change_id": 9, "qty": 1}])
     site.run(run_exchange_cycle, area="A1", device_id="D1", manual_type=115)
     for table in ("staged_instructions", "work_orders"):
         rewritten = site.warehouse.table(table, where=lambda one: one not in before.folders(table))

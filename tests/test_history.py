@@ -2,8 +2,6 @@
 
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from packflow.operators.bloom import bloom_filter, might_contain
 from packflow.plans.collect import collect_txt_results, request_results
 from packflow.plans.purge import collect_then_purge
