@@ -78,7 +78,7 @@ class Export:
             return []
         instructions, included = self._sent_instructions, F.col("left_out").isNull()
         published = instructions.where(included).select(*INSTRUCTION_KEY, "file_name")
-        carried = published.join(shipment.published, DEVICE_FILE)
+        carried = scratch_table(published.join(shipment.published, DEVICE_FILE))
         staged = update_batches(self._warehouse, DEVICE_TIER, carried, mark_sent, carried)
         reported_at = clock.at(shipment.as_of).alias("reported_at")
         left_out = instructions.where(~included).select(*INSTRUCTION_KEY, "left_out", reported_at)

@@ -86,6 +86,12 @@ def stored_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows these rows to be few enough to broadcast, and so will in a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -17,4 +17,5 @@ def append_log(entries: DataFrame) -> Write:
     order = [n for n in ("logged_at", "area", "device_id", "entry_no") if n in entries.columns]
     lines = entries.withColumns({"day": day_of("logged_at"), "value": format_entry()})
     lines = lines.orderBy("day", *order, "value").select("value", "day")
-    return Write(EXCHANGE_LOG, lines, partitions={"day": F.col("day")}, file_format="text")
+    days = {"day": F.col("day")}
+    return Write(EXCHANGE_LOG, lines, partitions=days, file_format="text", in_place=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from packflow.domain.schemas import BATCH
 from packflow.operators.instructions import DEVICE_TIER, is_awaiting_answer
 from packflow.operators.keyed import union_all
-from packflow.session import scratch_table
+from packflow.session import fits_broadcast, scratch_table
 from packflow.sinks.merge import device_bucket, folders_holding, folders_of
 from packflow.warehouse import Warehouse, Write, folder_values
 
@@ -23,7 +23,11 @@ STAGED = "staged_instructions"
 def update_batches(
     warehouse: Warehouse, tier: str, batches: DataFrame, update: Callable[..., DataFrame], *more
 ) -> Write:
-    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches."""
+    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches.
+
+    If the tables in ``more`` can be broadcast, stored rows go from their old files to their new
+    ones without any shuffle.
+    """
     wanted = scratch_table(batches.select(F.lit(tier).alias("tier"), *BATCH).distinct())
     bucket = device_bucket(warehouse, STAGED)
     in_bucket = folders_of(wanted, bucket)
@@ -37,7 +41,10 @@ def update_batches(
     resting = stored.join(wanted, wanted.columns, "left_anti")
     rows = union_all([changed.withColumn("in_work", F.lit(True)), resting])
     folders = {"of_tier": F.col("tier"), "in_work": F.col("in_work").isNotNull(), **bucket}
-    return Write(STAGED, rows, touched, folders)
+    sides = [wanted, *(side for side in more if isinstance(side, DataFrame))]
+    sources = map(folder_values, filter(touched, warehouse.folders(STAGED)))
+    stay = all(map(fits_broadcast, sides)) and all(one.keys() == folders.keys() for one in sources)
+    return Write(STAGED, rows, touched, folders, in_place=stay or not bucket)
 
 
 def update_carried(

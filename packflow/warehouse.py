@@ -41,8 +41,8 @@ class ConcurrentCommitError(RuntimeError):
 class Write:
     """Rows to add to a table, and which of its earlier folders they supersede.
 
-    Parquet rows are regrouped by their partitions. Text is written in the order given. ``derived``
-    makes further writes of the same commit from the rows as stored, so they are computed only once.
+    Rows are regrouped by their partitions, unless they are ``in_place`` already. ``derived`` makes
+    further writes of the same commit from the rows as stored, so that they are computed only once.
     """
 
     table: str
@@ -50,6 +50,7 @@ class Write:
     supersedes: Callable[[str], bool] = lambda folder: False
     partitions: Mapping[str, Column] = field(default_factory=dict)
     file_format: str = "parquet"
+    in_place: bool = False
     derived: Callable[[DataFrame], list["Write"]] = lambda stored: []
 
 
@@ -216,7 +217,7 @@ class Warehouse:
     def _store(self, write: Write) -> list[str]:
         folder = f"tables/{write.table}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows = write.rows.withColumns(dict(write.partitions))
-        if write.partitions and write.file_format == "parquet":
+        if write.partitions and not write.in_place:
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)
         rows.write.format(write.file_format).partitionBy(*write.partitions).save(self.path(folder))
