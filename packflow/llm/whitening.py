@@ -46,8 +46,10 @@ class Whitening:
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector has entries, and none of them is null, infinite or not a number."""
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+    # Lambdas would be interpreted. NaN sorts above infinity, and a vain search past a null is null.
+    values = vector.cast("array<double>")
+    finite = (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
+    return finite.eqNullSafe(True)
 
 
 def fit_whitening(
