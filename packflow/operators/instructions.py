@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packflow.domain.schemas import BATCH, CHANGE_ORDER, DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
-from packflow.operators.keyed import last_per_key, union_all, update_rows
+from packflow.operators.keyed import full_join, last_per_key, update_rows
 
 DEVICE_TIER, DOWNSTREAM_TIER = "device", "downstream"
 
@@ -38,20 +38,17 @@ def merge_tier(staged: DataFrame, tier: str, changes: DataFrame) -> DataFrame:
     """Rows of one tier after applying one change per key to them.
 
     They get an ``effect`` of inserted, updated or kept. A change that brings no new value keeps the
-    row and its send state, so applying it again does nothing. A full join would always shuffle the
-    staged rows. These one-sided joins leave them where they are if the changes can be broadcast.
+    row and its send state, so applying it again does nothing.
     """
     values = F.struct(*INSTRUCTION_VALUES)
     stored = staged.select(*INSTRUCTION_KEY, values.alias("old"), "send_state", "file_id")
     incoming = changes.select(*INSTRUCTION_KEY, values.alias("new"), "action_code")
-    present = stored.join(incoming, INSTRUCTION_KEY, "left_semi")
-    added = incoming.join(present, INSTRUCTION_KEY, "left_anti")
     old, new = F.col("old"), F.col("new")
     effect = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("kept")
     kept = F.col("effect") == "kept"
     unsent = "new" if tier == DEVICE_TIER else None
     return (
-        union_all([stored.join(incoming, INSTRUCTION_KEY, "left"), added])
+        full_join(stored, incoming, INSTRUCTION_KEY)
         .where(~F.col("action_code").eqNullSafe(DELETE))
         .withColumns({"effect": effect, "values": F.coalesce(new, old)})
         .select(

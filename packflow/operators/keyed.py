@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from packflow.session import fits_broadcast
+
 _MIN_SALTS = 8
 
 
@@ -61,6 +63,17 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def full_join(stored: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """A full outer join that leaves the stored rows where they are if the changes are few.
+
+    Spark cannot broadcast either side of such a join, but it can for its two one-sided halves.
+    """
+    if not fits_broadcast(changes):
+        return stored.join(changes, keys, "full")
+    unmatched = changes.join(stored.join(changes, keys, "left_semi"), keys, "left_anti")
+    return union_all([stored.join(changes, keys, "left"), unmatched])
+
+
 def update_rows(
     rows: DataFrame, eligible: Column, updates: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

@@ -154,7 +154,7 @@ def ordered_files(orders: DataFrame, devices: DataFrame, families: tuple[str, ..
 def as_done(orders: DataFrame) -> DataFrame:
     """The outcome that closes each of ``orders`` successfully."""
     return orders.select(
-        "order_id", F.lit(routing.DONE).alias("order_status"), F.lit("").alias("memo")
+        "order_id", *DEVICE, F.lit(routing.DONE).alias("order_status"), F.lit("").alias("memo")
     )
 
 

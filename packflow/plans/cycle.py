@@ -14,7 +14,6 @@ from packflow.operators.devices import in_scope, with_device
 from packflow.operators.files import sent
 from packflow.operators.keyed import union_all
 from packflow.operators.orders import (
-    apply_order_status,
     in_own_batch,
     publishing_steps,
     queue_tasks,
@@ -31,7 +30,7 @@ from packflow.plans.in_flight import FILES_IN_FLIGHT, files_in_flight
 from packflow.plans.staging import stage_for_devices
 from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.log import append_log
-from packflow.sinks.merge import update_devices
+from packflow.sinks.orders import update_orders
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, replace
 
@@ -82,8 +81,11 @@ def run_exchange_cycle(
         lambda: stage_for_devices(warehouse, open_orders, scope),
         lambda: _dispatch(warehouse, open_orders, unread),
     )
-    (export, data_parts), command_parts = concurrently(
-        spark, lambda: _data_files(warehouse, routed), lambda: _command_files(warehouse, routed)
+    (export, data_parts), command_parts, retention = concurrently(
+        spark,
+        lambda: _data_files(warehouse, routed),
+        lambda: _command_files(warehouse, routed),
+        lambda: _retention(warehouse, outcomes, as_of),
     )
     closed = _with_status(outcomes, exports.order_contents(routed, export.records))
     shipment, outcomes = concurrently(
@@ -91,14 +93,10 @@ def run_exchange_cycle(
         lambda: Shipment(warehouse, union_all([data_parts, command_parts]), routed, as_of),
         lambda: scratch_table(closed),
     )
-
-    def record_outcomes(stored: DataFrame) -> DataFrame:
-        return apply_order_status(union_all([stored, *added]), outcomes)
-
     shipment.send(
-        update_devices(warehouse, "work_orders", outcomes, record_outcomes),
+        update_orders(warehouse, outcomes, *added),
         *export.staging_writes(shipment),
-        *_retention(warehouse, outcomes, as_of),
+        *retention,
         *([_ledger(unread, shipment)] if hold else []),
         append_log(_log_entries(outcomes, staged, shipment.files, as_of)),
         label=label,

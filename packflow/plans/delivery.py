@@ -7,6 +7,7 @@ stops before the commit has sent nothing; one that stops after it is finished by
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,10 @@ from packflow.operators.exports import LabelFormat, MasterFormat, RecordFormat
 from packflow.operators.instructions import DEVICE_TIER, in_tier, mark_sent
 from packflow.operators.keyed import union_all
 from packflow.operators.orders import ordered_files, pending
-from packflow.session import materialize, scratch_table
+from packflow.session import concurrently, materialize, scratch_table
 from packflow.sinks.archive import archive_payloads
 from packflow.sinks.files import Spool, release_files, spool_files
-from packflow.sinks.tiers import update_batches
+from packflow.sinks.tiers import update_tier
 from packflow.sources.register import SHIPMENTS
 from packflow.warehouse import Warehouse, Write, append
 
@@ -62,15 +63,12 @@ class Export:
             stores=warehouse.table("stores"),
             label_texts=warehouse.table("label_texts"),
         )
-        records = []
+        steps = []
         if masters := [fmt for fmt in formats if isinstance(fmt, MasterFormat | LabelFormat)]:
-            records.append(exports.master_records(routed, data, masters))
+            steps.append(partial(exports.master_records, routed, data, masters))
         if staged := [fmt for fmt in formats if fmt not in masters]:
-            instructions = scratch_table(exports.ordered_instructions(routed, data, staged, refill))
-            records.append(exports.instruction_records(instructions, staged))
-            if any(fmt.action == CHANGE for fmt in staged):
-                self._sent_instructions = instructions.where(F.col("action") == CHANGE)
-        self.records = materialize(union_all(records))
+            steps.append(partial(self._instruction_records, routed, data, staged, refill))
+        self.records = materialize(union_all(concurrently(warehouse.spark, *steps)))
 
     def staging_writes(self, shipment: "Shipment") -> list[Write]:
         """Stage the published instructions as sent, and report those that were left out."""
@@ -79,11 +77,19 @@ class Export:
         instructions, included = self._sent_instructions, F.col("left_out").isNull()
         published = instructions.where(included).select(*INSTRUCTION_KEY, "file_name")
         carried = scratch_table(published.join(shipment.published, DEVICE_FILE))
-        staged = update_batches(self._warehouse, DEVICE_TIER, carried, mark_sent, carried)
+        staged = update_tier(self._warehouse, DEVICE_TIER, carried, mark_sent, carried)
         reported_at = clock.at(shipment.as_of).alias("reported_at")
         left_out = instructions.where(~included).select(*INSTRUCTION_KEY, "left_out", reported_at)
         return [staged, append(LEFT_OUT, left_out)]
 
+    def _instruction_records(
+        self, routed: DataFrame, data: exports.Datasets, formats: list[RecordFormat], refill: bool
+    ) -> DataFrame:
+        instructions = scratch_table(exports.ordered_instructions(routed, data, formats, refill))
+        if any(fmt.action == CHANGE for fmt in formats):
+            self._sent_instructions = instructions.where(F.col("action") == CHANGE)
+        return exports.instruction_records(instructions, formats)
+
 
 class Shipment:
     """Spooled files that are ready to be sent.

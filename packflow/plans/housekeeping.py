@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from packflow.domain import period, routing
 from packflow.domain.schemas import DEVICE
 from packflow.operators.logs import summarise_logs
-from packflow.operators.orders import apply_order_status, as_done, pending
+from packflow.operators.orders import as_done, pending
 from packflow.operators.retention import retention_cutoff, with_expiry
 from packflow.sinks.archive import ARCHIVE, by_direction_and_day
 from packflow.sinks.log import EXCHANGE_LOG
-from packflow.sinks.merge import update_days, update_devices
+from packflow.sinks.merge import update_days
+from packflow.sinks.orders import update_orders
 from packflow.sources.digests import fold_in
 from packflow.sources.register import EXPIRED_FILES, REGISTER
 from packflow.warehouse import DayFilter, Warehouse, Write, append, day_of, replace_days, truncate
@@ -47,10 +48,8 @@ def close_batches(
             F.min(F.when(~expired, F.col("saved_at"))).alias("oldest_kept_at"),
         )
     )
-    warehouse.commit(
-        update_devices(warehouse, "work_orders", ending, apply_order_status, as_done(ending)),
-        *expire_backups(warehouse, cutoff, ending),
-    )
+    closing = update_orders(warehouse, as_done(ending))
+    warehouse.commit(closing, *expire_backups(warehouse, cutoff, ending))
     return closed.join(backups, DEVICE, "left").fillna(0)
 
 

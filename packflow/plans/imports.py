@@ -3,6 +3,7 @@
 from packflow.sinks.jdbc import bulk_append
 from packflow.sinks.tiers import STAGED
 from packflow.sources.changes import FEED_MARKS
+from packflow.sources.register import EXPIRED_FILES
 from packflow.sources.tables import read_table
 from packflow.warehouse import Warehouse, append, replace
 
@@ -21,11 +22,13 @@ def import_table(warehouse: Warehouse, source: str, table: str, **jdbc_options:
     """Update an input table from a folder of Parquet tables or a JDBC URL.
 
     A growing table takes only the rows that it lacks, so the order statuses that jobs have set
-    survive and a repeated import adds nothing. Any other table is replaced.
+    survive and a repeated import adds nothing, nor revives expired files. Any other is replaced.
     """
     rows = read_table(warehouse.spark, source, table, **jdbc_options)
     if table in _GROWING:
         new = rows.join(warehouse.table(table), _GROWING[table], "left_anti")
+        if table == "exchange_files" and warehouse.has(EXPIRED_FILES):
+            new = new.join(warehouse.table(EXPIRED_FILES), "file_id", "left_anti")
         warehouse.commit(append(table, new))
     else:
         # Other staged rows know nothing of the changes that were applied to the old ones.

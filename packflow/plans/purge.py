@@ -1,8 +1,6 @@
 """Clearing a device's results, but only once they are safe in the history."""
 
 from datetime import datetime
-from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +11,12 @@ from packflow.functions.result_formats import CSV, TXT, ResultFormat
 from packflow.operators.commands import as_parts, clear_markers
 from packflow.operators.devices import with_device
 from packflow.operators.exports import number_records, pack_parts, result_purge_records
-from packflow.operators.orders import apply_order_status, as_done, pending, route_orders
+from packflow.operators.orders import as_done, pending, route_orders
 from packflow.operators.results import quarantine_malformed, with_pull_counts
 from packflow.plans.delivery import Shipment
 from packflow.plans.history import merge_history, reset_tally
-from packflow.session import concurrently, materialize, scratch_table
-from packflow.sinks.merge import update_devices
+from packflow.session import materialize, scratch_table
+from packflow.sinks.orders import update_orders
 from packflow.sources import production
 from packflow.sources.register import file_register
 from packflow.warehouse import Warehouse, Write, append
@@ -39,8 +37,7 @@ def collect_then_purge(
     orders = with_device(orders, warehouse.table("devices")).where("usable")
     answers = store_answers(warehouse, orders)
     purges = Purges(warehouse, with_pull_counts(orders, answers), regardless=legacy)
-    done = purges.decided.where("finished")
-    closing = update_devices(warehouse, "work_orders", done, apply_order_status, as_done(done))
+    closing = update_orders(warehouse, as_done(purges.decided.where("finished")))
     purges.publish(file_register(warehouse).where("release is not null"), as_of, closing)
     counts = ["good_pulls", "broken_pulls", "stored_lines"]
     return purges.decided.select(
@@ -66,8 +63,7 @@ def store_answers(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
         merged = merge_history(warehouse, fmt, accepted)
         return [*merged, append(ledger, new), append(quarantine, rejected)]
 
-    by_format = concurrently(warehouse.spark, partial(writes, TXT), partial(writes, CSV))
-    warehouse.commit(*chain(*by_format))
+    warehouse.commit(*writes(TXT), *writes(CSV))
     return answers
 
 

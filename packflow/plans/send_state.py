@@ -19,7 +19,7 @@ from packflow.operators.ordered import following, scan_groups
 from packflow.operators.orders import follow_up_orders, unfinished
 from packflow.operators.sent_records import is_deleted, master_file_states
 from packflow.session import scratch_table
-from packflow.sinks.tiers import update_batches
+from packflow.sinks.tiers import update_tier
 from packflow.sources.digests import MASTER_RECORDS, REPLY_VERDICTS
 from packflow.sources.register import (
     file_batches,
@@ -56,7 +56,7 @@ def reset_cleared_instructions(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     resets = union_all(cleared).dropna().groupBy(*INSTRUCTION_KEY)
     resets = scratch_table(resets.agg(F.min("cleared_at").alias("cleared_at")))
-    warehouse.commit(update_batches(warehouse, DEVICE_TIER, resets, mark_unsent, resets))
+    warehouse.commit(update_tier(warehouse, DEVICE_TIER, resets, mark_unsent, resets))
     states = warehouse.table("staged_instructions").where(in_tier())
     changed = F.col("cleared_at").isNotNull().alias("changed")
     return states.join(resets, INSTRUCTION_KEY, "left").select(

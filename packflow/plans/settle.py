@@ -17,13 +17,7 @@ from packflow.operators.exports import order_contents
 from packflow.operators.files import received, sent
 from packflow.operators.instructions import in_tier, is_awaiting_answer, record_answers
 from packflow.operators.keyed import last_per_key
-from packflow.operators.orders import (
-    apply_order_status,
-    in_own_batch,
-    pending,
-    route_orders,
-    unfinished,
-)
+from packflow.operators.orders import in_own_batch, pending, route_orders, unfinished
 from packflow.operators.results import with_pull_counts
 from packflow.operators.transfers import (
     MARKER_GONE_SECONDS,
@@ -35,7 +29,8 @@ from packflow.plans.delivery import Export
 from packflow.plans.staging import stage_for_devices
 from packflow.session import scratch_table
 from packflow.sinks.log import append_log
-from packflow.sinks.merge import commit_update, update_devices
+from packflow.sinks.merge import commit_update
+from packflow.sinks.orders import update_orders
 from packflow.sinks.tiers import STAGED, update_carried
 from packflow.sources.landing import exchanged_files
 from packflow.sources.production import all_pulls, pulls_by_order
@@ -299,8 +294,7 @@ def closing_writes(
         F.format_string("order_%d", "order_type").alias("step"),
         F.regexp_replace("message", r"\A(?!ERROR:)", "ERROR: ").alias("message"),
     )
-    orders = update_devices(warehouse, "work_orders", closing, apply_order_status, closing)
-    return [orders, append_log(failures)]
+    return [update_orders(warehouse, closing), append_log(failures)]
 
 
 def _outcome(failed: Column, complaint: Column) -> list[Column]:

@@ -31,7 +31,7 @@ from packflow.plans.dispatch import check_scope
 from packflow.plans.housekeeping import expire_backups, expire_logs
 from packflow.session import scratch_table
 from packflow.sinks.merge import commit_update
-from packflow.sinks.tiers import STAGED, update_batches
+from packflow.sinks.tiers import STAGED, update_tier
 from packflow.sources.changes import FORWARDING_MARKS, STAGING_MARKS, ChangeFeed
 from packflow.warehouse import Warehouse, Write, replace
 
@@ -159,7 +159,7 @@ def instruction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge(warehouse: Warehouse, tier: str, batches: DataFrame, changes: DataFrame) -> Write:
-    return update_batches(warehouse, tier, batches, merge_tier, tier, changes)
+    return update_tier(warehouse, tier, batches, merge_tier, tier, changes)
 
 
 def _batches(orders: DataFrame) -> DataFrame:

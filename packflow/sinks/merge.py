@@ -1,18 +1,20 @@
 """Changing a large table by rewriting only the folders that the change touches.
 
-Folders are split by day, by a bucket of devices, or by both. One that is not split in some way may
-hold any rows in that respect, so seeded and appended rows are split when they are first changed.
+Folders are split by day, by a bucket of devices, or by whether their batches are in work. One that
+is not split in some way may hold any rows in that respect, so seeded and appended rows are split
+when they are first changed.
 """
 
+import dataclasses
 from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packflow.domain.schemas import DEVICE
+from packflow.domain.schemas import BATCH, DEVICE
 from packflow.operators.keyed import union_all
-from packflow.session import scratch_table, stored_bytes
+from packflow.session import fits_broadcast, scratch_table, stored_bytes
 from packflow.warehouse import DayFilter, Warehouse, Write, day_of, folder_values, replace
 
 BUCKETS_SETTING = "spark.packflow.deviceBuckets"
@@ -48,6 +50,46 @@ def update_devices(
     return Write(table, update(warehouse.table(table, where=touched), *more), touched, partitions)
 
 
+def update_batches(
+    warehouse: Warehouse,
+    table: str,
+    batches: DataFrame,
+    update: Callable[..., DataFrame],
+    *more,
+    **within: str,
+) -> Write:
+    """The write that puts ``update(rows, *more)`` in place of the rows of some batches.
+
+    These are set apart from the batches that merely lay beside them. Finished batches thus sink
+    into folders that no later job rewrites, and a new batch only adds a folder. ``within`` narrows
+    the rows to one value of some columns, by which the table is then split too.
+
+    If the tables in ``more`` can be broadcast, an update that only joins them needs no shuffle at
+    all: the stored rows go straight from their old files to their new ones.
+    """
+    wanted = batches.select(*BATCH, *(F.lit(value).alias(name) for name, value in within.items()))
+    wanted = wanted.distinct() if fits_broadcast(wanted) else scratch_table(wanted.distinct())
+    bucket = device_bucket(warehouse, table)
+    in_bucket = folders_of(wanted, bucket)
+
+    def is_candidate(folder: str) -> bool:
+        split = folder_values(folder)
+        fits = all(split.get(f"of_{name}", value) == value for name, value in within.items())
+        return fits and in_bucket(folder)
+
+    touched = folders_holding(warehouse, table, wanted, is_candidate)
+    stored = warehouse.table(table, where=touched)
+    changed = update(stored.join(wanted, wanted.columns, "left_semi"), *more)
+    resting = stored.join(wanted, wanted.columns, "left_anti")
+    rows = union_all([changed.withColumn("in_work", F.lit(True)), resting])
+    folders = {f"of_{name}": F.col(name) for name in within}
+    folders |= {"in_work": F.col("in_work").isNotNull(), **bucket}
+    sides = [wanted, *(side for side in more if isinstance(side, DataFrame))]
+    splits = map(folder_values, filter(touched, warehouse.folders(table)))
+    stay = all(map(fits_broadcast, sides)) and all(one.keys() == folders.keys() for one in splits)
+    return Write(table, rows, touched, folders, in_place=stay or not bucket)
+
+
 def update_days(
     warehouse: Warehouse,
     table: str,
@@ -81,6 +123,20 @@ def merge_by_device(
     )
 
 
+def merge_by_batch(
+    warehouse: Warehouse, table: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> Write:
+    """As :func:`merge_by_device`, for a table whose key includes the batch."""
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return combine(union_all([stored, new]))
+
+    if not warehouse.has(table):
+        return merge_by_device(warehouse, table, incoming, combine)
+    merged = update_batches(warehouse, table, incoming, merge, incoming)
+    return dataclasses.replace(merged, in_place=not device_bucket(warehouse, table))
+
+
 def merge_by_day(
     warehouse: Warehouse,
     table: str,

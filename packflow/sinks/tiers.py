@@ -1,50 +1,21 @@
-"""Changing staged instructions at a cost that follows the batches in work, not the whole table.
-
-The tiers have folders of their own, and within a tier the batches that a job changes are set apart
-from those that it merely found beside them. Finished batches thus sink into folders that no later
-job rewrites, and a new batch only adds a folder.
-"""
+"""Changing staged instructions at a cost that follows the batches in work, not the whole table."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from packflow.domain.schemas import BATCH
 from packflow.operators.instructions import DEVICE_TIER, is_awaiting_answer
-from packflow.operators.keyed import union_all
-from packflow.session import fits_broadcast, scratch_table
-from packflow.sinks.merge import device_bucket, folders_holding, folders_of
-from packflow.warehouse import Warehouse, Write, folder_values
+from packflow.sinks.merge import update_batches
+from packflow.warehouse import Warehouse, Write
 
 STAGED = "staged_instructions"
 
 
-def update_batches(
+def update_tier(
     warehouse: Warehouse, tier: str, batches: DataFrame, update: Callable[..., DataFrame], *more
 ) -> Write:
-    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches.
-
-    If the tables in ``more`` can be broadcast, stored rows go from their old files to their new
-    ones without any shuffle.
-    """
-    wanted = scratch_table(batches.select(F.lit(tier).alias("tier"), *BATCH).distinct())
-    bucket = device_bucket(warehouse, STAGED)
-    in_bucket = folders_of(wanted, bucket)
-
-    def is_candidate(folder: str) -> bool:
-        return folder_values(folder).get("of_tier", tier) == tier and in_bucket(folder)
-
-    touched = folders_holding(warehouse, STAGED, wanted, is_candidate)
-    stored = warehouse.table(STAGED, where=touched)
-    changed = update(stored.join(wanted, wanted.columns, "left_semi"), *more)
-    resting = stored.join(wanted, wanted.columns, "left_anti")
-    rows = union_all([changed.withColumn("in_work", F.lit(True)), resting])
-    folders = {"of_tier": F.col("tier"), "in_work": F.col("in_work").isNotNull(), **bucket}
-    sides = [wanted, *(side for side in more if isinstance(side, DataFrame))]
-    sources = map(folder_values, filter(touched, warehouse.folders(STAGED)))
-    stay = all(map(fits_broadcast, sides)) and all(one.keys() == folders.keys() for one in sources)
-    return Write(STAGED, rows, touched, folders, in_place=stay or not bucket)
+    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches."""
+    return update_batches(warehouse, STAGED, batches, update, *more, tier=tier)
 
 
 def update_carried(
@@ -53,4 +24,4 @@ def update_carried(
     """The write that applies ``update(rows, files)`` to the batches that wait for those files."""
     waiting = warehouse.table(STAGED).where(is_awaiting_answer())
     batches = waiting.join(files, "file_id", "left_semi")
-    return update_batches(warehouse, DEVICE_TIER, batches, update, files)
+    return update_tier(warehouse, DEVICE_TIER, batches, update, files)

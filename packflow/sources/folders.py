@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packflow import storage
-from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.operators.keyed import union_all
 from packflow.session import scratch_table, side_session
 
@@ -37,11 +36,13 @@ _SCAN_SETTINGS = {
 class WholeFolders(NamedTuple):
     """Folders in which about all files whose names fit a glob ``pattern`` are to be read.
 
-    Spark is then given these folders, and no list of files has to be fetched for it.
+    Spark is then given these folders, and no list of files has to be fetched for it. Files whose
+    names match the regular expression ``too_large`` are only ever read by the line.
     """
 
     names: Sequence[str]
     pattern: str = "*"
+    too_large: str | None = None
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
@@ -72,9 +73,9 @@ def read_files(
     """
 
     def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        # Fixed-width pulls may be of any size, and are only ever read by the line.
-        is_pull = F.col("_metadata.file_name").rlike(rf"[0-9~]{re.escape(TXT_RESULT_FILE)}\z")
-        found = reader.load(paths, format="binaryFile").where(~is_pull)
+        found = reader.load(paths, format="binaryFile")
+        if whole and whole.too_large:
+            found = found.where(~F.col("_metadata.file_name").rlike(whole.too_large))
         path = _relative_path(F.col("_metadata.file_path"), root)
         return found.select(path, _decoded("content", code_page).alias("file_text"))
 

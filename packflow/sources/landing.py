@@ -7,6 +7,7 @@ A folder that is only ever added to has to be listed whole by every run. A large
 should therefore land its files in *drops*: dated folders such as ``drop=20240220T0805``, each laid
 out like a landing folder of its own. When a drop is complete, the transport announces it by a file
 of the same name, which is not empty, in ``@arrivals``. Each loading job then visits a drop once.
+Create that folder before starting a stream.
 """
 
 from collections.abc import Sequence
@@ -30,6 +31,8 @@ UNREADABLE_FILES = "unreadable_files"
 VISITED_DROPS = "visited_drops"
 TXT_PULLS = f"*{TXT_RESULT_FILE}"
 
+_TXT_PULL_NAME = rf"(?:\A[0-9.]+|~)\Q{TXT_RESULT_FILE}\E\z"
+
 
 class Landing:
     """One look at a landing folder, at some of its ``drops``, or at files that are ``listed``.
@@ -50,13 +53,14 @@ class Landing:
         if listed is None:
             listed = folders.list_files(spark, folder, drops.names if drops else [""])
         listed = listed.where(~F.col("path").startswith(f"{ARRIVALS}/"))
-        stamped = scratch_table(computed_once(listed, **landed_file()))
-        self.manifest = stamped.where("saved_at is not null")
-        self._left_out = stamped.where("saved_at is null").selectExpr("path", "'misnamed' reason")
+        stamped = computed_once(listed, **landed_file())
         if has_drops(folder):
             # A transport that repeats a transfer may land the same file in two drops.
-            once = first_per_key(self.manifest, ["file_id", "file_name"], ["path"])
-            self.manifest = once.select(*stamped.columns)
+            once = first_per_key(stamped, ["file_id", "file_name"], ["path"])
+            stamped = once.select(*stamped.columns)
+        stamped = scratch_table(stamped)
+        self.manifest = stamped.where("saved_at is not null")
+        self._left_out = stamped.where("saved_at is null").selectExpr("path", "'misnamed' reason")
 
     @classmethod
     def news(
@@ -79,7 +83,7 @@ class Landing:
         if warehouse.has(VISITED_DROPS):
             visited = warehouse.table(VISITED_DROPS).where(F.col("pattern") == pattern)
             names = names.join(visited, "name", "left_anti")
-        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern)
+        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern, _TXT_PULL_NAME)
         return cls(spark, folder, code_page, drops=drops)
 
     def txt_pulls(self) -> DataFrame:

@@ -43,7 +43,10 @@ def file_register(warehouse: Warehouse) -> DataFrame:
 def sent_files(register: DataFrame) -> DataFrame:
     """One row per sent file, with the order that it carries and the time at which it went out."""
     carried = register.where(sent() & F.expr("order_id <=> lead_order_id"))
-    return carried.select("file_id", *DEVICE_FILE, "order_id", "moment", "moment.saved_at")
+    key = ["file_id", *DEVICE_FILE]
+    # The landed copy of a published file may have lost its order, but is not another file.
+    files = last_per_key(carried.select(*key, "release", "order_id", "moment"), key, ["release"])
+    return files.select(*key, "order_id", "moment", "moment.saved_at")
 
 
 def file_batches(warehouse: Warehouse) -> DataFrame:

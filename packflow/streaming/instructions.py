@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from packflow.domain.schemas import DELETE, INSTRUCTION_KEY, INSTRUCTION_VALUES
 from packflow.operators.instructions import latest_changes
-from packflow.sinks.merge import merge_by_device
+from packflow.sinks.merge import merge_by_batch
 from packflow.sources.feeds import read_feed
 from packflow.streaming.runner import run_stream
 from packflow.warehouse import Warehouse, Write
@@ -23,12 +23,12 @@ def stream_instruction_changes(
 ) -> DataFrame:
     """Keep the current instructions up to date from changes that arrive in any order.
 
-    The stored table keeps deletes too, so that a late, older change cannot revive their keys. It
-    is split into buckets of devices, and a micro-batch reads and rewrites only those it touches.
+    The stored table keeps deletes too, so that a late, older change cannot revive their keys. A
+    micro-batch merges only the batches that it touches, and those at rest are not rewritten.
     """
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        return [merge_by_device(warehouse, LATEST_CHANGES, batch, latest_changes)]
+        return [merge_by_batch(warehouse, LATEST_CHANGES, batch, latest_changes)]
 
     stream = read_feed(spark, feed_dir, "instruction_changes", batch_files)
     latest = run_stream(stream, data_dir, LATEST_CHANGES, merge, every).table(LATEST_CHANGES)

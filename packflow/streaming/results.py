@@ -26,7 +26,7 @@ from packflow.operators.results import (
 from packflow.plans.collect import admit_pulls
 from packflow.plans.history import merge_history, pulled_results
 from packflow.session import materialize, scratch_table
-from packflow.sinks.merge import days_in, merge_by_day, merge_by_device
+from packflow.sinks.merge import days_in, merge_by_batch, merge_by_day
 from packflow.sources import production
 from packflow.sources.feeds import read_feed
 from packflow.sources.landing import TXT_PULLS, Landing, has_drops, watch_landing
@@ -194,4 +194,4 @@ def _advance(warehouse: Warehouse, batch: DataFrame, plan: DataFrame) -> list[Wr
             )
         )
 
-    return [noted, merge_by_device(warehouse, PLAN_PROGRESS, loads, fold)]
+    return [noted, merge_by_batch(warehouse, PLAN_PROGRESS, loads, fold)]

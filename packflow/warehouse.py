@@ -112,7 +112,7 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str, seed_dir: str | None = None) -> "Warehouse":
         """Start a warehouse whose input tables are the ``<name>.parquet`` in ``seed_dir``.
 
-        They are read where they lie. An input table that is missing there starts empty.
+        They are read where they lie, and must not change. One that is missing starts empty.
         """
         if cls.exists(root):
             raise FileExistsError(f"{root} is a warehouse already")

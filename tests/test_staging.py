@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from packflow.operators.instructions import latest_changes, merge_tier
 from packflow.plans import staging
-from packflow.plans.staging import forward_downstream, stage_instructions
+from packflow.plans.cycle import run_exchange_cycle
+from packflow.plans.staging import forward_downstream, stage_for_devices, stage_instructions
 from packflow.session import concurrently, scratch_table, setting, stored_bytes
+from packflow.sinks.tiers import update_tier
 from packflow.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import Plant, after, sent_file, values
@@ -132,12 +134,24 @@ def test_a_replaced_staging_table_gets_all_changes_again(plant):
     assert values(site.run(stage_instructions, by_version=doubled, replay=True), "qty") == [6]
 
 
-def test_few_changes_are_merged_without_shuffling_the_stored_rows(spark, data_root):
+def test_few_changes_are_merged_without_shuffling_the_stored_rows(spark, data_root, device_buckets):
     tables = Warehouse.open(spark, str(data_root / "sf0.01"))
+    stage_for_devices(tables, tables.table("work_orders"))
     changes = scratch_table(latest_changes(tables.table("instruction_changes")).limit(5))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 2 * stored_bytes(changes)):
-        merged = merge_tier(tables.table(TABLE), "device", changes)
-        plan = merged._jdf.queryExecution().executedPlan().inputPlan()
-    stored_rows, inserted_rows = (plan.children().apply(n).toString() for n in range(2))
-    assert "Exchange hashpartitioning" not in stored_rows
-    assert re.search("BroadcastHashJoin .* LeftSemi", inserted_rows)
+        write = update_tier(tables, "device", changes, merge_tier, "device", changes)
+        plan = write.rows._jdf.queryExecution().executedPlan().inputPlan()
+    in_work, inserted, resting = (plan.children().apply(n).toString() for n in range(3))
+    assert write.in_place and not re.search("SortMerge|ShuffledHash", in_work + resting)
+    assert not re.search("(SortMerge|ShuffledHash)Join .* LeftSemi", inserted)
+
+
+def test_a_cycle_for_one_device_keeps_the_refusals_and_the_finished_orders_of_others(plant):
+    orders = [{"order_type": 15, "device_id": name} for name in ("D1", "D2")]
+    site = plant(work_orders=[*orders, {"order_type": 15, "order_status": 2}])
+    site.run(run_exchange_cycle)
+    before = site.warehouse.folders("work_orders")
+    site.add("devices", [{}])
+    site.run(run_exchange_cycle, area="A1", device_id="D1")
+    assert site.stored("refused_batches", "device_id") == ["D2"]
+    assert values(site.warehouse.table("work_orders", where=before.__contains__), "order_id") == [3]
