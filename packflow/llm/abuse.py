@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 import regex
 
 from packflow.llm.batches import Memo, offsets_of, to_list
+from packflow.llm.corpus import UNSPACED
 from packflow.llm.lexicon import LexiconTrie
 from packflow.llm.words import character_class, code_points, true_runs
 
@@ -17,6 +19,7 @@ QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.5
 
 _QUOTE_WINDOW = 160
 _CUE_WORDS = 4
+_PART_SIZE = 1 << 20
 
 # Digits and signs that are written for the letters that they look like.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -37,7 +40,7 @@ _OPEN_QUOTE = re.compile(
 _CLOSING_QUOTE = re.compile(r"""["“”»]|['’](?!\w)""")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _WORD = re.compile(r"\w+")
-_BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}@$*]")
+_BETWEEN_WORDS = regex.compile(rf"[^\p{{L}}\p{{M}}\p{{N}}@$*]|[{UNSPACED}]")
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,31 @@ def context_factor(before: str, after: str) -> float:
     return factor if factor < 1 or _ADDRESSING.isdisjoint(leading + trailing) else ADDRESSED
 
 
+class Words(NamedTuple):
+    """Some texts joined, their words, and where in the whole the words and the texts begin."""
+
+    whole: str
+    words: pa.Array
+    starts: np.ndarray
+    bounds: np.ndarray
+
+
 class WordSplitter:
-    """Splits texts into lower-case words, reading look-alike digits and signs as letters."""
+    """Splits texts into lower-case words, reading look-alike digits and signs as letters.
 
-    def __init__(self):
-        self._letters = character_class(r"[\p{L}\p{M}\p{N}]")
+    In a script without spaces, every two neighbouring characters count as a word.
+    """
 
-    def __call__(self, texts: pa.Array) -> tuple[str, pa.Array, np.ndarray, np.ndarray]:
-        """The texts joined, their words, and where in the whole the words and the texts begin."""
+    def __init__(self, part_size: int = _PART_SIZE):
+        self._part_size = part_size
+        self._unspaced = character_class(f"[{UNSPACED}]")
+        self._letters = character_class(r"[\p{L}\p{M}\p{N}]") & ~self._unspaced
+
+    def __call__(self, texts: pa.Array) -> Words:
         lowered = [f" {text} " for text in to_list(pc.utf8_lower(texts))]
         whole = "".join(lowered)
         points = code_points(whole)
-        inside = self._letters.take(points)
+        inside, unspaced = self._letters.take(points), self._unspaced.take(points)
         signs = np.isin(points, _SIGNS_IN_WORDS, kind="sort")
         inside[1:-1] |= signs[1:-1] & inside[:-2] & inside[2:]
         spelled = np.where(inside, points, 0x20).astype("<u4").tobytes().decode("utf-32-le")
@@ -77,39 +93,53 @@ class WordSplitter:
             spelled = spelled.replace(sign, letter)
         starts = true_runs(inside)[0]
         words = pc.ascii_split_whitespace(pa.array([spelled.strip(" ")], pa.large_string())).values
-        return whole, words[: len(starts)], starts, offsets_of(np.fromiter(map(len, lowered), int))
+        words = words[: len(starts)]
+        if len(paired := np.flatnonzero(unspaced[:-1] & unspaced[1:])):
+            pairs = pa.array([whole[start : start + 2] for start in paired.tolist()], words.type)
+            order = np.argsort(starts := np.concatenate([starts, paired]))
+            words, starts = pa.concat_arrays([words, pairs]).take(order), starts[order]
+        return Words(whole, words, starts, offsets_of(np.fromiter(map(len, lowered), int)))
+
+    def is_long(self, texts: pa.Array) -> np.ndarray:
+        """Which texts would take too much memory unless they are split in parts."""
+        return pc.binary_length(texts).to_numpy() > self._part_size
+
+    def in_parts(self, text: str) -> Iterator[Words]:
+        """Each part has the words that begin in it, and as much text around as their windows."""
+        for start in range(0, len(text), self._part_size):
+            first, stop = max(start - _QUOTE_WINDOW, 0), start + self._part_size
+            word_end = _BETWEEN_WORDS.search(text, stop)
+            seen = self(pa.array([text[first : word_end and word_end.end() + _QUOTE_WINDOW]]))
+            own = slice(*np.searchsorted(seen.starts, [start - first, stop - first], "right"))
+            yield seen._replace(words=seen.words[own], starts=seen.starts[own])
+
+    def shortened(self, texts: pa.Array) -> pa.Array:
+        """The texts, with each long one reduced to its distinct words."""
+        is_long, vocabularies = self.is_long(texts), []
+        for text in to_list(texts.filter(is_long)):
+            found = {word for part in self.in_parts(text) for word in to_list(part.words.unique())}
+            vocabularies.append(" ".join(found))
+        return pc.replace_with_mask(texts, is_long, pa.array(vocabularies, texts.type))
 
 
 class AbuseMeter:
     """Measures texts against a lexicon; long ones in parts of ``part_size``, to the same effect."""
 
-    def __init__(self, lexicon: Lexicon, part_size: int = 1 << 20):
-        self._part_size = part_size
+    def __init__(self, lexicon: Lexicon, part_size: int = _PART_SIZE):
         self._trie, self._harmless = LexiconTrie(lexicon.terms, lexicon.stems), lexicon.harmless
-        self._split, self._weights = WordSplitter(), Memo(self._weigh, pa.float64())
+        self._split, self._weights = WordSplitter(part_size), Memo(self._weigh, pa.float64())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's evidence, which sums its words' weights in context, and its word count."""
-        is_long = pc.greater(pc.binary_length(texts), self._part_size)
-        evidence, words = self._measure(pc.if_else(is_long, "", texts))
+        is_long = self._split.is_long(texts)
+        evidence, words = self._measure(self._split(pc.if_else(is_long, "", texts)))
         for number in np.flatnonzero(is_long).tolist():
-            evidence[number], words[number] = sum(self._in_parts(texts[number].as_py()))
+            parts = map(self._measure, self._split.in_parts(texts[number].as_py()))
+            evidence[number], words[number] = sum(map(np.ravel, parts))
         return evidence, words
 
-    def _in_parts(self, text: str) -> Iterator[np.ndarray]:
-        """A part counts the words that begin in it, and sees as much beyond as their windows do."""
-        for start in range(0, len(text), self._part_size):
-            stop = start + self._part_size
-            word_end = _BETWEEN_WORDS.search(text, stop)
-            first = max(start - _QUOTE_WINDOW, 0)
-            seen = text[first : word_end.start() + _QUOTE_WINDOW if word_end else None]
-            yield np.ravel(self._measure(pa.array([seen]), range(start - first, stop - first)))
-
-    def _measure(self, texts: pa.Array, own: range | None = None) -> tuple[np.ndarray, np.ndarray]:
-        whole, words, starts, bounds = self._split(texts)
-        if own:
-            counted = slice(*np.searchsorted(starts, [own.start, own.stop], "right"))
-            words, starts = words[counted], starts[counted]
+    def _measure(self, split: Words) -> tuple[np.ndarray, np.ndarray]:
+        whole, words, starts, bounds = split
         weights = self._weights(words).to_numpy()
         hits = np.flatnonzero(weights)
         begins = starts[hits]
@@ -119,7 +149,7 @@ class AbuseMeter:
         highs = np.minimum(ends + _QUOTE_WINDOW, bounds[owners + 1])
         windows = np.column_stack([lows, begins, ends, highs]).tolist()
         factors = [context_factor(whole[a:b], whole[c:d]) for a, b, c, d in windows]
-        evidence = np.bincount(owners, weights[hits] * factors, len(texts)).astype(float)
+        evidence = np.bincount(owners, weights[hits] * factors, len(bounds) - 1).astype(float)
         return evidence, np.diff(np.searchsorted(starts, bounds))
 
     def _weigh(self, words: pa.Array) -> list[float]:

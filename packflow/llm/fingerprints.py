@@ -11,15 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packflow.llm.corpus import let, whole_text, with_fields, words_of
+from packflow.llm.corpus import UNSPACED, let, whole_text, with_fields, words_of
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 
-# Scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
-_UNSPACED = r"฀-໿က-႟ក-៿぀-鿿\x{20000}-\x{3FFFF}"
-_UNIT_PATTERN = rf"[^\x20\x09-\x0D{_UNSPACED}]+|[{_UNSPACED}]"
-
+_UNIT_PATTERN = rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"
 _PART_SHINGLES = 4096
 _HASH_RANGE = float(1 << 63)
 

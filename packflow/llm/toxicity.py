@@ -99,7 +99,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
     splitter = per_worker(examples.sparkSession, WordSplitter)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, words, starts, bounds = splitter()(batch["text"])
+        _, words, starts, bounds = splitter()(splitter().shortened(batch["text"]))
         words = pc.dictionary_encode(words)
         owners = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(starts, bounds)))
         pairs = np.sort(owners << 32 | words.indices.to_numpy())

@@ -10,7 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from packflow.llm.abuse import ADDRESSED, QUOTED, REPORTED, AbuseMeter, Lexicon, context_factor
+from packflow.llm.abuse import (
+    ADDRESSED,
+    QUOTED,
+    REPORTED,
+    AbuseMeter,
+    Lexicon,
+    WordSplitter,
+    context_factor,
+)
 from packflow.llm.lexicon import EDIT_DISCOUNT, LexiconTrie, allowed_edits
 from packflow.llm.queries import document_toxicity
 from packflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -157,3 +165,12 @@ def test_whole_texts_score_as_in_plain_python_however_they_are_cut(documents):
     scored = score_toxicity(documents(texts), ToxicityModel(LEXICON))
     scores = [row.score for row in scored.collect()]
     assert np.allclose(scores, 1 / (1 + np.exp(-logits)))
+
+
+@pytest.mark.parametrize("part_size", [1, 3, 1000])
+def test_terms_are_found_and_learned_in_text_without_spaces(part_size):
+    texts = pa.array(["你这个笨蛋啊idiot笨。蛋", "a b a"])
+    evidence, words = AbuseMeter(Lexicon({"笨蛋": 0.5, "idiot": 1.0}), part_size)(texts)
+    assert (evidence.tolist(), words.tolist()) == ([1.5, 0], [6, 3])
+    split = WordSplitter(part_size)
+    assert set(split(split.shortened(texts)).words) == set(split(texts).words)
