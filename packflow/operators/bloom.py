@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packflow.operators.keyed import salted_join
+
 # With these, fewer than one absent key in 200 is taken for present by each filter of its group.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
@@ -19,7 +21,7 @@ def bloom_filter(keys: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The filter of the 64-bit hashes in the column ``key``, by ``groups`` that are never null."""
     power = F.ceil(F.log2(F.ceil(F.count("*") / _KEYS_PER_WORD)))
     sizes = keys.groupBy(*groups).agg(F.pow(2, power).cast("bigint").alias("words"))
-    words = keys.join(sizes, list(groups)).groupBy(*groups, "words", _word())
+    words = salted_join(keys, sizes, groups).groupBy(*groups, "words", _word())
     return words.agg(F.bit_or(_mask()).alias("bits"))
 
 

@@ -57,6 +57,8 @@ def salted_join(
     relies on the join's partitioning. Use this there. A key with a third of all rows gets a third
     of the cluster's cores.
     """
+    if fits_broadcast(per_key):
+        return rows.join(per_key, list(keys), how)
     salts = max(_MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism // 3)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from packflow.domain.schemas import DEVICE
 from packflow.functions import clock
 from packflow.functions.text import lookup
+from packflow.operators.keyed import salted_join
 from packflow.operators.ordered import following, scan_groups
 from packflow.session import scratch_table
 
@@ -89,7 +90,7 @@ def deliveries_of(
     """The deliveries of some files. Only their channels' events since they were sent are sorted."""
     sends = events.where("event_kind = 'sent'").join(files, "file_id", "left_semi")
     starts = scratch_table(sends.groupBy(*CHANNEL).agg(F.min("event_at").alias("since")))
-    relevant = events.join(starts, CHANNEL).where("event_at >= since")
+    relevant = salted_join(events, starts, CHANNEL).where("event_at >= since")
     return track_deliveries(relevant, gone_seconds=gone_seconds).join(files, "file_id", "left_semi")
 
 

@@ -34,7 +34,7 @@ class ChangeFeed:
         self.batches = known.where(F.col("ordered") & F.col(start_id).isNotNull())
         commit, change_id = self.batches.agg(F.min(start_commit), F.min(start_id)).first()
         recent = _changes_from(warehouse, commit or 0).where(F.col("change_id") >= change_id)
-        latest = of_batches(latest_changes(recent), ordered)
+        latest = of_batches(latest_changes(recent), self.batches)
         # The lowest bounds also let through old changes of other batches, which need no applying.
         news = latest.join(self.batches, BATCH).where(F.col("change_id") >= F.col(start_id))
         self.latest = scratch_table(news.select(*latest.columns))

@@ -54,7 +54,8 @@ def stream_device_outages(
         raise ValueError("the timeout must be positive")
     if every and close:
         raise ValueError("a stream that keeps running cannot be closed")
-    events = read_feed(timer_session(spark, every), feed_dir, "transfer_events", batch_files)
+    session = timer_session(spark, keeps_running=bool(every))
+    events = read_feed(session, feed_dir, "transfer_events", batch_files)
     events = events.where(F.col("event_kind").isin(*_BEGINS, *_ENDS))
     cut = partial(_cut_into_pieces, timeout_seconds * clock.MICROS)
     slotted = events.withColumn("slot_end", slot_end())

@@ -39,9 +39,9 @@ class Event(NamedTuple):
 Judge = Callable[[list[Event]], Iterable[tuple]]
 
 
-def timer_session(spark: SparkSession, every: str | None) -> SparkSession:
+def timer_session(spark: SparkSession, *, keeps_running: bool) -> SparkSession:
     """The session to read a stream with timers from. Unless it keeps running, it must not idle."""
-    idles = {"spark.sql.streaming.noDataMicroBatches.enabled": str(every is not None)}
+    idles = {"spark.sql.streaming.noDataMicroBatches.enabled": str(keeps_running)}
     return side_session(spark, idles)
 
 
