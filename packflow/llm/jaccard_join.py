@@ -34,6 +34,7 @@ from packflow.session import scratch_scope, scratch_table
 _FREQUENT = 256
 _BLOCK_TOKENS = 1 << 19
 _TREE_FAN_OUT = 8
+_ENOUGH_BLOCKS = 16
 
 
 def jaccard_join(
@@ -219,7 +220,9 @@ def _still_apart(seats: DataFrame, roots: DataFrame, load: Column) -> DataFrame:
     inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
     side = F.when(is_inner, "inner").otherwise("outer")
     sided = rooted.join(largest, "cell").withColumn("side", side)
-    blocks = sided.groupBy("cell", "side").agg(F.ceil(load).alias("blocks")).groupBy("cell")
+    # Blocks only grow to their full size once there are enough of them to occupy many tasks.
+    count = F.ceil(F.greatest(load, F.least(4 * load, F.lit(_ENOUGH_BLOCKS))))
+    blocks = sided.groupBy("cell", "side").agg(count.alias("blocks")).groupBy("cell")
     blocks = scratch_table(blocks.pivot("side", ["inner", "outer"]).max("blocks").dropna())
     return sided.join(blocks, "cell").withColumns(
         {
