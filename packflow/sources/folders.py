@@ -23,6 +23,9 @@ from packflow.session import scratch_table, side_session
 
 logger = logging.getLogger(__name__)
 
+# Left to itself, Spark starts a task for every path that it is given, just to look up its size.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _FILES_PER_SCAN = 50_000
 _FOLDERS_PER_SCAN = 16
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
@@ -120,12 +123,6 @@ def read_lines(
     )
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Left to itself, Spark starts a task for every path that it is given, to look up its size."""
-    tasks = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-
-
 def warn_of(files: DataFrame, root: str) -> None:
     """Log how many files were left out for each ``reason``, with one ``path`` as an example."""
     for reason, count, path in files.groupBy("reason").agg(F.count("*"), F.min("path")).collect():
@@ -156,7 +153,8 @@ def _read(
     A file source holds all its paths in one process, so it gets a bounded number at a time.
     """
     spark, root = files.sparkSession, storage.absolute(root)
-    reader = side_session(spark, _SCAN_SETTINGS | listing_settings(spark)).read
+    listing = {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}
+    reader = side_session(spark, _SCAN_SETTINGS | listing).read
     if whole is None:
         listed = files.where("byte_count > 0").select("path")
         names = (row.path for row in listed.toLocalIterator(prefetchPartitions=True))

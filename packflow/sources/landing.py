@@ -21,7 +21,7 @@ from packflow.domain.routing import TXT_RESULT_FILE
 from packflow.functions.paths import ARRIVALS, DROP_PREFIX, is_temporary, landed_file
 from packflow.operators.files import received
 from packflow.operators.keyed import computed_once, first_per_key
-from packflow.session import scratch_table, side_session
+from packflow.session import scratch_table
 from packflow.sources import folders
 from packflow.sources.feeds import new_files
 from packflow.sources.folders import WholeFolders
@@ -146,10 +146,8 @@ def watch_landing(
     Without drops, it has the ``path`` and ``byte_count`` of each file that fits the glob
     ``pattern`` and is not empty. Spark then lists the whole folder at every trigger.
     """
-    reader = new_files(side_session(spark, folders.listing_settings(spark)), batch_files)
-    reader = reader.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = new_files(spark, batch_files).format("binaryFile").schema(schema)
     if has_drops(landing_dir):
         files = reader.load(f"{landing_dir}/{ARRIVALS}")
         names = files.select(F.substring_index("path", "/", -1).alias("name"))

@@ -25,10 +25,11 @@ from packflow.operators.results import (
 )
 from packflow.plans.collect import admit_pulls
 from packflow.plans.history import merge_history, pulled_results
-from packflow.session import materialize, scratch_table
+from packflow.session import materialize, scratch_table, setting
 from packflow.sinks.merge import days_in, merge_by_batch, merge_by_day
 from packflow.sources import production
 from packflow.sources.feeds import read_feed
+from packflow.sources.folders import LISTING_TASKS_SETTING
 from packflow.sources.landing import TXT_PULLS, Landing, has_drops, watch_landing
 from packflow.streaming.repeats import first_within_horizon
 from packflow.streaming.runner import run_stream
@@ -66,7 +67,8 @@ def stream_collect_results(
 
     landed = watch_landing(spark, landing_dir, TXT_PULLS, batch_files)
     name = "collect_drops" if has_drops(landing_dir) else "collect_results"
-    warehouse = run_stream(landed, Warehouse.open(spark, data_dir), name, merge, every)
+    with setting(spark, LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
+        warehouse = run_stream(landed, Warehouse.open(spark, data_dir), name, merge, every)
     return pulled_results(warehouse, TXT).select(
         *DEVICE, "record_text", "occurrence", "pull_id", "order_no", "loaded_at", "times_pulled"
     )

@@ -40,9 +40,12 @@ Judge = Callable[[list[Event]], Iterable[tuple]]
 
 
 def timer_session(spark: SparkSession, *, keeps_running: bool) -> SparkSession:
-    """The session to read a stream with timers from. Unless it keeps running, it must not idle."""
-    idles = {"spark.sql.streaming.noDataMicroBatches.enabled": str(keeps_running)}
-    return side_session(spark, idles)
+    """The session to read a stream with timers from. One that is to drain must not wait for them.
+
+    One that keeps running stays in the caller's session, whose ``streams`` can then stop it.
+    """
+    drains = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return spark if keeps_running else side_session(spark, drains)
 
 
 def slot_end(moment: Column | str = "event_at") -> Column:

@@ -29,6 +29,8 @@ DELIVERIES = "deliveries"
 DELIVERY_ALARMS = "delivery_alarms"
 
 _ALARM = "event_id: bigint, sent_at: bigint, seen_at: bigint"
+_SEEN_MICROS = transfers.MARKER_SEEN_SECONDS * clock.MICROS
+_GONE_MICROS = transfers.MARKER_GONE_SECONDS * clock.MICROS
 
 
 def stream_match_replies(
@@ -128,10 +130,8 @@ def _overdue_deliveries(events: list[Event]) -> Iterator[tuple]:
         return next((at for at in times[kind][place : place + 1] if at <= latest), None)
 
     for sent in (event for event in events if event.kind == "sent" and event.overdue):
-        seen_by = sent.at + transfers.MARKER_SEEN_SECONDS * clock.MICROS
-        gone_by = sent.at + transfers.MARKER_GONE_SECONDS * clock.MICROS
-        seen_at = first("marker_seen", sent.at, seen_by)
-        if seen_at is not None and first("marker_gone", seen_at, gone_by) is None:
+        seen_at = first("marker_seen", sent.at, sent.at + _SEEN_MICROS)
+        if seen_at is not None and first("marker_gone", seen_at, sent.at + _GONE_MICROS) is None:
             yield sent.event_id, sent.at, seen_at
 
 
