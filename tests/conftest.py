@@ -1,7 +1,10 @@
 """Sessions and folders shared by the tests."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -70,4 +73,30 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def plant(spark, tmp_path):
     """Makes a warehouse from the rows given for each input table."""
-    return lambda **tables: Plant(spark, tmp_path, **tables)
+    return partial(Plant, spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, spark, tmp_path_factory) -> dict[str, Future]:
+    """The outcomes of all chosen tests that need nothing but a plant of their own.
+
+    They share no state, and on such tiny tables each leaves most cores idle, so a few run at once.
+    """
+    new_folder = partial(tmp_path_factory.mktemp, "plant")
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            item.nodeid: pool.submit(item.obj, partial(Plant, spark, new_folder()))
+            for item in filter(_is_self_contained, request.session.items)
+        }
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if not _is_self_contained(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["request"].getfixturevalue("side_by_side")[pyfuncitem.nodeid].result()
+    return True
+
+
+def _is_self_contained(item) -> bool:
+    return list(inspect.signature(item.obj).parameters) == ["plant"]

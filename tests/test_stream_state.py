@@ -13,7 +13,7 @@ PATIENCE_SECONDS = 180
 
 
 @contextmanager
-def running(site, job, **options):
+def running(spark, site, job, **options):
     """Keep a stream running, and give a function that waits until a table has certain rows."""
 
     def wait_for(table: str, columns: tuple[str, ...], rows: list) -> None:
@@ -28,25 +28,25 @@ def running(site, job, **options):
         try:
             yield wait_for
         finally:
-            for query in site.spark.streams.active:
+            for query in spark.streams.active:
                 query.stop()
 
 
-def test_a_quiet_feed_raises_an_outage_that_a_late_reply_withdraws_after_a_restart(plant):
+def test_a_quiet_feed_raises_an_outage_that_a_late_reply_withdraws_after_a_restart(spark, plant):
     site, columns = plant(), ("device_id", "down_since", "down_seconds")
     other = {"device_id": "D2"}
     site.deliver("transfer_events", [event(1, "request", 0), event(2, "request", 0, **other)])
-    with running(site, stream_device_outages, timeout_seconds=2) as wait_for:
+    with running(spark, site, stream_device_outages, timeout_seconds=2) as wait_for:
         wait_for(DEVICE_OUTAGES, columns, [("D1", NOON, None), ("D2", NOON, None)])
     site.deliver("transfer_events", [event(3, "reply", 2), event(4, "reply", 700.5, **other)])
     outages = site.run(stream_device_outages, feed_dir=site.feed, timeout_seconds=2)
     assert values(outages, *columns) == [("D2", NOON, 700)]
 
 
-def test_a_quiet_feed_raises_a_provisional_stuck_that_a_late_marker_withdraws(plant):
+def test_a_quiet_feed_raises_a_provisional_stuck_that_a_late_marker_withdraws(spark, plant):
     site, columns = plant(), ("event_id", "seen_at", "delivery_status")
     site.deliver("transfer_events", [event(1, "sent", 599), event(2, "marker_seen", 601)])
-    with running(site, stream_delivery_status, alarm_seconds=2) as wait_for:
+    with running(spark, site, stream_delivery_status, alarm_seconds=2) as wait_for:
         wait_for(DELIVERY_ALARMS, columns, [(1, after(seconds=601), "stuck")])
         site.deliver("transfer_events", [event(3, "marker_gone", 899)])
         wait_for(DELIVERY_ALARMS, columns, [])
