@@ -1,14 +1,19 @@
 """Near-duplicate embeddings, found through a small-world graph for each shard.
 
-Equal vectors become one class. Classes are dealt evenly into shards, and each shard's graph is
-built once and stored with a row for each node. A task then takes a pair of shards and searches each
-one's graph with all of the other's vectors, so every vector queries every shard.
+Equal vectors become one class, and classes are dealt evenly into shards. Each shard's graph is
+built and audited once, and stored with its vectors as one packed block.
+
+Consecutive shards form a *rack*, which a task holds in memory while later shards stream past it.
+Two shards that meet search each other's graphs, and every two meet once, so every vector queries
+every shard although it travels only once for each rack. A few racks are served at a time, which
+keeps the disk in use proportional to the table.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +24,13 @@ from pyspark.sql import functions as F
 from packflow.llm.batches import per_group
 from packflow.llm.corpus import one_row_per_id
 from packflow.llm.hnsw import SmallWorld
-from packflow.llm.links import TALLY, LinkTally, label_members
+from packflow.llm.links import TALLY, label_members
+from packflow.llm.vector_shards import Shard, Vectors
+from packflow.llm.whitening import is_finite
+from packflow.operators.keyed import union_all
 from packflow.session import scratch_scope, scratch_table
 
-# The graphs are searched in single precision, and a little below the threshold.
-_SLACK = 0.01
-_TALLY_ROWS = 128
+_BLOCK = "dims int, shard long, rack long, beam long, recall double, block binary"
 
 
 @dataclass(frozen=True)
@@ -32,16 +38,20 @@ class SearchSettings:
     """How the graphs are built and searched.
 
     A shard has about ``shard_size`` vectors, or fewer if as doubles they would take more than
-    ``shard_bytes``. Raise both as far as a task's memory allows.
-
-    A task holds two shards and one bit for each pair of their vectors. Before it searches a graph,
-    it doubles its beam, from 1, until two audits reach ``recall`` against brute force. One takes
-    ``audit_size`` of the real queries. As these may have no neighbours, the other takes as many
-    probes, placed just within the threshold of indexed vectors.
+    ``shard_bytes``; larger shards mean fewer searches. A rack takes about ``rack_bytes`` of a
+    task's memory; larger racks mean less traffic. Beside it, a task holds one passing shard and a
+    bit for each pair of two shards' vectors. One pass shuffles the blocks ``racks_per_pass`` times
+    at most, and one rack for each core.
+
+    A shard's beam is doubled, from 1, until two audits reach ``recall`` against brute force. One
+    takes about ``audit_size`` real queries from another shard. As these may have no neighbours, the
+    other takes as many probes, placed just within the threshold of indexed vectors.
     """
 
     shard_size: int = 16_384
     shard_bytes: int = 1 << 26
+    rack_bytes: int = 1 << 28
+    racks_per_pass: int = 4
     degree: int = 16
     build_beam: int = 48
     recall: float = 0.98
@@ -67,18 +77,18 @@ def embedding_duplicates(
     rows = rows.withColumn("digest", _digest(F.col("vector")))
     with scratch_scope(vectors.sparkSession) as scope:
         classes = rows.dropna().groupBy("digest")
-        classes = scratch_table(
-            classes.agg(
-                F.min("vec_id").alias("class_id"),
-                F.count("*").alias("copies"),
-                F.first("vector").alias("vector"),
-            )
+        classes = classes.agg(
+            F.min("vec_id").alias("class_id"),
+            F.count("*").alias("copies"),
+            F.first("vector").alias("vector"),
         )
-        tallies = scratch_table(_search_shards(classes.drop("digest"), threshold, settings))
-        audits = tallies.groupBy("class_id").agg(
+        classes = scratch_table(classes.withColumn("dims", F.size("vector")))
+        blocks = scratch_table(_index_shards(classes.drop("digest"), threshold, settings))
+        audits = blocks.groupBy("dims").agg(
             F.max("beam").alias("beam"), F.min("recall").alias("audited_recall")
         )
-        audited = classes.drop("vector").join(audits, "class_id")
+        audited = classes.join(scratch_table(audits), "dims").drop("dims", "vector")
+        tallies = _search_shards(blocks, threshold, settings.racks_per_pass)
         labelled = label_members(rows.drop("vector"), "vec_id", audited, tallies)
         kept = "vec_id = component_id as kept"
         return scope.keep(
@@ -86,140 +96,106 @@ def embedding_duplicates(
         )
 
 
+def route_blocks(blocks: DataFrame, racks: range, lanes: int) -> DataFrame:
+    """A row for each trip that a shard makes in the pass that serves these ``racks``.
+
+    A rack is held by several tasks, its ``lanes``. The shards of later racks are shared out among
+    them, each ``passing`` through one.
+    """
+    own, first, last = F.col("rack"), F.lit(racks[0]), F.lit(racks[-1])
+    held = blocks.where(own.between(first, last)).withColumns(
+        {"passing": F.lit(False), "lane": F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))}
+    )
+    passing = blocks.where(own > first).withColumns(
+        {"passing": F.lit(True), "lane": F.col("shard") % lanes}
+    )
+    visited = F.explode(F.sequence(first, F.least(own - 1, last)))
+    return held.unionByName(passing.withColumn("rack", visited))
+
+
 def _digest(vector: Column) -> Column:
     """128 bits that identify a vector; null if it has no direction."""
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     digest = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit("again"), vector))
-    return F.when(finite & F.exists(vector, lambda value: value != 0), digest)
-
+    not_zero = (F.array_max(vector) > 0) | (F.array_min(vector) < 0)
+    return F.when(is_finite(vector) & not_zero, digest)
 
-def _search_shards(classes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
-    classes = classes.withColumn("dims", F.size("vector"))
-    capacity = F.least(F.lit(settings.shard_size), F.ceil(settings.shard_bytes / 8 / F.col("dims")))
-    layout = classes.groupBy("dims").agg(F.ceil(F.count("*") / capacity).alias("shards"))
-    layout, shard = scratch_table(layout), F.pmod(F.xxhash64("class_id"), "shards")
-    dealt = classes.join(layout, "dims").withColumn("shard", shard)
-    schema, index = f"{dealt.schema.toDDL()}, links array<array<int>>", partial(_index, settings)
-    nodes = scratch_table(per_group(dealt.groupBy("dims", "shard"), index, schema))
 
-    paired = nodes.select("*", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("other"))
-    paired = paired.withColumns(
-        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
+def _index_shards(classes: DataFrame, threshold: float, settings: SearchSettings) -> DataFrame:
+    """A row of ``_BLOCK`` for each shard."""
+    layout = scratch_table(_layout(classes, settings))
+    dealt = classes.join(layout, "dims").withColumn(
+        "shard", F.pmod(F.xxhash64("class_id"), "shards")
     )
-    # A pair of shards is few bytes but much work, so adaptive execution must not merge the tasks.
-    pairs = layout.agg(F.sum(F.col("shards") * (F.col("shards") + 1))).first()[0] or 1
-    tasks = min(pairs, 16 * classes.sparkSession.sparkContext.defaultParallelism)
-    tiles = paired.repartition(tasks, "dims", "low", "high").groupBy("dims", "low", "high")
-    return per_group(
-        tiles, partial(_link, threshold, settings), f"{TALLY}, beam long, recall double"
+    queries = dealt.where(F.pmod(F.xxhash64("class_id", "shard"), "size") < settings.audit_size)
+    queries = queries.withColumn("shard", (F.col("shard") + 1) % F.col("shards"))
+    dealt = dealt.withColumn("indexed", F.lit(True))
+    dealt = dealt.union(queries.withColumn("indexed", F.lit(False)))
+    dealt = dealt.withColumn("rack", F.expr("shard div rack_size"))
+    shards = layout.agg(F.sum("shards")).first()[0] or 1
+    dealt = _one_task_each(dealt.drop("shards", "size", "rack_size"), F.col("shard"), shards)
+    return per_group(dealt.groupBy("task", "dims"), partial(_index, threshold, settings), _BLOCK)
+
+
+def _layout(classes: DataFrame, settings: SearchSettings) -> DataFrame:
+    """For each length of vector: its number of ``shards``, their ``size``, and a ``rack_size``."""
+    vector_bytes, count = 8 * F.col("dims"), F.count("*")
+    capacity = F.least(F.lit(settings.shard_size), F.ceil(settings.shard_bytes / vector_bytes))
+    shards = F.ceil(count / capacity)
+    size = F.ceil(count / shards)
+    fitting = F.floor(settings.rack_bytes / (size * (vector_bytes + 8 * settings.degree)))
+    rack_size = F.least(F.greatest(fitting, F.lit(1)), F.ceil(shards / settings.racks_per_pass))
+    return classes.groupBy("dims").agg(
+        shards.alias("shards"), size.alias("size"), rack_size.alias("rack_size")
     )
 
 
-class _Vectors:
-    """Vectors in double precision for verifying, and as single-precision units for searching."""
-
-    def __init__(self, values: np.ndarray):
-        # Scaling by a power of two keeps squares finite and changes no cosine.
-        self.exact = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.linalg.norm(self.exact, axis=1)
-        self.units = (self.exact / self.norms[:, None]).astype(np.float32)
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> "_Vectors":
-        return cls(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
-
-    def cosines(self, own: np.ndarray | slice, other: "_Vectors", theirs: np.ndarray | slice):
-        products = self.exact[own] @ other.exact[theirs].T
-        return products / np.outer(self.norms[own], other.norms[theirs])
-
-
-class _Shard:
-    """A stored graph, ready to be searched for vectors within a threshold."""
-
-    def __init__(self, nodes: pa.Table, threshold: float):
-        self.nodes = nodes = _in_node_order(nodes)
-        self.vectors, self._threshold = _Vectors.of(nodes), threshold
-        levels = pc.list_value_length(nodes["links"]).to_numpy()
-        layers = []
-        for level in range(levels.max()):
-            lists = pc.list_element(nodes["links"][: np.count_nonzero(levels > level)], level)
-            layers.append(pc.list_flatten(lists).to_numpy().reshape(len(lists), -1))
-        self._graph = SmallWorld(self.vectors.units, layers)
-
-    def matches(self, queries: _Vectors, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Verified pairs of a query and a node, batch by batch."""
-        for asking, near in self._graph.within(queries.units, self._threshold - _SLACK, beam):
-            rows, columns = np.nonzero(
-                queries.cosines(asking, self.vectors, near) >= self._threshold
-            )
-            yield asking[rows], near[columns]
-
-    def audited_beam(self, queries: _Vectors, settings: SearchSettings) -> tuple[int, float]:
-        """The first beam that passes both audits or holds the whole shard, and its recall."""
-        random = np.random.default_rng(0)
-        sample = random.permutation(len(queries.exact))[: settings.audit_size]
-        audits = _Vectors(queries.exact[sample]), self._probes(random, settings.audit_size)
-        truths, beam = [self._true_counts(audit) for audit in audits], 1
-        while True:
-            recall = min(self._recall(audit, true, beam) for audit, true in zip(audits, truths))
-            if recall >= settings.recall or beam >= 2 * len(self.nodes):
-                return beam, recall
-            beam *= 2
-
-    def _probes(self, random: np.random.Generator, count: int) -> _Vectors:
-        targets = random.choice(self.vectors.units, count).astype(np.float64)
-        aside = random.standard_normal(targets.shape)
-        aside -= targets * (aside * targets).sum(axis=1, keepdims=True)
-        aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-6)
-        angle = 0.99 * math.acos(min(max(self._threshold, 0), 1))
-        return _Vectors(math.cos(angle) * targets + math.sin(angle) * aside)
-
-    def _true_counts(self, audit: _Vectors) -> np.ndarray:
-        cosines = audit.cosines(slice(None), self.vectors, slice(None))
-        return (cosines >= self._threshold).sum(axis=1)
-
-    def _recall(self, audit: _Vectors, true: np.ndarray, beam: int) -> float:
-        """The mean share of its true neighbours that a query finds, if it has any."""
-        found = sum(np.bincount(rows, minlength=len(true)) for rows, _ in self.matches(audit, beam))
-        return float(np.mean(found[true > 0] / true[true > 0])) if true.any() else 1.0
-
-
-def _in_node_order(rows: pa.Table) -> pa.Table:
-    """A shuffled order that depends only on which classes the shard has."""
-    by_id = np.argsort(rows["class_id"].to_numpy())
-    return rows.take(np.random.default_rng(0).permutation(by_id))
-
-
-def _index(settings: SearchSettings, rows: pa.Table) -> pa.Table:
-    rows = _in_node_order(rows)
-    layers = SmallWorld.build(_Vectors.of(rows).units, settings.degree, settings.build_beam).layers
-    links = [[layer[node] for layer in layers if node < len(layer)] for node in range(len(rows))]
-    return rows.append_column("links", pa.array(links, pa.list_(pa.list_(pa.int32()))))
-
-
-def _link(threshold: float, settings: SearchSettings, tile: pa.Table) -> pa.Table:
-    numbers = tile["shard"].to_numpy()
-    shards = [_Shard(tile.filter(numbers == number), threshold) for number in np.unique(numbers)]
-    low, high = shards[0], shards[-1]
-    # A link may be found from either end; a bit for each pair lets it count once.
-    found = np.zeros((len(low.nodes), -(-len(high.nodes) // 8)), np.uint8)
-    beams, recalls = [], []
-    for asking, searched in zip(shards, reversed(shards)):
-        beam, recall = searched.audited_beam(asking.vectors, settings)
-        beams.append(beam)
-        recalls.append(recall)
-        for pair in searched.matches(asking.vectors, beam):
-            if low is high:
-                pair = np.sort(pair, axis=0)[:, pair[0] != pair[1]]
-            rows, columns = pair if asking is low else reversed(pair)
-            np.bitwise_or.at(found, (rows, columns >> 3), (0x80 >> (columns & 7)).astype(np.uint8))
-
-    nodes = pa.concat_tables(shard.nodes for shard in shards)
-    tally = LinkTally(nodes["class_id"].to_numpy(), nodes["copies"].to_numpy())
-    linked = np.flatnonzero(found.any(axis=1))
-    for first in range(0, len(linked), _TALLY_ROWS):
-        some = linked[first : first + _TALLY_ROWS]
-        rows, columns = np.nonzero(np.unpackbits(found[some], axis=1))
-        tally.add(some[rows], columns + len(nodes) - len(high.nodes))
-    tallied = tally.rows().append_column("beam", pa.repeat(max(beams), len(nodes)))
-    return tallied.append_column("recall", pa.repeat(min(recalls), len(nodes)))
+def _search_shards(blocks: DataFrame, threshold: float, racks_per_pass: int) -> DataFrame:
+    """The tallies of all pairs of shards."""
+    all_racks = range(1 + (blocks.agg(F.max("rack")).first()[0] or 0))
+    cores, tallies = blocks.sparkSession.sparkContext.defaultParallelism, []
+    for first in all_racks[::racks_per_pass]:
+        racks = all_racks[first : first + racks_per_pass]
+        remaining = blocks.where(F.col("rack") >= first).count()
+        lanes = max(min(-(-cores // len(racks)), remaining), 1)
+        task = (F.col("rack") - first) * lanes + F.col("lane")
+        trips = _one_task_each(route_blocks(blocks, racks, lanes), task, len(racks) * lanes)
+        trips = trips.sortWithinPartitions("dims", "rack", "lane", "shard")
+        tallies.append(scratch_table(trips.mapInArrow(partial(_link, threshold, lanes), TALLY)))
+    return union_all(tallies)
+
+
+def _one_task_each(rows: DataFrame, number: Column, tasks: int) -> DataFrame:
+    """Shards are few bytes but much work, so neither hashing nor coalescing may bunch them."""
+    task = F.pmod(number + F.hash("dims"), F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
+def _index(threshold: float, settings: SearchSettings, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("class_id")
+    values = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    indexed = rows["indexed"].to_numpy()
+    # A shuffled order that depends only on which rows the shard has, so a retry builds the same.
+    nodes = np.random.default_rng(0).permutation(np.flatnonzero(indexed))
+    vectors = Vectors(values[nodes])
+    layers = SmallWorld.build(vectors.units, settings.degree, settings.build_beam).layers
+    class_ids, copies = (rows[name].to_numpy()[nodes] for name in ("class_id", "copies"))
+    shard, queries = Shard(class_ids, copies, vectors, layers), Vectors(values[~indexed])
+    recall = shard.widen_beam(queries, threshold, settings.recall, settings.audit_size)
+    place = {name: rows[name][:1] for name in ("dims", "shard", "rack")}
+    return pa.table({**place, "beam": [shard.beam], "recall": [recall], "block": [shard.pack()]})
+
+
+def _link(
+    threshold: float, lanes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Take in a rack, and let each shard of the lane meet all that are held when it arrives."""
+    trips = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for (_, _, lane), arrivals in groupby(trips, itemgetter("dims", "rack", "lane")):
+        rack = []
+        for trip in arrivals:
+            shard = Shard.unpack(trip["block"])
+            if not trip["passing"]:
+                rack.append(shard)
+            if trip["shard"] % lanes == lane:
+                for held in rack:
+                    yield from held.link(shard, threshold).to_batches()

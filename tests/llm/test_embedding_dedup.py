@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from packflow.llm.embedding_dedup import SearchSettings, embedding_duplicates
+from packflow.llm.embedding_dedup import SearchSettings, embedding_duplicates, route_blocks
 from packflow.llm.hnsw import SmallWorld
 from packflow.llm.queries import embedding_components
+from packflow.llm.vector_shards import Shard, Vectors
 from tests.llm.support import by_id, components, table_rows, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -53,6 +54,36 @@ def test_pairs_crowds_chains_and_copies_across_shards(spark):
     assert all(row.beam > 1 and row.audited_recall >= 0.98 for row in rows.values())
 
 
+@pytest.mark.parametrize(("rack_bytes", "racks_per_pass"), [(8000, 4), (16000, 1)])
+def test_every_two_shards_meet_once_over_several_passes(spark, rack_bytes, racks_per_pass):
+    chance = np.random.default_rng(1)
+    crowds = {dims: 1 + 0.01 * chance.standard_normal((n, dims)) for dims, n in [(8, 220), (5, 50)]}
+    vectors = [vector for crowd in crowds.values() for vector in crowd.tolist()]
+    settings = SearchSettings(shard_size=20, rack_bytes=rack_bytes, racks_per_pass=racks_per_pass)
+    frame = spark.createDataFrame(enumerate(vectors), SCHEMA)
+    rows = by_id(embedding_duplicates(frame, 0.9, settings), "vec_id")
+    assert [rows[n][1:3] for n in range(270)] == [(219, 0)] * 220 + [(49, 220)] * 50
+
+
+def test_a_shard_travels_once_for_each_earlier_rack(spark):
+    blocks = spark.range(100).selectExpr("id as shard", "id div 25 as rack")
+    trips = route_blocks(blocks, range(1, 3), lanes=2).groupBy("rack", "passing").count()
+    counts = {(rack, passing): count for rack, passing, count in trips.collect()}
+    assert counts == {(1, False): 2 * 25, (1, True): 50, (2, False): 2 * 25, (2, True): 25}
+
+
+@pytest.mark.parametrize("kind", [np.float32, np.float64])
+def test_a_packed_shard_is_exact_and_no_wider_than_its_values(kind):
+    values = np.random.default_rng(2).standard_normal((1000, 64)).astype(kind)
+    vectors, ids = Vectors(values.astype(np.float64)), np.arange(1000)
+    layers = SmallWorld.build(vectors.units, degree=16, beam=48).layers
+    block = Shard(ids, ids + 1, vectors, layers, beam=8).pack()
+    shard = Shard.unpack(block)
+    assert np.array_equal(np.frexp(shard.vectors.values)[0], np.frexp(values)[0])
+    assert (shard.beam, shard.class_ids[-1], shard.copies[-1]) == (8, 999, 1000)
+    assert len(block) < values.nbytes + 90 * len(values)
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     near, far = (
