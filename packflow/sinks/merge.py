@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from packflow.domain.schemas import BATCH, DEVICE
 from packflow.operators.keyed import union_all
 from packflow.session import fits_broadcast, scratch_table, stored_bytes
+from packflow.sinks.buckets import KeyBuckets
 from packflow.warehouse import DayFilter, Warehouse, Write, day_of, folder_values, replace
 
 BUCKETS_SETTING = "spark.packflow.deviceBuckets"
@@ -56,6 +57,7 @@ def update_batches(
     batches: DataFrame,
     update: Callable[..., DataFrame],
     *more,
+    by_key: KeyBuckets | None = None,
     **within: str,
 ) -> Write:
     """The write that puts ``update(rows, *more)`` in place of the rows of some batches.
@@ -65,7 +67,8 @@ def update_batches(
     the rows to one value of some columns, by which the table is then split too.
 
     If the tables in ``more`` can be broadcast, an update that only joins them needs no shuffle at
-    all: the stored rows go straight from their old files to their new ones.
+    all: the stored rows go straight from their old files to their new ones. Rows that are bucketed
+    ``by_key`` do so too when they are joined on that key with a table of any size.
     """
     wanted = batches.select(*BATCH, *(F.lit(value).alias(name) for name, value in within.items()))
     wanted = wanted.distinct() if fits_broadcast(wanted) else scratch_table(wanted.distinct())
@@ -78,13 +81,15 @@ def update_batches(
         return fits and in_bucket(folder)
 
     touched = folders_holding(warehouse, table, wanted, is_candidate)
-    stored = warehouse.table(table, where=touched)
+    stored = by_key.read(table, touched) if by_key else warehouse.table(table, where=touched)
     changed = update(stored.join(wanted, wanted.columns, "left_semi"), *more)
     resting = stored.join(wanted, wanted.columns, "left_anti")
     rows = union_all([changed.withColumn("in_work", F.lit(True)), resting])
     folders = {f"of_{name}": F.col(name) for name in within}
     folders |= {"in_work": F.col("in_work").isNotNull(), **bucket}
     sides = [wanted, *(side for side in more if isinstance(side, DataFrame))]
+    if by_key:
+        return by_key.bucketed(Write(table, rows, touched, folders), sides)
     splits = map(folder_values, filter(touched, warehouse.folders(table)))
     stay = all(map(fits_broadcast, sides)) and all(one.keys() == folders.keys() for one in splits)
     return Write(table, rows, touched, folders, in_place=stay or not bucket)

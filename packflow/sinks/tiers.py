@@ -4,18 +4,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from packflow.domain.schemas import INSTRUCTION_KEY
 from packflow.operators.instructions import DEVICE_TIER, is_awaiting_answer
+from packflow.sinks.buckets import KeyBuckets
 from packflow.sinks.merge import update_batches
 from packflow.warehouse import Warehouse, Write
 
 STAGED = "staged_instructions"
+TIER_BUCKETS_SETTING = "spark.packflow.tierBuckets"
 
 
 def update_tier(
     warehouse: Warehouse, tier: str, batches: DataFrame, update: Callable[..., DataFrame], *more
 ) -> Write:
-    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches."""
-    return update_batches(warehouse, STAGED, batches, update, *more, tier=tier)
+    """The write that puts ``update(rows, *more)`` in place of a tier's rows of some batches.
+
+    If ``spark.packflow.tierBuckets`` is set, the rows are stored in that many buckets. They are
+    hashed by the whole instruction key, so a batch of any size is spread over all of them.
+    """
+    count = int(warehouse.spark.conf.get(TIER_BUCKETS_SETTING, "0"))
+    by_key = KeyBuckets(warehouse, INSTRUCTION_KEY, count) if count else None
+    return update_batches(warehouse, STAGED, batches, update, *more, by_key=by_key, tier=tier)
 
 
 def update_carried(

@@ -17,7 +17,7 @@ from itertools import chain, filterfalse
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from packflow import storage
@@ -28,6 +28,9 @@ logger = logging.getLogger(__name__)
 
 DayFilter = Callable[[str], bool]
 
+# The partition that tells into how many of Spark's buckets a folder's files are divided.
+KEY_BUCKETS = "key_buckets"
+
 _COMMITS = "_commits"
 _COMMIT_FOLDER = re.compile(r"/([0-9]{10})-[0-9a-f]{8}(?:/\w+=[^/]+)*$")
 _PARTITION = re.compile(r"/(\w+)=([^/]+)(?=(?:/\w+=[^/]+)*$)")
@@ -52,6 +55,7 @@ class Write:
     file_format: str = "parquet"
     in_place: bool = False
     derived: Callable[[DataFrame], list["Write"]] = lambda stored: []
+    save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save
 
 
 # A write, the folders that it has filled, and the rows in them.
@@ -189,7 +193,7 @@ class Warehouse:
             raise ValueError(f"{table!r} is not a Parquet table that a job has written")
         splits = {tuple(folder_values(folder)) for folder in self.folders(table)}
         rows, names = self.table(table), splits.pop() if len(splits) == 1 else ()
-        path = F.col("_metadata.file_path")
+        path, names = F.col("_metadata.file_path"), [name for name in names if name != KEY_BUCKETS]
         partitions = {name: F.regexp_extract(path, f".*/{name}=([^/]+)", 1) for name in names}
         self.commit(replace(table, rows if names else rows.hint("rebalance"), **partitions))
 
@@ -220,7 +224,8 @@ class Warehouse:
         if write.partitions and not write.in_place:
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)
-        rows.write.format(write.file_format).partitionBy(*write.partitions).save(self.path(folder))
+        writer = rows.write.format(write.file_format).partitionBy(*write.partitions)
+        write.save(writer, self.path(folder))
         filesystem, root = storage.resolve(self.root)
         paths = [f"{root}/{folder}"]
         for _ in write.partitions:
