@@ -31,6 +31,7 @@ Witness = list[tuple[str, str]]
 
 _WITNESS = ArrayType(StructType().add("left", StringType()).add("right", StringType()))
 _ADDED = ("position", "subroot", "root", "witness")
+_DIGEST_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,21 @@ def build_manifest(
     return add_witnesses(docs.select("doc_id", "source", leaf_hash(fields).alias("leaf")), shape)
 
 
+def extend_manifest(
+    manifest: DataFrame,
+    docs: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """The manifest that ``build_manifest`` gives once ``docs`` have joined the listed documents.
+
+    Only the new texts are read; the others count by their stored leaves. A row is added even if its
+    id is listed already, and either table may be empty.
+    """
+    added = docs.select("doc_id", "source", leaf_hash(fields))
+    return add_witnesses(manifest.select("doc_id", "source", "leaf").union(added), shape)
+
+
 def add_witnesses(leaves: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
     """Add ``position``, ``subroot``, ``root`` and ``witness`` to a ``leaf`` of each document.
 
@@ -120,7 +136,8 @@ def audit_documents(
 
     Returns each ``doc_id`` with a ``finding``: ``forged`` if its entry does not lead to the root,
     ``missing`` from the copy, ``unlisted`` in the manifest, ``altered`` or ``intact``. Rows that
-    share an id, or have none, are judged together, and must match in number too.
+    share an id, or have none, are judged together, and must match in number too. A document that
+    both tables have lost has no row here; ``manifest_gaps`` finds its place.
     """
     entries = verify_leaves(manifest.withColumn("root", F.lit(root)))
     listed = entries.selectExpr("doc_id", "leaf", "verified", "1 as listed", "0 as found")
@@ -138,6 +155,35 @@ def audit_documents(
     return leaves.groupBy("doc_id").agg(finding.alias("finding"))
 
 
+def manifest_gaps(manifest: DataFrame, root: str) -> DataFrame:
+    """Where entries that the ``root`` vouches for are missing from a manifest; no rows if none is.
+
+    Each gap is named by the ``doc_id``, ``source`` and ``leaf`` of the entry before it, which are
+    null at the very start, and so for an empty table. A forged entry counts as missing.
+
+    A witness spells out its leaf's way down from the root, and so also the subtree that the next
+    leaf has to begin. One anti-join finds the subtrees that no entry begins.
+    """
+    entries = verify_leaves(manifest.withColumn("root", F.lit(root))).where("verified")
+    steps = F.reverse("witness")
+
+    def last_fork(side: str) -> Column:
+        forks = F.transform(steps, lambda step, depth: F.when(step[side] != "", depth))
+        return F.array_max(forks).alias(side)
+
+    way = F.transform(steps, lambda step: F.floor(F.length(step.left) / _DIGEST_LENGTH))
+    entries = entries.select(
+        "doc_id", "source", "leaf", way.alias("way"), last_fork("left"), last_fork("right")
+    )
+    way, left, right = F.col("way"), F.col("left"), F.col("right")
+    begun = entries.select(F.slice(way, 1, F.coalesce(left + 1, F.lit(0))).alias("subtree"))
+    following = F.array_append(F.slice(way, 1, right), way[right] + 1)
+    expected = entries.where(right.isNotNull()).withColumn("subtree", following)
+    whole_tree = manifest.sparkSession.sql("select cast(array() as array<long>) as subtree")
+    expected = expected.unionByName(whole_tree, allowMissingColumns=True)
+    return expected.join(begun, "subtree", "left_anti").select("doc_id", "source", "leaf")
+
+
 class _Subtree(NamedTuple):
     digest: str
     witnesses: list[Witness]

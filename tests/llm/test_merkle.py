@@ -13,7 +13,9 @@ from packflow.llm.merkle import (
     add_witnesses,
     audit_documents,
     build_manifest,
+    extend_manifest,
     leaf_hash,
+    manifest_gaps,
     proof_digest,
     verify_leaves,
 )
@@ -125,3 +127,35 @@ def test_an_audit_tells_what_happened_to_each_document(spark):
         **{0: "missing", 1: "altered", 2: "forged", 3: "altered", 9: "unlisted"},
         **dict.fromkeys([4, 5, 6], "intact"),
     }
+
+
+def test_an_extended_manifest_equals_that_of_the_whole_corpus(spark):
+    rows = [(n % 38, (None, "a", "b")[n % 3], "en", 1, str(n)) for n in range(40)]
+    rows += [rows[0], (None, "new", None, None, None)]
+    leaves = [(row[0], row[1], leaf_of(row)) for row in rows[::2]]
+    stored = spark.createDataFrame(leaves, "doc_id long, source string, leaf string")
+    extended = extend_manifest(stored, spark.createDataFrame(rows[1::2], SCHEMA))
+    assert entries(extended) == plain_manifest(rows)
+    assert manifest_gaps(extended, extended.first().root).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("removed", "before_gaps"),
+    [
+        ([], []),
+        ([0, 3, 8, 9, 19, 31], [None, 2, 7, 18, 30]),
+        (range(20, 29), [19]),
+        (range(32), [None]),
+    ],
+)
+def test_removed_entries_leave_gaps(spark, removed, before_gaps):
+    rows = [(n, source, "en", 1, "text") for n, source in enumerate("a" * 20 + "b" * 9 + "cdd")]
+    listed = list(plain_manifest(rows))
+    root = listed[0][3]
+    kept = [(n, rows[n][1], leaf, list(steps)) for n, leaf, *_, steps in listed if n not in removed]
+    forged = [(n, "a", digest("forged"), list(listed[n][-1])) for n in removed[:1]]
+    witness = "witness array<struct<left: string, right: string>>"
+    schema = f"doc_id long, source string, leaf string, {witness}"
+    manifest = with_clashes(spark.createDataFrame(kept + forged, schema), "way", "left", "subtree")
+    found = [row.doc_id for row in manifest_gaps(manifest, root).collect()]
+    assert Counter(found) == Counter(before_gaps)
