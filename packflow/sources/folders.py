@@ -1,8 +1,7 @@
-"""Listing folders of many small files on the executors, and reading chosen ones with Spark.
+"""Listing folders of many small files on the executors, and reading chosen ones.
 
 Spark's own file sources skip zero-byte files, and list a folder only to read all of it. Here the
-listing is a DataFrame, so a job can filter and join it, and hand Spark just the files that it
-needs.
+listing is a DataFrame, so a job can filter and join it, and open just the files that it needs.
 """
 
 import codecs
@@ -28,9 +27,12 @@ LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelis
 
 _FILES_PER_SCAN = 50_000
 _FOLDERS_PER_SCAN = 16
+_OPEN_COST_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 24
+_TASK_BYTES = 1 << 27
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
 _SCAN_SETTINGS = {
-    "spark.sql.files.openCostInBytes": 2**16,
+    "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
@@ -72,12 +74,15 @@ def read_files(
 ) -> DataFrame:
     """Add each listed file's whole ``file_text``, which is null if it does not decode.
 
-    CSV files are always UTF-8; ``code_page`` is that of the others.
+    CSV files are always UTF-8; ``code_page`` is that of the others. Spark scans the ``whole``
+    folders, or else the executors open the listed files, so no list of them is ever collected.
     """
+    if whole is None:
+        return _fetch_files(files, root, code_page)
 
     def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
         found = reader.load(paths, format="binaryFile")
-        if whole and whole.too_large:
+        if whole.too_large:
             found = found.where(~F.col("_metadata.file_name").rlike(whole.too_large))
         path = _relative_path(F.col("_metadata.file_path"), root)
         return found.select(path, _decoded("content", code_page).alias("file_text"))
@@ -142,6 +147,39 @@ def _expand_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
+def _fetch_files(files: DataFrame, root: str, code_page: str) -> DataFrame:
+    spark = files.sparkSession
+    listed = scratch_table(files, side_session(spark, _SCAN_SETTINGS))
+    count, size = listed.agg(F.count("*"), F.sum(F.col("byte_count") + _OPEN_COST_BYTES)).first()
+    tasks = max(min(count, spark.sparkContext.defaultParallelism), (size or 0) // _TASK_BYTES + 1)
+    fetched = listed.repartition(tasks, "path").mapInArrow(
+        partial(_add_contents, root=storage.absolute(root)),
+        f"{listed.schema.toDDL()}, content binary",
+    )
+    text = _decoded("content", code_page, named_by="path")
+    return scratch_table(fetched.select(*files.columns, text.alias("file_text")), spark)
+
+
+def _add_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Add each listed file's bytes, in batches of bounded size. An empty file is not opened."""
+    filesystem, base = storage.resolve(root)
+
+    def content(path: str) -> bytes:
+        with filesystem.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            return stream.read()
+
+    for batch in batches:
+        contents, held = [], 0
+        entries = zip(batch["path"].to_pylist(), batch["byte_count"].to_pylist())
+        for done, (path, byte_count) in enumerate(entries, start=1):
+            contents.append(content(path) if byte_count else b"")
+            held += byte_count
+            if held >= _BATCH_BYTES or done == len(batch):
+                rows = batch[done - len(contents) : done]
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, held = [], 0
+
+
 def _read(
     files: DataFrame,
     root: str,
@@ -173,12 +211,12 @@ def _relative_path(location: Column, root: str) -> Column:
     return F.substr(decoded, F.position(F.lit(base), decoded) + len(base)).alias("path")
 
 
-def _decoded(column: str, code_page: str) -> Column:
+def _decoded(column: str, code_page: str, named_by: str = "_metadata.file_name") -> Column:
     as_utf8 = F.try_validate_utf8(F.col(column).cast("string"))
     name = codecs.lookup(code_page).name
     if name == "utf-8":
         return as_utf8
     charset = re.sub(r"\Acp(874|9[345]\d|125\d)\Z", r"windows-\1", name)
     text = F.decode(F.col(column).cast("binary"), charset)
-    is_csv = F.col("_metadata.file_name").endswith(".csv")
+    is_csv = F.col(named_by).endswith(".csv")
     return F.when(is_csv, as_utf8).when(~text.contains("�"), text)

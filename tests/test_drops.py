@@ -69,7 +69,21 @@ def test_only_the_replies_to_pending_orders_are_opened(plant, monkeypatch):
         return read_files(files, *more)
 
     monkeypatch.setattr(folders, "read_files", recording)
+    monkeypatch.setattr(DataFrame, "toLocalIterator", stop)
     for number in (1, 2, 3):
         site.land(number, "RFD001_ANS.csv", "header\n", order_id=number)
     assert values(site.run(settle_csv_orders, landing_dir=site.landing), "order_status") == [2, 2]
     assert opened == [2]
+
+
+def test_listed_files_are_opened_by_the_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "toLocalIterator", stop)
+    large = {f"{n}.TXT": str(n) * 9_000_000 for n in range(5)}
+    texts = {**large, "empty.TXT": "", "_plain.gz": "not packed", "a b%+.TXT": "機器"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode("cp950"))
+    (tmp_path / "broken.csv").write_bytes("機器".encode("cp950"))
+    listed = folders.list_files(spark, str(tmp_path))
+    read = folders.read_files(listed, str(tmp_path), "cp950")
+    assert dict(read.select("path", "file_text").collect()) == {**texts, "broken.csv": None}
+    assert folders.read_files(listed.limit(0), str(tmp_path)).isEmpty()
