@@ -174,6 +174,8 @@ def _index(threshold: float, settings: SearchSettings, rows: pa.Table) -> pa.Tab
     rows = rows.sort_by("class_id")
     values = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
     indexed = rows["indexed"].to_numpy()
+    if not indexed.any():
+        return pa.table({})
     # A shuffled order that depends only on which rows the shard has, so a retry builds the same.
     nodes = np.random.default_rng(0).permutation(np.flatnonzero(indexed))
     vectors = Vectors(values[nodes])

@@ -65,6 +65,12 @@ def test_every_two_shards_meet_once_over_several_passes(spark, rack_bytes, racks
     assert [rows[n][1:3] for n in range(270)] == [(219, 0)] * 220 + [(49, 220)] * 50
 
 
+def test_hashing_may_leave_some_tiny_shards_empty(spark):
+    frame = spark.createDataFrame([(n, [1.0, 0.01 * n]) for n in range(8)], SCHEMA)
+    found = embedding_duplicates(frame, 0.9, SearchSettings(shard_size=1))
+    assert [row[1:3] for row in found.collect()] == [(7, 0)] * 8
+
+
 def test_a_shard_travels_once_for_each_earlier_rack(spark):
     blocks = spark.range(100).selectExpr("id as shard", "id div 25 as rack")
     trips = route_blocks(blocks, range(1, 3), lanes=2).groupBy("rack", "passing").count()
