@@ -39,15 +39,10 @@ _SCAN_SETTINGS = {
 
 
 class WholeFolders(NamedTuple):
-    """Folders in which about all files whose names fit a glob ``pattern`` are to be read.
-
-    Spark is then given these folders, and no list of files has to be fetched for it. Files whose
-    names match the regular expression ``too_large`` are only ever read by the line.
-    """
+    """Folders in which about all files whose names fit a glob ``pattern`` are to be read."""
 
     names: Sequence[str]
     pattern: str = "*"
-    too_large: str | None = None
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
@@ -69,27 +64,14 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -
     return expanded(entries, recursive=True).dropna(subset="byte_count")
 
 
-def read_files(
-    files: DataFrame, root: str, code_page: str = "utf-8", whole: WholeFolders | None = None
-) -> DataFrame:
+def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
     """Add each listed file's whole ``file_text``, which is null if it does not decode.
 
-    CSV files are always UTF-8; ``code_page`` is that of the others. Spark scans the ``whole``
-    folders, or else the executors open the listed files, so no list of them is ever collected.
+    CSV files are always UTF-8; ``code_page`` is that of the others. The executors open the listed
+    files, so no process ever holds a list of them all.
     """
-    if whole is None:
-        return _fetch_files(files, root, code_page)
-
-    def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        found = reader.load(paths, format="binaryFile")
-        if whole.too_large:
-            found = found.where(~F.col("_metadata.file_name").rlike(whole.too_large))
-        path = _relative_path(F.col("_metadata.file_path"), root)
-        return found.select(path, _decoded("content", code_page).alias("file_text"))
-
-    empty = files.where("byte_count = 0").withColumn("file_text", F.lit(""))
-    scans, filled = _read(files, root, scan, whole), files.where("byte_count > 0")
-    return union_all([empty, *(filled.join(read, "path") for read in scans)])
+    text = _decoded("content", code_page, named_by="path").alias("file_text")
+    return scratch_table(_fetch_files(files, root).select(*files.columns, text), files.sparkSession)
 
 
 def read_lines(
@@ -147,17 +129,16 @@ def _expand_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
-def _fetch_files(files: DataFrame, root: str, code_page: str) -> DataFrame:
+def _fetch_files(files: DataFrame, root: str) -> DataFrame:
+    """Add each file's ``content``, in a session that can decode it."""
     spark = files.sparkSession
     listed = scratch_table(files, side_session(spark, _SCAN_SETTINGS))
     count, size = listed.agg(F.count("*"), F.sum(F.col("byte_count") + _OPEN_COST_BYTES)).first()
     tasks = max(min(count, spark.sparkContext.defaultParallelism), (size or 0) // _TASK_BYTES + 1)
-    fetched = listed.repartition(tasks, "path").mapInArrow(
+    return listed.repartition(tasks, "path").mapInArrow(
         partial(_add_contents, root=storage.absolute(root)),
         f"{listed.schema.toDDL()}, content binary",
     )
-    text = _decoded("content", code_page, named_by="path")
-    return scratch_table(fetched.select(*files.columns, text.alias("file_text")), spark)
 
 
 def _add_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

@@ -31,8 +31,6 @@ UNREADABLE_FILES = "unreadable_files"
 VISITED_DROPS = "visited_drops"
 TXT_PULLS = f"*{TXT_RESULT_FILE}"
 
-_TXT_PULL_NAME = rf"(?:\A[0-9.]+|~)\Q{TXT_RESULT_FILE}\E\z"
-
 
 class Landing:
     """One look at a landing folder, at some of its ``drops``, or at files that are ``listed``.
@@ -83,7 +81,7 @@ class Landing:
         if warehouse.has(VISITED_DROPS):
             visited = warehouse.table(VISITED_DROPS).where(F.col("pattern") == pattern)
             names = names.join(visited, "name", "left_anti")
-        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern, _TXT_PULL_NAME)
+        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern)
         return cls(spark, folder, code_page, drops=drops)
 
     def txt_pulls(self) -> DataFrame:
@@ -93,7 +91,7 @@ class Landing:
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """Those of the manifest's ``files`` that decode, with their ``file_text``."""
-        read = folders.read_files(files, self._folder, self._code_page, self._drops)
+        read = folders.read_files(files, self._folder, self._code_page)
         self._leave_out(read.where("file_text is null"))
         return read.where("file_text is not null").drop("path", "byte_count")
 

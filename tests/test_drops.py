@@ -1,6 +1,7 @@
 """Landing folders that are filled in announced drops, and opening only the files that matter."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql.classic.dataframe import DataFrame
 
 from packflow.plans.archive import ingest_landed_files
@@ -87,3 +88,27 @@ def test_listed_files_are_opened_by_the_executors(spark, tmp_path, monkeypatch):
     read = folders.read_files(listed, str(tmp_path), "cp950")
     assert dict(read.select("path", "file_text").collect()) == {**texts, "broken.csv": None}
     assert folders.read_files(listed.limit(0), str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def no_index_of_drops(monkeypatch):
+    """Refuses to give a drop to a file source, which would list all of it in one process."""
+
+    def guarded(read):
+        def checked(reader, paths, *args, **options):
+            assert "drop=" not in str(paths)
+            return read(reader, paths, *args, **options)
+
+        return checked
+
+    for name in ("load", "text"):
+        monkeypatch.setattr(DataFrameReader, name, guarded(getattr(DataFrameReader, name)))
+
+
+def test_a_drop_is_ingested_without_an_index_of_its_files(plant, no_index_of_drops):
+    site = plant()
+    site.land(1, "RFD001_ANS.csv", "header\n", drop="drop=1")
+    site.land(2, "DEV0321.TXT", "", drop="drop=1")
+    site.announce("drop=1")
+    site.run(ingest_landed_files, landing_dir=site.landing)
+    assert site.stored("exchange_files", "file_id", "file_text") == [(1, "header\n"), (2, "")]
