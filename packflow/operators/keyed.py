@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from packflow.session import fits_broadcast
 
+TASK_ROWS_SETTING = "spark.packflow.taskRows"
+
+_DEFAULT_TASK_ROWS = 250_000
 _MIN_SALTS = 8
 
 
@@ -48,6 +51,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*others, emitted)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into tasks of a bounded number of rows. The rows are counted first.
+
+    Spark sizes tasks by compressed bytes, which says little of the memory that repetitive rows need
+    to be sorted or grouped.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    tasks = max(spark.sparkContext.defaultParallelism, rows.count() // task_rows + 1)
+    return rows.repartition(tasks, *keys)
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from packflow.functions.measures import total
 from packflow.functions.result_formats import ResultFormat
 from packflow.functions.text import number, second_of_day
 from packflow.operators.files import file_lines, received
-from packflow.operators.keyed import computed_once
+from packflow.operators.keyed import computed_once, spread
 from packflow.operators.ordered import heavy_groups, row_number, scan_groups
 from packflow.session import scratch_table
 
@@ -114,6 +114,34 @@ def result_copies(lines: DataFrame, fmt: ResultFormat) -> DataFrame:
         copies = _short_pull_copies(data.where(~long_pull), fmt).unionByName(
             number_occurrences(accepted, fmt)
         )
+    return _pulled_once(copies)
+
+
+def distinct_results(accepted: DataFrame, fmt: ResultFormat) -> DataFrame:
+    """One row per result in the lines of unbroken pulls, as :func:`consolidate` describes it.
+
+    All copies of a result share its device and lot, so one shuffle by those serves both to number
+    and to merge them. It also keeps like lines next to each other, where they compress well. A lot
+    that is too large for a task is numbered and merged in separate steps.
+    """
+    lot = F.xxhash64(*DEVICE, fmt.field("product_code"), fmt.field("process_date"))
+    records = (
+        accepted.where(fmt.is_data())
+        .select("pull_id", "line_no", *LINEAGE, fmt.record().alias("record_text"))
+        .withColumn("lot", lot)
+    )
+    heavy = heavy_groups(records, ["lot"])
+    ordinary = spread(records if heavy is None else records.where(~heavy), "lot")
+    equal_lines = Window.partitionBy("lot", "pull_id", "record_text").orderBy("line_no")
+    copies = ordinary.withColumn("occurrence", F.row_number().over(equal_lines))
+    results = consolidate(_pulled_once(copies), "lot")
+    if heavy is None:
+        return results
+    rest = records.where(heavy).withColumnRenamed("record_text", "raw_line")
+    return results.unionByName(consolidate(_pulled_once(number_occurrences(rest, fmt))))
+
+
+def _pulled_once(copies: DataFrame) -> DataFrame:
     return copies.withColumns(
         {"times_pulled": F.lit(1).cast("bigint"), "last_loaded_at": F.col("loaded_at")}
     )
@@ -132,13 +160,14 @@ def _short_pull_copies(data: DataFrame, fmt: ResultFormat) -> DataFrame:
     )
 
 
-def consolidate(copies: DataFrame) -> DataFrame:
+def consolidate(copies: DataFrame, *shared: str) -> DataFrame:
     """One row per result, described by its earliest copy.
 
     The output has the columns of the input, so a stored history can be consolidated with new
-    copies, in any order of arrival.
+    copies, in any order of arrival. If the copies are partitioned by columns that are ``shared`` by
+    all those of a result, naming them spares the shuffle.
     """
-    merged = copies.groupBy(*IDENTITY).agg(
+    merged = copies.groupBy(*shared, *IDENTITY).agg(
         F.min(F.struct(*_FIRST_COPY)).alias("first"),
         F.sum("times_pulled").alias("times_pulled"),
         F.max("last_loaded_at").alias("last_loaded_at"),

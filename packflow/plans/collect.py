@@ -25,7 +25,7 @@ from packflow.operators.results import (
 )
 from packflow.plans.delivery import Shipment, pending_files
 from packflow.plans.history import merge_history, pull_tally
-from packflow.session import materialize, scratch_table
+from packflow.session import fits_broadcast, materialize, scratch_table
 from packflow.sources import production
 from packflow.sources.landing import TXT_PULLS, Landing
 from packflow.sources.register import file_register
@@ -154,7 +154,11 @@ def admit_pulls(
         empty = files.where("byte_count = 0").selectExpr("*", "0L as data_lines", "false as broken")
         pulls = pulls.unionByName(empty.select(*pulls.columns))
     pulls = scratch_table(pulls)
-    accepted, rejected = quarantine_malformed(lines, fmt, broken=pulls.where("broken"))
+    broken = pulls.where("broken").select("pull_id")
+    if not fits_broadcast(broken):
+        # Spark takes a filtered table for as large as the whole, and would shuffle every line.
+        broken = scratch_table(broken.hint("rebalance"))
+    accepted, rejected = quarantine_malformed(lines, fmt, broken=broken)
     return accepted, [
         append(production.table_name(fmt, "pulls"), pulls),
         append(production.table_name(fmt, "quarantine"), rejected),

@@ -22,8 +22,15 @@ from packflow.functions.result_formats import TXT, ResultFormat
 from packflow.operators.bloom import bloom_filter, might_contain
 from packflow.operators.commands import since_purge
 from packflow.operators.keyed import union_all
-from packflow.operators.results import IDENTITY, consolidate, production_day, result_copies
-from packflow.session import scratch_table
+from packflow.operators.results import (
+    IDENTITY,
+    consolidate,
+    distinct_results,
+    production_day,
+    quarantine_malformed,
+    result_copies,
+)
+from packflow.session import fits_broadcast, scratch_table
 from packflow.sinks.merge import folders_holding, folders_of, update_devices
 from packflow.sources.production import staged_lines, table_name, unmerged_lines
 from packflow.warehouse import Warehouse, Write, append, day_of, truncate
@@ -32,7 +39,7 @@ _FILTER_GROUP = ["made_on", *DEVICE]
 
 
 def merge_history(warehouse: Warehouse, fmt: ResultFormat, *new_lines: DataFrame) -> list[Write]:
-    """The writes that move the lines of new pulls, and any that are staged, into the history."""
+    """The writes that move newly accepted lines, and any that are staged, into the history."""
     sources, writes = list(new_lines), []
     if warehouse.has(table_name(fmt, "staging")):
         sources.append(staged_lines(warehouse, fmt))
@@ -69,7 +76,8 @@ def pull_tally(warehouse: Warehouse, devices: DataFrame) -> DataFrame:
     _ensure_indexed(warehouse, TXT)
     tallies = [warehouse.table(table_name(TXT, "tally")).join(devices, DEVICE, "left_semi")]
     if not lines.isEmpty():
-        fresh, again = _compare(warehouse, TXT, lines)
+        accepted, _ = quarantine_malformed(lines, TXT)
+        fresh, again = _compare(warehouse, TXT, accepted)
         tallies += [_tally(fresh)] if again is None else [_tally(fresh), _moves(again)]
     return union_all(tallies)
 
@@ -81,13 +89,13 @@ def reset_tally(warehouse: Warehouse, published: DataFrame) -> Write:
 
 
 def _compare(
-    warehouse: Warehouse, fmt: ResultFormat, lines: DataFrame
+    warehouse: Warehouse, fmt: ResultFormat, accepted: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
     """The results in the lines that are new, and those that are stored, if there can be any.
 
     The latter get the stored ``pulled_before``, and ``wins`` if they are the earlier copy.
     """
-    results = consolidate(result_copies(lines, fmt))
+    results = distinct_results(accepted, fmt)
     if not warehouse.folders(table_name(fmt, "history")):
         return results, None
     _ensure_indexed(warehouse, fmt)
@@ -106,8 +114,13 @@ def _compare(
         .groupBy(*IDENTITY)
         .agg(F.min(copy).alias("first"), F.max("last_loaded_at").alias("pulled_before"))
     )
-    again = results.join(known, IDENTITY).withColumn("wins", copy < F.col("first"))
-    return results.join(known, IDENTITY, "left_anti"), again
+    compared = results.join(known, IDENTITY, "left")
+    if not fits_broadcast(known):
+        # Each of the writes that follow would otherwise shuffle both sides again.
+        compared = scratch_table(compared)
+    first = F.col("first")
+    again = compared.where(first.isNotNull()).withColumn("wins", copy < first)
+    return compared.where(first.isNull()).select(*results.columns), again
 
 
 def _correct(warehouse: Warehouse, fmt: ResultFormat, late: DataFrame) -> Write:

@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import batched
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -26,11 +25,11 @@ logger = logging.getLogger(__name__)
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _FILES_PER_SCAN = 50_000
-_FOLDERS_PER_SCAN = 16
 _OPEN_COST_BYTES = 1 << 16
 _BATCH_BYTES = 1 << 24
 _TASK_BYTES = 1 << 27
 _ENTRY = pa.schema([("path", pa.string()), ("byte_count", pa.int64())])
+_RAW_LINE = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as raw_line"
 _SCAN_SETTINGS = {
     "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
     "spark.sql.legacy.javaCharsets": "true",
@@ -38,13 +37,6 @@ _SCAN_SETTINGS = {
 }
 
 
-class WholeFolders(NamedTuple):
-    """Folders in which about all files whose names fit a glob ``pattern`` are to be read."""
-
-    names: Sequence[str]
-    pattern: str = "*"
-
-
 def list_files(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
     """The relative ``path`` and ``byte_count`` of every file under ``root``, or some ``folders``.
 
@@ -75,13 +67,48 @@ def read_files(files: DataFrame, root: str, code_page: str = "utf-8") -> DataFra
 
 
 def read_lines(
-    files: DataFrame, root: str, code_page: str = "utf-8", whole: WholeFolders | None = None
+    files: DataFrame, root: str, code_page: str = "utf-8", whole_bytes: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """A row per line of each listed file that decodes, and the ``path`` of each that does not.
 
-    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark. Spark
-    cuts a large file into splits for many tasks. Each line notes its place in its task, and one
-    summary of the splits gives it its number in the file and the file's listed columns.
+    Rows get a ``line_no`` from 1 and the ``raw_line``, without line end or byte order mark. Files
+    of up to ``whole_bytes`` are opened by the executors, and their lines need no shuffle.
+    """
+    if not whole_bytes:
+        return _lines_by_split(files, root, code_page)
+    size = F.col("byte_count")
+    small, large = files.where(size.between(1, whole_bytes)), files.where(size > whole_bytes)
+    found = [_lines_by_file(small, root, code_page)]
+    if not large.isEmpty():
+        found.append(_lines_by_split(large, root, code_page))
+    lines, undecodable = map(union_all, zip(*found))
+    return lines, undecodable
+
+
+def _lines_by_file(files: DataFrame, root: str, code_page: str) -> tuple[DataFrame, DataFrame]:
+    lineage, line = files.drop("path", "byte_count").columns, F.col("line")
+    unmarked = F.expr("if(startswith(content, x'EFBBBF'), substring(content, 4), content)")
+    pieces = F.split(_decoded("content", code_page, named_by="path"), "\n")
+    ended = F.expr("slice(pieces, 1, array_size(pieces) - int(element_at(pieces, -1) = ''))")
+    # A file that does not decode leaves one null line, which carries its path.
+    numbered = F.posexplode(F.coalesce(ended, F.array(F.lit(None)))).alias("place", "line")
+    lines = scratch_table(
+        _fetch_files(files, root)
+        .withColumn("content", unmarked)
+        .select(*lineage, "path", pieces.alias("pieces"))
+        .select(*lineage, "path", numbered)
+        .withColumn("path", F.when(line.isNull(), F.col("path")))
+        .selectExpr(*lineage, "place + 1 as line_no", _RAW_LINE, "path"),
+        files.sparkSession,
+    )
+    return lines.where("path is null").drop("path"), lines.select("path").dropna()
+
+
+def _lines_by_split(files: DataFrame, root: str, code_page: str) -> tuple[DataFrame, DataFrame]:
+    """Spark cuts a large file into splits for many tasks.
+
+    Each line notes its place in its task, and one summary of the splits gives it its number in the
+    file and the file's listed columns.
     """
 
     def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
@@ -90,11 +117,11 @@ def read_lines(
             "_metadata.file_path as location",
             "_metadata.file_block_start as split",
             "monotonically_increasing_id() as place",
-            r"if(endswith(line, '\r'), left(line, length(line) - 1), line) as raw_line",
+            _RAW_LINE,
         )
 
     lineage, nothing = files.drop("path", "byte_count").columns, files.limit(0)
-    if not (scans := _read(files, root, scan, whole)):
+    if not (scans := _read(files, root, scan)):
         return nothing.selectExpr(*lineage, "0 line_no", "'' raw_line"), nothing.select("path")
     lines, own_file = union_all(scans), Window.partitionBy("location")
     splits = lines.groupBy("location", "split").agg(
@@ -162,26 +189,19 @@ def _add_contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.R
 
 
 def _read(
-    files: DataFrame,
-    root: str,
-    scan: Callable[[DataFrameReader, list[str]], DataFrame],
-    whole: WholeFolders | None,
+    files: DataFrame, root: str, scan: Callable[[DataFrameReader, list[str]], DataFrame]
 ) -> list[DataFrame]:
-    """Store what ``scan`` reads from the ``whole`` folders, or else from the files with content.
+    """Store what ``scan`` reads from the files with content.
 
     A file source holds all its paths in one process, so it gets a bounded number at a time.
     """
     spark, root = files.sparkSession, storage.absolute(root)
     listing = {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}
     reader = side_session(spark, _SCAN_SETTINGS | listing).read
-    if whole is None:
-        listed = files.where("byte_count > 0").select("path")
-        names = (row.path for row in listed.toLocalIterator(prefetchPartitions=True))
-    else:
-        names = whole.names
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=whole.pattern)
+    listed = files.where("byte_count > 0").select("path")
+    names = (row.path for row in listed.toLocalIterator(prefetchPartitions=True))
     paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{name}") for name in names)
-    portions = batched(paths, _FILES_PER_SCAN if whole is None else _FOLDERS_PER_SCAN)
+    portions = batched(paths, _FILES_PER_SCAN)
     return [scratch_table(scan(reader, list(some)), spark) for some in portions]
 
 

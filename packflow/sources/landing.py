@@ -11,6 +11,7 @@ Create that folder before starting a stream.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +25,21 @@ from packflow.operators.keyed import computed_once, first_per_key
 from packflow.session import scratch_table
 from packflow.sources import folders
 from packflow.sources.feeds import new_files
-from packflow.sources.folders import WholeFolders
 from packflow.warehouse import Warehouse, Write, append
 
 UNREADABLE_FILES = "unreadable_files"
 VISITED_DROPS = "visited_drops"
 TXT_PULLS = f"*{TXT_RESULT_FILE}"
 
+_WHOLE_FILE_BYTES = 1 << 23
+
+
+class Drops(NamedTuple):
+    """Drops that a job visits for the files whose names fit a glob ``pattern``."""
+
+    names: Sequence[str]
+    pattern: str
+
 
 class Landing:
     """One look at a landing folder, at some of its ``drops``, or at files that are ``listed``.
@@ -45,7 +54,7 @@ class Landing:
         folder: str,
         code_page: str = "utf-8",
         listed: DataFrame | None = None,
-        drops: WholeFolders | None = None,
+        drops: Drops | None = None,
     ):
         self._folder, self._code_page, self._drops = folder, code_page, drops
         if listed is None:
@@ -81,7 +90,7 @@ class Landing:
         if warehouse.has(VISITED_DROPS):
             visited = warehouse.table(VISITED_DROPS).where(F.col("pattern") == pattern)
             names = names.join(visited, "name", "left_anti")
-        drops = WholeFolders(sorted(row.name for row in names.collect()), pattern)
+        drops = Drops(sorted(row.name for row in names.collect()), pattern)
         return cls(spark, folder, code_page, drops=drops)
 
     def txt_pulls(self) -> DataFrame:
@@ -97,7 +106,9 @@ class Landing:
 
     def read_lines(self, files: DataFrame) -> DataFrame:
         """The numbered lines of those of the manifest's ``files`` that decode throughout."""
-        lines, undecodable = folders.read_lines(files, self._folder, self._code_page, self._drops)
+        lines, undecodable = folders.read_lines(
+            files, self._folder, self._code_page, _WHOLE_FILE_BYTES
+        )
         self._leave_out(undecodable)
         return lines
 

@@ -7,6 +7,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from packflow.plans.archive import ingest_landed_files
 from packflow.plans.collect import collect_txt_results
 from packflow.plans.settle import settle_csv_orders
+from packflow.session import scratch_table
 from packflow.sources import folders
 from packflow.streaming.results import stream_collect_results
 from tests.support import result_line, stop, values
@@ -112,3 +113,25 @@ def test_a_drop_is_ingested_without_an_index_of_its_files(plant, no_index_of_dro
     site.announce("drop=1")
     site.run(ingest_landed_files, landing_dir=site.landing)
     assert site.stored("exchange_files", "file_id", "file_text") == [(1, "header\n"), (2, "")]
+
+
+def test_pulls_are_streamed_without_an_index_of_their_drop(plant, no_index_of_drops):
+    site = plant()
+    site.land(1, "DEV0301.TXT", f"{ONE}\r\n{ONE}\n{TWO}", drop="drop=1")
+    site.announce("drop=1")
+    history = site.run(stream_collect_results, landing_dir=site.landing)
+    assert values(history, "record_text", "occurrence") == [(ONE, 1), (ONE, 2), (TWO, 1)]
+
+
+@pytest.mark.parametrize("code_page", ["utf-8", "cp950"])
+def test_files_have_the_same_lines_whole_as_in_splits(spark, tmp_path, code_page):
+    # The corrupted contents are made up for the test.
+    mark, root = "\ufeff".encode(), str(tmp_path)
+    contents = [b"", b"\n", b"\r", b"a\r\r\n\n", b"a\rb\nc", b"ok\n\xff\n", b"long line\n" * 9]
+    contents += [mark, mark + b"\n", mark + b"a\n" + mark, "機器\n".encode(code_page), b"\xff" * 99]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.TXT").write_bytes(content)
+    files = scratch_table(folders.list_files(spark, root).selectExpr("*", "path as name"))
+    split, mixed = (folders.read_lines(files, root, code_page, size) for size in (0, 20))
+    for found, expected in zip(mixed, split):
+        assert values(found) == values(expected) != []
