@@ -1,10 +1,12 @@
 """Judging transfer events by the wall clock, so that a silent feed raises alarms too.
 
 A watermark stands still when no events come, which is just what happens when devices fail. Here
-events wait in Spark's state store under a timer instead. The state is keyed by a slot of time as
-well as by the device, so that a busy device or a long backlog never piles up in one entry.
+events wait in Spark's state store under a timer instead. Each entry costs a call into Python, so
+one holds some hours of a share of the fleet. A long backlog thus never piles up in one entry, and
+the number of calls does not grow with the fleet.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -13,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from packflow.functions import clock
 from packflow.session import side_session
@@ -22,7 +24,10 @@ from packflow.session import side_session
 DISORDER_SECONDS = clock.HOUR_SECONDS + 2
 SLOT_MICROS = 600 * clock.MICROS
 
-_STATE = "events array<struct<at: bigint, kind: string, id: bigint, file_key: string, due: bigint>>"
+_HELD = "events array<struct<at: bigint, kind: string, id: bigint, file_key: string, due: bigint>>"
+# These two place a slot in the state store, so a checkpoint is only valid with the same values.
+_ENTRY_MICROS = 36 * SLOT_MICROS
+_SHARES = 16
 _RECHECK_MILLIS = 600_000
 
 
@@ -59,23 +64,30 @@ def judge_slots(
 ) -> DataFrame:
     """Stream what ``judge`` finds in the distinct events that share ``keys`` and a ``slot_end``.
 
-    A slot is judged anew whenever it gains an event, and ``timeout_seconds`` after that. Each time
-    gives one row with its keys, the ``findings``, which have the given ``fields``, and the time
-    before which all slots are ``settled``. A settled slot is forgotten and never heard of again.
+    A slot is judged anew whenever it gains an event, and ``timeout_seconds`` after that, along with
+    the others in its entry. Each time gives one row with its keys, the ``findings``, which have the
+    given ``fields``, and the time before which all slots are ``settled``. A settled slot is
+    forgotten and never heard of again.
     """
-    timed = events.withColumns(
-        {"instant": clock.as_instant("event_at"), "at": clock.to_micros("event_at")}
-    )
     keys = [*keys, "slot_end"]
+    timed = events.select(
+        *dict.fromkeys([*keys, "event_kind", "event_id", "file_key"]),
+        clock.as_instant("event_at").alias("instant"),
+        clock.to_micros("event_at").alias("at"),
+        F.expr(f"slot_end div {_ENTRY_MICROS}").alias("period"),
+        F.pmod(F.xxhash64(*keys[:-1]), F.lit(_SHARES)).alias("share"),
+    )
+    slot = events.select(*keys).schema
+    held = ArrayType(StructType([*slot, *StructType.fromDDL(_HELD)]))
     added = StructType.fromDDL(f"findings array<struct<{fields}>>, settled bigint")
-    schema = StructType([*events.select(*keys).schema, *added])
+    schema = StructType([*slot, *added])
     return (
         timed.withWatermark("instant", f"{DISORDER_SECONDS + timeout_seconds} seconds")
-        .groupBy(*keys)
+        .groupBy("period", "share")
         .applyInPandasWithState(
-            partial(_hold, judge, schema.names, 1000 * timeout_seconds),
+            partial(_hold, judge, keys, 1000 * timeout_seconds),
             schema,
-            _STATE,
+            StructType([StructField("slots", held)]),
             "append",
             GroupStateTimeout.ProcessingTimeTimeout,
         )
@@ -84,23 +96,35 @@ def judge_slots(
 
 def _hold(
     judge: Judge,
-    columns: list[str],
+    keys: list[str],
     timeout_millis: int,
-    key: tuple,
+    entry: tuple,
     batches: Iterable[pd.DataFrame],
     state: GroupState,
 ) -> Iterator[pd.DataFrame]:
     now, settled = state.getCurrentProcessingTimeMs(), 1000 * state.getCurrentWatermarkMs()
-    due = {tuple(event[:-1]): event[-1] for event in (state.get[0] if state.exists else [])}
+    slots = defaultdict(dict)
+    for *slot, events in state.get[0] if state.exists else []:
+        if slot[-1] > settled:
+            slots[tuple(slot)] = {tuple(event): deadline for *event, deadline in events}
     for batch in [] if state.hasTimedOut else batches:
-        values = (batch[name].tolist() for name in ("at", "event_kind", "event_id", "file_key"))
-        for event in zip(*values):
-            due.setdefault(event, now + timeout_millis)
-    if key[-1] <= settled:
+        events = _tuples(batch, ["at", "event_kind", "event_id", "file_key"])
+        for slot, event in zip(_tuples(batch, keys), events):
+            if slot[-1] > settled:
+                slots[slot].setdefault(event, now + timeout_millis)
+    if not slots:
         state.remove()
         return
-    state.update(([(*event, deadline) for event, deadline in due.items()],))
-    waits = (deadline - now for deadline in due.values() if deadline > now)
-    state.setTimeoutDuration(min(waits, default=_RECHECK_MILLIS))
-    findings = judge(sorted(Event(*event, deadline <= now) for event, deadline in due.items()))
-    yield pd.DataFrame([(*key, list(findings), settled)], columns=columns)
+    held, judged = [], []
+    for slot, due in slots.items():
+        held.append((*slot, [(*event, deadline) for event, deadline in due.items()]))
+        findings = judge(sorted(Event(*event, deadline <= now) for event, deadline in due.items()))
+        judged.append((*slot, list(findings), settled))
+    state.update((held,))
+    waits = (deadline - now for due in slots.values() for deadline in due.values())
+    state.setTimeoutDuration(min((wait for wait in waits if wait > 0), default=_RECHECK_MILLIS))
+    yield pd.DataFrame(judged, columns=[*keys, "findings", "settled"])
+
+
+def _tuples(batch: pd.DataFrame, names: list[str]) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(object, na_value=None) for name in names))

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 
 from packflow.streaming.outages import DEVICE_OUTAGES, stream_device_outages
 from packflow.streaming.results import PASSED_LINES, stream_dedup_results
@@ -86,3 +87,15 @@ def test_the_memory_of_passed_lines_expires(spark, plant):
     with site.unreadable(*site.warehouse.folders(PASSED_LINES)):
         passed = site.run(stream_dedup_results, feed_dir=site.feed)
     assert (remembered(), values(passed, "record_text")) == (1, lines)
+
+
+def test_a_large_fleet_shares_few_entries_of_waits(spark, plant):
+    site, fleet = plant(), [f"D{number:03d}" for number in range(200)]
+    ids = count()
+    for kind, times in (("request", [0] * 200), ("reply", [400] * 100 + [200] * 100)):
+        events = [event(next(ids), kind, at, device_id=name) for name, at in zip(fleet, times)]
+        site.deliver("transfer_events", events)
+        outages = site.run(stream_device_outages, feed_dir=site.feed)
+    assert values(outages, "device_id", "down_seconds") == [(name, 400) for name in fleet[:100]]
+    checkpoint = site.warehouse.path(f"_streams/{DEVICE_OUTAGES}")
+    assert spark.read.load(checkpoint, "statestore").count() == 16
