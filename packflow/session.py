@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from urllib.parse import urlsplit
 
@@ -34,6 +34,10 @@ _SETTINGS = {
     # Recording the call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 1 << 23,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1 << 24,
+}
 
 # For each session and setting that blocks have changed: its own value, and then theirs.
 _CLAIMS: dict[tuple[str, str], dict[object, str | int | None]] = {}
@@ -73,6 +77,21 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
                 del _CLAIMS[key]
 
 
+@contextmanager
+def capped(spark: SparkSession, sizes: Mapping[str, int]) -> Iterator[None]:
+    """Hold some settings to at most so many bytes for the length of a block."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as stack:
+        for name, most in sizes.items():
+            stack.enter_context(setting(spark, name, min(most, as_bytes(spark.conf.get(name)))))
+        yield
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Give each task few bytes, for a block that sorts rows of many times their stored size."""
+    return capped(spark, _SMALL_TASK_BYTES)
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A copy of the session with some settings changed, which no other work can see."""
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())

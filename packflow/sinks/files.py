@@ -38,7 +38,7 @@ def spool_files(
     write = partial(_spool, keys=list(keys), spool_dir=spool_dir, code_page=code_page)
     return (
         parts.select(*keys, "part_no", "file_text")
-        .repartition(parts.sparkSession.sparkContext.defaultParallelism, *keys)
+        .repartition(*keys)
         .sortWithinPartitions(*keys, "part_no")
         .mapInArrow(write, schema)
     )
@@ -82,17 +82,25 @@ class Spool:
         filesystem.delete_dir(path)
 
 
-def publish_files(parts: DataFrame, root: str, code_page: str = "utf-8") -> DataFrame:
+def publish_files(
+    parts: DataFrame, root: str, code_page: str = "utf-8", paths: DataFrame | None = None
+) -> DataFrame:
     """Write each ``path`` under ``root`` from its parts, leaving nothing else behind.
 
     A file that is given as a single row needs no ``part_no``. Returns each file's ``path``,
     ``byte_count`` and ``sha256``.
+
+    Parts may instead name their file by text columns for which ``paths`` has the ``path``. If they
+    are partitioned by those already, they are not shuffled again.
     """
+    keys = ["path"] if paths is None else paths.drop("path").columns
     if "part_no" not in parts.columns:
         parts = parts.withColumn("part_no", F.lit(0))
     spool = Spool(root)
     try:
-        files = materialize(spool_files(parts, ["path"], spool.folder, code_page))
+        files = materialize(spool_files(parts, keys, spool.folder, code_page))
+        if paths is not None:
+            files = files.join(paths, keys).drop(*keys)
         release_files(files, spool.folder, root)
     finally:
         spool.remove()

@@ -225,6 +225,8 @@ class Warehouse:
             # Rebalancing gives each folder few files, yet splits a hot one over several tasks.
             rows = rows.hint("rebalance", *write.partitions)
         writer = rows.write.format(write.file_format).partitionBy(*write.partitions)
+        if write.file_format == "parquet":
+            writer = writer.option("compression", "zstd")
         write.save(writer, self.path(folder))
         filesystem, root = storage.resolve(self.root)
         paths = [f"{root}/{folder}"]

@@ -2,14 +2,17 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from packflow.functions.result_formats import TXT
 from packflow.operators.keyed import TASK_ROWS_SETTING
 from packflow.operators.results import consolidate, distinct_results, result_copies
+from packflow.plans import collect
+from packflow.sinks import files
 from packflow.streaming import results
-from tests.support import Plant, after, arrow_table, pull, result_line, values
+from tests.support import Plant, after, arrow_table, files_under, pull, result_line, values
 
 LINES = [result_line(product_code=number, actual_qty=1) for number in range(20)]
 PULLS = [*pull(1, *LINES, LINES[0], loaded_at=after(hours=1)), *pull(2, *LINES, *LINES[:4])]
@@ -66,3 +69,19 @@ def test_many_re_pulled_results_are_matched_with_the_history_once(
     history = site.run(results.stream_collect_results, landing_dir=site.landing)
     assert values(history, "pull_id", "times_pulled") == [(1, 2), (2, 2), (3, 1)]
     assert sum("LeftOuter" in plan for plan, _ in stored_plans) == 1
+
+
+def test_parts_that_are_grouped_by_file_are_published_without_another_shuffle(spark, tmp_path):
+    parts = spark.range(4).selectExpr("string(id % 2) file", "id part_no", "string(id) file_text")
+    parts = parts.repartition("file").distinct()
+    assert len(shuffle_tasks(plan_of(files.spool_files(parts, ["file"], str(tmp_path))))) == 1
+    paths = spark.createDataFrame([("0", "even"), ("1", "odd")], "file string, path string")
+    files.publish_files(parts, str(tmp_path), paths=paths)
+    assert files_under(tmp_path) == {"even": b"02", "odd": b"13"}
+
+
+def test_staging_and_history_are_stored_tightly(plant):
+    site = plant(result_lines=PULLS)
+    assert site.run(collect.collect_txt_results).count() == 24
+    stored = map(pq.read_metadata, (site.root / "tables").rglob("*.parquet"))
+    assert {one.row_group(0).column(0).compression for one in stored if one.num_rows} == {"ZSTD"}
