@@ -17,15 +17,14 @@ from packflow.operators.instructions import current_instructions
 from packflow.operators.ordered import running_total, scan_groups
 from packflow.operators.results import (
     IDENTITY,
-    consolidate,
+    distinct_results,
     production_day,
     quarantine_malformed,
-    result_copies,
     type_fields,
 )
 from packflow.plans.collect import admit_pulls
 from packflow.plans.history import merge_history, pulled_results
-from packflow.session import materialize, scratch_table, setting
+from packflow.session import materialize, scratch_table, setting, small_tasks
 from packflow.sinks.merge import days_in, merge_by_batch, merge_by_day
 from packflow.sources import production
 from packflow.sources.feeds import read_feed
@@ -138,11 +137,13 @@ def stream_plan_progress(
 def _first_seen(warehouse: Warehouse, owner: str, batch: DataFrame) -> tuple[DataFrame, Write]:
     """The results that the ``owner`` table has not counted yet, and the write that notes them."""
     table, made_on = f"{owner}_seen", production_day(TXT)
-    results = consolidate(result_copies(batch, TXT))
+    accepted, _ = quarantine_malformed(batch, TXT)
+    results = distinct_results(accepted, TXT)
     if warehouse.has(table):
         days = days_in(batch.withColumn("record_text", TXT.record()), made_on)
         results = results.join(warehouse.table(table, days), IDENTITY, "left_anti")
-    results = materialize(results)
+    with small_tasks(results.sparkSession):
+        results = scratch_table(results.select(*IDENTITY, "order_no", "loaded_at"))
     return results, append(table, results.select(*IDENTITY), day=day_of(made_on))
 
 

@@ -85,3 +85,13 @@ def test_staging_and_history_are_stored_tightly(plant):
     assert site.run(collect.collect_txt_results).count() == 24
     stored = map(pq.read_metadata, (site.root / "tables").rglob("*.parquet"))
     assert {one.row_group(0).column(0).compression for one in stored if one.num_rows} == {"ZSTD"}
+
+
+def test_a_backlog_of_pulls_is_totalled_in_bounded_tasks(large_spark, tmp_path, stored_plans):
+    site = Plant(large_spark, tmp_path)
+    # The cut line is made up for the test.
+    site.deliver("result_lines", [*PULLS, *pull(3, result_line(actual_qty=9), "cut")])
+    totals = site.run(results.stream_hourly_production, feed_dir=site.feed)
+    assert values(totals, "records", "packs") == [(24, 24)]
+    # The last two shuffles join the broken pulls, which this session cannot broadcast.
+    assert [shuffle_tasks(plan) for plan, _ in stored_plans if "Window" in plan] == [[5, 3, 3]]
