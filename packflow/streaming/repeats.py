@@ -1,14 +1,16 @@
 """Recognising re-pulled lines in a stream, from entries in Spark's state store that expire.
 
-An entry holds the lines that one machine made in one hour. A micro-batch reads only the entries
-that its own lines fall into, however much else is remembered, and a busy device has many of them.
+Each entry costs a call into Python, so one holds a whole share of a production day, compressed. A
+micro-batch reads only the entries that its own lines fall into, and a busy device has many of them.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,7 +20,10 @@ from packflow.functions import clock
 from packflow.functions.result_formats import TXT
 
 _PASSED = "area string, device_id string, record_text string, occurrence int, at bigint"
-_STATE = "passed array<struct<record_text: string, occurrence: int, at: bigint>>"
+_STATE = "passed binary"
+_COLUMNS = [*DEVICE, "record_text", "occurrence", "at"]
+# This places a line in the state store, so a checkpoint is only valid with the same value.
+_SHARES = 64
 
 
 def first_within_horizon(lines: DataFrame, horizon_seconds: int, late_seconds: int) -> DataFrame:
@@ -28,10 +33,10 @@ def first_within_horizon(lines: DataFrame, horizon_seconds: int, late_seconds: i
     how the stream is cut. Here each line is compared with the time at which it was last passed on.
     """
     hour = F.substring(TXT.field("label_start"), 1, 2)
-    made = F.concat(TXT.field("machine_no"), TXT.field("process_date"), hour).alias("made")
+    share = F.pmod(F.xxhash64(*DEVICE, TXT.field("machine_no"), hour), F.lit(_SHARES))
     keyed = lines.withColumn("record_text", TXT.record()).select(
         *DEVICE,
-        made,
+        F.xxhash64(TXT.field("process_date"), share).alias("entry"),
         "pull_id",
         "record_text",
         clock.to_micros("loaded_at").alias("at"),
@@ -39,7 +44,7 @@ def first_within_horizon(lines: DataFrame, horizon_seconds: int, late_seconds: i
     )
     passed = (
         keyed.withWatermark("instant", f"{late_seconds + 2} seconds")
-        .groupBy(*DEVICE, "made")
+        .groupBy("entry")
         .applyInPandasWithState(
             partial(_pass_on, horizon_seconds * clock.MICROS),
             _PASSED,
@@ -57,18 +62,37 @@ def _pass_on(
     if state.hasTimedOut:
         state.remove()
         return
-    passed_at = {(text, number): at for text, number, at in (state.get[0] if state.exists else [])}
+    passed_at = _unpack(state.get[0]) if state.exists else {}
     copies, passed = Counter(), []
     for batch in batches:
-        copies.update(zip(*(batch[name].tolist() for name in ("at", "pull_id", "record_text"))))
-    for (at, _, text), count in sorted(copies.items()):
-        for identity in ((text, occurrence) for occurrence in range(1, count + 1)):
+        names = ("at", "pull_id", *DEVICE, "record_text")
+        copies.update(zip(*(batch[name].to_numpy(object, na_value=None) for name in names)))
+    for copy in sorted(copies, key=itemgetter(0)):
+        at, line = copy[0], copy[2:]
+        for occurrence in range(1, copies[copy] + 1):
+            identity = (*line, occurrence)
             if identity not in passed_at or at > passed_at[identity] + horizon:
                 passed_at[identity] = at
-                passed.append((*key[:-1], *identity, at))
+                passed.append((*identity, at))
     watermark = state.getCurrentWatermarkMs()
     remembered = [(*line, at) for line, at in passed_at.items() if at + horizon >= 1000 * watermark]
-    state.update((remembered,))
-    state.setTimeoutTimestamp(max(watermark, (max(passed_at.values()) + horizon) // 1000) + 1)
+    if remembered:
+        state.update((_pack(remembered),))
+        state.setTimeoutTimestamp((max(passed_at.values()) + horizon) // 1000 + 1)
+    else:
+        state.remove()
     if passed:
-        yield pd.DataFrame(passed, columns=[*DEVICE, "record_text", "occurrence", "at"])
+        yield pd.DataFrame(passed, columns=_COLUMNS)
+
+
+def _pack(lines: list[tuple]) -> bytes:
+    table, packed = pa.table(list(map(pa.array, zip(*lines))), _COLUMNS), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: bytes) -> dict[tuple, int]:
+    *identity, at = pa.ipc.open_stream(packed).read_all().to_pydict().values()
+    return dict(zip(zip(*identity), at))

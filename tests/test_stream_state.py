@@ -99,3 +99,17 @@ def test_a_large_fleet_shares_few_entries_of_waits(spark, plant):
     assert values(outages, "device_id", "down_seconds") == [(name, 400) for name in fleet[:100]]
     checkpoint = site.warehouse.path(f"_streams/{DEVICE_OUTAGES}")
     assert spark.read.load(checkpoint, "statestore").count() == 16
+
+
+def test_devices_that_share_an_entry_keep_their_own_lines(spark, plant):
+    site, fleet = plant(), [f"D{number:03d}" for number in range(300)]
+    for hours, devices in enumerate((fleet[:200], fleet)):
+        pulls = (
+            pull(1000 * hours + number, result_line(), device_id=name, loaded_at=after(hours=hours))
+            for number, name in enumerate(devices)
+        )
+        site.deliver("result_lines", [line for lines in pulls for line in lines])
+        passed = site.run(stream_dedup_results, feed_dir=site.feed)
+    assert values(passed, "device_id") == fleet
+    checkpoint = site.warehouse.path(f"_streams/{PASSED_LINES}")
+    assert spark.read.load(checkpoint, "statestore").count() <= 64
