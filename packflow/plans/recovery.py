@@ -25,7 +25,7 @@ from packflow.operators.sent_records import instruction_records
 from packflow.operators.transfers import track_deliveries
 from packflow.plans.collect import admit_pulls
 from packflow.plans.history import merge_history
-from packflow.session import materialize, scratch_table
+from packflow.session import materialize, scratch_table, small_tasks
 from packflow.sinks.merge import update_devices
 from packflow.sources import production
 from packflow.sources.changes import FEED_MARKS
@@ -43,9 +43,14 @@ def rebuild_state_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     ``evidence`` for the latter.
     """
     warehouse = Warehouse.open(spark, data_dir)
-    _rebuild_histories(warehouse)
+    with small_tasks(spark):
+        _rebuild_histories(warehouse)
+        return _rebuild_sends(warehouse)
+
+
+def _rebuild_sends(warehouse: Warehouse) -> DataFrame:
     files, orders = warehouse.table("exchange_files"), warehouse.table("work_orders")
-    fates = materialize(_file_fates(warehouse))
+    fates = scratch_table(_file_fates(warehouse))
     rebuilt = materialize(_order_statuses(with_device(orders, warehouse.table("devices")), fates))
     outcomes = rebuilt.where(F.col("rebuilt_status") != PENDING).select(
         "order_id",

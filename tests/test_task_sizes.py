@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from packflow.functions.result_formats import TXT
 from packflow.operators.keyed import TASK_ROWS_SETTING
 from packflow.operators.results import consolidate, distinct_results, result_copies
-from packflow.plans import collect
+from packflow.plans import collect, recovery
 from packflow.sinks import files
 from packflow.streaming import results
+from tests.awkward import awkward_tables
 from tests.support import Plant, after, arrow_table, files_under, pull, result_line, values
 
 LINES = [result_line(product_code=number, actual_qty=1) for number in range(20)]
@@ -95,3 +96,9 @@ def test_a_backlog_of_pulls_is_totalled_in_bounded_tasks(large_spark, tmp_path,
     assert values(totals, "records", "packs") == [(24, 24)]
     # The last two shuffles join the broken pulls, which this session cannot broadcast.
     assert [shuffle_tasks(plan) for plan, _ in stored_plans if "Window" in plan] == [[5, 3, 3]]
+
+
+def test_recovery_sorts_instructions_in_small_tasks(large_spark, tmp_path, stored_plans):
+    site = Plant(large_spark, tmp_path, **awkward_tables(seed=1))
+    assert not site.run(recovery.rebuild_state_from_archive).isEmpty()
+    assert {size for plan, size in stored_plans if "changed_at" in plan} == {1 << 23}
