@@ -124,13 +124,19 @@ def _spool(
                 size += stream.write(data)
         return dict(zip(keys, key), spooled=name, sha256=digest.hexdigest(), byte_count=size)
 
-    parts = (part for batch in batches for part in batch.to_pylist())
+    parts = (part for batch in batches for part in _parts(batch))
     files = groupby(parts, lambda part: [part[key] for key in keys])
     written = (write(f"{attempt}/{index}", *file) for index, file in enumerate(files))
     for rows in batched(written, _FILES_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(rows))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows, one text at a time: in Python a text can take four times its bytes."""
+    for part, text in zip(batch.drop_columns("file_text").to_pylist(), batch["file_text"]):
+        yield {**part, "file_text": text.as_py()}
+
+
 def _release(
     batches: Iterator[pa.RecordBatch], spool_dir: str, root: str
 ) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,9 @@
 """Large inputs make more tasks instead of larger ones, and are shuffled few times."""
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -102,3 +104,16 @@ def test_recovery_sorts_instructions_in_small_tasks(large_spark, tmp_path, store
     site = Plant(large_spark, tmp_path, **awkward_tables(seed=1))
     assert not site.run(recovery.rebuild_state_from_archive).isEmpty()
     assert {size for plan, size in stored_plans if "changed_at" in plan} == {1 << 23}
+
+
+def test_spooling_unpacks_one_text_at_a_time(tmp_path):
+    text, names = "🍖" + "x" * 100_000, list(map(str, range(100)))
+    batch = pa.record_batch({"path": names, "part_no": [0] * 100, "file_text": [text] * 100})
+    tracemalloc.start()
+    try:
+        (written,) = files._spool(iter([batch]), ["path"], str(tmp_path), "utf-8")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert written["byte_count"].to_pylist() == [100_004] * 100
+    assert peak < batch.nbytes / 2
