@@ -7,6 +7,7 @@ from packflow.domain.layouts import BY_WEIGHT, PER_PACK, PRICED_GRAMS
 from packflow.domain.schemas import BATCH, DEVICE, MACHINE
 from packflow.functions.measures import sorted_set, total
 from packflow.operators.batches import with_open_batch
+from packflow.session import scratch_table, small_tasks
 from packflow.sources.production import all_results, result_lineage, txt_results
 from packflow.warehouse import Warehouse
 
@@ -143,16 +144,27 @@ def trace_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ("machine_no", "store_code", "actual_qty", "started_at", "ended_at")
     stores = warehouse.table("stores").withColumn("known", F.lit(True))
     unknown_store = F.when(F.col("known").isNull(), F.col("store_code"))
+    lot = ["product_code", "process_date"]
+    shipped = all_results(warehouse, *lot, *fields).where(_SHIPPED)
+    with small_tasks(spark):
+        shipped = scratch_table(shipped.select(*lot, *DEVICE, *fields))
+    machines = shipped.groupBy(*lot).agg(F.count_distinct(*MACHINE).alias("machine_count"))
+    # Sets are costly to merge, so they are built last, from one row per lot and store.
+    deliveries = shipped.groupBy(*lot, "store_code").agg(
+        F.sum("actual_qty").alias("packs"),
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+    )
     return (
-        all_results(warehouse, "product_code", "process_date", *fields)
-        .where(_SHIPPED)
-        .join(stores, "store_code", "left")
-        .groupBy("product_code", "process_date")
+        deliveries.join(stores, "store_code", "left")
+        .repartition(*lot)
+        .join(machines, lot)
+        .groupBy(*lot)
         .agg(
-            F.sum("actual_qty").alias("packs"),
-            F.count_distinct(*MACHINE).alias("machine_count"),
+            F.sum("packs").alias("packs"),
+            F.max("machine_count").alias("machine_count"),
             sorted_set("store_code").alias("store_codes"),
-            F.size(F.collect_set(unknown_store)).cast("bigint").alias("unknown_stores"),
+            F.count(unknown_store).alias("unknown_stores"),
             sorted_set("route_code").alias("route_codes"),
             F.min("started_at").alias("first_started_at"),
             F.max("ended_at").alias("last_ended_at"),

@@ -12,6 +12,7 @@ from packflow.functions.result_formats import TXT
 from packflow.operators.keyed import TASK_ROWS_SETTING
 from packflow.operators.results import consolidate, distinct_results, result_copies
 from packflow.plans import collect, recovery
+from packflow.reports.production import trace_lots
 from packflow.sinks import files
 from packflow.streaming import results
 from tests.awkward import awkward_tables
@@ -117,3 +118,12 @@ def test_spooling_unpacks_one_text_at_a_time(tmp_path):
         tracemalloc.stop()
     assert written["byte_count"].to_pylist() == [100_004] * 100
     assert peak < batch.nbytes / 2
+
+
+def test_the_stores_of_a_lot_are_not_gathered_machine_by_machine(plant):
+    lines = [result_line(machine_no=no, store_code=code) for no, code in ("11", "21", "22")]
+    stores = [{"store_code": "000001", "route_code": "R"}]
+    lots = plant(result_lines=pull(1, *lines), stores=stores).run(trace_lots)
+    assert not re.search("machine_no.*collect_set", plan_of(lots))
+    columns = ("packs", "machine_count", "store_codes", "unknown_stores", "route_codes")
+    assert values(lots, *columns) == [(6, 2, ["000001", "000002"], 1, ["R"])]
