@@ -127,3 +127,12 @@ def test_the_stores_of_a_lot_are_not_gathered_machine_by_machine(plant):
     assert not re.search("machine_no.*collect_set", plan_of(lots))
     columns = ("packs", "machine_count", "store_codes", "unknown_stores", "route_codes")
     assert values(lots, *columns) == [(6, 2, ["000001", "000002"], 1, ["R"])]
+
+
+def test_the_plan_and_its_progress_are_sorted_in_small_tasks(large_spark, tmp_path, stored_plans):
+    site = Plant(large_spark, tmp_path, instruction_changes=[{"product_code": "000000", "qty": 3}])
+    site.deliver("result_lines", PULLS)
+    progress = site.run(results.stream_plan_progress, feed_dir=site.feed)
+    assert values(progress.where("planned_qty = 3"), "packed_qty", "remaining_qty") == [(2, 1)]
+    assert [size for plan, size in stored_plans if "SortAggregate" in plan] == [1 << 23] * 2
+    assert large_spark._jconf.filesMaxPartitionBytes() == 1 << 27
