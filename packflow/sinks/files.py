@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packflow import storage
-from packflow.session import materialize
+from packflow.session import capped, materialize
 
 _FILES_PER_BATCH = 1000
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 1 << 22}
 
 
 def spool_files(
@@ -98,7 +99,8 @@ def publish_files(
         parts = parts.withColumn("part_no", F.lit(0))
     spool = Spool(root)
     try:
-        files = materialize(spool_files(parts, keys, spool.folder, code_page))
+        with capped(parts.sparkSession, _SMALL_BATCHES):
+            files = materialize(spool_files(parts, keys, spool.folder, code_page))
         if paths is not None:
             files = files.join(paths, keys).drop(*keys)
         release_files(files, spool.folder, root)

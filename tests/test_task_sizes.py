@@ -136,3 +136,19 @@ def test_the_plan_and_its_progress_are_sorted_in_small_tasks(large_spark, tmp_pa
     assert values(progress.where("planned_qty = 3"), "packed_qty", "remaining_qty") == [(2, 1)]
     assert [size for plan, size in stored_plans if "SortAggregate" in plan] == [1 << 23] * 2
     assert large_spark._jconf.filesMaxPartitionBytes() == 1 << 27
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    spool_files = files.spool_files
+
+    def checked(batches):
+        for batch in batches:
+            assert batch.nbytes < 6_000_000
+            yield batch
+
+    def spool_checked(parts, *more):
+        return spool_files(parts.mapInArrow(checked, parts.schema), *more)
+
+    monkeypatch.setattr(files, "spool_files", spool_checked)
+    parts = spark.range(0, 40, 1, 1).selectExpr("string(id) path", "repeat('x', 500000) file_text")
+    assert values(files.publish_files(parts, str(tmp_path)), "byte_count") == [500_000] * 40
