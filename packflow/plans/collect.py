@@ -14,7 +14,7 @@ from packflow.functions.result_formats import CSV, TXT, CsvFormat, ResultFormat
 from packflow.functions.text import number
 from packflow.operators.commands import as_parts, collection_offsets, result_requests
 from packflow.operators.files import received
-from packflow.operators.keyed import computed_once, conform_schema, union_all
+from packflow.operators.keyed import conform_schema, spread, union_all
 from packflow.operators.results import (
     LINEAGE,
     csv_pull_lines,
@@ -25,7 +25,7 @@ from packflow.operators.results import (
 )
 from packflow.plans.delivery import Shipment, pending_files
 from packflow.plans.history import merge_history, pull_tally
-from packflow.session import fits_broadcast, materialize, scratch_table
+from packflow.session import fits_broadcast, materialize, scratch_table, small_tasks
 from packflow.sources import production
 from packflow.sources.landing import TXT_PULLS, Landing
 from packflow.sources.register import file_register
@@ -184,13 +184,15 @@ def stage_result_loads(
             production.not_yet_in(warehouse, RESULT_LOADS, offered), TXT
         )
         rows = _staging_rows(warehouse, RESULT_LOADS, accepted, TXT, "pull_id")
-        warehouse.commit(append(RESULT_LOADS, rows))
+        with small_tasks(spark):
+            warehouse.commit(append(RESULT_LOADS, rows))
     counts = {
         "staged_rows": F.count("*"),
         "distinct_rows": F.count_distinct("record_text"),
         "packs": total(number(F.col("actual_qty"))),
     }
-    stored = computed_once(warehouse.table(RESULT_LOADS), record_text=TXT.rejoin())
+    stored = warehouse.table(RESULT_LOADS).withColumn("record_text", TXT.rejoin())
+    stored = spread(stored, "pull_id", "record_text")
     return per_pull(stored, ["order_no"], **counts).select("pull_id", *LINEAGE, *counts)
 
 

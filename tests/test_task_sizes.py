@@ -152,3 +152,10 @@ def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypat
     monkeypatch.setattr(files, "spool_files", spool_checked)
     parts = spark.range(0, 40, 1, 1).selectExpr("string(id) path", "repeat('x', 500000) file_text")
     assert values(files.publish_files(parts, str(tmp_path)), "byte_count") == [500_000] * 40
+
+
+def test_staged_rows_are_told_apart_in_bounded_tasks(large_spark, tmp_path):
+    loads = Plant(large_spark, tmp_path, result_lines=PULLS).run(collect.stage_result_loads)
+    plan = plan_of(loads)
+    assert shuffle_tasks(plan)[-1] == 5 and "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert values(loads, "staged_rows", "distinct_rows") == [(21, 20), (24, 20)]
