@@ -25,6 +25,7 @@ logger = logging.getLogger(__name__)
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _FILES_PER_SCAN = 50_000
+_ENTRIES_PER_BATCH = 2000
 _OPEN_COST_BYTES = 1 << 16
 _BATCH_BYTES = 1 << 24
 _TASK_BYTES = 1 << 27
@@ -151,9 +152,10 @@ def _expand_folders(
     for batch in batches:
         yield batch.filter(batch["byte_count"].is_valid()).cast(_ENTRY)
         for folder in batch["path"].filter(batch["byte_count"].is_null()).to_pylist():
-            found = storage.children(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
-            paths = [entry.path.removeprefix(f"{base}/") for entry in found]
-            yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
+            found = storage.walk(filesystem, f"{base}/{folder}".rstrip("/"), recursive)
+            for entries in batched(found, _ENTRIES_PER_BATCH):
+                paths = [path.removeprefix(f"{base}/") for path, _ in entries]
+                yield pa.record_batch([paths, [size for _, size in entries]], schema=_ENTRY)
 
 
 def _fetch_files(files: DataFrame, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import urlsplit
 
 from pyarrow import fs
@@ -36,6 +38,28 @@ def children(filesystem: fs.FileSystem, path: str, recursive: bool = False) -> l
     return filesystem.get_file_info(selector)
 
 
+def walk(filesystem: fs.FileSystem, path: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """The path and size of each entry of a folder; a folder has no size.
+
+    Local and mounted disks are read entry by entry. Other stores list one whole folder at a time.
+    """
+    for entry, size in _entries(filesystem, path):
+        yield entry, size
+        if recursive and size is None:
+            yield from walk(filesystem, entry, recursive)
+
+
+def _entries(filesystem: fs.FileSystem, path: str) -> Iterator[tuple[str, int | None]]:
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from ((entry.path, entry.size) for entry in children(filesystem, path))
+        return
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as entries:
+        for entry in entries:
+            # The transport may rename a file while its folder is being read.
+            with suppress(FileNotFoundError):
+                yield entry.path, entry.stat().st_size if entry.is_file() else None
+
+
 def create_once(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a file appear whole, unless it exists; of two racing writers only one succeeds.
 

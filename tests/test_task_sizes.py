@@ -14,6 +14,7 @@ from packflow.operators.results import consolidate, distinct_results, result_cop
 from packflow.plans import collect, recovery
 from packflow.reports.production import trace_lots
 from packflow.sinks import files
+from packflow.sources import folders
 from packflow.streaming import results
 from tests.awkward import awkward_tables
 from tests.support import Plant, after, arrow_table, files_under, pull, result_line, values
@@ -159,3 +160,14 @@ def test_staged_rows_are_told_apart_in_bounded_tasks(large_spark, tmp_path):
     plan = plan_of(loads)
     assert shuffle_tasks(plan)[-1] == 5 and "Aggregate" not in plan.rpartition("Exchange")[2]
     assert values(loads, "staged_rows", "distinct_rows") == [(21, 20), (24, 20)]
+
+
+def test_the_folder_of_a_busy_device_is_listed_in_portions(tmp_path):
+    sizes = {f"D1/backup/{number}": number % 3 for number in range(4500)}
+    (tmp_path / "D1/backup").mkdir(parents=True)
+    for path, size in sizes.items():
+        (tmp_path / path).write_bytes(bytes(size))
+    devices = pa.record_batch([["D1", "gone"], [None, None]], schema=folders._ENTRY)
+    batches = list(folders._expand_folders(iter([devices]), str(tmp_path), recursive=True))
+    assert max(map(len, batches)) == 2000
+    assert dict(zip(*pa.Table.from_batches(batches).drop_null().to_pydict().values())) == sizes
